@@ -1,0 +1,44 @@
+"""Storage for intermediate results and for jobs that are given no output folder."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors reach. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="signalwatch-"))
+    return context.getCheckpointDir()
+
+
+def output_folder(spark: SparkSession, output: str | None = None) -> str:
+    """The given folder or, without one, a new folder within the shared one."""
+    return output or f"{shared_folder(spark)}/signalwatch-{uuid.uuid4().hex}"
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute the rows now and keep them in the shared folder, where they outlive any executor."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    return rows.checkpoint()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache the rows while several actions use them. Lost parts are computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
