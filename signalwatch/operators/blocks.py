@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from signalwatch.tuning import place_in_task
+
 BLOCK = "_block"
 BORROWED = "_borrowed"
 COPY_NO = "_copy_no"
@@ -40,24 +42,31 @@ _LOSSLESS_JSON = {
 }
 
 
+@dataclass(frozen=True)
+class Blocks:
+    """Rows with their ``BLOCK`` and, if copies had to be told apart to cut there, a ``COPY_NO``.
+
+    ``placed`` has every row once, where it was read. ``shuffled`` has block i in partition i,
+    together with at least ``lookback`` distinct earlier rows, which are marked as ``BORROWED``.
+    """
+
+    placed: DataFrame
+    shuffled: DataFrame
+
+
 @dataclass(frozen=True)
 class _Cuts:
-    """Sort keys, as JSON, at which the second and later blocks and their borrowed rows start."""
+    """Sort keys as JSON: where blocks and their borrowed rows start, and which fill a whole block."""
 
     block_starts: list[str]
     borrow_starts: list[str]
-    has_pile_of_copies: bool
+    piles: list[str]
 
 
 def cut_into_blocks(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], lookback: int, keep_copies: bool
-) -> DataFrame | None:
-    """Give block ``i`` of the rows to partition ``i``; None if every series fits into one block.
-
-    Adds ``BLOCK`` and ``BORROWED``, which marks the extra rows, at least ``lookback`` distinct
-    ones, that precede a block's own. Adds ``COPY_NO`` if copies had to be told apart to cut
-    between them. Runs two small jobs: a count and a sample of the sort key.
-    """
+) -> Blocks | None:
+    """Count and sample the sort key, and cut by it; None if every series fits into one block."""
     total, longest = _count_rows(rows, keys)
     block_rows = _block_rows(rows.sparkSession, total, lookback)
     if longest <= block_rows:
@@ -65,16 +74,14 @@ def cut_into_blocks(
 
     sort_key = [*keys, *order]
     cuts = _sample_cuts(rows, sort_key, total, block_rows, lookback)
-    if cuts.has_pile_of_copies and keep_copies:
-        rows = _number_copies(rows, sort_key, block_rows, math.ceil(total / block_rows))
+    if cuts.piles:
+        rows = _spread_piles(rows, sort_key, cuts.piles, block_rows, keep_copies)
         sort_key.append(COPY_NO)
         cuts = _sample_cuts(rows, sort_key, total, block_rows, lookback)
-    elif cuts.has_pile_of_copies:
-        rows = rows.dropDuplicates(sort_key)
 
     placed = _with_home_block(rows, sort_key, cuts)
-    placed = _lend(placed, sort_key, cuts) if lookback else placed.withColumn(BORROWED, F.lit(False))
-    return placed.repartitionById(len(cuts.block_starts) + 1, BLOCK)
+    lent = _lend(placed, sort_key, cuts) if lookback else placed.withColumn(BORROWED, F.lit(False))
+    return Blocks(placed, lent.repartitionById(len(cuts.block_starts) + 1, BLOCK))
 
 
 def _count_rows(rows: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
@@ -108,7 +115,6 @@ def _sample_cuts(
     """Sort a sample on the cluster and collect no more than three of its rows per block."""
     spacing = min(_samples_per_block(lookback), block_rows)
     fraction = spacing / block_rows
-    place_in_task = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
     marks = (
         rows.select(*sort_key)
         .sample(fraction=fraction, seed=_SAMPLE_SEED)
@@ -116,7 +122,7 @@ def _sample_cuts(
         .groupBy(*sort_key)
         .agg((F.count("*") > spacing).alias("_is_pile"))
         .sortWithinPartitions(*sort_key)
-        .withColumn("_before_cut", spacing - 1 - place_in_task % spacing)
+        .withColumn("_before_cut", spacing - 1 - place_in_task() % spacing)
         .where(F.col("_before_cut").isin(0, lookback) | F.col("_is_pile"))
         .select(F.to_json(F.struct(*sort_key), _LOSSLESS_JSON), "_before_cut", "_is_pile")
         .collect()
@@ -128,7 +134,7 @@ def _sample_cuts(
         if before_cut == 0:
             block_starts.append(key)
             borrow_starts.append(borrow_start)
-    return _Cuts(block_starts, borrow_starts, any(is_pile for _, _, is_pile in marks))
+    return _Cuts(block_starts, borrow_starts, [key for key, _, is_pile in marks if is_pile])
 
 
 def _key_array(rows: DataFrame, sort_key: list[str], keys_as_json: list[str]) -> Column:
@@ -158,15 +164,22 @@ def _lend(rows: DataFrame, sort_key: list[str], cuts: _Cuts) -> DataFrame:
     )
 
 
-def _number_copies(rows: DataFrame, sort_key: list[str], batch: int, tasks: int) -> DataFrame:
-    """Count each row's copies before the shuffle, then deal them out again in numbered batches."""
+def _spread_piles(rows: DataFrame, sort_key: list[str], piles: list[str], batch: int, keep_copies: bool) -> DataFrame:
+    """Count the copies in each pile before any shuffle, then deal them out in numbered batches.
+
+    A pile fills a block, so there are no more of them to broadcast than there are blocks.
+    """
+    keys = F.broadcast(rows.sparkSession.range(1).select(F.explode(_key_array(rows, sort_key, piles)).alias("_pile")))
+    in_pile = F.struct(*sort_key) == F.col("_pile")
     others = [F.first(name).alias(name) for name in rows.columns if name not in sort_key]
-    first, last = F.col("_first_copy"), F.col("_last_copy")
-    return (
-        rows.groupBy(*sort_key)
-        .agg((F.count("*") - 1).alias("_last_copy"), *others)
+    first, last = F.col("_first_copy"), F.col("_copies") - 1 if keep_copies else F.lit(0)
+    dealt = (
+        rows.join(keys, in_pile, "left_semi")
+        .groupBy(*sort_key)
+        .agg(F.count("*").alias("_copies"), *others)
         .withColumn("_first_copy", F.explode(F.sequence(F.lit(0), last, F.lit(batch))))
-        .repartition(tasks, *sort_key, first)
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism, *sort_key, first)
         .withColumn(COPY_NO, F.explode(F.sequence(first, F.least(first + (batch - 1), last))))
-        .select(*rows.columns, COPY_NO)
     )
+    rest = rows.join(keys, in_pile, "left_anti").withColumn(COPY_NO, F.lit(0))
+    return rest.union(dealt.select(*rest.columns))

@@ -14,7 +14,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalwatch.sources.workspace import cached, checkpoint
+from signalwatch.tuning import broadcast_if_few, cached
+from signalwatch.workspace import checkpoint
 
 # Cells start about 0.1% wide, so their number depends on the range of the values, not on the rows.
 _CELLS_PER_LOG_UNIT = 1024
@@ -38,8 +39,8 @@ def sigma_clip(rows: DataFrame, key: str, value: str, sigmas: float = 3.0) -> Da
 
     with cached(banded) as values:
         cells = _judge(_summarise(values, key), key, sigmas)
-        while not (undecided := cells.where("straddles")).isEmpty():
-            finer = _divide(values, undecided, key)
+        while undecided := cells.where("straddles").count():
+            finer = _divide(values, broadcast_if_few(cells.where("straddles"), undecided), key)
             cells = _judge(cells.where("NOT straddles").select(*finer.columns).union(finer), key, sigmas)
 
     return cells.groupBy(key).agg(

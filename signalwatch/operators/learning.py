@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalwatch.functions.totals import varies
-from signalwatch.sources.workspace import cached
+from signalwatch.tuning import cached
 
 # Labels and probabilities stay this far from 0 and 1, so one-sided data still has a finite fit.
 _CERTAINTY_MARGIN = 1e-5
@@ -61,7 +61,9 @@ def with_clusters(rows: DataFrame, features: Sequence[str], count: int, name: st
         for feature, (mean, std) in zip(features, scales, strict=True)
     ]
     points = rows.withColumn("features", _vector(standardised))
-    model = KMeans(k=count, seed=_CLUSTERING_SEED, maxIter=100, tol=5e-3).fit(points)
+    # MLlib fails if it starts from fewer centres than it is asked for.
+    count = rows.select(*features).distinct().limit(count).count()
+    model = KMeans(k=count, initSteps=count, seed=_CLUSTERING_SEED, maxIter=100, tol=0.01).fit(points)
     assigned = model.transform(points)
     levels = assigned.groupBy("prediction").agg(F.avg(features[0])).collect()
     ranking = [cluster for cluster, _ in sorted(levels, key=operator.itemgetter(1))]

@@ -33,6 +33,8 @@ def on_stride(index: ColumnOrName, length: ColumnOrName, parts: int) -> Column:
 class RowIndex(SeriesFunction):
     """The row's place in its series, from 0."""
 
+    only_counts_rows = True
+
     def within_block(self, series: Series) -> Column:
         return F.count("*").over(earlier(series.window))
 
@@ -49,6 +51,8 @@ class RowIndex(SeriesFunction):
 class SeriesLength(SeriesFunction):
     """The number of rows in the row's series."""
 
+    only_counts_rows = True
+
     def within_block(self, series: Series) -> Column:
         return F.count("*").over(throughout(series.window))
 

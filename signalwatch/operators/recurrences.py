@@ -7,7 +7,7 @@ from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from signalwatch.operators.blocks import BLOCK
-from signalwatch.operators.positions import earlier, so_far
+from signalwatch.operators.positions import earlier, so_far, throughout
 from signalwatch.operators.series import Series, SeriesFunction
 
 # Weights within one stretch of a moving average span this factor, which a double still holds.
@@ -81,19 +81,23 @@ class MovingAverage(SeriesFunction):
         before = F.count("*").over(earlier(series.window))
         step = before % self._stretch_rows
         stretch = Window.partitionBy(*series.keys, BLOCK, before - step).orderBy(step)
-        scaled = F.col(self.column) * (1 - self._decay) / self._decay_over(step)
-        own = F.sum(scaled).over(so_far(stretch)) * self._decay_over(step)
+        entering = F.col(self.column) * (1 - self._decay)
+        own = F.sum(entering / self._decay_over(step)).over(so_far(stretch)) * self._decay_over(step)
         stretch_end = F.when(step == self._stretch_rows - 1, own)
         rows_before = earlier(series.window.orderBy(before))
         inherited = F.zeroifnull(F.last(stretch_end, ignorenulls=True).over(rows_before))
+        after = F.count("*").over(throughout(series.window)) - before - 1
         return F.struct(
             (before + 1).alias("rows"),
             (own + inherited * self._decay_over(step + 1)).alias("average"),
             F.first(self.column).over(so_far(series.window)).cast("double").alias("first"),
+            (entering * self._decay_over(after)).alias("left_at_end"),
         )
 
     def block_summary(self, series: Series, local: Column) -> Column:
-        return F.max_by(local, local["rows"])
+        return F.struct(
+            F.count("*").alias("rows"), F.sum(local["left_at_end"]).alias("average"), F.max(local["first"]).alias("first")
+        )
 
     def across_blocks(self, summary: Column, blocks: WindowSpec) -> Column:
         """The average at the end of the previous block. Two stretches back, every weight is 0."""

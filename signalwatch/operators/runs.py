@@ -1,7 +1,6 @@
 """Unbroken runs of rows that meet a condition."""
 
 from collections.abc import Mapping
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,7 +23,7 @@ def find_runs(series: Series, active: Column, time: str, peaks: Mapping[str, str
     runs = pieces.where(F.col("row_count") > 0).select(
         *series.keys, BLOCK, *series.order, "ended_at", "row_count", *peaks
     )
-    return replace(series, arranged=runs, lookback=0)
+    return Series(runs, series.keys, series.order, series.is_split)
 
 
 def _pieces(series: Series, active: Column, time: str, peaks: Mapping[str, str]) -> DataFrame:

@@ -20,6 +20,9 @@ class SeriesFunction(ABC):
     It is computed within each block, and then corrected by what the other blocks contribute.
     """
 
+    # Whether ``block_summary`` is the number of rows, which can be had without a shuffle.
+    only_counts_rows = False
+
     @abstractmethod
     def within_block(self, series: Series) -> Column:
         """A window expression that treats the row's block as the whole series."""
@@ -39,13 +42,17 @@ class SeriesFunction(ABC):
 
 @dataclass(frozen=True, eq=False)
 class Series:
-    """Rows in order, as one series or as one series per key. Start with ``Series.arrange``."""
+    """Rows in order, as one series or as one series per key. Start with ``Series.arrange``.
+
+    ``unshuffled`` has the rows of a split series as they were read, for as long as none is dropped.
+    """
 
     arranged: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
     is_split: bool
     lookback: int = 0
+    unshuffled: DataFrame | None = None
 
     @classmethod
     def arrange(
@@ -67,8 +74,8 @@ class Series:
         if blocks is None:
             series = cls.of_bounded(rows, order, keys, lookback=lookback)
         else:
-            tie_breakers = (COPY_NO,) if COPY_NO in blocks.columns else ()
-            series = cls(blocks, tuple(keys), (*order, *tie_breakers), True, lookback)
+            tie_breakers = (COPY_NO,) if COPY_NO in blocks.placed.columns else ()
+            series = cls(blocks.shuffled, tuple(keys), (*order, *tie_breakers), True, lookback, blocks.placed)
         return series._without_copies() if distinct else series
 
     @classmethod
@@ -119,12 +126,12 @@ class Series:
         return self.own_rows.select(*columns)
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> Series:
-        """Apply a step that adds columns or drops rows, and leaves the rest in place."""
+        """Apply a step that adds or changes columns, and keeps every row."""
         return replace(self, arranged=step(self.own_rows), lookback=0)
 
     def where(self, condition: Column) -> Series:
         """The series of those rows that meet the condition."""
-        return self.transform(lambda rows: rows.where(condition))
+        return Series(self.own_rows.where(condition), self.keys, self.order, self.is_split)
 
     def with_trailing(self, columns: Mapping[str, Column]) -> Series:
         """Add expressions over ``window`` that look back no more than ``lookback`` rows."""
@@ -151,8 +158,10 @@ class Series:
         place = [*self.keys, BLOCK]
         one_series = Window.partitionBy(*self.keys)
         blocks = one_series.orderBy(BLOCK)
+        only_counts = all(function.only_counts_rows for function in functions.values())
+        summarised = self.unshuffled if only_counts and self.unshuffled is not None else rows
         carry = (
-            rows.groupBy(*place)
+            summarised.groupBy(*place)
             .agg(*(function.block_summary(self, F.col(name)).alias(name) for name, function in functions.items()))
             .select(
                 *place,
@@ -170,4 +179,4 @@ class Series:
         """Copies are neighbours once the rows are sorted, so dropping them costs no shuffle."""
         place = F.struct(*self.order)
         marked = self.arranged.withColumn("_is_copy", F.lag(place).over(self.window).eqNullSafe(place))
-        return replace(self, arranged=marked.where(~F.col("_is_copy")).drop("_is_copy"))
+        return replace(self, arranged=marked.where(~F.col("_is_copy")).drop("_is_copy"), unshuffled=None)

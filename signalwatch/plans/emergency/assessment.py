@@ -24,7 +24,7 @@ from signalwatch.plans.emergency.scoring import (
     score_visits,
 )
 from signalwatch.sources.reports import write_summary_csv
-from signalwatch.sources.workspace import output_folder
+from signalwatch.workspace import output_folder
 
 logger = logging.getLogger(__name__)
 

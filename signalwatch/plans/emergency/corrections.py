@@ -22,7 +22,7 @@ from signalwatch.plans.emergency.scoring import (
 from signalwatch.plans.incremental import split_by_arrival
 from signalwatch.sources.stored import StoredTable
 from signalwatch.sources.tables import read_table, schema_of
-from signalwatch.sources.workspace import output_folder
+from signalwatch.workspace import output_folder
 
 _VISIT = ("visit_id", "hospital_id", "visit_date", WAIT, SATISFACTION, NURSE_RATIO, "patient_outcome")
 _CORRECTION_ORDER = ("corrected_at", "correction_id")

@@ -26,7 +26,7 @@ from signalwatch.plans.emergency.scoring import (
     read_visits,
 )
 from signalwatch.sources.reports import write_csv, write_parquet
-from signalwatch.sources.workspace import checkpoint, output_folder
+from signalwatch.workspace import checkpoint, output_folder
 
 MONITORING_COLUMNS = ("visit_datetime", *ROLLING_MEANS, "anomaly_count", "system_state_row")
 BIN_MINUTES = 10

@@ -27,7 +27,7 @@ from signalwatch.plans.emergency.scoring import (
     read_visits,
     score_visits,
 )
-from signalwatch.sources.workspace import checkpoint
+from signalwatch.workspace import checkpoint
 
 
 def find_episodes(monitored: Series) -> DataFrame:

@@ -22,7 +22,7 @@ from signalwatch.plans.emergency.scoring import (
     read_visits,
 )
 from signalwatch.plans.emergency.validation import in_range
-from signalwatch.sources.workspace import checkpoint, output_folder
+from signalwatch.workspace import checkpoint, output_folder
 
 # By default, models learn from the visits before the first time and demand is forecast from the second.
 TRAINING_END = datetime(2024, 3, 4)

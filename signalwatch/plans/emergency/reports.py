@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from signalwatch.functions.signals import all_present
 from signalwatch.functions.times import week_start
 from signalwatch.functions.totals import merged_mean, partial_mean
 from signalwatch.operators.distributions import exact_percentile, with_cumulative_counts
@@ -16,6 +15,7 @@ from signalwatch.plans.emergency.scoring import (
     SATISFACTION,
     WAIT,
     attributed,
+    dated,
     each_once,
     read_visits,
 )
@@ -74,7 +74,7 @@ def estimate_affected_patients(visits: DataFrame, hospitals: DataFrame) -> DataF
 def _with_region_and_week(visits: DataFrame, hospitals: DataFrame) -> DataFrame:
     """The dated visits. Those of unknown hospitals share a null region."""
     return (
-        visits.where(all_present("visit_datetime"))
+        dated(visits)
         .join(hospitals, "hospital_id", "left")
         .withColumn("week_start", week_start("visit_datetime"))
     )

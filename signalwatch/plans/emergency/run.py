@@ -1,8 +1,8 @@
 """The whole emergency-department job: CSV exports in, assessment and dashboard tables out."""
 
 import logging
-from dataclasses import replace
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +24,8 @@ from signalwatch.plans.emergency.status import status_cards
 from signalwatch.sources.csv_files import VISIT_COLUMNS, parse_records
 from signalwatch.sources.reports import write_csv
 from signalwatch.sources.tables import read_table
-from signalwatch.sources.workspace import cached, output_folder
+from signalwatch.tuning import cached, concurrently
+from signalwatch.workspace import output_folder
 
 logger = logging.getLogger(__name__)
 
@@ -44,32 +45,35 @@ def write_monitoring_reports(
         logger.info("records: %d skipped", parsed.where(F.isnotnull("reject_reason")).count())
         visits = parsed.where(F.isnull("reject_reason")).drop("reject_reason")
         scored = score_visits(visits, policy=policy, order=_RECORD_ORDER)
-        with cached(scored.own_rows) as rows:
-            scored = replace(scored, arranged=rows)
-            reports = {"ed_assessment": write_assessment(scored, output, policy)}
-            for name, table in _dashboard_tables(scored, policy).items():
-                reports[name] = write_csv(table, output, name)
+        with cached(scored.own_rows):
+            assessment = write_assessment(scored, output, policy)
+            tables = _dashboard_tables(scored, policy)
+            counts = concurrently(records.sparkSession, (partial(_write, output, *table) for table in tables.items()))
 
-    state = reports["ed_assessment"].first()["system_state"]
-    counts = (
-        report.select(F.lit(name).alias("artifact"), F.count("*").alias("row_count"), F.lit(state).alias("system_state"))
-        for name, report in reports.items()
-    )
-    return reduce(DataFrame.union, counts)
+    listing = reduce(DataFrame.union, counts, _count(assessment, "ed_assessment"))
+    return listing.withColumn("system_state", F.lit(assessment.first()["system_state"]))
 
 
-def _dashboard_tables(scored: Series, policy: VisitPolicy) -> dict[str, DataFrame]:
+def _dashboard_tables(scored: Series, policy: VisitPolicy) -> dict[str, Callable[[], DataFrame]]:
     monitored = scored.where(is_monitored())
     return {
-        "rolling_monitoring": dashboard.monitoring_table(monitored),
-        "kpi_snapshot": status_cards(dashboard.with_rounded_means(monitored.last_rows()), policy),
-        "alert_timeline": dashboard.severity_timeline(monitored),
-        "alert_spans": dashboard.wait_spans(monitored, policy),
-        "tiered_alert_spans": dashboard.satisfaction_spans(monitored, policy),
-        "binned_response": dashboard.in_bin_order(dashboard.satisfaction_by_wait(scored.rows())),
+        "rolling_monitoring": lambda: dashboard.monitoring_table(monitored),
+        "kpi_snapshot": lambda: status_cards(dashboard.with_rounded_means(monitored.last_rows()), policy),
+        "alert_timeline": lambda: dashboard.severity_timeline(monitored),
+        "alert_spans": lambda: dashboard.wait_spans(monitored, policy),
+        "tiered_alert_spans": lambda: dashboard.satisfaction_spans(monitored, policy),
+        "binned_response": lambda: dashboard.in_bin_order(dashboard.satisfaction_by_wait(scored.rows())),
     }
 
 
+def _write(output: str, name: str, table: Callable[[], DataFrame]) -> DataFrame:
+    return _count(write_csv(table(), output, name), name)
+
+
+def _count(report: DataFrame, name: str) -> DataFrame:
+    return report.select(F.lit(name).alias("artifact"), F.count("*").alias("row_count"))
+
+
 def ed_monitoring_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn all visit exports into the assessment, the monitoring table and the dashboard data."""
     records = parse_records(read_table(spark, data_dir, "visit_files"), VISIT_COLUMNS)

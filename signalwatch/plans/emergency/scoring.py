@@ -17,6 +17,7 @@ from signalwatch.operators.positions import RowIndex
 from signalwatch.operators.rolling import DEFAULT_WINDOW, RollingWindow
 from signalwatch.operators.series import Series
 from signalwatch.sources.tables import read_table
+from signalwatch.tuning import computed_once
 
 HOSPITAL = ("hospital_id",)
 VISIT_ORDER = ("visit_datetime", "visit_id")
@@ -89,9 +90,14 @@ def each_once(visits: DataFrame) -> DataFrame:
     return visits.dropDuplicates(["visit_id"])
 
 
+def dated(visits: DataFrame) -> DataFrame:
+    """The visits whose time is known. Their dates are not parsed a second time for the filter."""
+    return computed_once(visits, "visit_datetime", F.col("visit_datetime")).where(F.isnotnull("visit_datetime"))
+
+
 def attributed(visits: DataFrame) -> DataFrame:
     """The visits whose hospital and time are known."""
-    return visits.where(all_present("hospital_id", "visit_datetime"))
+    return dated(visits.where(F.isnotnull("hospital_id")))
 
 
 def with_rules(means: DataFrame, policy: VisitPolicy = DEFAULT_POLICY) -> DataFrame:

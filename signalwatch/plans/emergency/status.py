@@ -28,10 +28,10 @@ from signalwatch.plans.emergency.scoring import (
     score_series,
 )
 from signalwatch.sources.tables import read_table
-from signalwatch.sources.workspace import checkpoint
+from signalwatch.workspace import checkpoint
 
 # How many windows back from the end of a series the latest monitored visit is looked for first.
-_RECENT_WINDOWS = 10
+_RECENT_WINDOWS = 5
 
 
 def latest_status(visits: DataFrame, keys: Sequence[str] = (), policy: VisitPolicy = DEFAULT_POLICY) -> DataFrame:

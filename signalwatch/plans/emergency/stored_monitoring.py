@@ -18,7 +18,7 @@ from signalwatch.plans.emergency.scoring import (
 )
 from signalwatch.plans.incremental import IncrementalJob
 from signalwatch.sources.stored import StoredTable
-from signalwatch.sources.workspace import checkpoint, output_folder
+from signalwatch.workspace import output_folder
 
 SCORING_INPUTS = ("visit_id", "hospital_id", "visit_datetime", *ROLLING_MEANS.values())
 SCORED_SCHEMA = """
@@ -57,34 +57,35 @@ class StoredMonitoring(IncrementalJob):
     arrival = "recorded_at"
 
     def __init__(self, spark: SparkSession, output: str, policy: VisitPolicy = DEFAULT_POLICY):
-        schema = f"{RESCORABLE_SCHEMA}, is_new int"
-        super().__init__(StoredTable(spark, f"{output}/stored_monitoring", schema, key=[*HOSPITAL, "visit_id"]))
+        path = f"{output}/stored_monitoring"
+        super().__init__(StoredTable(spark, path, RESCORABLE_SCHEMA, key=[*HOSPITAL, "visit_id"]))
         self.policy = policy
 
-    def changes(self, new_rows: DataFrame) -> DataFrame:
-        new = attributed(new_rows).select(*SCORING_INPUTS, F.lit(1).alias("is_new"))
+    def condense(self, arrivals: DataFrame) -> DataFrame:
+        return attributed(arrivals).select(*SCORING_INPUTS, F.lit(1).alias("is_new"))
+
+    def changes(self, new: DataFrame) -> DataFrame:
         around = self._stored_around(new).select(*SCORING_INPUTS, F.lit(0).alias("is_new"))
         window = self.policy.window
-        visits = checkpoint(new.union(around))
-        series = Series.arrange(visits, VISIT_ORDER, HOSPITAL, lookback=window.lookback, distinct=True)
+        series = Series.arrange(new.union(around), VISIT_ORDER, HOSPITAL, lookback=window.lookback, distinct=True)
         new_in_window = replace(window, min_values=1).total(series, "is_new")
         scored = score_series(series, self.policy, in_windows_until=in_windows_until(series), new_in_window=new_in_window)
         return scored.rows().where("is_new = 1 OR new_in_window > 0")
 
     def result(self) -> DataFrame:
         scored = self.table.read().where(F.isnotnull("anomaly_count"))
-        return scored.drop(*ROLLING_MEANS.values(), "in_windows_until", "is_new")
+        return scored.drop(*ROLLING_MEANS.values(), "in_windows_until")
 
     def _stored_around(self, new: DataFrame) -> DataFrame:
         """The stored visits from one window before each hospital's earliest new visit onwards.
 
-        Each visit is read in the version that it was first stored in, so loads need no merging, and
-        the bound over all hospitals lets the scan skip older data.
+        The bound over all hospitals lets the scan skip older data. Loads are not merged, since the
+        versions of a visit have the same inputs and count once in a series.
         """
         starts = new.groupBy(*HOSPITAL).agg(F.min("visit_datetime").alias("since"))
         return (
             self.table.history()
-            .where((F.col("is_new") == 1) & may_be_in_windows_from(starts.agg(F.min("since")).scalar()))
+            .where(may_be_in_windows_from(starts.agg(F.min("since")).scalar()))
             .join(starts, "hospital_id")
             .where(may_be_in_windows_from(F.col("since")))
         )

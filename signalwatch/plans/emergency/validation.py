@@ -15,7 +15,7 @@ from signalwatch.plans.emergency.scoring import (
 )
 from signalwatch.sources.reports import write_parquet
 from signalwatch.sources.tables import read_table, require_schema
-from signalwatch.sources.workspace import output_folder
+from signalwatch.workspace import output_folder
 
 PLAUSIBLE_RANGES = {WAIT: (0, 1440), SATISFACTION: (1, 5), NURSE_RATIO: (1, math.inf)}
 KNOWN_OUTCOMES = ("Discharged", "Admitted", "Transferred", LWBS_OUTCOME)

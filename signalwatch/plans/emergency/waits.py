@@ -19,6 +19,7 @@ from signalwatch.plans.emergency.scoring import (
     WAIT,
     VisitPolicy,
     attributed,
+    dated,
     each_once,
     read_visits,
 )
@@ -55,7 +56,7 @@ def trailing_wait(
 
 def smooth_waits(visits: DataFrame, policy: VisitPolicy = DEFAULT_POLICY) -> DataFrame:
     """An exponentially weighted average of all dated waits, with the window size as its span."""
-    usable = visits.where(all_present("visit_datetime", WAIT))
+    usable = dated(visits.where(F.isnotnull(WAIT)))
     warmed_up = F.col("row_index") >= policy.window.min_values - 1
     anomaly = F.when(warmed_up, F.col("smoothed_wait") > policy.max_wait)
     return (

@@ -7,7 +7,8 @@ from signalwatch.functions.times import parse_time
 from signalwatch.sources.csv_files import METRIC_COLUMNS, VISIT_COLUMNS, CsvColumn, parse_records
 from signalwatch.sources.stored import StoredTable
 from signalwatch.sources.tables import read_table
-from signalwatch.sources.workspace import cached, output_folder
+from signalwatch.tuning import cached
+from signalwatch.workspace import output_folder
 
 
 class CsvIngest:
@@ -35,9 +36,11 @@ class CsvIngest:
         The quarantine is committed first, so a file with accepted records is complete. One that was
         stopped in between is parsed again, and its quarantined records are not repeated.
         """
-        with cached(self.parse(_unless_in(files, self.accepted))) as records:
-            self.quarantine.commit(_unless_in(records.where(F.isnotnull("reject_reason")), self.quarantine))
-            self.accepted.commit(records.where(F.isnull("reject_reason")))
+        rejected = F.isnotnull("reject_reason")
+        parsed = self.parse(_unless_in(files.select("file_id", self.sender, "file_text"), self.accepted))
+        with cached(parsed.withColumn("record_text", F.when(rejected, F.col("record_text")))) as records:
+            self.quarantine.commit(_unless_in(records.where(rejected), self.quarantine))
+            self.accepted.commit(records.where(~rejected))
 
     def outcomes(self) -> DataFrame:
         """Every loaded record, with either its values or the reason for rejecting it."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from signalwatch.functions.times import time_literal
 from signalwatch.sources.stored import StoredTable
+from signalwatch.tuning import cached
 
 # Rows arrive in the order of a time or of a sequence number.
 Arrival = datetime | int
@@ -49,8 +50,12 @@ class IncrementalJob(ABC):
         self.table = table
 
     @abstractmethod
-    def changes(self, new_rows: DataFrame) -> DataFrame:
-        """The rows to upsert for newly arrived source rows."""
+    def condense(self, arrivals: DataFrame) -> DataFrame:
+        """What the job needs of newly arrived source rows. It is cached during the load."""
+
+    @abstractmethod
+    def changes(self, new: DataFrame) -> DataFrame:
+        """The rows to upsert for the condensed arrivals."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -65,8 +70,8 @@ class IncrementalJob(ABC):
         """Take in what arrived since the last load and up to ``until``, which must be complete."""
         mark = self.loaded_until()
         if mark is None or until > mark:
-            changes = self.changes(arrived_between(source, self.arrival, mark, until))
-            self.table.commit(changes, (until - datetime.min) // datetime.resolution)
+            with cached(self.condense(arrived_between(source, self.arrival, mark, until))) as new:
+                self.table.commit(self.changes(new), (until - datetime.min) // datetime.resolution)
 
     def catch_up(self, source: DataFrame, loads: int = 3) -> DataFrame:
         """Take in the whole source in so many loads, and return the result."""

@@ -23,7 +23,7 @@ from signalwatch.plans.services.signals import (
 from signalwatch.sources.csv_files import METRIC_COLUMNS, parse_records
 from signalwatch.sources.reports import write_summary_csv
 from signalwatch.sources.tables import read_table
-from signalwatch.sources.workspace import output_folder
+from signalwatch.workspace import output_folder
 
 logger = logging.getLogger(__name__)
 

@@ -20,7 +20,7 @@ from signalwatch.plans.services.signals import (
     with_signals,
 )
 from signalwatch.sources.reports import write_parquet
-from signalwatch.sources.workspace import output_folder
+from signalwatch.workspace import output_folder
 
 # An hour with this many observations trusts its own median, or its own tail, as much as the
 # service's.

@@ -15,7 +15,7 @@ from signalwatch.plans.services.signals import (
     read_observations,
 )
 from signalwatch.sources.stored import StoredTable
-from signalwatch.sources.workspace import output_folder
+from signalwatch.workspace import output_folder
 
 _DAY = ["service_id", "observed_on"]
 _TOTALS = ("error_rate_sum", "error_rate_count", "avg_latency_ms_sum", "avg_latency_ms_count")
@@ -40,12 +40,14 @@ class DailyAssessments(IncrementalJob):
         super().__init__(StoredTable(spark, f"{output}/daily_assessments", _SCHEMA, key=_DAY))
         self.limits = limits
 
-    def changes(self, new_rows: DataFrame) -> DataFrame:
-        usable = each_once(busy(attributed(new_rows)))
-        added = health_totals(usable, "service_id", date_of("observed_at").alias("observed_on"))
-        touched = self.table.read().join(added, _DAY, "left_semi")
+    def condense(self, arrivals: DataFrame) -> DataFrame:
+        usable = each_once(busy(attributed(arrivals)))
+        return health_totals(usable, "service_id", date_of("observed_at").alias("observed_on"))
+
+    def changes(self, new: DataFrame) -> DataFrame:
+        touched = self.table.read().join(new, _DAY, "left_semi")
         return (
-            added.union(touched.select(*added.columns))
+            new.union(touched.select(*new.columns))
             .groupBy(*_DAY)
             .agg(*merged_health(), *(F.sum(name).alias(name) for name in _TOTALS))
             .withColumn("system_state", self.limits.state())

@@ -14,7 +14,7 @@ from signalwatch.plans.services.signals import (
     with_signals,
 )
 from signalwatch.sources.reports import write_parquet
-from signalwatch.sources.workspace import output_folder
+from signalwatch.workspace import output_folder
 
 # A KLL sketch of this size holds about 25 KB at most and is off by about 0.3% in rank.
 _SKETCH_SIZE = 1000

@@ -60,16 +60,17 @@ def sweep_limits(
         )
         .agg(F.count("*").alias("rows"))
     )
-    row_cells = per_service.select("error", "latency", "rows", F.lit(0).alias("services"))
-    service_cells = (
-        per_service.groupBy("service_id")
-        .agg(F.max("error").alias("error"), F.max("latency").alias("latency"), F.sum("rows").alias("rows"))
-        .select("error", "latency", F.lit(0), F.isnotnull("service_id").cast("int"))
-    )
+    is_service = F.grouping("service_id") == 0
     cells = (
-        row_cells.union(service_cells)
-        .groupBy("error", "latency")
-        .agg(F.sum("rows").alias("rows"), F.sum("services").alias("services"))
+        per_service.withColumns({"worst_error": F.col("error"), "worst_latency": F.col("latency")})
+        .groupingSets([["error", "latency"], ["service_id"]], "error", "latency", "service_id")
+        .agg(
+            F.max("worst_error").alias("worst_error"),
+            F.max("worst_latency").alias("worst_latency"),
+            F.when(is_service, 0).otherwise(F.sum("rows")).alias("rows"),
+        )
+        .groupBy(F.col("worst_error").alias("error"), F.col("worst_latency").alias("latency"))
+        .agg(F.sum("rows").alias("rows"), F.count("service_id").alias("services"))
         .agg(F.collect_list(F.struct("*")).alias("cells"), F.sum("rows").alias("all_rows"))
     )
 

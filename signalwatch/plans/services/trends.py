@@ -24,7 +24,7 @@ from signalwatch.plans.services.signals import (
     throughput,
 )
 from signalwatch.sources.reports import write_parquet
-from signalwatch.sources.workspace import output_folder
+from signalwatch.workspace import output_folder
 
 
 def service_series(observations: DataFrame, lookback: int = 0) -> Series:

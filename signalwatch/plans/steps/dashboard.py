@@ -27,7 +27,7 @@ from signalwatch.plans.emergency.scoring import (
 )
 from signalwatch.plans.emergency.status import latest_status, satisfaction_band, wait_band
 from signalwatch.sources.reports import write_csv
-from signalwatch.sources.workspace import output_folder
+from signalwatch.workspace import output_folder
 
 
 def select_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from signalwatch.plans.emergency.scoring import read_visits, score_visits
 from signalwatch.plans.services.assessment import assess
 from signalwatch.plans.services.signals import DEFAULT_LIMITS, busy, read_observations, with_signals
 from signalwatch.sources.reports import write_summary_csv
-from signalwatch.sources.workspace import output_folder
+from signalwatch.workspace import output_folder
 
 
 def derive_signals(spark: SparkSession, data_dir: str) -> DataFrame:

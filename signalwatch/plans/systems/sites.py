@@ -7,6 +7,7 @@ from signalwatch.functions.rules import breaches
 from signalwatch.functions.signals import finite_or_null, guarded_ratio
 from signalwatch.functions.states import health_state
 from signalwatch.sources.tables import read_table
+from signalwatch.tuning import computed_once
 
 _SIGNAL_KEY = ["reading_id", "rule_id"]
 
@@ -19,11 +20,14 @@ def derive_signals(readings: DataFrame, rules: DataFrame) -> DataFrame:
     """
 
     def amount(metric: str) -> Column:
-        place = F.array_position("readings.metric", F.col(metric)).cast("int") - 1
-        return finite_or_null(F.get("readings", place)["amount"])
-
-    divisor = F.when(F.isnull("denominator"), 1.0).otherwise(amount("denominator"))
-    return readings.join(rules, "system_kind").withColumn("signal_value", guarded_ratio(amount("numerator"), divisor))
+        place = F.array_position("metrics", F.col(metric)).cast("int") - 1
+        return F.get("readings", place)["amount"].alias(metric)
+
+    pairs = computed_once(readings, "metrics", F.col("readings.metric")).join(rules, "system_kind")
+    pairs = computed_once(pairs, "amounts", F.struct(amount("numerator"), amount("denominator")))
+    divisor = F.when(F.isnull("denominator"), 1.0).otherwise(finite_or_null("amounts.denominator"))
+    signal = guarded_ratio(finite_or_null("amounts.numerator"), divisor)
+    return pairs.withColumn("signal_value", signal).drop("metrics", "amounts")
 
 
 def find_rule_breaches(readings: DataFrame, rules: DataFrame) -> DataFrame:

@@ -1,20 +1,27 @@
 """A Spark session for running jobs from the command line or a script."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
+from signalwatch.workspace import is_local
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# Recording the Python line behind every expression would double the time that plans take to build.
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
-def local_session(cores: int | str = "*", **settings: str) -> SparkSession:
-    """A session on this machine, with as many shuffle partitions as it has cores.
+def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """The session that ``spark-submit`` describes or, without it, one on this machine's cores.
 
-    On a cluster, use the session that ``spark-submit`` provides: no job needs a special setting
-    other than ``spark.checkpoint.dir``.
+    Jobs run in any other session too. On a cluster they need ``spark.checkpoint.dir``.
     """
-    defaults = {
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-    }
-    builder = SparkSession.builder.appName("signalwatch").master(f"local[{cores}]")
-    spark = builder.config(map=defaults | settings).getOrCreate()
-    spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    spark = SparkSession.builder.appName("signalwatch").config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
+    if is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
     return spark

@@ -14,6 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalwatch.functions import ColumnOrName, as_column
+from signalwatch.sources.reports import CSV_DIALECT
+from signalwatch.sources.tables import SchemaError
+from signalwatch.tuning import computed_once, on_all_cores, place_in_task
 
 # The quantifiers are possessive, so matching is linear and needs no stack for long fields.
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+"|"|\r(?!\n))++'
@@ -72,8 +75,8 @@ def with_header(files: DataFrame) -> DataFrame:
     text = F.col("file_text")
     unmarked = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
     records = F.regexp_extract_all(unmarked, F.lit(_RECORD), 0)
-    files = _computed_once(files, "records", records).drop("file_text")
-    return _computed_once(files, "header", _fields(F.get("records", 0)))
+    files = computed_once(on_all_cores(files, "file_id"), "records", records).drop("file_text")
+    return computed_once(files, "header", _fields(F.get("records", 0)))
 
 
 def explode_records(headed: DataFrame) -> DataFrame:
@@ -83,7 +86,7 @@ def explode_records(headed: DataFrame) -> DataFrame:
     """
     records = headed.select("*", F.posexplode("records").alias("record_no", "record_text"))
     records = records.drop("records").withColumn("record_no", F.col("record_no").cast("long"))
-    return _computed_once(records, "fields", _fields(F.col("record_text")))
+    return computed_once(records, "fields", _fields(F.col("record_text")))
 
 
 def header_names_once(title: str) -> Column:
@@ -116,26 +119,45 @@ def parse_records(files: DataFrame, columns: tuple[CsvColumn, ...], keep_headers
         F.array_size("header").alias("width"),
         F.array(*(header_place(column.title) for column in columns)).alias("places"),
     )
-    records = explode_records(_computed_once(with_header(files), "_layout", layout))
+    records = explode_records(computed_once(with_header(files), "_layout", layout))
     if not keep_headers:
         records = records.where(F.col("record_no") > 0)
 
-    values, bad_number = [], F.lit(False)
-    for index, column in enumerate(columns):
-        value = text = field_at(F.get("_layout.places", index))
-        if column.is_integer:
-            value = parse_integer(text)
-            records = _computed_once(records, f"_{column.name}", value)
-            value = F.col(f"_{column.name}")
-            bad_number |= text.isNotNull() & value.isNull()
-        values.append(value.alias(column.name))
-    reason = (
-        F.when(~F.col("_layout.fits"), "bad_header")
-        .when(F.array_size("fields") != F.col("_layout.width"), "field_count")
-        .when(bad_number, "bad_number")
-    )
+    texts = {column: field_at(F.get("_layout.places", index)) for index, column in enumerate(columns)}
+    fault = F.when(~F.col("_layout.fits"), "bad_header").when(F.array_size("fields") != F.col("_layout.width"), "field_count")
     own = [name for name in files.columns if name != "file_text"]
-    return records.select(*own, "record_no", "record_text", *values, reason.alias("reject_reason"))
+    return _typed(records, texts, fault, [*own, "record_no", "record_text"])
+
+
+def scan_records(spark: SparkSession, path: str, columns: tuple[CsvColumn, ...], multi_line: bool = False) -> DataFrame:
+    """Like ``parse_records``, with Spark's own reader, for files of any size that share one header.
+
+    Without ``multi_line`` no field may hold a line break, and a large file is read by many tasks.
+    ``record_no`` keeps the order within a file but has gaps.
+    """
+    reader = spark.read.options(**CSV_DIALECT, multiLine=multi_line, enforceSchema=False, columnPruning=False)
+    header = reader.csv(path).schema
+    if missing := [column.title for column in columns if column.required and column.title not in header.names]:
+        raise SchemaError(f"the header in {path} must name {', '.join(missing)} exactly once")
+    titled = {column: F.col(f"`{column.title}`") for column in columns if column.title in header.names}
+    records = reader.csv(path, schema=header.add("_corrupt_record", "string")).withColumns(
+        {"file_id": F.col("_metadata.file_path"), "record_no": F.col("_metadata.file_block_start") + place_in_task()}
+    )
+    fault = F.when(F.isnotnull("_corrupt_record"), "field_count")
+    texts = {column: titled.get(column, F.lit(None).cast("string")) for column in columns}
+    return _typed(records, texts, fault, ["file_id", "record_no"])
+
+
+def _typed(records: DataFrame, texts: dict[CsvColumn, Column], fault: Column, kept: list[str]) -> DataFrame:
+    """The ``kept`` columns, each text under its name and type, and the ``reject_reason``."""
+    integers = {column.name: text for column, text in texts.items() if column.is_integer}
+    numbers = F.struct(*(parse_integer(text).alias(name) for name, text in integers.items()))
+    bad_numbers = (F.when(text.isNotNull() & F.isnull(f"_numbers.{name}"), "bad_number") for name, text in integers.items())
+    return computed_once(records, "_numbers", numbers).select(
+        *kept,
+        *((F.col(f"_numbers.{column.name}") if column.is_integer else text).alias(column.name) for column, text in texts.items()),
+        F.coalesce(fault, *bad_numbers).alias("reject_reason"),
+    )
 
 
 def _fields(record: Column) -> Column:
@@ -147,8 +169,3 @@ def _fields(record: Column) -> Column:
 def _unquote(field: Column) -> Column:
     inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.like('"%"'), inner).otherwise(field)
-
-
-def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column through a generator, so that it is not copied into each of its uses."""
-    return rows.withColumn(name, F.explode(F.array(value)))

@@ -1,16 +1,15 @@
 """Parquet tables that grow one whole load at a time."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_DONE_MARKER = "_SUCCESS"
-
 
 class StoredTable:
-    """A folder with one ``load=<number>`` subfolder per load.
+    """A table kept as Parquet folders ``generation=<number>/load=<number>``.
 
     A load counts once Spark has marked its write as successful. A job that stops halfway thus
     leaves the table as it was, and committing a load again changes nothing. With a ``key``, rows of
@@ -26,35 +25,36 @@ class StoredTable:
         self._columns = StructType.fromDDL(schema).names
 
     def loads(self) -> list[int]:
-        """The numbers of the finished loads, in ascending order."""
-        context = self.spark.sparkContext
-        markers = context._jvm.org.apache.hadoop.fs.Path(f"{self.path}/load=*/{_DONE_MARKER}")
-        found = markers.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(markers)
-        folders = (marker.getPath().getParent().getName() for marker in found or ())
-        return sorted(int(folder.removeprefix("load=")) for folder in folders)
+        """The finished loads since the last compaction, in ascending order."""
+        return self._current()[1]
 
     def commit(self, rows: DataFrame, load: int | None = None) -> bool:
         """Write the rows as the given load, or as the next one. False if it was done already."""
-        done = self.loads()
-        if load in done:
+        generation, loads = self._current()
+        first_free = loads[-1] + 1 if loads else 0
+        if load is not None and load < first_free:
             return False
-        if load is None:
-            load = done[-1] + 1 if done else 0
-        writer = rows.select(*self._columns).write
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._folder(load), mode="overwrite")
+        self._write(rows, generation, first_free if load is None else load)
         return True
 
-    def history(self) -> DataFrame:
-        """The rows of all finished loads, replaced ones included, each with its ``load``."""
-        reader = self.spark.read.schema(f"{self._schema}, load bigint")
-        if loads := self.loads():
-            return reader.option("basePath", self.path).parquet(*map(self._folder, loads))
-        return reader.parquet().limit(0)
+    def compact(self) -> None:
+        """Start a new generation that holds the current rows as one load.
+
+        Older generations are left for running readers, and can be removed once those are done.
+        """
+        generation, loads = self._current()
+        if len(loads) > 1:
+            self._write(self.read(), generation + 1, loads[-1])
 
     def read(self) -> DataFrame:
         """The current rows. Filters and semi-joins on the key apply before loads are merged."""
-        return self.newest(self.history())
+        generation, loads = self._current()
+        rows = self._read(generation, loads)
+        return self.newest(rows) if len(loads) > 1 else rows.drop("load")
+
+    def history(self) -> DataFrame:
+        """The rows of all ``loads``, replaced ones included, each with the number of its ``load``."""
+        return self._read(*self._current())
 
     def newest(self, rows: DataFrame) -> DataFrame:
         """Reduce rows taken from ``history`` to the latest one of each key."""
@@ -63,5 +63,28 @@ class StoredTable:
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
         return rows.select(*self._columns)
 
-    def _folder(self, load: int) -> str:
-        return f"{self.path}/load={load}"
+    def _read(self, generation: int, loads: list[int]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self._schema}, load bigint")
+        if not loads:
+            return reader.parquet().limit(0)
+        folder = f"{self.path}/generation={generation}"
+        return reader.option("basePath", folder).parquet(*(f"{folder}/load={load}" for load in loads))
+
+    def _write(self, rows: DataFrame, generation: int, load: int) -> None:
+        writer = rows.select(*self._columns).write
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{self.path}/generation={generation}/load={load}", mode="overwrite")
+
+    def _current(self) -> tuple[int, list[int]]:
+        """The latest generation that has a finished load, and its loads."""
+        for generation in reversed(self._numbered("generation=*")):
+            if loads := self._numbered(f"generation={generation}/load=*/_SUCCESS"):
+                return generation, loads
+        return 0, []
+
+    def _numbered(self, pattern: str) -> list[int]:
+        """The last number in each path that matches the pattern, on whatever file system it is."""
+        context = self.spark.sparkContext
+        glob = context._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{pattern}")
+        matches = glob.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(glob) or ()
+        return sorted(int(re.findall(r"=(\d+)", match.getPath().toString())[-1]) for match in matches)

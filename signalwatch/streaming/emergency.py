@@ -33,15 +33,20 @@ from signalwatch.plans.emergency.stored_monitoring import (
     in_windows_until,
     may_be_in_windows_from,
 )
-from signalwatch.sources.workspace import output_folder
 from signalwatch.streaming.feeds import EVENT_TIME, timely_events, wall_clock
 from signalwatch.streaming.job import StreamJob, commit_batches
+from signalwatch.tuning import cached
+from signalwatch.workspace import output_folder
 
 # By default, a visit that is recorded longer than this after its time is late.
 MAX_RECORDING_DELAY = timedelta(hours=24)
 
+# The load that ends a table, numbered beyond any micro-batch.
 _CLOSING_LOAD = 2**62
 
+# Every micro-batch reads the whole board, so its loads are merged once there are this many.
+_MAX_BOARD_LOADS = 20
+
 
 @dataclass(kw_only=True)
 class VisitJob(StreamJob):
@@ -125,10 +130,10 @@ class OrderedScoring(VisitJob):
     def _advance(self, arrivals: DataFrame, batch_id: int) -> DataFrame:
         if _CLOSING_LOAD in self.table.loads():
             raise RuntimeError(f"{self.name} has published its final result and takes no more visits")
-        visits = self._open_visits(arrivals, batch_id)
-        latest_arrival = visits.agg(F.max(self.arrival)).scalar()
-        state = self._score(visits).withColumn("settled_before", latest_arrival - F.lit(self.max_delay + self.disorder))
-        state.write.parquet(self._state_path(batch_id), mode="overwrite")
+        with cached(self._open_visits(arrivals, batch_id)) as visits:
+            settled_before = visits.agg(F.max(self.arrival) - F.lit(self.max_delay + self.disorder)).scalar()
+            state = self._score(visits).withColumn("settled_before", settled_before)
+            state.write.parquet(self._state_path(batch_id), mode="overwrite")
         return self.publish(self._state(batch_id).where("settled_state IS NULL AND visit_datetime < settled_before"))
 
     def _open_visits(self, arrivals: DataFrame, batch_id: int) -> DataFrame:
@@ -219,9 +224,15 @@ class LiveBoard(VisitJob):
         return self.table.read().drop("visits")
 
     def _update(self, arrivals: DataFrame, _batch_id: int) -> DataFrame:
+        if len(self.table.loads()) >= _MAX_BOARD_LOADS:
+            self.table.compact()
         window = self.policy.window
-        stored = self.table.read().join(arrivals.select(*HOSPITAL).distinct(), "hospital_id", "left_semi")
-        candidates = arrivals.union(stored.select(F.inline("visits"))).distinct()
+        stored = self.table.read().select(F.inline("visits"), F.lit(False).alias("is_new"))
+        candidates = (
+            stored.union(arrivals.withColumn("is_new", F.lit(True)))
+            .groupBy(*SCORING_INPUTS)
+            .agg(F.bool_and("is_new").alias("is_new"))
+        )
         board = (
             newest_rows(candidates, VISIT_ORDER, HOSPITAL, window.size)
             .groupBy(*HOSPITAL)
@@ -230,7 +241,9 @@ class LiveBoard(VisitJob):
                 F.count("*").alias("window_rows"),
                 *(mean_of_at_least(measure, window.min_values).alias(name) for name, measure in ROLLING_MEANS.items()),
                 F.collect_list(F.struct(*SCORING_INPUTS)).alias("visits"),
+                F.bool_or("is_new").alias("changed"),
             )
+            .where("changed")
         )
         return with_rules(board, self.policy).withColumnRenamed("system_state_row", "current_state")
 

@@ -1,5 +1,6 @@
 """What all streaming jobs share: a sink that writes exactly once, and the replay of a table."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -17,6 +18,7 @@ from signalwatch.sources.tables import read_table, schema_of
 from signalwatch.streaming.feeds import FEED_DISORDER, read_feed
 
 _EMPTY_BATCHES_SETTING = "spark.sql.streaming.noDataMicroBatches.enabled"
+_STARTING = threading.Lock()
 
 
 @dataclass
@@ -61,18 +63,11 @@ class StreamJob(ABC):
 
     def start(self, feed: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
         """Start or resume the job, with the arguments of ``DataStreamWriter.trigger`` if any."""
-        with _without_empty_batches(self.spark):
-            return [(writer.trigger(**trigger) if trigger else writer).start() for writer in self.writers(feed)]
+        return self._start(self.writers(feed), trigger)
 
     def run_available(self, feed: DataFrame) -> None:
         """Process what the feed holds now, then stop."""
-        queries = self.start(feed, availableNow=True)
-        try:
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
+        self._run_available(self.writers(feed))
 
     def replay(self, data_dir: str, deliveries: int = 3) -> DataFrame:
         """Play an input table through the job in order of arrival, and return the final result.
@@ -81,11 +76,25 @@ class StreamJob(ABC):
         """
         inbox = StoredTable(self.spark, self.path("inbox"), schema_of(self.source))
         loads = split_by_arrival(read_table(self.spark, data_dir, self.source), self.arrival, deliveries)
+        writers = self.writers(read_feed(self.spark, f"{inbox.path}/*/*", self.source))
         for number, load in enumerate(loads, start=1):
             if inbox.commit(load, number) or number == len(loads):
-                self.run_available(read_feed(self.spark, inbox.path, self.source, recursiveFileLookup="true"))
+                self._run_available(writers)
         return self.final_result()
 
+    def _start(self, writers: list[DataStreamWriter], trigger: dict) -> list[StreamingQuery]:
+        with _without_empty_batches(self.spark):
+            return [(writer.trigger(**trigger) if trigger else writer).start() for writer in writers]
+
+    def _run_available(self, writers: list[DataStreamWriter]) -> None:
+        queries = self._start(writers, {"availableNow": True})
+        try:
+            for query in queries:
+                query.awaitTermination()
+        finally:
+            for query in queries:
+                query.stop()
+
 
 def commit_batches(
     rows: DataFrame, table: StoredTable, changes: Callable[[DataFrame, int], DataFrame] | None = None
@@ -93,11 +102,9 @@ def commit_batches(
     """A writer that commits each micro-batch, or its ``changes``, as the load of the same number."""
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in table.loads():
+        if not table.commit(changes(batch, batch_id) if changes else batch, batch_id):
             # Already written before a stop. It must still run, for Spark to save the query's state.
             batch.write.format("noop").mode("append").save()
-        else:
-            table.commit(changes(batch, batch_id) if changes else batch, batch_id)
 
     writer = rows.writeStream.outputMode("update").foreachBatch(commit)
     return writer.option("checkpointLocation", f"{table.path}/_checkpoint")
@@ -106,9 +113,10 @@ def commit_batches(
 @contextmanager
 def _without_empty_batches(spark: SparkSession) -> Iterator[None]:
     """No job waits for a watermark to emit, so a batch without input would only write empty loads."""
-    before = spark.conf.get(_EMPTY_BATCHES_SETTING)
-    spark.conf.set(_EMPTY_BATCHES_SETTING, "false")
-    try:
-        yield
-    finally:
-        spark.conf.set(_EMPTY_BATCHES_SETTING, before)
+    with _STARTING:
+        before = spark.conf.get(_EMPTY_BATCHES_SETTING)
+        spark.conf.set(_EMPTY_BATCHES_SETTING, "false")
+        try:
+            yield
+        finally:
+            spark.conf.set(_EMPTY_BATCHES_SETTING, before)

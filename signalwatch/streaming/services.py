@@ -29,7 +29,7 @@ from signalwatch.plans.services.signals import (
 from signalwatch.sources.csv_files import METRIC_COLUMNS, parse_records
 from signalwatch.sources.stored import StoredTable
 from signalwatch.sources.tables import read_table, schema_of
-from signalwatch.sources.workspace import checkpoint, output_folder
+from signalwatch.workspace import checkpoint, output_folder
 from signalwatch.streaming.feeds import EVENT_TIME, first_deliveries, timely_events, wall_clock
 from signalwatch.streaming.job import StreamJob, commit_batches
 
