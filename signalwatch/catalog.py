@@ -13,12 +13,16 @@ Job = Callable[..., DataFrame]
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every job, by name. A job is a public function of ``(spark, data_dir)`` other than a reader."""
+    """Every job by name: the public functions of ``(spark, data_dir)`` that are not readers."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             module = importlib.import_module(found.name)
-            jobs |= {name: member for name, member in vars(module).items() if _is_job(member, module.__name__)}
+            jobs |= {
+                name: member
+                for name, member in vars(module).items()
+                if _is_job(member, module.__name__)
+            }
     return jobs
 
 

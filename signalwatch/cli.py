@@ -13,6 +13,7 @@ from signalwatch.functions.times import STANDARD_LAYOUT
 from signalwatch.operators.rolling import DEFAULT_WINDOW, RollingWindow
 from signalwatch.plans.emergency.run import write_monitoring_reports
 from signalwatch.plans.emergency.scoring import VisitPolicy
+from signalwatch.plans.exports.inference import standardise_dates
 from signalwatch.plans.services.assessment import write_assessment
 from signalwatch.plans.services.signals import ServiceLimits
 from signalwatch.session import get_session
@@ -68,11 +69,17 @@ def _assess_services(args: argparse.Namespace) -> None:
 def _monitor_visits(args: argparse.Namespace) -> None:
     """Turn CSV files of emergency visits into an assessment and the dashboard's tables."""
     records = _records(get_session(), args, VISIT_COLUMNS)
-    policy = VisitPolicy(RollingWindow(args.window_size, args.min_values), **_limits(args, VisitPolicy))
+    policy = VisitPolicy(
+        RollingWindow(args.window_size, args.min_values), **_limits(args, VisitPolicy)
+    )
+    if args.infer_date_layout:
+        records = standardise_dates(records, "visit_date")
     write_monitoring_reports(records, args.output, policy, args.date_layout).show(truncate=False)
 
 
-def _records(spark: SparkSession, args: argparse.Namespace, columns: tuple[CsvColumn, ...]) -> DataFrame:
+def _records(
+    spark: SparkSession, args: argparse.Namespace, columns: tuple[CsvColumn, ...]
+) -> DataFrame:
     if args.reader == "per-file":
         return parse_records(read_csv_files(spark, args.input), columns)
     return scan_records(spark, args.input, columns, multi_line=args.reader == "multi-line")
@@ -90,8 +97,15 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="signalwatch", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     commands = {}
-    for name, command in {"list": _list, "run": _run, "assess-services": _assess_services, "monitor-visits": _monitor_visits}.items():
-        commands[name] = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
+    for name, command in {
+        "list": _list,
+        "run": _run,
+        "assess-services": _assess_services,
+        "monitor-visits": _monitor_visits,
+    }.items():
+        commands[name] = subparsers.add_parser(
+            name, help=command.__doc__, description=command.__doc__
+        )
         commands[name].set_defaults(command=command)
 
     run = commands["run"]
@@ -105,15 +119,23 @@ def _parser() -> argparse.ArgumentParser:
 
     visits = commands["monitor-visits"]
     _add_csv_arguments(visits, VisitPolicy)
-    visits.add_argument("--window-size", type=int, default=DEFAULT_WINDOW.size, help="default: %(default)s")
-    visits.add_argument("--min-values", type=int, default=DEFAULT_WINDOW.min_values, help="default: %(default)s")
-    visits.add_argument("--date-layout", default=STANDARD_LAYOUT, help="default: %(default)s")
+    visits.add_argument(
+        "--window-size", type=int, default=DEFAULT_WINDOW.size, help="default: %(default)s"
+    )
+    visits.add_argument(
+        "--min-values", type=int, default=DEFAULT_WINDOW.min_values, help="default: %(default)s"
+    )
+    dates = visits.add_mutually_exclusive_group()
+    dates.add_argument("--date-layout", default=STANDARD_LAYOUT, help="default: %(default)s")
+    dates.add_argument("--infer-date-layout", action="store_true", help="find each file's own")
     return parser
 
 
 def _add_csv_arguments(parser: argparse.ArgumentParser, settings: type) -> None:
     parser.add_argument("input", help="a CSV file, a folder of them or a glob")
-    parser.add_argument("output", help="folder for the reports, which replace those of an earlier run")
+    parser.add_argument(
+        "output", help="folder for the reports, which replace those of an earlier run"
+    )
     parser.add_argument(
         "--reader",
         choices=["per-file", "single-line", "multi-line"],
@@ -122,4 +144,6 @@ def _add_csv_arguments(parser: argparse.ArgumentParser, settings: type) -> None:
         " read files of any size with one header, without or with line breaks in quoted fields",
     )
     for name, default in _limit_defaults(settings).items():
-        parser.add_argument(f"--{name.replace('_', '-')}", type=float, default=default, help="default: %(default)s")
+        parser.add_argument(
+            f"--{name.replace('_', '-')}", type=float, default=default, help="default: %(default)s"
+        )

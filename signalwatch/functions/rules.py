@@ -57,7 +57,9 @@ def breach_reasons(rules: Iterable[Rule]) -> Column:
 def breaches(signal: ColumnOrName, direction: ColumnOrName, limit: ColumnOrName) -> Column:
     """Apply a rule that is held in columns. Nulls, NaN limits and unknown directions give false."""
     signal, direction, limit = as_column(signal), as_column(direction), as_column(limit)
-    outside = F.when(direction == "above", signal > limit).when(direction == "below", signal < limit)
+    outside = F.when(direction == "above", signal > limit).when(
+        direction == "below", signal < limit
+    )
     return F.coalesce(outside & ~F.isnan(limit), F.lit(False))
 
 

@@ -30,7 +30,9 @@ def health_state(degraded: Column) -> Column:
 def severity_state(anomaly_count: ColumnOrName) -> Column:
     """CRITICAL from three active rules, WARNING from one, else STABLE, also for a null count."""
     count = as_column(anomaly_count)
-    return F.when(count >= CRITICAL_RULE_COUNT, CRITICAL).when(count >= 1, WARNING).otherwise(STABLE)
+    return (
+        F.when(count >= CRITICAL_RULE_COUNT, CRITICAL).when(count >= 1, WARNING).otherwise(STABLE)
+    )
 
 
 def capped_severity(anomaly_count: ColumnOrName) -> Column:

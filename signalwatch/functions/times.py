@@ -38,7 +38,9 @@ def parse_time(text: ColumnOrName, layout: str = STANDARD_LAYOUT) -> Column:
     standard = text
     if layout != STANDARD_LAYOUT:
         parts = [
-            F.substring(text, shape.index(field) + 1, len(field)) if field in fields else F.lit("00")
+            F.substring(text, shape.index(field) + 1, len(field))
+            if field in fields
+            else F.lit("00")
             for field in _FIELDS
         ]
         standard = F.concat_ws(" ", F.concat_ws("-", *parts[:3]), F.concat_ws(":", *parts[3:]))

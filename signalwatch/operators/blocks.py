@@ -56,7 +56,7 @@ class Blocks:
 
 @dataclass(frozen=True)
 class _Cuts:
-    """Sort keys as JSON: where blocks and their borrowed rows start, and which fill a whole block."""
+    """Sort keys as JSON: where blocks and their borrowed rows start, and which fill a block."""
 
     block_starts: list[str]
     borrow_starts: list[str]
@@ -164,12 +164,18 @@ def _lend(rows: DataFrame, sort_key: list[str], cuts: _Cuts) -> DataFrame:
     )
 
 
-def _spread_piles(rows: DataFrame, sort_key: list[str], piles: list[str], batch: int, keep_copies: bool) -> DataFrame:
+def _spread_piles(
+    rows: DataFrame, sort_key: list[str], piles: list[str], batch: int, keep_copies: bool
+) -> DataFrame:
     """Count the copies in each pile before any shuffle, then deal them out in numbered batches.
 
     A pile fills a block, so there are no more of them to broadcast than there are blocks.
     """
-    keys = F.broadcast(rows.sparkSession.range(1).select(F.explode(_key_array(rows, sort_key, piles)).alias("_pile")))
+    keys = F.broadcast(
+        rows.sparkSession.range(1).select(
+            F.explode(_key_array(rows, sort_key, piles)).alias("_pile")
+        )
+    )
     in_pile = F.struct(*sort_key) == F.col("_pile")
     others = [F.first(name).alias(name) for name in rows.columns if name not in sort_key]
     first, last = F.col("_first_copy"), F.col("_copies") - 1 if keep_copies else F.lit(0)

@@ -41,7 +41,9 @@ def sigma_clip(rows: DataFrame, key: str, value: str, sigmas: float = 3.0) -> Da
         cells = _judge(_summarise(values, key), key, sigmas)
         while undecided := cells.where("straddles").count():
             finer = _divide(values, broadcast_if_few(cells.where("straddles"), undecided), key)
-            cells = _judge(cells.where("NOT straddles").select(*finer.columns).union(finer), key, sigmas)
+            cells = _judge(
+                cells.where("NOT straddles").select(*finer.columns).union(finer), key, sigmas
+            )
 
     return cells.groupBy(key).agg(
         F.sum("size").alias("value_count"),
@@ -61,7 +63,9 @@ def _summarise(values: DataFrame, key: str, *within_band: Column) -> DataFrame:
         "centre": F.when(low < high, F.avg("_value")).otherwise(low),
         "variance": F.when(low < high, F.var_pop("_value")).otherwise(0.0),
     }
-    cells = values.groupBy(key, "_band", *within_band).agg(*(v.alias(name) for name, v in cell.items()))
+    cells = values.groupBy(key, "_band", *within_band).agg(
+        *(v.alias(name) for name, v in cell.items())
+    )
     return cells.select(key, "_band", *cell)
 
 
@@ -70,12 +74,17 @@ def _divide(values: DataFrame, cells: DataFrame, key: str) -> DataFrame:
     number, start, end = F.col("_value"), F.col("_from"), F.col("_to")
     bounds = cells.select(key, "_band", F.col("low").alias("_from"), F.col("high").alias("_to"))
     inside = values.join(bounds, [key, "_band"]).where(number.between(start, end))
-    return _summarise(inside, key, start, F.floor((number - start) / (end - start) * _PARTS_PER_DIVISION))
+    return _summarise(
+        inside, key, start, F.floor((number - start) / (end - start) * _PARTS_PER_DIVISION)
+    )
 
 
 def _judge(cells: DataFrame, key: str, sigmas: float) -> DataFrame:
-    schema = f"{cells.schema.toNullable().toDDL()}, removed_in bigint, straddles boolean, mean double, std double"
-    return checkpoint(cells.groupBy(key).applyInArrow(lambda table: _clip_cells(table, sigmas), schema))
+    verdict = "removed_in bigint, straddles boolean, mean double, std double"
+    schema = f"{cells.schema.toNullable().toDDL()}, {verdict}"
+    return checkpoint(
+        cells.groupBy(key).applyInArrow(lambda table: _clip_cells(table, sigmas), schema)
+    )
 
 
 def _clip_cells(cells: pa.Table, sigmas: float) -> pa.Table:
@@ -92,7 +101,8 @@ def _clip_cells(cells: pa.Table, sigmas: float) -> pa.Table:
         mean = origin + (size * (centre - origin))[kept].sum() / count
         std = np.sqrt((size * (variance + (centre - mean) ** 2))[kept].sum() / max(count - 1, 1))
         low_side, centre_side, high_side = (
-            np.sign(edge - mean) * (np.abs(edge - mean) > sigmas * std) for edge in (low, centre, high)
+            np.sign(edge - mean) * (np.abs(edge - mean) > sigmas * std)
+            for edge in (low, centre, high)
         )
         straddles |= kept & (low_side != high_side)
         outside = kept & (centre_side != 0)
@@ -103,5 +113,7 @@ def _clip_cells(cells: pa.Table, sigmas: float) -> pa.Table:
         cells.append_column("removed_in", pa.array(removed_in))
         .append_column("straddles", pa.array(straddles))
         .append_column("mean", pa.repeat(mean, len(size)))
-        .append_column("std", pa.repeat(pa.scalar(std if count > 1 else None, pa.float64()), len(size)))
+        .append_column(
+            "std", pa.repeat(pa.scalar(std if count > 1 else None, pa.float64()), len(size))
+        )
     )

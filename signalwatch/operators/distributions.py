@@ -1,23 +1,28 @@
-"""Exact order statistics from histograms, for measures that take few distinct values.
+"""Exact order statistics from histograms.
 
-A histogram has a row per key and value, so a large group shrinks before it is shuffled or sorted.
+A histogram has a row per key and value, so a measure with few distinct values, such as whole
+minutes, shrinks to almost nothing before it is shuffled. One that stays long is split like any
+other series.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalwatch.operators.positions import so_far, throughout
+from signalwatch.operators.positions import RunningTotal, SeriesTotal
+from signalwatch.operators.series import Series
+from signalwatch.workspace import checkpoint
 
 
-def with_cumulative_counts(histogram: DataFrame, keys: Sequence[str], value: str, *counts: str) -> DataFrame:
-    """Add ``<count>_so_far``, up to and including the row's value, and the key's ``<count>_total``."""
-    ascending = Window.partitionBy(*keys).orderBy(value)
-    frames = {"so_far": so_far(ascending), "total": throughout(ascending)}
-    return histogram.withColumns(
-        {f"{count}_{name}": F.sum(count).over(frame) for count in counts for name, frame in frames.items()}
-    )
+def with_cumulative_counts(
+    histogram: DataFrame, keys: Sequence[str], value: str, *counts: str
+) -> DataFrame:
+    """Add ``<count>_so_far``, which includes the row's value, and the key's ``<count>_total``."""
+    so_far = {f"{count}_so_far": RunningTotal(count) for count in counts}
+    totals = {f"{count}_total": SeriesTotal(count) for count in counts}
+    ascending = Series.arrange(checkpoint(histogram), [value], keys)
+    return ascending.with_functions(**so_far, **totals).rows()
 
 
 def exact_percentile(value: str, count: str, percent: int) -> Column:
@@ -28,5 +33,8 @@ def exact_percentile(value: str, count: str, percent: int) -> Column:
 
 def ks_distance(first_count: str, second_count: str) -> Column:
     """Aggregate to the Kolmogorov-Smirnov distance of two samples; null if either is empty."""
-    first, second = (F.try_divide(f"{name}_so_far", f"{name}_total") for name in (first_count, second_count))
-    return F.max(F.abs(first - second))
+    return F.max(F.abs(_share_so_far(first_count) - _share_so_far(second_count)))
+
+
+def _share_so_far(count: str) -> Column:
+    return F.try_divide(f"{count}_so_far", f"{count}_total")

@@ -16,7 +16,11 @@ def compare_means(
     ``difference`` and ``drifted`` are null where either mean is.
     """
     pairs = [
-        F.struct(F.lit(metric).alias("metric"), F.col(baseline).alias("baseline_mean"), F.col(current).alias("current_mean"))
+        F.struct(
+            F.lit(metric).alias("metric"),
+            F.col(baseline).alias("baseline_mean"),
+            F.col(current).alias("current_mean"),
+        )
         for metric, (baseline, current) in metrics.items()
     ]
     return means.select(*keys, F.inline(F.array(*pairs))).withColumns(

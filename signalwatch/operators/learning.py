@@ -32,15 +32,22 @@ def fit_logistic(
     learner = GeneralizedLinearRegression(
         family="binomial", weightCol="weight", regParam=_RIDGE_PENALTY, tol=1e-3
     )
-    with cached(grouped.withColumn("features", _vector([F.col(name) for name in features]))) as training:
+    with cached(
+        grouped.withColumn("features", _vector([F.col(name) for name in features]))
+    ) as training:
         return None if training.isEmpty() else learner.fit(training)
 
 
-def logistic_probability(model: GeneralizedLinearRegressionModel | None, features: Sequence[str]) -> Column:
+def logistic_probability(
+    model: GeneralizedLinearRegressionModel | None, features: Sequence[str]
+) -> Column:
     """The model's probability, strictly between 0 and 1; null without a model."""
     if model is None:
         return F.lit(None).cast("double")
-    terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients, strict=True))
+    terms = (
+        F.col(name) * float(weight)
+        for name, weight in zip(features, model.coefficients, strict=True)
+    )
     probability = 1 / (1 + F.exp(-reduce(operator.add, terms, F.lit(model.intercept))))
     return F.least(F.greatest(probability, F.lit(_CERTAINTY_MARGIN)), F.lit(1 - _CERTAINTY_MARGIN))
 
@@ -51,7 +58,10 @@ def with_clusters(rows: DataFrame, features: Sequence[str], count: int, name: st
     The rows are read several times, so pass a stored or checkpointed frame.
     """
     scales = rows.agg(
-        *(F.struct(F.avg(feature), F.when(varies(feature), F.stddev_pop(feature))) for feature in features)
+        *(
+            F.struct(F.avg(feature), F.when(varies(feature), F.stddev_pop(feature)))
+            for feature in features
+        )
     ).first()
     if not any(std for _, std in scales):
         return rows.withColumn(name, F.lit(0).cast("long"))
@@ -63,11 +73,15 @@ def with_clusters(rows: DataFrame, features: Sequence[str], count: int, name: st
     points = rows.withColumn("features", _vector(standardised))
     # MLlib fails if it starts from fewer centres than it is asked for.
     count = rows.select(*features).distinct().limit(count).count()
-    model = KMeans(k=count, initSteps=count, seed=_CLUSTERING_SEED, maxIter=100, tol=0.01).fit(points)
+    model = KMeans(
+        k=count, initSteps=count, seed=_CLUSTERING_SEED, maxIter=100, tol=0.01
+    ).fit(points)
     assigned = model.transform(points)
     levels = assigned.groupBy("prediction").agg(F.avg(features[0])).collect()
     ranking = [cluster for cluster, _ in sorted(levels, key=operator.itemgetter(1))]
-    return assigned.select(*rows.columns, (F.array_position(F.lit(ranking), F.col("prediction")) - 1).alias(name))
+    return assigned.select(
+        *rows.columns, (F.array_position(F.lit(ranking), F.col("prediction")) - 1).alias(name)
+    )
 
 
 def _vector(values: list[Column]) -> Column:

@@ -40,7 +40,10 @@ def trailing_period_means(
     totals = {"row_count": F.count("*")}
     parts = {}
     for name, source in means.items():
-        sums = {f"_{name}_{i}": F.sum(F.zeroifnull(part)) for i, part in enumerate(summable_parts(rows.schema[source]))}
+        sums = {
+            f"_{name}_{i}": F.sum(F.zeroifnull(part))
+            for i, part in enumerate(summable_parts(rows.schema[source]))
+        }
         parts[name] = list(sums)
         totals |= {f"_{name}_count": F.count(source), **sums}
 
@@ -54,7 +57,9 @@ def trailing_period_means(
 
     def mean(name: str) -> Column:
         count = F.col(f"_{name}_count")
-        return F.when(count >= min_values, total_of_parts([F.col(part) for part in parts[name]]) / count)
+        return F.when(
+            count >= min_values, total_of_parts([F.col(part) for part in parts[name]]) / count
+        )
 
     return (
         rows.groupBy(*keys, epoch_seconds(time).alias("_second"))
@@ -63,7 +68,12 @@ def trailing_period_means(
         .withColumns({"_period": second - offset + age * seconds, "_offset": offset})
         .withColumns({name: trailing(name) for name in totals})
         .where(age == 0)
-        .select(*keys, from_epoch_seconds(second).alias(time), "row_count", *(mean(n).alias(n) for n in means))
+        .select(
+            *keys,
+            from_epoch_seconds(second).alias(time),
+            "row_count",
+            *(mean(n).alias(n) for n in means),
+        )
     )
 
 
@@ -84,7 +94,9 @@ def find_gaps(rows: DataFrame, keys: Sequence[str], time: str, longer_than: time
     )
 
 
-def merge_sessions(spans: DataFrame, keys: Sequence[str], gap: timedelta, *aggregates: Column) -> DataFrame:
+def merge_sessions(
+    spans: DataFrame, keys: Sequence[str], gap: timedelta, *aggregates: Column
+) -> DataFrame:
     """Chain spans (``started_at`` to ``last_seen_at``) that are at most ``gap`` apart.
 
     Rows within one ``period_number(time, gap)`` always share a session, so callers pass one span
@@ -95,6 +107,10 @@ def merge_sessions(spans: DataFrame, keys: Sequence[str], gap: timedelta, *aggre
     return (
         spans.withColumn("_session", F.count(F.when(pause > F.lit(gap), 1)).over(so_far(in_order)))
         .groupBy(*keys, "_session")
-        .agg(F.min("started_at").alias("started_at"), F.max("last_seen_at").alias("last_seen_at"), *aggregates)
+        .agg(
+            F.min("started_at").alias("started_at"),
+            F.max("last_seen_at").alias("last_seen_at"),
+            *aggregates,
+        )
         .drop("_session")
     )

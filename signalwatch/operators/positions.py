@@ -1,4 +1,4 @@
-"""Series functions for a row's place in its series and for its neighbours."""
+"""Series functions for a row's place in its series, for totals and for its neighbours."""
 
 from dataclasses import dataclass
 
@@ -66,6 +66,44 @@ class SeriesLength(SeriesFunction):
         return F.coalesce(carried, local)
 
 
+@dataclass(frozen=True)
+class RunningTotal(SeriesFunction):
+    """The sum of a column without nulls, up to and including the row."""
+
+    column: str
+
+    def within_block(self, series: Series) -> Column:
+        return F.sum(self.column).over(so_far(series.window))
+
+    def block_summary(self, series: Series, local: Column) -> Column:
+        return F.sum(self.column)
+
+    def across_blocks(self, summary: Column, blocks: WindowSpec) -> Column:
+        return F.sum(summary).over(earlier(blocks))
+
+    def combine(self, local: Column, carried: Column) -> Column:
+        return local + F.coalesce(carried, F.lit(0))
+
+
+@dataclass(frozen=True)
+class SeriesTotal(SeriesFunction):
+    """The sum of a column over the row's whole series."""
+
+    column: str
+
+    def within_block(self, series: Series) -> Column:
+        return F.sum(self.column).over(throughout(series.window))
+
+    def block_summary(self, series: Series, local: Column) -> Column:
+        return F.sum(self.column)
+
+    def across_blocks(self, summary: Column, blocks: WindowSpec) -> Column:
+        return F.sum(summary).over(throughout(blocks))
+
+    def combine(self, local: Column, carried: Column) -> Column:
+        return F.coalesce(carried, local)
+
+
 @dataclass(frozen=True)
 class NextValue(SeriesFunction):
     """The column's value in the next row; null in the last row of a series."""

@@ -41,8 +41,12 @@ class CumulativeExcess(SeriesFunction):
 
     def across_blocks(self, summary: Column, blocks: WindowSpec) -> Column:
         """The lowest earlier point, measured from the start of this block."""
-        total, rows = (F.zeroifnull(F.sum(summary[name]).over(earlier(blocks))) for name in ("total", "rows"))
-        own_lowest = _point(total + summary["lowest"]["total"], rows - summary["lowest"]["minus_rows"])
+        total, rows = (
+            F.zeroifnull(F.sum(summary[name]).over(earlier(blocks))) for name in ("total", "rows")
+        )
+        own_lowest = _point(
+            total + summary["lowest"]["total"], rows - summary["lowest"]["minus_rows"]
+        )
         lowest = F.least(F.min(own_lowest).over(earlier(blocks)), self._start())
         return _point(lowest["total"] - total, -lowest["minus_rows"] - rows)
 
@@ -82,7 +86,9 @@ class MovingAverage(SeriesFunction):
         step = before % self._stretch_rows
         stretch = Window.partitionBy(*series.keys, BLOCK, before - step).orderBy(step)
         entering = F.col(self.column) * (1 - self._decay)
-        own = F.sum(entering / self._decay_over(step)).over(so_far(stretch)) * self._decay_over(step)
+        own = (
+            F.sum(entering / self._decay_over(step)).over(so_far(stretch)) * self._decay_over(step)
+        )
         stretch_end = F.when(step == self._stretch_rows - 1, own)
         rows_before = earlier(series.window.orderBy(before))
         inherited = F.zeroifnull(F.last(stretch_end, ignorenulls=True).over(rows_before))
@@ -96,7 +102,9 @@ class MovingAverage(SeriesFunction):
 
     def block_summary(self, series: Series, local: Column) -> Column:
         return F.struct(
-            F.count("*").alias("rows"), F.sum(local["left_at_end"]).alias("average"), F.max(local["first"]).alias("first")
+            F.count("*").alias("rows"),
+            F.sum(local["left_at_end"]).alias("average"),
+            F.max(local["first"]).alias("first"),
         )
 
     def across_blocks(self, summary: Column, blocks: WindowSpec) -> Column:

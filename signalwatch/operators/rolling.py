@@ -80,7 +80,9 @@ DEFAULT_WINDOW = RollingWindow()
 BASELINE_WINDOW = RollingWindow(include_current=False)
 
 
-def newest_rows(rows: DataFrame, order: Sequence[str], keys: Sequence[str], count: int) -> DataFrame:
+def newest_rows(
+    rows: DataFrame, order: Sequence[str], keys: Sequence[str], count: int
+) -> DataFrame:
     """The last ``count`` rows of each series, numbered by ``recency`` from 1 for the newest.
 
     Spark applies such a limit in every task before the shuffle, so long series cost no more there.

@@ -42,7 +42,10 @@ def _pieces(series: Series, active: Column, time: str, peaks: Mapping[str, str])
         .groupBy(*series.keys, BLOCK, "_piece")
         .agg(
             *(F.max(F.when(opens, F.col(name))).alias(name) for name in series.order),
-            *(F.max(F.when(is_active, F.col(source))).alias(name) for name, source in peaks.items()),
+            *(
+                F.max(F.when(is_active, F.col(source))).alias(name)
+                for name, source in peaks.items()
+            ),
             F.count_if(is_active).alias("row_count"),
             F.max(F.when(~is_active, F.col(time))).alias("ended_at"),
             F.bool_or(~is_active).alias("_closed"),

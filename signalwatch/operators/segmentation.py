@@ -40,12 +40,14 @@ def find_level_shifts(
             }
         )
 
-    key_type = daily.schema[key].dataType.simpleString()
-    schema = f"{key} {key_type}, changed_on date, split_depth bigint, mean_before double, mean_after double"
+    shift = "changed_on date, split_depth bigint, mean_before double, mean_after double"
+    schema = f"{key} {daily.schema[key].dataType.simpleString()}, {shift}"
     return daily.select(key, day, value).groupBy(key).applyInArrow(segment, schema)
 
 
-def _segment(values: np.ndarray, min_length: int, min_shift: float) -> list[tuple[int, int, float, float]]:
+def _segment(
+    values: np.ndarray, min_length: int, min_shift: float
+) -> list[tuple[int, int, float, float]]:
     """The accepted cuts as (place, depth, mean before, mean after)."""
     cuts, pending = [], [(0, len(values), 1)]
     while pending:

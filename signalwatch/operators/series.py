@@ -75,7 +75,9 @@ class Series:
             series = cls.of_bounded(rows, order, keys, lookback=lookback)
         else:
             tie_breakers = (COPY_NO,) if COPY_NO in blocks.placed.columns else ()
-            series = cls(blocks.shuffled, tuple(keys), (*order, *tie_breakers), True, lookback, blocks.placed)
+            series = cls(
+                blocks.shuffled, tuple(keys), (*order, *tie_breakers), True, lookback, blocks.placed
+            )
         return series._without_copies() if distinct else series
 
     @classmethod
@@ -146,7 +148,10 @@ class Series:
         if self.is_split:
             rows = self._join_carry(rows, functions)
             carried = {name: F.col("_carry")[name] for name in functions}
-        final = {name: function.combine(F.col(name), carried[name]) for name, function in functions.items()}
+        final = {
+            name: function.combine(F.col(name), carried[name])
+            for name, function in functions.items()
+        }
         return replace(self, arranged=rows.withColumns(final).drop("_carry"), lookback=0)
 
     def _join_carry(self, rows: DataFrame, functions: Mapping[str, SeriesFunction]) -> DataFrame:
@@ -160,15 +165,15 @@ class Series:
         blocks = one_series.orderBy(BLOCK)
         only_counts = all(function.only_counts_rows for function in functions.values())
         summarised = self.unshuffled if only_counts and self.unshuffled is not None else rows
+        summaries, carried = [], []
+        for name, function in functions.items():
+            summaries.append(function.block_summary(self, F.col(name)).alias(name))
+            carried.append(function.across_blocks(F.col(name), blocks).alias(name))
         carry = (
             summarised.groupBy(*place)
-            .agg(*(function.block_summary(self, F.col(name)).alias(name) for name, function in functions.items()))
-            .select(
-                *place,
-                *(function.across_blocks(F.col(name), blocks).alias(name) for name, function in functions.items()),
-                F.count("*").over(one_series).alias("_blocks"),
-            )
-            .where(F.col("_blocks") > 1)
+            .agg(*summaries)
+            .select(*place, *carried, F.count("*").over(one_series).alias("_blocks"))
+            .where("_blocks > 1")
             .select(F.struct(*place, *functions).alias("_carry"))
         )
         same_block = F.col(BLOCK) == F.col("_carry")[BLOCK]
@@ -178,5 +183,6 @@ class Series:
     def _without_copies(self) -> Series:
         """Copies are neighbours once the rows are sorted, so dropping them costs no shuffle."""
         place = F.struct(*self.order)
-        marked = self.arranged.withColumn("_is_copy", F.lag(place).over(self.window).eqNullSafe(place))
-        return replace(self, arranged=marked.where(~F.col("_is_copy")).drop("_is_copy"), unshuffled=None)
+        is_copy = F.lag(place).over(self.window).eqNullSafe(place)
+        firsts = self.arranged.withColumn("_is_copy", is_copy).where("NOT _is_copy")
+        return replace(self, arranged=firsts.drop("_is_copy"), unshuffled=None)

@@ -1,8 +1,6 @@
 """One overall state for a series of scored visits."""
 
-import logging
-
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalwatch.functions.states import CRITICAL, STABLE, WARNING
@@ -26,8 +24,6 @@ from signalwatch.plans.emergency.scoring import (
 from signalwatch.sources.reports import write_summary_csv
 from signalwatch.workspace import output_folder
 
-logger = logging.getLogger(__name__)
-
 _MEANS = {
     "avg_total_wait_time": WAIT,
     "avg_patient_satisfaction": SATISFACTION,
@@ -70,21 +66,25 @@ def assess(scored: Series, policy: VisitPolicy = DEFAULT_POLICY, *more: Column)
 
 def visit_counts() -> list[Column]:
     """Aggregates of scored visits: ``loaded_rows`` and ``anomalous_rows``."""
-    return [F.count("*").alias("loaded_rows"), F.count_if(F.col("anomaly_count") > 0).alias("anomalous_rows")]
+    return [
+        F.count("*").alias("loaded_rows"),
+        F.count_if(F.col("anomaly_count") > 0).alias("anomalous_rows"),
+    ]
 
 
-def write_assessment(scored: Series, output: str, policy: VisitPolicy = DEFAULT_POLICY) -> DataFrame:
+def write_assessment(
+    scored: Series, output: str, policy: VisitPolicy = DEFAULT_POLICY
+) -> DataFrame:
     """Write the assessment of one series as a one-row CSV, and log the visit counts."""
-    counts, names = Observation(), ("loaded_rows", "anomalous_rows")
-    summary = assess(scored, policy, *visit_counts()).observe(counts, *(F.sum(name).alias(name) for name in names))
-    written = write_summary_csv(summary.drop(*names), output, "ed_assessment")
-    logger.info("visits: %(loaded_rows)d loaded, %(anomalous_rows)d anomalous", counts.get)
-    return written
+    summary = assess(scored, policy, *visit_counts())
+    return write_summary_csv(summary, output, "ed_assessment", ["loaded_rows", "anomalous_rows"])
 
 
 def ed_assessment(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Assess all visits as one series and write the result as CSV."""
-    return write_assessment(score_visits(read_visits(spark, data_dir)), output_folder(spark, output))
+    return write_assessment(
+        score_visits(read_visits(spark, data_dir)), output_folder(spark, output)
+    )
 
 
 def hospital_assessment(spark: SparkSession, data_dir: str) -> DataFrame:

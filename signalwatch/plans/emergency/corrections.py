@@ -24,7 +24,15 @@ from signalwatch.sources.stored import StoredTable
 from signalwatch.sources.tables import read_table, schema_of
 from signalwatch.workspace import output_folder
 
-_VISIT = ("visit_id", "hospital_id", "visit_date", WAIT, SATISFACTION, NURSE_RATIO, "patient_outcome")
+_VISIT = (
+    "visit_id",
+    "hospital_id",
+    "visit_date",
+    WAIT,
+    SATISFACTION,
+    NURSE_RATIO,
+    "patient_outcome",
+)
 _CORRECTION_ORDER = ("corrected_at", "correction_id")
 
 
@@ -48,33 +56,51 @@ class CorrectedVisits:
     """
 
     def __init__(self, spark: SparkSession, output: str):
-        self.table = StoredTable(spark, f"{output}/corrected_visits", schema_of("visit_corrections"), key=["visit_id"])
+        self.table = StoredTable(
+            spark, f"{output}/corrected_visits", schema_of("visit_corrections"), key=["visit_id"]
+        )
 
     def add_visits(self, raw_visits: DataFrame) -> None:
         """Store the visits that are neither stored nor corrected yet."""
-        new = raw_visits.select(*_VISIT).distinct().join(self.table.history(), "visit_id", "left_anti")
+        new = (
+            raw_visits.select(*_VISIT)
+            .distinct()
+            .join(self.table.history(), "visit_id", "left_anti")
+        )
         self.table.commit(new.unionByName(self.table.read().limit(0), allowMissingColumns=True))
 
     def merge(self, corrections: DataFrame) -> None:
         """Store the corrections that are later than what is stored for their visit."""
-        applied = self.table.history().where(F.isnotnull("correction_id")).join(corrections, "visit_id", "left_semi")
+        applied = (
+            self.table.history()
+            .where(F.isnotnull("correction_id"))
+            .join(corrections, "visit_id", "left_semi")
+        )
         rivals = corrections.unionByName(applied, allowMissingColumns=True)
         winners = newest_rows(rivals, [*_CORRECTION_ORDER, "load"], ["visit_id"], 1)
         self.table.commit(winners.where(F.isnull("load")))
 
     def current(self) -> DataFrame:
         """The remaining visits, with the ``correction_id`` of those that were corrected."""
-        return self.table.read().where(~_is_void()).select(*_VISIT, "correction_id")
+        rows = self.table.history()
+        corrected = self.table.newest(rows.where(F.isnotnull("correction_id")))
+        untouched = rows.where(F.isnull("correction_id")).join(corrected, "visit_id", "left_anti")
+        remaining = corrected.where(~_is_void()).unionByName(untouched.drop("load"))
+        return remaining.select(*_VISIT, "correction_id")
 
 
-def restate(raw_visits: DataFrame, corrections: DataFrame, policy: VisitPolicy = DEFAULT_POLICY) -> DataFrame:
+def restate(
+    raw_visits: DataFrame, corrections: DataFrame, policy: VisitPolicy = DEFAULT_POLICY
+) -> DataFrame:
     """The visits whose state differs once corrections are applied; null where one does not exist.
 
     A correction changes every window that holds the visit, so its neighbours can change too.
     """
     old = raw_visits.select(*_VISIT, F.lit(False).alias("corrected"))
     new = apply_corrections(raw_visits, corrections).withColumn("corrected", F.lit(True))
-    scored = score_visits(prepare_visits(old.union(new)), [*HOSPITAL, "corrected"], policy, distinct=True)
+    scored = score_visits(
+        prepare_visits(old.union(new)), [*HOSPITAL, "corrected"], policy, distinct=True
+    )
 
     def state(corrected: bool) -> Column:
         count = F.max(F.when(F.col("corrected") == corrected, F.zeroifnull("anomaly_count")))
@@ -88,15 +114,21 @@ def restate(raw_visits: DataFrame, corrections: DataFrame, policy: VisitPolicy =
     )
 
 
-def visit_corrections_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def visit_corrections_merge(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store the visits, merge the corrections into them in two loads and return the table."""
     store = CorrectedVisits(spark, output_folder(spark, output))
     store.add_visits(read_table(spark, data_dir, "ed_visits"))
-    for load in split_by_arrival(read_table(spark, data_dir, "visit_corrections"), "corrected_at", 2):
+    for load in split_by_arrival(
+        read_table(spark, data_dir, "visit_corrections"), "corrected_at", 2
+    ):
         store.merge(load)
     return store.current()
 
 
 def monitoring_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which past visits would have been reported in another state, given the corrections."""
-    return restate(read_table(spark, data_dir, "ed_visits"), read_table(spark, data_dir, "visit_corrections"))
+    return restate(
+        read_table(spark, data_dir, "ed_visits"), read_table(spark, data_dir, "visit_corrections")
+    )

@@ -115,7 +115,9 @@ def satisfaction_by_wait(visits: DataFrame, bin_minutes: int = BIN_MINUTES) -> D
 def in_bin_order(bins: DataFrame) -> DataFrame:
     """Number rows by ascending ``wait_time_bin``, the null bin first."""
     series = Series.arrange(checkpoint(bins), ["wait_time_bin"])
-    return series.with_functions(row_index=RowIndex()).sorted_rows().select("row_index", *bins.columns)
+    return (
+        series.with_functions(row_index=RowIndex()).sorted_rows().select("row_index", *bins.columns)
+    )
 
 
 def rolling_monitoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -124,11 +126,17 @@ def rolling_monitoring(spark: SparkSession, data_dir: str, output: str | None =
     return write_csv(table, output_folder(spark, output), "rolling_monitoring")
 
 
-def hospital_rolling_monitoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def hospital_rolling_monitoring(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write every hospital's monitoring table, each into a folder that can be read alone."""
-    monitored = monitor_visits(read_visits(spark, data_dir), HOSPITAL).with_functions(row_index=RowIndex())
+    monitored = monitor_visits(
+        read_visits(spark, data_dir), HOSPITAL
+    ).with_functions(row_index=RowIndex())
     table = with_rounded_means(monitored.select("hospital_id", "row_index", *MONITORING_COLUMNS))
-    return write_parquet(table, output_folder(spark, output), "hospital_rolling_monitoring", "hospital_id")
+    return write_parquet(
+        table, output_folder(spark, output), "hospital_rolling_monitoring", "hospital_id"
+    )
 
 
 def alert_timeline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,9 @@ def hospital_days(visits: DataFrame) -> DataFrame:
     )
 
 
-def compare_weeks(visits: DataFrame, baseline_weeks: int = 4, tolerance: float = DRIFT_TOLERANCE) -> DataFrame:
+def compare_weeks(
+    visits: DataFrame, baseline_weeks: int = 4, tolerance: float = DRIFT_TOLERANCE
+) -> DataFrame:
     """Each week's means against those of all the hospital's visits in the calendar weeks before."""
     measures = {"wait": WAIT, "satisfaction": SATISFACTION, "nurse_ratio": NURSE_RATIO}
     weeks = (
@@ -46,17 +48,25 @@ def compare_weeks(visits: DataFrame, baseline_weeks: int = 4, tolerance: float =
         .groupBy(*HOSPITAL, week_start("visit_datetime").alias("week_start"))
         .agg(*(total for measure in measures.values() for total in partial_mean(measure)))
     )
-    before = Window.partitionBy(*HOSPITAL).orderBy(F.unix_date("week_start")).rangeBetween(-7 * baseline_weeks, -1)
+    before = (
+        Window.partitionBy(*HOSPITAL)
+        .orderBy(F.unix_date("week_start"))
+        .rangeBetween(-7 * baseline_weeks, -1)
+    )
     means = {}
     for metric, measure in measures.items():
         total, count = f"{measure}_sum", f"{measure}_count"
-        means[f"{metric}_before"] = F.try_divide(F.sum(total).over(before), F.sum(count).over(before))
+        means[f"{metric}_before"] = F.try_divide(
+            F.sum(total).over(before), F.sum(count).over(before)
+        )
         means[metric] = F.try_divide(total, count)
     metrics = {metric: (f"{metric}_before", metric) for metric in measures}
     return compare_means(weeks.withColumns(means), [*HOSPITAL, "week_start"], metrics, tolerance)
 
 
-def compare_wait_distributions(visits: DataFrame, baseline_end: datetime = datetime(2024, 3, 1)) -> DataFrame:
+def compare_wait_distributions(
+    visits: DataFrame, baseline_end: datetime = datetime(2024, 3, 1)
+) -> DataFrame:
     """Per hospital, the Kolmogorov-Smirnov distance between waits before and from a time."""
     is_baseline = F.col("visit_datetime") < time_literal(baseline_end)
     histogram = (
@@ -75,10 +85,14 @@ def compare_wait_distributions(visits: DataFrame, baseline_end: datetime = datet
     )
 
 
-def find_wait_shifts(visits: DataFrame, min_days: int = 7, min_shift_minutes: float = 20.0) -> DataFrame:
+def find_wait_shifts(
+    visits: DataFrame, min_days: int = 7, min_shift_minutes: float = 20.0
+) -> DataFrame:
     """The days on which a hospital's daily mean wait moved to another level."""
     days = hospital_days(visits.where(F.isnotnull(WAIT)))
-    return find_level_shifts(days, "hospital_id", "visit_day", "avg_wait_time", min_days, min_shift_minutes)
+    return find_level_shifts(
+        days, "hospital_id", "visit_day", "avg_wait_time", min_days, min_shift_minutes
+    )
 
 
 def hospital_weekly_drift(spark: SparkSession, data_dir: str) -> DataFrame:

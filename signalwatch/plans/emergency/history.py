@@ -56,12 +56,16 @@ def time_in_state(monitored: Series) -> DataFrame:
     """
     stay_ends = ~F.col("system_state_row").eqNullSafe(F.col("next_state"))
     return (
-        monitored.with_functions(next_time=NextValue("visit_datetime"), next_state=NextValue("system_state_row"))
+        monitored.with_functions(
+            next_time=NextValue("visit_datetime"), next_state=NextValue("system_state_row")
+        )
         .rows()
         .groupBy(*monitored.keys, F.col("system_state_row").alias("system_state"))
         .agg(
             F.count("*").alias("row_count"),
-            F.zeroifnull(F.sum(whole_seconds_between("visit_datetime", "next_time"))).alias("seconds_in_state"),
+            F.zeroifnull(
+                F.sum(whole_seconds_between("visit_datetime", "next_time"))
+            ).alias("seconds_in_state"),
             F.count_if(stay_ends).alias("entry_count"),
         )
     )
@@ -73,10 +77,20 @@ def count_rule_combinations(scored: Series) -> DataFrame:
         scored.rows()
         .where(all_present(*ROLLING_MEANS))
         .groupBy(*RULE_FLAGS)
-        .agg(F.count("*").alias("row_count"), F.count_distinct("hospital_id").alias("hospital_count"))
-        .agg(F.collect_list(F.struct("*")).alias("combinations"), F.sum("row_count").alias("all_rows"))
+        .agg(
+            F.count("*").alias("row_count"), F.count_distinct("hospital_id").alias("hospital_count")
+        )
+        .agg(
+            F.collect_list(F.struct("*")).alias("combinations"),
+            F.sum("row_count").alias("all_rows"),
+        )
         .select(F.inline("combinations"), "all_rows")
-        .select(*RULE_FLAGS, "row_count", (F.col("row_count") / F.col("all_rows")).alias("row_share"), "hospital_count")
+        .select(
+            *RULE_FLAGS,
+            "row_count",
+            (F.col("row_count") / F.col("all_rows")).alias("row_share"),
+            "hospital_count",
+        )
     )
 
 
@@ -95,7 +109,9 @@ def response_to_crowding(scored: Series, bin_minutes: int = 10) -> DataFrame:
 
 
 def sweep_window_sizes(
-    visits: DataFrame, sizes: Sequence[int] = (10, 50, 250, 1000, 10_000), policy: VisitPolicy = DEFAULT_POLICY
+    visits: DataFrame,
+    sizes: Sequence[int] = (10, 50, 250, 1000, 10_000),
+    policy: VisitPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """How much and how often the wait rule would fire with each window size, from a single sort.
 
@@ -130,6 +146,11 @@ def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_episodes(monitor_visits(read_visits(spark, data_dir)))
 
 
+def hospital_alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hospital's own periods of abnormal behaviour, which the series of all visits dilutes."""
+    return find_episodes(monitor_visits(read_visits(spark, data_dir), HOSPITAL))
+
+
 def hospital_time_in_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long and how often each hospital was STABLE, WARNING and CRITICAL."""
     return time_in_state(monitor_visits(read_visits(spark, data_dir), HOSPITAL))

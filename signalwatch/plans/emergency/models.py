@@ -24,7 +24,7 @@ from signalwatch.plans.emergency.scoring import (
 from signalwatch.plans.emergency.validation import in_range
 from signalwatch.workspace import checkpoint, output_folder
 
-# By default, models learn from the visits before the first time and demand is forecast from the second.
+# By default, where the classifiers' training ends and where the demand forecast starts.
 TRAINING_END = datetime(2024, 3, 4)
 FORECAST_START = datetime(2024, 3, 25)
 
@@ -43,11 +43,15 @@ def fit_walkout_model(visits: DataFrame) -> GeneralizedLinearRegressionModel | N
     return fit_logistic(_walkout_cases(visits).withColumns(features), list(features), LWBS)
 
 
-def score_walkout_risk(visits: DataFrame, model: GeneralizedLinearRegressionModel | None) -> DataFrame:
+def score_walkout_risk(
+    visits: DataFrame, model: GeneralizedLinearRegressionModel | None
+) -> DataFrame:
     """Add ``lwbs_probability`` from a fitted or loaded model. The outcome is not looked at."""
     features = _walkout_features()
     probability = logistic_probability(model, list(features))
-    return visits.withColumns(features).select(*visits.columns, probability.alias("lwbs_probability"))
+    return visits.withColumns(features).select(
+        *visits.columns, probability.alias("lwbs_probability")
+    )
 
 
 def _walkout_cases(visits: DataFrame) -> DataFrame:
@@ -69,7 +73,9 @@ def _walkout_features() -> dict[str, Column]:
     }
 
 
-def forecast_demand(visits: DataFrame, start: datetime = FORECAST_START, training_weeks: int = 12) -> DataFrame:
+def forecast_demand(
+    visits: DataFrame, start: datetime = FORECAST_START, training_weeks: int = 12
+) -> DataFrame:
     """Expected and actual arrivals per hospital for each hour of the week from ``start``.
 
     A hospital's mean weekly arrivals are spread over weekdays and over hours of the day. Both
@@ -77,7 +83,9 @@ def forecast_demand(visits: DataFrame, start: datetime = FORECAST_START, trainin
     """
     time, begin = F.col("visit_datetime"), time_literal(start)
     hour = F.floor(whole_seconds_between(begin, time) / 3600)
-    relevant = (time >= time_literal(start - timedelta(weeks=training_weeks))) & (hour < _HOURS_PER_WEEK)
+    relevant = (
+        (time >= time_literal(start - timedelta(weeks=training_weeks))) & (hour < _HOURS_PER_WEEK)
+    )
     slots = checkpoint(
         attributed(each_once(visits))
         .where(relevant)
@@ -98,7 +106,11 @@ def forecast_demand(visits: DataFrame, start: datetime = FORECAST_START, trainin
         pooled = slots.groupBy(part.alias("part")).agg(F.sum("past").alias("past"))
         per_part = F.map_from_entries(F.collect_list(F.struct("part", "past"))).alias("parts")
         rhythm = pooled.agg(F.struct(per_part, F.sum("past").alias("total"))).scalar()
-        prior = F.zeroifnull(F.try_element_at(rhythm["parts"], part)) / rhythm["total"] * _RHYTHM_PRIOR_VISITS
+        prior = (
+            F.zeroifnull(F.try_element_at(rhythm["parts"], part))
+            / rhythm["total"]
+            * _RHYTHM_PRIOR_VISITS
+        )
         own = F.sum("past").over(Window.partitionBy(*HOSPITAL, part))
         return (own + prior) / (F.col("all_past") + _RHYTHM_PRIOR_VISITS)
 
@@ -126,11 +138,17 @@ def warn_of_long_waits(
 
     def level_since(first_day: int, prior: Column) -> Column:
         frame = by_day.rangeBetween(first_day, -1)
-        total, count = (F.zeroifnull(F.sum(value).over(frame)) for value in (level * F.col("wait_count"), "wait_count"))
+        total, count = (
+            F.zeroifnull(F.sum(value).over(frame))
+            for value in (level * F.col("wait_count"), "wait_count")
+        )
         return (total + prior * _LEVEL_PRIOR_VISITS) / (count + _LEVEL_PRIOR_VISITS)
 
     usual = level_since(Window.unboundedPreceding, F.lit(0.0))
-    days_over, days_under = (F.count(F.when(F.col("over_limit") == side, 1)).over(all_before) + 1 for side in (True, False))
+    days_over, days_under = (
+        F.count(F.when(F.col("over_limit") == side, 1)).over(all_before) + 1
+        for side in (True, False)
+    )
     features = {
         "usual_level": usual,
         "last_week_level": level_since(-7, usual),
@@ -142,7 +160,12 @@ def warn_of_long_waits(
     days = checkpoint(
         hospital_days(visits.where(F.isnotnull(WAIT)))
         .withColumn("over_limit", F.col("avg_wait_time") > policy.max_wait)
-        .select("hospital_id", "visit_day", "over_limit", *(value.alias(name) for name, value in features.items()))
+        .select(
+            "hospital_id",
+            "visit_day",
+            "over_limit",
+            *(value.alias(name) for name, value in features.items()),
+        )
     )
     is_past = F.col("visit_day") < F.lit(train_until.date())
     model = fit_logistic(days.where(is_past), list(features), "over_limit")
@@ -153,7 +176,11 @@ def warn_of_long_waits(
 def learn_regimes(visits: DataFrame, regimes: int = 4) -> DataFrame:
     """Group the hospital days that have all four signals; ``regime`` rises with the mean wait."""
     signals = ("avg_wait_time", "avg_satisfaction", "lwbs_rate", "avg_nurse_patient_ratio")
-    days = hospital_days(visits).where(all_present(*signals)).select("hospital_id", "visit_day", *signals)
+    days = (
+        hospital_days(visits)
+        .where(all_present(*signals))
+        .select("hospital_id", "visit_day", *signals)
+    )
     return with_clusters(checkpoint(days), signals, regimes, "regime")
 
 
@@ -165,7 +192,9 @@ def lwbs_risk_model(spark: SparkSession, data_dir: str, output: str | None = Non
     if model is not None:
         model.write().overwrite().save(f"{output_folder(spark, output)}/lwbs_risk_model")
     scored = score_walkout_risk(_walkout_cases(visits.where(~is_past)), model)
-    return scored.select("visit_id", F.col(LWBS).cast("long").alias("lwbs_flag"), "lwbs_probability")
+    return scored.select(
+        "visit_id", F.col(LWBS).cast("long").alias("lwbs_flag"), "lwbs_probability"
+    )
 
 
 def visit_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,13 +53,19 @@ def regress_satisfaction(visits: DataFrame, min_visits: int = 30) -> DataFrame:
 
     Only plausible values are used. The fit is null with too few visits or where it is not unique.
     """
-    usable = visits.where(F.isnotnull("hospital_id") & in_range(WAIT) & in_range(SATISFACTION) & in_range(NURSE_RATIO))
+    usable = visits.where(
+        F.isnotnull("hospital_id") & in_range(WAIT) & in_range(SATISFACTION) & in_range(NURSE_RATIO)
+    )
     wait_variance, nurse_variance = F.var_pop(WAIT), F.var_pop(NURSE_RATIO)
     shared = F.covar_pop(WAIT, NURSE_RATIO)
     with_wait, with_nurses = F.covar_pop(WAIT, SATISFACTION), F.covar_pop(NURSE_RATIO, SATISFACTION)
 
     determinant = wait_variance * nurse_variance - shared * shared
-    unique = varies(WAIT) & varies(NURSE_RATIO) & (determinant > wait_variance * nurse_variance * _COLLINEARITY_TOLERANCE)
+    unique = (
+        varies(WAIT)
+        & varies(NURSE_RATIO)
+        & (determinant > wait_variance * nurse_variance * _COLLINEARITY_TOLERANCE)
+    )
     divisor = F.when(unique & (F.count("*") >= min_visits), determinant)
     wait_slope = (with_wait * nurse_variance - with_nurses * shared) / divisor
     nurse_slope = (with_nurses * wait_variance - with_wait * shared) / divisor
@@ -69,7 +75,9 @@ def regress_satisfaction(visits: DataFrame, min_visits: int = 30) -> DataFrame:
         .groupBy(*HOSPITAL)
         .agg(
             F.count("*").alias("visit_count"),
-            (F.avg(SATISFACTION) - wait_slope * F.avg(WAIT) - nurse_slope * F.avg(NURSE_RATIO)).alias("intercept"),
+            (
+                F.avg(SATISFACTION) - wait_slope * F.avg(WAIT) - nurse_slope * F.avg(NURSE_RATIO)
+            ).alias("intercept"),
             wait_slope.alias("wait_slope"),
             nurse_slope.alias("nurse_slope"),
             F.when(varies(SATISFACTION), explained / F.var_pop(SATISFACTION)).alias("r_squared"),

@@ -40,7 +40,10 @@ def report_region_weeks(visits: DataFrame, hospitals: DataFrame) -> DataFrame:
     histogram = (
         _with_region_and_week(each_once(visits), hospitals)
         .groupBy(*_REGION_WEEK, WAIT)
-        .agg(F.count("*").alias("visits"), *(total for measure in means.values() for total in partial_mean(measure)))
+        .agg(
+            F.count("*").alias("visits"),
+            *(total for measure in means.values() for total in partial_mean(measure)),
+        )
     )
     return (
         with_cumulative_counts(histogram, _REGION_WEEK, WAIT, waits)
@@ -59,14 +62,23 @@ def estimate_affected_patients(visits: DataFrame, hospitals: DataFrame) -> DataF
 
     The visits are sketched once per region and week, and the totals are unions of those sketches.
     """
-    affected = visits.where(F.isnotnull("patient_id") & ((F.col(HIGH_WAIT) == 1) | (F.col(LWBS) == 1)))
-    grain = F.when(F.grouping("region_name") == 1, "all").when(F.grouping("week_start") == 1, "region").otherwise("region_week")
+    affected = visits.where(
+        F.isnotnull("patient_id") & ((F.col(HIGH_WAIT) == 1) | (F.col(LWBS) == 1))
+    )
+    grain = (
+        F.when(F.grouping("region_name") == 1, "all")
+        .when(F.grouping("week_start") == 1, "region")
+        .otherwise("region_week")
+    )
     return (
         _with_region_and_week(affected, hospitals)
         .groupBy(*_REGION_WEEK)
         .agg(F.hll_sketch_agg("patient_id", _SKETCH_BITS).alias("patients"))
         .rollup(*_REGION_WEEK)
-        .agg(grain.alias("grain"), F.hll_sketch_estimate(F.hll_union_agg("patients")).alias("affected_patients"))
+        .agg(
+            grain.alias("grain"),
+            F.hll_sketch_estimate(F.hll_union_agg("patients")).alias("affected_patients"),
+        )
         .select("grain", *_REGION_WEEK, "affected_patients")
     )
 
@@ -87,26 +99,37 @@ def profile_hours(visits: DataFrame) -> DataFrame:
     return (
         attributed(each_once(visits))
         .groupBy(*HOSPITAL, F.hour("visit_datetime").cast("long").alias("hour_of_day"))
-        .agg(F.count("*").alias("visit_count"), *(F.avg(measure).alias(name) for name, measure in means.items()))
+        .agg(
+            F.count("*").alias("visit_count"),
+            *(F.avg(measure).alias(name) for name, measure in means.items()),
+        )
         .select(
             "hospital_id",
             "hour_of_day",
             "visit_count",
-            (F.col("visit_count") / F.sum("visit_count").over(throughout(slowest_first))).alias("visit_share"),
+            (
+                F.col("visit_count") / F.sum("visit_count").over(throughout(slowest_first))
+            ).alias("visit_share"),
             *means,
-            F.when(F.isnotnull("avg_wait_time"), F.rank().over(slowest_first)).cast("long").alias("wait_rank"),
+            F.when(F.isnotnull("avg_wait_time"), F.rank().over(slowest_first))
+            .cast("long")
+            .alias("wait_rank"),
         )
     )
 
 
 def region_weekly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly emergency-care figures for each region."""
-    return report_region_weeks(read_visits(spark, data_dir), read_table(spark, data_dir, "hospitals"))
+    return report_region_weeks(
+        read_visits(spark, data_dir), read_table(spark, data_dir, "hospitals")
+    )
 
 
 def approx_distinct_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different people waited too long or left unseen."""
-    return estimate_affected_patients(read_visits(spark, data_dir), read_table(spark, data_dir, "hospitals"))
+    return estimate_affected_patients(
+        read_visits(spark, data_dir), read_table(spark, data_dir, "hospitals")
+    )
 
 
 def peak_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,10 @@ _RECORD_ORDER = ("visit_datetime", "file_id", "record_no")
 
 
 def write_monitoring_reports(
-    records: DataFrame, output: str, policy: VisitPolicy = DEFAULT_POLICY, date_layout: str = STANDARD_LAYOUT
+    records: DataFrame,
+    output: str,
+    policy: VisitPolicy = DEFAULT_POLICY,
+    date_layout: str = STANDARD_LAYOUT,
 ) -> DataFrame:
     """Score parsed CSV records once and write seven CSV reports, replacing an earlier run's.
 
@@ -42,13 +45,15 @@ def write_monitoring_reports(
     """
     needed = (*_RECORD_ORDER, *ROLLING_MEANS.values(), HIGH_WAIT, "reject_reason")
     with cached(prepare_visits(records, policy, date_layout).select(*needed)) as parsed:
-        logger.info("records: %d skipped", parsed.where(F.isnotnull("reject_reason")).count())
+        logger.info("skipped_records=%d", parsed.where(F.isnotnull("reject_reason")).count())
         visits = parsed.where(F.isnull("reject_reason")).drop("reject_reason")
         scored = score_visits(visits, policy=policy, order=_RECORD_ORDER)
         with cached(scored.own_rows):
             assessment = write_assessment(scored, output, policy)
             tables = _dashboard_tables(scored, policy)
-            counts = concurrently(records.sparkSession, (partial(_write, output, *table) for table in tables.items()))
+            counts = concurrently(
+                records.sparkSession, (partial(_write, output, *table) for table in tables.items())
+            )
 
     listing = reduce(DataFrame.union, counts, _count(assessment, "ed_assessment"))
     return listing.withColumn("system_state", F.lit(assessment.first()["system_state"]))
@@ -58,11 +63,15 @@ def _dashboard_tables(scored: Series, policy: VisitPolicy) -> dict[str, Callable
     monitored = scored.where(is_monitored())
     return {
         "rolling_monitoring": lambda: dashboard.monitoring_table(monitored),
-        "kpi_snapshot": lambda: status_cards(dashboard.with_rounded_means(monitored.last_rows()), policy),
+        "kpi_snapshot": lambda: status_cards(
+            dashboard.with_rounded_means(monitored.last_rows()), policy
+        ),
         "alert_timeline": lambda: dashboard.severity_timeline(monitored),
         "alert_spans": lambda: dashboard.wait_spans(monitored, policy),
         "tiered_alert_spans": lambda: dashboard.satisfaction_spans(monitored, policy),
-        "binned_response": lambda: dashboard.in_bin_order(dashboard.satisfaction_by_wait(scored.rows())),
+        "binned_response": lambda: dashboard.in_bin_order(
+            dashboard.satisfaction_by_wait(scored.rows())
+        ),
     }
 
 

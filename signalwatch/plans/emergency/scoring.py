@@ -92,7 +92,9 @@ def each_once(visits: DataFrame) -> DataFrame:
 
 def dated(visits: DataFrame) -> DataFrame:
     """The visits whose time is known. Their dates are not parsed a second time for the filter."""
-    return computed_once(visits, "visit_datetime", F.col("visit_datetime")).where(F.isnotnull("visit_datetime"))
+    return computed_once(visits, "visit_datetime", F.col("visit_datetime")).where(
+        F.isnotnull("visit_datetime")
+    )
 
 
 def attributed(visits: DataFrame) -> DataFrame:
@@ -137,21 +139,27 @@ def is_monitored() -> Column:
     return all_present("visit_datetime", *ROLLING_MEANS)
 
 
-def monitor_visits(visits: DataFrame, keys: Sequence[str] = (), policy: VisitPolicy = DEFAULT_POLICY) -> Series:
+def monitor_visits(
+    visits: DataFrame, keys: Sequence[str] = (), policy: VisitPolicy = DEFAULT_POLICY
+) -> Series:
     """The scored visits that can be shown. The others still fill the windows of later visits."""
     return score_visits(visits, keys, policy).where(is_monitored())
 
 
 def ordered_visit_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """All visits numbered in time order, with their walk-out and high-wait flags."""
-    series = Series.arrange(read_visits(spark, data_dir), VISIT_ORDER).with_functions(row_index=RowIndex())
+    series = Series.arrange(
+        read_visits(spark, data_dir), VISIT_ORDER
+    ).with_functions(row_index=RowIndex())
     flags = (F.col(flag).cast("long") for flag in (LWBS, HIGH_WAIT))
     return series.select("row_index", "visit_id", "visit_datetime", *flags)
 
 
 def rolling_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four unrounded rolling means and the rolling spread of waits, over all visits."""
-    series = Series.arrange(read_visits(spark, data_dir), VISIT_ORDER, lookback=DEFAULT_WINDOW.lookback)
+    series = Series.arrange(
+        read_visits(spark, data_dir), VISIT_ORDER, lookback=DEFAULT_WINDOW.lookback
+    )
     return (
         score_series(series, rolling_std_wait_time=DEFAULT_WINDOW.std(series, WAIT))
         .with_functions(row_index=RowIndex())

@@ -38,7 +38,10 @@ def guarded_mean(signal: str, over: str = "") -> str:
 def four_means(over: str = "") -> str:
     """The four rolling means, as aggregates or over a window."""
     signals = ("wait", "satisfaction", "lwbs", "nurse_ratio")
-    return ", ".join(f"{guarded_mean(signal, over)} AS {name}" for signal, name in zip(signals, _MEAN_NAMES, strict=True))
+    return ", ".join(
+        f"{guarded_mean(signal, over)} AS {name}"
+        for signal, name in zip(signals, _MEAN_NAMES, strict=True)
+    )
 
 
 def scored(visits: str, partition: str = "") -> str:
@@ -113,7 +116,9 @@ SELECT place AS row_index, visit_id, visit_datetime, lwbs AS left_without_being_
 FROM {SCORED}
 """
 
-ROLLING_SIGNALS = f"SELECT place AS row_index, visit_id, {MEANS}, rolling_std_wait_time FROM {SCORED}"
+ROLLING_SIGNALS = (
+    f"SELECT place AS row_index, visit_id, {MEANS}, rolling_std_wait_time FROM {SCORED}"
+)
 
 SCORED_VISITS = f"""
 SELECT place AS row_index, visit_id, {FLAGS}, anomaly_count, system_state_row FROM {SCORED}
@@ -213,14 +218,25 @@ FROM (
 )
 """
 
+_EPISODE = """min(visit_datetime) AS started_at, last(next_time ORDER BY place) AS ended_at,
+    count(*) AS row_count, max(anomaly_count) AS max_anomaly_count,
+    max(rolling_avg_wait_time) AS peak_rolling_wait"""
+
 ALERT_EPISODES = f"""
-SELECT row_number() OVER (ORDER BY run) AS episode_no, min(visit_datetime) AS started_at,
-    last(next_time ORDER BY place) AS ended_at, count(*) AS row_count,
-    max(anomaly_count) AS max_anomaly_count, max(rolling_avg_wait_time) AS peak_rolling_wait
+SELECT row_number() OVER (ORDER BY run) AS episode_no, {_EPISODE}
 FROM (SELECT *, count(*) FILTER (anomaly_count = 0) OVER (ORDER BY place) AS run FROM {MONITORED})
 WHERE anomaly_count > 0 GROUP BY run
 """
 
+HOSPITAL_ALERT_EPISODES = f"""
+SELECT hospital_id, row_number() OVER ({BY_HOSPITAL} ORDER BY run) AS episode_no, {_EPISODE}
+FROM (
+    SELECT *, count(*) FILTER (anomaly_count = 0) OVER ({BY_HOSPITAL} ORDER BY place) AS run
+    FROM {_HOSPITALS_MONITORED}
+)
+WHERE anomaly_count > 0 GROUP BY hospital_id, run
+"""
+
 HOSPITAL_TIME_IN_STATE = f"""
 SELECT hospital_id, system_state_row AS system_state, count(*) AS row_count,
     coalesce(sum(date_diff('second', visit_datetime, next_time)), 0)::BIGINT AS seconds_in_state,

@@ -34,19 +34,27 @@ from signalwatch.workspace import checkpoint
 _RECENT_WINDOWS = 5
 
 
-def latest_status(visits: DataFrame, keys: Sequence[str] = (), policy: VisitPolicy = DEFAULT_POLICY) -> DataFrame:
+def latest_status(
+    visits: DataFrame, keys: Sequence[str] = (), policy: VisitPolicy = DEFAULT_POLICY
+) -> DataFrame:
     """The last row of each series' monitoring table, for the series that have one.
 
     That row nearly always lies among the newest visits, which can be found without shuffling the
     rest. Only a series whose newest visits hold no such row is scored from its start.
     """
     depth = _RECENT_WINDOWS * policy.window.size
-    newest = newest_rows(visits, VISIT_ORDER, keys, depth).withColumn("place", depth - F.col("recency"))
-    scored = score_series(Series.of_bounded(newest, ["place"], keys, lookback=policy.window.lookback), policy)
+    newest = newest_rows(visits, VISIT_ORDER, keys, depth).withColumn(
+        "place", depth - F.col("recency")
+    )
+    scored = score_series(
+        Series.of_bounded(newest, ["place"], keys, lookback=policy.window.lookback), policy
+    )
     last = F.max(F.when(is_monitored(), F.struct("place", *MONITORING_COLUMNS)))
     has_whole_window = F.coalesce(last["place"] >= policy.window.lookback, F.lit(False))
     found = checkpoint(
-        scored.rows().groupBy(*keys).agg(last.alias("last"), ((F.count("*") < depth) | has_whole_window).alias("settled"))
+        scored.rows()
+        .groupBy(*keys)
+        .agg(last.alias("last"), ((F.count("*") < depth) | has_whole_window).alias("settled"))
     )
 
     latest = found.where("settled AND last IS NOT NULL").select(*keys, "last.*").drop("place")
@@ -54,7 +62,9 @@ def latest_status(visits: DataFrame, keys: Sequence[str] = (), policy: VisitPoli
         if keys:
             open_series = unsettled.select(F.struct(*keys).alias("series"))
             visits = visits.join(open_series, F.struct(*keys) == F.col("series"), "left_semi")
-        latest = latest.union(monitor_visits(visits, keys, policy).last_rows().select(*latest.columns))
+        latest = latest.union(
+            monitor_visits(visits, keys, policy).last_rows().select(*latest.columns)
+        )
     return with_rounded_means(latest)
 
 
@@ -73,22 +83,41 @@ def status_cards(latest: DataFrame, policy: VisitPolicy = DEFAULT_POLICY) -> Dat
 
     def card(title: str, value: Column, subtitle: str, band: Column) -> Column:
         return F.struct(
-            F.lit(title).alias("title"), value.alias("value_text"), F.lit(subtitle).alias("subtitle"), band.alias("band")
+            F.lit(title).alias("title"),
+            value.alias("value_text"),
+            F.lit(subtitle).alias("subtitle"),
+            band.alias("band"),
         )
 
     count, state = F.col("anomaly_count"), F.col("system_state_row")
     wait_limit = f"Threshold: {policy.max_wait:g}"
-    satisfaction_limits = f"Warn: {policy.satisfaction_warning:g} | Crit: {policy.min_satisfaction:g}"
+    satisfaction_limits = (
+        f"Warn: {policy.satisfaction_warning:g} | Crit: {policy.min_satisfaction:g}"
+    )
     cards = F.array(
-        card("Rolling Wait Time", number_text(ROLLING_WAIT, 1, "min"), wait_limit, wait_band(policy)),
-        card("Rolling Satisfaction", number_text(ROLLING_SATISFACTION, 2), satisfaction_limits, satisfaction_band(policy)),
-        card("Current Anomaly Level", count.cast("string"), "Combined active signals", severity_colour(count)),
+        card(
+            "Rolling Wait Time", number_text(ROLLING_WAIT, 1, "min"), wait_limit, wait_band(policy)
+        ),
+        card(
+            "Rolling Satisfaction",
+            number_text(ROLLING_SATISFACTION, 2),
+            satisfaction_limits,
+            satisfaction_band(policy),
+        ),
+        card(
+            "Current Anomaly Level",
+            count.cast("string"),
+            "Combined active signals",
+            severity_colour(count),
+        ),
         card("System State", state, "Current overall status", state_colour(state)),
     )
     return latest.select(F.inline(cards))
 
 
-def status_board(visits: DataFrame, hospitals: DataFrame, policy: VisitPolicy = DEFAULT_POLICY) -> DataFrame:
+def status_board(
+    visits: DataFrame, hospitals: DataFrame, policy: VisitPolicy = DEFAULT_POLICY
+) -> DataFrame:
     """Each hospital's latest rolling wait and satisfaction, their colours, and its state."""
     return (
         latest_status(visits, HOSPITAL, policy)

@@ -67,9 +67,16 @@ class StoredMonitoring(IncrementalJob):
     def changes(self, new: DataFrame) -> DataFrame:
         around = self._stored_around(new).select(*SCORING_INPUTS, F.lit(0).alias("is_new"))
         window = self.policy.window
-        series = Series.arrange(new.union(around), VISIT_ORDER, HOSPITAL, lookback=window.lookback, distinct=True)
+        series = Series.arrange(
+            new.union(around), VISIT_ORDER, HOSPITAL, lookback=window.lookback, distinct=True
+        )
         new_in_window = replace(window, min_values=1).total(series, "is_new")
-        scored = score_series(series, self.policy, in_windows_until=in_windows_until(series), new_in_window=new_in_window)
+        scored = score_series(
+            series,
+            self.policy,
+            in_windows_until=in_windows_until(series),
+            new_in_window=new_in_window,
+        )
         return scored.rows().where("is_new = 1 OR new_in_window > 0")
 
     def result(self) -> DataFrame:
@@ -91,6 +98,10 @@ class StoredMonitoring(IncrementalJob):
         )
 
 
-def incremental_rolling_monitoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def incremental_rolling_monitoring(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Bring the stored monitoring tables up to date, in three loads by time of recording."""
-    return StoredMonitoring(spark, output_folder(spark, output)).catch_up(read_visits(spark, data_dir))
+    return StoredMonitoring(spark, output_folder(spark, output)).catch_up(
+        read_visits(spark, data_dir)
+    )

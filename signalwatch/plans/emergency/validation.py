@@ -54,4 +54,6 @@ def visit_validation(spark: SparkSession, data_dir: str, output: str | None = No
     folder = output_folder(spark, output)
     clean, faulty = validate_visits(read_table(spark, data_dir, "ed_visits"))
     write_parquet(clean, folder, "clean_visits")
-    return write_parquet(faulty, folder, "quarantined_visits").select("visit_id", "hospital_id", "reasons")
+    return write_parquet(faulty, folder, "quarantined_visits").select(
+        "visit_id", "hospital_id", "reasons"
+    )

@@ -1,11 +1,13 @@
 """Views of the wait beyond the 50-visit mean: outliers, a trailing day, smoothing and tails."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalwatch.functions.signals import all_present, guarded_ratio
+from signalwatch.operators.distributions import exact_percentile, with_cumulative_counts
 from signalwatch.operators.periods import trailing_period_means
 from signalwatch.operators.positions import RowIndex
 from signalwatch.operators.recurrences import MovingAverage
@@ -24,14 +26,18 @@ from signalwatch.plans.emergency.scoring import (
     read_visits,
 )
 
-# Estimated percentiles are off by at most the inverse of this in rank.
-_PERCENTILE_ACCURACY = 2000
 
-
-def find_wait_outliers(visits: DataFrame, sigmas: float = 3.0, baseline: RollingWindow = BASELINE_WINDOW) -> DataFrame:
+def find_wait_outliers(
+    visits: DataFrame, sigmas: float = 3.0, baseline: RollingWindow = BASELINE_WINDOW
+) -> DataFrame:
     """Visits whose wait is over ``sigmas`` deviations from the hospital's visits just before."""
-    series = Series.arrange(attributed(visits), VISIT_ORDER, HOSPITAL, lookback=baseline.lookback, distinct=True)
-    usual = {"baseline_mean": baseline.mean(series, WAIT), "baseline_std": baseline.std(series, WAIT)}
+    series = Series.arrange(
+        attributed(visits), VISIT_ORDER, HOSPITAL, lookback=baseline.lookback, distinct=True
+    )
+    usual = {
+        "baseline_mean": baseline.mean(series, WAIT),
+        "baseline_std": baseline.std(series, WAIT),
+    }
     z_score = guarded_ratio(F.col(WAIT) - F.col("baseline_mean"), "baseline_std")
     return (
         series.with_trailing(usual)
@@ -47,7 +53,12 @@ def trailing_wait(
     means = {"avg_wait_time": WAIT, "lwbs_rate": LWBS}
     return (
         trailing_period_means(
-            attributed(each_once(visits)), HOSPITAL, "visit_datetime", length, means, policy.window.min_values
+            attributed(each_once(visits)),
+            HOSPITAL,
+            "visit_datetime",
+            length,
+            means,
+            policy.window.min_values,
         )
         .withColumnRenamed("row_count", "visit_count")
         .withColumn("wait_time_anomaly", F.col("avg_wait_time") > policy.max_wait)
@@ -66,14 +77,24 @@ def smooth_waits(visits: DataFrame, policy: VisitPolicy = DEFAULT_POLICY) -> Dat
     )
 
 
-def estimate_wait_percentiles(visits: DataFrame) -> DataFrame:
-    """Median, 90th and 99th percentile wait per hospital, and overall under a null hospital."""
-    ranks = {"p50_wait": 0.5, "p90_wait": 0.9, "p99_wait": 0.99}
-    estimates = F.percentile_approx(F.col(WAIT).cast("double"), list(ranks.values()), _PERCENTILE_ACCURACY)
-    return (
+def wait_percentiles(visits: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
+    """Percentiles of the wait per hospital, and overall under a null hospital.
+
+    Waits are whole minutes, so their histogram is both smaller than a sketch and exact.
+    """
+    histogram = (
         visits.where(all_present("hospital_id", WAIT))
-        .rollup("hospital_id")
-        .agg(F.count("*").alias("wait_count"), *(estimates[i].alias(name) for i, name in enumerate(ranks)))
+        .groupingSets([[*HOSPITAL, WAIT], [WAIT]], *HOSPITAL, WAIT)
+        .agg(F.count("*").alias("visits"))
+    )
+    percentiles = [
+        exact_percentile(WAIT, "visits", percent).cast("double").alias(f"p{percent}_wait")
+        for percent in percents
+    ]
+    return (
+        with_cumulative_counts(histogram, HOSPITAL, WAIT, "visits")
+        .groupBy(*HOSPITAL)
+        .agg(F.sum("visits").alias("wait_count"), *percentiles)
     )
 
 
@@ -94,4 +115,4 @@ def smoothed_wait(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_wait_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and extreme waits, as a guide for setting limits."""
-    return estimate_wait_percentiles(read_visits(spark, data_dir))
+    return wait_percentiles(read_visits(spark, data_dir))

@@ -1,4 +1,4 @@
-"""What each delivered file really contains, to notice exporters that have changed.
+"""What each delivered file really contains, to notice and cope with exporters that have changed.
 
 Only records with as many fields as the header are examined, and all of those are.
 """
@@ -21,7 +21,13 @@ from signalwatch.sources.csv_files import (
 from signalwatch.sources.tables import read_table
 
 # Layouts in which exporters write dates. Of two that fit equally well, the earlier is chosen.
-DATE_LAYOUTS = (STANDARD_LAYOUT, "yyyy-MM-dd'T'HH:mm:ss", "dd/MM/yyyy HH:mm", "MM/dd/yyyy HH:mm", "yyyy-MM-dd")
+DATE_LAYOUTS = (
+    STANDARD_LAYOUT,
+    "yyyy-MM-dd'T'HH:mm:ss",
+    "dd/MM/yyyy HH:mm",
+    "MM/dd/yyyy HH:mm",
+    "yyyy-MM-dd",
+)
 
 _WIDENING_TYPES = ["bigint", "double", "string"]
 
@@ -34,20 +40,27 @@ def infer_column_types(files: DataFrame, keys: Sequence[str] = ("file_id",)) ->
     value, is_data = F.col("value"), F.col("record_no") > 0
     filled = is_data & (value != "")
     width = F.when(parse_integer(value).isNotNull(), 0).when(is_decimal(value), 1).otherwise(2)
+    widest = F.get(F.lit(_WIDENING_TYPES), F.max(F.when(filled, width)))
+    column = [
+        F.col("column_index").cast("long"),
+        F.get("header", "column_index").alias("column_name"),
+    ]
     return (
         _full_records(with_header(files))
         .select(*keys, "header", "record_no", F.posexplode("fields").alias("column_index", "value"))
-        .groupBy(*keys, F.col("column_index").cast("long"), F.get("header", "column_index").alias("column_name"))
+        .groupBy(*keys, *column)
         .agg(
-            F.coalesce(F.get(F.lit(_WIDENING_TYPES), F.max(F.when(filled, width))), F.lit("string")).alias("inferred_type"),
+            F.coalesce(widest, F.lit("string")).alias("inferred_type"),
             F.count_if(filled).alias("value_count"),
             F.count_if(is_data & ~filled).alias("null_count"),
         )
     )
 
 
-def infer_date_layouts(files: DataFrame, title: str = "Visit Date", layouts: Sequence[str] = DATE_LAYOUTS) -> DataFrame:
-    """Per file that has the column once, the layout that most of its dates fit, and their range."""
+def infer_date_layouts(
+    records: DataFrame, text: str, layouts: Sequence[str] = DATE_LAYOUTS
+) -> DataFrame:
+    """Per ``file_id``, the layout that most of its dates fit, their counts and their range."""
 
     def trial(index: int) -> Column:
         time = f"time_{index}"
@@ -59,12 +72,12 @@ def infer_date_layouts(files: DataFrame, title: str = "Visit Date", layouts: Seq
             F.max(time).alias("last"),
         )
 
+    times = {f"time_{index}": parse_time(text, layout) for index, layout in enumerate(layouts)}
+    best = F.array_max(F.array(*map(trial, range(len(layouts)))))
     return (
-        _full_records(with_header(files).where(header_names_once(title)))
-        .select("file_id", F.when(F.col("record_no") > 0, field_at(header_place(title))).alias("date"))
-        .withColumns({f"time_{index}": parse_time("date", layout) for index, layout in enumerate(layouts)})
+        records.withColumns(times)
         .groupBy("file_id")
-        .agg(F.count("date").alias("dates"), F.array_max(F.array(*map(trial, range(len(layouts))))).alias("best"))
+        .agg(F.count(text).alias("dates"), best.alias("best"))
         .select(
             "file_id",
             F.when(F.col("best.parsed") > 0, F.col("best.layout")).alias("date_layout"),
@@ -76,20 +89,45 @@ def infer_date_layouts(files: DataFrame, title: str = "Visit Date", layouts: Seq
     )
 
 
+def standardise_dates(
+    records: DataFrame, text: str, layouts: Sequence[str] = DATE_LAYOUTS
+) -> DataFrame:
+    """Rewrite dates from their file's ``date_layout`` to the standard one; misfits become null."""
+    chosen = infer_date_layouts(records, text, layouts).select("file_id", "date_layout")
+    times = (F.when(F.col("date_layout") == layout, parse_time(text, layout)) for layout in layouts)
+    return records.join(chosen, "file_id").withColumn(text, F.coalesce(*times).cast("string"))
+
+
 def _full_records(headed: DataFrame) -> DataFrame:
     """The header is among them, so that a file without data is still reported."""
     return explode_records(headed).where(F.array_size("fields") == F.array_size("header"))
 
 
+def _visit_dates(files: DataFrame, title: str = "Visit Date") -> DataFrame:
+    """The ``visit_date`` of each record of the files that have that column exactly once."""
+    date = F.when(F.col("record_no") > 0, field_at(header_place(title)))
+    records = _full_records(with_header(files).where(header_names_once(title)))
+    return records.select("file_id", "record_no", date.alias("visit_date"))
+
+
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column types of every metric and visit export."""
-    metrics, visits = (
-        read_table(spark, data_dir, table).select(F.lit(table).alias("source_table"), "file_id", "file_text")
-        for table in ("metric_files", "visit_files")
-    )
-    return infer_column_types(metrics.union(visits), ["source_table", "file_id"])
+
+    def files(table: str) -> DataFrame:
+        source = F.lit(table).alias("source_table")
+        return read_table(spark, data_dir, table).select(source, "file_id", "file_text")
+
+    both = files("metric_files").union(files("visit_files"))
+    return infer_column_types(both, ["source_table", "file_id"])
 
 
 def date_layout_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date layout of every visit export, and how many of its dates fit it."""
-    return infer_date_layouts(read_table(spark, data_dir, "visit_files"))
+    dates = _visit_dates(read_table(spark, data_dir, "visit_files"))
+    return infer_date_layouts(dates, "visit_date")
+
+
+def visit_date_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every exported visit's date in the standard layout, whichever one its file uses."""
+    dates = _visit_dates(read_table(spark, data_dir, "visit_files"))
+    return standardise_dates(dates.where(F.col("record_no") > 0), "visit_date")

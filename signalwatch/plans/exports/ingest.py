@@ -21,9 +21,13 @@ class CsvIngest:
 
     def __init__(self, spark: SparkSession, output: str):
         origin = f"file_id bigint, record_no bigint, {self.sender} bigint"
-        self.accepted = StoredTable(spark, f"{output}/{self.name}_records", f"{origin}, {self.value_schema}")
+        self.accepted = StoredTable(
+            spark, f"{output}/{self.name}_records", f"{origin}, {self.value_schema}"
+        )
         self.quarantine = StoredTable(
-            spark, f"{output}/{self.name}_quarantine", f"{origin}, record_text string, reject_reason string"
+            spark,
+            f"{output}/{self.name}_quarantine",
+            f"{origin}, record_text string, reject_reason string",
         )
 
     def parse(self, files: DataFrame) -> DataFrame:
@@ -37,8 +41,12 @@ class CsvIngest:
         stopped in between is parsed again, and its quarantined records are not repeated.
         """
         rejected = F.isnotnull("reject_reason")
-        parsed = self.parse(_unless_in(files.select("file_id", self.sender, "file_text"), self.accepted))
-        with cached(parsed.withColumn("record_text", F.when(rejected, F.col("record_text")))) as records:
+        parsed = self.parse(
+            _unless_in(files.select("file_id", self.sender, "file_text"), self.accepted)
+        )
+        with cached(
+            parsed.withColumn("record_text", F.when(rejected, F.col("record_text")))
+        ) as records:
             self.quarantine.commit(_unless_in(records.where(rejected), self.quarantine))
             self.accepted.commit(records.where(~rejected))
 

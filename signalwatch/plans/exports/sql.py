@@ -1,9 +1,11 @@
 """What the export jobs return, in DuckDB SQL over the input tables. Named after the jobs."""
 
 
-def strict_time(text: str, pattern: str = r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d", layout: str = "%Y-%m-%d %H:%M:%S") -> str:
+def strict_time(
+    text: str, pattern: str = r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d", layout: str = "%Y-%m-%d %H:%M:%S"
+) -> str:
     """An expression for text that has exactly the layout and is a real time, else null."""
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN try_strptime({text}, '{layout}') END"
+    return f"if(regexp_full_match({text}, '{pattern}'), try_strptime({text}, '{layout}'), NULL)"
 
 
 def _integer(text: str) -> str:
@@ -44,11 +46,14 @@ def _checked_records(table: str, integers: dict[str, str], texts: dict[str, str]
     """Data records with their reject_reason and, if that is null, their values by name."""
     header_fits = " AND ".join(_names_once(title) for title in (integers | texts).values())
     bad_number = " OR ".join(
-        f"({_field(title)} IS NOT NULL AND {_integer(_field(title))} IS NULL)" for title in integers.values()
+        f"({_field(title)} IS NOT NULL AND {_integer(_field(title))} IS NULL)"
+        for title in integers.values()
     )
     values = {name: _integer(_field(title)) for name, title in integers.items()}
     values |= {name: _field(title) for name, title in texts.items()}
-    accepted = ", ".join(f"if(reject_reason IS NULL, {value}, NULL) AS {name}" for name, value in values.items())
+    accepted = ", ".join(
+        f"if(reject_reason IS NULL, {value}, NULL) AS {name}" for name, value in values.items()
+    )
     return f"""(
     SELECT *, {accepted}
     FROM (
@@ -120,20 +125,31 @@ _DATE_LAYOUTS = (
 )
 
 _LAYOUT_TRIALS = " UNION ALL ".join(
-    f"""SELECT file_id, {place} AS place, '{name}' AS layout, date_text,
+    f"""SELECT file_id, record_no, {place} AS place, '{name}' AS layout, date_text,
         {strict_time("date_text", pattern, layout)} AS parsed FROM dates"""
     for place, (name, pattern, layout) in enumerate(_DATE_LAYOUTS)
 )
 
+_WITH_DATES = f"""WITH dates AS (
+    SELECT file_id, record_no,
+        if(record_no > 0, {_field("Visit Date")}, NULL) AS date_text
+    FROM {_records("visit_files")}
+    WHERE {_names_once("Visit Date")} AND len(fields) = len(header))"""
+
 DATE_LAYOUT_INFERENCE = f"""
-WITH dates AS (
-    SELECT file_id,
-        if(record_no > 0 AND len(fields) = len(header), {_field("Visit Date")}, NULL) AS date_text
-    FROM {_records("visit_files")} WHERE {_names_once("Visit Date")}
-)
+{_WITH_DATES}
 SELECT file_id, if(count(parsed) > 0, layout, NULL) AS date_layout, count(parsed) AS parsed_count,
     count(date_text) - count(parsed) AS failed_count,
     min(parsed) AS first_visit, max(parsed) AS last_visit
 FROM ({_LAYOUT_TRIALS}) GROUP BY file_id, place, layout
 QUALIFY row_number() OVER (PARTITION BY file_id ORDER BY count(parsed) DESC, place) = 1
 """
+
+VISIT_DATE_RECOVERY = f"""
+{_WITH_DATES}
+SELECT file_id, record_no,
+    strftime(max(parsed) FILTER (layout = date_layout), '%Y-%m-%d %H:%M:%S') AS visit_date,
+    date_layout
+FROM ({_LAYOUT_TRIALS}) JOIN ({DATE_LAYOUT_INFERENCE}) USING (file_id)
+WHERE record_no > 0 GROUP BY file_id, record_no, date_layout
+"""

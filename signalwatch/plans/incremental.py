@@ -23,7 +23,9 @@ def arrival_cuts(rows: DataFrame, arrival: str, count: int) -> list[Arrival]:
     return sorted({last - (last - first) // count * parts for parts in range(count)})
 
 
-def arrived_between(rows: DataFrame, arrival: str, after: Arrival | None, until: Arrival) -> DataFrame:
+def arrived_between(
+    rows: DataFrame, arrival: str, after: Arrival | None, until: Arrival
+) -> DataFrame:
     """The rows that arrived after one point, if given, and no later than another."""
     literal = time_literal if isinstance(until, datetime) else F.lit
     rows = rows.where(F.col(arrival) <= literal(until))

@@ -3,9 +3,9 @@
 All averages are means of per-observation ratios, so a quiet minute weighs as much as a busy one.
 """
 
-import logging
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from signalwatch.functions import ColumnOrName
@@ -25,8 +25,6 @@ from signalwatch.sources.reports import write_summary_csv
 from signalwatch.sources.tables import read_table
 from signalwatch.workspace import output_folder
 
-logger = logging.getLogger(__name__)
-
 
 def health_means() -> list[Column]:
     """Aggregates of signals: the number of observations and the two means that decide the state."""
@@ -37,26 +35,26 @@ def health_means() -> list[Column]:
     ]
 
 
-def assess_health(observations: DataFrame, *keys: ColumnOrName, limits: ServiceLimits = DEFAULT_LIMITS) -> DataFrame:
-    """Per key, or overall: ``health_means`` and the ``system_state`` that follows from them."""
-    summary = with_signals(observations).groupBy(*keys).agg(*health_means())
-    return summary.withColumn("system_state", limits.state())
+def all_means() -> list[Column]:
+    """``health_means`` and the means of requests, errors and requests per error."""
+    count, *deciding = health_means()
+    return [
+        count,
+        F.avg("requests").alias("avg_requests"),
+        F.avg("errors").alias("avg_errors"),
+        *deciding,
+        F.avg("requests_per_error").alias("avg_requests_per_error"),
+    ]
 
 
-def assess(observations: DataFrame, *keys: ColumnOrName, limits: ServiceLimits = DEFAULT_LIMITS) -> DataFrame:
-    """Like ``assess_health``, with the means of requests, errors and requests per error too."""
-    count, *deciding = health_means()
-    summary = (
-        with_signals(observations)
-        .groupBy(*keys)
-        .agg(
-            count,
-            F.avg("requests").alias("avg_requests"),
-            F.avg("errors").alias("avg_errors"),
-            *deciding,
-            F.avg("requests_per_error").alias("avg_requests_per_error"),
-        )
-    )
+def assess(
+    observations: DataFrame,
+    *keys: ColumnOrName,
+    figures: Sequence[Column] | None = None,
+    limits: ServiceLimits = DEFAULT_LIMITS,
+) -> DataFrame:
+    """Per key, or overall: the figures, by default ``all_means``, and the ``system_state``."""
+    summary = with_signals(observations).groupBy(*keys).agg(*(figures or all_means()))
     return summary.withColumn("system_state", limits.state())
 
 
@@ -65,12 +63,16 @@ def health_totals(observations: DataFrame, *keys: ColumnOrName) -> DataFrame:
     return (
         with_signals(observations)
         .groupBy(*keys)
-        .agg(F.count("*").alias("observation_count"), *partial_mean("error_rate"), *partial_mean("avg_latency_ms"))
+        .agg(
+            F.count("*").alias("observation_count"),
+            *partial_mean("error_rate"),
+            *partial_mean("avg_latency_ms"),
+        )
     )
 
 
 def merged_health() -> list[Column]:
-    """Aggregates of ``health_totals``: the count and the two means of the observations behind them."""
+    """Aggregates of ``health_totals`` that give the ``health_means`` of their observations."""
     return [
         F.sum("observation_count").alias("observation_count"),
         merged_mean("error_rate").alias("avg_error_rate"),
@@ -85,19 +87,17 @@ def write_assessment(
 
     ``extended`` adds the mean number of requests per error, which never affects the state.
     """
-    accepted = F.isnull("reject_reason")
-    counts = Observation()
-    counted = with_signals(records).observe(
-        counts,
-        F.count(F.when(accepted, 1)).alias("loaded"),
-        F.count("reject_reason").alias("skipped"),
-        F.count(F.when(accepted & limits.exceeded(), 1)).alias("anomalous"),
-    )
-    summary = assess(counted.where(accepted), limits=limits).drop("observation_count")
+    counts = {
+        "loaded_records": F.isnull("reject_reason"),
+        "skipped_records": F.isnotnull("reject_reason"),
+        "anomalous_records": limits.exceeded(),
+    }
+    figures = [*all_means(), *(F.count_if(holds).alias(name) for name, holds in counts.items())]
+    summary = assess(records, figures=figures, limits=limits).drop("observation_count")
+    if not extended:
+        summary = summary.drop("avg_requests_per_error")
     name = "system_assessment_extended" if extended else "system_assessment"
-    written = write_summary_csv(summary if extended else summary.drop("avg_requests_per_error"), output, name)
-    logger.info("records: %(loaded)d loaded, %(skipped)d skipped, %(anomalous)d anomalous", counts.get)
-    return written
+    return write_summary_csv(summary, output, name, logged=list(counts))
 
 
 def roll_up_teams(
@@ -115,13 +115,23 @@ def roll_up_teams(
         .join(services, "service_id", "left")
         .cube("team_name", "observed_on")
         .agg(grain.alias("grain"), *merged_health())
-        .select("grain", "team_name", "observed_on", "observation_count", "avg_error_rate", "avg_latency_ms")
+        .select(
+            "grain",
+            "team_name",
+            "observed_on",
+            "observation_count",
+            "avg_error_rate",
+            "avg_latency_ms",
+        )
         .withColumn("system_state", limits.state())
     )
 
 
 def rank_worst_services(
-    observations: DataFrame, services: DataFrame, top: int = 5, limits: ServiceLimits = DEFAULT_LIMITS
+    observations: DataFrame,
+    services: DataFrame,
+    top: int = 5,
+    limits: ServiceLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """Each day's ``top`` services by share, then number, of anomalous observations."""
     worst_first = Window.partitionBy("observed_on").orderBy(
@@ -154,7 +164,9 @@ def system_assessment(spark: SparkSession, data_dir: str, output: str | None = N
     return write_assessment(records, output_folder(spark, output))
 
 
-def system_assessment_extended(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def system_assessment_extended(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The system assessment with the mean number of requests per error."""
     records = parse_records(read_table(spark, data_dir, "metric_files"), METRIC_COLUMNS)
     return write_assessment(records, output_folder(spark, output), extended=True)
@@ -167,9 +179,13 @@ def service_assessment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_health_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Service health by owning team and day, with subtotals and a grand total."""
-    return roll_up_teams(read_observations(spark, data_dir), read_table(spark, data_dir, "services"))
+    return roll_up_teams(
+        read_observations(spark, data_dir), read_table(spark, data_dir, "services")
+    )
 
 
 def worst_services_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five services to look at first on each day, and who owns them."""
-    return rank_worst_services(read_observations(spark, data_dir), read_table(spark, data_dir, "services"))
+    return rank_worst_services(
+        read_observations(spark, data_dir), read_table(spark, data_dir, "services")
+    )

@@ -3,7 +3,7 @@
 from datetime import datetime
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalwatch.functions.signals import all_present, guarded_ratio
@@ -37,7 +37,8 @@ _MIN_DETERMINANT = 1e-6
 def clip_latencies(observations: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """Each service's latency range once outliers have been removed until none remains."""
     usable = busy(observations).where(all_present("service_id", "total_latency_ms"))
-    return sigma_clip(with_signals(each_once(usable)), "service_id", "avg_latency_ms", sigmas).select(
+    latencies = with_signals(each_once(usable))
+    return sigma_clip(latencies, "service_id", "avg_latency_ms", sigmas).select(
         "service_id",
         F.col("value_count").alias("observation_count"),
         "kept_count",
@@ -59,14 +60,18 @@ def learn_hourly_limits(observations: DataFrame, train_until: datetime = BASELIN
     )
     training = with_signals(each_once(usable)).withColumn("hour", F.hour("observed_at"))
     percentiles = F.percentile_approx("avg_latency_ms", [0.5, 0.95], 1000)
-    summary = F.struct("rows", F.col("percentiles")[0].alias("median"), F.col("percentiles")[1].alias("tail"))
+    summary = F.struct(
+        "rows", F.col("percentiles")[0].alias("median"), F.col("percentiles")[1].alias("tail")
+    )
     per_service = (
         training.groupingSets([[*SERVICE, "hour"], SERVICE], *SERVICE, "hour")
         .agg(F.count("*").alias("rows"), percentiles.alias("percentiles"))
         .groupBy(*SERVICE)
         .agg(
             F.max(F.when(F.isnull("hour"), summary)).alias("overall"),
-            F.map_from_entries(F.collect_list(F.when(F.isnotnull("hour"), F.struct("hour", summary)))).alias("hours"),
+            F.map_from_entries(
+                F.collect_list(F.when(F.isnotnull("hour"), F.struct("hour", summary)))
+            ).alias("hours"),
         )
     )
 
@@ -99,7 +104,10 @@ def score_joint_anomalies(
     is_past = F.col("observed_at") < time_literal(train_until)
     models = _fit_joint_models(with_signals(each_once(complete.where(is_past))))
 
-    x, y, z = ((F.col(name) - F.col(f"mean_{i}")) / F.col(f"std_{i}") for i, name in enumerate(_JOINT_SIGNALS))
+    x, y, z = (
+        (F.col(name) - F.col(f"mean_{i}")) / F.col(f"std_{i}")
+        for i, name in enumerate(_JOINT_SIGNALS)
+    )
     xy, xz, yz = F.col("corr_01"), F.col("corr_02"), F.col("corr_12")
     y_rest, y_rest_variance = y - xy * x, 1 - xy * xy
     z_rest = z - xz * x - (yz - xy * xz) / y_rest_variance * y_rest
@@ -129,7 +137,9 @@ def _fit_joint_models(training: DataFrame) -> DataFrame:
             ),
         )
         .withColumn("determinant", 1 + 2 * xy * xz * yz - xy**2 - xz**2 - yz**2)
-        .where((F.col("training_rows") >= _MIN_JOINT_ROWS) & (F.col("determinant") > _MIN_DETERMINANT))
+        .where(
+            (F.col("training_rows") >= _MIN_JOINT_ROWS) & (F.col("determinant") > _MIN_DETERMINANT)
+        )
     )
 
 
@@ -138,7 +148,9 @@ def clipped_latency_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return clip_latencies(read_observations(spark, data_dir))
 
 
-def learned_latency_limits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def learned_latency_limits(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write the expected latency and its upper limit for every service and hour of the day."""
     limits = learn_hourly_limits(read_observations(spark, data_dir))
     return write_parquet(limits, output_folder(spark, output), "learned_latency_limits")

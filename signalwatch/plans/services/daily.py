@@ -57,6 +57,10 @@ class DailyAssessments(IncrementalJob):
         return self.table.read().drop(*_TOTALS)
 
 
-def incremental_daily_assessment(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def incremental_daily_assessment(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Bring the stored daily assessments up to date, in three loads by time of arrival."""
-    return DailyAssessments(spark, output_folder(spark, output)).catch_up(read_observations(spark, data_dir))
+    return DailyAssessments(spark, output_folder(spark, output)).catch_up(
+        read_observations(spark, data_dir)
+    )

@@ -26,7 +26,9 @@ def report_feed_quality(observations: DataFrame) -> DataFrame:
     """Per service, its deliveries and its distinct, incomplete, impossible, idle and late rows."""
     impossible = (F.least(*_COUNTERS) < 0) | (F.col("errors") > F.col("requests"))
     return (
-        observations.groupBy("observation_id", "service_id", "observed_at", "received_at", *_COUNTERS)
+        observations.groupBy(
+            "observation_id", "service_id", "observed_at", "received_at", *_COUNTERS
+        )
         .agg(F.count("*").alias("deliveries"))
         .groupBy(*SERVICE)
         .agg(
@@ -99,10 +101,14 @@ def metric_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_feed_quality(read_observations(spark, data_dir))
 
 
-def approx_latency_percentiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def approx_latency_percentiles(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store daily latency sketches, and answer seven-day percentiles from them alone."""
     sketches = sketch_daily_latency(read_observations(spark, data_dir))
-    return rolling_latency_percentiles(write_parquet(sketches, output_folder(spark, output), "daily_latency_sketches"))
+    return rolling_latency_percentiles(
+        write_parquet(sketches, output_folder(spark, output), "daily_latency_sketches")
+    )
 
 
 def approx_failing_instances(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from signalwatch.functions.times import hour_start, seconds_between
 from signalwatch.operators.periods import merge_sessions
 from signalwatch.operators.runs import find_runs
 from signalwatch.operators.time_joins import as_of_join, join_periods
-from signalwatch.plans.services.assessment import assess_health
+from signalwatch.plans.services.assessment import assess, health_means
 from signalwatch.plans.services.signals import (
     DEFAULT_LIMITS,
     SERVICE,
@@ -44,7 +44,9 @@ class AdvicePolicy:
     min_widespread_services: int = 3
 
 
-def find_degraded_periods(observations: DataFrame, limits: ServiceLimits = DEFAULT_LIMITS) -> DataFrame:
+def find_degraded_periods(
+    observations: DataFrame, limits: ServiceLimits = DEFAULT_LIMITS
+) -> DataFrame:
     """Each service's runs of anomalous observations. Only a healthy observation ends a run."""
     series = service_series(busy(observations)).transform(with_signals)
     return find_runs(series, limits.exceeded(), "observed_at", _PEAKS).select(
@@ -73,17 +75,32 @@ def assess_releases(
     phases = (
         deployments.where(F.isnotnull("deployed_at"))
         .withColumn("phase", F.explode(F.lit(["before", "after"])))
-        .withColumn("start", F.when(phase == "before", F.col("deployed_at") - F.lit(period)).otherwise(F.col("deployed_at")))
+        .withColumn(
+            "start",
+            F.when(
+                phase == "before", F.col("deployed_at") - F.lit(period)
+            ).otherwise(F.col("deployed_at")),
+        )
         .select("deployment_id", "phase", "service_id", "start")
     )
-    near = join_periods(each_once(busy(attributed(observations))), phases, "service_id", "observed_at", "start", period)
-    health = assess_health(near, "deployment_id", "phase", limits=limits)
+    near = join_periods(
+        each_once(busy(attributed(observations))),
+        phases,
+        "service_id",
+        "observed_at",
+        "start",
+        period,
+    )
+    health = assess(near, "deployment_id", "phase", figures=health_means(), limits=limits)
     worsens = F.col("system_state") == F.when(phase == "before", STABLE).otherwise(DEGRADED)
     return (
         phases.drop("start")
         .join(health, ["deployment_id", "phase"], "left")
         .fillna({"observation_count": 0})
-        .withColumn("turned_degraded", F.count(F.when(worsens, 1)).over(Window.partitionBy("deployment_id")) == 2)
+        .withColumn(
+            "turned_degraded",
+            F.count(F.when(worsens, 1)).over(Window.partitionBy("deployment_id")) == 2,
+        )
     )
 
 
@@ -124,7 +141,8 @@ def advise(
     """
     releases = deployments.where(F.isnotnull("deployed_at"))
     incidents = _incidents_with_traffic(observations, limits).withColumn(
-        "simultaneous_incidents", F.count("*").over(Window.partitionBy(hour_start("started_at"))) - 1
+        "simultaneous_incidents",
+        F.count("*").over(Window.partitionBy(hour_start("started_at"))) - 1,
     )
     return (
         as_of_join(incidents, releases, "service_id", "started_at", "deployed_at", "deployment_id")
@@ -162,7 +180,9 @@ def _incidents_with_traffic(observations: DataFrame, limits: ServiceLimits) -> D
             F.count(load).alias("load_rows"),
         )
         .withColumn("reporting_services", F.count("*").over(Window.partitionBy("hour")))
-        .withColumn("usual_traffic", F.avg("traffic").over(Window.partitionBy(*SERVICE, F.hour("hour"))))
+        .withColumn(
+            "usual_traffic", F.avg("traffic").over(Window.partitionBy(*SERVICE, F.hour("hour")))
+        )
     )
     usual_load = F.sum(F.col("usual_traffic") * F.col("load_rows"))
     return merge_incident_pieces(
@@ -173,7 +193,7 @@ def _incidents_with_traffic(observations: DataFrame, limits: ServiceLimits) -> D
 
 
 def _verdict(policy: AdvicePolicy) -> Column:
-    """The first explanation that fits. Trouble shared by many services is no one release's fault."""
+    """The first explanation that fits. No single release is blamed for widespread trouble."""
     troubled = F.col("simultaneous_incidents") + 1
     brief = F.col("anomalous_rows") < policy.min_anomalous_rows
     widespread = (troubled >= policy.min_widespread_services) & (
@@ -203,7 +223,9 @@ def service_degraded_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deployment_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Health on the day before and after every release, to decide on rollbacks."""
-    return assess_releases(read_observations(spark, data_dir), read_table(spark, data_dir, "deployments"))
+    return assess_releases(
+        read_observations(spark, data_dir), read_table(spark, data_dir, "deployments")
+    )
 
 
 def operational_advice(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,16 +27,26 @@ def find_limit_breaches(
     """
 
     def or_default(limit: str) -> Column:
-        return F.when(F.isnull(limit) | F.isnan(limit), getattr(defaults, limit)).otherwise(F.col(limit))
+        return F.when(
+            F.isnull(limit) | F.isnan(limit), getattr(defaults, limit)
+        ).otherwise(F.col(limit))
 
     signals = with_signals(busy(attributed(observations)))
     breaches = (
         as_of_join(signals, limit_history, "service_id", "observed_at", "valid_from", "limit_id")
-        .withColumns({limit: or_default(limit) for limit in ("max_error_rate", "max_avg_latency_ms")})
+        .withColumns(
+            {limit: or_default(limit) for limit in ("max_error_rate", "max_avg_latency_ms")}
+        )
         .where("error_rate > max_error_rate OR avg_latency_ms > max_avg_latency_ms")
     )
     return each_once(breaches).select(
-        "observation_id", "service_id", "limit_id", "error_rate", "avg_latency_ms", "max_error_rate", "max_avg_latency_ms"
+        "observation_id",
+        "service_id",
+        "limit_id",
+        "error_rate",
+        "avg_latency_ms",
+        "max_error_rate",
+        "max_avg_latency_ms",
     )
 
 
@@ -75,12 +85,21 @@ def sweep_limits(
     )
 
     flagged = F.filter(
-        "cells", lambda cell: (cell.error >= F.col("error_limit_pct")) | (cell.latency >= F.col("latency_limit_ms"))
+        "cells",
+        lambda cell: (cell.error >= F.col("error_limit_pct"))
+        | (cell.latency >= F.col("latency_limit_ms")),
+    )
+    rows, services = (
+        F.aggregate(flagged[name], F.lit(0).cast("long"), lambda a, b: a + b)
+        for name in ("rows", "services")
     )
-    rows, services = (F.aggregate(flagged[name], F.lit(0).cast("long"), lambda a, b: a + b) for name in ("rows", "services"))
     return (
-        cells.withColumn("error_limit_pct", F.explode(F.lit(list(error_limits_pct)).cast("array<long>")))
-        .withColumn("latency_limit_ms", F.explode(F.lit(list(latency_limits_ms)).cast("array<long>")))
+        cells.withColumn(
+            "error_limit_pct", F.explode(F.lit(list(error_limits_pct)).cast("array<long>"))
+        )
+        .withColumn(
+            "latency_limit_ms", F.explode(F.lit(list(latency_limits_ms)).cast("array<long>"))
+        )
         .select(
             "error_limit_pct",
             "latency_limit_ms",
@@ -94,12 +113,16 @@ def sweep_limits(
 def _highest_exceeded(signal: str, limits: Sequence[int], per: int = 1) -> Column:
     """The highest of the limits, each counted in parts of ``per``, below the signal; or null."""
     value = F.col(signal)
-    return F.coalesce(*(F.when(value > limit / per, limit) for limit in sorted(limits, reverse=True)))
+    return F.coalesce(
+        *(F.when(value > limit / per, limit) for limit in sorted(limits, reverse=True))
+    )
 
 
 def service_limit_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Anomalies judged by each service's own limits, as they stood at the time."""
-    return find_limit_breaches(read_observations(spark, data_dir), read_table(spark, data_dir, "service_limits"))
+    return find_limit_breaches(
+        read_observations(spark, data_dir), read_table(spark, data_dir, "service_limits")
+    )
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

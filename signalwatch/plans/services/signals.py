@@ -78,7 +78,7 @@ def throughput() -> Column:
 
 
 def with_signals(observations: DataFrame) -> DataFrame:
-    """Add ``error_rate``, ``avg_latency_ms`` and, where there are errors, ``requests_per_error``."""
+    """Add ``error_rate``, ``avg_latency_ms`` and, if there are errors, ``requests_per_error``."""
     return observations.withColumns(
         {
             "error_rate": ratio("errors", "requests"),
@@ -97,7 +97,11 @@ def find_anomalies(observations: DataFrame, limits: ServiceLimits = DEFAULT_LIMI
 def system_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error rate, latency, requests per error and throughput of every delivered observation."""
     return with_signals(read_observations(spark, data_dir)).select(
-        "observation_id", "error_rate", "avg_latency_ms", "requests_per_error", throughput().alias("throughput")
+        "observation_id",
+        "error_rate",
+        "avg_latency_ms",
+        "requests_per_error",
+        throughput().alias("throughput"),
     )
 
 

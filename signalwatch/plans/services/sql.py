@@ -154,7 +154,8 @@ FROM (
     SELECT service_id, metric, avg(amount) FILTER (observed_at < '2024-03-18') AS baseline_mean,
         avg(amount) FILTER (observed_at >= '2024-03-18') AS current_mean
     FROM (
-        SELECT service_id, observed_at, unnest(['requests', 'errors', 'total_latency_ms']) AS metric,
+        SELECT service_id, observed_at,
+            unnest(['requests', 'errors', 'total_latency_ms']) AS metric,
             unnest([requests, errors, total_latency_ms]) AS amount
         FROM {ATTRIBUTED}
     ) GROUP BY ALL

@@ -29,13 +29,20 @@ from signalwatch.workspace import output_folder
 
 def service_series(observations: DataFrame, lookback: int = 0) -> Series:
     """Each service's dated observations, each once, in the order in which they were made."""
-    return Series.arrange(attributed(observations), OBSERVATION_ORDER, SERVICE, lookback=lookback, distinct=True)
+    return Series.arrange(
+        attributed(observations), OBSERVATION_ORDER, SERVICE, lookback=lookback, distinct=True
+    )
 
 
-def rolling_service_means(observations: DataFrame, window: RollingWindow = DEFAULT_WINDOW) -> DataFrame:
+def rolling_service_means(
+    observations: DataFrame, window: RollingWindow = DEFAULT_WINDOW
+) -> DataFrame:
     """Moving averages of requests, errors, error rate and latency. Idle rows have no ratios."""
     signals = observations.withColumns(
-        {"error_rate": guarded_ratio("errors", "requests"), "latency_ms": guarded_ratio("total_latency_ms", "requests")}
+        {
+            "error_rate": guarded_ratio("errors", "requests"),
+            "latency_ms": guarded_ratio("total_latency_ms", "requests"),
+        }
     )
     series = service_series(signals, window.lookback)
     means = {
@@ -49,11 +56,19 @@ def find_request_drops(
     observations: DataFrame, share: float = 0.5, baseline: RollingWindow = BASELINE_WINDOW
 ) -> DataFrame:
     """The observations whose throughput is below ``share`` of that of the rows before them."""
-    series = service_series(observations.where("requests >= 0 AND interval_seconds > 0"), baseline.lookback)
+    series = service_series(
+        observations.where("requests >= 0 AND interval_seconds > 0"), baseline.lookback
+    )
     usual = baseline.total(series, "requests") / baseline.total(series, "interval_seconds")
     return (
         series.with_trailing({"baseline_throughput": usual})
-        .select("observation_id", "service_id", "observed_at", throughput().alias("throughput"), "baseline_throughput")
+        .select(
+            "observation_id",
+            "service_id",
+            "observed_at",
+            throughput().alias("throughput"),
+            "baseline_throughput",
+        )
         .where(F.col("throughput") < F.col("baseline_throughput") * share)
     )
 
@@ -77,13 +92,17 @@ def accumulate_excess_latency(observations: DataFrame, limit_ms: int = 40) -> Da
     )
 
 
-def find_reporting_gaps(observations: DataFrame, longer_than: timedelta = timedelta(hours=6)) -> DataFrame:
+def find_reporting_gaps(
+    observations: DataFrame, longer_than: timedelta = timedelta(hours=6)
+) -> DataFrame:
     """The stretches in which a service was silent; ``gap_end`` is null while it still is."""
     return find_gaps(attributed(observations), SERVICE, "observed_at", longer_than)
 
 
 def compare_with_baseline(
-    observations: DataFrame, baseline_end: datetime = BASELINE_END, tolerance: float = DRIFT_TOLERANCE
+    observations: DataFrame,
+    baseline_end: datetime = BASELINE_END,
+    tolerance: float = DRIFT_TOLERANCE,
 ) -> DataFrame:
     """Per service and counter, the mean before ``baseline_end`` against the mean since."""
     is_baseline = F.col("observed_at") < time_literal(baseline_end)
@@ -96,7 +115,9 @@ def compare_with_baseline(
             *(F.avg(F.when(~is_baseline, F.col(name))).alias(f"{name}_since") for name in counters),
         )
     )
-    return compare_means(means, SERVICE, {name: (f"{name}_before", f"{name}_since") for name in counters}, tolerance)
+    return compare_means(
+        means, SERVICE, {name: (f"{name}_before", f"{name}_since") for name in counters}, tolerance
+    )
 
 
 def service_rolling_signals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,12 +42,18 @@ def drop_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def round_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rolling means as they are shown."""
-    return with_rounded_means(drop_incomplete_rows(spark, data_dir)).select("visit_id", *ROLLING_MEANS)
+    return with_rounded_means(
+        drop_incomplete_rows(spark, data_dir)
+    ).select("visit_id", *ROLLING_MEANS)
 
 
 def csv_sink_series(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the monitored visits as CSV in time order, with their ids and unrounded means."""
-    rows = monitor_visits(read_visits(spark, data_dir)).sorted_rows().select("visit_id", *MONITORING_COLUMNS)
+    rows = (
+        monitor_visits(read_visits(spark, data_dir))
+        .sorted_rows()
+        .select("visit_id", *MONITORING_COLUMNS)
+    )
     return write_csv(rows, output_folder(spark, output), "monitored_visits")
 
 
@@ -58,7 +64,9 @@ def latest_row(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state at the latest monitored visit."""
-    return latest_row(spark, data_dir).select("anomaly_count", F.col("system_state_row").alias("current_state"))
+    return latest_row(spark, data_dir).select(
+        "anomaly_count", F.col("system_state_row").alias("current_state")
+    )
 
 
 def kpi_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,12 +80,16 @@ def kpi_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_band_high(spark: SparkSession, data_dir: str) -> DataFrame:
     """The colour that the wait card had at each visit."""
-    return round_signals(spark, data_dir).select("visit_id", ROLLING_WAIT, wait_band().alias("band"))
+    return round_signals(spark, data_dir).select(
+        "visit_id", ROLLING_WAIT, wait_band().alias("band")
+    )
 
 
 def kpi_band_low(spark: SparkSession, data_dir: str) -> DataFrame:
     """The colour that the satisfaction card had at each visit."""
-    return round_signals(spark, data_dir).select("visit_id", ROLLING_SATISFACTION, satisfaction_band().alias("band"))
+    return round_signals(spark, data_dir).select(
+        "visit_id", ROLLING_SATISFACTION, satisfaction_band().alias("band")
+    )
 
 
 def anomaly_band(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +122,9 @@ def stride_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label under which each visit would appear on a time axis."""
-    return read_visits(spark, data_dir).select("visit_id", date_text("visit_datetime").alias("date_label"))
+    return read_visits(spark, data_dir).select(
+        "visit_id", date_text("visit_datetime").alias("date_label")
+    )
 
 
 def floor_bin(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,4 +140,6 @@ def grouped_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_by_bin(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wait bins in chart order, with the number of visits behind each point."""
-    return in_bin_order(floor_bin(spark, data_dir).groupBy("wait_time_bin").agg(F.count("*").alias("visit_count")))
+    return in_bin_order(
+        floor_bin(spark, data_dir).groupBy("wait_time_bin").agg(F.count("*").alias("visit_count"))
+    )

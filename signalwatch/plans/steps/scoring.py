@@ -34,13 +34,17 @@ def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits in time order, undated ones first, with their place in it."""
-    series = Series.arrange(read_visits(spark, data_dir), VISIT_ORDER).with_functions(row_index=RowIndex())
+    series = Series.arrange(
+        read_visits(spark, data_dir), VISIT_ORDER
+    ).with_functions(row_index=RowIndex())
     return series.sorted_rows().select("row_index", *VISIT_ORDER)
 
 
 def category_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visit's outcome and whether it counts as a walk-out."""
-    return read_visits(spark, data_dir).select("visit_id", "patient_outcome", F.col(LWBS).cast("long"))
+    return read_visits(spark, data_dir).select(
+        "visit_id", "patient_outcome", F.col(LWBS).cast("long")
+    )
 
 
 def threshold_flag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,12 +54,16 @@ def threshold_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rolling wait, satisfaction and nurse ratio at each visit."""
-    return _scored(spark, data_dir).select("visit_id", ROLLING_WAIT, ROLLING_SATISFACTION, ROLLING_NURSE_RATIO)
+    return _scored(spark, data_dir).select(
+        "visit_id", ROLLING_WAIT, ROLLING_SATISFACTION, ROLLING_NURSE_RATIO
+    )
 
 
 def rolling_std(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rolling standard deviation of waits at each visit."""
-    series = Series.arrange(read_visits(spark, data_dir), VISIT_ORDER, lookback=DEFAULT_WINDOW.lookback)
+    series = Series.arrange(
+        read_visits(spark, data_dir), VISIT_ORDER, lookback=DEFAULT_WINDOW.lookback
+    )
     spread = {"rolling_std_wait_time": DEFAULT_WINDOW.std(series, WAIT)}
     return series.with_trailing(spread).select("visit_id", *spread)
 
@@ -67,13 +75,19 @@ def rolling_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upper_limit_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two signals that must not be too high, each with its rule's verdict."""
-    return _scored(spark, data_dir).select("visit_id", ROLLING_WAIT, "wait_time_anomaly", ROLLING_LWBS, "lwbs_anomaly")
+    return _scored(spark, data_dir).select(
+        "visit_id", ROLLING_WAIT, "wait_time_anomaly", ROLLING_LWBS, "lwbs_anomaly"
+    )
 
 
 def lower_limit_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two signals that must not be too low, each with its rule's verdict."""
     return _scored(spark, data_dir).select(
-        "visit_id", ROLLING_SATISFACTION, "satisfaction_anomaly", ROLLING_NURSE_RATIO, "staffing_anomaly"
+        "visit_id",
+        ROLLING_SATISFACTION,
+        "satisfaction_anomaly",
+        ROLLING_NURSE_RATIO,
+        "staffing_anomaly",
     )
 
 
@@ -89,7 +103,11 @@ def row_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_anomalous_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits with an active rule, and the unrounded means that they were judged by."""
-    return _scored(spark, data_dir).select("visit_id", *ROLLING_MEANS, "anomaly_count").where("anomaly_count > 0")
+    return (
+        _scored(spark, data_dir)
+        .select("visit_id", *ROLLING_MEANS, "anomaly_count")
+        .where("anomaly_count > 0")
+    )
 
 
 def global_max(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,5 +118,9 @@ def global_max(spark: SparkSession, data_dir: str) -> DataFrame:
 def overall_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overall state, next to the four figures that decide it."""
     return assess(_scored(spark, data_dir)).select(
-        "max_anomaly_count", "avg_anomaly_count", "avg_rolling_wait_time", "avg_rolling_nurse_patient_ratio", "system_state"
+        "max_anomaly_count",
+        "avg_anomaly_count",
+        "avg_rolling_wait_time",
+        "avg_rolling_nurse_patient_ratio",
+        "system_state",
     )

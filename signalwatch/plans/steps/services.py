@@ -18,7 +18,9 @@ def derive_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ratio_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error rate and latency next to the requests, of which 0 give infinity or NaN."""
-    return derive_signals(spark, data_dir).select("observation_id", "requests", "error_rate", "avg_latency_ms")
+    return derive_signals(spark, data_dir).select(
+        "observation_id", "requests", "error_rate", "avg_latency_ms"
+    )
 
 
 def guarded_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +41,9 @@ def global_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def binary_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state of the whole fleet, next to the two means that decide it."""
-    return assess(busy(read_observations(spark, data_dir))).select("avg_error_rate", "avg_latency_ms", "system_state")
+    return assess(busy(read_observations(spark, data_dir))).select(
+        "avg_error_rate", "avg_latency_ms", "system_state"
+    )
 
 
 def csv_sink_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

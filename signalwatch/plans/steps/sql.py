@@ -8,7 +8,9 @@ _MONITORING_COLUMNS = f"visit_datetime, {visits.MEANS}, anomaly_count, system_st
 
 DERIVE_SIGNALS = f"SELECT * RENAME (latency AS avg_latency_ms) FROM {services.DELIVERED}"
 
-RATIO_SIGNAL = f"SELECT observation_id, requests, error_rate, avg_latency_ms FROM ({DERIVE_SIGNALS})"
+RATIO_SIGNAL = (
+    f"SELECT observation_id, requests, error_rate, avg_latency_ms FROM ({DERIVE_SIGNALS})"
+)
 
 GUARDED_RATIO = f"SELECT observation_id, errors, requests_per_error FROM {services.DELIVERED}"
 

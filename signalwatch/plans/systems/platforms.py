@@ -30,7 +30,11 @@ def assess_event_hours(events: DataFrame, limits: ServiceLimits = EVENT_LIMITS)
             F.sum(response_ms).alias("total_latency_ms"),
         )
     )
-    return with_signals(hours).drop("requests_per_error").withColumn("system_state", limits.state("error_rate"))
+    return (
+        with_signals(hours)
+        .drop("requests_per_error")
+        .withColumn("system_state", limits.state("error_rate"))
+    )
 
 
 def daily_activity(events: DataFrame, baseline_days: int = 7, tolerance_pct: int = 2) -> DataFrame:
@@ -50,7 +54,9 @@ def daily_activity(events: DataFrame, baseline_days: int = 7, tolerance_pct: int
     )
     calendar = Series.of_bounded(days.withColumn("day", F.unix_date("activity_date")), ["day"])
     old_enough = F.col("day") - F.min("day").over(so_far(calendar.window)) >= baseline_days
-    user_days = F.zeroifnull(F.sum("active_users").over(calendar.window.rangeBetween(-baseline_days, -1)))
+    user_days = F.zeroifnull(
+        F.sum("active_users").over(calendar.window.rangeBetween(-baseline_days, -1))
+    )
     today = F.col("active_users") * (100 * baseline_days)
     trend = (
         F.when(today > user_days * (100 + tolerance_pct), "GROWING")

@@ -46,18 +46,32 @@ def assess_sites(readings: DataFrame, rules: DataFrame) -> DataFrame:
         derive_signals(readings, rules)
         .dropDuplicates(_SIGNAL_KEY)
         .groupBy("site_id", "rule_id")
-        .agg(F.count("signal_value").alias("value_count"), F.avg("signal_value").alias("avg_signal"))
+        .agg(
+            F.count("signal_value").alias("value_count"), F.avg("signal_value").alias("avg_signal")
+        )
         .join(rules, "rule_id")
-        .select("site_id", "rule_id", "value_count", "avg_signal", breaches("avg_signal", "direction", "threshold").alias("breached"))
-        .withColumn("system_state", health_state(F.max("breached").over(Window.partitionBy("site_id"))))
+        .select(
+            "site_id",
+            "rule_id",
+            "value_count",
+            "avg_signal",
+            breaches("avg_signal", "direction", "threshold").alias("breached"),
+        )
+        .withColumn(
+            "system_state", health_state(F.max("breached").over(Window.partitionBy("site_id")))
+        )
     )
 
 
 def rule_driven_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings that breach a rule of the rule table."""
-    return find_rule_breaches(read_table(spark, data_dir, "site_readings"), read_table(spark, data_dir, "signal_rules"))
+    return find_rule_breaches(
+        read_table(spark, data_dir, "site_readings"), read_table(spark, data_dir, "signal_rules")
+    )
 
 
 def rule_driven_assessment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state of every site, from the means of the signals that the rule table defines."""
-    return assess_sites(read_table(spark, data_dir, "site_readings"), read_table(spark, data_dir, "signal_rules"))
+    return assess_sites(
+        read_table(spark, data_dir, "site_readings"), read_table(spark, data_dir, "signal_rules")
+    )

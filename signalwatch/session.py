@@ -21,7 +21,11 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
     Jobs run in any other session too. On a cluster they need ``spark.checkpoint.dir``.
     """
-    spark = SparkSession.builder.appName("signalwatch").config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
+    spark = (
+        SparkSession.builder.appName("signalwatch")
+        .config(map={**_DEFAULTS, **(settings or {})})
+        .getOrCreate()
+    )
     if is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
         spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
     return spark

@@ -105,13 +105,15 @@ def field_at(place: ColumnOrName) -> Column:
     return F.when(field != "", field)
 
 
-def parse_records(files: DataFrame, columns: tuple[CsvColumn, ...], keep_headers: bool = False) -> DataFrame:
+def parse_records(
+    files: DataFrame, columns: tuple[CsvColumn, ...], keep_headers: bool = False
+) -> DataFrame:
     """One typed row per record, with the file's own columns, ``record_no`` and ``record_text``.
 
     ``reject_reason`` is the first fault found: ``bad_header`` unless each required title occurs
     exactly once, ``field_count`` if the record is not as long as the header, ``bad_number`` if an
-    integer column holds anything else. It is null for an accepted record; the values of a rejected
-    one mean nothing. With ``keep_headers`` the header lines are returned too, as record 0.
+    integer column holds anything else. It is null for an accepted record, and a rejected one has
+    only null values. With ``keep_headers`` the header lines are returned too, as record 0.
     """
     titles_fit = reduce(operator.and_, (header_names_once(c.title) for c in columns if c.required))
     layout = F.struct(
@@ -123,47 +125,69 @@ def parse_records(files: DataFrame, columns: tuple[CsvColumn, ...], keep_headers
     if not keep_headers:
         records = records.where(F.col("record_no") > 0)
 
-    texts = {column: field_at(F.get("_layout.places", index)) for index, column in enumerate(columns)}
-    fault = F.when(~F.col("_layout.fits"), "bad_header").when(F.array_size("fields") != F.col("_layout.width"), "field_count")
+    texts = {
+        column: field_at(F.get("_layout.places", index)) for index, column in enumerate(columns)
+    }
+    fault = F.when(~F.col("_layout.fits"), "bad_header").when(
+        F.array_size("fields") != F.col("_layout.width"), "field_count"
+    )
     own = [name for name in files.columns if name != "file_text"]
     return _typed(records, texts, fault, [*own, "record_no", "record_text"])
 
 
-def scan_records(spark: SparkSession, path: str, columns: tuple[CsvColumn, ...], multi_line: bool = False) -> DataFrame:
+def scan_records(
+    spark: SparkSession, path: str, columns: tuple[CsvColumn, ...], multi_line: bool = False
+) -> DataFrame:
     """Like ``parse_records``, with Spark's own reader, for files of any size that share one header.
 
     Without ``multi_line`` no field may hold a line break, and a large file is read by many tasks.
     ``record_no`` keeps the order within a file but has gaps.
     """
-    reader = spark.read.options(**CSV_DIALECT, multiLine=multi_line, enforceSchema=False, columnPruning=False)
+    reader = spark.read.options(
+        **CSV_DIALECT, multiLine=multi_line, enforceSchema=False, columnPruning=False
+    )
     header = reader.csv(path).schema
-    if missing := [column.title for column in columns if column.required and column.title not in header.names]:
+    if missing := [
+        column.title for column in columns if column.required and column.title not in header.names
+    ]:
         raise SchemaError(f"the header in {path} must name {', '.join(missing)} exactly once")
-    titled = {column: F.col(f"`{column.title}`") for column in columns if column.title in header.names}
+    titled = {
+        column: F.col(f"`{column.title}`") for column in columns if column.title in header.names
+    }
     records = reader.csv(path, schema=header.add("_corrupt_record", "string")).withColumns(
-        {"file_id": F.col("_metadata.file_path"), "record_no": F.col("_metadata.file_block_start") + place_in_task()}
+        {
+            "file_id": F.col("_metadata.file_path"),
+            "record_no": F.col("_metadata.file_block_start") + place_in_task(),
+        }
     )
     fault = F.when(F.isnotnull("_corrupt_record"), "field_count")
     texts = {column: titled.get(column, F.lit(None).cast("string")) for column in columns}
     return _typed(records, texts, fault, ["file_id", "record_no"])
 
 
-def _typed(records: DataFrame, texts: dict[CsvColumn, Column], fault: Column, kept: list[str]) -> DataFrame:
+def _typed(
+    records: DataFrame, texts: dict[CsvColumn, Column], fault: Column, kept: list[str]
+) -> DataFrame:
     """The ``kept`` columns, each text under its name and type, and the ``reject_reason``."""
-    integers = {column.name: text for column, text in texts.items() if column.is_integer}
-    numbers = F.struct(*(parse_integer(text).alias(name) for name, text in integers.items()))
-    bad_numbers = (F.when(text.isNotNull() & F.isnull(f"_numbers.{name}"), "bad_number") for name, text in integers.items())
-    return computed_once(records, "_numbers", numbers).select(
-        *kept,
-        *((F.col(f"_numbers.{column.name}") if column.is_integer else text).alias(column.name) for column, text in texts.items()),
-        F.coalesce(fault, *bad_numbers).alias("reject_reason"),
-    )
+    numbers, values, faults = [], {}, [fault]
+    for column, text in texts.items():
+        values[column.name] = F.col(f"_numbers.{column.name}") if column.is_integer else text
+        if column.is_integer:
+            numbers.append(parse_integer(text).alias(column.name))
+            faults.append(F.when(text.isNotNull() & values[column.name].isNull(), "bad_number"))
+    records = computed_once(records, "_numbers", F.struct(*numbers))
+    records = computed_once(records, "reject_reason", F.coalesce(*faults))
+    accepted = F.isnull("reject_reason")
+    typed = (F.when(accepted, value).alias(name) for name, value in values.items())
+    return records.select(*kept, *typed, "reject_reason")
 
 
 def _fields(record: Column) -> Column:
     """The record's unquoted fields. Most records have no quotes and are simply split."""
     quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.when(record.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(record, ","))
+    return F.when(
+        record.contains('"'), F.transform(quoted, _unquote)
+    ).otherwise(F.split(record, ","))
 
 
 def _unquote(field: Column) -> Column:

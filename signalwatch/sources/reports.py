@@ -4,10 +4,15 @@ Writing a report replaces the earlier one of that name and touches nothing else
 writers return the report as read back from storage.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+logger = logging.getLogger(__name__)
+
 # Quotes are doubled, white space is kept and times keep their microseconds.
 CSV_DIALECT = {
     "header": "true",
@@ -26,7 +31,9 @@ def read_csv(
     Without a schema the types are inferred in an extra pass, whole numbers as ``bigint``. Set
     ``multi_line`` if quoted fields hold line breaks; large files are then not split among tasks.
     """
-    reader = spark.read.options(**CSV_DIALECT, multiLine=multi_line, mode="FAILFAST", enforceSchema=False)
+    reader = spark.read.options(
+        **CSV_DIALECT, multiLine=multi_line, mode="FAILFAST", enforceSchema=False
+    )
     if schema is not None:
         return reader.csv(path, schema=schema)
     rows = reader.csv(path, inferSchema=True)
@@ -41,12 +48,25 @@ def write_csv(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return read_csv(rows.sparkSession, path, rows.schema)
 
 
-def write_summary_csv(summary: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write a result of a few rows, such as an assessment, as one headed CSV file."""
-    return write_csv(summary.coalesce(1), folder, name)
+def write_summary_csv(
+    summary: DataFrame, folder: str, name: str, logged: Sequence[str] = ()
+) -> DataFrame:
+    """Write a result of a few rows, such as an assessment, as one headed CSV file.
+
+    The ``logged`` columns are counts that go to the log instead of the file.
+    """
+    if not logged:
+        return write_csv(summary.coalesce(1), folder, name)
+    counts = Observation()
+    observed = summary.observe(counts, *(F.sum(count).alias(count) for count in logged))
+    written = write_summary_csv(observed.drop(*logged), folder, name)
+    logger.info("%s: %s", name, ", ".join(f"{count}={counts.get[count]}" for count in logged))
+    return written
 
 
-def write_parquet(rows: DataFrame, folder: str, name: str, partition_by: str | None = None) -> DataFrame:
+def write_parquet(
+    rows: DataFrame, folder: str, name: str, partition_by: str | None = None
+) -> DataFrame:
     """Write Parquet, optionally with a subfolder per value of a column."""
     path = f"{folder}/{name}"
     writer = rows.write.option("partitionOverwriteMode", "static")

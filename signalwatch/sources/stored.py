@@ -53,7 +53,7 @@ class StoredTable:
         return self.newest(rows) if len(loads) > 1 else rows.drop("load")
 
     def history(self) -> DataFrame:
-        """The rows of all ``loads``, replaced ones included, each with the number of its ``load``."""
+        """The rows of all ``loads``, replaced ones included, each with its ``load``."""
         return self._read(*self._current())
 
     def newest(self, rows: DataFrame) -> DataFrame:
@@ -68,7 +68,9 @@ class StoredTable:
         if not loads:
             return reader.parquet().limit(0)
         folder = f"{self.path}/generation={generation}"
-        return reader.option("basePath", folder).parquet(*(f"{folder}/load={load}" for load in loads))
+        return reader.option("basePath", folder).parquet(
+            *(f"{folder}/load={load}" for load in loads)
+        )
 
     def _write(self, rows: DataFrame, generation: int, load: int) -> None:
         writer = rows.select(*self._columns).write
@@ -87,4 +89,6 @@ class StoredTable:
         context = self.spark.sparkContext
         glob = context._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{pattern}")
         matches = glob.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(glob) or ()
-        return sorted(int(re.findall(r"=(\d+)", match.getPath().toString())[-1]) for match in matches)
+        return sorted(
+            int(re.findall(r"=(\d+)", match.getPath().toString())[-1]) for match in matches
+        )

@@ -80,7 +80,14 @@ class SlidingWaits(VisitJob):
     def writers(self, feed: DataFrame) -> list[DataStreamWriter]:
         min_values = self.policy.window.min_values
         windows = (
-            timely_events(self.visits(feed), "visit_id", "visit_datetime", self.arrival, self.max_delay, self.disorder)
+            timely_events(
+                self.visits(feed),
+                "visit_id",
+                "visit_datetime",
+                self.arrival,
+                self.max_delay,
+                self.disorder,
+            )
             .groupBy(*HOSPITAL, F.window(EVENT_TIME, self.length, self.slide))
             .agg(
                 F.count("*").alias("visit_count"),
@@ -117,8 +124,12 @@ class OrderedScoring(VisitJob):
         """The rows to append for newly settled visits, which carry their ``previous_state``."""
 
     def writers(self, feed: DataFrame) -> list[DataStreamWriter]:
-        timely = self.visits(feed).where(F.col(self.arrival) - F.col("visit_datetime") <= F.lit(self.max_delay))
-        return [commit_batches(timely.select(*SCORING_INPUTS, self.arrival), self.table, self._advance)]
+        timely = self.visits(feed).where(
+            F.col(self.arrival) - F.col("visit_datetime") <= F.lit(self.max_delay)
+        )
+        return [
+            commit_batches(timely.select(*SCORING_INPUTS, self.arrival), self.table, self._advance)
+        ]
 
     def final_result(self) -> DataFrame:
         batches = self.table.loads()
@@ -129,12 +140,18 @@ class OrderedScoring(VisitJob):
 
     def _advance(self, arrivals: DataFrame, batch_id: int) -> DataFrame:
         if _CLOSING_LOAD in self.table.loads():
-            raise RuntimeError(f"{self.name} has published its final result and takes no more visits")
+            raise RuntimeError(
+                f"{self.name} has published its final result and takes no more visits"
+            )
         with cached(self._open_visits(arrivals, batch_id)) as visits:
-            settled_before = visits.agg(F.max(self.arrival) - F.lit(self.max_delay + self.disorder)).scalar()
+            settled_before = visits.agg(
+                F.max(self.arrival) - F.lit(self.max_delay + self.disorder)
+            ).scalar()
             state = self._score(visits).withColumn("settled_before", settled_before)
             state.write.parquet(self._state_path(batch_id), mode="overwrite")
-        return self.publish(self._state(batch_id).where("settled_state IS NULL AND visit_datetime < settled_before"))
+        return self.publish(
+            self._state(batch_id).where("settled_state IS NULL AND visit_datetime < settled_before")
+        )
 
     def _open_visits(self, arrivals: DataFrame, batch_id: int) -> DataFrame:
         """Arrivals and what is kept from before. Settled visits bring their ``settled_state``."""
@@ -151,10 +168,14 @@ class OrderedScoring(VisitJob):
         return unsettled.union(kept.select(*arrivals.columns))
 
     def _score(self, visits: DataFrame) -> DataFrame:
-        series = Series.arrange(visits, VISIT_ORDER, HOSPITAL, lookback=self.policy.window.lookback, distinct=True)
+        series = Series.arrange(
+            visits, VISIT_ORDER, HOSPITAL, lookback=self.policy.window.lookback, distinct=True
+        )
         return (
             score_series(series, self.policy, in_windows_until=in_windows_until(series))
-            .transform(lambda rows: rows.withColumn("state", F.coalesce("settled_state", _own_state())))
+            .transform(
+                lambda rows: rows.withColumn("state", F.coalesce("settled_state", _own_state()))
+            )
             .with_functions(previous_state=LastKnownValue("state"))
             .rows()
             .fillna({"previous_state": STABLE})
@@ -164,8 +185,13 @@ class OrderedScoring(VisitJob):
         return self.path(f"open_visits_{batch_id % 2}")
 
     def _state(self, batch_id: int) -> DataFrame:
-        bookkeeping = "recorded_at timestamp_ntz, settled_before timestamp_ntz, settled_state string, previous_state string"
-        return self.spark.read.schema(f"{RESCORABLE_SCHEMA}, {bookkeeping}").parquet(self._state_path(batch_id))
+        bookkeeping = """
+            recorded_at timestamp_ntz, settled_before timestamp_ntz,
+            settled_state string, previous_state string
+        """
+        return self.spark.read.schema(
+            f"{RESCORABLE_SCHEMA}, {bookkeeping}"
+        ).parquet(self._state_path(batch_id))
 
 
 def _own_state() -> Column:
@@ -194,7 +220,9 @@ class StateChanges(OrderedScoring):
 
     def publish(self, settled: DataFrame) -> DataFrame:
         changes = settled.where(_own_state() != F.col("previous_state"))
-        return changes.withColumnsRenamed({"visit_datetime": "changed_at", "system_state_row": "new_state"})
+        return changes.withColumnsRenamed(
+            {"visit_datetime": "changed_at", "system_state_row": "new_state"}
+        )
 
 
 class LiveBoard(VisitJob):
@@ -239,7 +267,10 @@ class LiveBoard(VisitJob):
             .agg(
                 F.max("visit_datetime").alias("as_of"),
                 F.count("*").alias("window_rows"),
-                *(mean_of_at_least(measure, window.min_values).alias(name) for name, measure in ROLLING_MEANS.items()),
+                *(
+                    mean_of_at_least(measure, window.min_values).alias(name)
+                    for name, measure in ROLLING_MEANS.items()
+                ),
                 F.collect_list(F.struct(*SCORING_INPUTS)).alias("visits"),
                 F.bool_or("is_new").alias("changed"),
             )
@@ -253,12 +284,16 @@ def stream_sliding_wait(spark: SparkSession, data_dir: str, output: str | None =
     return SlidingWaits(spark, output_folder(spark, output)).replay(data_dir)
 
 
-def stream_rolling_monitoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_rolling_monitoring(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Score each hospital's visits with 50-visit windows as they are recorded."""
     return LiveMonitoring(spark, output_folder(spark, output)).replay(data_dir)
 
 
-def stream_state_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_state_changes(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Notify only when a hospital moves between STABLE, WARNING and CRITICAL."""
     return StateChanges(spark, output_folder(spark, output)).replay(data_dir)
 

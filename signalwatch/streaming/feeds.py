@@ -24,7 +24,7 @@ _WATERMARK_MARGIN = timedelta(seconds=2)
 
 
 def read_feed(spark: SparkSession, path: str, table: str, **options: str | int) -> DataFrame:
-    """A stream of the Parquet files that appear under ``path``, with the table's declared schema."""
+    """A stream of the Parquet files that appear under ``path``, with the table's schema."""
     return spark.readStream.schema(schema_of(table)).options(**options).parquet(path)
 
 
@@ -34,8 +34,10 @@ def wall_clock(instant: ColumnOrName) -> Column:
 
 
 def first_deliveries(feed: DataFrame, key: str, arrival: str, disorder: timedelta) -> DataFrame:
-    """Each row once, however old its event. Ids are remembered only while their arrival is recent."""
-    return _with_watermark(feed, arrival, disorder).dropDuplicates([key, EVENT_TIME]).drop(EVENT_TIME)
+    """Each row once, however old its event. Ids are kept only while their arrival is recent."""
+    return (
+        _with_watermark(feed, arrival, disorder).dropDuplicates([key, EVENT_TIME]).drop(EVENT_TIME)
+    )
 
 
 def timely_events(
@@ -49,8 +51,12 @@ def timely_events(
     """
     delay = max_delay + disorder
     timely = feed.where(F.col(arrival) - F.col(time) <= F.lit(max_delay))
-    arrival_clock = _with_watermark(feed.select(arrival), arrival, delay).where(F.isnull(EVENT_TIME))
-    events = _with_watermark(timely, time, delay).unionByName(arrival_clock, allowMissingColumns=True)
+    arrival_clock = _with_watermark(
+        feed.select(arrival), arrival, delay
+    ).where(F.isnull(EVENT_TIME))
+    events = _with_watermark(timely, time, delay).unionByName(
+        arrival_clock, allowMissingColumns=True
+    )
     return events.dropDuplicates([key, EVENT_TIME])
 
 

@@ -75,7 +75,9 @@ class StreamJob(ABC):
         The job is stopped and resumed between deliveries, as a scheduled one would be.
         """
         inbox = StoredTable(self.spark, self.path("inbox"), schema_of(self.source))
-        loads = split_by_arrival(read_table(self.spark, data_dir, self.source), self.arrival, deliveries)
+        loads = split_by_arrival(
+            read_table(self.spark, data_dir, self.source), self.arrival, deliveries
+        )
         writers = self.writers(read_feed(self.spark, f"{inbox.path}/*/*", self.source))
         for number, load in enumerate(loads, start=1):
             if inbox.commit(load, number) or number == len(loads):
@@ -84,7 +86,9 @@ class StreamJob(ABC):
 
     def _start(self, writers: list[DataStreamWriter], trigger: dict) -> list[StreamingQuery]:
         with _without_empty_batches(self.spark):
-            return [(writer.trigger(**trigger) if trigger else writer).start() for writer in writers]
+            return [
+                (writer.trigger(**trigger) if trigger else writer).start() for writer in writers
+            ]
 
     def _run_available(self, writers: list[DataStreamWriter]) -> None:
         queries = self._start(writers, {"availableNow": True})
@@ -97,9 +101,11 @@ class StreamJob(ABC):
 
 
 def commit_batches(
-    rows: DataFrame, table: StoredTable, changes: Callable[[DataFrame, int], DataFrame] | None = None
+    rows: DataFrame,
+    table: StoredTable,
+    changes: Callable[[DataFrame, int], DataFrame] | None = None,
 ) -> DataStreamWriter:
-    """A writer that commits each micro-batch, or its ``changes``, as the load of the same number."""
+    """A writer that commits each micro-batch, or its ``changes``, as a load of that number."""
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         if not table.commit(changes(batch, batch_id) if changes else batch, batch_id):
@@ -112,7 +118,7 @@ def commit_batches(
 
 @contextmanager
 def _without_empty_batches(spark: SparkSession) -> Iterator[None]:
-    """No job waits for a watermark to emit, so a batch without input would only write empty loads."""
+    """No job waits for a watermark to emit, so batches without input would only add loads."""
     with _STARTING:
         before = spark.conf.get(_EMPTY_BATCHES_SETTING)
         spark.conf.set(_EMPTY_BATCHES_SETTING, "false")

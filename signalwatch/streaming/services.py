@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from signalwatch.functions.rules import DRIFT_TOLERANCE, drifted
 from signalwatch.functions.times import date_of, period_number, time_literal
-from signalwatch.plans.services.assessment import assess, assess_health, health_means
+from signalwatch.plans.services.assessment import assess, health_means
 from signalwatch.plans.services.incidents import INCIDENT_GAP, incident_piece, merge_incident_pieces
 from signalwatch.plans.services.signals import (
     BASELINE_END,
@@ -29,9 +29,9 @@ from signalwatch.plans.services.signals import (
 from signalwatch.sources.csv_files import METRIC_COLUMNS, parse_records
 from signalwatch.sources.stored import StoredTable
 from signalwatch.sources.tables import read_table, schema_of
-from signalwatch.workspace import checkpoint, output_folder
 from signalwatch.streaming.feeds import EVENT_TIME, first_deliveries, timely_events, wall_clock
 from signalwatch.streaming.job import StreamJob, commit_batches
+from signalwatch.workspace import checkpoint, output_folder
 
 _HEALTH_SCHEMA = "avg_error_rate double, avg_latency_ms double, system_state string"
 
@@ -53,8 +53,7 @@ class FileAssessments(StreamJob):
     def _assess(self, files: DataFrame, _batch_id: int) -> DataFrame:
         """Headers and skipped records stay as nulls, so that a file without values gets its row."""
         records = parse_records(files, METRIC_COLUMNS, keep_headers=True)
-        values = {column.name: F.when(F.isnull("reject_reason"), F.col(column.name)) for column in METRIC_COLUMNS}
-        usable = records.where("reject_reason IS DISTINCT FROM 'bad_header'").withColumns(values)
+        usable = records.where("reject_reason IS DISTINCT FROM 'bad_header'")
         return assess(usable, "file_id", limits=self.limits)
 
 
@@ -76,16 +75,16 @@ class ServiceAssessments(ObservationJob):
     """Keeps each service's assessment over all of its observations current."""
 
     name = "service_assessments"
-    schema = f"service_id bigint, observation_count bigint, last_observed_at timestamp_ntz, {_HEALTH_SCHEMA}"
+    schema = f"""
+        service_id bigint, observation_count bigint, last_observed_at timestamp_ntz,
+        {_HEALTH_SCHEMA}
+    """
     key = SERVICE
 
     def writers(self, feed: DataFrame) -> list[DataStreamWriter]:
-        assessments = (
-            with_signals(self.each_once(busy(feed).where(F.isnotnull("service_id"))))
-            .groupBy(*SERVICE)
-            .agg(*health_means(), F.max("observed_at").alias("last_observed_at"))
-            .withColumn("system_state", self.limits.state())
-        )
+        usable = self.each_once(busy(feed).where(F.isnotnull("service_id")))
+        figures = [*health_means(), F.max("observed_at").alias("last_observed_at")]
+        assessments = assess(usable, *SERVICE, figures=figures, limits=self.limits)
         return [commit_batches(assessments, self.table)]
 
 
@@ -97,7 +96,9 @@ class HourlyHealth(ObservationJob):
     """
 
     name = "hourly_health"
-    schema = f"service_id bigint, hour_start timestamp_ntz, observation_count bigint, {_HEALTH_SCHEMA}"
+    schema = (
+        f"service_id bigint, hour_start timestamp_ntz, observation_count bigint, {_HEALTH_SCHEMA}"
+    )
     key = (*SERVICE, "hour_start")
 
     max_delay: timedelta = MAX_DELIVERY_DELAY
@@ -109,9 +110,15 @@ class HourlyHealth(ObservationJob):
 
     def writers(self, feed: DataFrame) -> list[DataStreamWriter]:
         timely = timely_events(
-            busy(attributed(feed)), "observation_id", "observed_at", self.arrival, self.max_delay, self.disorder
+            busy(attributed(feed)),
+            "observation_id",
+            "observed_at",
+            self.arrival,
+            self.max_delay,
+            self.disorder,
         )
-        hours = assess_health(timely, *SERVICE, F.window(EVENT_TIME, "1 hour"), limits=self.limits)
+        hour = F.window(EVENT_TIME, "1 hour")
+        hours = assess(timely, *SERVICE, hour, figures=health_means(), limits=self.limits)
         return [
             commit_batches(hours.withColumn("hour_start", wall_clock("window.start")), self.table),
             commit_batches(feed.where(is_late(self.max_delay)), self.late_rows),
@@ -154,20 +161,32 @@ class IncidentSessions(ObservationJob):
 
     def writers(self, feed: DataFrame) -> list[DataStreamWriter]:
         timely = busy(attributed(feed)).where(~is_late(self.max_delay))
-        return [commit_batches(self.each_once(find_anomalies(timely, self.limits)), self.table, self._extend)]
+        return [
+            commit_batches(
+                self.each_once(find_anomalies(timely, self.limits)), self.table, self._extend
+            )
+        ]
 
     def result(self) -> DataFrame:
         return self.table.read().where("NOT absorbed").drop("absorbed")
 
     def _extend(self, anomalies: DataFrame, _batch_id: int) -> DataFrame:
-        """An incident's ``last_seen_at`` only grows, so old ones can be skipped before merging loads."""
-        by_period = anomalies.groupBy(*SERVICE, period_number("observed_at", INCIDENT_GAP).alias("period"))
+        """``last_seen_at`` only grows, so old incidents can be skipped before merging loads."""
+        by_period = anomalies.groupBy(
+            *SERVICE, period_number("observed_at", INCIDENT_GAP).alias("period")
+        )
         pieces = checkpoint(by_period.agg(*incident_piece(F.lit(True))))
         reach = pieces.agg(F.min("started_at") - F.lit(INCIDENT_GAP)).scalar()
-        stored = self.table.newest(self.table.history().where(F.col("last_seen_at") >= reach)).where("NOT absorbed")
-        stored_starts = F.collect_list(F.when(F.isnotnull("absorbed"), F.col("started_at"))).alias("stored_starts")
+        stored = self.table.newest(
+            self.table.history().where(F.col("last_seen_at") >= reach)
+        ).where("NOT absorbed")
+        stored_starts = F.collect_list(
+            F.when(F.isnotnull("absorbed"), F.col("started_at"))
+        ).alias("stored_starts")
         return (
-            merge_incident_pieces(pieces.unionByName(stored, allowMissingColumns=True), stored_starts)
+            merge_incident_pieces(
+                pieces.unionByName(stored, allowMissingColumns=True), stored_starts
+            )
             .withColumn("start", F.explode(F.array_union("stored_starts", F.array("started_at"))))
             .withColumn("absorbed", F.col("start") != F.col("started_at"))
             .withColumn("started_at", F.col("start"))
@@ -194,23 +213,38 @@ class DriftWatch(ObservationJob):
     @cached_property
     def baseline(self) -> StoredTable:
         """Each service's mean latency before ``baseline_end``."""
-        return StoredTable(self.spark, self.path("baseline"), "service_id bigint, baseline_latency_ms double")
+        return StoredTable(
+            self.spark, self.path("baseline"), "service_id bigint, baseline_latency_ms double"
+        )
 
     def store_baseline(self, observations: DataFrame) -> None:
-        """Store the baseline, unless there is one: a resumed job must keep comparing with the same."""
-        past = each_once(self._measured(observations).where(F.col("observed_at") < time_literal(self.baseline_end)))
-        self.baseline.commit(past.groupBy(*SERVICE).agg(F.avg("avg_latency_ms").alias("baseline_latency_ms")), 0)
+        """Store the baseline, unless there is one: a resumed job must keep the same."""
+        past = each_once(
+            self._measured(observations).where(
+                F.col("observed_at") < time_literal(self.baseline_end)
+            )
+        )
+        self.baseline.commit(
+            past.groupBy(*SERVICE).agg(F.avg("avg_latency_ms").alias("baseline_latency_ms")), 0
+        )
 
     def writers(self, feed: DataFrame) -> list[DataStreamWriter]:
         if not self.baseline.loads():
             raise RuntimeError("call store_baseline before starting the drift watch")
-        current = self._measured(feed).where(F.col("observed_at") >= time_literal(self.baseline_end))
+        current = self._measured(feed).where(
+            F.col("observed_at") >= time_literal(self.baseline_end)
+        )
         days = (
             self.each_once(current)
             .groupBy(*SERVICE, date_of("observed_at").alias("observed_on"))
-            .agg(F.count("*").alias("observation_count"), F.avg("avg_latency_ms").alias("current_latency_ms"))
+            .agg(
+                F.count("*").alias("observation_count"),
+                F.avg("avg_latency_ms").alias("current_latency_ms"),
+            )
             .join(self.baseline.read(), "service_id", "left")
-            .withColumn("drifted", drifted("baseline_latency_ms", "current_latency_ms", self.tolerance))
+            .withColumn(
+                "drifted", drifted("baseline_latency_ms", "current_latency_ms", self.tolerance)
+            )
         )
         return [commit_batches(days, self.table)]
 
@@ -219,28 +253,38 @@ class DriftWatch(ObservationJob):
         return with_signals(busy(attributed(observations)).where(F.isnotnull("total_latency_ms")))
 
 
-def stream_file_assessments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_file_assessments(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Assess each metric export once, as it is delivered."""
     return FileAssessments(spark, output_folder(spark, output)).replay(data_dir)
 
 
-def stream_service_assessment(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_service_assessment(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep every service's overall state current while its observations stream in."""
     return ServiceAssessments(spark, output_folder(spark, output)).replay(data_dir)
 
 
-def stream_hourly_health(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_hourly_health(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Assess each service hour by hour, and set observations over two hours late aside."""
     return HourlyHealth(spark, output_folder(spark, output)).replay(data_dir)
 
 
-def stream_anomaly_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_anomaly_alerts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Alert the owning team exactly once about each anomalous observation."""
     services = read_table(spark, data_dir, "services")
     return AnomalyAlerts(spark, output_folder(spark, output), services=services).replay(data_dir)
 
 
-def stream_incident_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_incident_sessions(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Group anomalies into incidents that end after a quiet hour."""
     return IncidentSessions(spark, output_folder(spark, output)).replay(data_dir)
 

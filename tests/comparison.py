@@ -25,7 +25,9 @@ def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
             path = Path(table_path(data_dir, table))
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}', can_have_nan = true)")
+                database.execute(
+                    f"CREATE VIEW {table} AS FROM read_parquet('{files}', can_have_nan = true)"
+                )
         result = database.sql(sql)
         return result.columns, result.fetchall()
 

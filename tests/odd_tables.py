@@ -24,7 +24,9 @@ _ARROW_TYPES = {
     "double": pa.float64(),
     "string": pa.string(),
     "timestamp_ntz": pa.timestamp("us"),
-    "array<struct<metric:string,amount:double>>": pa.list_(pa.struct({"metric": pa.string(), "amount": pa.float64()})),
+    "array<struct<metric:string,amount:double>>": pa.list_(
+        pa.struct({"metric": pa.string(), "amount": pa.float64()})
+    ),
 }
 
 _BAD_DATES = [
@@ -41,14 +43,19 @@ _BAD_DATES = [
     "05/03/2024 10:00",
 ]
 
-_VISIT_HEADER = "Visit Date,Total Wait Time (min),Patient Satisfaction,Nurse-to-Patient Ratio,Patient Outcome,Notes"
+_VISIT_HEADER = (
+    "Visit Date,Total Wait Time (min),Patient Satisfaction,Nurse-to-Patient Ratio,"
+    "Patient Outcome,Notes"
+)
 
 
 def write_tables(folder: Path, tables: Mapping[str, Iterable[Mapping]]) -> str:
     """Write all input tables. Tables that are not given are empty, and omitted values null."""
     for name, columns in SCHEMAS.items():
         schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in columns.items()})
-        pq.write_table(pa.Table.from_pylist(list(tables.get(name, ())), schema), table_path(str(folder), name))
+        pq.write_table(
+            pa.Table.from_pylist(list(tables.get(name, ())), schema), table_path(str(folder), name)
+        )
     return str(folder)
 
 
@@ -56,14 +63,29 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
     chance = random.Random(seed)
     rows = {
         "ed_visits": _resent(chance, [_visit(chance, number) for number in range(1200)]),
-        "visit_corrections": _resent(chance, [_correction(chance, number) for number in range(120)]),
+        "visit_corrections": _resent(
+            chance, [_correction(chance, number) for number in range(120)]
+        ),
         "visit_files": _files(_visit_exports(chance)),
-        "hospitals": [(1, "A", "North", 9), (2, "A", "Öst", None), (3, "B", None, 5), (8, "C", "north", 1)],
+        "hospitals": [
+            (1, "A", "North", 9),
+            (2, "A", "Öst", None),
+            (3, "B", None, 5),
+            (8, "C", "north", 1),
+        ],
         "system_metrics": _resent(chance, [_observation(chance, number) for number in range(1200)]),
         "metric_files": _files(_metric_exports(chance)),
-        "services": [(1, "api", "core"), (2, "api", None), (3, "mail", "core"), (8, "idle", "edge")],
+        "services": [
+            (1, "api", "core"),
+            (2, "api", None),
+            (3, "mail", "core"),
+            (8, "idle", "edge"),
+        ],
         "service_limits": [_limit(chance, number) for number in range(25)],
-        "deployments": [(number, chance.randint(1, 6), _or_null(chance, _time(chance)), "1.0") for number in range(30)],
+        "deployments": [
+            (number, chance.randint(1, 6), _or_null(chance, _time(chance)), "1.0")
+            for number in range(30)
+        ],
         "site_readings": _resent(chance, [_reading(chance, number) for number in range(200)]),
         "signal_rules": [
             (1, "grid", "load", "demand", "generation", "above", 1.0),
@@ -76,7 +98,9 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
         ],
         "events": [_event(chance) for _ in range(400)],
     }
-    return {name: [dict(zip(SCHEMAS[name], row, strict=True)) for row in rows[name]] for name in rows}
+    return {
+        name: [dict(zip(SCHEMAS[name], row, strict=True)) for row in rows[name]] for name in rows
+    }
 
 
 def _or_null(chance: random.Random, value: object, share: float = 0.06) -> object:
@@ -117,15 +141,21 @@ def _visit(chance: random.Random, number: int) -> tuple:
     time = _time(chance)
     date, *measures = _visit_values(chance, time)
     delay = timedelta(hours=chance.choices([1, 7, 24, 25, 300, -200], [50, 30, 10, 4, 4, 2])[0])
-    patient, triage = _or_null(chance, chance.randrange(300)), _or_null(chance, chance.randint(0, 6))
+    patient, triage = (
+        _or_null(chance, chance.randrange(300)), _or_null(chance, chance.randint(0, 6))
+    )
     note = chance.choice([None, 'said "later",\nleft'])
     return number, _sender(chance), patient, date, triage, *measures, note, time + delay
 
 
 def _correction(chance: random.Random, number: int) -> tuple:
     kind = chance.choice(["amend", "amend", "void", "VOID"])
-    values = (None,) * 6 if kind == "void" else (_sender(chance), *_visit_values(chance, _time(chance)))
-    return number, chance.randrange(1150, 1220), kind, datetime(2024, 4, chance.randint(1, 4)), *values
+    values = (
+        (None,) * 6 if kind == "void" else (_sender(chance), *_visit_values(chance, _time(chance)))
+    )
+    return (
+        number, chance.randrange(1150, 1220), kind, datetime(2024, 4, chance.randint(1, 4)), *values
+    )
 
 
 def _observation(chance: random.Random, number: int) -> tuple:
@@ -133,7 +163,9 @@ def _observation(chance: random.Random, number: int) -> tuple:
     requests = chance.choices([100, 200, 50, 0, -7, HUGE], [60, 20, 10, 5, 2, 0.5])[0]
     errors = chance.choice([0, 0, 1, 2, 3, 5, 5, 7, 11, -1, 300])
     latency = chance.choices([chance.randint(1500, 4500), 4000, 0, -20, 10**7], [85, 8, 3, 2, 2])[0]
-    delay = timedelta(minutes=chance.choices([1, 70, 120, 121, 5000, -9000], [60, 20, 8, 4, 6, 2])[0])
+    delay = timedelta(
+        minutes=chance.choices([1, 70, 120, 121, 5000, -9000], [60, 20, 8, 4, 6, 2])[0]
+    )
     instance = chance.choice(["web-1", "web-1", "WEB-1", f"web-{number}"])
     values = (instance, time, chance.choice([60, 60, 60, 120, 0]), requests, errors, latency)
     return number, _sender(chance), *(_or_null(chance, value) for value in values), time + delay
@@ -150,34 +182,53 @@ def _reading(chance: random.Random, number: int) -> tuple:
         _or_null(
             chance,
             {
-                "metric": chance.choice(["demand", "generation", "demand", "generation", "DEMAND", None]),
+                "metric": chance.choice(
+                    ["demand", "generation", "demand", "generation", "DEMAND", None]
+                ),
                 "amount": chance.choice([1.0, 2.0, 3.5, 7.0, 0.0, -1.0, None, math.nan, math.inf]),
             },
         )
         for _ in range(chance.randrange(6))
     ]
     kind = chance.choice(["grid", "grid", "factory", "Grid", None])
-    return number, chance.randrange(12), kind, _or_null(chance, _time(chance)), _or_null(chance, entries)
+    return (
+        number,
+        chance.randrange(12),
+        kind,
+        _or_null(chance, _time(chance)),
+        _or_null(chance, entries),
+    )
 
 
 def _event(chance: random.Random) -> tuple:
     value = chance.choice([0.5, 59.9, 60.0, 130.2, -0.5, 2e9, math.nan, math.inf])
-    values = (_time(chance), chance.randrange(20), chance.choice(["view", "view", "error", "Error"]), value)
+    values = (
+        _time(chance),
+        chance.randrange(20),
+        chance.choice(["view", "view", "error", "Error"]),
+        value,
+    )
     return chance.randrange(300), *(_or_null(chance, value) for value in values), None
 
 
 def _files(texts: list[str]) -> list[tuple]:
-    return [(number, number % 3 or None, f"{number}.csv", text) for number, text in enumerate(texts)]
+    return [
+        (number, number % 3 or None, f"{number}.csv", text) for number, text in enumerate(texts)
+    ]
 
 
 def _metric_exports(chance: random.Random) -> list[str]:
     header = "requests,errors,total_latency_ms"
-    body = "\n".join(f"{chance.randint(1, 300)},{chance.randrange(9)},{chance.randrange(9000)}" for _ in range(30))
+    body = "\n".join(
+        f"{chance.randint(1, 300)},{chance.randrange(9)},{chance.randrange(9000)}"
+        for _ in range(30)
+    )
     return [
         f"{header}\n{body}\n",
         f"\N{BYTE ORDER MARK}\r\n{header}\r\n\r\n100,5,4000\r\n,,\r\n7,,-3",
         'errors,total_latency_ms,by,requests\n"1","20","a,""b""\nc","10"\n1,2,,\n',
-        f'{header}\n1,2\n1,2,3,4\n{header}\n"1,000",1,1\n+1,1,1\n 1,1,1\n1e3,1,1\n1.0,1,1\n٣,1,1\n \n""\n',
+        f'{header}\n1,2\n1,2,3,4\n{header}\n"1,000",1,1\n',
+        f'{header}\n+1,1,1\n 1,1,1\n1e3,1,1\n1.0,1,1\n٣,1,1\n \n""\n',
         f'{header}\n9223372036854775807,-0,007\n9223372036854775808,1,1\n"1\n",1,1\n-,1,1\n',
         f"{header}\n1.5e-3,2.,3\n4,5,6E+2\n",
         f"{header},errors\n1,1,1,1\n",
@@ -196,8 +247,10 @@ def _visit_exports(chance: random.Random) -> list[str]:
 
     return [
         *("\n".join([_VISIT_HEADER, *(record() for _ in range(120))]) for _ in range(3)),
-        f"{_VISIT_HEADER},Notes\r\n2024-03-10 02:30:00,5,1,1,Admitted, first ,second\r\nx,y,1,1,,,\r\n",
-        f"{_VISIT_HEADER}\n01/02/2024 10:00,1,1,1,,\n01/13/2024 10:00,1,1,1,,\n2024-01-05,1,1,1,,\n",
+        f"{_VISIT_HEADER},Notes\r\n2024-03-10 02:30:00,5,1,1,Admitted, first ,second\r\n"
+        "x,y,1,1,,,\r\n",
+        f"{_VISIT_HEADER}\n01/02/2024 10:00,1,1,1,,\n01/13/2024 10:00,1,1,1,,\n"
+        "2024-01-05,1,1,1,,\n",
         f"{_VISIT_HEADER}\n01/02/2024 10:00,1,1,1,,\n2024-01-05T10:00:00,1,1,1\n,1,1,1,,\n",
         "Visit Date\n2024-03-10T02:30:00\n2024-02-30\n",
         "Visit Date,Visit Date\n2024-01-01,2024-01-01\n",

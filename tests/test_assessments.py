@@ -14,10 +14,13 @@ from signalwatch.plans.emergency.assessment import ed_assessment, hospital_asses
 from signalwatch.plans.emergency.scoring import rolling_signals
 from signalwatch.plans.emergency.status import hospital_kpi_board, kpi_snapshot
 from signalwatch.plans.services.assessment import system_assessment, system_assessment_extended
+from signalwatch.sources.csv_files import VISIT_COLUMNS
 from tests.odd_tables import LWBS
 
 START = datetime(2024, 1, 1)
-METRICS = "requests,errors,total_latency_ms\n100,5,4000\n100,6,1000\n100,0,4100\n100,,5000\n100,,1000\n"
+METRICS = (
+    "requests,errors,total_latency_ms\n100,5,4000\n100,6,1000\n100,0,4100\n100,,5000\n100,,1000\n"
+)
 
 
 def visits(waits, satisfaction=3, nurses=3, outcome="Discharged", hospital=1) -> list[dict]:
@@ -41,7 +44,11 @@ def visits(waits, satisfaction=3, nurses=3, outcome="Discharged", hospital=1) ->
 
 
 def read_report(folder: Path) -> list[dict]:
-    return [row for part in sorted(folder.glob("*.csv")) for row in csv.DictReader(part.read_text().splitlines())]
+    return [
+        row
+        for part in sorted(folder.glob("*.csv"))
+        for row in csv.DictReader(part.read_text().splitlines())
+    ]
 
 
 def test_system_assessment_averages_ratios_and_reports_its_counts(spark, tables, caplog):
@@ -49,11 +56,13 @@ def test_system_assessment_averages_ratios_and_reports_its_counts(spark, tables,
     with caplog.at_level(logging.INFO, "signalwatch"):
         (row,) = system_assessment_extended(spark, data).collect()
     assert tuple(row) == pytest.approx((100, 11 / 3, 0.11 / 3, 30.2, (20 + 100 / 6) / 2, "STABLE"))
-    assert "5 loaded, 1 skipped, 3 anomalous" in caplog.text
+    assert "loaded_records=5, skipped_records=1, anomalous_records=3" in caplog.text
 
 
 def test_an_idle_record_makes_the_system_degraded(spark, tables):
-    (row,) = system_assessment(spark, tables(metric_files=[{"file_id": 1, "file_text": f"{METRICS}0,0,0"}])).collect()
+    (row,) = system_assessment(
+        spark, tables(metric_files=[{"file_id": 1, "file_text": f"{METRICS}0,0,0"}])
+    ).collect()
     assert math.isnan(row.avg_error_rate)
     assert row.system_state == "DEGRADED"
 
@@ -69,23 +78,39 @@ def test_every_way_to_an_overall_state(spark, tables):
         ({"waits": [130] * 10 + [0], "nurses": [3] * 10 + [1]}, (1, "CRITICAL")),
         ({"waits": [138] * 9, "satisfaction": 2, "nurses": 2, "outcome": LWBS}, (None, "STABLE")),
     ]
-    data = tables(ed_visits=[row for number, (case, _) in enumerate(cases) for row in visits(**case, hospital=number)])
-    got = hospital_assessment(spark, data).orderBy("hospital_id").select("max_anomaly_count", "system_state")
+    data = tables(
+        ed_visits=[
+            row for number, (case, _) in enumerate(cases) for row in visits(**case, hospital=number)
+        ]
+    )
+    got = (
+        hospital_assessment(spark, data)
+        .orderBy("hospital_id")
+        .select("max_anomaly_count", "system_state")
+    )
     assert [tuple(row) for row in got.collect()] == [expected for _, expected in cases]
 
 
 def test_ed_assessment_is_written_and_reports_its_counts(spark, tables, output, caplog):
     with caplog.at_level(logging.INFO, "signalwatch"):
         ed_assessment(spark, tables(ed_visits=visits([121] * 12)), output)
-    assert [row["system_state"] for row in read_report(Path(output, "ed_assessment"))] == ["WARNING"]
-    assert "12 loaded, 3 anomalous" in caplog.text
+    assert (
+        [row["system_state"] for row in read_report(Path(output, "ed_assessment"))] == ["WARNING"]
+    )
+    assert "loaded_rows=12, anomalous_rows=3" in caplog.text
 
 
 def test_the_window_fills_at_ten_rows_and_slides_after_fifty(spark, tables):
-    rows = rolling_signals(spark, tables(ed_visits=visits(range(1, 61)))).orderBy("row_index").collect()
+    rows = (
+        rolling_signals(spark, tables(ed_visits=visits(range(1, 61))))
+        .orderBy("row_index")
+        .collect()
+    )
     edges = [rows[index] for index in (8, 9, 49, 59)]
     assert [row.rolling_avg_wait_time for row in edges] == [None, 5.5, 25.5, 35.5]
-    assert [row.rolling_std_wait_time for row in edges] == pytest.approx([None, 3.027650, 14.577380, 14.577380])
+    assert [row.rolling_std_wait_time for row in edges] == pytest.approx(
+        [None, 3.027650, 14.577380, 14.577380]
+    )
 
 
 def test_cards(spark, tables):
@@ -103,10 +128,17 @@ def test_the_latest_status_is_found_however_far_back_it_lies(spark, tables):
     rows = [
         row
         for hospital, silence in silences.items()
-        for row in visits(range(100 + silence), satisfaction=[3] * 100 + [None] * silence, hospital=hospital)
+        for row in visits(
+            range(100 + silence), satisfaction=[3] * 100 + [None] * silence, hospital=hospital
+        )
     ]
-    board = hospital_kpi_board(spark, tables(ed_visits=rows + visits(range(400), satisfaction=None, hospital=6)))
-    assert dict(board.select("hospital_id", "rolling_avg_wait_time").collect()) == {1: 74.5} | dict.fromkeys((2, 3, 4, 5), 114.5)
+    board = hospital_kpi_board(
+        spark, tables(ed_visits=rows + visits(range(400), satisfaction=None, hospital=6))
+    )
+    assert (
+        dict(board.select("hospital_id", "rolling_avg_wait_time").collect())
+        == {1: 74.5} | dict.fromkeys((2, 3, 4, 5), 114.5)
+    )
     longest = [row for row in rows if row["hospital_id"] == 5]
     assert kpi_snapshot(spark, tables(ed_visits=longest)).first().value_text == "114.5 min"
 
@@ -119,8 +151,14 @@ def test_timeline_labels(spark, tables, scored, labels):
 
 def test_a_critical_visit_opens_both_tiers_and_the_last_visit_none(spark, tables):
     data = tables(ed_visits=visits([1] * 13, satisfaction=[3] * 8 + [2, 2, 1, 0, 0]))
-    spans = dashboard.tiered_alert_spans(spark, data).select("row_index", "tier", "rolling_avg_satisfaction")
-    assert sorted(spans.collect()) == [(1, "warning", 2.64), (2, "critical", 2.42), (2, "warning", 2.42)]
+    spans = dashboard.tiered_alert_spans(spark, data).select(
+        "row_index", "tier", "rolling_avg_satisfaction"
+    )
+    assert sorted(spans.collect()) == [
+        (1, "warning", 2.64),
+        (2, "critical", 2.42),
+        (2, "warning", 2.42),
+    ]
 
 
 def test_the_monitoring_table_is_in_time_order_across_its_files(spark, sample_dir, output):
@@ -136,7 +174,10 @@ def test_one_hospital_can_be_read_alone_and_a_rerun_drops_old_ones(spark, tables
     data = tables(ed_visits=visits([1] * 11, hospital=2) + visits([1] * 15, hospital=3))
     dashboard.hospital_rolling_monitoring(spark, data, output)
     folders = Path(output, "hospital_rolling_monitoring").glob("hospital_id=*")
-    assert {folder.name: spark.read.parquet(str(folder)).count() for folder in folders} == {"hospital_id=2": 2, "hospital_id=3": 6}
+    assert {folder.name: spark.read.parquet(str(folder)).count() for folder in folders} == {
+        "hospital_id=2": 2,
+        "hospital_id=3": 6,
+    }
 
 
 @pytest.mark.usefixtures("spark")
@@ -145,18 +186,35 @@ class TestCommandLine:
     def test_assess_services(self, tmp_path, output, reader):
         source = tmp_path / "metrics.csv"
         source.write_text(METRICS)
-        main(["assess-services", str(source), output, "--reader", reader, "--max-avg-latency-ms", "30"])
+        main(
+            [
+                "assess-services",
+                str(source),
+                output,
+                "--reader",
+                reader,
+                "--max-avg-latency-ms",
+                "30",
+            ]
+        )
         (row,) = read_report(Path(output, "system_assessment"))
         assert (row["avg_latency_ms"], row["system_state"]) == ("30.2", "DEGRADED")
 
     def test_monitor_visits_breaks_ties_by_file_and_line(self, tmp_path, output, reader):
-        header = "Visit Date,Patient Outcome,Total Wait Time (min),Patient Satisfaction,Nurse-to-Patient Ratio"
+        header = ",".join(column.title for column in VISIT_COLUMNS if column.required)
         for name, waits in {"a.csv": [100, 200], "b.csv": [300, 0]}.items():
-            (tmp_path / name).write_text("\n".join([header, *(f"31/01/2024,Admitted,{wait},3,3" for wait in waits)]))
-        options = ["--reader", reader, "--date-layout", "dd/MM/yyyy", "--window-size", "2", "--min-values", "1"]
+            records = [f"31/01/2024 08:00,Admitted,{wait},3,3" for wait in waits]
+            (tmp_path / name).write_text("\n".join([header, *records]))
+        dates = "--infer-date-layout" if reader == "per-file" else "--date-layout=dd/MM/yyyy HH:mm"
+        options = [f"--reader={reader}", dates, "--window-size=2", "--min-values=1"]
         main(["monitor-visits", str(tmp_path / "*.csv"), output, *options])
         reports = {folder.name: read_report(folder) for folder in Path(output).iterdir()}
-        assert [row["rolling_avg_wait_time"] for row in reports["rolling_monitoring"]] == ["100.0", "150.0", "250.0", "150.0"]
+        assert [row["rolling_avg_wait_time"] for row in reports["rolling_monitoring"]] == [
+            "100.0",
+            "150.0",
+            "250.0",
+            "150.0",
+        ]
         assert {name: len(rows) for name, rows in reports.items()} == {
             "ed_assessment": 1,
             "rolling_monitoring": 4,

@@ -35,15 +35,34 @@ def test_records_and_fields_survive_any_quoting(spark):
     chance = random.Random(0)
 
     def field() -> str:
-        return "".join(chance.choices(["a", "痛", "😀", " ", ",", '"', "\n", "\r\n", "\\"], k=chance.randrange(5)))
-
-    contents = [[[field() for _ in range(chance.randint(1, 4))] for _ in range(8)] for _ in range(100)]
+        return "".join(
+            chance.choices(
+                ["a", "痛", "😀", " ", ",", '"', "\n", "\r\n", "\\"], k=chance.randrange(5)
+            )
+        )
+
+    contents = [
+        [[field() for _ in range(chance.randint(1, 4))] for _ in range(8)] for _ in range(100)
+    ]
     files = [
-        (number, as_csv(records, quoting=chance.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]), lineterminator=chance.choice(["\n", "\r\n", "\n\n"])))
+        (
+            number,
+            as_csv(
+                records,
+                quoting=chance.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]),
+                lineterminator=chance.choice(["\n", "\r\n", "\n\n"]),
+            ),
+        )
+        for number, records in enumerate(contents)
+    ]
+    got = explode_records(with_header(spark.createDataFrame(files, FILES))).select(
+        "file_id", "record_no", "fields"
+    )
+    expected = [
+        (number, *record)
         for number, records in enumerate(contents)
+        for record in enumerate(records)
     ]
-    got = explode_records(with_header(spark.createDataFrame(files, FILES))).select("file_id", "record_no", "fields")
-    expected = [(number, *record) for number, records in enumerate(contents) for record in enumerate(records)]
     assert_same_rows(got.collect(), expected)
 
 
@@ -57,15 +76,36 @@ def test_a_very_long_quoted_field_is_read_whole(spark):
 @pytest.mark.parametrize("reader", ["per-file", "single-line", "multi-line"])
 def test_all_readers_reject_the_same_records(spark, tmp_path, reader):
     # Deliberately corrupted records, made up for the test.
-    lines = ["errors,by,total_latency_ms,requests", '1,"a,b",20,"10"', "", ",,,", "1,2", "1,2,3,4,5", "1,,2, 3", "x,,1,1"]
+    lines = [
+        "errors,by,total_latency_ms,requests",
+        '1,"a,b",20,"10"',
+        "",
+        ",,,",
+        "1,2",
+        "1,2,3,4,5",
+        "1,,2, 3",
+        "x,,1,1",
+    ]
     (tmp_path / "metrics.csv").write_text("\N{BYTE ORDER MARK}" + "\r\n".join(lines))
     if reader == "per-file":
         records = parse_records(read_csv_files(spark, str(tmp_path)), METRIC_COLUMNS)
     else:
-        records = scan_records(spark, str(tmp_path), METRIC_COLUMNS, multi_line=reader == "multi-line")
+        records = scan_records(
+            spark, str(tmp_path), METRIC_COLUMNS, multi_line=reader == "multi-line"
+        )
     rows = records.orderBy("record_no").collect()
-    assert [row.reject_reason for row in rows] == [None, None, "field_count", "field_count", "bad_number", "bad_number"]
-    assert [(row.requests, row.errors, row.total_latency_ms) for row in rows[:2]] == [(10, 1, 20), (None, None, None)]
+    assert [row.reject_reason for row in rows] == [
+        None,
+        None,
+        "field_count",
+        "field_count",
+        "bad_number",
+        "bad_number",
+    ]
+    assert [(row.requests, row.errors, row.total_latency_ms) for row in rows[:2]] == [
+        (10, 1, 20),
+        (None, None, None),
+    ]
 
 
 def test_a_file_that_is_split_among_tasks_keeps_its_order(spark, tmp_path):
@@ -104,4 +144,8 @@ def test_a_summary_is_one_file_that_replaces_only_its_predecessor(spark, output)
 
 def test_inferred_whole_numbers_are_64_bit(spark, tmp_path):
     (tmp_path / "any.csv").write_text("wait (min.),rate,name\n1,0.5,a\n")
-    assert read_csv(spark, str(tmp_path)).dtypes == [("wait (min.)", "bigint"), ("rate", "double"), ("name", "string")]
+    assert read_csv(spark, str(tmp_path)).dtypes == [
+        ("wait (min.)", "bigint"),
+        ("rate", "double"),
+        ("name", "string"),
+    ]

@@ -28,11 +28,16 @@ def test_ratio_follows_floating_point_at_zero(apply):
 
 
 def test_guarded_ratio_needs_a_positive_denominator(apply):
-    assert apply(signals.guarded_ratio("a", "b"), "long", [6, 6, 6], [4, 0, -1]) == [1.5, None, None]
+    assert (
+        apply(signals.guarded_ratio("a", "b"), "long", [6, 6, 6], [4, 0, -1]) == [1.5, None, None]
+    )
 
 
 def test_flags_are_exact_and_keep_nulls(apply):
-    assert apply(signals.category_flag("a", "Left"), "string", ["Left", "left", "Left ", None]) == [1, 0, 0, None]
+    assert (
+        apply(signals.category_flag("a", "Left"), "string", ["Left", "left", "Left ", None])
+        == [1, 0, 0, None]
+    )
     assert apply(signals.threshold_flag("a", 180), "long", [180, 181, None]) == [0, 1, None]
 
 
@@ -43,7 +48,10 @@ def test_bins_round_down_also_below_zero_and_beyond_doubles(apply):
 
 
 def test_rounding_is_half_even_on_the_scaled_double(apply):
-    assert apply(signals.round_half_even("a"), "double", [2.125, 2.375, 1.225, None]) == [2.12, 2.38, 1.23, None]
+    assert (
+        apply(signals.round_half_even("a"), "double", [2.125, 2.375, 1.225, None])
+        == [2.12, 2.38, 1.23, None]
+    )
 
 
 def test_nan_is_present_but_not_finite(apply):
@@ -54,8 +62,20 @@ def test_nan_is_present_but_not_finite(apply):
 
 def test_rules_are_strict_and_nan_is_above_everything(apply):
     values = [2.9, 3.0, 3.1, math.nan, None]
-    assert apply(Rule("r", "a", "above", 3).breached(), "double", values) == [False, False, True, True, None]
-    assert apply(Rule("r", "a", "below", 3).breached(), "double", values) == [True, False, False, False, None]
+    assert apply(Rule("r", "a", "above", 3).breached(), "double", values) == [
+        False,
+        False,
+        True,
+        True,
+        None,
+    ]
+    assert apply(Rule("r", "a", "below", 3).breached(), "double", values) == [
+        True,
+        False,
+        False,
+        False,
+        None,
+    ]
 
 
 def test_a_rule_refuses_an_unknown_direction():
@@ -67,45 +87,90 @@ def test_a_null_signal_hides_the_count_but_not_another_breach(apply):
     both = (Rule("first", "a", "above", 0), Rule("second", "b", "above", 0))
     columns = ([1, 0, None, None], [1, 0, 1, 0])
     assert apply(rules.any_breached(both), "long", *columns) == [True, False, True, None]
-    assert apply(rules.breach_count(rule.breached() for rule in both), "long", *columns) == [2, 0, None, None]
-    assert apply(rules.breach_reasons(both), "long", *columns) == [["first", "second"], [], ["second"], []]
+    assert (
+        apply(rules.breach_count(rule.breached() for rule in both), "long", *columns)
+        == [2, 0, None, None]
+    )
+    assert apply(rules.breach_reasons(both), "long", *columns) == [
+        ["first", "second"],
+        [],
+        ["second"],
+        [],
+    ]
 
 
 def test_drift_is_relative_to_the_size_of_the_baseline(apply):
-    got = apply(rules.drifted("a", "b", 0.25), "double", [8.0, 8.0, -8.0, 0.0, None], [10.0, 5.9, -9.0, 0.0, 1.0])
+    got = apply(
+        rules.drifted("a", "b", 0.25),
+        "double",
+        [8.0, 8.0, -8.0, 0.0, None],
+        [10.0, 5.9, -9.0, 0.0, 1.0],
+    )
     assert got == [False, True, False, False, None]
 
 
 def test_states_levels_and_colours_of_each_count(apply):
     counts = [None, 0, 1, 2, 3, 4]
     state = states.severity_state("a")
-    assert apply(state, "long", counts) == ["STABLE", "STABLE", "WARNING", "WARNING", "CRITICAL", "CRITICAL"]
+    assert apply(state, "long", counts) == [
+        "STABLE",
+        "STABLE",
+        "WARNING",
+        "WARNING",
+        "CRITICAL",
+        "CRITICAL",
+    ]
     assert apply(states.capped_severity("a"), "long", counts) == [None, 0, 1, 2, 3, 3]
-    assert apply(states.severity_colour("a"), "long", counts) == ["green", "green", "gold", "orange", "red", "red"]
+    assert apply(states.severity_colour("a"), "long", counts) == [
+        "green",
+        "green",
+        "gold",
+        "orange",
+        "red",
+        "red",
+    ]
     assert apply(states.state_colour(state), "long", [0, 2, 3]) == ["green", "orange", "red"]
 
 
 def test_bands_include_their_limits(apply):
     expected = ["green", "orange", "orange", "red"]
-    assert apply(states.ceiling_colour("a", 120.0), "double", [119.99, 120.0, 137.99, 138.0]) == expected
+    assert (
+        apply(states.ceiling_colour("a", 120.0), "double", [119.99, 120.0, 137.99, 138.0])
+        == expected
+    )
     assert apply(states.floor_colour("a", 2.8), "double", [2.81, 2.8, 2.53, 2.52]) == expected
 
 
 def test_card_text_rounds_like_python(apply):
     values = [hundredths / 100 for hundredths in range(-300, 3000)] + [81.25, 1234567.75]
-    assert apply(states.number_text("a", 1, "min"), "double", values) == [f"{value:.1f} min" for value in values]
+    assert apply(states.number_text("a", 1, "min"), "double", values) == [
+        f"{value:.1f} min" for value in values
+    ]
 
 
 def test_only_exact_and_real_times_are_parsed(apply):
     bad = ["2024-02-30 10:00:00", "2024-01-02 24:00:00", "2024-01-02 03:04:60", "2024-1-2 03:04:05"]
-    bad += [" 2024-01-02 03:04:05", "2024-01-02 03:04:05\n", "2024-01-02 03:04:5Z", "2024-01-02", "", None]
+    bad += [
+        " 2024-01-02 03:04:05",
+        "2024-01-02 03:04:05\n",
+        "2024-01-02 03:04:5Z",
+        "2024-01-02",
+        "",
+        None,
+    ]
     assert apply(times.parse_time("a"), "string", bad) == [None] * len(bad)
-    assert apply(times.parse_time("a"), "string", ["2024-02-29 03:04:05"]) == [datetime(2024, 2, 29, 3, 4, 5)]
+    assert apply(times.parse_time("a"), "string", ["2024-02-29 03:04:05"]) == [
+        datetime(2024, 2, 29, 3, 4, 5)
+    ]
 
 
 def test_other_layouts(apply):
     texts = ["13.01.2024 10:30", "01.13.2024 10:30", "13x01x2024 10:30"]
-    assert apply(times.parse_time("a", "dd.MM.yyyy HH:mm"), "string", texts) == [datetime(2024, 1, 13, 10, 30), None, None]
+    assert apply(times.parse_time("a", "dd.MM.yyyy HH:mm"), "string", texts) == [
+        datetime(2024, 1, 13, 10, 30),
+        None,
+        None,
+    ]
     with pytest.raises(ValueError, match="layout"):
         times.parse_time("a", "d/M/yy")
 
@@ -121,4 +186,10 @@ def test_times_ignore_the_hour_that_the_session_zone_skips(apply):
         times.from_epoch_seconds(times.period_number("a", timedelta(hours=2)) * 7200),
     )
     (got,) = apply(expressions, "timestamp_ntz", skipped)
-    assert tuple(got) == (datetime(2024, 3, 10, 2), date(2024, 3, 4), "2024-03-10", 9000.25, datetime(2024, 3, 10, 2))
+    assert tuple(got) == (
+        datetime(2024, 3, 10, 2),
+        date(2024, 3, 4),
+        "2024-03-10",
+        9000.25,
+        datetime(2024, 3, 10, 2),
+    )

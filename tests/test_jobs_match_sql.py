@@ -28,7 +28,9 @@ def check(spark, name: str, data_dir: str) -> None:
 def outcomes(request, spark) -> dict[str, Future]:
     """Checks the class's selected jobs on its ``tables``, with series cut at its ``block_rows``."""
     data_dir = request.getfixturevalue(request.cls.tables)
-    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    names = [
+        item.callspec.params["name"] for item in request.session.items if item.cls is request.cls
+    ]
     if request.cls.block_rows:
         spark.conf.set(BLOCK_ROWS_SETTING, request.cls.block_rows)
     with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:

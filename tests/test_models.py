@@ -15,7 +15,7 @@ from signalwatch.plans.services import sql as service_sql
 from signalwatch.plans.services.baselines import learned_latency_limits
 from signalwatch.plans.services.incidents import operational_advice
 from tests.comparison import assert_same_rows, run_sql
-from tests.odd_tables import odd_tables
+from tests.odd_tables import LWBS, odd_tables
 
 
 def query(sql: str, data_dir: str) -> pd.DataFrame:
@@ -30,7 +30,10 @@ def squared_error(predicted, actual) -> float:
 def test_walkout_risk_beats_the_training_rate_and_is_saved(spark, sample_dir, output):
     scores = models.lwbs_risk_model(spark, sample_dir, output)
     held_out = scores.toPandas()
-    cases = query(f"SELECT visit_id, lwbs, visit_datetime < '2024-03-04' AS past FROM {visit_sql.VISITS} WHERE wait BETWEEN 0 AND 1440", sample_dir).dropna()
+    usable = f"""
+        SELECT visit_id, lwbs, visit_datetime < '2024-03-04' AS past
+        FROM {visit_sql.VISITS} WHERE wait BETWEEN 0 AND 1440"""
+    cases = query(usable, sample_dir).dropna()
     past = cases.past.astype(bool)
     assert sorted(held_out.visit_id) == sorted(cases.visit_id[~past])
 
@@ -50,14 +53,30 @@ def test_walkout_risk_without_any_walkout_or_without_any_training(spark, tables)
     assert risks.between(0, 0.001, inclusive="neither").all()
 
     later = [row for row in rows if (row["visit_date"] or "") >= "2024-03-04"]
-    assert {row.lwbs_probability for row in models.lwbs_risk_model(spark, tables(ed_visits=later)).collect()} == {None}
+    untrained = models.lwbs_risk_model(spark, tables(ed_visits=later))
+    assert {row.lwbs_probability for row in untrained.collect()} == {None}
+
+
+def test_walkout_risk_learns_a_planted_rule_from_odd_visits(spark, tables):
+    rows = [
+        row | {"patient_outcome": LWBS if (row[WAIT] or 0) > 200 else "Admitted"}
+        for row in odd_tables()["ed_visits"]
+    ]
+    held_out = models.lwbs_risk_model(spark, tables(ed_visits=rows)).toPandas()
+    assert ((held_out.lwbs_probability > 0.5) == held_out.lwbs_flag).mean() > 0.97
+    assert held_out.lwbs_probability.between(0, 1, inclusive="neither").all()
 
 
 def test_demand_forecast_beats_the_flat_mean(spark, sample_dir):
     forecast = models.visit_demand_forecast(spark, sample_dir).toPandas()
-    visits = query(f"SELECT hospital_id, date_trunc('hour', visit_datetime) AS hour_start FROM {visit_sql.ATTRIBUTED}", sample_dir)
+    arrivals = f"""
+        SELECT hospital_id, date_trunc('hour', visit_datetime) AS hour_start
+        FROM {visit_sql.ATTRIBUTED}"""
+    visits = query(arrivals, sample_dir)
     flat = visits[visits.hour_start < "2024-03-25"].hospital_id.value_counts() / (84 * 24)
-    actual = visits.value_counts().reindex(pd.MultiIndex.from_frame(forecast[list(visits)]), fill_value=0)
+    actual = visits.value_counts().reindex(
+        pd.MultiIndex.from_frame(forecast[list(visits)]), fill_value=0
+    )
     assert forecast.hospital_id.value_counts().to_dict() == dict.fromkeys(flat.index, 168)
     assert forecast.actual_visits.tolist() == actual.tolist()
     baseline = squared_error(forecast.hospital_id.map(flat), forecast.actual_visits)
@@ -67,14 +86,21 @@ def test_demand_forecast_beats_the_flat_mean(spark, sample_dir):
 def test_demand_forecast_ignores_the_week_that_it_forecasts(spark, odd_dir):
     visits = read_visits(spark, odd_dir)
     informed = models.forecast_demand(visits).drop("actual_visits").collect()
-    blind = models.forecast_demand(visits.where("visit_date < '2024-03-25'")).drop("actual_visits").collect()
+    blind = (
+        models.forecast_demand(visits.where("visit_date < '2024-03-25'"))
+        .drop("actual_visits")
+        .collect()
+    )
     assert_same_rows(informed, blind)
     assert all(0 <= row.forecast_visits < 100 for row in informed)
 
 
 def test_early_warning_beats_the_training_share(spark, sample_dir):
     warnings = models.long_wait_early_warning(spark, sample_dir).toPandas()
-    days = query(f"SELECT hospital_id, visit_datetime::DATE AS visit_day, avg(wait) > 120 AS over_limit FROM {visit_sql.ATTRIBUTED} WHERE wait IS NOT NULL GROUP BY ALL", sample_dir)
+    outcomes = f"""
+        SELECT hospital_id, visit_datetime::DATE AS visit_day, avg(wait) > 120 AS over_limit
+        FROM {visit_sql.ATTRIBUTED} WHERE wait IS NOT NULL GROUP BY ALL"""
+    days = query(outcomes, sample_dir)
     past = days.visit_day < date(2024, 3, 4)
     assert_same_rows(warnings[list(days)].to_numpy(), days[~past].to_numpy())
     baseline = squared_error(days.over_limit[past].mean(), warnings.over_limit)
@@ -85,7 +111,10 @@ def test_early_warning_knows_nothing_of_the_day_itself(spark, odd_dir):
     visits = read_visits(spark, odd_dir)
     slower = visits.withColumn(WAIT, F.col(WAIT) + F.expr("if(visit_date >= '2024-03-18', 500, 0)"))
     usual, changed = (
-        models.warn_of_long_waits(rows).where("visit_day <= '2024-03-18'").drop("over_limit").collect()
+        models.warn_of_long_waits(rows)
+        .where("visit_day <= '2024-03-18'")
+        .drop("over_limit")
+        .collect()
         for rows in (visits, slower)
     )
     assert_same_rows(changed, usual)
@@ -104,68 +133,124 @@ def test_regimes_are_tight_settled_and_ordered_by_wait(spark, sample_dir):
     assert distances[np.arange(len(days)), days.regime].sum() <= 0.55 * points.size
 
 
+def test_regimes_cover_the_complete_days_of_odd_visits(spark, odd_dir):
+    means = f"""
+        SELECT hospital_id, visit_datetime::DATE,
+            avg(wait), avg(satisfaction), avg(lwbs), avg(nurse_ratio)
+        FROM {visit_sql.ATTRIBUTED} GROUP BY ALL"""
+    days = models.operating_regimes(spark, odd_dir).collect()
+    complete = [day for day in run_sql(means, odd_dir)[1] if None not in day]
+    assert_same_rows((day[:-1] for day in days), complete)
+    assert {day.regime for day in days} == {0, 1, 2, 3}
+
+
 @pytest.mark.parametrize(
     ("waits", "regimes"),
     [([5], [0]), ([9, 1, 9], [1, 0, 1]), ([1] * 24 + [2, 3, 900], [0] * 24 + [1, 2, 3])],
 )
 def test_as_many_regimes_as_there_are_kinds_of_day(spark, tables, waits, regimes):
-    same = {"hospital_id": 1, "patient_satisfaction": 3, "nurse_to_patient_ratio": 3, "patient_outcome": "Admitted"}
-    rows = [same | {"visit_id": day, "visit_date": str(datetime(2024, 1, day)), WAIT: wait} for day, wait in enumerate(waits, 1)]
+    same = {
+        "hospital_id": 1,
+        "patient_satisfaction": 3,
+        "nurse_to_patient_ratio": 3,
+        "patient_outcome": "Admitted",
+    }
+    rows = [
+        same | {"visit_id": day, "visit_date": str(datetime(2024, 1, day)), WAIT: wait}
+        for day, wait in enumerate(waits, 1)
+    ]
     days = models.operating_regimes(spark, tables(ed_visits=rows)).orderBy("visit_day")
     assert [day.regime for day in days.collect()] == regimes
 
 
 def test_learned_limits_fit_the_past_and_carry_over_to_later_days(spark, sample_dir):
     observed = f"""
-        SELECT service_id, hour(observed_at) AS hour_of_day, latency, observed_at < '2024-03-18' AS past
+        SELECT service_id, hour(observed_at) AS hour_of_day, latency,
+            observed_at < '2024-03-18' AS past
         FROM {service_sql.BUSY} WHERE total_latency_ms >= 0"""
     rows = query(observed, sample_dir).merge(learned_latency_limits(spark, sample_dir).toPandas())
     past, later = rows[rows.past], rows[~rows.past]
     medians = past.groupby("service_id").latency.median()
 
     def error_against_median(part):
-        return (part.latency - part.expected_latency_ms).abs().mean() / (part.latency - part.service_id.map(medians)).abs().mean()
+        return (
+            (part.latency - part.expected_latency_ms).abs().mean()
+            / (part.latency - part.service_id.map(medians)).abs().mean()
+        )
 
     assert 0.4 <= (past.latency > past.expected_latency_ms).mean() <= 0.6
     assert 0.03 <= (past.latency > past.upper_limit_ms).mean() <= 0.08
     assert error_against_median(past) < 0.97
     assert error_against_median(later) < 1
-    assert (past.groupby(["service_id", "hour_of_day"]).latency.transform("size") == past.training_rows).all()
+    assert (
+        past.groupby(["service_id", "hour_of_day"]).latency.transform("size") == past.training_rows
+    ).all()
 
 
 def test_hours_without_observations_get_limits_too(spark, odd_dir):
     limits = learned_latency_limits(spark, odd_dir).toPandas()
     assert set(limits.service_id.value_counts()) == {24}
     assert (limits.training_rows == 0).any()
-    assert (np.isfinite(limits.upper_limit_ms) & (limits.expected_latency_ms <= limits.upper_limit_ms)).all()
+    assert (
+        np.isfinite(limits.upper_limit_ms) & (limits.expected_latency_ms <= limits.upper_limit_ms)
+    ).all()
 
 
 def test_advice_follows_the_evidence(spark, tables):
     start = datetime(2024, 3, 4)
     # Per service: the hours in which it is slow, and its requests during them.
-    trouble = {1: (range(10, 14), 100), 2: (range(30, 34), 300), 3: (range(50, 54), 100), 4: (range(60, 61), 100)}
+    trouble = {
+        1: (range(10, 14), 100),
+        2: (range(30, 34), 300),
+        3: (range(50, 54), 100),
+        4: (range(60, 61), 100),
+    }
     trouble |= dict.fromkeys((5, 6, 7), (range(80, 84), 100))
     rows = []
     for service, (hours, load) in trouble.items():
         for hour in range(96):
             requests, latency = (load, 90) if hour in hours else (100, 20)
-            counters = {"interval_seconds": 60, "requests": requests, "errors": 0, "total_latency_ms": requests * latency}
-            rows.append({"observation_id": len(rows), "service_id": service, "observed_at": start + timedelta(hours=hour)} | counters)
+            counters = {
+                "interval_seconds": 60,
+                "requests": requests,
+                "errors": 0,
+                "total_latency_ms": requests * latency,
+            }
+            rows.append(
+                {
+                    "observation_id": len(rows),
+                    "service_id": service,
+                    "observed_at": start + timedelta(hours=hour),
+                }
+                | counters
+            )
     releases = [
-        {"deployment_id": service, "service_id": service, "deployed_at": start + timedelta(hours=hour)}
+        {
+            "deployment_id": service,
+            "service_id": service,
+            "deployed_at": start + timedelta(hours=hour),
+        }
         for service, hour in {1: 9, 3: 20, 4: 59, 5: 79}.items()
     ]
-    advice = operational_advice(spark, tables(system_metrics=rows + rows[:50], deployments=releases))
+    advice = operational_advice(
+        spark, tables(system_metrics=rows + rows[:50], deployments=releases)
+    )
     columns = ("service_id", "anomalous_rows", "simultaneous_incidents", "advice", "reason")
     assert sorted(advice.select(*columns).collect()) == [
         (1, 4, 0, "ROLL_BACK", "began soon after a release"),
         (2, 4, 0, "SCALE_UP", "traffic was above its usual level"),
         (3, 4, 0, "INVESTIGATE", "no release or load explains it"),
         (4, 1, 0, "INVESTIGATE", "too few anomalies to act on"),
-        *((service, 4, 2, "INVESTIGATE", "many services were hit at once") for service in (5, 6, 7)),
+        *(
+            (service, 4, 2, "INVESTIGATE", "many services were hit at once")
+            for service in (5, 6, 7)
+        ),
     ]
 
 
 def test_advice_covers_every_anomaly_once(spark, odd_dir):
-    expected = run_sql(f"SELECT service_id, count(*) FROM {service_sql.BUSY} WHERE {service_sql.ANOMALOUS} GROUP BY 1", odd_dir)[1]
-    assert_same_rows(operational_advice(spark, odd_dir).groupBy("service_id").sum("anomalous_rows").collect(), expected)
+    anomalies = f"""
+        SELECT service_id, count(*) FROM {service_sql.BUSY}
+        WHERE {service_sql.ANOMALOUS} GROUP BY service_id"""
+    covered = operational_advice(spark, odd_dir).groupBy("service_id").sum("anomalous_rows")
+    assert_same_rows(covered.collect(), run_sql(anomalies, odd_dir)[1])

@@ -27,7 +27,9 @@ def having(lines: list[str], pattern: str) -> list[str]:
     return [line for line in lines if re.search(pattern, line)]
 
 
-@pytest.mark.parametrize("name", ["scored_visits", "alert_spans", "alert_timeline", "smoothed_wait"])
+@pytest.mark.parametrize(
+    "name", ["scored_visits", "alert_spans", "alert_timeline", "smoothed_wait"]
+)
 def test_one_long_series_is_shuffled_once_and_only_block_summaries_meet(plan, name):
     lines = plan(name)
     assert len(having(lines, r"- Exchange shufflepartitionidpassthrough")) == 1

@@ -27,8 +27,15 @@ def random_rows(seed: int, count: int = 300, values=(None, -40, -3, 0, 1, 2, 7,
     chance = random.Random(seed)
     times = [None, *(datetime(2024, 3, 10, 2) + timedelta(microseconds=step) for step in range(12))]
     keys = ['"large"'] * 8 + ["Ö", "Z", "", None]
-    rows = [(chance.choice(keys), chance.choice(times), number, chance.choice(values)) for number in range(count)]
-    rows += [("single", None, count, 1), *chance.sample(rows, count // 10), *[rows[0]] * (count // 3)]
+    rows = [
+        (chance.choice(keys), chance.choice(times), number, chance.choice(values))
+        for number in range(count)
+    ]
+    rows += [
+        ("single", None, count, 1),
+        *chance.sample(rows, count // 10),
+        *[rows[0]] * (count // 3),
+    ]
     chance.shuffle(rows)
     return rows
 
@@ -57,12 +64,20 @@ def arrange(spark, rows: list[tuple], **options) -> Series:
     include_current=st.booleans(),
     distinct=st.booleans(),
 )
-def test_rolling_statistics(spark, block_rows, seed, size, rows_per_block, include_current, distinct):
+def test_rolling_statistics(
+    spark, block_rows, seed, size, rows_per_block, include_current, distinct
+):
     block_rows(rows_per_block)
     rows, window = random_rows(seed), RollingWindow(size, max(2, size // 3), include_current)
     series = arrange(spark, rows, lookback=window.lookback, distinct=distinct)
-    statistics_ = {name: getattr(window, name)(series, "value") for name in ("total", "mean", "std")}
-    got = series.with_trailing(statistics_).with_functions(index=RowIndex()).select("id", "index", *statistics_)
+    statistics_ = {
+        name: getattr(window, name)(series, "value") for name in ("total", "mean", "std")
+    }
+    got = (
+        series.with_trailing(statistics_)
+        .with_functions(index=RowIndex())
+        .select("id", "index", *statistics_)
+    )
 
     expected = []
     for one in each_series(list(set(rows)) if distinct else rows):
@@ -70,7 +85,10 @@ def test_rolling_statistics(spark, block_rows, seed, size, rows_per_block, inclu
             end = index + include_current
             values = [value for *_, value in one[max(end - size, 0) : end] if value is not None]
             enough = len(values) >= window.min_values
-            figures = (float(f(values)) if enough else None for f in (sum, statistics.mean, statistics.stdev))
+            figures = (
+                float(f(values)) if enough else None
+                for f in (sum, statistics.mean, statistics.stdev)
+            )
             expected.append((row[2], index, *figures))
     assert_same_rows(got.collect(), expected)
 
@@ -78,7 +96,9 @@ def test_rolling_statistics(spark, block_rows, seed, size, rows_per_block, inclu
 def test_extreme_values_neither_overflow_nor_blur_later_windows(spark):
     values = [2**63 - 1, 2**63 - 1, -(2**63), 1, 2, 4]
     window = RollingWindow(2, 1)
-    series = arrange(spark, [("a", None, *pair) for pair in enumerate(values)], lookback=window.lookback)
+    series = arrange(
+        spark, [("a", None, *pair) for pair in enumerate(values)], lookback=window.lookback
+    )
     means = series.with_trailing({"mean": window.mean(series, "value")}).sorted_rows().collect()
     assert [row.mean for row in means] == [2.0**63, 2.0**63, -0.5, -(2.0**62), 1.5, 3.0]
 
@@ -94,7 +114,12 @@ def test_neighbours_after_a_filter_that_empties_whole_blocks(spark, block_rows,
     rows = random_rows(1, values=(None, None, None, None, 1, 2))
     kept = [row for row in rows if row[1] is None or row[1].microsecond not in (3, 4, 5)]
     series = arrange(spark, rows).where(F.col("id").isin([row[2] for row in kept]))
-    functions = {"index": RowIndex(), "length": SeriesLength(), "next": NextValue("value"), "known": LastKnownValue("value")}
+    functions = {
+        "index": RowIndex(),
+        "length": SeriesLength(),
+        "next": NextValue("value"),
+        "known": LastKnownValue("value"),
+    }
 
     expected = []
     for one in each_series(kept):
@@ -102,7 +127,9 @@ def test_neighbours_after_a_filter_that_empties_whole_blocks(spark, block_rows,
         for index, row in enumerate(one):
             known = next((value for value in reversed(values[:index]) if value is not None), None)
             expected.append((row[2], index, len(one), [*values, None][index + 1], known))
-    assert_same_rows(series.with_functions(**functions).select("id", *functions).collect(), expected)
+    assert_same_rows(
+        series.with_functions(**functions).select("id", *functions).collect(), expected
+    )
     assert_same_rows(series.last_rows().collect(), [one[-1] for one in each_series(kept)])
 
 
@@ -111,7 +138,9 @@ def test_sorted_rows(spark, block_rows, rows_per_block):
     block_rows(rows_per_block)
     rows = random_rows(2)
     in_order = [row for one in each_series(rows) for row in one]
-    assert [tuple(row) for row in arrange(spark, rows, lookback=3).sorted_rows().collect()] == in_order
+    assert (
+        [tuple(row) for row in arrange(spark, rows, lookback=3).sorted_rows().collect()] == in_order
+    )
 
 
 @pytest.mark.parametrize("rows_per_block", BLOCK_SIZES)
@@ -127,7 +156,9 @@ def test_runs(spark, block_rows, rows_per_block, values):
         ends = [stretch[0][1] for stretch in stretches[1:]] + [None]
         for stretch, end in zip(stretches, ends, strict=True):
             if stretch[0][3]:
-                expected.append((*stretch[0][:3], end, len(stretch), max(row[3] for row in stretch)))
+                expected.append(
+                    (*stretch[0][:3], end, len(stretch), max(row[3] for row in stretch))
+                )
     assert_same_rows(runs.rows().collect(), expected)
 
 
@@ -135,7 +166,9 @@ def test_runs(spark, block_rows, rows_per_block, values):
 def test_cumulative_excess(spark, block_rows, rows_per_block):
     block_rows(rows_per_block)
     rows = random_rows(4, values=(-9, -2, -1, 0, 1, 2, 3, 5))
-    got = arrange(spark, rows).with_functions(cusum=CumulativeExcess("value")).select("id", "cusum.*")
+    got = (
+        arrange(spark, rows).with_functions(cusum=CumulativeExcess("value")).select("id", "cusum.*")
+    )
 
     expected = []
     for one in each_series(rows):
@@ -147,11 +180,15 @@ def test_cumulative_excess(spark, block_rows, rows_per_block):
     assert_same_rows(got.collect(), expected)
 
 
-@pytest.mark.parametrize(("span", "count", "rows_per_block"), [(50, 300, 9), (2, 3000, 100_000), (2, 3000, 700)])
+@pytest.mark.parametrize(
+    ("span", "count", "rows_per_block"), [(50, 300, 9), (2, 3000, 100_000), (2, 3000, 700)]
+)
 def test_moving_average(spark, block_rows, span, count, rows_per_block):
     block_rows(rows_per_block)
     rows, weight = random_rows(5, count, values=(-5, 0, 30, 200, 10**12)), 2 / (span + 1)
-    got = arrange(spark, rows).with_functions(average=MovingAverage("value", span), index=RowIndex())
+    got = arrange(spark, rows).with_functions(
+        average=MovingAverage("value", span), index=RowIndex()
+    )
 
     expected = []
     for one in each_series(rows):
@@ -167,7 +204,9 @@ def test_blocks_stay_even_when_a_third_of_the_rows_is_alike(spark, block_rows, c
     block_rows(10_000)
     number = F.col("id")
     rows = spark.range(120_000).withColumns({"key": number % 50, "time": number % 977})
-    rows = rows.withColumns({name: F.when(number % 3 == 0, 7).otherwise(F.col(name)) for name in crowded})
+    rows = rows.withColumns(
+        {name: F.when(number % 3 == 0, 7).otherwise(F.col(name)) for name in crowded}
+    )
     series = Series.arrange(rows, ["time", "id"], ["key"], lookback=49)
     sizes = [size for _, size in series.arranged.groupBy(BLOCK).count().collect()]
     assert max(sizes) < 12_500

@@ -39,7 +39,13 @@ def clip(values) -> tuple:
     kept, iterations = np.array(values, dtype=float).ravel(), 0
     while np.ptp(kept) > 0 and (outside := np.abs(kept - kept.mean()) > 3 * kept.std(ddof=1)).any():
         kept, iterations = kept[~outside], iterations + 1
-    return len(values), len(kept), iterations, float(kept.mean()), float(kept.std(ddof=1)) if len(kept) > 1 else None
+    return (
+        len(values),
+        len(kept),
+        iterations,
+        float(kept.mean()),
+        float(kept.std(ddof=1)) if len(kept) > 1 else None,
+    )
 
 
 def segment(days: list[tuple[date, Fraction]], depth: int = 1) -> list[tuple]:
@@ -51,7 +57,9 @@ def segment(days: list[tuple[date, Fraction]], depth: int = 1) -> list[tuple]:
 
     if len(days) < 14:
         return []
-    cut = min(range(7, len(days) - 6), key=lambda place: deviation(days[:place]) + deviation(days[place:]))
+    cut = min(
+        range(7, len(days) - 6), key=lambda place: deviation(days[:place]) + deviation(days[place:])
+    )
     before, after = days[:cut], days[cut:]
     if abs(mean(before) - mean(after)) <= 20:
         return []
@@ -79,7 +87,9 @@ def test_smoothed_wait(spark, data):
 def test_clipped_latency_baseline(spark, data):
     usable = "service_id IS NOT NULL AND latency IS NOT NULL AND requests > 0"
     expected = []
-    for service, values in grouped(f"SELECT service_id, latency FROM {service_sql.OBSERVED} WHERE {usable}", data).items():
+    for service, values in grouped(
+        f"SELECT service_id, latency FROM {service_sql.OBSERVED} WHERE {usable}", data
+    ).items():
         *counts, mean, std = clip(values)
         expected.append((service, *counts, mean, std, None if std is None else mean + 3 * std))
     assert_same_rows(clipped_latency_baseline(spark, data).collect(), expected)
@@ -88,15 +98,22 @@ def test_clipped_latency_baseline(spark, data):
 def test_clipping_is_exact_for_dense_constant_and_slowly_shrinking_values(spark):
     chance = random.Random(0)
     samples = {
-        "within one cell": [1000 + chance.gauss(0, 1e-3) * chance.choice([1, 1, 1, 9]) for _ in range(5000)],
+        "within one cell": [
+            1000 + chance.gauss(0, 1e-3) * chance.choice([1, 1, 1, 9]) for _ in range(5000)
+        ],
         "around zero": [chance.gauss(0, 1) ** 3 for _ in range(5000)],
         "many iterations": [0.0] * 50 + [3.0**power for power in range(150)],
         "constant": [0.1] * 1000,
         "constant and one more": [0.1] * 30 + [0.2],
         "single": [-4.0],
     }
-    rows = spark.createDataFrame([(key, value) for key in samples for value in samples[key]], "key string, value double")
-    assert_same_rows(sigma_clip(rows, "key", "value").collect(), [(key, *clip(values)) for key, values in samples.items()])
+    rows = spark.createDataFrame(
+        [(key, value) for key in samples for value in samples[key]], "key string, value double"
+    )
+    assert_same_rows(
+        sigma_clip(rows, "key", "value").collect(),
+        [(key, *clip(values)) for key, values in samples.items()],
+    )
 
 
 def test_wait_change_points(spark, data):
@@ -112,16 +129,37 @@ def test_wait_change_points(spark, data):
 
 
 def test_equally_good_cuts_go_to_the_earliest_and_a_shift_must_exceed_the_minimum(spark):
-    series = {"tie": [0.1] * 7 + [90.7] * 7 + [0.1] * 7, "exactly": [10.0] * 7 + [30.0] * 7, "short": [0.0] * 6 + [99.0] * 7}
-    rows = [(key, date(2024, 1, day), value) for key in series for day, value in enumerate(series[key], start=1)]
-    shifts = find_level_shifts(spark.createDataFrame(rows, "key string, day date, value double"), "key", "day", "value", 7, 20)
-    assert sorted(row[:3] for row in shifts.collect()) == [("tie", date(2024, 1, 8), 1), ("tie", date(2024, 1, 15), 2)]
+    series = {
+        "tie": [0.1] * 7 + [90.7] * 7 + [0.1] * 7,
+        "exactly": [10.0] * 7 + [30.0] * 7,
+        "short": [0.0] * 6 + [99.0] * 7,
+    }
+    rows = [
+        (key, date(2024, 1, day), value)
+        for key in series
+        for day, value in enumerate(series[key], start=1)
+    ]
+    shifts = find_level_shifts(
+        spark.createDataFrame(rows, "key string, day date, value double"),
+        "key",
+        "day",
+        "value",
+        7,
+        20,
+    )
+    assert sorted(row[:3] for row in shifts.collect()) == [
+        ("tie", date(2024, 1, 8), 1),
+        ("tie", date(2024, 1, 15), 2),
+    ]
 
 
 def test_satisfaction_regression(spark, data):
-    usable = "hospital_id IS NOT NULL AND wait BETWEEN 0 AND 1440 AND satisfaction BETWEEN 1 AND 5 AND nurse_ratio >= 1"
+    usable = f"""
+        SELECT hospital_id, 1, wait, nurse_ratio, satisfaction FROM {visit_sql.VISITS}
+        WHERE hospital_id IS NOT NULL AND wait BETWEEN 0 AND 1440
+            AND satisfaction BETWEEN 1 AND 5 AND nurse_ratio >= 1"""
     expected = []
-    for hospital, rows in grouped(f"SELECT hospital_id, 1, wait, nurse_ratio, satisfaction FROM {visit_sql.VISITS} WHERE {usable}", data).items():
+    for hospital, rows in grouped(usable, data).items():
         table, fit = np.array(rows, dtype=float), [None] * 4
         if len(rows) >= 30:
             weights, (residual,), *_ = np.linalg.lstsq(table[:, :3], table[:, 3])
@@ -131,23 +169,48 @@ def test_satisfaction_regression(spark, data):
 
 
 def test_regression_without_a_unique_fit_or_without_anything_to_explain(spark, tables):
-    shapes = {1: lambda n: (n, 3, 1 + n % 5), 2: lambda n: (7 * (n % 3), 1 + n % 3, 1 + n % 5), 3: lambda n: (n, 1 + n % 3, 4)}
-    columns = ("visit_id", "hospital_id", "total_wait_time_min", "nurse_to_patient_ratio", "patient_satisfaction")
-    rows = [dict(zip(columns, (key * 100 + n, key, *shape(n)), strict=True)) for key, shape in shapes.items() for n in range(40)]
-    expected = [(1, 40, None, None, None, None), (2, 40, None, None, None, None), (3, 40, 4.0, 0.0, 0.0, None)]
+    shapes = {
+        1: lambda n: (n, 3, 1 + n % 5),
+        2: lambda n: (7 * (n % 3), 1 + n % 3, 1 + n % 5),
+        3: lambda n: (n, 1 + n % 3, 4),
+    }
+    columns = (
+        "visit_id",
+        "hospital_id",
+        "total_wait_time_min",
+        "nurse_to_patient_ratio",
+        "patient_satisfaction",
+    )
+    rows = [
+        dict(zip(columns, (key * 100 + n, key, *shape(n)), strict=True))
+        for key, shape in shapes.items()
+        for n in range(40)
+    ]
+    expected = [
+        (1, 40, None, None, None, None),
+        (2, 40, None, None, None, None),
+        (3, 40, 4.0, 0.0, 0.0, None),
+    ]
     assert_same_rows(satisfaction_regression(spark, tables(ed_visits=rows)).collect(), expected)
 
 
 def test_joint_anomaly_scores(spark, data):
     vectors = f"""
-        SELECT service_id, observation_id, observed_at < '2024-03-18', [requests, error_rate, latency]
+        SELECT service_id, observation_id, observed_at < '2024-03-18',
+            [requests, error_rate, latency]
         FROM {service_sql.BUSY} WHERE error_rate IS NOT NULL AND latency IS NOT NULL"""
     expected = []
     for service, rows in grouped(vectors, data).items():
         past = np.array([vector for _, is_past, vector in rows if is_past])
-        fits = len(past) >= 30 and np.ptp(past, axis=0).all() and np.linalg.det(np.corrcoef(past.T)) > 1e-6
+        fits = (
+            len(past) >= 30
+            and np.ptp(past, axis=0).all()
+            and np.linalg.det(np.corrcoef(past.T)) > 1e-6
+        )
         if fits:
-            mean, std, inverse = past.mean(axis=0), past.std(axis=0, ddof=1), np.linalg.inv(np.corrcoef(past.T))
+            mean, std, inverse = (
+                past.mean(axis=0), past.std(axis=0, ddof=1), np.linalg.inv(np.corrcoef(past.T))
+            )
         for observation, _, vector in (row for row in rows if not row[1]):
             score = float((z := (vector - mean) / std) @ inverse @ z) if fits else None
             expected.append((observation, service, score, score > 16.27 if fits else None))
@@ -156,9 +219,22 @@ def test_joint_anomaly_scores(spark, data):
 
 def test_no_joint_model_for_constant_or_dependent_signals(spark, tables):
     shapes = {1: lambda n: (100 + n, 0, 3000 + n * n), 2: lambda n: (100 + n, n % 7, 50 * (n % 7))}
-    columns = ("observation_id", "service_id", "observed_at", "requests", "errors", "total_latency_ms")
+    columns = (
+        "observation_id",
+        "service_id",
+        "observed_at",
+        "requests",
+        "errors",
+        "total_latency_ms",
+    )
     rows = [
-        dict(zip(columns, (key * 100 + n, key, datetime(2024, 3, 18 if n == 40 else 17), *shape(n)), strict=True))
+        dict(
+            zip(
+                columns,
+                (key * 100 + n, key, datetime(2024, 3, 18 if n == 40 else 17), *shape(n)),
+                strict=True,
+            )
+        )
         for key, shape in shapes.items()
         for n in range(41)
     ]
@@ -167,21 +243,36 @@ def test_no_joint_model_for_constant_or_dependent_signals(spark, tables):
 
 
 def test_approx_wait_percentiles(spark, data):
-    waits = grouped("SELECT hospital_id, total_wait_time_min AS wait FROM ed_visits WHERE hospital_id + wait IS NOT NULL", data)
+    usable = f"""
+        SELECT hospital_id, wait FROM {visit_sql.DELIVERED}
+        WHERE hospital_id IS NOT NULL AND wait IS NOT NULL"""
+    waits = grouped(usable, data)
     waits[None] = [wait for some in waits.values() for wait in some]
     rows = approx_wait_percentiles(spark, data).collect()
-    assert_same_rows((row[:2] for row in rows), ((key, len(values)) for key, values in waits.items()))
+    assert_same_rows(
+        (row[:2] for row in rows), ((key, len(values)) for key, values in waits.items())
+    )
     for hospital, _, *estimates in rows:
         for estimate, rank in zip(estimates, (0.5, 0.9, 0.99), strict=True):
             assert_near_rank(waits[hospital], estimate, rank, error=0.002)
 
 
 def check_latency_percentiles(spark, data_dir: str, output: str) -> None:
-    days = grouped(f"SELECT service_id, observed_at::DATE, latency FROM {service_sql.DELIVERED} WHERE service_id IS NOT NULL AND observed_at IS NOT NULL AND requests > 0 AND latency IS NOT NULL", data_dir)
+    usable = f"""
+        SELECT service_id, observed_at::DATE, latency FROM {service_sql.DELIVERED}
+        WHERE service_id IS NOT NULL AND observed_at IS NOT NULL
+            AND requests > 0 AND latency IS NOT NULL"""
+    days = grouped(usable, data_dir)
     rows = approx_latency_percentiles(spark, data_dir, output).collect()
-    assert_same_rows((row[:2] for row in rows), {(service, day) for service in days for day, _ in days[service]})
+    assert_same_rows(
+        (row[:2] for row in rows), {(service, day) for service in days for day, _ in days[service]}
+    )
     for service, last_day, count, median, tail in rows:
-        week = [latency for day, latency in days[service] if last_day - timedelta(days=6) <= day <= last_day]
+        week = [
+            latency
+            for day, latency in days[service]
+            if last_day - timedelta(days=6) <= day <= last_day
+        ]
         assert count == len(week)
         assert_near_rank(week, median, 0.5, error=0.02)
         assert_near_rank(week, tail, 0.95, error=0.02)
@@ -193,17 +284,25 @@ def test_approx_latency_percentiles(spark, data, output):
 
 def test_the_sketch_of_a_busy_day_stays_small_and_accurate(spark, tables, output):
     rows = [
-        {"service_id": 1, "observed_at": datetime(2024, 3, 1 + n % 2), "requests": 1, "total_latency_ms": n * n % 99_991}
+        {
+            "service_id": 1,
+            "observed_at": datetime(2024, 3, 1 + n % 2),
+            "requests": 1,
+            "total_latency_ms": n * n % 99_991,
+        }
         for n in range(60_000)
     ]
     check_latency_percentiles(spark, tables(system_metrics=rows), output)
-    assert all(len(row.sketch) < 30_000 for row in spark.read.parquet(f"{output}/daily_latency_sketches").collect())
+    assert all(
+        len(row.sketch) < 30_000
+        for row in spark.read.parquet(f"{output}/daily_latency_sketches").collect()
+    )
 
 
 def test_approx_distinct_patients(spark, data):
     exact = f"""
-        SELECT ['region_week', 'region', '', 'all'][grouping(region_name, week) + 1], region_name, week,
-            count(DISTINCT patient_id)
+        SELECT ['region_week', 'region', '', 'all'][grouping(region_name, week) + 1],
+            region_name, week, count(DISTINCT patient_id)
         FROM (SELECT *, date_trunc('week', visit_datetime)::DATE AS week FROM {visit_sql.DELIVERED})
         LEFT JOIN hospitals USING (hospital_id)
         WHERE week IS NOT NULL AND patient_id IS NOT NULL AND (wait > 180 OR lwbs = 1)
@@ -211,4 +310,7 @@ def test_approx_distinct_patients(spark, data):
     expected = {row[:3]: row[3] for row in run_sql(exact, data)[1]}
     estimated = {row[:3]: row[3] for row in approx_distinct_patients(spark, data).collect()}
     assert estimated.keys() == expected.keys()
-    assert all(math.isclose(estimated[key], count, abs_tol=max(0.05 * count, 3)) for key, count in expected.items())
+    assert all(
+        math.isclose(estimated[key], count, abs_tol=max(0.05 * count, 3))
+        for key, count in expected.items()
+    )

@@ -59,23 +59,40 @@ def test_ingest_takes_each_file_once_also_after_a_stop_between_its_tables(spark,
     ingest.load(files)
     ingest.load(files)
     assert_matches_sql(ingest.outcomes(), export_sql.METRIC_CSV_INGEST, odd_dir)
-    assert ('"1,000",1,1', "bad_number") in ingest.quarantine.read().select("record_text", "reject_reason").collect()
+    assert (
+        ('"1,000",1,1', "bad_number") in ingest.quarantine.read()
+        .select("record_text", "reject_reason")
+        .collect()
+    )
 
 
 def test_every_visit_is_either_clean_or_quarantined(spark, odd_dir, output):
     visit_validation(spark, odd_dir, output)
-    clean, faulty = (spark.read.parquet(f"{output}/{name}_visits") for name in ("clean", "quarantined"))
-    assert_same_rows(clean.union(faulty.drop("reasons")).collect(), read_table(spark, odd_dir, "ed_visits").distinct().collect())
+    clean, faulty = (
+        spark.read.parquet(f"{output}/{name}_visits") for name in ("clean", "quarantined")
+    )
+    assert_same_rows(
+        clean.union(faulty.drop("reasons")).collect(),
+        read_table(spark, odd_dir, "ed_visits").distinct().collect(),
+    )
 
 
 def test_validation_names_missing_and_mistyped_columns(spark, odd_dir):
-    broken = read_table(spark, odd_dir, "ed_visits").drop("recorded_at").withColumn("patient_satisfaction", F.lit("3"))
-    with pytest.raises(SchemaError, match="patient_satisfaction is string, expected bigint; recorded_at is missing"):
+    broken = (
+        read_table(spark, odd_dir, "ed_visits")
+        .drop("recorded_at")
+        .withColumn("patient_satisfaction", F.lit("3"))
+    )
+    with pytest.raises(
+        SchemaError, match="patient_satisfaction is string, expected bigint; recorded_at is missing"
+    ):
         validate_visits(broken)
 
 
 def test_corrections_may_come_in_any_order_and_before_their_visits(spark, odd_dir, output):
-    visits, corrections = (read_table(spark, odd_dir, name) for name in ("ed_visits", "visit_corrections"))
+    visits, corrections = (
+        read_table(spark, odd_dir, name) for name in ("ed_visits", "visit_corrections")
+    )
     store = CorrectedVisits(spark, output)
     store.merge(corrections.where("corrected_at >= '2024-04-03'"))
     store.add_visits(visits)
@@ -97,7 +114,9 @@ def test_corrections_may_come_in_any_order_and_before_their_visits(spark, odd_di
     ],
     ids=["daily", "monitoring"],
 )
-def test_loads_may_be_cut_anywhere_repeated_and_stopped(spark, odd_dir, output, block_rows, job_type, read, sql):
+def test_loads_may_be_cut_anywhere_repeated_and_stopped(
+    spark, odd_dir, output, block_rows, job_type, read, sql
+):
     block_rows(150)
     job, source = job_type(spark, output), read(spark, odd_dir)
     job.load(source, datetime(2024, 3, 4, 12))
@@ -114,16 +133,27 @@ def test_loads_may_be_cut_anywhere_repeated_and_stopped(spark, odd_dir, output,
 
 def test_a_late_observation_rewrites_only_its_own_day(spark, tables, output):
     rows = [
-        {"observation_id": number, "service_id": 1, "requests": 10, "errors": errors, "observed_at": datetime(2024, 3, day), "received_at": datetime(2024, 3, received)}
+        {
+            "observation_id": number,
+            "service_id": 1,
+            "requests": 10,
+            "errors": errors,
+            "observed_at": datetime(2024, 3, day),
+            "received_at": datetime(2024, 3, received),
+        }
         for number, (day, received, errors) in enumerate([(1, 1, 0), (2, 2, 0), (1, 9, 2)])
     ]
     job = DailyAssessments(spark, output)
     job.catch_up(read_observations(spark, tables(system_metrics=rows)), loads=2)
     rewritten = job.table.history().where(F.col("load") == job.table.loads()[-1])
-    assert rewritten.select("observed_on", "avg_error_rate", "system_state").collect() == [(date(2024, 3, 1), 0.1, "DEGRADED")]
+    assert rewritten.select("observed_on", "avg_error_rate", "system_state").collect() == [
+        (date(2024, 3, 1), 0.1, "DEGRADED")
+    ]
 
 
-def test_a_late_visit_repairs_the_fifty_windows_that_gain_it_and_can_remove_a_row(spark, tables, output):
+def test_a_late_visit_repairs_the_fifty_windows_that_gain_it_and_can_remove_a_row(
+    spark, tables, output
+):
     def visit(number: int, minute: int, satisfaction: int | None, recorded_on: int) -> dict:
         return {
             "visit_id": number,

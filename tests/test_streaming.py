@@ -1,4 +1,4 @@
-"""Streaming jobs give their batch result whatever the micro-batches and however they are stopped."""
+"""Streaming jobs give their batch result whatever the micro-batches, repeats and stops."""
 
 from datetime import datetime, timedelta
 from functools import partial
@@ -27,7 +27,9 @@ class Feed:
         self.stream = read_feed(job.spark, str(self.folder), job.source)
 
     def write(self, start: int, end: int) -> None:
-        pq.write_table(self.rows[start:end], self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
+        pq.write_table(
+            self.rows[start:end], self.folder / f"{len(list(self.folder.iterdir()))}.parquet"
+        )
 
     def deliver(self, start: int, end: int) -> None:
         self.write(start, end)
@@ -42,7 +44,9 @@ class Feed:
             next(table.glob(f"*/load={batch}/_SUCCESS")).unlink()
 
 
-def survive_overlapping_deliveries_and_crashes(job: StreamJob, expected: str, data_dir: str) -> None:
+def survive_overlapping_deliveries_and_crashes(
+    job: StreamJob, expected: str, data_dir: str
+) -> None:
     feed = Feed(job, data_dir)
     quarter = len(feed.rows) // 4
     overlap = 0 if job.source == "metric_files" else quarter // 2
@@ -56,7 +60,9 @@ def survive_overlapping_deliveries_and_crashes(job: StreamJob, expected: str, da
 
 
 def check_all(spark, jobs: list[tuple[StreamJob, str]], data_dir: str) -> None:
-    concurrently(spark, (partial(survive_overlapping_deliveries_and_crashes, *job, data_dir) for job in jobs))
+    concurrently(
+        spark, (partial(survive_overlapping_deliveries_and_crashes, *job, data_dir) for job in jobs)
+    )
 
 
 def test_service_jobs_survive_repeats_and_crashes(spark, odd_dir, output):
@@ -102,7 +108,9 @@ def slow_observations(*minutes: tuple[int, int]) -> list[dict]:
 
 def test_an_event_from_the_future_makes_no_other_row_late(spark, tables, output):
     job = services.HourlyHealth(spark, output)
-    feed = Feed(job, tables(system_metrics=slow_observations((99_999, 0), (1, 1), (2, 122), (3, 124))))
+    feed = Feed(
+        job, tables(system_metrics=slow_observations((99_999, 0), (1, 1), (2, 122), (3, 124)))
+    )
     for number in range(4):
         feed.deliver(number, number + 1)
     assert sorted(row.observation_count for row in job.result().collect()) == [1, 2]
@@ -111,7 +119,10 @@ def test_an_event_from_the_future_makes_no_other_row_late(spark, tables, output)
 
 def test_closed_hours_leave_the_state(spark, tables, output):
     job = services.HourlyHealth(spark, output)
-    feed = Feed(job, tables(system_metrics=slow_observations(*((60 * hour, 60 * hour) for hour in range(101)))))
+    feed = Feed(
+        job,
+        tables(system_metrics=slow_observations(*((60 * hour, 60 * hour) for hour in range(101)))),
+    )
     feed.deliver(0, 100)
     feed.write(100, 101)
     queries = job.start(feed.stream, availableNow=True)
@@ -123,7 +134,9 @@ def test_closed_hours_leave_the_state(spark, tables, output):
 
 def test_an_anomaly_that_arrives_out_of_order_joins_two_incidents(spark, tables, output):
     job = services.IncidentSessions(spark, output)
-    feed = Feed(job, tables(system_metrics=slow_observations((0, 0), (120, 120), (60, 150), (181, 181))))
+    feed = Feed(
+        job, tables(system_metrics=slow_observations((0, 0), (120, 120), (60, 150), (181, 181)))
+    )
     feed.deliver(0, 2)
     assert job.result().count() == 2
     feed.deliver(2, 3)
