@@ -42,6 +42,20 @@ _LOSSLESS_JSON = {
 }
 
 
+@dataclass(frozen=True)
+class Extent:
+    """The size of a set of series, in rows."""
+
+    total: int
+    longest: int
+    block_rows: int
+
+    @property
+    def tasks(self) -> int:
+        """How many tasks of ``block_rows`` all rows fill."""
+        return max(math.ceil(self.total / self.block_rows), 1)
+
+
 @dataclass(frozen=True)
 class Blocks:
     """Rows with their ``BLOCK`` and, if copies had to be told apart to cut there, a ``COPY_NO``.
@@ -63,37 +77,31 @@ class _Cuts:
     piles: list[str]
 
 
+def measure(rows: DataFrame, keys: Sequence[str], lookback: int) -> Extent:
+    """Count the rows and those of the longest series, and choose how many a task should get."""
+    if keys:
+        lengths = rows.groupBy(*keys).agg(F.count("*").alias("_length"))
+        total, longest = lengths.agg(F.sum("_length"), F.max("_length")).first()
+    else:
+        total = longest = rows.count()
+    return Extent(total or 0, longest or 0, _block_rows(rows.sparkSession, total or 0, lookback))
+
+
 def cut_into_blocks(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], lookback: int, keep_copies: bool
-) -> Blocks | None:
-    """Count and sample the sort key, and cut by it; None if every series fits into one block."""
-    total, longest = _count_rows(rows, keys)
-    block_rows = _block_rows(rows.sparkSession, total, lookback)
-    if longest <= block_rows:
-        return None
-
-    sort_key = [*keys, *order]
-    cuts = _sample_cuts(rows, sort_key, total, block_rows, lookback)
+    rows: DataFrame, sort_key: list[str], extent: Extent, lookback: int, keep_copies: bool
+) -> Blocks:
+    """Sample the sort key, which takes one job, and cut the rows by it."""
+    cuts = _sample_cuts(rows, sort_key, extent, lookback)
     if cuts.piles:
-        rows = _spread_piles(rows, sort_key, cuts.piles, block_rows, keep_copies)
-        sort_key.append(COPY_NO)
-        cuts = _sample_cuts(rows, sort_key, total, block_rows, lookback)
+        rows = _spread_piles(rows, sort_key, cuts.piles, extent, keep_copies)
+        sort_key = [*sort_key, COPY_NO]
+        cuts = _sample_cuts(rows, sort_key, extent, lookback)
 
     placed = _with_home_block(rows, sort_key, cuts)
     lent = _lend(placed, sort_key, cuts) if lookback else placed.withColumn(BORROWED, F.lit(False))
     return Blocks(placed, lent.repartitionById(len(cuts.block_starts) + 1, BLOCK))
 
 
-def _count_rows(rows: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
-    """The number of all rows and of those in the longest series."""
-    if not keys:
-        total = rows.count()
-        return total, total
-    lengths = rows.groupBy(*keys).agg(F.count("*").alias("_length"))
-    total, longest = lengths.agg(F.sum("_length"), F.max("_length")).first()
-    return total or 0, longest or 0
-
-
 def _samples_per_block(lookback: int) -> int:
     """Enough for even blocks whose borrowed rows are a small part of them."""
     return _SAMPLES_PER_BLOCK + 2 * lookback
@@ -109,16 +117,14 @@ def _block_rows(spark: SparkSession, total: int, lookback: int) -> int:
     return max(wanted, lookback + 1, math.ceil(total / MAX_BLOCKS))
 
 
-def _sample_cuts(
-    rows: DataFrame, sort_key: list[str], total: int, block_rows: int, lookback: int
-) -> _Cuts:
+def _sample_cuts(rows: DataFrame, sort_key: list[str], extent: Extent, lookback: int) -> _Cuts:
     """Sort a sample on the cluster and collect no more than three of its rows per block."""
-    spacing = min(_samples_per_block(lookback), block_rows)
-    fraction = spacing / block_rows
+    spacing = min(_samples_per_block(lookback), extent.block_rows)
+    fraction = spacing / extent.block_rows
     marks = (
         rows.select(*sort_key)
         .sample(fraction=fraction, seed=_SAMPLE_SEED)
-        .repartitionByRange(math.ceil(total * fraction / _SAMPLES_PER_TASK), *sort_key)
+        .repartitionByRange(math.ceil(extent.total * fraction / _SAMPLES_PER_TASK), *sort_key)
         .groupBy(*sort_key)
         .agg((F.count("*") > spacing).alias("_is_pile"))
         .sortWithinPartitions(*sort_key)
@@ -143,15 +149,17 @@ def _key_array(rows: DataFrame, sort_key: list[str], keys_as_json: list[str]) ->
 
 
 def _with_home_block(rows: DataFrame, sort_key: list[str], cuts: _Cuts) -> DataFrame:
-    """Count the cuts at or before each row by binary search, one projection per step."""
+    """Count the cuts at or before each row by binary search.
+
+    Each projection finds one more bit of the block number, and holds only the cuts that decide it.
+    """
     key, block = F.struct(*sort_key), F.col(BLOCK)
-    starts = _key_array(rows, sort_key, cuts.block_starts)
-    rows = rows.withColumn(BLOCK, F.lit(0))
-    for power in reversed(range(len(cuts.block_starts).bit_length())):
-        further = block + 2**power
-        reached = F.try_element_at(starts, further) <= key
-        rows = rows.withColumn(BLOCK, F.when(reached, further).otherwise(block))
-    return rows
+    placed = rows.withColumn(BLOCK, F.lit(0))
+    for bit in reversed(range(len(cuts.block_starts).bit_length())):
+        deciding = _key_array(rows, sort_key, cuts.block_starts[2**bit - 1 :: 2 ** (bit + 1)])
+        passed = F.when(F.get(deciding, block) <= key, 1).otherwise(0)
+        placed = placed.withColumn(BLOCK, F.shiftleft(block, 1) + passed)
+    return placed
 
 
 def _lend(rows: DataFrame, sort_key: list[str], cuts: _Cuts) -> DataFrame:
@@ -165,27 +173,26 @@ def _lend(rows: DataFrame, sort_key: list[str], cuts: _Cuts) -> DataFrame:
 
 
 def _spread_piles(
-    rows: DataFrame, sort_key: list[str], piles: list[str], batch: int, keep_copies: bool
+    rows: DataFrame, sort_key: list[str], piles: list[str], extent: Extent, keep_copies: bool
 ) -> DataFrame:
     """Count the copies in each pile before any shuffle, then deal them out in numbered batches.
 
     A pile fills a block, so there are no more of them to broadcast than there are blocks.
     """
-    keys = F.broadcast(
-        rows.sparkSession.range(1).select(
-            F.explode(_key_array(rows, sort_key, piles)).alias("_pile")
-        )
-    )
+    pile = F.explode(_key_array(rows, sort_key, piles)).alias("_pile")
+    pile_keys = F.broadcast(rows.sparkSession.range(1).select(pile))
     in_pile = F.struct(*sort_key) == F.col("_pile")
     others = [F.first(name).alias(name) for name in rows.columns if name not in sort_key]
-    first, last = F.col("_first_copy"), F.col("_copies") - 1 if keep_copies else F.lit(0)
+    last_copy = F.col("_copies") - 1 if keep_copies else F.lit(0)
+    batch_starts = F.sequence(F.lit(0), last_copy, F.lit(extent.block_rows))
+    batch_end = F.least(F.col("_batch_start") + (extent.block_rows - 1), last_copy)
     dealt = (
-        rows.join(keys, in_pile, "left_semi")
+        rows.join(pile_keys, in_pile, "left_semi")
         .groupBy(*sort_key)
         .agg(F.count("*").alias("_copies"), *others)
-        .withColumn("_first_copy", F.explode(F.sequence(F.lit(0), last, F.lit(batch))))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, *sort_key, first)
-        .withColumn(COPY_NO, F.explode(F.sequence(first, F.least(first + (batch - 1), last))))
+        .withColumn("_batch_start", F.explode(batch_starts))
+        .repartition(extent.tasks, *sort_key, "_batch_start")
+        .withColumn(COPY_NO, F.explode(F.sequence("_batch_start", batch_end)))
     )
-    rest = rows.join(keys, in_pile, "left_anti").withColumn(COPY_NO, F.lit(0))
+    rest = rows.join(pile_keys, in_pile, "left_anti").withColumn(COPY_NO, F.lit(0))
     return rest.union(dealt.select(*rest.columns))

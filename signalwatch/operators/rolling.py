@@ -34,22 +34,22 @@ class RollingWindow:
 
     def total(self, series: Series, column: str) -> Column:
         """The sum of the window's values, as a double."""
-        return F.when(self._count(series, column) >= self.min_values, self._sum(series, column))
+        return F.when(self._count(series, column).isNotNull(), self._sum(series, column))
 
     def mean(self, series: Series, column: str) -> Column:
         """The mean of the window's values. The mean of a 0/1 flag is its rate."""
-        count = self._count(series, column)
-        return F.when(count >= self.min_values, self._sum(series, column) / count)
+        return self._sum(series, column) / self._count(series, column)
 
     def std(self, series: Series, column: str) -> Column:
         """The sample standard deviation of the window's values."""
         spread = F.stddev_samp(column).over(self._sliding_frame(series))
-        return F.when(self._count(series, column) >= self.min_values, spread)
+        return F.when(self._count(series, column).isNotNull(), spread)
 
     def _count(self, series: Series, column: str) -> Column:
+        """The number of values in the window, or null if there are too few."""
         entered, left = self._running_frames(series)
-        count = F.count(column)
-        return count.over(entered) - count.over(left)
+        count, too_few = F.count(column), F.lit(self.min_values - 1)
+        return F.nullif(F.greatest(count.over(entered) - count.over(left), too_few), too_few)
 
     def _sum(self, series: Series, column: str) -> Column:
         """Spark adds up a sliding frame anew for every row. For whole numbers the difference of

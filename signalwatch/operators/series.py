@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from signalwatch.functions import ColumnOrName
-from signalwatch.operators.blocks import BLOCK, BORROWED, COPY_NO, cut_into_blocks
+from signalwatch.operators.blocks import BLOCK, BORROWED, COPY_NO, cut_into_blocks, measure
 
 
 class SeriesFunction(ABC):
@@ -69,11 +69,18 @@ class Series:
         Rows that agree in ``keys`` and ``order`` must be copies of each other, so ``order``
         normally ends in an id. With ``distinct`` they count once. ``lookback`` is the number of
         earlier rows that ``with_trailing`` may use.
+
+        The rows are counted, and sampled if they must be split, right away. Cache or store them
+        first if they are costly to compute.
         """
-        blocks = cut_into_blocks(rows, keys, order, lookback, keep_copies=not distinct)
-        if blocks is None:
-            series = cls.of_bounded(rows, order, keys, lookback=lookback)
+        extent = measure(rows, keys, lookback)
+        if extent.longest <= extent.block_rows:
+            by_key = rows.repartition(extent.tasks, *keys)
+            series = cls.of_bounded(by_key, order, keys, lookback=lookback)
         else:
+            blocks = cut_into_blocks(
+                rows, [*keys, *order], extent, lookback, keep_copies=not distinct
+            )
             tie_breakers = (COPY_NO,) if COPY_NO in blocks.placed.columns else ()
             series = cls(
                 blocks.shuffled, tuple(keys), (*order, *tie_breakers), True, lookback, blocks.placed

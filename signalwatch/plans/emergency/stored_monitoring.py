@@ -89,10 +89,11 @@ class StoredMonitoring(IncrementalJob):
         The bound over all hospitals lets the scan skip older data. Loads are not merged, since the
         versions of a visit have the same inputs and count once in a series.
         """
+        (earliest,) = new.agg(F.min("visit_datetime").cast("string")).first()
         starts = new.groupBy(*HOSPITAL).agg(F.min("visit_datetime").alias("since"))
         return (
             self.table.history()
-            .where(may_be_in_windows_from(starts.agg(F.min("since")).scalar()))
+            .where(may_be_in_windows_from(F.lit(earliest).cast("timestamp_ntz")))
             .join(starts, "hospital_id")
             .where(may_be_in_windows_from(F.col("since")))
         )

@@ -1,4 +1,9 @@
-"""Stored results that are brought up to date load by load."""
+"""Stored results that are brought up to date load by load.
+
+A load is numbered by the arrival that it reaches, so a table records how far it is in the same
+commit as its data. A row that is sent again repeats its arrival time: it falls in the same load as
+the original or, later on, behind that mark.
+"""
 
 from abc import ABC, abstractmethod
 from datetime import datetime
@@ -38,13 +43,25 @@ def split_by_arrival(rows: DataFrame, arrival: str, count: int) -> list[DataFram
     return [arrived_between(rows, arrival, after, until) for after, until in pairwise(cuts)]
 
 
-class IncrementalJob(ABC):
-    """Keeps a stored table in step with a source, by the time at which rows arrived in it.
+def load_number(until: Arrival) -> int:
+    """The number of the load that reaches this arrival."""
+    return (until - datetime.min) // datetime.resolution if isinstance(until, datetime) else until
+
+
+def next_load(
+    table: StoredTable, source: DataFrame, arrival: str, until: Arrival
+) -> DataFrame | None:
+    """The source rows from the table's mark up to ``until``; None if it is that far already."""
+    mark = max(table.loads(), default=None)
+    if mark is None:
+        return arrived_between(source, arrival, None, until)
+    if isinstance(until, datetime):
+        mark = datetime.min + mark * datetime.resolution
+    return arrived_between(source, arrival, mark, until) if mark < until else None
 
-    A load is numbered by the arrival time that it reaches, so the table itself records how far it
-    is, in the same commit as the data. A row that is sent again repeats its arrival time: it falls
-    in the same load as the original or, later on, behind the mark.
-    """
+
+class IncrementalJob(ABC):
+    """Keeps a stored table in step with a source, by the source's column ``arrival``."""
 
     arrival: str
 
@@ -63,17 +80,12 @@ class IncrementalJob(ABC):
     def result(self) -> DataFrame:
         """The table as its readers see it."""
 
-    def loaded_until(self) -> datetime | None:
-        """The arrival time that the finished loads reach."""
-        loads = self.table.loads()
-        return datetime.min + loads[-1] * datetime.resolution if loads else None
-
     def load(self, source: DataFrame, until: datetime) -> None:
         """Take in what arrived since the last load and up to ``until``, which must be complete."""
-        mark = self.loaded_until()
-        if mark is None or until > mark:
-            with cached(self.condense(arrived_between(source, self.arrival, mark, until))) as new:
-                self.table.commit(self.changes(new), (until - datetime.min) // datetime.resolution)
+        arrivals = next_load(self.table, source, self.arrival, until)
+        if arrivals is not None:
+            with cached(self.condense(arrivals)) as new:
+                self.table.commit(self.changes(new), load_number(until))
 
     def catch_up(self, source: DataFrame, loads: int = 3) -> DataFrame:
         """Take in the whole source in so many loads, and return the result."""

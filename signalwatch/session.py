@@ -8,11 +8,13 @@ from signalwatch.workspace import is_local
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-# Recording the Python line behind every expression would double the time that plans take to build.
+# Recording the Python line behind every expression would double the time that plans take to build,
+# and jobs with many stages generate more classes than Spark keeps by default.
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

@@ -12,9 +12,9 @@ class StoredTable:
     """A table kept as Parquet folders ``generation=<number>/load=<number>``.
 
     A load counts once Spark has marked its write as successful. A job that stops halfway thus
-    leaves the table as it was, and committing a load again changes nothing. With a ``key``, rows of
-    later loads take the place of earlier rows with that key, so an upsert writes only what
-    changed. A table has one writer at a time.
+    leaves the table as it was, and committing a load again changes nothing. With a ``key``, which
+    is unique within a load, rows take the place of those of earlier loads, so an upsert writes only
+    what changed. A table has one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = ()):
@@ -31,10 +31,11 @@ class StoredTable:
     def commit(self, rows: DataFrame, load: int | None = None) -> bool:
         """Write the rows as the given load, or as the next one. False if it was done already."""
         generation, loads = self._current()
-        first_free = loads[-1] + 1 if loads else 0
-        if load is not None and load < first_free:
+        if load is None:
+            load = max(loads, default=-1) + 1
+        elif loads and load <= loads[-1]:
             return False
-        self._write(rows, generation, first_free if load is None else load)
+        self._write(rows, generation, load)
         return True
 
     def compact(self) -> None:
@@ -59,8 +60,8 @@ class StoredTable:
     def newest(self, rows: DataFrame) -> DataFrame:
         """Reduce rows taken from ``history`` to the latest one of each key."""
         if self.key:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("load"))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+            last_load = F.max("load").over(Window.partitionBy(*self.key))
+            rows = rows.withColumn("_last_load", last_load).where("load = _last_load")
         return rows.select(*self._columns)
 
     def _read(self, generation: int, loads: list[int]) -> DataFrame:
@@ -90,5 +91,5 @@ class StoredTable:
         glob = context._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{pattern}")
         matches = glob.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(glob) or ()
         return sorted(
-            int(re.findall(r"=(\d+)", match.getPath().toString())[-1]) for match in matches
+            int(re.findall(r"=(-?\d+)", match.getPath().toString())[-1]) for match in matches
         )

@@ -1,5 +1,6 @@
 """What all streaming jobs share: a sink that writes exactly once, and the replay of a table."""
 
+import math
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
@@ -12,11 +13,12 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from signalwatch.plans.incremental import split_by_arrival
+from signalwatch.plans.incremental import arrival_cuts, load_number, next_load
 from signalwatch.sources.stored import StoredTable
 from signalwatch.sources.tables import read_table, schema_of
 from signalwatch.streaming.feeds import FEED_DISORDER, read_feed
 
+_BATCH_ROWS_PER_CORE = 250_000
 _EMPTY_BATCHES_SETTING = "spark.sql.streaming.noDataMicroBatches.enabled"
 _STARTING = threading.Lock()
 
@@ -69,18 +71,24 @@ class StreamJob(ABC):
         """Process what the feed holds now, then stop."""
         self._run_available(self.writers(feed))
 
-    def replay(self, data_dir: str, deliveries: int = 3) -> DataFrame:
+    def replay(self, data_dir: str, deliveries: int | None = None) -> DataFrame:
         """Play an input table through the job in order of arrival, and return the final result.
 
-        The job is stopped and resumed between deliveries, as a scheduled one would be.
+        The job is stopped and resumed between deliveries, as a scheduled one would be. By default
+        there are at least two, and as many as keep a micro-batch within the cluster's memory.
         """
+        rows = read_table(self.spark, data_dir, self.source)
+        if deliveries is None:
+            batch_rows = _BATCH_ROWS_PER_CORE * self.spark.sparkContext.defaultParallelism
+            deliveries = max(math.ceil(rows.count() / batch_rows), 2)
+        cuts = arrival_cuts(rows, self.arrival, deliveries)
         inbox = StoredTable(self.spark, self.path("inbox"), schema_of(self.source))
-        loads = split_by_arrival(
-            read_table(self.spark, data_dir, self.source), self.arrival, deliveries
-        )
         writers = self.writers(read_feed(self.spark, f"{inbox.path}/*/*", self.source))
-        for number, load in enumerate(loads, start=1):
-            if inbox.commit(load, number) or number == len(loads):
+        for until in cuts:
+            delivery = next_load(inbox, rows, self.arrival, until)
+            if delivery is not None:
+                inbox.commit(delivery, load_number(until))
+            if delivery is not None or until == cuts[-1]:
                 self._run_available(writers)
         return self.final_result()
 

@@ -14,6 +14,7 @@ from signalwatch.plans.emergency.stored_monitoring import StoredMonitoring
 from signalwatch.plans.emergency.validation import validate_visits, visit_validation
 from signalwatch.plans.exports import sql as export_sql
 from signalwatch.plans.exports.ingest import MetricIngest
+from signalwatch.plans.incremental import load_number
 from signalwatch.plans.services import sql as service_sql
 from signalwatch.plans.services.daily import DailyAssessments
 from signalwatch.plans.services.signals import read_observations
@@ -127,7 +128,7 @@ def test_loads_may_be_cut_anywhere_repeated_and_stopped(
     job.load(source, datetime(2024, 3, 20))
     interrupt_last_load(job.table)
     job.load(source, datetime(2024, 3, 18, 10))
-    assert job.loaded_until() == datetime(2024, 3, 18, 10)
+    assert job.table.loads()[-1] == load_number(datetime(2024, 3, 18, 10))
     assert_matches_sql(job_type(spark, output).catch_up(source, loads=1), sql, odd_dir)
 
 

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from signalwatch.plans.services.signals import read_observations
 from signalwatch.sources.tables import read_table, table_path
@@ -14,6 +15,7 @@ from signalwatch.streaming.feeds import read_feed
 from signalwatch.streaming.job import StreamJob
 from signalwatch.tuning import concurrently
 from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.odd_tables import odd_tables
 
 
 class Feed:
@@ -145,12 +147,20 @@ def test_an_anomaly_that_arrives_out_of_order_joins_two_incidents(spark, tables,
     assert_same_rows(incidents, [(datetime(2024, 3, 4), 3), (datetime(2024, 3, 4, 3, 1), 1)])
 
 
-def test_a_replay_can_be_repeated_but_a_closed_job_takes_no_new_visits(spark, odd_dir, output):
+def test_a_replay_resumes_with_other_cuts_and_a_grown_table(spark, tables, odd_dir, output):
+    rows = odd_tables()["system_metrics"]
+    earlier = [row for row in rows if row["received_at"] < datetime(2024, 3, 10, 12)]
+    job = services.ServiceAssessments(spark, output)
+    job.replay(tables(system_metrics=earlier))
+    assert_matches_sql(job.replay(odd_dir, deliveries=5), sql.STREAM_SERVICE_ASSESSMENT, odd_dir)
+
+
+def test_a_closed_job_repeats_its_result_but_takes_no_new_visits(spark, tables, odd_dir, output):
     job = emergency.StateChanges(spark, output)
     job.replay(odd_dir, deliveries=1)
-    assert_matches_sql(job.replay(odd_dir, deliveries=1), sql.STREAM_STATE_CHANGES, odd_dir)
-    with pytest.raises(Exception, match="takes no more visits"):
-        job.replay(odd_dir, deliveries=2)
+    assert_matches_sql(job.replay(odd_dir), sql.STREAM_STATE_CHANGES, odd_dir)
+    with pytest.raises(StreamingQueryException, match="takes no more visits"):
+        job.replay(tables(ed_visits=[{"visit_id": 1, "recorded_at": datetime(2025, 1, 1)}]))
 
 
 def test_the_drift_watch_needs_its_baseline(spark, odd_dir, output):
