@@ -56,3 +56,8 @@ def finite_or_null(value: ColumnOrName) -> Column:
 def all_present(*values: ColumnOrName) -> Column:
     """True where no value is null. Unlike ``dropna``, this regards NaN as a value."""
     return reduce(operator.and_, (F.isnotnull(value) for value in values))
+
+
+def without_noise(value: Column, tolerance: float = 1e-9) -> Column:
+    """Exactly 0 where a statistic differs from it by floating-point noise alone."""
+    return F.when(F.abs(value) <= tolerance, 0.0).otherwise(value)

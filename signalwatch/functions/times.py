@@ -44,7 +44,7 @@ def parse_time(text: ColumnOrName, layout: str = STANDARD_LAYOUT) -> Column:
             for field in _FIELDS
         ]
         standard = F.concat_ws(" ", F.concat_ws("-", *parts[:3]), F.concat_ws(":", *parts[3:]))
-    pattern = re.sub("[yMdHms]", "[0-9]", re.escape(shape))
+    pattern = re.sub("[yMdHms]", "[0-9]", re.escape(shape).replace("yyyy", "(?!0000)yyyy"))
     return F.when(text.rlike(rf"\A{pattern}\z"), standard.try_cast("timestamp_ntz"))
 
 

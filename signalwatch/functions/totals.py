@@ -53,3 +53,13 @@ def varies(value: ColumnOrName) -> Column:
     """Aggregate to whether the values differ. A computed variance can be tiny without being 0."""
     value = as_column(value)
     return F.min(value) < F.max(value)
+
+
+def spread(value: ColumnOrName) -> Column:
+    """Aggregate to the sample standard deviation, or to null if the values do not differ."""
+    return F.when(varies(value), F.stddev_samp(value))
+
+
+def correlation(first: ColumnOrName, second: ColumnOrName) -> Column:
+    """Aggregate complete pairs to their Pearson correlation; null if either side is constant."""
+    return F.try_divide(F.covar_samp(first, second), spread(first) * spread(second))

@@ -3,7 +3,7 @@
 Doing that directly takes a pass over the data for every iteration. Here each key's values are
 summarised in narrow cells, and all iterations run on the cells. The outcome is exact unless a
 limit falls between the lowest and highest value of some cell. Such cells are divided by another
-pass over the data and the iterations run again; two or three passes are usually enough.
+pass over the data and the iterations run again; a few passes are enough even for billions of rows.
 """
 
 import sys
@@ -41,9 +41,8 @@ def sigma_clip(rows: DataFrame, key: str, value: str, sigmas: float = 3.0) -> Da
         cells = _judge(_summarise(values, key), key, sigmas)
         while undecided := cells.where("straddles").count():
             finer = _divide(values, broadcast_if_few(cells.where("straddles"), undecided), key)
-            cells = _judge(
-                cells.where("NOT straddles").select(*finer.columns).union(finer), key, sigmas
-            )
+            decided = cells.where("NOT straddles").select(*finer.columns)
+            cells = _judge(decided.union(finer), key, sigmas)
 
     return cells.groupBy(key).agg(
         F.sum("size").alias("value_count"),
@@ -63,10 +62,8 @@ def _summarise(values: DataFrame, key: str, *within_band: Column) -> DataFrame:
         "centre": F.when(low < high, F.avg("_value")).otherwise(low),
         "variance": F.when(low < high, F.var_pop("_value")).otherwise(0.0),
     }
-    cells = values.groupBy(key, "_band", *within_band).agg(
-        *(v.alias(name) for name, v in cell.items())
-    )
-    return cells.select(key, "_band", *cell)
+    figures = [figure.alias(name) for name, figure in cell.items()]
+    return values.groupBy(key, "_band", *within_band).agg(*figures).select(key, "_band", *cell)
 
 
 def _divide(values: DataFrame, cells: DataFrame, key: str) -> DataFrame:
@@ -74,17 +71,15 @@ def _divide(values: DataFrame, cells: DataFrame, key: str) -> DataFrame:
     number, start, end = F.col("_value"), F.col("_from"), F.col("_to")
     bounds = cells.select(key, "_band", F.col("low").alias("_from"), F.col("high").alias("_to"))
     inside = values.join(bounds, [key, "_band"]).where(number.between(start, end))
-    return _summarise(
-        inside, key, start, F.floor((number - start) / (end - start) * _PARTS_PER_DIVISION)
-    )
+    part = F.floor((number - start) / (end - start) * _PARTS_PER_DIVISION)
+    return _summarise(inside, key, start, part)
 
 
 def _judge(cells: DataFrame, key: str, sigmas: float) -> DataFrame:
     verdict = "removed_in bigint, straddles boolean, mean double, std double"
     schema = f"{cells.schema.toNullable().toDDL()}, {verdict}"
-    return checkpoint(
-        cells.groupBy(key).applyInArrow(lambda table: _clip_cells(table, sigmas), schema)
-    )
+    judged = cells.groupBy(key).applyInArrow(lambda table: _clip_cells(table, sigmas), schema)
+    return checkpoint(judged)
 
 
 def _clip_cells(cells: pa.Table, sigmas: float) -> pa.Table:
@@ -97,6 +92,7 @@ def _clip_cells(cells: pa.Table, sigmas: float) -> pa.Table:
     while True:
         kept = removed_in == 0
         count = size[kept].sum()
+        # Measured from the fullest cell, the mean of equal values is exactly that value.
         origin = centre[kept][size[kept].argmax()]
         mean = origin + (size * (centre - origin))[kept].sum() / count
         std = np.sqrt((size * (variance + (centre - mean) ** 2))[kept].sum() / max(count - 1, 1))
@@ -109,11 +105,10 @@ def _clip_cells(cells: pa.Table, sigmas: float) -> pa.Table:
         if not outside.any():
             break
         removed_in[outside] = removed_in.max() + 1
+    spread = pa.scalar(std if count > 1 else None, pa.float64())
     return (
         cells.append_column("removed_in", pa.array(removed_in))
         .append_column("straddles", pa.array(straddles))
         .append_column("mean", pa.repeat(mean, len(size)))
-        .append_column(
-            "std", pa.repeat(pa.scalar(std if count > 1 else None, pa.float64()), len(size))
-        )
+        .append_column("std", pa.repeat(spread, len(size)))
     )

@@ -10,7 +10,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinear
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalwatch.functions.totals import varies
+from signalwatch.functions.totals import spread
 from signalwatch.tuning import cached
 
 # Labels and probabilities stay this far from 0 and 1, so one-sided data still has a finite fit.
@@ -52,19 +52,14 @@ def logistic_probability(
     return F.least(F.greatest(probability, F.lit(_CERTAINTY_MARGIN)), F.lit(1 - _CERTAINTY_MARGIN))
 
 
-def with_clusters(rows: DataFrame, features: Sequence[str], count: int, name: str) -> DataFrame:
+def with_clusters(rows: DataFrame, features: Sequence[str], count: int, column: str) -> DataFrame:
     """Add k-means clusters of the standardised features, numbered by rising mean of the first.
 
     The rows are read several times, so pass a stored or checkpointed frame.
     """
-    scales = rows.agg(
-        *(
-            F.struct(F.avg(feature), F.when(varies(feature), F.stddev_pop(feature)))
-            for feature in features
-        )
-    ).first()
+    scales = rows.agg(*(F.struct(F.avg(name), spread(name)) for name in features)).first()
     if not any(std for _, std in scales):
-        return rows.withColumn(name, F.lit(0).cast("long"))
+        return rows.withColumn(column, F.lit(0).cast("long"))
 
     standardised = [
         (F.col(feature) - mean) / std if std else F.lit(0.0)
@@ -73,15 +68,12 @@ def with_clusters(rows: DataFrame, features: Sequence[str], count: int, name: st
     points = rows.withColumn("features", _vector(standardised))
     # MLlib fails if it starts from fewer centres than it is asked for.
     count = rows.select(*features).distinct().limit(count).count()
-    model = KMeans(
-        k=count, initSteps=count, seed=_CLUSTERING_SEED, maxIter=100, tol=0.01
-    ).fit(points)
-    assigned = model.transform(points)
+    learner = KMeans(k=count, initSteps=count, seed=_CLUSTERING_SEED, maxIter=100, tol=0.01)
+    assigned = learner.fit(points).transform(points)
     levels = assigned.groupBy("prediction").agg(F.avg(features[0])).collect()
     ranking = [cluster for cluster, _ in sorted(levels, key=operator.itemgetter(1))]
-    return assigned.select(
-        *rows.columns, (F.array_position(F.lit(ranking), F.col("prediction")) - 1).alias(name)
-    )
+    rank = F.array_position(F.lit(ranking), F.col("prediction")) - 1
+    return assigned.select(*rows.columns, rank.alias(column))
 
 
 def _vector(values: list[Column]) -> Column:

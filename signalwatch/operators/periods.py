@@ -52,14 +52,14 @@ def trailing_period_means(
     period = Window.partitionBy(*keys, "_period").orderBy("_offset")
 
     def trailing(total: str) -> Column:
-        at_start = F.sum(F.col(total) * age).over(throughout(period))
-        return at_start + F.sum(F.col(total) * (1 - 2 * age)).over(period)
+        amount = F.col(total)
+        at_start = F.sum(F.when(age == 1, amount).otherwise(0)).over(throughout(period))
+        return at_start + F.sum(F.when(age == 1, -amount).otherwise(amount)).over(period)
 
     def mean(name: str) -> Column:
         count = F.col(f"_{name}_count")
-        return F.when(
-            count >= min_values, total_of_parts([F.col(part) for part in parts[name]]) / count
-        )
+        total = total_of_parts([F.col(part) for part in parts[name]])
+        return F.when(count >= min_values, total / count).alias(name)
 
     return (
         rows.groupBy(*keys, epoch_seconds(time).alias("_second"))
@@ -68,12 +68,7 @@ def trailing_period_means(
         .withColumns({"_period": second - offset + age * seconds, "_offset": offset})
         .withColumns({name: trailing(name) for name in totals})
         .where(age == 0)
-        .select(
-            *keys,
-            from_epoch_seconds(second).alias(time),
-            "row_count",
-            *(mean(n).alias(n) for n in means),
-        )
+        .select(*keys, from_epoch_seconds(second).alias(time), "row_count", *map(mean, means))
     )
 
 

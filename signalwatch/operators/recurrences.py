@@ -86,9 +86,8 @@ class MovingAverage(SeriesFunction):
         step = before % self._stretch_rows
         stretch = Window.partitionBy(*series.keys, BLOCK, before - step).orderBy(step)
         entering = F.col(self.column) * (1 - self._decay)
-        own = (
-            F.sum(entering / self._decay_over(step)).over(so_far(stretch)) * self._decay_over(step)
-        )
+        decayed = self._decay_over(step)
+        own = F.sum(entering / decayed).over(so_far(stretch)) * decayed
         stretch_end = F.when(step == self._stretch_rows - 1, own)
         rows_before = earlier(series.window.orderBy(before))
         inherited = F.zeroifnull(F.last(stretch_end, ignorenulls=True).over(rows_before))

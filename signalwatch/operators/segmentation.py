@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-# Cuts whose gains differ by less than this share are equally good; the rest is rounding noise.
+# Figures that differ by less than this share are equal but for floating-point noise.
 _TIE_TOLERANCE = 1e-12
 
 # Executors then run this module's functions without having the package installed.
@@ -56,7 +56,7 @@ def _segment(
             continue
         place = start + _best_cut(values[start:end], min_length)
         before, after = values[start:place].mean(), values[place:end].mean()
-        if abs(after - before) > min_shift:
+        if abs(after - before) > min_shift * (1 + _TIE_TOLERANCE):
             cuts.append((place, depth, before, after))
             pending += [(start, place, depth + 1), (place, end, depth + 1)]
     return cuts

@@ -27,9 +27,8 @@ def as_of_join(
         F.col(time) >= F.col(valid_from),
         F.isnull("_valid_to") | (F.col(time) < F.col("_valid_to")),
     ]
-    return rows.join(
-        entries.withColumnRenamed(key, "_key"), in_force, "left"
-    ).drop("_key", "_valid_to")
+    joined = rows.join(entries.withColumnRenamed(key, "_key"), in_force, "left")
+    return joined.drop("_key", "_valid_to")
 
 
 def join_periods(

@@ -130,9 +130,8 @@ def hospital_rolling_monitoring(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Write every hospital's monitoring table, each into a folder that can be read alone."""
-    monitored = monitor_visits(
-        read_visits(spark, data_dir), HOSPITAL
-    ).with_functions(row_index=RowIndex())
+    visits = read_visits(spark, data_dir)
+    monitored = monitor_visits(visits, HOSPITAL).with_functions(row_index=RowIndex())
     table = with_rounded_means(monitored.select("hospital_id", "row_index", *MONITORING_COLUMNS))
     return write_parquet(
         table, output_folder(spark, output), "hospital_rolling_monitoring", "hospital_id"

@@ -54,6 +54,7 @@ def time_in_state(monitored: Series) -> DataFrame:
     A state lasts from a visit to the next. Every stay has one first and one last visit, so
     counting last visits gives the entries, and only the next row is needed.
     """
+    seconds = F.zeroifnull(whole_seconds_between("visit_datetime", "next_time"))
     stay_ends = ~F.col("system_state_row").eqNullSafe(F.col("next_state"))
     return (
         monitored.with_functions(
@@ -63,9 +64,7 @@ def time_in_state(monitored: Series) -> DataFrame:
         .groupBy(*monitored.keys, F.col("system_state_row").alias("system_state"))
         .agg(
             F.count("*").alias("row_count"),
-            F.zeroifnull(
-                F.sum(whole_seconds_between("visit_datetime", "next_time"))
-            ).alias("seconds_in_state"),
+            F.sum(seconds).alias("seconds_in_state"),
             F.count_if(stay_ends).alias("entry_count"),
         )
     )

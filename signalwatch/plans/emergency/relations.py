@@ -5,8 +5,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalwatch.functions.signals import all_present, guarded_ratio
-from signalwatch.functions.totals import varies
+from signalwatch.functions.signals import all_present, without_noise
+from signalwatch.functions.totals import correlation, varies
 from signalwatch.plans.emergency.scoring import (
     HOSPITAL,
     LWBS,
@@ -32,12 +32,11 @@ def correlate_signals(visits: DataFrame) -> DataFrame:
     def pair(first: str, second: str) -> Column:
         both = all_present(signals[first], signals[second])
         a, b = (F.when(both, F.col(signals[name])) for name in (first, second))
-        correlation = guarded_ratio(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
         return F.struct(
             F.lit(first).alias("signal_a"),
             F.lit(second).alias("signal_b"),
             F.count(a).alias("pair_count"),
-            F.when(varies(a) & varies(b), correlation).alias("correlation"),
+            without_noise(correlation(a, b)).alias("correlation"),
         )
 
     return (
@@ -70,18 +69,18 @@ def regress_satisfaction(visits: DataFrame, min_visits: int = 30) -> DataFrame:
     wait_slope = (with_wait * nurse_variance - with_nurses * shared) / divisor
     nurse_slope = (with_nurses * wait_variance - with_wait * shared) / divisor
     explained = wait_slope * with_wait + nurse_slope * with_nurses
+    mean_effect = wait_slope * F.avg(WAIT) + nurse_slope * F.avg(NURSE_RATIO)
+    fit = {
+        "intercept": F.avg(SATISFACTION) - mean_effect,
+        "wait_slope": wait_slope,
+        "nurse_slope": nurse_slope,
+        "r_squared": F.when(varies(SATISFACTION), explained / F.var_pop(SATISFACTION)),
+    }
     return (
         each_once(usable)
         .groupBy(*HOSPITAL)
-        .agg(
-            F.count("*").alias("visit_count"),
-            (
-                F.avg(SATISFACTION) - wait_slope * F.avg(WAIT) - nurse_slope * F.avg(NURSE_RATIO)
-            ).alias("intercept"),
-            wait_slope.alias("wait_slope"),
-            nurse_slope.alias("nurse_slope"),
-            F.when(varies(SATISFACTION), explained / F.var_pop(SATISFACTION)).alias("r_squared"),
-        )
+        .agg(F.count("*").alias("visit_count"), *(value.alias(name) for name, value in fit.items()))
+        .withColumns({name: without_noise(F.col(name)) for name in fit})
     )
 
 

@@ -95,6 +95,7 @@ def _with_region_and_week(visits: DataFrame, hospitals: DataFrame) -> DataFrame:
 def profile_hours(visits: DataFrame) -> DataFrame:
     """Load and means per hospital and hour of the day; ``wait_rank`` 1 is the slowest hour."""
     slowest_first = Window.partitionBy(*HOSPITAL).orderBy(F.desc_nulls_last("avg_wait_time"))
+    all_visits = F.sum("visit_count").over(throughout(slowest_first))
     means = {"avg_wait_time": WAIT, "avg_nurse_patient_ratio": NURSE_RATIO, "lwbs_rate": LWBS}
     return (
         attributed(each_once(visits))
@@ -107,9 +108,7 @@ def profile_hours(visits: DataFrame) -> DataFrame:
             "hospital_id",
             "hour_of_day",
             "visit_count",
-            (
-                F.col("visit_count") / F.sum("visit_count").over(throughout(slowest_first))
-            ).alias("visit_share"),
+            (F.col("visit_count") / all_visits).alias("visit_share"),
             *means,
             F.when(F.isnotnull("avg_wait_time"), F.rank().over(slowest_first))
             .cast("long")

@@ -21,9 +21,8 @@ from signalwatch.plans.emergency.scoring import (
     score_visits,
 )
 from signalwatch.plans.emergency.status import status_cards
-from signalwatch.sources.csv_files import VISIT_COLUMNS, parse_records
+from signalwatch.sources.csv_files import VISIT_COLUMNS, parse_records, read_file_table
 from signalwatch.sources.reports import write_csv
-from signalwatch.sources.tables import read_table
 from signalwatch.tuning import cached, concurrently
 from signalwatch.workspace import output_folder
 
@@ -85,5 +84,5 @@ def _count(report: DataFrame, name: str) -> DataFrame:
 
 def ed_monitoring_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn all visit exports into the assessment, the monitoring table and the dashboard data."""
-    records = parse_records(read_table(spark, data_dir, "visit_files"), VISIT_COLUMNS)
+    records = parse_records(read_file_table(spark, data_dir, "visit_files"), VISIT_COLUMNS)
     return write_monitoring_reports(records, output_folder(spark, output))

@@ -148,9 +148,8 @@ def monitor_visits(
 
 def ordered_visit_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """All visits numbered in time order, with their walk-out and high-wait flags."""
-    series = Series.arrange(
-        read_visits(spark, data_dir), VISIT_ORDER
-    ).with_functions(row_index=RowIndex())
+    visits = read_visits(spark, data_dir)
+    series = Series.arrange(visits, VISIT_ORDER).with_functions(row_index=RowIndex())
     flags = (F.col(flag).cast("long") for flag in (LWBS, HIGH_WAIT))
     return series.select("row_index", "visit_id", "visit_datetime", *flags)
 

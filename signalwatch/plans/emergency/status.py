@@ -28,6 +28,7 @@ from signalwatch.plans.emergency.scoring import (
     score_series,
 )
 from signalwatch.sources.tables import read_table
+from signalwatch.tuning import lookup_table
 from signalwatch.workspace import checkpoint
 
 # How many windows back from the end of a series the latest monitored visit is looked for first.
@@ -42,32 +43,34 @@ def latest_status(
     That row nearly always lies among the newest visits, which can be found without shuffling the
     rest. Only a series whose newest visits hold no such row is scored from its start.
     """
-    depth = _RECENT_WINDOWS * policy.window.size
-    newest = newest_rows(visits, VISIT_ORDER, keys, depth).withColumn(
-        "place", depth - F.col("recency")
-    )
-    scored = score_series(
-        Series.of_bounded(newest, ["place"], keys, lookback=policy.window.lookback), policy
-    )
-    last = F.max(F.when(is_monitored(), F.struct("place", *MONITORING_COLUMNS)))
-    has_whole_window = F.coalesce(last["place"] >= policy.window.lookback, F.lit(False))
-    found = checkpoint(
-        scored.rows()
-        .groupBy(*keys)
-        .agg(last.alias("last"), ((F.count("*") < depth) | has_whole_window).alias("settled"))
-    )
-
+    found = checkpoint(_search_newest_visits(visits, keys, policy))
     latest = found.where("settled AND last IS NOT NULL").select(*keys, "last.*").drop("place")
-    if not (unsettled := found.where("NOT settled")).isEmpty():
+    unsettled = found.where("NOT settled")
+    if not unsettled.isEmpty():
         if keys:
             open_series = unsettled.select(F.struct(*keys).alias("series"))
-            visits = visits.join(open_series, F.struct(*keys) == F.col("series"), "left_semi")
-        latest = latest.union(
-            monitor_visits(visits, keys, policy).last_rows().select(*latest.columns)
-        )
+            visits = visits.join(
+                lookup_table(open_series), F.struct(*keys) == F.col("series"), "left_semi"
+            )
+        further_back = monitor_visits(visits, keys, policy).last_rows()
+        latest = latest.union(further_back.select(*latest.columns))
     return with_rounded_means(latest)
 
 
+def _search_newest_visits(visits: DataFrame, keys: Sequence[str], policy: VisitPolicy) -> DataFrame:
+    """Per series, the ``last`` monitored row among its newest visits, and if that is ``settled``.
+
+    It is if those visits hold that row's whole window, or the whole series.
+    """
+    depth, lookback = _RECENT_WINDOWS * policy.window.size, policy.window.lookback
+    newest = newest_rows(visits, VISIT_ORDER, keys, depth)
+    newest = newest.withColumn("place", depth - F.col("recency"))
+    scored = score_series(Series.of_bounded(newest, ["place"], keys, lookback=lookback), policy)
+    last = F.max(F.when(is_monitored(), F.struct("place", *MONITORING_COLUMNS)))
+    settled = (F.count("*") < depth) | F.coalesce(last["place"] >= lookback, F.lit(False))
+    return scored.rows().groupBy(*keys).agg(last.alias("last"), settled.alias("settled"))
+
+
 def wait_band(policy: VisitPolicy = DEFAULT_POLICY) -> Column:
     """The colour of the rolling wait."""
     return ceiling_colour(ROLLING_WAIT, policy.max_wait)

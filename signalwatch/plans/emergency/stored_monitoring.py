@@ -1,10 +1,12 @@
 """Stored monitoring tables of all hospitals, extended and repaired load by load."""
 
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signalwatch.functions.times import time_literal
 from signalwatch.operators.series import Series
 from signalwatch.plans.emergency.scoring import (
     DEFAULT_POLICY,
@@ -18,6 +20,7 @@ from signalwatch.plans.emergency.scoring import (
 )
 from signalwatch.plans.incremental import IncrementalJob
 from signalwatch.sources.stored import StoredTable
+from signalwatch.tuning import lookup_table
 from signalwatch.workspace import output_folder
 
 SCORING_INPUTS = ("visit_id", "hospital_id", "visit_datetime", *ROLLING_MEANS.values())
@@ -38,7 +41,7 @@ def in_windows_until(series: Series) -> Column:
 
     Visits that arrive later can only bring that time forward, so a stored value stays a safe bound.
     """
-    return F.lead("visit_datetime", series.lookback).over(series.window)
+    return F.lead("visit_datetime", max(series.lookback, 1)).over(series.window)
 
 
 def may_be_in_windows_from(time: Column) -> Column:
@@ -89,11 +92,13 @@ class StoredMonitoring(IncrementalJob):
         The bound over all hospitals lets the scan skip older data. Loads are not merged, since the
         versions of a visit have the same inputs and count once in a series.
         """
-        (earliest,) = new.agg(F.min("visit_datetime").cast("string")).first()
-        starts = new.groupBy(*HOSPITAL).agg(F.min("visit_datetime").alias("since"))
+        if not self.table.loads():
+            return self.table.history()
+        starts = lookup_table(new.groupBy(*HOSPITAL).agg(F.min("visit_datetime").alias("since")))
+        earliest = starts.agg(F.min("since")).first()[0] or datetime.max
         return (
             self.table.history()
-            .where(may_be_in_windows_from(F.lit(earliest).cast("timestamp_ntz")))
+            .where(may_be_in_windows_from(time_literal(earliest)))
             .join(starts, "hospital_id")
             .where(may_be_in_windows_from(F.col("since")))
         )

@@ -16,9 +16,10 @@ from signalwatch.sources.csv_files import (
     header_place,
     is_decimal,
     parse_integer,
+    read_file_table,
     with_header,
 )
-from signalwatch.sources.tables import read_table
+from signalwatch.tuning import lookup_table
 
 # Layouts in which exporters write dates. Of two that fit equally well, the earlier is chosen.
 DATE_LAYOUTS = (
@@ -95,7 +96,9 @@ def standardise_dates(
     """Rewrite dates from their file's ``date_layout`` to the standard one; misfits become null."""
     chosen = infer_date_layouts(records, text, layouts).select("file_id", "date_layout")
     times = (F.when(F.col("date_layout") == layout, parse_time(text, layout)) for layout in layouts)
-    return records.join(chosen, "file_id").withColumn(text, F.coalesce(*times).cast("string"))
+    return records.join(lookup_table(chosen), "file_id").withColumn(
+        text, F.coalesce(*times).cast("string")
+    )
 
 
 def _full_records(headed: DataFrame) -> DataFrame:
@@ -115,7 +118,7 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def files(table: str) -> DataFrame:
         source = F.lit(table).alias("source_table")
-        return read_table(spark, data_dir, table).select(source, "file_id", "file_text")
+        return read_file_table(spark, data_dir, table).select(source, "file_id", "file_text")
 
     both = files("metric_files").union(files("visit_files"))
     return infer_column_types(both, ["source_table", "file_id"])
@@ -123,11 +126,11 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_layout_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date layout of every visit export, and how many of its dates fit it."""
-    dates = _visit_dates(read_table(spark, data_dir, "visit_files"))
+    dates = _visit_dates(read_file_table(spark, data_dir, "visit_files"))
     return infer_date_layouts(dates, "visit_date")
 
 
 def visit_date_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every exported visit's date in the standard layout, whichever one its file uses."""
-    dates = _visit_dates(read_table(spark, data_dir, "visit_files"))
+    dates = _visit_dates(read_file_table(spark, data_dir, "visit_files"))
     return standardise_dates(dates.where(F.col("record_no") > 0), "visit_date")

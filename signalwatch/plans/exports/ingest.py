@@ -4,9 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalwatch.functions.times import parse_time
-from signalwatch.sources.csv_files import METRIC_COLUMNS, VISIT_COLUMNS, CsvColumn, parse_records
+from signalwatch.sources.csv_files import (
+    METRIC_COLUMNS,
+    VISIT_COLUMNS,
+    CsvColumn,
+    parse_records,
+    read_file_table,
+)
 from signalwatch.sources.stored import StoredTable
-from signalwatch.sources.tables import read_table
 from signalwatch.tuning import cached
 from signalwatch.workspace import output_folder
 
@@ -87,12 +92,12 @@ def _unless_in(rows: DataFrame, table: StoredTable) -> DataFrame:
 def metric_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the metric exports that are new, and return what became of every record."""
     ingest = MetricIngest(spark, output_folder(spark, output))
-    ingest.load(read_table(spark, data_dir, "metric_files"))
+    ingest.load(read_file_table(spark, data_dir, "metric_files"))
     return ingest.outcomes()
 
 
 def visit_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the visit exports that are new, and return what became of every record."""
     ingest = VisitIngest(spark, output_folder(spark, output))
-    ingest.load(read_table(spark, data_dir, "visit_files"))
+    ingest.load(read_file_table(spark, data_dir, "visit_files"))
     return ingest.outcomes()

@@ -5,7 +5,8 @@ def strict_time(
     text: str, pattern: str = r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d", layout: str = "%Y-%m-%d %H:%M:%S"
 ) -> str:
     """An expression for text that has exactly the layout and is a real time, else null."""
-    return f"if(regexp_full_match({text}, '{pattern}'), try_strptime({text}, '{layout}'), NULL)"
+    time = f"try_strptime({text}, '{layout}')"
+    return f"if(regexp_full_match({text}, '{pattern}') AND year({time}) > 0, {time}, NULL)"
 
 
 def _integer(text: str) -> str:

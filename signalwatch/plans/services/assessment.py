@@ -20,7 +20,7 @@ from signalwatch.plans.services.signals import (
     read_observations,
     with_signals,
 )
-from signalwatch.sources.csv_files import METRIC_COLUMNS, parse_records
+from signalwatch.sources.csv_files import METRIC_COLUMNS, parse_records, read_file_table
 from signalwatch.sources.reports import write_summary_csv
 from signalwatch.sources.tables import read_table
 from signalwatch.workspace import output_folder
@@ -160,7 +160,7 @@ def rank_worst_services(
 
 def system_assessment(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Assess all metric exports as one system and write the result as CSV."""
-    records = parse_records(read_table(spark, data_dir, "metric_files"), METRIC_COLUMNS)
+    records = parse_records(read_file_table(spark, data_dir, "metric_files"), METRIC_COLUMNS)
     return write_assessment(records, output_folder(spark, output))
 
 
@@ -168,7 +168,7 @@ def system_assessment_extended(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """The system assessment with the mean number of requests per error."""
-    records = parse_records(read_table(spark, data_dir, "metric_files"), METRIC_COLUMNS)
+    records = parse_records(read_file_table(spark, data_dir, "metric_files"), METRIC_COLUMNS)
     return write_assessment(records, output_folder(spark, output), extended=True)
 
 

@@ -6,9 +6,9 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalwatch.functions.signals import all_present, guarded_ratio
+from signalwatch.functions.signals import all_present
 from signalwatch.functions.times import time_literal
-from signalwatch.functions.totals import varies
+from signalwatch.functions.totals import correlation, spread
 from signalwatch.operators.clipping import sigma_clip
 from signalwatch.plans.services.signals import (
     BASELINE_END,
@@ -20,6 +20,7 @@ from signalwatch.plans.services.signals import (
     with_signals,
 )
 from signalwatch.sources.reports import write_parquet
+from signalwatch.tuning import lookup_table
 from signalwatch.workspace import output_folder
 
 # An hour with this many observations trusts its own median, or its own tail, as much as the
@@ -29,7 +30,7 @@ _TAIL_PRIOR_ROWS = 40
 
 # The 99.9th percentile of the chi-squared distribution with three degrees of freedom.
 JOINT_SCORE_LIMIT = 16.27
-_JOINT_SIGNALS = ("requests", "error_rate", "avg_latency_ms")
+_JOINT_SIGNALS = {"x": "requests", "y": "error_rate", "z": "avg_latency_ms"}
 _MIN_JOINT_ROWS = 30
 _MIN_DETERMINANT = 1e-6
 
@@ -63,15 +64,14 @@ def learn_hourly_limits(observations: DataFrame, train_until: datetime = BASELIN
     summary = F.struct(
         "rows", F.col("percentiles")[0].alias("median"), F.col("percentiles")[1].alias("tail")
     )
+    by_hour = F.collect_list(F.when(F.isnotnull("hour"), F.struct("hour", summary)))
     per_service = (
         training.groupingSets([[*SERVICE, "hour"], SERVICE], *SERVICE, "hour")
         .agg(F.count("*").alias("rows"), percentiles.alias("percentiles"))
         .groupBy(*SERVICE)
         .agg(
             F.max(F.when(F.isnull("hour"), summary)).alias("overall"),
-            F.map_from_entries(
-                F.collect_list(F.when(F.isnotnull("hour"), F.struct("hour", summary)))
-            ).alias("hours"),
+            F.map_from_entries(by_hour).alias("hours"),
         )
     )
 
@@ -103,44 +103,43 @@ def score_joint_anomalies(
     complete = busy(attributed(observations)).where(all_present("errors", "total_latency_ms"))
     is_past = F.col("observed_at") < time_literal(train_until)
     models = _fit_joint_models(with_signals(each_once(complete.where(is_past))))
-
-    x, y, z = (
-        (F.col(name) - F.col(f"mean_{i}")) / F.col(f"std_{i}")
-        for i, name in enumerate(_JOINT_SIGNALS)
-    )
-    xy, xz, yz = F.col("corr_01"), F.col("corr_02"), F.col("corr_12")
-    y_rest, y_rest_variance = y - xy * x, 1 - xy * xy
-    z_rest = z - xz * x - (yz - xy * xz) / y_rest_variance * y_rest
-    score = x**2 + y_rest**2 / y_rest_variance + z_rest**2 * y_rest_variance / F.col("determinant")
     return (
         with_signals(each_once(complete.where(~is_past)))
-        .join(models, "service_id", "left")
-        .select("observation_id", "service_id", score.alias("anomaly_score"))
+        .join(lookup_table(models), "service_id", "left")
+        .select("observation_id", "service_id", _squared_distance().alias("anomaly_score"))
         .withColumn("is_anomaly", F.col("anomaly_score") > limit)
     )
 
 
 def _fit_joint_models(training: DataFrame) -> DataFrame:
     """Means, deviations and correlations, for the services whose correlations can be inverted."""
-    signals = list(enumerate(_JOINT_SIGNALS))
-    spread = {name: F.when(varies(name), F.stddev_samp(name)) for name in _JOINT_SIGNALS}
-    xy, xz, yz = F.col("corr_01"), F.col("corr_02"), F.col("corr_12")
+    signals = _JOINT_SIGNALS.items()
+    xy, xz, yz = F.col("xy"), F.col("xz"), F.col("yz")
     return (
         training.groupBy(*SERVICE)
         .agg(
             F.count("*").alias("training_rows"),
-            *(F.avg(name).alias(f"mean_{i}") for i, name in signals),
-            *(spread[name].alias(f"std_{i}") for i, name in signals),
-            *(
-                guarded_ratio(F.covar_samp(a, b), spread[a] * spread[b]).alias(f"corr_{i}{j}")
-                for (i, a), (j, b) in combinations(signals, 2)
-            ),
+            *(F.avg(signal).alias(f"mean_{axis}") for axis, signal in signals),
+            *(spread(signal).alias(f"std_{axis}") for axis, signal in signals),
+            *(correlation(a, b).alias(i + j) for (i, a), (j, b) in combinations(signals, 2)),
         )
+        .where(F.col("training_rows") >= _MIN_JOINT_ROWS)
         .withColumn("determinant", 1 + 2 * xy * xz * yz - xy**2 - xz**2 - yz**2)
-        .where(
-            (F.col("training_rows") >= _MIN_JOINT_ROWS) & (F.col("determinant") > _MIN_DETERMINANT)
-        )
+        .where(F.col("determinant") > _MIN_DETERMINANT)
+    )
+
+
+def _squared_distance() -> Column:
+    """Each standardised signal adds what those before it leave unexplained, over its variance."""
+    x, y, z = (
+        (F.col(signal) - F.col(f"mean_{axis}")) / F.col(f"std_{axis}")
+        for axis, signal in _JOINT_SIGNALS.items()
     )
+    xy, xz, yz = F.col("xy"), F.col("xz"), F.col("yz")
+    y_rest, y_variance = y - xy * x, 1 - xy * xy
+    z_rest = z - xz * x - (yz - xy * xz) / y_variance * y_rest
+    z_variance = F.col("determinant") / y_variance
+    return x**2 + y_rest**2 / y_variance + z_rest**2 / z_variance
 
 
 def clipped_latency_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

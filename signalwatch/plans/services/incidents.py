@@ -71,16 +71,12 @@ def assess_releases(
     A phase without observations has no state. ``turned_degraded`` marks the releases that were
     STABLE before and DEGRADED after.
     """
-    phase = F.col("phase")
+    phase, released = F.col("phase"), F.col("deployed_at")
+    start = F.when(phase == "before", released - F.lit(period)).otherwise(released)
     phases = (
-        deployments.where(F.isnotnull("deployed_at"))
+        deployments.where(released.isNotNull())
         .withColumn("phase", F.explode(F.lit(["before", "after"])))
-        .withColumn(
-            "start",
-            F.when(
-                phase == "before", F.col("deployed_at") - F.lit(period)
-            ).otherwise(F.col("deployed_at")),
-        )
+        .withColumn("start", start)
         .select("deployment_id", "phase", "service_id", "start")
     )
     near = join_periods(

@@ -1,6 +1,7 @@
 """Limits other than the defaults: those in force per service, and the effect of candidates."""
 
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,28 +26,18 @@ def find_limit_breaches(
 
     A limit that is unset in the entry in force falls back to the default, not to an older entry.
     """
-
-    def or_default(limit: str) -> Column:
-        return F.when(
-            F.isnull(limit) | F.isnan(limit), getattr(defaults, limit)
-        ).otherwise(F.col(limit))
-
+    limits = {
+        name: F.coalesce(F.nanvl(name, F.lit(default)), F.lit(default))
+        for name, default in asdict(defaults).items()
+    }
     signals = with_signals(busy(attributed(observations)))
     breaches = (
         as_of_join(signals, limit_history, "service_id", "observed_at", "valid_from", "limit_id")
-        .withColumns(
-            {limit: or_default(limit) for limit in ("max_error_rate", "max_avg_latency_ms")}
-        )
+        .withColumns(limits)
         .where("error_rate > max_error_rate OR avg_latency_ms > max_avg_latency_ms")
     )
     return each_once(breaches).select(
-        "observation_id",
-        "service_id",
-        "limit_id",
-        "error_rate",
-        "avg_latency_ms",
-        "max_error_rate",
-        "max_avg_latency_ms",
+        "observation_id", "service_id", "limit_id", "error_rate", "avg_latency_ms", *limits
     )
 
 
@@ -55,58 +46,51 @@ def sweep_limits(
     error_limits_pct: Sequence[int] = range(1, 21),
     latency_limits_ms: Sequence[int] = range(25, 80, 5),
 ) -> DataFrame:
-    """How many observations and services each pair of limits would flag.
+    """How many observations and services each pair of limits would flag, in one pass."""
+    error_limit, latency_limit = F.col("error_limit_pct"), F.col("latency_limit_ms")
+    flagged = F.filter("cells", lambda c: (c.error >= error_limit) | (c.latency >= latency_limit))
 
-    An observation is described by the highest candidate of each kind that it exceeds, and a
-    service by the highest among its observations. That leaves a small table of cells, whose size
-    depends on the candidates alone, from which every pair is answered.
-    """
-    per_service = (
-        with_signals(busy(observations))
-        .groupBy(
-            "service_id",
-            _highest_exceeded("error_rate", error_limits_pct, per=100).alias("error"),
-            _highest_exceeded("avg_latency_ms", latency_limits_ms).alias("latency"),
+    def total(count: str) -> Column:
+        return F.aggregate(flagged[count], F.lit(0).cast("long"), lambda a, b: a + b)
+
+    return (
+        _tally_exceeded_limits(observations, error_limits_pct, latency_limits_ms)
+        .agg(F.collect_list(F.struct("*")).alias("cells"), F.sum("rows").alias("all_rows"))
+        .withColumn("error_limit_pct", F.explode(F.lit(list(error_limits_pct))))
+        .withColumn("latency_limit_ms", F.explode(F.lit(list(latency_limits_ms))))
+        .select(
+            error_limit.cast("long"),
+            latency_limit.cast("long"),
+            total("rows").alias("anomalous_rows"),
+            (total("rows") / F.col("all_rows")).alias("anomalous_share"),
+            total("services").alias("service_count"),
         )
-        .agg(F.count("*").alias("rows"))
     )
+
+
+def _tally_exceeded_limits(
+    observations: DataFrame, error_limits_pct: Sequence[int], latency_limits_ms: Sequence[int]
+) -> DataFrame:
+    """Count ``rows`` and ``services`` by the highest ``error`` and ``latency`` limit they exceed.
+
+    The size of this table depends on the candidate limits alone.
+    """
+    error = _highest_exceeded("error_rate", error_limits_pct, per=100)
+    latency = _highest_exceeded("avg_latency_ms", latency_limits_ms)
     is_service = F.grouping("service_id") == 0
-    cells = (
-        per_service.withColumns({"worst_error": F.col("error"), "worst_latency": F.col("latency")})
-        .groupingSets([["error", "latency"], ["service_id"]], "error", "latency", "service_id")
+    return (
+        with_signals(busy(observations))
+        .groupBy("service_id", error.alias("error"), latency.alias("latency"))
+        .agg(F.count("*").alias("rows"))
+        .withColumn("cell", F.struct("error", "latency"))
+        .groupingSets([["cell"], ["service_id"]], "cell", "service_id")
         .agg(
-            F.max("worst_error").alias("worst_error"),
-            F.max("worst_latency").alias("worst_latency"),
+            F.max("error").alias("error"),
+            F.max("latency").alias("latency"),
             F.when(is_service, 0).otherwise(F.sum("rows")).alias("rows"),
         )
-        .groupBy(F.col("worst_error").alias("error"), F.col("worst_latency").alias("latency"))
+        .groupBy("error", "latency")
         .agg(F.sum("rows").alias("rows"), F.count("service_id").alias("services"))
-        .agg(F.collect_list(F.struct("*")).alias("cells"), F.sum("rows").alias("all_rows"))
-    )
-
-    flagged = F.filter(
-        "cells",
-        lambda cell: (cell.error >= F.col("error_limit_pct"))
-        | (cell.latency >= F.col("latency_limit_ms")),
-    )
-    rows, services = (
-        F.aggregate(flagged[name], F.lit(0).cast("long"), lambda a, b: a + b)
-        for name in ("rows", "services")
-    )
-    return (
-        cells.withColumn(
-            "error_limit_pct", F.explode(F.lit(list(error_limits_pct)).cast("array<long>"))
-        )
-        .withColumn(
-            "latency_limit_ms", F.explode(F.lit(list(latency_limits_ms)).cast("array<long>"))
-        )
-        .select(
-            "error_limit_pct",
-            "latency_limit_ms",
-            rows.alias("anomalous_rows"),
-            (rows / F.col("all_rows")).alias("anomalous_share"),
-            services.alias("service_count"),
-        )
     )
 
 

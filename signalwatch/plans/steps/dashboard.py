@@ -42,9 +42,8 @@ def drop_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def round_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rolling means as they are shown."""
-    return with_rounded_means(
-        drop_incomplete_rows(spark, data_dir)
-    ).select("visit_id", *ROLLING_MEANS)
+    monitored = drop_incomplete_rows(spark, data_dir)
+    return with_rounded_means(monitored).select("visit_id", *ROLLING_MEANS)
 
 
 def csv_sink_series(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -34,9 +34,8 @@ def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits in time order, undated ones first, with their place in it."""
-    series = Series.arrange(
-        read_visits(spark, data_dir), VISIT_ORDER
-    ).with_functions(row_index=RowIndex())
+    visits = read_visits(spark, data_dir)
+    series = Series.arrange(visits, VISIT_ORDER).with_functions(row_index=RowIndex())
     return series.sorted_rows().select("row_index", *VISIT_ORDER)
 
 

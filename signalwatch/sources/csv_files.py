@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from signalwatch.functions import ColumnOrName, as_column
 from signalwatch.sources.reports import CSV_DIALECT
-from signalwatch.sources.tables import SchemaError
+from signalwatch.sources.tables import SchemaError, read_table
 from signalwatch.tuning import computed_once, on_all_cores, place_in_task
 
-# The quantifiers are possessive, so matching is linear and needs no stack for long fields.
-_RECORD = r'(?:[^"\r\n]++|"[^"]*+"|"|\r(?!\n))++'
+# A quote hides line ends only at the start of a field, so a stray one costs no other record. The
+# quantifiers are possessive, so matching is linear and needs no stack for long fields.
+_RECORD = r'(?:[^"\r\n]++|(?<![^,\n])(?:"[^"]*+")++|"|\r(?!\n))++'
 _FIELD_AND_COMMA = r'((?:"[^"]*+")++|[^,]*+),'
 _INTEGER = r"\A-?[0-9]++\z"
 _DECIMAL = r"\A-?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z"
@@ -59,6 +60,11 @@ def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_file_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """An input table of files. Its size on disk says little of the work of parsing it."""
+    return on_all_cores(read_table(spark, data_dir, table), "file_id")
+
+
 def parse_integer(text: ColumnOrName) -> Column:
     """The value of an optional minus and ASCII digits, if it fits into 64 bits; else null."""
     text = as_column(text)
@@ -75,7 +81,7 @@ def with_header(files: DataFrame) -> DataFrame:
     text = F.col("file_text")
     unmarked = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
     records = F.regexp_extract_all(unmarked, F.lit(_RECORD), 0)
-    files = computed_once(on_all_cores(files, "file_id"), "records", records).drop("file_text")
+    files = computed_once(files, "records", records).drop("file_text")
     return computed_once(files, "header", _fields(F.get("records", 0)))
 
 
@@ -128,9 +134,8 @@ def parse_records(
     texts = {
         column: field_at(F.get("_layout.places", index)) for index, column in enumerate(columns)
     }
-    fault = F.when(~F.col("_layout.fits"), "bad_header").when(
-        F.array_size("fields") != F.col("_layout.width"), "field_count"
-    )
+    wrong_width = F.array_size("fields") != F.col("_layout.width")
+    fault = F.when(~F.col("_layout.fits"), "bad_header").when(wrong_width, "field_count")
     own = [name for name in files.columns if name != "file_text"]
     return _typed(records, texts, fault, [*own, "record_no", "record_text"])
 
@@ -147,13 +152,12 @@ def scan_records(
         **CSV_DIALECT, multiLine=multi_line, enforceSchema=False, columnPruning=False
     )
     header = reader.csv(path).schema
-    if missing := [
-        column.title for column in columns if column.required and column.title not in header.names
-    ]:
-        raise SchemaError(f"the header in {path} must name {', '.join(missing)} exactly once")
-    titled = {
-        column: F.col(f"`{column.title}`") for column in columns if column.title in header.names
-    }
+    texts = dict.fromkeys(columns, F.lit(None).cast("string"))
+    for column in columns:
+        if column.title in header.names:
+            texts[column] = F.col(f"`{column.title}`")
+        elif column.required:
+            raise SchemaError(f"the header in {path} must name {column.title} exactly once")
     records = reader.csv(path, schema=header.add("_corrupt_record", "string")).withColumns(
         {
             "file_id": F.col("_metadata.file_path"),
@@ -161,7 +165,6 @@ def scan_records(
         }
     )
     fault = F.when(F.isnotnull("_corrupt_record"), "field_count")
-    texts = {column: titled.get(column, F.lit(None).cast("string")) for column in columns}
     return _typed(records, texts, fault, ["file_id", "record_no"])
 
 
@@ -185,9 +188,8 @@ def _typed(
 def _fields(record: Column) -> Column:
     """The record's unquoted fields. Most records have no quotes and are simply split."""
     quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.when(
-        record.contains('"'), F.transform(quoted, _unquote)
-    ).otherwise(F.split(record, ","))
+    plain = F.split(record, ",")
+    return F.when(record.contains('"'), F.transform(quoted, _unquote)).otherwise(plain)
 
 
 def _unquote(field: Column) -> Column:

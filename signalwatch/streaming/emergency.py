@@ -18,6 +18,7 @@ from signalwatch.plans.emergency.scoring import (
     HOSPITAL,
     LWBS,
     ROLLING_MEANS,
+    RULE_FLAGS,
     VISIT_ORDER,
     WAIT,
     VisitPolicy,
@@ -41,6 +42,11 @@ from signalwatch.workspace import output_folder
 # By default, a visit that is recorded longer than this after its time is late.
 MAX_RECORDING_DELAY = timedelta(hours=24)
 
+_OPEN_VISITS_SCHEMA = f"""{RESCORABLE_SCHEMA},
+    recorded_at timestamp_ntz, settled_before timestamp_ntz,
+    settled_state string, previous_state string
+"""
+
 # The load that ends a table, numbered beyond any micro-batch.
 _CLOSING_LOAD = 2**62
 
@@ -124,9 +130,8 @@ class OrderedScoring(VisitJob):
         """The rows to append for newly settled visits, which carry their ``previous_state``."""
 
     def writers(self, feed: DataFrame) -> list[DataStreamWriter]:
-        timely = self.visits(feed).where(
-            F.col(self.arrival) - F.col("visit_datetime") <= F.lit(self.max_delay)
-        )
+        delay = F.col(self.arrival) - F.col("visit_datetime")
+        timely = self.visits(feed).where(delay <= F.lit(self.max_delay))
         return [
             commit_batches(timely.select(*SCORING_INPUTS, self.arrival), self.table, self._advance)
         ]
@@ -134,64 +139,59 @@ class OrderedScoring(VisitJob):
     def final_result(self) -> DataFrame:
         batches = self.table.loads()
         if batches and batches[-1] != _CLOSING_LOAD:
-            still_open = self._state(batches[-1]).where("visit_datetime >= settled_before")
+            still_open = self._state(batches[-1]).where(~_is_settled())
             self.table.commit(self.publish(still_open), _CLOSING_LOAD)
         return self.result()
 
     def _advance(self, arrivals: DataFrame, batch_id: int) -> DataFrame:
         if _CLOSING_LOAD in self.table.loads():
-            raise RuntimeError(
-                f"{self.name} has published its final result and takes no more visits"
-            )
+            raise RuntimeError(f"{self.name} has given its final result and takes no more visits")
+        settling_time = F.lit(self.max_delay + self.disorder)
         with cached(self._open_visits(arrivals, batch_id)) as visits:
-            settled_before = visits.agg(
-                F.max(self.arrival) - F.lit(self.max_delay + self.disorder)
-            ).scalar()
+            settled_before = visits.agg(F.max(self.arrival) - settling_time).scalar()
             state = self._score(visits).withColumn("settled_before", settled_before)
             state.write.parquet(self._state_path(batch_id), mode="overwrite")
-        return self.publish(
-            self._state(batch_id).where("settled_state IS NULL AND visit_datetime < settled_before")
-        )
+        return self.publish(self._state(batch_id).where(_is_settled() & F.isnull("settled_state")))
 
     def _open_visits(self, arrivals: DataFrame, batch_id: int) -> DataFrame:
-        """Arrivals and what is kept from before. Settled visits bring their ``settled_state``."""
+        """Arrivals and what is kept from before.
+
+        The windows of settled visits are no longer whole, so they bring their ``settled_state``.
+        An arrival among them can only be a repeat, and is dropped.
+        """
         arrivals = arrivals.withColumn("settled_state", F.lit(None).cast("string"))
         if batch_id == 0:
             return arrivals
         state = self._state(batch_id - 1)
-        was_settled = F.col("visit_datetime") < F.col("settled_before")
-        kept = state.where(may_be_in_windows_from(F.col("settled_before"))).withColumn(
-            "settled_state", F.when(was_settled, F.coalesce(_own_state(), "previous_state"))
-        )
+        standing = F.coalesce("settled_state", _own_state(), "previous_state")
+        kept = state.where(may_be_in_windows_from(F.col("settled_before")))
+        kept = kept.withColumn("settled_state", F.when(_is_settled(), standing))
         settled_before = F.coalesce(state.agg(F.max("settled_before")).scalar(), "visit_datetime")
         unsettled = arrivals.where(F.col("visit_datetime") >= settled_before)
         return unsettled.union(kept.select(*arrivals.columns))
 
     def _score(self, visits: DataFrame) -> DataFrame:
-        series = Series.arrange(
-            visits, VISIT_ORDER, HOSPITAL, lookback=self.policy.window.lookback, distinct=True
-        )
+        lookback = self.policy.window.lookback
+        series = Series.arrange(visits, VISIT_ORDER, HOSPITAL, lookback=lookback, distinct=True)
+        known_state = F.coalesce("settled_state", _own_state())
         return (
             score_series(series, self.policy, in_windows_until=in_windows_until(series))
-            .transform(
-                lambda rows: rows.withColumn("state", F.coalesce("settled_state", _own_state()))
-            )
-            .with_functions(previous_state=LastKnownValue("state"))
+            .transform(lambda rows: rows.withColumn("known_state", known_state))
+            .with_functions(previous_state=LastKnownValue("known_state"))
             .rows()
             .fillna({"previous_state": STABLE})
+            .drop("known_state", *RULE_FLAGS)
         )
 
     def _state_path(self, batch_id: int) -> str:
         return self.path(f"open_visits_{batch_id % 2}")
 
     def _state(self, batch_id: int) -> DataFrame:
-        bookkeeping = """
-            recorded_at timestamp_ntz, settled_before timestamp_ntz,
-            settled_state string, previous_state string
-        """
-        return self.spark.read.schema(
-            f"{RESCORABLE_SCHEMA}, {bookkeeping}"
-        ).parquet(self._state_path(batch_id))
+        return self.spark.read.schema(_OPEN_VISITS_SCHEMA).parquet(self._state_path(batch_id))
+
+
+def _is_settled() -> Column:
+    return F.col("visit_datetime") < F.col("settled_before")
 
 
 def _own_state() -> Column:

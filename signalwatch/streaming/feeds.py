@@ -51,13 +51,9 @@ def timely_events(
     """
     delay = max_delay + disorder
     timely = feed.where(F.col(arrival) - F.col(time) <= F.lit(max_delay))
-    arrival_clock = _with_watermark(
-        feed.select(arrival), arrival, delay
-    ).where(F.isnull(EVENT_TIME))
-    events = _with_watermark(timely, time, delay).unionByName(
-        arrival_clock, allowMissingColumns=True
-    )
-    return events.dropDuplicates([key, EVENT_TIME])
+    events = _with_watermark(timely, time, delay)
+    clock = _with_watermark(feed.select(arrival), arrival, delay).where(F.isnull(EVENT_TIME))
+    return events.unionByName(clock, allowMissingColumns=True).dropDuplicates([key, EVENT_TIME])
 
 
 def _with_watermark(feed: DataFrame, time: str, delay: timedelta) -> DataFrame:

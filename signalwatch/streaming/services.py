@@ -31,6 +31,7 @@ from signalwatch.sources.stored import StoredTable
 from signalwatch.sources.tables import read_table, schema_of
 from signalwatch.streaming.feeds import EVENT_TIME, first_deliveries, timely_events, wall_clock
 from signalwatch.streaming.job import StreamJob, commit_batches
+from signalwatch.tuning import on_all_cores
 from signalwatch.workspace import checkpoint, output_folder
 
 _HEALTH_SCHEMA = "avg_error_rate double, avg_latency_ms double, system_state string"
@@ -52,7 +53,7 @@ class FileAssessments(StreamJob):
 
     def _assess(self, files: DataFrame, _batch_id: int) -> DataFrame:
         """Headers and skipped records stay as nulls, so that a file without values gets its row."""
-        records = parse_records(files, METRIC_COLUMNS, keep_headers=True)
+        records = parse_records(on_all_cores(files, "file_id"), METRIC_COLUMNS, keep_headers=True)
         usable = records.where("reject_reason IS DISTINCT FROM 'bad_header'")
         return assess(usable, "file_id", limits=self.limits)
 
@@ -177,12 +178,10 @@ class IncidentSessions(ObservationJob):
         )
         pieces = checkpoint(by_period.agg(*incident_piece(F.lit(True))))
         reach = pieces.agg(F.min("started_at") - F.lit(INCIDENT_GAP)).scalar()
-        stored = self.table.newest(
-            self.table.history().where(F.col("last_seen_at") >= reach)
-        ).where("NOT absorbed")
-        stored_starts = F.collect_list(
-            F.when(F.isnotnull("absorbed"), F.col("started_at"))
-        ).alias("stored_starts")
+        recent = self.table.history().where(F.col("last_seen_at") >= reach)
+        stored = self.table.newest(recent).where("NOT absorbed")
+        stored_start = F.when(F.isnotnull("absorbed"), F.col("started_at"))
+        stored_starts = F.collect_list(stored_start).alias("stored_starts")
         return (
             merge_incident_pieces(
                 pieces.unionByName(stored, allowMissingColumns=True), stored_starts

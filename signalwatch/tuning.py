@@ -9,6 +9,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signalwatch.workspace import checkpoint
+
 Result = TypeVar("Result")
 
 _MAX_BROADCAST_ROWS = 500_000
@@ -33,7 +35,7 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
     """Spread freshly read rows that are costly to process, if they fill fewer tasks than cores."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() >= cores:
+    if rows.rdd.getNumPartitions() >= cores:
         return rows
     return rows.repartition(cores, key)
 
@@ -48,6 +50,15 @@ def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     return F.broadcast(rows) if count <= _MAX_BROADCAST_ROWS else rows
 
 
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Compute an aggregate before it is joined back to its input, and broadcast it if it is small.
+
+    Spark would learn its size only after it has shuffled the input by the same, skewed, key.
+    """
+    rows = checkpoint(rows)
+    return broadcast_if_few(rows, rows.count())
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent actions side by side, so that one's last tasks leave no core idle."""
     with ThreadPoolExecutor() as pool:

@@ -34,6 +34,7 @@ _BAD_DATES = [
     "",
     "n/a",
     "2024-02-30 10:15:00",
+    "0000-01-01 00:00:00",
     "2024-03-12 24:00:00",
     "2024-03-12 10:00:60",
     " 2024-03-05 10:00:00",

@@ -66,6 +66,12 @@ def test_records_and_fields_survive_any_quoting(spark):
     assert_same_rows(got.collect(), expected)
 
 
+def test_a_stray_quote_stays_within_its_record(spark):
+    files = spark.createDataFrame([(1, 'a,b\n1,5" cut\n2,"x"\n')], FILES)
+    fields = [row.fields for row in explode_records(with_header(files)).collect()]
+    assert fields == [["a", "b"], ["1", '5" cut'], ["2", "x"]]
+
+
 def test_a_very_long_quoted_field_is_read_whole(spark):
     note = 'a "b",\n' * 100_000
     text = as_csv([[column.title for column in VISIT_COLUMNS], ["", "", "1", "2", "3", note]])

@@ -147,6 +147,27 @@ def test_an_anomaly_that_arrives_out_of_order_joins_two_incidents(spark, tables,
     assert_same_rows(incidents, [(datetime(2024, 3, 4), 3), (datetime(2024, 3, 4, 3, 1), 1)])
 
 
+def test_a_quiet_hospital_keeps_its_state_through_other_hospitals_batches(spark, tables, output):
+    # Only the first wait, which is about to leave the window, holds hospital 1 in WARNING.
+    timeline = [(1, 1, 7000), *[(1, 1, 0)] * 49, (2, 5, 0), (2, 6, 0), (2, 7, 0), (1, 8, 0)]
+    rows = [
+        {
+            "visit_id": number,
+            "hospital_id": hospital,
+            "visit_date": str(datetime(2024, 1, day)),
+            "total_wait_time_min": wait,
+            "patient_satisfaction": 3,
+            "nurse_to_patient_ratio": 3,
+            "patient_outcome": "Admitted",
+            "recorded_at": datetime(2024, 1, day),
+        }
+        for number, (hospital, day, wait) in enumerate(timeline)
+    ]
+    changes = emergency.StateChanges(spark, output).replay(tables(ed_visits=rows), deliveries=5)
+    states = changes.select("visit_id", "previous_state", "new_state").collect()
+    assert_same_rows(states, [(9, "STABLE", "WARNING"), (53, "WARNING", "STABLE")])
+
+
 def test_a_replay_resumes_with_other_cuts_and_a_grown_table(spark, tables, odd_dir, output):
     rows = odd_tables()["system_metrics"]
     earlier = [row for row in rows if row["received_at"] < datetime(2024, 3, 10, 12)]
