@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Sequence
 from dataclasses import fields
 
@@ -21,6 +22,7 @@ from signalwatch.sources.csv_files import (
     METRIC_COLUMNS,
     VISIT_COLUMNS,
     CsvColumn,
+    allowing_fractions,
     parse_records,
     read_csv_files,
     scan_records,
@@ -43,8 +45,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _list(_args: argparse.Namespace) -> None:
     """Name every job and say what it is for."""
-    for name, job in all_jobs().items():
-        print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
+    purposes = {name: inspect.getdoc(job).splitlines()[0] for name, job in all_jobs().items()}
+    sys.stdout.write("".join(f"{name:32}{purposes[name]}\n" for name in sorted(purposes)))
 
 
 def _run(args: argparse.Namespace) -> None:
@@ -80,6 +82,8 @@ def _monitor_visits(args: argparse.Namespace) -> None:
 def _records(
     spark: SparkSession, args: argparse.Namespace, columns: tuple[CsvColumn, ...]
 ) -> DataFrame:
+    if args.fractions:
+        columns = allowing_fractions(columns)
     if args.reader == "per-file":
         return parse_records(read_csv_files(spark, args.input), columns)
     return scan_records(spark, args.input, columns, multi_line=args.reader == "multi-line")
@@ -143,6 +147,7 @@ def _add_csv_arguments(parser: argparse.ArgumentParser, settings: type) -> None:
         help="per-file (default) allows each file its own header but holds it in memory; the others"
         " read files of any size with one header, without or with line breaks in quoted fields",
     )
+    parser.add_argument("--fractions", action="store_true", help="accept numbers like 1.5 too")
     for name, default in _limit_defaults(settings).items():
         parser.add_argument(
             f"--{name.replace('_', '-')}", type=float, default=default, help="default: %(default)s"

@@ -15,7 +15,7 @@ from signalwatch.operators.series import Series
 class RollingWindow:
     """The last ``size`` rows. A null takes a place in the window but is not one of its values.
 
-    Every statistic is null until the window holds ``min_values`` values. Without
+    Mean and deviation are null until the window holds ``min_values`` values. Without
     ``include_current`` the window ends at the row before, as a baseline for the current row does.
     """
 
@@ -32,36 +32,34 @@ class RollingWindow:
         """How many earlier rows the window reaches; pass this to ``Series.arrange``."""
         return self.size - 1 if self.include_current else self.size
 
-    def total(self, series: Series, column: str) -> Column:
-        """The sum of the window's values, as a double."""
-        return F.when(self._count(series, column).isNotNull(), self._sum(series, column))
-
-    def mean(self, series: Series, column: str) -> Column:
-        """The mean of the window's values. The mean of a 0/1 flag is its rate."""
-        return self._sum(series, column) / self._count(series, column)
-
-    def std(self, series: Series, column: str) -> Column:
-        """The sample standard deviation of the window's values."""
-        spread = F.stddev_samp(column).over(self._sliding_frame(series))
-        return F.when(self._count(series, column).isNotNull(), spread)
-
-    def _count(self, series: Series, column: str) -> Column:
+    def count(self, series: Series, column: str) -> Column:
         """The number of values in the window, or null if there are too few."""
         entered, left = self._running_frames(series)
         count, too_few = F.count(column), F.lit(self.min_values - 1)
         return F.nullif(F.greatest(count.over(entered) - count.over(left), too_few), too_few)
 
-    def _sum(self, series: Series, column: str) -> Column:
-        """Spark adds up a sliding frame anew for every row. For whole numbers the difference of
-        two running sums is exact too, and its cost does not depend on the size of the window.
+    def total(self, series: Series, column: str) -> Column:
+        """The sum of the window's values, however few, as a double.
+
+        Spark adds up a sliding frame anew for every row. For whole numbers the difference of two
+        running sums is exact too, and its cost does not depend on the size of the window.
         """
+        entered, left = self._running_frames(series)
         field = series.arranged.schema[column]
         if not isinstance(field.dataType, IntegralType):
             return F.sum(F.col(column).cast("double")).over(self._sliding_frame(series))
-        entered, left = self._running_frames(series)
         sums = [F.sum(part) for part in summable_parts(field)]
         return total_of_parts([part.over(entered) - F.zeroifnull(part.over(left)) for part in sums])
 
+    def mean(self, series: Series, column: str) -> Column:
+        """The mean of the window's values. The mean of a 0/1 flag is its rate."""
+        return self.total(series, column) / self.count(series, column)
+
+    def std(self, series: Series, column: str) -> Column:
+        """The sample standard deviation of the window's values."""
+        spread = F.stddev_samp(column).over(self._sliding_frame(series))
+        return F.when(self.count(series, column).isNotNull(), spread)
+
     def _sliding_frame(self, series: Series) -> WindowSpec:
         return series.window.rowsBetween(-self.lookback, self.size - 1 - self.lookback)
 

@@ -15,7 +15,6 @@ from signalwatch.plans.emergency.scoring import (
     DEFAULT_POLICY,
     HOSPITAL,
     LWBS,
-    ROLLING_MEANS,
     ROLLING_NURSE_RATIO,
     ROLLING_WAIT,
     RULE_FLAGS,
@@ -74,7 +73,7 @@ def count_rule_combinations(scored: Series) -> DataFrame:
     """How often, and in how many hospitals, each of the at most 16 combinations of rules occurs."""
     return (
         scored.rows()
-        .where(all_present(*ROLLING_MEANS))
+        .where("has_all_means")
         .groupBy(*RULE_FLAGS)
         .agg(
             F.count("*").alias("row_count"), F.count_distinct("hospital_id").alias("hospital_count")

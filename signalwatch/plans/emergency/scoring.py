@@ -113,9 +113,21 @@ def with_rules(means: DataFrame, policy: VisitPolicy = DEFAULT_POLICY) -> DataFr
 
 
 def score_series(series: Series, policy: VisitPolicy = DEFAULT_POLICY, **more: Column) -> Series:
-    """Score visits that are already arranged, and add ``more`` trailing columns on the way."""
-    means = {name: policy.window.mean(series, measure) for name, measure in ROLLING_MEANS.items()}
-    return series.with_trailing(means | more).transform(lambda rows: with_rules(rows, policy))
+    """Score visits that are already arranged, and add ``more`` trailing columns on the way.
+
+    ``has_all_means`` needs only the counts, so Spark skips the sums of means that nobody reads.
+    """
+    counts, totals, means = {}, {}, {}
+    for name, measure in ROLLING_MEANS.items():
+        counts[f"_{name}_count"] = policy.window.count(series, measure)
+        totals[f"_{name}_total"] = policy.window.total(series, measure)
+        means[name] = F.try_divide(f"_{name}_total", f"_{name}_count")
+
+    def judge(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumns(means | {"has_all_means": all_present(*counts)})
+        return with_rules(rows.drop(*counts, *totals), policy)
+
+    return series.with_trailing(counts | totals | more).transform(judge)
 
 
 def score_visits(
@@ -136,7 +148,7 @@ def score_visits(
 
 def is_monitored() -> Column:
     """Whether a scored visit can be shown: it has a time, and all four rules could be judged."""
-    return all_present("visit_datetime", *ROLLING_MEANS)
+    return F.isnotnull("visit_datetime") & F.col("has_all_means")
 
 
 def monitor_visits(

@@ -1,6 +1,5 @@
 """Stored monitoring tables of all hospitals, extended and repaired load by load."""
 
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -73,7 +72,7 @@ class StoredMonitoring(IncrementalJob):
         series = Series.arrange(
             new.union(around), VISIT_ORDER, HOSPITAL, lookback=window.lookback, distinct=True
         )
-        new_in_window = replace(window, min_values=1).total(series, "is_new")
+        new_in_window = window.total(series, "is_new")
         scored = score_series(
             series,
             self.policy,

@@ -14,7 +14,7 @@ from signalwatch.sources.csv_files import (
     field_at,
     header_names_once,
     header_place,
-    is_decimal,
+    parse_decimal,
     parse_integer,
     read_file_table,
     with_header,
@@ -40,7 +40,11 @@ def infer_column_types(files: DataFrame, keys: Sequence[str] = ("file_id",)) ->
     """
     value, is_data = F.col("value"), F.col("record_no") > 0
     filled = is_data & (value != "")
-    width = F.when(parse_integer(value).isNotNull(), 0).when(is_decimal(value), 1).otherwise(2)
+    width = (
+        F.when(parse_integer(value).isNotNull(), 0)
+        .when(parse_decimal(value).isNotNull(), 1)
+        .otherwise(2)
+    )
     widest = F.get(F.lit(_WIDENING_TYPES), F.max(F.when(filled, width)))
     column = [
         F.col("column_index").cast("long"),

@@ -9,7 +9,7 @@ from abc import ABC, abstractmethod
 from datetime import datetime
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalwatch.functions.times import time_literal
@@ -20,6 +20,10 @@ from signalwatch.tuning import cached
 Arrival = datetime | int
 
 
+def _literal(point: Arrival) -> Column:
+    return time_literal(point) if isinstance(point, datetime) else F.lit(point)
+
+
 def arrival_cuts(rows: DataFrame, arrival: str, count: int) -> list[Arrival]:
     """The ends of ``count`` equal parts of the span of arrivals, ascending; none without rows."""
     first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
@@ -28,13 +32,20 @@ def arrival_cuts(rows: DataFrame, arrival: str, count: int) -> list[Arrival]:
     return sorted({last - (last - first) // count * parts for parts in range(count)})
 
 
+def arrival_part(arrival: str, cuts: list[Arrival]) -> Column:
+    """The index of the first of two or more ``arrival_cuts`` at or after the row's arrival."""
+    parts_back = F.call_function(
+        "div", _literal(cuts[-1]) - F.col(arrival), F.lit(cuts[1] - cuts[0])
+    )
+    return F.greatest(len(cuts) - 1 - parts_back, F.lit(0))
+
+
 def arrived_between(
     rows: DataFrame, arrival: str, after: Arrival | None, until: Arrival
 ) -> DataFrame:
     """The rows that arrived after one point, if given, and no later than another."""
-    literal = time_literal if isinstance(until, datetime) else F.lit
-    rows = rows.where(F.col(arrival) <= literal(until))
-    return rows if after is None else rows.where(F.col(arrival) > literal(after))
+    rows = rows.where(F.col(arrival) <= _literal(until))
+    return rows if after is None else rows.where(F.col(arrival) > _literal(after))
 
 
 def split_by_arrival(rows: DataFrame, arrival: str, count: int) -> list[DataFrame]:

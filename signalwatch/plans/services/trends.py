@@ -59,7 +59,8 @@ def find_request_drops(
     series = service_series(
         observations.where("requests >= 0 AND interval_seconds > 0"), baseline.lookback
     )
-    usual = baseline.total(series, "requests") / baseline.total(series, "interval_seconds")
+    requests, seconds = (baseline.total(series, name) for name in ("requests", "interval_seconds"))
+    usual = F.when(baseline.count(series, "requests").isNotNull(), requests / seconds)
     return (
         series.with_trailing({"baseline_throughput": usual})
         .select(

@@ -20,7 +20,6 @@ from signalwatch.plans.emergency.scoring import (
     ROLLING_SATISFACTION,
     ROLLING_WAIT,
     WAIT,
-    is_monitored,
     monitor_visits,
     read_visits,
     score_visits,
@@ -37,7 +36,7 @@ def select_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monitoring columns of the visits that have all of them."""
-    return select_columns(spark, data_dir).where(is_monitored())
+    return monitor_visits(read_visits(spark, data_dir)).select("visit_id", *MONITORING_COLUMNS)
 
 
 def round_signals(spark: SparkSession, data_dir: str) -> DataFrame:

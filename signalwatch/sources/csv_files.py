@@ -7,13 +7,13 @@ and empty lines are ignored.
 """
 
 import operator
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalwatch.functions import ColumnOrName, as_column
 from signalwatch.sources.reports import CSV_DIALECT
 from signalwatch.sources.tables import SchemaError, read_table
 from signalwatch.tuning import computed_once, on_all_cores, place_in_task
@@ -27,32 +27,47 @@ _DECIMAL = r"\A-?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
+def parse_integer(text: Column) -> Column:
+    """The value of an optional minus and ASCII digits, if it fits into 64 bits; else null."""
+    return F.when(text.rlike(_INTEGER), text.try_cast("long"))
+
+
+def parse_decimal(text: Column) -> Column:
+    """The value of a number with an optional fraction and exponent; else null."""
+    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+
+
 @dataclass(frozen=True)
 class CsvColumn:
-    """A column of an export: its exact title in the header and its name once loaded."""
+    """A column of an export: its exact title, its name once loaded and how to read a number."""
 
     title: str
     name: str
-    is_integer: bool = False
+    parse: Callable[[Column], Column] | None = None
     required: bool = True
 
 
 METRIC_COLUMNS = (
-    CsvColumn("requests", "requests", is_integer=True),
-    CsvColumn("errors", "errors", is_integer=True),
-    CsvColumn("total_latency_ms", "total_latency_ms", is_integer=True),
+    CsvColumn("requests", "requests", parse_integer),
+    CsvColumn("errors", "errors", parse_integer),
+    CsvColumn("total_latency_ms", "total_latency_ms", parse_integer),
 )
 
 VISIT_COLUMNS = (
     CsvColumn("Visit Date", "visit_date"),
     CsvColumn("Patient Outcome", "patient_outcome"),
-    CsvColumn("Total Wait Time (min)", "total_wait_time_min", is_integer=True),
-    CsvColumn("Patient Satisfaction", "patient_satisfaction", is_integer=True),
-    CsvColumn("Nurse-to-Patient Ratio", "nurse_to_patient_ratio", is_integer=True),
+    CsvColumn("Total Wait Time (min)", "total_wait_time_min", parse_integer),
+    CsvColumn("Patient Satisfaction", "patient_satisfaction", parse_integer),
+    CsvColumn("Nurse-to-Patient Ratio", "nurse_to_patient_ratio", parse_integer),
     CsvColumn("Notes", "visit_note", required=False),
 )
 
 
+def allowing_fractions(columns: tuple[CsvColumn, ...]) -> tuple[CsvColumn, ...]:
+    """The same columns, for exports whose numbers need not be whole."""
+    return tuple(replace(c, parse=parse_decimal) if c.parse else c for c in columns)
+
+
 def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per file of a folder, glob or single path. A file's path serves as its id."""
     return spark.read.text(path, wholetext=True).select(
@@ -65,17 +80,6 @@ def read_file_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame
     return on_all_cores(read_table(spark, data_dir, table), "file_id")
 
 
-def parse_integer(text: ColumnOrName) -> Column:
-    """The value of an optional minus and ASCII digits, if it fits into 64 bits; else null."""
-    text = as_column(text)
-    return F.when(text.rlike(_INTEGER), text.try_cast("long"))
-
-
-def is_decimal(text: ColumnOrName) -> Column:
-    """Whether the text is a number with an optional fraction and exponent."""
-    return as_column(text).rlike(_DECIMAL)
-
-
 def with_header(files: DataFrame) -> DataFrame:
     """Replace ``file_text`` by its ``records`` and the fields of the first one, ``header``."""
     text = F.col("file_text")
@@ -105,7 +109,7 @@ def header_place(title: str) -> Column:
     return (F.array_position("header", title) - 1).cast("int")
 
 
-def field_at(place: ColumnOrName) -> Column:
+def field_at(place: Column) -> Column:
     """The record's field at an index; null if it is empty or does not exist."""
     field = F.get("fields", place)
     return F.when(field != "", field)
@@ -117,8 +121,8 @@ def parse_records(
     """One typed row per record, with the file's own columns, ``record_no`` and ``record_text``.
 
     ``reject_reason`` is the first fault found: ``bad_header`` unless each required title occurs
-    exactly once, ``field_count`` if the record is not as long as the header, ``bad_number`` if an
-    integer column holds anything else. It is null for an accepted record, and a rejected one has
+    exactly once, ``field_count`` if the record is not as long as the header, ``bad_number`` if a
+    number column holds anything else. It is null for an accepted record, and a rejected one has
     only null values. With ``keep_headers`` the header lines are returned too, as record 0.
     """
     titles_fit = reduce(operator.and_, (header_names_once(c.title) for c in columns if c.required))
@@ -174,9 +178,9 @@ def _typed(
     """The ``kept`` columns, each text under its name and type, and the ``reject_reason``."""
     numbers, values, faults = [], {}, [fault]
     for column, text in texts.items():
-        values[column.name] = F.col(f"_numbers.{column.name}") if column.is_integer else text
-        if column.is_integer:
-            numbers.append(parse_integer(text).alias(column.name))
+        values[column.name] = F.col(f"_numbers.{column.name}") if column.parse else text
+        if column.parse:
+            numbers.append(column.parse(text).alias(column.name))
             faults.append(F.when(text.isNotNull() & values[column.name].isNull(), "bad_number"))
     records = computed_once(records, "_numbers", F.struct(*numbers))
     records = computed_once(records, "reject_reason", F.coalesce(*faults))

@@ -11,14 +11,23 @@ from functools import cached_property
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from signalwatch.plans.incremental import arrival_cuts, load_number, next_load
+from signalwatch.plans.incremental import (
+    Arrival,
+    arrival_cuts,
+    arrival_part,
+    load_number,
+    next_load,
+)
+from signalwatch.sources.reports import write_parquet
 from signalwatch.sources.stored import StoredTable
 from signalwatch.sources.tables import read_table, schema_of
 from signalwatch.streaming.feeds import FEED_DISORDER, read_feed
 
 _BATCH_ROWS_PER_CORE = 250_000
+_MAX_TABLE_SCANS = 4
 _EMPTY_BATCHES_SETTING = "spark.sql.streaming.noDataMicroBatches.enabled"
 _STARTING = threading.Lock()
 
@@ -84,14 +93,22 @@ class StreamJob(ABC):
         cuts = arrival_cuts(rows, self.arrival, deliveries)
         inbox = StoredTable(self.spark, self.path("inbox"), schema_of(self.source))
         writers = self.writers(read_feed(self.spark, f"{inbox.path}/*/*", self.source))
-        for until in cuts:
-            delivery = next_load(inbox, rows, self.arrival, until)
+        for until, source in zip(cuts, self._delivery_sources(rows, cuts), strict=True):
+            delivery = next_load(inbox, source, self.arrival, until)
             if delivery is not None:
                 inbox.commit(delivery, load_number(until))
             if delivery is not None or until == cuts[-1]:
                 self._run_available(writers)
         return self.final_result()
 
+    def _delivery_sources(self, rows: DataFrame, cuts: list[Arrival]) -> list[DataFrame]:
+        """Where to read each delivery. For many, the table is first sorted into a folder each."""
+        if len(cuts) <= _MAX_TABLE_SCANS:
+            return [rows] * len(cuts)
+        parts = rows.withColumn("part", arrival_part(self.arrival, cuts)).hint("rebalance", "part")
+        staged = write_parquet(parts, self.path("staging"), self.source, partition_by="part")
+        return [staged.where(F.col("part") == index) for index in range(len(cuts))]
+
     def _start(self, writers: list[DataStreamWriter], trigger: dict) -> list[StreamingQuery]:
         with _without_empty_batches(self.spark):
             return [

@@ -205,8 +205,11 @@ class TestCommandLine:
         for name, waits in {"a.csv": [100, 200], "b.csv": [300, 0]}.items():
             records = [f"31/01/2024 08:00,Admitted,{wait},3,3" for wait in waits]
             (tmp_path / name).write_text("\n".join([header, *records]))
-        dates = "--infer-date-layout" if reader == "per-file" else "--date-layout=dd/MM/yyyy HH:mm"
-        options = [f"--reader={reader}", dates, "--window-size=2", "--min-values=1"]
+        options = [f"--reader={reader}", "--window-size=2", "--min-values=1"]
+        if reader == "per-file":
+            options += ["--infer-date-layout", "--fractions"]
+        else:
+            options += ["--date-layout=dd/MM/yyyy HH:mm"]
         main(["monitor-visits", str(tmp_path / "*.csv"), output, *options])
         reports = {folder.name: read_report(folder) for folder in Path(output).iterdir()}
         assert [row["rolling_avg_wait_time"] for row in reports["rolling_monitoring"]] == [

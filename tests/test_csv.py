@@ -12,6 +12,7 @@ import pytest
 from signalwatch.sources.csv_files import (
     METRIC_COLUMNS,
     VISIT_COLUMNS,
+    allowing_fractions,
     explode_records,
     parse_records,
     read_csv_files,
@@ -72,6 +73,13 @@ def test_a_stray_quote_stays_within_its_record(spark):
     assert fields == [["a", "b"], ["1", '5" cut'], ["2", "x"]]
 
 
+def test_fractions_are_accepted_only_on_request(spark):
+    files = spark.createDataFrame([(1, "requests,errors,total_latency_ms\n1e2,0,7.5")], FILES)
+    assert parse_records(files, METRIC_COLUMNS).first().reject_reason == "bad_number"
+    record = parse_records(files, allowing_fractions(METRIC_COLUMNS)).first()
+    assert (record.requests, record.total_latency_ms, record.reject_reason) == (100, 7.5, None)
+
+
 def test_a_very_long_quoted_field_is_read_whole(spark):
     note = 'a "b",\n' * 100_000
     text = as_csv([[column.title for column in VISIT_COLUMNS], ["", "", "1", "2", "3", note]])

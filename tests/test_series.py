@@ -71,7 +71,7 @@ def test_rolling_statistics(
     rows, window = random_rows(seed), RollingWindow(size, max(2, size // 3), include_current)
     series = arrange(spark, rows, lookback=window.lookback, distinct=distinct)
     statistics_ = {
-        name: getattr(window, name)(series, "value") for name in ("total", "mean", "std")
+        name: getattr(window, name)(series, "value") for name in ("count", "mean", "std")
     }
     got = (
         series.with_trailing(statistics_)
@@ -86,8 +86,8 @@ def test_rolling_statistics(
             values = [value for *_, value in one[max(end - size, 0) : end] if value is not None]
             enough = len(values) >= window.min_values
             figures = (
-                float(f(values)) if enough else None
-                for f in (sum, statistics.mean, statistics.stdev)
+                f(values) if enough else None
+                for f in (len, statistics.fmean, statistics.stdev)
             )
             expected.append((row[2], index, *figures))
     assert_same_rows(got.collect(), expected)

@@ -176,6 +176,11 @@ def test_a_replay_resumes_with_other_cuts_and_a_grown_table(spark, tables, odd_d
     assert_matches_sql(job.replay(odd_dir, deliveries=5), sql.STREAM_SERVICE_ASSESSMENT, odd_dir)
 
 
+def test_files_are_replayed_in_the_order_of_their_ids(spark, odd_dir, output):
+    assessments = services.FileAssessments(spark, output).replay(odd_dir, deliveries=5)
+    assert_matches_sql(assessments, sql.STREAM_FILE_ASSESSMENTS, odd_dir)
+
+
 def test_a_closed_job_repeats_its_result_but_takes_no_new_visits(spark, tables, odd_dir, output):
     job = emergency.StateChanges(spark, output)
     job.replay(odd_dir, deliveries=1)
