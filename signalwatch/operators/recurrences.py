@@ -3,7 +3,7 @@
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from signalwatch.operators.blocks import BLOCK
@@ -80,30 +80,38 @@ class MovingAverage(SeriesFunction):
         if self.span < 2:
             raise ValueError(f"span must be at least 2, not {self.span}")
 
+    def prepare(self, series: Series, rows: DataFrame) -> DataFrame:
+        """Add each row's place in its block, and the average over its own stretch."""
+        whole_block = throughout(series.window)
+        place = F.struct(
+            F.count("*").over(earlier(series.window)).alias("index"),
+            F.count("*").over(whole_block).alias("rows"),
+            F.first(self.column).over(whole_block).cast("double").alias("first"),
+        )
+        stretch = Window.partitionBy(*series.keys, BLOCK, self._index - self._step)
+        decayed = self._decay_over(self._step)
+        own = F.sum(self._entering / decayed).over(so_far(stretch.orderBy(self._index))) * decayed
+        return rows.withColumn(self._helper("place"), place).withColumn(self._helper("own"), own)
+
     def within_block(self, series: Series) -> Column:
         """The average as if it had been 0 before the block."""
-        before = F.count("*").over(earlier(series.window))
-        step = before % self._stretch_rows
-        stretch = Window.partitionBy(*series.keys, BLOCK, before - step).orderBy(step)
-        entering = F.col(self.column) * (1 - self._decay)
-        decayed = self._decay_over(step)
-        own = F.sum(entering / decayed).over(so_far(stretch)) * decayed
-        stretch_end = F.when(step == self._stretch_rows - 1, own)
-        rows_before = earlier(series.window.orderBy(before))
+        own = F.col(self._helper("own"))
+        stretch_end = F.when(self._step == self._stretch_rows - 1, own)
+        rows_before = earlier(series.window.orderBy(self._index))
         inherited = F.zeroifnull(F.last(stretch_end, ignorenulls=True).over(rows_before))
-        after = F.count("*").over(throughout(series.window)) - before - 1
         return F.struct(
-            (before + 1).alias("rows"),
-            (own + inherited * self._decay_over(step + 1)).alias("average"),
-            F.first(self.column).over(so_far(series.window)).cast("double").alias("first"),
-            (entering * self._decay_over(after)).alias("left_at_end"),
+            (self._index + 1).alias("rows"),
+            (own + inherited * self._decay_over(self._step + 1)).alias("average"),
+            self._place["first"].alias("first"),
         )
 
     def block_summary(self, series: Series, local: Column) -> Column:
+        """The same for the block's last row, from weights that need no stretches."""
+        left_at_end = self._entering * self._decay_over(self._place["rows"] - self._index - 1)
         return F.struct(
             F.count("*").alias("rows"),
-            F.sum(local["left_at_end"]).alias("average"),
-            F.max(local["first"]).alias("first"),
+            F.sum(left_at_end).alias("average"),
+            F.max(self._place["first"]).alias("first"),
         )
 
     def across_blocks(self, summary: Column, blocks: WindowSpec) -> Column:
@@ -117,6 +125,26 @@ class MovingAverage(SeriesFunction):
     def combine(self, local: Column, carried: Column) -> Column:
         return self._advance(F.coalesce(carried, local["first"]), local)
 
+    def _helper(self, name: str) -> str:
+        return f"_{self.column}_{self.span}_{name}"
+
+    @property
+    def _place(self) -> Column:
+        return F.col(self._helper("place"))
+
+    @property
+    def _index(self) -> Column:
+        return self._place["index"]
+
+    @property
+    def _step(self) -> Column:
+        """The row's place in its stretch."""
+        return self._index % self._stretch_rows
+
+    @property
+    def _entering(self) -> Column:
+        return F.col(self.column) * (1 - self._decay)
+
     @property
     def _decay(self) -> float:
         return 1 - 2 / (self.span + 1)

@@ -5,11 +5,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import IntegralType, ShortType
 
 from signalwatch.functions.totals import summable_parts, total_of_parts
 from signalwatch.operators.series import Series
 
+_MAX_NARROW = 2**15 - 1
+
 
 @dataclass(frozen=True)
 class RollingWindow:
@@ -44,40 +46,66 @@ class RollingWindow:
         Spark adds up a sliding frame anew for every row. For whole numbers the difference of two
         running sums is exact too, and its cost does not depend on the size of the window.
         """
-        entered, left = self._running_frames(series)
         field = series.arranged.schema[column]
         if not isinstance(field.dataType, IntegralType):
             return F.sum(F.col(column).cast("double")).over(self._sliding_frame(series))
-        sums = [F.sum(part) for part in summable_parts(field)]
-        return total_of_parts([part.over(entered) - F.zeroifnull(part.over(left)) for part in sums])
+        return total_of_parts([self._running_sum(series, part) for part in summable_parts(field)])
 
     def mean(self, series: Series, column: str) -> Column:
         """The mean of the window's values. The mean of a 0/1 flag is its rate."""
         return self.total(series, column) / self.count(series, column)
 
     def std(self, series: Series, column: str) -> Column:
-        """The sample standard deviation of the window's values."""
-        spread = F.stddev_samp(column).over(self._sliding_frame(series))
-        return F.when(self.count(series, column).isNotNull(), spread)
+        """The sample standard deviation of the window's values.
+
+        Running sums of squares are exact, and far cheaper, for a column that is ``narrowed``.
+        """
+        count = self.count(series, column)
+        is_narrow = isinstance(series.arranged.schema[column].dataType, ShortType)
+        if not is_narrow or self.size > _MAX_NARROW:
+            spread = F.stddev_samp(column).over(self._sliding_frame(series))
+            return F.when(count.isNotNull(), spread)
+        value = F.col(column).cast("long")
+        total, squares = self._running_sum(series, value), self._running_sum(series, value * value)
+        return F.sqrt(F.try_divide(count * squares - total * total, count * (count - 1)))
+
+    def _running_sum(self, series: Series, value: Column) -> Column:
+        entered, left = self._running_frames(series)
+        total = F.sum(value)
+        return total.over(entered) - F.zeroifnull(total.over(left))
 
     def _sliding_frame(self, series: Series) -> WindowSpec:
-        return series.window.rowsBetween(-self.lookback, self.size - 1 - self.lookback)
+        return self._frame(series, -self.lookback, self.size - 1 - self.lookback)
 
     def _running_frames(self, series: Series) -> tuple[WindowSpec, WindowSpec]:
         """The rows that have entered the window so far, and those that have left it again."""
-        if series.lookback < self.lookback:
-            raise ValueError(f"the series must be arranged with a lookback of {self.lookback}")
-        start = Window.unboundedPreceding
         return (
-            series.window.rowsBetween(start, self.size - 1 - self.lookback),
-            series.window.rowsBetween(start, -1 - self.lookback),
+            self._frame(series, Window.unboundedPreceding, self.size - 1 - self.lookback),
+            self._frame(series, Window.unboundedPreceding, -1 - self.lookback),
         )
 
+    def _frame(self, series: Series, start: int, end: int) -> WindowSpec:
+        if series.lookback < self.lookback:
+            raise ValueError(f"the series must be arranged with a lookback of {self.lookback}")
+        return series.window.rowsBetween(start, end)
+
 
 DEFAULT_WINDOW = RollingWindow()
 BASELINE_WINDOW = RollingWindow(include_current=False)
 
 
+def narrowed(rows: DataFrame, column: str) -> DataFrame:
+    """Turn a whole-number column into ``smallint`` if all of its values fit.
+
+    This takes one job, which Parquet's statistics usually answer without reading any row.
+    """
+    value = F.col(column)
+    is_whole = isinstance(rows.schema[column].dataType, IntegralType)
+    if is_whole and not rows.where(~value.between(-_MAX_NARROW, _MAX_NARROW)).count():
+        return rows.withColumn(column, value.cast("short"))
+    return rows
+
+
 def newest_rows(
     rows: DataFrame, order: Sequence[str], keys: Sequence[str], count: int
 ) -> DataFrame:

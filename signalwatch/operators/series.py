@@ -23,6 +23,10 @@ class SeriesFunction(ABC):
     # Whether ``block_summary`` is the number of rows, which can be had without a shuffle.
     only_counts_rows = False
 
+    def prepare(self, series: Series, rows: DataFrame) -> DataFrame:
+        """Add any helper columns that the other steps use. They are dropped afterwards."""
+        return rows
+
     @abstractmethod
     def within_block(self, series: Series) -> Column:
         """A window expression that treats the row's block as the whole series."""
@@ -148,18 +152,18 @@ class Series:
 
     def with_functions(self, **functions: SeriesFunction) -> Series:
         """Add one column per function. Functions given together share one summary of the blocks."""
-        rows = self.own_rows.withColumns(
-            {name: function.within_block(self) for name, function in functions.items()}
-        )
+        rows = self.own_rows
+        for function in functions.values():
+            rows = function.prepare(self, rows)
+        helpers = set(rows.columns) - set(self.own_rows.columns)
+        rows = rows.withColumns({name: f.within_block(self) for name, f in functions.items()})
+
         carried = dict.fromkeys(functions, F.lit(None))
         if self.is_split:
             rows = self._join_carry(rows, functions)
             carried = {name: F.col("_carry")[name] for name in functions}
-        final = {
-            name: function.combine(F.col(name), carried[name])
-            for name, function in functions.items()
-        }
-        return replace(self, arranged=rows.withColumns(final).drop("_carry"), lookback=0)
+        final = {name: f.combine(F.col(name), carried[name]) for name, f in functions.items()}
+        return replace(self, arranged=rows.withColumns(final).drop("_carry", *helpers), lookback=0)
 
     def _join_carry(self, rows: DataFrame, functions: Mapping[str, SeriesFunction]) -> DataFrame:
         """Attach what other blocks contribute.

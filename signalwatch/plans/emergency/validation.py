@@ -1,6 +1,7 @@
 """Setting implausible visits aside before they reach any signal."""
 
 import math
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from signalwatch.plans.emergency.scoring import (
 )
 from signalwatch.sources.reports import write_parquet
 from signalwatch.sources.tables import read_table, require_schema
+from signalwatch.tuning import concurrently
 from signalwatch.workspace import output_folder
 
 PLAUSIBLE_RANGES = {WAIT: (0, 1440), SATISFACTION: (1, 5), NURSE_RATIO: (1, math.inf)}
@@ -53,7 +55,9 @@ def visit_validation(spark: SparkSession, data_dir: str, output: str | None = No
     """Write a clean table and a quarantine of visits, and return what is wrong with the latter."""
     folder = output_folder(spark, output)
     clean, faulty = validate_visits(read_table(spark, data_dir, "ed_visits"))
-    write_parquet(clean, folder, "clean_visits")
-    return write_parquet(faulty, folder, "quarantined_visits").select(
-        "visit_id", "hospital_id", "reasons"
+    writes = (
+        partial(write_parquet, clean, folder, "clean_visits"),
+        partial(write_parquet, faulty, folder, "quarantined_visits"),
     )
+    _, quarantine = concurrently(spark, writes)
+    return quarantine.select("visit_id", "hospital_id", "reasons")

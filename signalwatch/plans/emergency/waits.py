@@ -11,7 +11,7 @@ from signalwatch.operators.distributions import exact_percentile, with_cumulativ
 from signalwatch.operators.periods import trailing_period_means
 from signalwatch.operators.positions import RowIndex
 from signalwatch.operators.recurrences import MovingAverage
-from signalwatch.operators.rolling import BASELINE_WINDOW, RollingWindow
+from signalwatch.operators.rolling import BASELINE_WINDOW, RollingWindow, narrowed
 from signalwatch.operators.series import Series
 from signalwatch.plans.emergency.scoring import (
     DEFAULT_POLICY,
@@ -21,7 +21,6 @@ from signalwatch.plans.emergency.scoring import (
     WAIT,
     VisitPolicy,
     attributed,
-    dated,
     each_once,
     read_visits,
 )
@@ -32,7 +31,11 @@ def find_wait_outliers(
 ) -> DataFrame:
     """Visits whose wait is over ``sigmas`` deviations from the hospital's visits just before."""
     series = Series.arrange(
-        attributed(visits), VISIT_ORDER, HOSPITAL, lookback=baseline.lookback, distinct=True
+        attributed(narrowed(visits, WAIT)),
+        VISIT_ORDER,
+        HOSPITAL,
+        lookback=baseline.lookback,
+        distinct=True,
     )
     usual = {
         "baseline_mean": baseline.mean(series, WAIT),
@@ -41,7 +44,13 @@ def find_wait_outliers(
     z_score = guarded_ratio(F.col(WAIT) - F.col("baseline_mean"), "baseline_std")
     return (
         series.with_trailing(usual)
-        .select("visit_id", "hospital_id", WAIT, *usual, z_score.alias("z_score"))
+        .select(
+            "visit_id",
+            "hospital_id",
+            F.col(WAIT).cast(visits.schema[WAIT].dataType),
+            *usual,
+            z_score.alias("z_score"),
+        )
         .where(F.abs("z_score") > sigmas)
     )
 
@@ -67,11 +76,11 @@ def trailing_wait(
 
 def smooth_waits(visits: DataFrame, policy: VisitPolicy = DEFAULT_POLICY) -> DataFrame:
     """An exponentially weighted average of all dated waits, with the window size as its span."""
-    usable = dated(visits.where(F.isnotnull(WAIT)))
     warmed_up = F.col("row_index") >= policy.window.min_values - 1
     anomaly = F.when(warmed_up, F.col("smoothed_wait") > policy.max_wait)
     return (
-        Series.arrange(usable, VISIT_ORDER, distinct=True)
+        Series.arrange(visits.where(F.isnotnull(WAIT)), VISIT_ORDER, distinct=True)
+        .where(F.isnotnull("visit_datetime"))
         .with_functions(smoothed_wait=MovingAverage(WAIT, policy.window.size), row_index=RowIndex())
         .select("visit_id", "visit_datetime", "smoothed_wait", anomaly.alias("wait_time_anomaly"))
     )

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from signalwatch.operators.blocks import BLOCK
 from signalwatch.operators.positions import LastKnownValue, NextValue, RowIndex, SeriesLength
 from signalwatch.operators.recurrences import CumulativeExcess, MovingAverage
-from signalwatch.operators.rolling import RollingWindow
+from signalwatch.operators.rolling import RollingWindow, narrowed
 from signalwatch.operators.runs import find_runs
 from signalwatch.operators.series import Series
+from signalwatch.workspace import checkpoint
 from tests.comparison import assert_same_rows
 
 SCHEMA = "key string, time timestamp_ntz, id long, value long"
@@ -45,12 +46,14 @@ def each_series(rows: list[tuple]) -> list[list[tuple]]:
     return [list(series) for _, series in groupby(in_order, key=lambda row: row[0])]
 
 
-def arrange(spark, rows: list[tuple], **options) -> Series:
-    return Series.arrange(spark.createDataFrame(rows, SCHEMA), ["time", "id"], ["key"], **options)
+def arrange(spark, rows: list[tuple], kind: str = "long", **options) -> Series:
+    frame = spark.createDataFrame(rows, SCHEMA).withColumn("value", F.col("value").cast(kind))
+    return Series.arrange(checkpoint(frame), ["time", "id"], ["key"], **options)
 
 
+@pytest.mark.parametrize("kind", ["long", "short", "double"])
 @settings(
-    max_examples=8,
+    max_examples=4,
     deadline=None,
     derandomize=True,
     database=None,
@@ -65,11 +68,11 @@ def arrange(spark, rows: list[tuple], **options) -> Series:
     distinct=st.booleans(),
 )
 def test_rolling_statistics(
-    spark, block_rows, seed, size, rows_per_block, include_current, distinct
+    spark, block_rows, kind, seed, size, rows_per_block, include_current, distinct
 ):
     block_rows(rows_per_block)
     rows, window = random_rows(seed), RollingWindow(size, max(2, size // 3), include_current)
-    series = arrange(spark, rows, lookback=window.lookback, distinct=distinct)
+    series = arrange(spark, rows, kind, lookback=window.lookback, distinct=distinct)
     statistics_ = {
         name: getattr(window, name)(series, "value") for name in ("count", "mean", "std")
     }
@@ -103,6 +106,11 @@ def test_extreme_values_neither_overflow_nor_blur_later_windows(spark):
     assert [row.mean for row in means] == [2.0**63, 2.0**63, -0.5, -(2.0**62), 1.5, 3.0]
 
 
+@pytest.mark.parametrize(("largest", "kind"), [(32_767, "smallint"), (32_768, "bigint")])
+def test_a_column_is_narrowed_only_if_every_value_fits(spark, largest, kind):
+    assert narrowed(spark.range(largest + 1), "id").dtypes == [("id", kind)]
+
+
 def test_a_window_refuses_a_series_without_enough_lookback(spark):
     with pytest.raises(ValueError, match="lookback of 49"):
         RollingWindow().mean(arrange(spark, random_rows(0), lookback=10), "value")
