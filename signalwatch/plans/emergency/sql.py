@@ -224,14 +224,14 @@ _EPISODE = """min(visit_datetime) AS started_at, last(next_time ORDER BY place)
 
 ALERT_EPISODES = f"""
 SELECT row_number() OVER (ORDER BY run) AS episode_no, {_EPISODE}
-FROM (SELECT *, count(*) FILTER (anomaly_count = 0) OVER (ORDER BY place) AS run FROM {MONITORED})
+FROM (SELECT *, sum((anomaly_count = 0)::INT) OVER (ORDER BY place) AS run FROM {MONITORED})
 WHERE anomaly_count > 0 GROUP BY run
 """
 
 HOSPITAL_ALERT_EPISODES = f"""
 SELECT hospital_id, row_number() OVER ({BY_HOSPITAL} ORDER BY run) AS episode_no, {_EPISODE}
 FROM (
-    SELECT *, count(*) FILTER (anomaly_count = 0) OVER ({BY_HOSPITAL} ORDER BY place) AS run
+    SELECT *, sum((anomaly_count = 0)::INT) OVER ({BY_HOSPITAL} ORDER BY place) AS run
     FROM {_HOSPITALS_MONITORED}
 )
 WHERE anomaly_count > 0 GROUP BY hospital_id, run
@@ -340,9 +340,8 @@ SELECT hospital_id, count(*) FILTER (early) AS baseline_count,
     count(*) FILTER (NOT early) AS current_count, max(abs(early_share - late_share)) AS ks_distance
 FROM (
     SELECT hospital_id, early,
-        count(*) FILTER (early) OVER w / nullif(count(*) FILTER (early) OVER h, 0) AS early_share,
-        count(*) FILTER (NOT early) OVER w / nullif(count(*) FILTER (NOT early) OVER h, 0)
-            AS late_share
+        sum(early::INT) OVER w / nullif(sum(early::INT) OVER h, 0) AS early_share,
+        sum((NOT early)::INT) OVER w / nullif(sum((NOT early)::INT) OVER h, 0) AS late_share
     FROM (SELECT *, visit_datetime < '2024-03-01' AS early FROM {ATTRIBUTED} WHERE wait IS NOT NULL)
     WINDOW h AS ({BY_HOSPITAL}), w AS ({BY_HOSPITAL} ORDER BY wait)
 ) GROUP BY hospital_id

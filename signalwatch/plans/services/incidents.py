@@ -44,6 +44,9 @@ class AdvicePolicy:
     min_widespread_services: int = 3
 
 
+DEFAULT_ADVICE_POLICY = AdvicePolicy()
+
+
 def find_degraded_periods(
     observations: DataFrame, limits: ServiceLimits = DEFAULT_LIMITS
 ) -> DataFrame:
@@ -79,14 +82,8 @@ def assess_releases(
         .withColumn("start", start)
         .select("deployment_id", "phase", "service_id", "start")
     )
-    near = join_periods(
-        each_once(busy(attributed(observations))),
-        phases,
-        "service_id",
-        "observed_at",
-        "start",
-        period,
-    )
+    usable = each_once(busy(attributed(observations)))
+    near = join_periods(usable, phases, "service_id", "observed_at", "start", period)
     health = assess(near, "deployment_id", "phase", figures=health_means(), limits=limits)
     worsens = F.col("system_state") == F.when(phase == "before", STABLE).otherwise(DEGRADED)
     return (
@@ -126,7 +123,7 @@ def advise(
     observations: DataFrame,
     deployments: DataFrame,
     services: DataFrame,
-    policy: AdvicePolicy = AdvicePolicy(),
+    policy: AdvicePolicy = DEFAULT_ADVICE_POLICY,
     limits: ServiceLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """Every incident with its evidence, an ``advice`` and the ``reason`` for it.

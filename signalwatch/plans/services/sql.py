@@ -165,7 +165,7 @@ FROM (
 SERVICE_DEGRADED_PERIODS = f"""
 WITH marked AS (
     SELECT *, {ANOMALOUS} AS anomalous, row_number() OVER w AS place,
-        count(*) FILTER (NOT {ANOMALOUS}) OVER w AS run, lead(observed_at) OVER w AS next_at
+        sum((NOT {ANOMALOUS})::INT) OVER w AS run, lead(observed_at) OVER w AS next_at
     FROM {BUSY} WINDOW w AS ({_IN_ORDER})
 )
 SELECT first(observation_id ORDER BY place) AS first_observation_id, service_id,

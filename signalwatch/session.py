@@ -6,9 +6,7 @@ from pyspark.sql import SparkSession
 
 from signalwatch.workspace import is_local
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
-# Recording the Python line behind every expression would double the time that plans take to build,
+# Recording the Python line behind every expression would slow down the building of plans,
 # and jobs with many stages generate more classes than Spark keeps by default.
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -23,11 +21,19 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
     Jobs run in any other session too. On a cluster they need ``spark.checkpoint.dir``.
     """
-    spark = (
-        SparkSession.builder.appName("signalwatch")
-        .config(map={**_DEFAULTS, **(settings or {})})
-        .getOrCreate()
-    )
-    if is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
-        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    builder = SparkSession.builder.appName("signalwatch")
+    spark = builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
+    if is_local(spark):
+        _suit_one_machine(spark)
     return spark
+
+
+def _suit_one_machine(spark: SparkSession) -> None:
+    """Shuffle to one partition per core and split small files too, unless told otherwise."""
+    settings = {
+        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
+        "spark.sql.files.openCostInBytes": "1m",
+    }
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)

@@ -39,7 +39,7 @@ SELECT service_id, min(observed_at) AS started_at, max(observed_at) AS last_seen
     count(*) AS anomalous_rows, max(error_rate) AS peak_error_rate, max(latency) AS peak_latency_ms
 FROM (
     SELECT *,
-        count(*) FILTER (opens) OVER (PARTITION BY service_id ORDER BY observed_at) AS incident
+        sum(if(opens, 1, 0)) OVER (PARTITION BY service_id ORDER BY observed_at) AS incident
     FROM (
         SELECT *, observed_at > lag(observed_at) OVER (PARTITION BY service_id ORDER BY observed_at)
             + INTERVAL 60 MINUTE AS opens
