@@ -101,6 +101,8 @@ SCHEMAS: dict[str, dict[str, str]] = {
     },
 }
 
+_NARROWER_TYPES = {"bigint": ("tinyint", "smallint", "int"), "double": ("float",)}
+
 
 class SchemaError(ValueError):
     """An input lacks a column, or holds it with another type than declared."""
@@ -122,13 +124,18 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def require_schema(rows: DataFrame, table: str) -> DataFrame:
-    """Return the rows, or raise a ``SchemaError`` that names every missing or mistyped column."""
-    found = dict(rows.dtypes)
-    faults = [
-        f"{name} is {found[name]}, expected {kind}" if name in found else f"{name} is missing"
-        for name, kind in SCHEMAS[table].items()
-        if found.get(name) != kind
-    ]
+    """The rows with narrower numbers widened to their declared type.
+
+    Raises a ``SchemaError`` that names every column that is missing or of another kind.
+    """
+    found, widened, faults = dict(rows.dtypes), {}, []
+    for name, kind in SCHEMAS[table].items():
+        if name not in found:
+            faults.append(f"{name} is missing")
+        elif found[name] in _NARROWER_TYPES.get(kind, ()):
+            widened[name] = rows[name].cast(kind)
+        elif found[name] != kind:
+            faults.append(f"{name} is {found[name]}, expected {kind}")
     if faults:
         raise SchemaError(f"{table} does not fit its schema: {'; '.join(faults)}")
-    return rows
+    return rows.withColumns(widened) if widened else rows

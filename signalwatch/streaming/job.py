@@ -1,10 +1,8 @@
 """What all streaming jobs share: a sink that writes exactly once, and the replay of a table."""
 
 import math
-import threading
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import KW_ONLY, dataclass
 from datetime import timedelta
 from functools import cached_property
@@ -25,11 +23,13 @@ from signalwatch.sources.reports import write_parquet
 from signalwatch.sources.stored import StoredTable
 from signalwatch.sources.tables import read_table, schema_of
 from signalwatch.streaming.feeds import FEED_DISORDER, read_feed
+from signalwatch.tuning import briefly_set
 
 _BATCH_ROWS_PER_CORE = 250_000
 _MAX_TABLE_SCANS = 4
-_EMPTY_BATCHES_SETTING = "spark.sql.streaming.noDataMicroBatches.enabled"
-_STARTING = threading.Lock()
+
+# No job waits for a watermark to emit, so batches without input would only add empty loads.
+_STREAM_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
 @dataclass
@@ -74,11 +74,11 @@ class StreamJob(ABC):
 
     def start(self, feed: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
         """Start or resume the job, with the arguments of ``DataStreamWriter.trigger`` if any."""
-        return self._start(self.writers(feed), trigger)
+        return self._start(self.writers(feed), trigger, {})
 
     def run_available(self, feed: DataFrame) -> None:
         """Process what the feed holds now, then stop."""
-        self._run_available(self.writers(feed))
+        self._run_available(self.writers(feed), {})
 
     def replay(self, data_dir: str, deliveries: int | None = None) -> DataFrame:
         """Play an input table through the job in order of arrival, and return the final result.
@@ -87,9 +87,9 @@ class StreamJob(ABC):
         there are at least two, and as many as keep a micro-batch within the cluster's memory.
         """
         rows = read_table(self.spark, data_dir, self.source)
+        cores = self.spark.sparkContext.defaultParallelism
         if deliveries is None:
-            batch_rows = _BATCH_ROWS_PER_CORE * self.spark.sparkContext.defaultParallelism
-            deliveries = max(math.ceil(rows.count() / batch_rows), 2)
+            deliveries = max(math.ceil(rows.count() / (_BATCH_ROWS_PER_CORE * cores)), 2)
         cuts = arrival_cuts(rows, self.arrival, deliveries)
         inbox = StoredTable(self.spark, self.path("inbox"), schema_of(self.source))
         writers = self.writers(read_feed(self.spark, f"{inbox.path}/*/*", self.source))
@@ -98,7 +98,7 @@ class StreamJob(ABC):
             if delivery is not None:
                 inbox.commit(delivery, load_number(until))
             if delivery is not None or until == cuts[-1]:
-                self._run_available(writers)
+                self._run_available(writers, {"spark.sql.shuffle.partitions": cores})
         return self.final_result()
 
     def _delivery_sources(self, rows: DataFrame, cuts: list[Arrival]) -> list[DataFrame]:
@@ -109,14 +109,15 @@ class StreamJob(ABC):
         staged = write_parquet(parts, self.path("staging"), self.source, partition_by="part")
         return [staged.where(F.col("part") == index) for index in range(len(cuts))]
 
-    def _start(self, writers: list[DataStreamWriter], trigger: dict) -> list[StreamingQuery]:
-        with _without_empty_batches(self.spark):
-            return [
-                (writer.trigger(**trigger) if trigger else writer).start() for writer in writers
-            ]
+    def _start(
+        self, writers: list[DataStreamWriter], trigger: dict, settings: dict
+    ) -> list[StreamingQuery]:
+        triggered = [writer.trigger(**trigger) if trigger else writer for writer in writers]
+        with briefly_set(self.spark, _STREAM_SETTINGS | settings):
+            return [writer.start() for writer in triggered]
 
-    def _run_available(self, writers: list[DataStreamWriter]) -> None:
-        queries = self._start(writers, {"availableNow": True})
+    def _run_available(self, writers: list[DataStreamWriter], settings: dict) -> None:
+        queries = self._start(writers, {"availableNow": True}, settings)
         try:
             for query in queries:
                 query.awaitTermination()
@@ -139,15 +140,3 @@ def commit_batches(
 
     writer = rows.writeStream.outputMode("update").foreachBatch(commit)
     return writer.option("checkpointLocation", f"{table.path}/_checkpoint")
-
-
-@contextmanager
-def _without_empty_batches(spark: SparkSession) -> Iterator[None]:
-    """No job waits for a watermark to emit, so batches without input would only add loads."""
-    with _STARTING:
-        before = spark.conf.get(_EMPTY_BATCHES_SETTING)
-        spark.conf.set(_EMPTY_BATCHES_SETTING, "false")
-        try:
-            yield
-        finally:
-            spark.conf.set(_EMPTY_BATCHES_SETTING, before)

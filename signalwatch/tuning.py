@@ -1,6 +1,7 @@
 """Helpers for how Spark runs a plan: caching, parallelism and broadcasts."""
 
-from collections.abc import Callable, Iterable, Iterator
+import threading
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -15,12 +16,31 @@ Result = TypeVar("Result")
 
 _MAX_BROADCAST_ROWS = 500_000
 _IDS_PER_TASK = 2**33
+_MERGE_SMALL_CACHED_PARTITIONS = {
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"
+}
+_SETTINGS_LOCK = threading.Lock()
+
+
+@contextmanager
+def briefly_set(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Change settings while a query or cache is created, which takes its own copy of them."""
+    with _SETTINGS_LOCK:
+        before = {name: spark.conf.get(name) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                spark.conf.set(name, value)
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache the rows while several actions use them. Lost parts are computed again."""
-    rows.persist()
+    with briefly_set(rows.sparkSession, _MERGE_SMALL_CACHED_PARTITIONS):
+        rows.persist()
     try:
         yield rows
     finally:

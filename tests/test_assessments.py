@@ -1,6 +1,7 @@
 """The two monitoring jobs on small inputs whose results are worked out by hand."""
 
 import csv
+import io
 import logging
 import math
 from datetime import datetime, timedelta
@@ -8,14 +9,18 @@ from pathlib import Path
 
 import pytest
 
+from signalwatch.catalog import all_jobs
 from signalwatch.cli import main
 from signalwatch.plans.emergency import dashboard
 from signalwatch.plans.emergency.assessment import ed_assessment, hospital_assessment
+from signalwatch.plans.emergency.run import ed_monitoring_run
 from signalwatch.plans.emergency.scoring import rolling_signals
 from signalwatch.plans.emergency.status import hospital_kpi_board, kpi_snapshot
 from signalwatch.plans.services.assessment import system_assessment, system_assessment_extended
 from signalwatch.sources.csv_files import VISIT_COLUMNS
-from tests.odd_tables import LWBS
+from signalwatch.sources.reports import read_csv
+from tests.comparison import assert_same_rows
+from tests.odd_tables import LWBS, odd_tables
 
 START = datetime(2024, 1, 1)
 METRICS = (
@@ -180,6 +185,27 @@ def test_one_hospital_can_be_read_alone_and_a_rerun_drops_old_ones(spark, tables
     }
 
 
+def test_the_whole_run_writes_what_the_single_jobs_return(spark, tables, output, block_rows):
+    block_rows(150)
+    rows = sorted(odd_tables()["ed_visits"], key=lambda row: row["visit_id"])
+    files = []
+    for start in range(0, len(rows), 100):
+        text = io.StringIO()
+        writer = csv.writer(text)
+        writer.writerow(column.title for column in VISIT_COLUMNS)
+        for row in rows[start : start + 100]:
+            writer.writerow(row[column.name] for column in VISIT_COLUMNS)
+        files.append({"file_id": start, "file_text": text.getvalue()})
+    data = tables(ed_visits=rows, visit_files=files)
+
+    ed_monitoring_run(spark, tables(visit_files=files[:1]), output)
+    for name, row_count, _ in ed_monitoring_run(spark, data, output).collect():
+        expected = all_jobs()[name](spark, data)
+        written = read_csv(spark, f"{output}/{name}", expected.schema).collect()
+        assert len(written) == row_count
+        assert_same_rows(written, expected.collect())
+
+
 @pytest.mark.usefixtures("spark")
 @pytest.mark.parametrize("reader", ["per-file", "single-line"])
 class TestCommandLine:

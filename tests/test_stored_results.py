@@ -90,6 +90,12 @@ def test_validation_names_missing_and_mistyped_columns(spark, odd_dir):
         validate_visits(broken)
 
 
+def test_validation_widens_narrower_numbers(spark, odd_dir):
+    visits = read_table(spark, odd_dir, "ed_visits")
+    clean, _ = validate_visits(visits.withColumn("triage_level", F.col("triage_level").cast("int")))
+    assert clean.dtypes == visits.dtypes
+
+
 def test_corrections_may_come_in_any_order_and_before_their_visits(spark, odd_dir, output):
     visits, corrections = (
         read_table(spark, odd_dir, name) for name in ("ed_visits", "visit_corrections")
