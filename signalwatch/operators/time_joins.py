@@ -1,34 +1,55 @@
 """Joins of observations with settings and events by key and time.
 
-Neither forces a broadcast: Spark broadcasts the small side when its size allows, and otherwise
-shuffles and splits skewed keys.
+Both add a slot of time to the join key, so that a row meets only the entries around it, however
+many its key has. Neither forces a broadcast: Spark broadcasts the small side when its size allows,
+and otherwise shuffles and splits skewed keys.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from signalwatch.functions.times import period_number
+from signalwatch.functions.times import epoch_seconds, period_number
+from signalwatch.operators.positions import throughout
 
 
 def as_of_join(
-    rows: DataFrame, history: DataFrame, key: str, time: str, valid_from: str, tie_breaker: str
+    rows: DataFrame, history: DataFrame, key: str, time: str, valid_from: str, *tie_breakers: str
 ) -> DataFrame:
     """Add the columns of the key's latest history entry at or before ``time``; nulls without one.
 
-    Of entries with the same ``valid_from``, the one with the largest ``tie_breaker`` holds. The
-    history becomes intervals that do not overlap, so the rows are neither sorted nor multiplied.
+    Of entries with the same ``valid_from``, the last by ``tie_breakers`` holds. The history becomes
+    intervals that do not overlap, so the rows are neither sorted nor multiplied. The span of each
+    key's history is cut into as many slots as it has entries.
     """
-    in_order = Window.partitionBy(key).orderBy(valid_from, tie_breaker)
-    entries = history.withColumn("_valid_to", F.lead(valid_from).over(in_order))
+    in_order = Window.partitionBy(key).orderBy(valid_from, *tie_breakers)
+    start, whole_history = epoch_seconds(valid_from), throughout(in_order)
+    first, count = F.min(start).over(whole_history), F.count("*").over(whole_history)
+    width = (F.max(start).over(whole_history) - first + 1) / count
+    grid = F.struct(first.alias("first"), width.alias("width"), (count - 1).alias("last_slot"))
+    dated = history.where(F.isnotnull(valid_from))
+    entries = dated.withColumns({"_valid_to": F.lead(valid_from).over(in_order), "_grid": grid})
+
+    def slot(moment: str) -> Column:
+        """Later times, and the open end of the last entry, fall in the last slot."""
+        offset = epoch_seconds(moment) - F.col("_grid.first")
+        return F.least(F.floor(offset / F.col("_grid.width")), F.col("_grid.last_slot"))
+
+    grids = entries.where(F.isnull("_valid_to")).select(key, "_grid")
+    slotted = (
+        entries.withColumn("_slot", F.explode(F.sequence(slot(valid_from), slot("_valid_to"))))
+        .withColumnRenamed(key, "_key")
+        .drop("_grid")
+    )
     in_force = [
         F.col(key) == F.col("_key"),
+        slot(time) == F.col("_slot"),
         F.col(time) >= F.col(valid_from),
         F.isnull("_valid_to") | (F.col(time) < F.col("_valid_to")),
     ]
-    joined = rows.join(entries.withColumnRenamed(key, "_key"), in_force, "left")
-    return joined.drop("_key", "_valid_to")
+    joined = rows.join(grids, key, "left").join(slotted, in_force, "left")
+    return joined.drop("_key", "_valid_to", "_grid", "_slot")
 
 
 def join_periods(
@@ -36,8 +57,7 @@ def join_periods(
 ) -> DataFrame:
     """Pair each row with the key's periods that contain it, start included and end excluded.
 
-    Time is cut into slots of the same length. A period touches two of them, which makes the slot
-    part of the join key: a row meets only the periods around it.
+    The slots are as long as the periods, so that a period touches two of them.
     """
     first_slot = period_number(start, length)
     slots = periods.withColumn("_slot", F.explode(F.array(first_slot, first_slot + 1)))

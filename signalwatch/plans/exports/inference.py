@@ -17,7 +17,6 @@ from signalwatch.sources.csv_files import (
     parse_decimal,
     parse_integer,
     read_file_table,
-    with_header,
 )
 from signalwatch.tuning import lookup_table
 
@@ -33,7 +32,7 @@ DATE_LAYOUTS = (
 _WIDENING_TYPES = ["bigint", "double", "string"]
 
 
-def infer_column_types(files: DataFrame, keys: Sequence[str] = ("file_id",)) -> DataFrame:
+def infer_column_types(parts: DataFrame, keys: Sequence[str] = ("file_id",)) -> DataFrame:
     """Per file and column, the narrowest type that holds all of its values, and their number.
 
     A column without values is a string.
@@ -51,7 +50,7 @@ def infer_column_types(files: DataFrame, keys: Sequence[str] = ("file_id",)) ->
         F.get("header", "column_index").alias("column_name"),
     ]
     return (
-        _full_records(with_header(files))
+        _full_records(parts)
         .select(*keys, "header", "record_no", F.posexplode("fields").alias("column_index", "value"))
         .groupBy(*keys, *column)
         .agg(
@@ -105,26 +104,25 @@ def standardise_dates(
     )
 
 
-def _full_records(headed: DataFrame) -> DataFrame:
+def _full_records(parts: DataFrame) -> DataFrame:
     """The header is among them, so that a file without data is still reported."""
-    return explode_records(headed).where(F.array_size("fields") == F.array_size("header"))
+    return explode_records(parts).where(F.array_size("fields") == F.array_size("header"))
 
 
-def _visit_dates(files: DataFrame, title: str = "Visit Date") -> DataFrame:
+def _visit_dates(parts: DataFrame, title: str = "Visit Date") -> DataFrame:
     """The ``visit_date`` of each record of the files that have that column exactly once."""
     date = F.when(F.col("record_no") > 0, field_at(header_place(title)))
-    records = _full_records(with_header(files).where(header_names_once(title)))
+    records = _full_records(parts.where(header_names_once(title)))
     return records.select("file_id", "record_no", date.alias("visit_date"))
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column types of every metric and visit export."""
-
-    def files(table: str) -> DataFrame:
-        source = F.lit(table).alias("source_table")
-        return read_file_table(spark, data_dir, table).select(source, "file_id", "file_text")
-
-    both = files("metric_files").union(files("visit_files"))
+    metrics, visits = (
+        read_file_table(spark, data_dir, table).withColumn("source_table", F.lit(table))
+        for table in ("metric_files", "visit_files")
+    )
+    both = metrics.unionByName(visits, allowMissingColumns=True)
     return infer_column_types(both, ["source_table", "file_id"])
 
 

@@ -35,20 +35,18 @@ class CsvIngest:
             f"{origin}, record_text string, reject_reason string",
         )
 
-    def parse(self, files: DataFrame) -> DataFrame:
+    def parse(self, parts: DataFrame) -> DataFrame:
         """The typed records of the files, each with its ``reject_reason``, if any."""
-        return parse_records(files, self.columns)
+        return parse_records(parts, self.columns)
 
-    def load(self, files: DataFrame) -> None:
-        """Add the files whose ``file_id`` is new.
+    def load(self, parts: DataFrame) -> None:
+        """Add those of the ``split_files`` whose ``file_id`` is new.
 
         The quarantine is committed first, so a file with accepted records is complete. One that was
         stopped in between is parsed again, and its quarantined records are not repeated.
         """
         rejected = F.isnotnull("reject_reason")
-        parsed = self.parse(
-            _unless_in(files.select("file_id", self.sender, "file_text"), self.accepted)
-        )
+        parsed = self.parse(_unless_in(parts, self.accepted)).drop("file_name")
         with cached(
             parsed.withColumn("record_text", F.when(rejected, F.col("record_text")))
         ) as records:
@@ -81,8 +79,8 @@ class VisitIngest(CsvIngest):
         patient_satisfaction bigint, nurse_to_patient_ratio bigint, visit_note string
     """
 
-    def parse(self, files: DataFrame) -> DataFrame:
-        return super().parse(files).withColumn("visit_datetime", parse_time("visit_date"))
+    def parse(self, parts: DataFrame) -> DataFrame:
+        return super().parse(parts).withColumn("visit_datetime", parse_time("visit_date"))
 
 
 def _unless_in(rows: DataFrame, table: StoredTable) -> DataFrame:

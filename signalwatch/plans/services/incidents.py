@@ -12,7 +12,7 @@ from signalwatch.functions.times import hour_start, seconds_between
 from signalwatch.operators.periods import merge_sessions
 from signalwatch.operators.runs import find_runs
 from signalwatch.operators.time_joins import as_of_join, join_periods
-from signalwatch.plans.services.assessment import assess, health_means
+from signalwatch.plans.services.assessment import health_totals, merged_health
 from signalwatch.plans.services.signals import (
     DEFAULT_LIMITS,
     SERVICE,
@@ -82,9 +82,13 @@ def assess_releases(
         .withColumn("start", start)
         .select("deployment_id", "phase", "service_id", "start")
     )
-    usable = each_once(busy(attributed(observations)))
-    near = join_periods(usable, phases, "service_id", "observed_at", "start", period)
-    health = assess(near, "deployment_id", "phase", figures=health_means(), limits=limits)
+    stretches = _stretch_totals(observations, phases, period)
+    health = (
+        join_periods(stretches, phases, "service_id", "edge", "start", period)
+        .groupBy("deployment_id", "phase")
+        .agg(*merged_health())
+        .withColumn("system_state", limits.state())
+    )
     worsens = F.col("system_state") == F.when(phase == "before", STABLE).otherwise(DEGRADED)
     return (
         phases.drop("start")
@@ -97,6 +101,15 @@ def assess_releases(
     )
 
 
+def _stretch_totals(observations: DataFrame, phases: DataFrame, period: timedelta) -> DataFrame:
+    """Totals from each ``edge`` of a phase to the next, so overlapping phases multiply no rows."""
+    edge = F.explode(F.array("start", F.col("start") + F.lit(period))).alias("edge")
+    edges = phases.select(*SERVICE, edge)
+    usable = each_once(busy(attributed(observations)))
+    placed = as_of_join(usable, edges, "service_id", "observed_at", "edge")
+    return health_totals(placed, *SERVICE, "edge")
+
+
 def incident_piece(anomalous: Column) -> list[Column]:
     """Aggregates that describe the anomalous observations of one service and hour."""
     return [
@@ -132,13 +145,14 @@ def advise(
     at those hours of the day; the latest release before it; and ``simultaneous_incidents``, the
     number of other services that ran into trouble in the same clock hour.
     """
-    releases = deployments.where(F.isnotnull("deployed_at"))
     incidents = _incidents_with_traffic(observations, limits).withColumn(
         "simultaneous_incidents",
         F.count("*").over(Window.partitionBy(hour_start("started_at"))) - 1,
     )
     return (
-        as_of_join(incidents, releases, "service_id", "started_at", "deployed_at", "deployment_id")
+        as_of_join(
+            incidents, deployments, "service_id", "started_at", "deployed_at", "deployment_id"
+        )
         .join(services, "service_id", "left")
         .withColumn("seconds_since_release", seconds_between("deployed_at", "started_at"))
         .withColumn("verdict", _verdict(policy))

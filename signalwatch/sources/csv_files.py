@@ -26,6 +26,11 @@ _INTEGER = r"\A-?[0-9]++\z"
 _DECIMAL = r"\A-?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
+# A file over this size is cut into parts of so many records, for several tasks to parse.
+_LARGE_FILE_BYTES = 200_000
+_PART_RECORDS = 2_000
+_PART = rf"(?:(?:\r?\n)*+{_RECORD}){{1,{_PART_RECORDS}}}+|[\r\n]++"
+
 
 def parse_integer(text: Column) -> Column:
     """The value of an optional minus and ASCII digits, if it fits into 64 bits; else null."""
@@ -69,33 +74,41 @@ def allowing_fractions(columns: tuple[CsvColumn, ...]) -> tuple[CsvColumn, ...]:
 
 
 def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file of a folder, glob or single path. A file's path serves as its id."""
-    return spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_id"), F.col("value").alias("file_text")
-    )
+    """The ``split_files`` of a folder, glob or single path. A file's path serves as its id."""
+    files = spark.read.text(path, wholetext=True)
+    return split_files(files.selectExpr("_metadata.file_path AS file_id", "value AS file_text"))
 
 
 def read_file_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """An input table of files. Its size on disk says little of the work of parsing it."""
-    return on_all_cores(read_table(spark, data_dir, table), "file_id")
+    """The ``split_files`` of an input table."""
+    return split_files(read_table(spark, data_dir, table))
 
 
-def with_header(files: DataFrame) -> DataFrame:
-    """Replace ``file_text`` by its ``records`` and the fields of the first one, ``header``."""
+def split_files(files: DataFrame) -> DataFrame:
+    """Cut freshly read files into parts, the form in which the other functions take them.
+
+    Most files are one part. Each has its file's columns, with the fields of the ``header``, a
+    ``part_no`` and a ``part_text`` in place of ``file_text``.
+    """
     text = F.col("file_text")
     unmarked = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    records = F.regexp_extract_all(unmarked, F.lit(_RECORD), 0)
-    files = computed_once(files, "records", records).drop("file_text")
-    return computed_once(files, "header", _fields(F.get("records", 0)))
+    files = computed_once(files, "file_text", unmarked)
+    files = computed_once(files, "header", _fields(F.regexp_extract(text, _RECORD, 0)))
+    is_large = F.octet_length(text) > _LARGE_FILE_BYTES
+    texts = F.when(is_large, F.regexp_extract_all(text, F.lit(_PART), 0)).otherwise(F.array(text))
+    parts = files.select("*", F.posexplode(texts).alias("part_no", "part_text")).drop("file_text")
+    return on_all_cores(parts, "file_id", "part_no")
 
 
-def explode_records(headed: DataFrame) -> DataFrame:
-    """One row per record of ``with_header``: ``record_no``, ``record_text`` and ``fields``.
+def explode_records(parts: DataFrame) -> DataFrame:
+    """One row per record, with ``record_no``, ``record_text`` and ``fields``.
 
     The header is record 0, so a file without data still has a row.
     """
-    records = headed.select("*", F.posexplode("records").alias("record_no", "record_text"))
-    records = records.drop("records").withColumn("record_no", F.col("record_no").cast("long"))
+    texts = F.regexp_extract_all("part_text", F.lit(_RECORD), 0)
+    record_no = F.col("part_no").cast("long") * _PART_RECORDS + F.col("record_no")
+    records = parts.select("*", F.posexplode(texts).alias("record_no", "record_text"))
+    records = records.withColumn("record_no", record_no).drop("part_no", "part_text")
     return computed_once(records, "fields", _fields(F.col("record_text")))
 
 
@@ -116,7 +129,7 @@ def field_at(place: Column) -> Column:
 
 
 def parse_records(
-    files: DataFrame, columns: tuple[CsvColumn, ...], keep_headers: bool = False
+    parts: DataFrame, columns: tuple[CsvColumn, ...], keep_headers: bool = False
 ) -> DataFrame:
     """One typed row per record, with the file's own columns, ``record_no`` and ``record_text``.
 
@@ -131,7 +144,7 @@ def parse_records(
         F.array_size("header").alias("width"),
         F.array(*(header_place(column.title) for column in columns)).alias("places"),
     )
-    records = explode_records(computed_once(with_header(files), "_layout", layout))
+    records = explode_records(computed_once(parts, "_layout", layout))
     if not keep_headers:
         records = records.where(F.col("record_no") > 0)
 
@@ -140,7 +153,7 @@ def parse_records(
     }
     wrong_width = F.array_size("fields") != F.col("_layout.width")
     fault = F.when(~F.col("_layout.fits"), "bad_header").when(wrong_width, "field_count")
-    own = [name for name in files.columns if name != "file_text"]
+    own = [name for name in parts.columns if name not in ("header", "part_no", "part_text")]
     return _typed(records, texts, fault, [*own, "record_no", "record_text"])
 
 

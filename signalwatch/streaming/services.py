@@ -26,12 +26,11 @@ from signalwatch.plans.services.signals import (
     read_observations,
     with_signals,
 )
-from signalwatch.sources.csv_files import METRIC_COLUMNS, parse_records
+from signalwatch.sources.csv_files import METRIC_COLUMNS, parse_records, split_files
 from signalwatch.sources.stored import StoredTable
 from signalwatch.sources.tables import read_table, schema_of
 from signalwatch.streaming.feeds import EVENT_TIME, first_deliveries, timely_events, wall_clock
 from signalwatch.streaming.job import StreamJob, commit_batches
-from signalwatch.tuning import on_all_cores
 from signalwatch.workspace import checkpoint, output_folder
 
 _HEALTH_SCHEMA = "avg_error_rate double, avg_latency_ms double, system_state string"
@@ -53,7 +52,7 @@ class FileAssessments(StreamJob):
 
     def _assess(self, files: DataFrame, _batch_id: int) -> DataFrame:
         """Headers and skipped records stay as nulls, so that a file without values gets its row."""
-        records = parse_records(on_all_cores(files, "file_id"), METRIC_COLUMNS, keep_headers=True)
+        records = parse_records(split_files(files), METRIC_COLUMNS, keep_headers=True)
         usable = records.where("reject_reason IS DISTINCT FROM 'bad_header'")
         return assess(usable, "file_id", limits=self.limits)
 

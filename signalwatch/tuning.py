@@ -15,6 +15,7 @@ from signalwatch.workspace import checkpoint
 Result = TypeVar("Result")
 
 _MAX_BROADCAST_ROWS = 500_000
+_MANY_TASKS_PER_CORE = 4
 _IDS_PER_TASK = 2**33
 _MERGE_SMALL_CACHED_PARTITIONS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"
@@ -52,12 +53,15 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
-    """Spread freshly read rows that are costly to process, if they fill fewer tasks than cores."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() >= cores:
+def on_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """Even out freshly read rows that are costly to process, if they fill only a few tasks.
+
+    Many tasks even out by themselves, so a large input is not shuffled.
+    """
+    cores, tasks = rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
+    if tasks >= _MANY_TASKS_PER_CORE * cores:
         return rows
-    return rows.repartition(cores, key)
+    return rows.repartition(max(cores, tasks), *keys)
 
 
 def place_in_task() -> Column:

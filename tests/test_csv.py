@@ -8,6 +8,7 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from signalwatch.sources.csv_files import (
     METRIC_COLUMNS,
@@ -17,7 +18,7 @@ from signalwatch.sources.csv_files import (
     parse_records,
     read_csv_files,
     scan_records,
-    with_header,
+    split_files,
 )
 from signalwatch.sources.reports import read_csv, write_csv, write_summary_csv
 from signalwatch.sources.tables import SchemaError
@@ -56,7 +57,7 @@ def test_records_and_fields_survive_any_quoting(spark):
         )
         for number, records in enumerate(contents)
     ]
-    got = explode_records(with_header(spark.createDataFrame(files, FILES))).select(
+    got = explode_records(split_files(spark.createDataFrame(files, FILES))).select(
         "file_id", "record_no", "fields"
     )
     expected = [
@@ -67,14 +68,23 @@ def test_records_and_fields_survive_any_quoting(spark):
     assert_same_rows(got.collect(), expected)
 
 
+def test_a_large_file_is_shared_among_tasks_and_keeps_its_record_numbers(spark):
+    records = [[str(number), 'two\r\n\r\n"lines"' * (number % 2)] for number in range(30_001)]
+    text = as_csv(records, lineterminator="\r\n\n") + "\n" * 100_000
+    rows = explode_records(split_files(spark.createDataFrame([(1, text)], FILES)))
+    assert_same_rows(rows.select("record_no", "fields").collect(), enumerate(records))
+    assert rows.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_a_stray_quote_stays_within_its_record(spark):
     files = spark.createDataFrame([(1, 'a,b\n1,5" cut\n2,"x"\n')], FILES)
-    fields = [row.fields for row in explode_records(with_header(files)).collect()]
+    fields = [row.fields for row in explode_records(split_files(files)).collect()]
     assert fields == [["a", "b"], ["1", '5" cut'], ["2", "x"]]
 
 
 def test_fractions_are_accepted_only_on_request(spark):
-    files = spark.createDataFrame([(1, "requests,errors,total_latency_ms\n1e2,0,7.5")], FILES)
+    text = "requests,errors,total_latency_ms\n1e2,0,7.5"
+    files = split_files(spark.createDataFrame([(1, text)], FILES))
     assert parse_records(files, METRIC_COLUMNS).first().reject_reason == "bad_number"
     record = parse_records(files, allowing_fractions(METRIC_COLUMNS)).first()
     assert (record.requests, record.total_latency_ms, record.reject_reason) == (100, 7.5, None)
@@ -83,7 +93,8 @@ def test_fractions_are_accepted_only_on_request(spark):
 def test_a_very_long_quoted_field_is_read_whole(spark):
     note = 'a "b",\n' * 100_000
     text = as_csv([[column.title for column in VISIT_COLUMNS], ["", "", "1", "2", "3", note]])
-    (record,) = parse_records(spark.createDataFrame([(1, text)], FILES), VISIT_COLUMNS).collect()
+    files = split_files(spark.createDataFrame([(1, text)], FILES))
+    (record,) = parse_records(files, VISIT_COLUMNS).collect()
     assert (record.visit_note, record.reject_reason) == (note, None)
 
 

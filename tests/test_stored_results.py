@@ -18,6 +18,7 @@ from signalwatch.plans.incremental import load_number
 from signalwatch.plans.services import sql as service_sql
 from signalwatch.plans.services.daily import DailyAssessments
 from signalwatch.plans.services.signals import read_observations
+from signalwatch.sources.csv_files import read_file_table
 from signalwatch.sources.stored import StoredTable
 from signalwatch.sources.tables import SchemaError, read_table
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -53,7 +54,7 @@ def test_a_table_upserts_whole_loads_once(spark, output):
 
 
 def test_ingest_takes_each_file_once_also_after_a_stop_between_its_tables(spark, odd_dir, output):
-    files, ingest = read_table(spark, odd_dir, "metric_files"), MetricIngest(spark, output)
+    files, ingest = read_file_table(spark, odd_dir, "metric_files"), MetricIngest(spark, output)
     ingest.load(files.where("file_id < 4"))
     ingest.load(files.where("file_id < 7"))
     interrupt_last_load(ingest.accepted)
