@@ -62,12 +62,9 @@ class CorrectedVisits:
 
     def add_visits(self, raw_visits: DataFrame) -> None:
         """Store the visits that are neither stored nor corrected yet."""
-        new = (
-            raw_visits.select(*_VISIT)
-            .distinct()
-            .join(self.table.history(), "visit_id", "left_anti")
-        )
-        self.table.commit(new.unionByName(self.table.read().limit(0), allowMissingColumns=True))
+        stored = self.table.history()
+        new = raw_visits.select(*_VISIT).distinct().join(stored, "visit_id", "left_anti")
+        self.table.commit(new.to(stored.schema))
 
     def merge(self, corrections: DataFrame) -> None:
         """Store the corrections that are later than what is stored for their visit."""

@@ -107,6 +107,5 @@ def incremental_rolling_monitoring(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Bring the stored monitoring tables up to date, in three loads by time of recording."""
-    return StoredMonitoring(spark, output_folder(spark, output)).catch_up(
-        read_visits(spark, data_dir)
-    )
+    monitoring = StoredMonitoring(spark, output_folder(spark, output))
+    return monitoring.catch_up(read_visits(spark, data_dir))

@@ -61,6 +61,5 @@ def incremental_daily_assessment(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Bring the stored daily assessments up to date, in three loads by time of arrival."""
-    return DailyAssessments(spark, output_folder(spark, output)).catch_up(
-        read_observations(spark, data_dir)
-    )
+    assessments = DailyAssessments(spark, output_folder(spark, output))
+    return assessments.catch_up(read_observations(spark, data_dir))

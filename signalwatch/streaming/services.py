@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -161,30 +161,24 @@ class IncidentSessions(ObservationJob):
 
     def writers(self, feed: DataFrame) -> list[DataStreamWriter]:
         timely = busy(attributed(feed)).where(~is_late(self.max_delay))
-        return [
-            commit_batches(
-                self.each_once(find_anomalies(timely, self.limits)), self.table, self._extend
-            )
-        ]
+        anomalies = self.each_once(find_anomalies(timely, self.limits))
+        return [commit_batches(anomalies, self.table, self._extend)]
 
     def result(self) -> DataFrame:
         return self.table.read().where("NOT absorbed").drop("absorbed")
 
     def _extend(self, anomalies: DataFrame, _batch_id: int) -> DataFrame:
         """``last_seen_at`` only grows, so old incidents can be skipped before merging loads."""
-        by_period = anomalies.groupBy(
-            *SERVICE, period_number("observed_at", INCIDENT_GAP).alias("period")
-        )
-        pieces = checkpoint(by_period.agg(*incident_piece(F.lit(True))))
+        period = period_number("observed_at", INCIDENT_GAP).alias("period")
+        pieces = checkpoint(anomalies.groupBy(*SERVICE, period).agg(*incident_piece(F.lit(True))))
         reach = pieces.agg(F.min("started_at") - F.lit(INCIDENT_GAP)).scalar()
         recent = self.table.history().where(F.col("last_seen_at") >= reach)
         stored = self.table.newest(recent).where("NOT absorbed")
         stored_start = F.when(F.isnotnull("absorbed"), F.col("started_at"))
         stored_starts = F.collect_list(stored_start).alias("stored_starts")
+        all_pieces = pieces.unionByName(stored, allowMissingColumns=True)
         return (
-            merge_incident_pieces(
-                pieces.unionByName(stored, allowMissingColumns=True), stored_starts
-            )
+            merge_incident_pieces(all_pieces, stored_starts)
             .withColumn("start", F.explode(F.array_union("stored_starts", F.array("started_at"))))
             .withColumn("absorbed", F.col("start") != F.col("started_at"))
             .withColumn("started_at", F.col("start"))
@@ -217,21 +211,14 @@ class DriftWatch(ObservationJob):
 
     def store_baseline(self, observations: DataFrame) -> None:
         """Store the baseline, unless there is one: a resumed job must keep the same."""
-        past = each_once(
-            self._measured(observations).where(
-                F.col("observed_at") < time_literal(self.baseline_end)
-            )
-        )
-        self.baseline.commit(
-            past.groupBy(*SERVICE).agg(F.avg("avg_latency_ms").alias("baseline_latency_ms")), 0
-        )
+        past = each_once(self._measured(observations).where(self._in_baseline()))
+        means = past.groupBy(*SERVICE).agg(F.avg("avg_latency_ms").alias("baseline_latency_ms"))
+        self.baseline.commit(means, load=0)
 
     def writers(self, feed: DataFrame) -> list[DataStreamWriter]:
         if not self.baseline.loads():
             raise RuntimeError("call store_baseline before starting the drift watch")
-        current = self._measured(feed).where(
-            F.col("observed_at") >= time_literal(self.baseline_end)
-        )
+        current = self._measured(feed).where(~self._in_baseline())
         days = (
             self.each_once(current)
             .groupBy(*SERVICE, date_of("observed_at").alias("observed_on"))
@@ -246,6 +233,9 @@ class DriftWatch(ObservationJob):
         )
         return [commit_batches(days, self.table)]
 
+    def _in_baseline(self) -> Column:
+        return F.col("observed_at") < time_literal(self.baseline_end)
+
     @staticmethod
     def _measured(observations: DataFrame) -> DataFrame:
         return with_signals(busy(attributed(observations)).where(F.isnotnull("total_latency_ms")))
