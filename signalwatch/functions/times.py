@@ -75,8 +75,9 @@ def week_start(time: ColumnOrName) -> Column:
 
 
 def epoch_seconds(time: ColumnOrName) -> Column:
-    """Whole seconds since the start of 1970 on the same clock."""
-    return whole_seconds_between(time_literal(_EPOCH), time)
+    """Seconds since the start of 1970 on the same clock, rounded down also for earlier times."""
+    before_epoch = (_EPOCH - datetime.min) // timedelta(seconds=1)
+    return whole_seconds_between(time_literal(datetime.min), time) - before_epoch
 
 
 def from_epoch_seconds(seconds: ColumnOrName) -> Column:

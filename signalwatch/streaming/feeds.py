@@ -22,6 +22,10 @@ FEED_DISORDER = timedelta(hours=1)
 # Event times are cut to whole seconds, and Spark drops a row that lies exactly on the watermark.
 _WATERMARK_MARGIN = timedelta(seconds=2)
 
+# Spark's watermark starts at 1970 and would drop rows from a clock that was reset. Event times, and
+# the watermarks in a query's progress, therefore run exactly 2,000 years ahead.
+_CLOCK_LEAD_SECONDS = 730_485 * 24 * 3600
+
 
 def read_feed(spark: SparkSession, path: str, table: str, **options: str | int) -> DataFrame:
     """A stream of the Parquet files that appear under ``path``, with the table's schema."""
@@ -30,7 +34,7 @@ def read_feed(spark: SparkSession, path: str, table: str, **options: str | int)
 
 def wall_clock(instant: ColumnOrName) -> Column:
     """Turn a value on the scale of ``EVENT_TIME``, such as a window's start, back into a time."""
-    return from_epoch_seconds(F.unix_seconds(instant))
+    return from_epoch_seconds(F.unix_seconds(instant) - _CLOCK_LEAD_SECONDS)
 
 
 def first_deliveries(feed: DataFrame, key: str, arrival: str, disorder: timedelta) -> DataFrame:
@@ -59,5 +63,5 @@ def timely_events(
 def _with_watermark(feed: DataFrame, time: str, delay: timedelta) -> DataFrame:
     """Watermarks need instants. Reading the clock as UTC keeps the session's zone out of them."""
     seconds = int((delay + _WATERMARK_MARGIN).total_seconds())
-    timed = feed.withColumn(EVENT_TIME, F.timestamp_seconds(epoch_seconds(time)))
-    return timed.withWatermark(EVENT_TIME, f"{seconds} seconds")
+    instant = F.timestamp_seconds(epoch_seconds(time) + _CLOCK_LEAD_SECONDS)
+    return feed.withColumn(EVENT_TIME, instant).withWatermark(EVENT_TIME, f"{seconds} seconds")

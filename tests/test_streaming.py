@@ -119,6 +119,14 @@ def test_an_event_from_the_future_makes_no_other_row_late(spark, tables, output)
     assert [row.observation_id for row in job.late_rows.read().collect()] == [3]
 
 
+def test_rows_from_a_clock_that_was_reset_are_kept(spark, tables, output):
+    rows = slow_observations((0, 0), (0, 0))
+    reset = datetime(1970, 1, 1)
+    rows[0] |= {"observed_at": reset - timedelta(milliseconds=1), "received_at": reset}
+    hours = services.HourlyHealth(spark, output).replay(tables(system_metrics=rows)).collect()
+    assert {row.hour_start for row in hours} == {datetime(1969, 12, 31, 23), datetime(2024, 3, 4)}
+
+
 def test_closed_hours_leave_the_state(spark, tables, output):
     job = services.HourlyHealth(spark, output)
     feed = Feed(
