@@ -1,6 +1,6 @@
 """The signals of a single observation and the limits that make it anomalous."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +20,9 @@ BASELINE_END = datetime(2024, 3, 18)
 # An observation that takes longer than this to reach the collector is late.
 MAX_DELIVERY_DELAY = timedelta(hours=2)
 
+# A mean exactly at its limit can come out this share above it, depending on the order of its terms.
+_MEAN_NOISE = 1e-14
+
 
 @dataclass(frozen=True)
 class ServiceLimits:
@@ -41,7 +44,8 @@ class ServiceLimits:
 
     def state(self, error_rate: str = "avg_error_rate") -> Column:
         """DEGRADED for a summary whose error rate or latency is over its limit, else STABLE."""
-        return health_state(any_breached(self.rules(error_rate)))
+        rules = (replace(r, limit=r.limit * (1 + _MEAN_NOISE)) for r in self.rules(error_rate))
+        return health_state(any_breached(rules))
 
 
 DEFAULT_LIMITS = ServiceLimits()

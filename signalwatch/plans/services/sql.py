@@ -21,7 +21,8 @@ ANOMALOUS = "coalesce(error_rate > 0.05 OR latency > 40, false)"
 REASONS = """list_concat(
     if(error_rate > 0.05, ['error_rate'], []), if(latency > 40, ['latency'], [])) AS reasons"""
 HEALTH_MEANS = "avg(error_rate) AS avg_error_rate, avg(latency) AS avg_latency_ms"
-STATE = "if(avg(error_rate) > 0.05 OR avg(latency) > 40, 'DEGRADED', 'STABLE')"
+STATE = """if(avg(error_rate) > 0.05 * (1 + 1e-14) OR avg(latency) > 40 * (1 + 1e-14),
+    'DEGRADED', 'STABLE')"""
 HEALTH = f"{HEALTH_MEANS}, {STATE} AS system_state"
 MEANS = f"avg(requests) AS avg_requests, avg(errors) AS avg_errors, {HEALTH_MEANS}"
 EXTENDED_MEANS = f"{MEANS}, avg(requests_per_error) AS avg_requests_per_error"

@@ -72,6 +72,13 @@ def test_an_idle_record_makes_the_system_degraded(spark, tables):
     assert row.system_state == "DEGRADED"
 
 
+@pytest.mark.parametrize(("errors", "state"), [(0, "STABLE"), (1, "DEGRADED")])
+def test_a_mean_exactly_at_its_limit_is_no_breach(spark, tables, errors, state):
+    text = f"requests,errors,total_latency_ms\n100,5,0\n100,5,0\n{10**10},{5 * 10**8 + errors},0"
+    data = tables(metric_files=[{"file_id": 1, "file_text": text}])
+    assert system_assessment(spark, data).first().system_state == state
+
+
 def test_every_way_to_an_overall_state(spark, tables):
     cases = [
         ({"waits": [120] * 12}, (0, "STABLE")),
