@@ -3,11 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalwatch.llm.corpus import read_documents, read_labels
+from signalwatch.llm.corpus import read_documents, read_labels, read_pages
 from signalwatch.llm.exact_dedup import find_exact_copies
+from signalwatch.llm.html_extraction import extract_main_text
 from signalwatch.llm.licenses import BASE_PHRASES, NOTICES, scan_licenses
 from signalwatch.llm.line_dedup import deduplicate_lines
 from signalwatch.llm.mixing import plan_mix
+from signalwatch.llm.packing import plan_packing
+from signalwatch.llm.pii import fit_pii_detector, redact_pii
+from signalwatch.llm.pii_examples import invented_examples
 from signalwatch.llm.quality import fit_quality_model, is_held_out, score_quality
 from signalwatch.llm.simhash import find_near_copies
 
@@ -40,6 +44,17 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 2,048 tokens."""
+    return plan_packing(read_documents(spark, data_dir))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, and its length."""
+    extracted = extract_main_text(read_pages(spark, data_dir))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash in hexadecimal, and the smallest id among its near copies."""
     fingerprint = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
@@ -47,6 +62,26 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return copies.select("doc_id", fingerprint, "component_id")
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans of personal data in every document, with counts and a digest of the base ones."""
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(entries, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long")
+
+    base = F.filter("spans", lambda span: span.base)
+    detector = fit_pii_detector(invented_examples(spark))
+    return redact_pii(read_documents(spark, data_dir), detector).select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")],
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the standard mix takes of every document."""
     return plan_mix(read_documents(spark, data_dir)).words_taken()
