@@ -1,5 +1,9 @@
 """Sums and means that stay right when they are subtracted from or added to each other."""
 
+import operator
+from functools import reduce
+from itertools import combinations_with_replacement
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, LongType, StructField
@@ -31,6 +35,20 @@ def total_of_parts(sums: list[Column]) -> Column:
     return high * float(2**_HALF_BITS) + low
 
 
+def split_digits(whole: ColumnOrName, bits: int) -> list[Column]:
+    """A 64-bit number as digits of so many bits, lowest first. Only the last has a sign."""
+    *low, top = (F.shiftright(as_column(whole).cast("long"), shift) for shift in range(0, 64, bits))
+    return [*(digit.bitwiseAND(2**bits - 1) for digit in low), top]
+
+
+def squared_digits(digits: list[Column]) -> list[Column]:
+    """The digits of a number's square, as long multiplication gives them before it carries."""
+    places: list[list[Column]] = [[] for _ in range(2 * len(digits) - 1)]
+    for (low, first), (high, second) in combinations_with_replacement(enumerate(digits), 2):
+        places[low + high].append(first * second * (1 if low == high else 2))
+    return [reduce(operator.add, products) for products in places]
+
+
 def partial_mean(name: str) -> list[Column]:
     """Aggregates ``<name>_sum`` and ``<name>_count``, from which means can be merged later."""
     return [

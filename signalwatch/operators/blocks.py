@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from signalwatch.tuning import place_in_task
+from signalwatch.tuning import broadcast_if_few, place_in_task
 
 BLOCK = "_block"
 BORROWED = "_borrowed"
@@ -28,9 +28,6 @@ COPY_NO = "_copy_no"
 # Session setting that fixes the rows per block instead of deriving them from input and cluster.
 BLOCK_ROWS_SETTING = "spark.signalwatch.blockRows"
 
-# Bounds the collected cuts and every table with one row per block. Beyond it, blocks grow.
-MAX_BLOCKS = 32_000
-
 _PREFERRED_MAX_BLOCK_ROWS = 2_000_000
 _SAMPLES_PER_BLOCK = 1_000
 _SAMPLES_PER_TASK = 1_000_000
@@ -66,6 +63,7 @@ class Blocks:
 
     placed: DataFrame
     shuffled: DataFrame
+    count: int
 
 
 @dataclass(frozen=True)
@@ -99,7 +97,8 @@ def cut_into_blocks(
 
     placed = _with_home_block(rows, sort_key, cuts)
     lent = _lend(placed, sort_key, cuts) if lookback else placed.withColumn(BORROWED, F.lit(False))
-    return Blocks(placed, lent.repartitionById(len(cuts.block_starts) + 1, BLOCK))
+    count = len(cuts.block_starts) + 1
+    return Blocks(placed, lent.repartitionById(count, BLOCK), count)
 
 
 def _samples_per_block(lookback: int) -> int:
@@ -114,7 +113,7 @@ def _block_rows(spark: SparkSession, total: int, lookback: int) -> int:
     else:
         per_core = math.ceil(total / spark.sparkContext.defaultParallelism)
         wanted = max(min(per_core, _PREFERRED_MAX_BLOCK_ROWS), _samples_per_block(lookback))
-    return max(wanted, lookback + 1, math.ceil(total / MAX_BLOCKS))
+    return max(wanted, lookback + 1)
 
 
 def _sample_cuts(rows: DataFrame, sort_key: list[str], extent: Extent, lookback: int) -> _Cuts:
@@ -180,7 +179,7 @@ def _spread_piles(
     A pile fills a block, so there are no more of them to broadcast than there are blocks.
     """
     pile = F.explode(_key_array(rows, sort_key, piles)).alias("_pile")
-    pile_keys = F.broadcast(rows.sparkSession.range(1).select(pile))
+    pile_keys = broadcast_if_few(rows.sparkSession.range(1).select(pile), len(piles))
     in_pile = F.struct(*sort_key) == F.col("_pile")
     others = [F.first(name).alias(name) for name in rows.columns if name not in sort_key]
     last_copy = F.col("_copies") - 1 if keep_copies else F.lit(0)

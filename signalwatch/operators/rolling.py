@@ -1,16 +1,23 @@
 """Statistics over a trailing window of rows, and the newest rows of each series."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, ShortType
-
-from signalwatch.functions.totals import summable_parts, total_of_parts
+from pyspark.sql.types import IntegralType
+
+from signalwatch.functions.totals import (
+    split_digits,
+    squared_digits,
+    summable_parts,
+    total_of_parts,
+)
 from signalwatch.operators.series import Series
 
-_MAX_NARROW = 2**15 - 1
+# A sum of a few products of this size is still exact as a double.
+_EXACT_BITS = 48
+_MAX_DIGIT_BITS = 16
 
 
 @dataclass(frozen=True)
@@ -55,19 +62,32 @@ class RollingWindow:
         """The mean of the window's values. The mean of a 0/1 flag is its rate."""
         return self.total(series, column) / self.count(series, column)
 
-    def std(self, series: Series, column: str) -> Column:
-        """The sample standard deviation of the window's values.
+    def with_std(self, series: Series, column: str, name: str) -> Series:
+        """Add the sample standard deviation of the window's values. The series keeps its lookback.
 
-        Running sums of squares are exact, and far cheaper, for a column that is ``narrowed``.
+        Whole numbers are split into digits so short that their products can be summed, and those
+        sums subtracted, without any rounding. So the cost does not depend on the window's size, and
+        no value, however large, blurs the others.
         """
-        count = self.count(series, column)
-        is_narrow = isinstance(series.arranged.schema[column].dataType, ShortType)
-        if not is_narrow or self.size > _MAX_NARROW:
+        rows, count = series.arranged, self.count(series, column)
+        if not isinstance(rows.schema[column].dataType, IntegralType):
             spread = F.stddev_samp(column).over(self._sliding_frame(series))
-            return F.when(count.isNotNull(), spread)
-        value = F.col(column).cast("long")
-        total, squares = self._running_sum(series, value), self._running_sum(series, value * value)
-        return F.sqrt(F.try_divide(count * squares - total * total, count * (count - 1)))
+            return replace(series, arranged=rows.withColumn(name, F.when(count > 0, spread)))
+
+        bits = min(max(_EXACT_BITS // 2 - self.size.bit_length(), 1), _MAX_DIGIT_BITS)
+        digits = split_digits(column, bits)
+        sums = {f"_sum_{n}": self._running_sum(series, digit) for n, digit in enumerate(digits)}
+        squares = {
+            f"_square_{n}": self._running_sum(series, digit)
+            for n, digit in enumerate(squared_digits(digits))
+        }
+        n, squared_sums = F.col("_count"), squared_digits([F.col(digit) for digit in sums])
+        scatter = F.lit(0.0)
+        for square, squared_sum in reversed(list(zip(squares, squared_sums, strict=True))):
+            scatter = scatter * float(2**bits) + (n * F.col(square) - squared_sum)
+        helpers = {"_count": count, **sums, **squares}
+        rows = rows.withColumns(helpers).withColumn(name, F.sqrt(F.try_divide(scatter, n * (n - 1))))
+        return replace(series, arranged=rows.drop(*helpers))
 
     def _running_sum(self, series: Series, value: Column) -> Column:
         entered, left = self._running_frames(series)
@@ -94,25 +114,18 @@ DEFAULT_WINDOW = RollingWindow()
 BASELINE_WINDOW = RollingWindow(include_current=False)
 
 
-def narrowed(rows: DataFrame, column: str) -> DataFrame:
-    """Turn a whole-number column into ``smallint`` if all of its values fit.
-
-    This takes one job, which Parquet's statistics usually answer without reading any row.
-    """
-    value = F.col(column)
-    is_whole = isinstance(rows.schema[column].dataType, IntegralType)
-    if is_whole and not rows.where(~value.between(-_MAX_NARROW, _MAX_NARROW)).count():
-        return rows.withColumn(column, value.cast("short"))
-    return rows
-
-
 def newest_rows(
     rows: DataFrame, order: Sequence[str], keys: Sequence[str], count: int
 ) -> DataFrame:
     """The last ``count`` rows of each series, numbered by ``recency`` from 1 for the newest.
 
-    Spark applies such a limit in every task before the shuffle, so long series cost no more there.
+    The rows of each task are cut down first, so no series meets in one task, whatever the count.
     """
-    newest_first = Window.partitionBy(*keys).orderBy(*(F.desc_nulls_last(name) for name in order))
-    ranked = rows.withColumn("recency", F.row_number().over(newest_first))
-    return ranked.where(F.col("recency") <= count)
+
+    def newest(rows: DataFrame, *group: str) -> DataFrame:
+        newest_first = Window.partitionBy(*group).orderBy(*map(F.desc_nulls_last, order))
+        ranked = rows.withColumn("recency", F.row_number().over(newest_first))
+        return ranked.where(F.col("recency") <= count)
+
+    of_tasks = newest(rows.withColumn("_task", F.spark_partition_id()), *keys, "_task")
+    return newest(of_tasks.drop("_task"), *keys)

@@ -23,7 +23,7 @@ def find_runs(series: Series, active: Column, time: str, peaks: Mapping[str, str
     runs = pieces.where(F.col("row_count") > 0).select(
         *series.keys, BLOCK, *series.order, "ended_at", "row_count", *peaks
     )
-    return Series(runs, series.keys, series.order, series.is_split)
+    return Series(runs, series.keys, series.order, series.block_count)
 
 
 def _pieces(series: Series, active: Column, time: str, peaks: Mapping[str, str]) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from signalwatch.functions import ColumnOrName
 from signalwatch.operators.blocks import BLOCK, BORROWED, COPY_NO, cut_into_blocks, measure
+from signalwatch.tuning import broadcast_if_few
 
 
 class SeriesFunction(ABC):
@@ -54,7 +55,7 @@ class Series:
     arranged: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    is_split: bool
+    block_count: int
     lookback: int = 0
     unshuffled: DataFrame | None = None
 
@@ -86,9 +87,8 @@ class Series:
                 rows, [*keys, *order], extent, lookback, keep_copies=not distinct
             )
             tie_breakers = (COPY_NO,) if COPY_NO in blocks.placed.columns else ()
-            series = cls(
-                blocks.shuffled, tuple(keys), (*order, *tie_breakers), True, lookback, blocks.placed
-            )
+            order = (*order, *tie_breakers)
+            series = cls(blocks.shuffled, tuple(keys), order, blocks.count, lookback, blocks.placed)
         return series._without_copies() if distinct else series
 
     @classmethod
@@ -97,7 +97,12 @@ class Series:
     ) -> Series:
         """Series that are known to be short. They are not measured, so this runs no job."""
         whole = rows.withColumns({BLOCK: F.lit(0), BORROWED: F.lit(False)})
-        return cls(whole, tuple(keys), tuple(order), False, lookback)
+        return cls(whole, tuple(keys), tuple(order), 0, lookback)
+
+    @property
+    def is_split(self) -> bool:
+        """Whether the rows were cut into blocks, rather than just grouped by key."""
+        return self.block_count > 0
 
     @cached_property
     def window(self) -> WindowSpec:
@@ -144,7 +149,7 @@ class Series:
 
     def where(self, condition: Column) -> Series:
         """The series of those rows that meet the condition."""
-        return Series(self.own_rows.where(condition), self.keys, self.order, self.is_split)
+        return Series(self.own_rows.where(condition), self.keys, self.order, self.block_count)
 
     def with_trailing(self, columns: Mapping[str, Column]) -> Series:
         """Add expressions over ``window`` that look back no more than ``lookback`` rows."""
@@ -189,7 +194,8 @@ class Series:
         )
         same_block = F.col(BLOCK) == F.col("_carry")[BLOCK]
         same_series = [F.col(key).eqNullSafe(F.col("_carry")[key]) for key in self.keys]
-        return rows.join(F.broadcast(carry), [same_block, *same_series], "left")
+        carry = broadcast_if_few(carry, 2 * self.block_count)
+        return rows.join(carry, [same_block, *same_series], "left")
 
     def _without_copies(self) -> Series:
         """Copies are neighbours once the rows are sorted, so dropping them costs no shuffle."""

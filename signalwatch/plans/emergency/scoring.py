@@ -14,7 +14,7 @@ from signalwatch.functions.signals import all_present, category_flag, threshold_
 from signalwatch.functions.states import severity_state
 from signalwatch.functions.times import STANDARD_LAYOUT, parse_time
 from signalwatch.operators.positions import RowIndex
-from signalwatch.operators.rolling import DEFAULT_WINDOW, RollingWindow, narrowed
+from signalwatch.operators.rolling import DEFAULT_WINDOW, RollingWindow
 from signalwatch.operators.series import Series
 from signalwatch.sources.tables import read_table
 from signalwatch.tuning import computed_once
@@ -168,10 +168,10 @@ def ordered_visit_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four unrounded rolling means and the rolling spread of waits, over all visits."""
-    visits = narrowed(read_visits(spark, data_dir), WAIT)
+    visits = read_visits(spark, data_dir)
     series = Series.arrange(visits, VISIT_ORDER, lookback=DEFAULT_WINDOW.lookback)
     return (
-        score_series(series, rolling_std_wait_time=DEFAULT_WINDOW.std(series, WAIT))
+        score_series(DEFAULT_WINDOW.with_std(series, WAIT, "rolling_std_wait_time"))
         .with_functions(row_index=RowIndex())
         .select("row_index", "visit_id", *ROLLING_MEANS, "rolling_std_wait_time")
     )

@@ -11,7 +11,7 @@ from signalwatch.operators.distributions import exact_percentile, with_cumulativ
 from signalwatch.operators.periods import trailing_period_means
 from signalwatch.operators.positions import RowIndex
 from signalwatch.operators.recurrences import MovingAverage
-from signalwatch.operators.rolling import BASELINE_WINDOW, RollingWindow, narrowed
+from signalwatch.operators.rolling import BASELINE_WINDOW, RollingWindow
 from signalwatch.operators.series import Series
 from signalwatch.plans.emergency.scoring import (
     DEFAULT_POLICY,
@@ -31,26 +31,13 @@ def find_wait_outliers(
 ) -> DataFrame:
     """Visits whose wait is over ``sigmas`` deviations from the hospital's visits just before."""
     series = Series.arrange(
-        attributed(narrowed(visits, WAIT)),
-        VISIT_ORDER,
-        HOSPITAL,
-        lookback=baseline.lookback,
-        distinct=True,
+        attributed(visits), VISIT_ORDER, HOSPITAL, lookback=baseline.lookback, distinct=True
     )
-    usual = {
-        "baseline_mean": baseline.mean(series, WAIT),
-        "baseline_std": baseline.std(series, WAIT),
-    }
-    z_score = guarded_ratio(F.col(WAIT) - F.col("baseline_mean"), "baseline_std")
+    z_score = guarded_ratio(F.col(WAIT) - F.col("baseline_mean"), "baseline_std").alias("z_score")
     return (
-        series.with_trailing(usual)
-        .select(
-            "visit_id",
-            "hospital_id",
-            F.col(WAIT).cast(visits.schema[WAIT].dataType),
-            *usual,
-            z_score.alias("z_score"),
-        )
+        baseline.with_std(series, WAIT, "baseline_std")
+        .with_trailing({"baseline_mean": baseline.mean(series, WAIT)})
+        .select("visit_id", "hospital_id", WAIT, "baseline_mean", "baseline_std", z_score)
         .where(F.abs("z_score") > sigmas)
     )
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalwatch.operators.positions import RowIndex
-from signalwatch.operators.rolling import DEFAULT_WINDOW, narrowed
+from signalwatch.operators.rolling import DEFAULT_WINDOW
 from signalwatch.operators.series import Series
 from signalwatch.plans.emergency.assessment import assess
 from signalwatch.plans.emergency.scoring import (
@@ -60,10 +60,10 @@ def rolling_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_std(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rolling standard deviation of waits at each visit."""
-    visits = narrowed(read_visits(spark, data_dir), WAIT)
+    visits = read_visits(spark, data_dir)
     series = Series.arrange(visits, VISIT_ORDER, lookback=DEFAULT_WINDOW.lookback)
-    spread = {"rolling_std_wait_time": DEFAULT_WINDOW.std(series, WAIT)}
-    return series.with_trailing(spread).select("visit_id", *spread)
+    spread = "rolling_std_wait_time"
+    return DEFAULT_WINDOW.with_std(series, WAIT, spread).select("visit_id", spread)
 
 
 def rolling_rate(spark: SparkSession, data_dir: str) -> DataFrame:

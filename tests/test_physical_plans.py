@@ -6,6 +6,8 @@ from itertools import pairwise
 import pytest
 
 from signalwatch.catalog import all_jobs
+from signalwatch.operators.rolling import newest_rows
+from signalwatch.plans.emergency.scoring import HOSPITAL, VISIT_ORDER, read_visits
 
 JOBS = all_jobs()
 
@@ -54,3 +56,10 @@ def test_limits_are_looked_up_without_sorting_the_observations(plan):
     lines = plan("service_limit_breaches")
     assert having(lines, "BroadcastHashJoin")
     assert not having(lines, "SortMergeJoin|NestedLoop")
+
+
+@pytest.mark.parametrize("keys", [(), HOSPITAL])
+def test_raw_visits_never_meet_in_one_task_however_many_are_wanted(spark, sample_dir, capsys, keys):
+    newest_rows(read_visits(spark, sample_dir), VISIT_ORDER, keys, 5_000).explain()
+    *_, above_the_scan = having(capsys.readouterr().out.splitlines(), "- Exchange")
+    assert "_task" in above_the_scan

@@ -10,10 +10,10 @@ from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from signalwatch.operators.blocks import BLOCK
+from signalwatch.operators.blocks import BLOCK, measure
 from signalwatch.operators.positions import LastKnownValue, NextValue, RowIndex, SeriesLength
 from signalwatch.operators.recurrences import CumulativeExcess, MovingAverage
-from signalwatch.operators.rolling import RollingWindow, narrowed
+from signalwatch.operators.rolling import RollingWindow
 from signalwatch.operators.runs import find_runs
 from signalwatch.operators.series import Series
 from signalwatch.workspace import checkpoint
@@ -73,13 +73,12 @@ def test_rolling_statistics(
     block_rows(rows_per_block)
     rows, window = random_rows(seed), RollingWindow(size, max(2, size // 3), include_current)
     series = arrange(spark, rows, kind, lookback=window.lookback, distinct=distinct)
-    statistics_ = {
-        name: getattr(window, name)(series, "value") for name in ("count", "mean", "std")
-    }
+    statistics_ = {name: getattr(window, name)(series, "value") for name in ("count", "mean")}
     got = (
-        series.with_trailing(statistics_)
+        window.with_std(series, "value", "std")
+        .with_trailing(statistics_)
         .with_functions(index=RowIndex())
-        .select("id", "index", *statistics_)
+        .select("id", "index", *statistics_, "std")
     )
 
     expected = []
@@ -106,9 +105,22 @@ def test_extreme_values_neither_overflow_nor_blur_later_windows(spark):
     assert [row.mean for row in means] == [2.0**63, 2.0**63, -0.5, -(2.0**62), 1.5, 3.0]
 
 
-@pytest.mark.parametrize(("largest", "kind"), [(32_767, "smallint"), (32_768, "bigint")])
-def test_a_column_is_narrowed_only_if_every_value_fits(spark, largest, kind):
-    assert narrowed(spark.range(largest + 1), "id").dtypes == [("id", kind)]
+@pytest.mark.parametrize("size", [3, 1000])
+def test_deviations_are_exact_among_and_after_values_of_any_size(spark, size):
+    top = 2**63 - 1
+    values = [top, top - 1, top - 3, -top, -top + 1, -top, 65_535, 65_536, 65_537, -1, 0, 1, 1, 1]
+    window = RollingWindow(size, 2)
+    series = arrange(
+        spark, [("a", None, *pair) for pair in enumerate(values)], lookback=window.lookback
+    )
+    got = [row.std for row in window.with_std(series, "value", "std").sorted_rows().collect()]
+    expected = [statistics.stdev(values[:end][-size:]) for end in range(2, len(values) + 1)]
+    assert got[1:] == pytest.approx(expected, rel=1e-14, abs=0)
+
+
+def test_the_chosen_block_size_holds_for_any_number_of_blocks(spark, block_rows):
+    block_rows(10)
+    assert measure(spark.range(5_000_000), [], 0).tasks == 500_000
 
 
 def test_a_window_refuses_a_series_without_enough_lookback(spark):
