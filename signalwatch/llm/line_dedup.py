@@ -7,21 +7,30 @@ line of each component.
 Buckets are not expanded into all of their pairs. Each line is compared with its bucket's leader,
 which unites most of a group of near copies. What the leaders leave open is then settled exactly,
 by comparing only those lines of a bucket that are still in different components.
+
+Lines and shingles are identified by 64-bit hashes. Among 10**11 different lines, one in 10**8 is
+mistaken for another.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalwatch.llm.components import find_roots, with_roots
 from signalwatch.llm.corpus import document_key, whole_text
-from signalwatch.llm.minhash import ShingleSimilarity
-from signalwatch.llm.staging import staged, tasks_for
+from signalwatch.llm.minhash import AGGREGATION_SETTINGS, ShingleSimilarity
+from signalwatch.llm.staging import staged, staged_lookup, tasks_for
 from signalwatch.tuning import computed_once
 
 _PADDING = " \t\x0b\x0c\r"
 _PLACE = ("doc_id", "line_no", "text_hash")
 _RESULT_COLUMNS = ("doc_id", "text", "n_lines", "n_removed")
 
+# A line that has to be compared with others is as much work as so many narrow rows.
+_CANDIDATE_WEIGHT = 4
+
 
 def deduplicate_lines(
     documents: DataFrame,
@@ -42,12 +51,18 @@ def deduplicate_lines(
     both id and text are one document and get the same result; texts that share an id are told
     apart, and ordered, by their hash.
     """
-    lines = staged(_distinct_lines(documents, similarity))
-    members = staged(_shared_buckets(lines))
-    candidates = staged(_with_text(lines.join(members, "node", "left_semi"), documents))
-    roots = _components(members, candidates.select("node", "line"), similarity, tile_lines)
-    kept = lines.join(_later_lines(candidates, roots), "node", "left_anti")
-    return _rebuild(documents, kept)
+    occurrences = _occurrences(documents)
+    # The texts stay partitioned by node, so the signatures need no further shuffle.
+    buckets = similarity.buckets(_texts(occurrences), "node", "line")
+    places = occurrences.groupBy("node").agg(F.min(F.struct(*_PLACE)).alias("place"))
+    lines = staged(buckets.join(places.hint("shuffle_hash"), "node"), AGGREGATION_SETTINGS)
+
+    members = staged(_shared_buckets(lines, tasks_for(lines.count() * similarity.bands)))
+    tasks = tasks_for(members.count() * _CANDIDATE_WEIGHT)
+    candidates = staged_lookup(members.select("node").distinct().coalesce(tasks))
+    texts = staged(_texts(occurrences.join(candidates, "node", "left_semi")).coalesce(tasks))
+    roots = _Linker(texts, similarity, tile_lines, tasks).components(members)
+    return _rebuild(documents, _first_places(lines, staged(roots.coalesce(tasks))))
 
 
 def _lines() -> Column:
@@ -55,165 +70,179 @@ def _lines() -> Column:
 
 
 def _content(line: Column) -> Column:
-    return F.btrim(line, F.lit(_PADDING))
+    """Trimming a set of characters is slow, so only the lines that need it are trimmed."""
+    padded = reduce(or_, (line.startswith(blank) | line.endswith(blank) for blank in _PADDING))
+    return F.when(padded, F.btrim(line, F.lit(_PADDING))).otherwise(line)
 
 
-def _by_document(lines: DataFrame, entry: Column | str) -> DataFrame:
-    document = F.struct("doc_id", "text_hash").alias("document")
-    return lines.groupBy(document).agg(F.collect_list(entry).alias("entries"))
+def _is_blank(line: Column) -> Column:
+    return (line < "!") & (_content(line) == "")
 
 
-def _distinct_lines(documents: DataFrame, similarity: ShingleSimilarity) -> DataFrame:
-    """The first place and the ``buckets`` of every different line, under a unique ``node``."""
-    occurrences = (
-        documents.select(document_key().alias("document"), _lines().alias("lines"))
-        .transform(computed_once, "text_hash", F.col("document.text_hash"))
-        .select("document.doc_id", "text_hash", F.posexplode("lines").alias("line_no", "line"))
-        .withColumn("line", _content(F.col("line")))
+def _occurrences(documents: DataFrame) -> DataFrame:
+    """Every ``line`` that is not blank, with its place and its hash as ``node``."""
+    return (
+        documents.select("doc_id", "text")
+        .transform(computed_once, "document", document_key())
+        .select("document.*", F.posexplode(_lines()).alias("line_no", "line"))
+        .transform(computed_once, "line", _content(F.col("line")))
         .where(F.col("line") != "")
+        .withColumn("node", F.xxhash64("line"))
     )
-    # The rows stay partitioned by the line's hash, so the signatures need no further shuffle.
-    firsts = (
-        occurrences.groupBy(F.xxhash64("line").alias("line_hash"), F.crc32("line").alias("check"))
-        .agg(F.min(F.struct(*_PLACE, "line")).alias("first"))
-        .select("line_hash", "check", "first.*")
-    )
-    node = F.monotonically_increasing_id().alias("node")
-    return similarity.buckets(firsts, "line").select(node, *_PLACE, "buckets")
 
 
-def _shared_buckets(lines: DataFrame) -> DataFrame:
+def _texts(occurrences: DataFrame) -> DataFrame:
+    return occurrences.groupBy("node").agg(F.first("line").alias("line"))
+
+
+def _shared_buckets(lines: DataFrame, tasks: int) -> DataFrame:
     """Each ``node`` of every ``bucket`` that holds several, with the bucket's ``leader``."""
     entries = lines.select("node", F.explode("buckets").alias("bucket"))
-    shared = staged(
+    shared = (
         entries.groupBy("bucket")
         .agg(F.min("node").alias("leader"), F.count("*").alias("size"))
         .where(F.col("size") > 1)
         .drop("size")
-    )
-    return entries.join(shared.hint("shuffle_hash"), "bucket")
-
-
-def _with_text(lines: DataFrame, documents: DataFrame) -> DataFrame:
-    """Fetch the ``line`` at each of the given places."""
-    wanted = _by_document(lines, F.struct("line_no", "node"))
-    texts = documents.select(document_key().alias("document"), "text")
-
-    def fetched(entry: Column) -> Column:
-        return entry.withField("line", _content(F.get("lines", entry.line_no)))
-
-    return (
-        texts.join(wanted.hint("shuffle_hash"), "document")
-        .dropDuplicates(["document"])
-        .transform(computed_once, "lines", _lines())
-        .select("document.*", F.inline(F.transform("entries", fetched)))
-    )
-
-
-def _components(
-    members: DataFrame, texts: DataFrame, similarity: ShingleSimilarity, tile_lines: int
-) -> DataFrame:
-    """The ``root`` of every ``node`` in ``texts``, over all links between lines of a bucket."""
-    tasks = tasks_for(members.count())
-    followers = members.coalesce(tasks).where(F.col("node") != F.col("leader"))
-    first_roots = find_roots(_links_to_leaders(followers, texts, similarity))
-    open_members = _open_buckets(with_roots(followers, first_roots), tasks)
-    merged = find_roots(_remaining_links(open_members.join(texts, "node"), similarity, tile_lines))
-    nodes = with_roots(texts.select("node"), first_roots).withColumnRenamed("root", "first_root")
-    return with_roots(nodes, merged, "first_root").select("node", "root")
-
-
-def _links_to_leaders(
-    followers: DataFrame, texts: DataFrame, similarity: ShingleSimilarity
-) -> DataFrame:
-    return (
-        followers.select("node", "leader")
-        .distinct()
-        .join(texts.toDF("leader", "leader_line"), "leader")
-        .join(texts, "node")
-        .transform(computed_once, "shingles", similarity.shingles("line"))
-        .transform(computed_once, "leader_shingles", similarity.shingles("leader_line"))
-        .where(similarity.alike("shingles", "leader_shingles"))
-        .select("node", "leader")
-    )
-
-
-def _open_buckets(followers: DataFrame, tasks: int) -> DataFrame:
-    """The lines of the buckets that span several components.
-
-    A line outside its bucket's largest component is a ``stray``. Every pair of lines that could
-    still unite two components has one.
-    """
-    followers = staged(followers.select("bucket", "node", "root").coalesce(tasks))
-    census = (
-        followers.groupBy("bucket", "root")
-        .count()
-        .groupBy("bucket")
-        .agg(F.sum("count").alias("size"), F.max(F.struct("count", "root")).alias("largest"))
-        .withColumn("strays", F.col("size") - F.col("largest.count"))
-        .where(F.col("strays") > 0)
         .coalesce(tasks)
     )
-    stray = (F.col("root") != F.col("largest.root")).alias("stray")
-    return followers.join(census, "bucket").select(*followers.columns, stray, "size", "strays")
-
-
-def _remaining_links(
-    members: DataFrame, similarity: ShingleSimilarity, tile_lines: int
-) -> DataFrame:
-    """Pairs of roots that a stray links. A bucket is cut into tiles of strays by lines."""
-    members = staged(members)
-    tile = ["bucket", "strays_part", "size_part"]
-
-    def parts(count: str) -> Column:
-        return F.ceil(F.col(count) / tile_lines)
-
-    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return (
-            rows.withColumn(f"{own}_part", F.pmod(F.xxhash64("node"), parts(own)) + 1)
-            .withColumn(f"{other}_part", F.explode(F.sequence(F.lit(1), parts(other))))
-            .repartition(*tile)
-            .select(*tile, "root", similarity.shingles("line").alias("shingles"))
+    return entries.join(shared.hint("shuffle_hash"), "bucket").coalesce(tasks)
+
+
+class _Linker:
+    """Finds the components of the lines that share buckets, given their ``texts``."""
+
+    def __init__(
+        self, texts: DataFrame, similarity: ShingleSimilarity, tile_lines: int, tasks: int
+    ) -> None:
+        self._texts, self._similarity = texts, similarity
+        self._tile_lines, self._tasks = tile_lines, tasks
+        bitmaps = similarity.bitmaps(texts.repartition("node"), "node", "line")
+        self._bitmaps = staged(bitmaps.coalesce(tasks), AGGREGATION_SETTINGS)
+
+    def components(self, members: DataFrame) -> DataFrame:
+        """The ``root`` of every ``node``, over all links between two lines of a bucket."""
+        first_roots = find_roots(self._verified(self._leader_pairs(members)))
+        rooted = self._staged(with_roots(members.drop("leader"), first_roots))
+        merged = find_roots(self._verified(self._stray_pairs(self._open_buckets(rooted))))
+        nodes = with_roots(self._texts.select("node"), first_roots).toDF("node", "first_root")
+        return with_roots(nodes.coalesce(self._tasks), merged, "first_root").select("node", "root")
+
+    def _staged(self, rows: DataFrame) -> DataFrame:
+        return staged(rows.coalesce(self._tasks))
+
+    def _verified(self, pairs: DataFrame) -> DataFrame:
+        """Link each line's ``root`` to the ``other_root`` of one alike line per ``attempt``.
+
+        The likeliest is tried first, and no others once one is found.
+        """
+        other_texts = self._texts.toDF("other", "text")
+        partner = F.struct("distance", F.col("other_root").alias("id"), "text")
+        attempts = (
+            pairs.coalesce(self._tasks)
+            .join(other_texts, "other")
+            .coalesce(self._tasks)
+            .groupBy("node", "root", "attempt")
+            .agg(F.sort_array(F.collect_list(partner)).alias("partners"))
+            .coalesce(self._tasks)
+            .join(self._texts, "node")
+        )
+        found = self._similarity.first_alike(attempts, "line", "partners")
+        return found.select("root", "partner").dropna().coalesce(self._tasks)
+
+    def _leader_pairs(self, members: DataFrame) -> DataFrame:
+        """One attempt per line, at the leaders of its buckets."""
+        followers = (
+            members.select("node", F.col("leader").alias("other"))
+            .where(F.col("node") != F.col("other"))
+            .distinct()
+            .coalesce(self._tasks)
+            .join(self._bitmaps, "node")
+            .coalesce(self._tasks)
+        )
+        leaders = self._bitmaps.withColumnRenamed("node", "other")
+        pairs = self._similarity.possible_pairs(followers, leaders, ["other"], F.lit(True))
+        return pairs.withColumns(
+            {"root": F.col("node"), "other_root": F.col("other"), "attempt": F.lit(0)}
         )
 
-    strays = tiled(members.where("stray"), "strays", "size")
-    return (
-        tiled(members, "size", "strays")
-        .join(strays.toDF(*tile, "stray_root", "stray_shingles").hint("merge"), tile)
-        .where(
-            (F.col("root") != F.col("stray_root")) & similarity.alike("shingles", "stray_shingles")
+    def _open_buckets(self, rooted: DataFrame) -> DataFrame:
+        """The lines of the buckets that span several components.
+
+        A line outside its bucket's largest component is a ``stray``. Every pair of lines that could
+        still unite two components has one.
+        """
+        census = (
+            rooted.groupBy("bucket", "root")
+            .count()
+            .coalesce(self._tasks)
+            .groupBy("bucket")
+            .agg(F.sum("count").alias("size"), F.max(F.struct("count", "root")).alias("largest"))
+            .withColumn("strays", F.col("size") - F.col("largest.count"))
+            .where(F.col("strays") > 0)
+            .coalesce(self._tasks)
+        )
+        stray = (F.col("root") != F.col("largest.root")).alias("stray")
+        lines = rooted.join(census, "bucket").select(*rooted.columns, stray, "size", "strays")
+        return self._staged(lines.coalesce(self._tasks).join(self._bitmaps, "node"))
+
+    def _stray_pairs(self, lines: DataFrame) -> DataFrame:
+        """Attempts of each stray at the other components of its buckets, in tiles of bounded size."""
+        tile = ["bucket", "strays_part", "size_part"]
+
+        def parts(count: str) -> Column:
+            return F.ceil(F.col(count) / self._tile_lines)
+
+        def tiled(rows: DataFrame, own: str, across: str) -> DataFrame:
+            return (
+                rows.withColumn(f"{own}_part", F.pmod("node", parts(own)) + 1)
+                .withColumn(f"{across}_part", F.explode(F.sequence(F.lit(1), parts(across))))
+                .select(*tile, "bitmap", "node", "root", "stray")
+            )
+
+        strays = tiled(lines.where("stray"), "strays", "size")
+        others = tiled(lines, "size", "strays")
+        others = others.toDF(*tile, "bitmap", "other", "other_root", "other_stray")
+        attempt = F.struct("other_root", "size_part").alias("attempt")
+        apart = ~F.col("other_stray") | (F.col("root") < F.col("other_root"))
+        return (
+            self._similarity.possible_pairs(strays, others, tile, apart)
+            .select("node", "root", "other", "other_root", "distance", attempt)
+            .coalesce(self._tasks)
+            .distinct()
         )
-        .select("root", "stray_root")
-    )
 
 
-def _later_lines(candidates: DataFrame, roots: DataFrame) -> DataFrame:
-    """The nodes that are not the first of their component."""
-    placed = staged(candidates.select("node", F.struct(*_PLACE).alias("place")).join(roots, "node"))
-    firsts = placed.groupBy("root").agg(F.min_by("node", "place").alias("node"))
-    return placed.join(firsts, "node", "left_anti").select("node")
+def _first_places(lines: DataFrame, roots: DataFrame) -> DataFrame:
+    """The earliest ``place`` of each component; a line without a root is one by itself."""
+    placed = lines.select("node", "place").join(roots.hint("shuffle_hash"), "node", "left")
+    linked = placed.where(F.col("root").isNotNull()).groupBy("root").agg(F.min("place"))
+    return placed.where(F.col("root").isNull()).select("place").union(linked.drop("root"))
 
 
-def _rebuild(documents: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents with only their kept and their blank lines."""
-    others = [documents.columns.index(name) for name in documents.drop(*_RESULT_COLUMNS).columns]
+def _rebuild(documents: DataFrame, places: DataFrame) -> DataFrame:
+    """The documents with only their blank lines and those at the given places."""
+    kept = (
+        places.groupBy("place.doc_id", "place.text_hash")
+        .agg(F.collect_list("place.line_no").alias("kept"))
+        .select(F.struct("doc_id", "text_hash").alias("document"), "kept")
+    )
+    others = documents.drop(*_RESULT_COLUMNS)
     wrapped = documents.select(
-        document_key().alias("document"),
-        "text",
-        F.struct(*[documents[index] for index in others]).alias("others"),
+        document_key().alias("document"), "text", F.struct(others["*"]).alias("others")
     )
-    blank = F.array_compact(F.transform("lines", lambda line, n: F.when(_content(line) == "", n)))
-    staying = F.sort_array(F.concat(F.coalesce("entries", F.array()), blank))
-    text = F.array_join(F.transform("staying", lambda n: F.get("lines", n)), "\n")
+    blank = F.array_compact(F.transform("lines", lambda line, n: F.when(_is_blank(line), n)))
+    staying = F.sort_array(F.concat(F.coalesce("kept", F.array()), blank))
+    removed = F.size("lines") - F.size("staying")
+    shortened = F.array_join(F.transform("staying", lambda n: F.get("lines", n)), "\n")
     return (
-        wrapped.join(_by_document(kept, "line_no").hint("shuffle_hash"), "document", "left")
-        .transform(computed_once, "lines", _lines())
-        .transform(computed_once, "staying", staying)
+        wrapped.join(kept.hint("shuffle_hash"), "document", "left")
+        .withColumn("lines", _lines())
+        .withColumn("staying", staying)
         .select(
             "document.doc_id",
-            F.when(F.col("text").isNotNull(), text).alias("text"),
+            F.when(removed > 0, shortened).otherwise(F.col("text")).alias("text"),
             F.size("lines").cast("long").alias("n_lines"),
-            (F.size("lines") - F.size("staying")).cast("long").alias("n_removed"),
+            removed.cast("long").alias("n_removed"),
             "others.*",
         )
     )

@@ -6,10 +6,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signalwatch.tuning import computed_once
+
+# Shingles are aggregated a third faster if all of a task's groups fit Spark's quick hash table.
+AGGREGATION_SETTINGS = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20"}
+
 _BYTES_PER_CHAR = 4
 _MINIMA_PER_BAND = 4
 _CLASS_BITS = 3
 _MASK_SEED = 23
+_BITMAP_WORDS = 64
 
 
 @dataclass(frozen=True)
@@ -29,26 +35,67 @@ class ShingleSimilarity:
         if not 0 < self.threshold <= 1 or self.shingle_chars < 1 or self.bands < 1:
             raise ValueError(f"needs a threshold in (0, 1] and positive sizes: {self}")
 
-    def shingles(self, text: str) -> Column:
-        """The distinct shingles of a column, as strings."""
-        overlapping = F.lit(f"(?s)(?=(.{{{self.shingle_chars}}}))")
-        found = F.array_distinct(F.regexp_extract_all(text, overlapping, 1))
-        return F.when(F.length(text) < self.shingle_chars, F.array(text)).otherwise(found)
+    def first_alike(self, rows: DataFrame, text: str, partners: str) -> DataFrame:
+        """Add ``partner``: the ``id`` of the first of the partners whose ``text`` is alike, or null.
+
+        The similarity is that of the whole sets of shingles.
+        """
+
+        def is_alike(others: Column) -> Column:
+            sizes = F.size("shingles").cast("long") + F.size(others)
+            common = F.size("shingles") - F.size(F.array_except("shingles", others))
+            return sizes - 2 * common <= self._max_difference(sizes)
+
+        def search(found: Column, partner: Column) -> Column:
+            alike = F.exists(F.array(self._shingles(partner.text)), is_alike)
+            return F.coalesce(found, F.when(alike, partner.id))
+
+        partner = F.aggregate(partners, F.lit(None).cast("long"), search)
+        with_shingles = computed_once(rows, "shingles", self._shingles(F.col(text)))
+        return computed_once(with_shingles, "partner", partner).drop("shingles")
+
+    def bitmaps(self, rows: DataFrame, key: str, text: str) -> DataFrame:
+        """For each key, a ``bitmap``: its text's length and the bits that its shingles hash to."""
+        hashed, length = F.col("shingle_hash"), F.col("length")
+        place = F.shiftright(hashed, 58).cast("int")
+        words = (F.zeroifnull(F.col(str(n))).alias(f"bits_{n}") for n in range(_BITMAP_WORDS))
+        return (
+            self._shingle_hashes(rows, key, text)
+            .withColumn("word", hashed.bitwiseAND(_BITMAP_WORDS - 1))
+            .groupBy(key, length)
+            .pivot("word", list(range(_BITMAP_WORDS)))
+            .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place)))
+            .select(key, F.struct(length, *words).alias("bitmap"))
+        )
+
+    def possible_pairs(
+        self, rows: DataFrame, others: DataFrame, on: list[str], wanted: Column
+    ) -> DataFrame:
+        """The wanted pairs of two tables with a ``bitmap``, unless those prove the texts unlike.
 
-    def alike(self, shingles: str, other_shingles: str) -> Column:
-        """Whether two columns of distinct shingles are similar enough."""
-        sizes = F.size(shingles).cast("long") + F.size(other_shingles)
-        needed = sizes * (self.threshold / (1 + self.threshold)) - 1e-9
-        return F.size(F.array_intersect(shingles, other_shingles)) >= needed
+        Each bit that differs takes a shingle that does, so no pair of alike texts is lost. The
+        bitmaps give way to their ``distance``, the number of such bits.
+        """
+        fields = rows.schema["bitmap"].dataType.names
+        theirs = (f"bitmap.{name} AS other_{name}" for name in fields)
+        words = (f"bit_count(bits_{n} ^ other_bits_{n})" for n in range(_BITMAP_WORDS))
+        shingles = F.col("length").cast("long") + F.col("other_length")
+        return (
+            rows.select("*", "bitmap.*")
+            .join(others.selectExpr("*", *theirs).hint("shuffle_hash"), on)
+            .where(wanted)
+            .withColumn("distance", F.expr(" + ".join(words)))
+            .where(F.col("distance") <= self._max_difference(shingles))
+            .drop("bitmap", *fields, *(f"other_{name}" for name in fields))
+        )
 
-    def buckets(self, rows: DataFrame, text: str) -> DataFrame:
-        """Replace a text column by ``buckets``, one per band. The other columns identify the row.
+    def buckets(self, rows: DataFrame, key: str, text: str) -> DataFrame:
+        """For each key, the ``buckets`` of its text, one per band.
 
         Each hash function is the shingle's hash XOR a mask. Its minimum is taken first within each
         class of hashes with equal top bits and then across the classes, so that masks which differ
         only in those bits share the work that is done for every shingle.
         """
-        keys = [name for name in rows.columns if name != text]
         low_masks, top_masks = self._masks()
         hashed = F.col("shingle_hash")
         within_classes = [
@@ -64,25 +111,42 @@ class ShingleSimilarity:
             for band in range(self.bands)
         ]
         return (
-            self._shingle_hashes(rows, text, keys)
-            .groupBy(*keys, F.shiftright(hashed, 64 - _CLASS_BITS))
+            self._shingle_hashes(rows, key, text)
+            .groupBy(key, F.shiftright(hashed, 64 - _CLASS_BITS))
             .agg(*within_classes)
-            .groupBy(*keys)
+            .groupBy(key)
             .agg(F.array(*bands).alias("buckets"))
         )
 
-    def _shingle_hashes(self, rows: DataFrame, text: str, keys: list[str]) -> DataFrame:
-        """One row per shingle. In a fixed-width encoding each is cut out in constant time."""
-        width = self.shingle_chars * _BYTES_PER_CHAR
-        last_start = F.greatest(F.length("chars") - (width - 1), F.lit(1))
-        starts = F.sequence(F.lit(1), last_start, F.lit(_BYTES_PER_CHAR))
-        shingle = F.substring("chars", F.col("start"), F.lit(width))
+    def _max_difference(self, sizes: Column) -> Column:
+        """The most shingles that alike sets of this total size do not share."""
+        return sizes * ((1 - self.threshold) / (1 + self.threshold)) + 1e-7
+
+    def _starts(self, chars: Column) -> Column:
+        """Where the shingles begin. In a fixed-width encoding each is cut out in constant time."""
+        last = F.length(chars) - self.shingle_chars * _BYTES_PER_CHAR + 1
+        return F.sequence(F.lit(1), F.greatest(last, F.lit(1)), F.lit(_BYTES_PER_CHAR))
+
+    def _hash(self, chars: Column, start: Column) -> Column:
+        return F.xxhash64(F.substring(chars, start, F.lit(self.shingle_chars * _BYTES_PER_CHAR)))
+
+    def _shingle_hashes(self, rows: DataFrame, key: str, text: str) -> DataFrame:
+        chars = F.col("chars")
         return (
-            rows.select(*keys, F.encode(text, "UTF-32").alias("chars"))
-            .withColumn("start", F.explode(starts))
-            .select(*keys, F.xxhash64(shingle).alias("shingle_hash"))
+            rows.select(key, F.encode(text, "UTF-32").alias("chars"))
+            .withColumn("start", F.explode(self._starts(chars)))
+            .withColumn("length", (F.length(chars) / _BYTES_PER_CHAR).cast("int"))
+            .select(key, "length", self._hash(chars, F.col("start")).alias("shingle_hash"))
         )
 
+    def _shingles(self, text: Column) -> Column:
+        """The set of hashes. As the variable of an outer function, the text is not copied for each."""
+
+        def hashes(chars: Column) -> Column:
+            return F.transform(self._starts(chars), lambda start: self._hash(chars, start))
+
+        return F.array_distinct(F.transform(F.array(F.encode(text, "UTF-32")), hashes)[0])
+
     def _masks(self) -> tuple[list[int], list[int]]:
         """Masks for the low bits and for the top bits; every pair makes one hash function."""
         classes, low_bits = 2**_CLASS_BITS, 64 - _CLASS_BITS

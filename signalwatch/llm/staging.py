@@ -1,6 +1,7 @@
 """Intermediate tables, which outlive any executor."""
 
 import math
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
@@ -11,16 +12,16 @@ _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled":
 _MIN_NARROW_ROWS_PER_TASK = 50_000
 
 
-def staged(rows: DataFrame) -> DataFrame:
+def staged(rows: DataFrame, settings: Mapping[str, str] | None = None) -> DataFrame:
     """Write the rows to a new table in the shared folder and read them from there.
 
     Unlike a checkpoint, the table is read by column and tells Spark its true size. It has no
     partitioning either, so Spark can split the crowded keys of any join with it. The shuffles that
-    led to it are released at once.
+    led to it are released at once, and any ``settings`` hold while it is computed.
     """
     spark = rows.sparkSession
     folder = output_folder(spark)
-    with briefly_set(spark, _RELEASE_SHUFFLES):
+    with briefly_set(spark, {**_RELEASE_SHUFFLES, **(settings or {})}):
         rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
