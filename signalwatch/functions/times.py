@@ -5,6 +5,7 @@ of daylight saving. Nothing here does, so results are the same in every session.
 """
 
 import re
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column
@@ -15,7 +16,27 @@ from signalwatch.functions import ColumnOrName, as_column
 STANDARD_LAYOUT = "yyyy-MM-dd HH:mm:ss"
 
 _EPOCH = datetime(1970, 1, 1)
-_FIELDS = ("yyyy", "MM", "dd", "HH", "mm", "ss")
+_FIXED_FIELDS = ("yyyy", "MM", "dd", "HH", "mm", "ss")
+
+# The supported fields of a date layout, and the text that each stands for.
+_SHAPES = {
+    "yyyy": "(?!0000)[0-9]{4}",
+    **dict.fromkeys(["M", "d", "H", "h", "m", "s"], "[0-9]{1,2}"),
+    **dict.fromkeys(["MM", "dd", "HH", "hh", "mm", "ss"], "[0-9]{2}"),
+    **{"S" * digits: f"[0-9]{{1,{digits}}}" for digits in range(1, 7)},
+    "MMM": "[A-Za-z]{3}",
+    "MMMM": "[A-Za-z]{3,9}",
+    "a": "[AP]M",
+}
+
+# The letters that a layout may combine, sorted.
+_FIELD_SETS = {"Mdy"} | {
+    "".join(sorted(f"yMd{hour}{finer}")) for hour in ("H", "ha") for finer in ("", "m", "ms", "msS")
+}
+
+
+class LayoutError(ValueError):
+    """A date layout cannot be used."""
 
 
 def time_literal(moment: datetime) -> Column:
@@ -23,29 +44,61 @@ def time_literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat(" ")).cast("timestamp_ntz")
 
 
-def parse_time(text: ColumnOrName, layout: str = STANDARD_LAYOUT) -> Column:
+def parse_time(
+    text: ColumnOrName, layout: str = STANDARD_LAYOUT, ignore_case: bool = False
+) -> Column:
     """Read text that has exactly the given layout and is a real time; anything else gives null.
 
-    A layout is made of ``yyyy``, ``MM``, ``dd``, optionally ``HH``, ``mm`` and ``ss``, and
-    separators. Time fields that it omits are zero.
+    A layout is one of Spark's datetime patterns. It needs ``yyyy``, a month and a day, and time
+    fields that it omits are zero. Raises ``LayoutError`` for letters that ``_SHAPES`` lacks.
     """
-    text = as_column(text)
-    shape = layout.replace("'", "")
-    fields = re.findall("y+|M+|d+|H+|m+|s+", shape)
-    if not set(_FIELDS[:3]) <= set(fields) <= set(_FIELDS):
-        raise ValueError(f"layout {layout!r} needs yyyy, MM and dd, and may add HH, mm and ss")
-
-    standard = text
-    if layout != STANDARD_LAYOUT:
-        parts = [
-            F.substring(text, shape.index(field) + 1, len(field))
-            if field in fields
-            else F.lit("00")
-            for field in _FIELDS
-        ]
-        standard = F.concat_ws(" ", F.concat_ws("-", *parts[:3]), F.concat_ws(":", *parts[3:]))
-    pattern = re.sub("[yMdHms]", "[0-9]", re.escape(shape).replace("yyyy", "(?!0000)yyyy"))
-    return F.when(text.rlike(rf"\A{pattern}\z"), standard.try_cast("timestamp_ntz"))
+    text, tokens = as_column(text), _layout_tokens(layout)
+    shape = "".join(_SHAPES.get(token) or re.escape(token.strip("'")) for token in tokens)
+    fits = text.rlike(rf"{'(?i)' * ignore_case}\A{shape}\z")
+    if all(token in _FIXED_FIELDS for token in tokens if token in _SHAPES):
+        standard = text if layout == STANDARD_LAYOUT else _standardised(text, tokens)
+        return F.when(fits, standard.try_cast("timestamp_ntz"))
+    # Of Spark's parsers, only those of its readers give null for a wall-clock time that is not real.
+    options = {"timestampNTZFormat": layout, "sep": "\x1f", "quote": ""}
+    return F.when(fits, F.from_csv(text, "time timestamp_ntz", options)["time"])
+
+
+def first_fitting_time(text: ColumnOrName, layouts: Sequence[str]) -> Column:
+    """A struct of the first ``layout`` that the text fits, in any case, and the ``time`` so read."""
+    if isinstance(layouts, str) or not layouts:
+        raise LayoutError("give a list of one or more date layouts")
+
+    def reading(layout: str) -> Column:
+        time = parse_time(text, layout, ignore_case=True)
+        return F.when(time.isNotNull(), F.struct(F.lit(layout).alias("layout"), time.alias("time")))
+
+    return F.coalesce(*map(reading, layouts))
+
+
+def _layout_tokens(layout: str) -> list[str]:
+    tokens = [match[0] for match in re.finditer(r"'[^']+'|([A-Za-z])\1*|.", layout, re.DOTALL)]
+    fields = [token for token in tokens if re.fullmatch(r"[A-Za-z]+|['\[\]{}#]", token)]
+    if unknown := [field for field in fields if field not in _SHAPES]:
+        raise LayoutError(
+            f"date layout {layout!r} has {unknown[0]}; supported are {', '.join(_SHAPES)}"
+        )
+    if "".join(sorted(field[0] for field in fields)) not in _FIELD_SETS:
+        raise LayoutError(
+            f"date layout {layout!r} needs one year, month and day, and may add hours (H, or h "
+            "with a), then minutes, seconds and their fraction"
+        )
+    return tokens
+
+
+def _standardised(text: Column, tokens: list[str]) -> Column:
+    """Put fields of fixed width in the standard order, which is much faster than parsing them."""
+    parts, start = dict.fromkeys(_FIXED_FIELDS, F.lit("00")), 1
+    for token in tokens:
+        if token in parts:
+            parts[token] = F.substring(text, start, len(token))
+        start += len(token.strip("'"))
+    fields = list(parts.values())
+    return F.concat_ws(" ", F.concat_ws("-", *fields[:3]), F.concat_ws(":", *fields[3:]))
 
 
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:

@@ -14,6 +14,7 @@ from signalwatch.plans.emergency.scoring import (
     HOSPITAL,
     NURSE_RATIO,
     SATISFACTION,
+    SCORING_INPUTS,
     WAIT,
     VisitPolicy,
     prepare_visits,
@@ -22,7 +23,7 @@ from signalwatch.plans.emergency.scoring import (
 from signalwatch.plans.incremental import split_by_arrival
 from signalwatch.sources.stored import StoredTable
 from signalwatch.sources.tables import read_table, schema_of
-from signalwatch.workspace import output_folder
+from signalwatch.workspace import checkpoint, output_folder
 
 _VISIT = (
     "visit_id",
@@ -41,10 +42,11 @@ def _is_void() -> Column:
 
 
 def apply_corrections(raw_visits: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The visits as they are after their corrections."""
+    """The visits as they are after their corrections, with the ``correction_id`` of the winner."""
     winners = newest_rows(corrections, _CORRECTION_ORDER, ["visit_id"], 1)
     untouched = raw_visits.join(corrections.select("visit_id").distinct(), "visit_id", "left_anti")
-    return untouched.select(*_VISIT).union(winners.where(~_is_void()).select(*_VISIT))
+    corrected = winners.where(~_is_void()).select(*_VISIT, "correction_id")
+    return corrected.unionByName(untouched.select(*_VISIT), allowMissingColumns=True)
 
 
 class CorrectedVisits:
@@ -94,10 +96,9 @@ def restate(
     A correction changes every window that holds the visit, so its neighbours can change too.
     """
     old = raw_visits.select(*_VISIT, F.lit(False).alias("corrected"))
-    new = apply_corrections(raw_visits, corrections).withColumn("corrected", F.lit(True))
-    scored = score_visits(
-        prepare_visits(old.union(new)), [*HOSPITAL, "corrected"], policy, distinct=True
-    )
+    new = apply_corrections(raw_visits, corrections).select(*_VISIT, F.lit(True))
+    both = checkpoint(prepare_visits(old.union(new)).select(*SCORING_INPUTS, "corrected"))
+    scored = score_visits(both, [*HOSPITAL, "corrected"], policy, distinct=True)
 
     def state(corrected: bool) -> Column:
         count = F.max(F.when(F.col("corrected") == corrected, F.zeroifnull("anomaly_count")))

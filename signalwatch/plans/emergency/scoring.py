@@ -39,6 +39,7 @@ ROLLING_MEANS = {
     ROLLING_LWBS: LWBS,
     ROLLING_NURSE_RATIO: NURSE_RATIO,
 }
+SCORING_INPUTS = ("visit_id", "hospital_id", "visit_datetime", *ROLLING_MEANS.values())
 RULE_FLAGS = ("wait_time_anomaly", "satisfaction_anomaly", "lwbs_anomaly", "staffing_anomaly")
 
 
@@ -68,12 +69,15 @@ DEFAULT_POLICY = VisitPolicy()
 
 
 def prepare_visits(
-    raw: DataFrame, policy: VisitPolicy = DEFAULT_POLICY, date_layout: str = STANDARD_LAYOUT
+    raw: DataFrame,
+    policy: VisitPolicy = DEFAULT_POLICY,
+    date_layouts: Sequence[str] = (STANDARD_LAYOUT,),
 ) -> DataFrame:
-    """Add the parsed ``visit_datetime`` and 0/1 flags for a walk-out and for a high wait."""
+    """Add ``visit_datetime``, by the first layout that fits, and flags for walk-out and high wait."""
+    times = (parse_time("visit_date", layout, ignore_case=True) for layout in date_layouts)
     return raw.withColumns(
         {
-            "visit_datetime": parse_time("visit_date", date_layout),
+            "visit_datetime": F.coalesce(*times),
             LWBS: category_flag("patient_outcome", LWBS_OUTCOME),
             HIGH_WAIT: threshold_flag(WAIT, policy.high_single_wait),
         }

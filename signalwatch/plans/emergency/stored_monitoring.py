@@ -1,106 +1,145 @@
 """Stored monitoring tables of all hospitals, extended and repaired load by load."""
 
-from datetime import datetime
+from dataclasses import dataclass
+from functools import cached_property
+from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from signalwatch.functions.times import time_literal
+from signalwatch.functions.times import epoch_seconds
+from signalwatch.operators.positions import so_far
 from signalwatch.operators.series import Series
 from signalwatch.plans.emergency.scoring import (
     DEFAULT_POLICY,
     HOSPITAL,
     ROLLING_MEANS,
+    SCORING_INPUTS,
     VISIT_ORDER,
     VisitPolicy,
     attributed,
-    read_visits,
+    prepare_visits,
     score_series,
 )
-from signalwatch.plans.incremental import IncrementalJob
-from signalwatch.sources.stored import StoredTable
-from signalwatch.tuning import lookup_table
+from signalwatch.plans.incremental import SECOND, IncrementalJob
+from signalwatch.sources.stored import StoredTable, Stretches, day_of
+from signalwatch.sources.tables import read_table
+from signalwatch.tuning import cached, lookup_table
 from signalwatch.workspace import output_folder
 
-SCORING_INPUTS = ("visit_id", "hospital_id", "visit_datetime", *ROLLING_MEANS.values())
 SCORED_SCHEMA = """
     visit_id bigint, hospital_id bigint, visit_datetime timestamp_ntz,
     rolling_avg_wait_time double, rolling_avg_satisfaction double,
     rolling_left_without_being_seen_rate double, rolling_avg_nurse_patient_ratio double,
     anomaly_count bigint, system_state_row string
 """
-RESCORABLE_SCHEMA = f"""{SCORED_SCHEMA},
-    total_wait_time_min bigint, patient_satisfaction bigint, left_without_being_seen_flag int,
-    nurse_to_patient_ratio bigint, in_windows_until timestamp_ntz
-"""
 
+# A second beyond any time.
+NEVER = 2**62
 
-def in_windows_until(series: Series) -> Column:
-    """The time of the last visit whose window holds this one; null if that is not known yet.
+_SCORES = (*ROLLING_MEANS, "anomaly_count", "system_state_row")
 
-    Visits that arrive later can only bring that time forward, so a stored value stays a safe bound.
-    """
-    return F.lead("visit_datetime", max(series.lookback, 1)).over(series.window)
 
+@dataclass(kw_only=True)
+class VisitJob(IncrementalJob):
+    """A job on the visits that have a hospital and a time."""
 
-def may_be_in_windows_from(time: Column) -> Column:
-    """Whether a stored visit can be part of any window that ends at or after the time."""
-    return F.isnull("in_windows_until") | (F.col("in_windows_until") >= time)
+    row_id = "visit_id"
+    arrival = "recorded_at"
 
+    policy: VisitPolicy = DEFAULT_POLICY
 
-class StoredMonitoring(IncrementalJob):
-    """The unrounded rolling means and state of every visit that can be scored, per hospital.
+    def usable(self, arrivals: DataFrame) -> DataFrame:
+        visits = attributed(prepare_visits(arrivals, self.policy))
+        return visits.select(*SCORING_INPUTS, self.arrival)
 
-    A load scores its visits together with the stored ones around them, and rewrites only the rows
-    whose windows gain a visit. Visits without a count are stored too, since they fill windows, but
-    they are hidden from the result; a late visit can move a row either way.
-    """
 
-    arrival = "recorded_at"
+class RollingJob(VisitJob):
+    """A job that keeps every visit's rolling scores right, wherever new visits fall.
 
-    def __init__(self, spark: SparkSession, output: str, policy: VisitPolicy = DEFAULT_POLICY):
-        path = f"{output}/stored_monitoring"
-        super().__init__(StoredTable(spark, path, RESCORABLE_SCHEMA, key=[*HOSPITAL, "visit_id"]))
-        self.policy = policy
+    Each stored visit notes its reach: the times of the visits one window before and after it. A
+    load reads only the visits whose reach holds a new one, about two windows for each. Visits that
+    come later can only narrow a reach, so a stored one stays safe.
+    """
 
-    def condense(self, arrivals: DataFrame) -> DataFrame:
-        return attributed(arrivals).select(*SCORING_INPUTS, F.lit(1).alias("is_new"))
+    windows_schema: ClassVar[str] = f"""{SCORED_SCHEMA},
+        total_wait_time_min bigint, patient_satisfaction bigint, left_without_being_seen_flag int,
+        nurse_to_patient_ratio bigint, {SECOND} bigint, reach_from bigint, reach_until bigint,
+        revised boolean
+    """
 
-    def changes(self, new: DataFrame) -> DataFrame:
-        around = self._stored_around(new).select(*SCORING_INPUTS, F.lit(0).alias("is_new"))
-        window = self.policy.window
-        series = Series.arrange(
-            new.union(around), VISIT_ORDER, HOSPITAL, lookback=window.lookback, distinct=True
+    @cached_property
+    def windows(self) -> StoredTable:
+        """Every visit with its inputs, scores and reach, those that have no count included."""
+        return self.stored("windows", self.windows_schema, ("visit_id",), "reach_until")
+
+    def rescore(self, new: DataFrame) -> DataFrame:
+        """Commit to ``windows`` and return that load. Its ``revised`` visits have new scores."""
+        new = new.select(*SCORING_INPUTS, epoch_seconds("visit_datetime").alias(SECOND))
+        stored = self.stored_around(new).select(*new.columns, F.struct("*").alias("stored"))
+        visits = new.unionByName(stored, allowMissingColumns=True)
+        with cached(visits.withColumn("is_new", F.isnull("stored").cast("int"))) as visits:
+            lookback = self.policy.window.lookback
+            scored = self.score(Series.arrange(visits, VISIT_ORDER, HOSPITAL, lookback=lookback))
+            return self.windows.commit(scored.rows().where("revised OR completed"))
+
+    def stored_around(self, new: DataFrame) -> DataFrame:
+        """The stored visits that share a window with a new one."""
+        if not self.windows.load_count():
+            return self.windows.read()
+        spans = lookup_table(
+            new.groupBy(F.col("hospital_id").alias("hospital"), day_of(SECOND)).agg(
+                F.min(SECOND).alias("first"), F.max(SECOND).alias("last")
+            )
         )
-        new_in_window = window.total(series, "is_new")
+        in_reach = F.expr("hospital_id = hospital AND reach_from <= last AND reach_until >= first")
+        nearby = Stretches.covering(new, SECOND).touch("reach_from", "reach_until")
+        return self.windows.newest(self.windows.history().where(nearby).join(spans, in_reach, "semi"))
+
+    def score(self, series: Series) -> Series:
+        """Score the visits whose window gains a new one; the others keep what is ``stored``.
+
+        An old version of a distant visit can be read too, if its reach had no end. So a reach is
+        ``completed`` only next to a new visit, where the newest version is sure to be read.
+        """
+        steps = max(series.lookback, 1)
+        ahead = series.window.rowsBetween(Window.unboundedPreceding, steps)
+        new_ahead = F.sum("is_new").over(ahead) > F.sum("is_new").over(so_far(series.window))
         scored = score_series(
             series,
             self.policy,
-            in_windows_until=in_windows_until(series),
-            new_in_window=new_in_window,
+            revised=self.policy.window.total(series, "is_new") > 0,
+            completed=new_ahead & (F.col("stored.reach_until") == NEVER),
+            reach_from=F.greatest("stored.reach_from", self._neighbour(series, -steps)),
+            reach_until=F.least("stored.reach_until", self._neighbour(series, steps)),
         )
-        return scored.rows().where("is_new = 1 OR new_in_window > 0")
+        scores = {
+            name: F.when(F.col("revised"), F.col(name)).otherwise(F.col("stored")[name])
+            for name in _SCORES
+        }
+        return scored.transform(lambda rows: rows.withColumns(scores))
 
-    def result(self) -> DataFrame:
-        scored = self.table.read().where(F.isnotnull("anomaly_count"))
-        return scored.drop(*ROLLING_MEANS.values(), "in_windows_until")
+    @staticmethod
+    def _neighbour(series: Series, steps: int) -> Column:
+        return F.lead(SECOND, steps, NEVER if steps > 0 else -NEVER).over(series.window)
 
-    def _stored_around(self, new: DataFrame) -> DataFrame:
-        """The stored visits from one window before each hospital's earliest new visit onwards.
 
-        The bound over all hospitals lets the scan skip older data. Loads are not merged, since the
-        versions of a visit have the same inputs and count once in a series.
-        """
-        if not self.table.loads():
-            return self.table.history()
-        starts = lookup_table(new.groupBy(*HOSPITAL).agg(F.min("visit_datetime").alias("since")))
-        earliest = starts.agg(F.min("since")).first()[0] or datetime.max
-        return (
-            self.table.history()
-            .where(may_be_in_windows_from(time_literal(earliest)))
-            .join(starts, "hospital_id")
-            .where(may_be_in_windows_from(F.col("since")))
-        )
+class StoredMonitoring(RollingJob):
+    """The unrounded rolling means and state of every visit that can be scored, per hospital.
+
+    A load rewrites only the rows whose windows gain a visit. That can also leave a row without a
+    count, which hides it from the result.
+    """
+
+    name = "stored_monitoring"
+    schema = SCORED_SCHEMA
+    key = ("visit_id",)
+
+    def take(self, new: DataFrame) -> None:
+        self.table.commit(self.rescore(new).where("revised"))
+
+    def result(self) -> DataFrame:
+        return self.table.read().where(F.isnotnull("anomaly_count"))
 
 
 def incremental_rolling_monitoring(
@@ -108,4 +147,4 @@ def incremental_rolling_monitoring(
 ) -> DataFrame:
     """Bring the stored monitoring tables up to date, in three loads by time of recording."""
     monitoring = StoredMonitoring(spark, output_folder(spark, output))
-    return monitoring.catch_up(read_visits(spark, data_dir))
+    return monitoring.catch_up(read_table(spark, data_dir, "ed_visits"))

@@ -1,105 +1,150 @@
 """Stored results that are brought up to date load by load.
 
-A load is numbered by the arrival that it reaches, so a table records how far it is in the same
-commit as its data. A row that is sent again repeats its arrival time: it falls in the same load as
-the original or, later on, behind that mark.
+A job keeps a ledger of the ids that it has taken, and takes from each load whatever the ledger
+lacks. Loads may therefore overlap, come in any order and be repeated, and no row is too late. A row
+that is sent again repeats its arrival time, so only that part of the ledger has to be searched.
 """
 
 from abc import ABC, abstractmethod
-from datetime import datetime
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
+from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from signalwatch.functions.times import time_literal
-from signalwatch.sources.stored import StoredTable
+from signalwatch.functions.times import epoch_seconds, time_literal
+from signalwatch.sources.stored import StoredTable, Stretches
 from signalwatch.tuning import cached
 
-# Rows arrive in the order of a time or of a sequence number.
-Arrival = datetime | int
+# The column by which stored rows are ordered and looked up: their time, in seconds since 1970.
+SECOND = "second"
 
 
-def _literal(point: Arrival) -> Column:
-    return time_literal(point) if isinstance(point, datetime) else F.lit(point)
-
-
-def arrival_cuts(rows: DataFrame, arrival: str, count: int) -> list[Arrival]:
-    """The ends of ``count`` equal parts of the span of arrivals, ascending; none without rows."""
-    first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
-    if last is None:
-        return []
-    return sorted({last - (last - first) // count * parts for parts in range(count)})
-
+def split_by_arrival(rows: DataFrame, arrival: str, count: int) -> list[DataFrame]:
+    """All rows, as up to ``count`` successive loads of about equally many."""
+    shares = [part / count for part in range(1, count)]
+    cuts = rows.agg(F.percentile_approx(arrival, shares)).first()[0] if shares else None
+    time = F.col(arrival)
+    beyond = [time.isNotNull() & (time > time_literal(cut)) for cut in sorted(set(cuts or ()))]
+    bounds = [F.lit(True), *beyond, F.lit(False)]
+    return [rows.where(started & ~ended) for started, ended in pairwise(bounds)]
 
-def arrival_part(arrival: str, cuts: list[Arrival]) -> Column:
-    """The index of the first of two or more ``arrival_cuts`` at or after the row's arrival."""
-    parts_back = F.call_function(
-        "div", _literal(cuts[-1]) - F.col(arrival), F.lit(cuts[1] - cuts[0])
-    )
-    return F.greatest(len(cuts) - 1 - parts_back, F.lit(0))
 
+@dataclass
+class IncrementalJob(ABC):
+    """Keeps the table ``name`` in ``output`` in step with rows that have an id and an arrival.
 
-def arrived_between(
-    rows: DataFrame, arrival: str, after: Arrival | None, until: Arrival
-) -> DataFrame:
-    """The rows that arrived after one point, if given, and no later than another."""
-    rows = rows.where(F.col(arrival) <= _literal(until))
-    return rows if after is None else rows.where(F.col(arrival) > _literal(after))
+    The table has the given ``key``, the columns of ``schema`` and, hidden from its readers, those
+    of ``bookkeeping``.
+    """
 
+    name: ClassVar[str]
+    schema: ClassVar[str]
+    bookkeeping: ClassVar[str] = ""
+    key: ClassVar[tuple[str, ...]] = ()
+    row_id: ClassVar[str]
+    arrival: ClassVar[str]
 
-def split_by_arrival(rows: DataFrame, arrival: str, count: int) -> list[DataFrame]:
-    """All rows, as up to ``count`` successive loads."""
-    cuts = [None, *arrival_cuts(rows, arrival, count)]
-    return [arrived_between(rows, arrival, after, until) for after, until in pairwise(cuts)]
+    spark: SparkSession
+    output: str
 
+    @abstractmethod
+    def usable(self, arrivals: DataFrame) -> DataFrame:
+        """The rows and columns that the job needs, with their id and arrival."""
 
-def load_number(until: Arrival) -> int:
-    """The number of the load that reaches this arrival."""
-    return (until - datetime.min) // datetime.resolution if isinstance(until, datetime) else until
-
+    @abstractmethod
+    def take(self, new: DataFrame) -> None:
+        """Commit once to each of the job's tables. ``new`` is cached and has each row once."""
+
+    @cached_property
+    def ledger(self) -> StoredTable:
+        """The ids that were taken. Committing them makes the same load count in all tables."""
+        schema = f"{self.row_id} bigint, {SECOND} bigint"
+        return StoredTable(self.spark, self.path("ledger"), schema, order=SECOND)
+
+    @cached_property
+    def table(self) -> StoredTable:
+        """The table that the job maintains."""
+        schema = ", ".join(filter(None, [self.schema, self.bookkeeping]))
+        order = SECOND if SECOND in StructType.fromDDL(schema).names else None
+        return self.stored("table", schema, self.key, order)
+
+    def stored(
+        self, part: str, schema: str, key: tuple[str, ...] = (), order: str | None = None
+    ) -> StoredTable:
+        """A table that moves in step with the ledger."""
+        return StoredTable(self.spark, self.path(part), schema, key, order, self.ledger)
+
+    def path(self, part: str) -> str:
+        """A folder of this job's own, so that jobs can share an output folder."""
+        return f"{self.output}/{self.name}/{part}"
+
+    def arrival_second(self) -> Column:
+        """A row's place in the ledger, which all of its deliveries share."""
+        return F.zeroifnull(epoch_seconds(self.arrival))
 
-def next_load(
-    table: StoredTable, source: DataFrame, arrival: str, until: Arrival
-) -> DataFrame | None:
-    """The source rows from the table's mark up to ``until``; None if it is that far already."""
-    mark = max(table.loads(), default=None)
-    if mark is None:
-        return arrived_between(source, arrival, None, until)
-    if isinstance(until, datetime):
-        mark = datetime.min + mark * datetime.resolution
-    return arrived_between(source, arrival, mark, until) if mark < until else None
+    def result(self) -> DataFrame:
+        """The table as its readers see it."""
+        return self.visible(self.table.read())
+
+    def visible(self, rows: DataFrame) -> DataFrame:
+        """The columns of ``schema``."""
+        return rows.select(*StructType.fromDDL(self.schema).names)
+
+    def load(self, arrivals: DataFrame) -> None:
+        """Take in those of the rows that are new. If there are none, nothing is written."""
+        self.load_usable(self.usable(arrivals))
+
+    def load_usable(self, usable: DataFrame) -> None:
+        """``load`` for rows that have been through ``usable``. Rows of one id are copies."""
+        with cached(usable.distinct()) as rows:
+            if not self.ledger.load_count():
+                self._commit(rows)
+                return
+            nearby = Stretches.covering(rows, self.arrival_second()).touch(SECOND)
+            with cached(rows.join(self.ledger.read(nearby), self.row_id, "left_anti")) as new:
+                self._commit(new)
 
+    def catch_up(self, source: DataFrame, loads: int = 3) -> DataFrame:
+        """Take in the whole source in so many loads by arrival, and return the result."""
+        for arrivals in split_by_arrival(source, self.arrival, loads):
+            self.load(arrivals)
+        return self.result()
 
-class IncrementalJob(ABC):
-    """Keeps a stored table in step with a source, by the source's column ``arrival``."""
+    def _commit(self, new: DataFrame) -> None:
+        if not new.isEmpty():
+            self.take(new)
+            self.ledger.commit(new.withColumn(SECOND, self.arrival_second()))
 
-    arrival: str
 
-    def __init__(self, table: StoredTable):
-        self.table = table
+class TotalsJob(IncrementalJob):
+    """A job whose rows are made of totals, to which a load adds without reading earlier input.
 
-    @abstractmethod
-    def condense(self, arrivals: DataFrame) -> DataFrame:
-        """What the job needs of newly arrived source rows. It is cached during the load."""
+    Only the rows that a load touches are written. If the totals have a ``SECOND``, which must follow
+    from their key, only the stored rows of those times are read.
+    """
 
     @abstractmethod
-    def changes(self, new: DataFrame) -> DataFrame:
-        """The rows to upsert for the condensed arrivals."""
+    def totals(self, new: DataFrame) -> DataFrame:
+        """The totals of the new rows, per key."""
 
     @abstractmethod
-    def result(self) -> DataFrame:
-        """The table as its readers see it."""
-
-    def load(self, source: DataFrame, until: datetime) -> None:
-        """Take in what arrived since the last load and up to ``until``, which must be complete."""
-        arrivals = next_load(self.table, source, self.arrival, until)
-        if arrivals is not None:
-            with cached(self.condense(arrivals)) as new:
-                self.table.commit(self.changes(new), load_number(until))
-
-    def catch_up(self, source: DataFrame, loads: int = 3) -> DataFrame:
-        """Take in the whole source in so many loads, and return the result."""
-        for until in arrival_cuts(source, self.arrival, loads):
-            self.load(source, until)
-        return self.result()
+    def merged(self) -> list[Column]:
+        """Aggregates of a key's totals that give their sum, and the figures made from it."""
+
+    def finish(self, merged: DataFrame) -> DataFrame:
+        """Add any stored columns that are not aggregates."""
+        return merged
+
+    def take(self, new: DataFrame) -> None:
+        totals = self.totals(new)
+        timed = [SECOND] if SECOND in totals.columns else []
+        rows = totals.withColumn("is_new", F.lit(True))
+        if self.table.load_count():
+            nearby = Stretches.covering(totals, SECOND).touch(SECOND) if timed else None
+            rows = rows.union(self.table.read(nearby).select(*totals.columns, F.lit(False)))
+        merged = rows.groupBy(*self.key, *timed).agg(*self.merged(), F.max("is_new").alias("touched"))
+        self.table.commit(self.finish(merged.where("touched")))

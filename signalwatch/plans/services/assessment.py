@@ -54,11 +54,13 @@ def assess(
     limits: ServiceLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """Per key, or overall: the figures, by default ``all_means``, and the ``system_state``."""
-    summary = with_signals(observations).groupBy(*keys).agg(*(figures or all_means()))
-    return summary.withColumn("system_state", limits.state())
+    state = limits.state_of_means().alias("system_state")
+    return with_signals(observations).groupBy(*keys).agg(*(figures or all_means()), state)
 
 
-def health_totals(observations: DataFrame, *keys: ColumnOrName) -> DataFrame:
+def health_totals(
+    observations: DataFrame, *keys: ColumnOrName, more: Sequence[Column] = ()
+) -> DataFrame:
     """Sums and counts per key, which ``merged_health`` combines over any set of keys."""
     return (
         with_signals(observations)
@@ -67,16 +69,19 @@ def health_totals(observations: DataFrame, *keys: ColumnOrName) -> DataFrame:
             F.count("*").alias("observation_count"),
             *partial_mean("error_rate"),
             *partial_mean("avg_latency_ms"),
+            *more,
         )
     )
 
 
-def merged_health() -> list[Column]:
-    """Aggregates of ``health_totals`` that give the ``health_means`` of their observations."""
+def merged_health(limits: ServiceLimits = DEFAULT_LIMITS) -> list[Column]:
+    """Aggregates of ``health_totals`` that give their ``health_means`` and ``system_state``."""
+    state = limits.state_of_means(merged_mean, lambda signal: F.sum(f"{signal}_count"))
     return [
         F.sum("observation_count").alias("observation_count"),
         merged_mean("error_rate").alias("avg_error_rate"),
         merged_mean("avg_latency_ms").alias("avg_latency_ms"),
+        state.alias("system_state"),
     ]
 
 
@@ -114,7 +119,7 @@ def roll_up_teams(
         health_totals(dated, "service_id", date_of("observed_at").alias("observed_on"))
         .join(services, "service_id", "left")
         .cube("team_name", "observed_on")
-        .agg(grain.alias("grain"), *merged_health())
+        .agg(grain.alias("grain"), *merged_health(limits))
         .select(
             "grain",
             "team_name",
@@ -122,8 +127,8 @@ def roll_up_teams(
             "observation_count",
             "avg_error_rate",
             "avg_latency_ms",
+            "system_state",
         )
-        .withColumn("system_state", limits.state())
     )
 
 

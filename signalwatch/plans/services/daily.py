@@ -1,60 +1,81 @@
-"""A stored table of daily service assessments."""
+"""Stored assessments of services, such as the table of each service's days."""
 
-from pyspark.sql import DataFrame, SparkSession
+from abc import abstractmethod
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalwatch.functions.times import date_of
-from signalwatch.plans.incremental import IncrementalJob
+from signalwatch.functions.times import date_of, epoch_seconds
+from signalwatch.plans.incremental import SECOND, IncrementalJob, TotalsJob
 from signalwatch.plans.services.assessment import health_totals, merged_health
 from signalwatch.plans.services.signals import (
     DEFAULT_LIMITS,
+    SERVICE,
     ServiceLimits,
     attributed,
     busy,
-    each_once,
     read_observations,
 )
-from signalwatch.sources.stored import StoredTable
 from signalwatch.workspace import output_folder
 
-_DAY = ["service_id", "observed_on"]
-_TOTALS = ("error_rate_sum", "error_rate_count", "avg_latency_ms_sum", "avg_latency_ms_count")
-_SCHEMA = """
-    service_id bigint, observed_on date, observation_count bigint,
-    avg_error_rate double, avg_latency_ms double, system_state string,
+HEALTH_SCHEMA = "avg_error_rate double, avg_latency_ms double, system_state string"
+TOTALS_SCHEMA = """
     error_rate_sum double, error_rate_count bigint,
     avg_latency_ms_sum double, avg_latency_ms_count bigint
 """
 
+_TOTALS = ("error_rate_sum", "error_rate_count", "avg_latency_ms_sum", "avg_latency_ms_count")
 
-class DailyAssessments(IncrementalJob):
-    """Health per service and day. A late observation revises the day on which it was made.
 
-    Days are stored with their sums and counts, so a load adds to the days that it touches without
-    reading old observations, and writes no other day.
-    """
+@dataclass(kw_only=True)
+class ObservationJob(IncrementalJob):
+    """A job on the observations of services."""
 
+    row_id = "observation_id"
     arrival = "received_at"
 
-    def __init__(self, spark: SparkSession, output: str, limits: ServiceLimits = DEFAULT_LIMITS):
-        super().__init__(StoredTable(spark, f"{output}/daily_assessments", _SCHEMA, key=_DAY))
-        self.limits = limits
-
-    def condense(self, arrivals: DataFrame) -> DataFrame:
-        usable = each_once(busy(attributed(arrivals)))
-        return health_totals(usable, "service_id", date_of("observed_at").alias("observed_on"))
-
-    def changes(self, new: DataFrame) -> DataFrame:
-        touched = self.table.read().join(new, _DAY, "left_semi")
-        return (
-            new.union(touched.select(*new.columns))
-            .groupBy(*_DAY)
-            .agg(*merged_health(), *(F.sum(name).alias(name) for name in _TOTALS))
-            .withColumn("system_state", self.limits.state())
-        )
-
-    def result(self) -> DataFrame:
-        return self.table.read().drop(*_TOTALS)
+    limits: ServiceLimits = DEFAULT_LIMITS
+
+    def counters(self, observations: DataFrame) -> DataFrame:
+        """The columns that assessments need, of the observations that handled requests."""
+        measured = ("observed_at", "requests", "errors", "total_latency_ms")
+        return busy(observations).select(self.row_id, self.arrival, *SERVICE, *measured)
+
+    def merged_totals(self) -> list[Column]:
+        """Aggregates of ``health_totals`` that give an assessment and keep the totals."""
+        return [*merged_health(self.limits), *(F.sum(name).alias(name) for name in _TOTALS)]
+
+
+class PeriodAssessments(ObservationJob, TotalsJob):
+    """Health per service and period. A late observation revises the period in which it was made."""
+
+    bookkeeping = f"{TOTALS_SCHEMA}, {SECOND} bigint"
+
+    @abstractmethod
+    def period(self) -> Column:
+        """The start of an observation's period, which is the last column of the key."""
+
+    def usable(self, arrivals: DataFrame) -> DataFrame:
+        return self.counters(attributed(arrivals))
+
+    def totals(self, new: DataFrame) -> DataFrame:
+        totals = health_totals(new, *SERVICE, self.period().alias(self.key[-1]))
+        return totals.withColumn(SECOND, epoch_seconds(F.col(self.key[-1]).cast("timestamp_ntz")))
+
+    def merged(self) -> list[Column]:
+        return self.merged_totals()
+
+
+class DailyAssessments(PeriodAssessments):
+    """Health per service and day."""
+
+    name = "daily_assessments"
+    schema = f"service_id bigint, observed_on date, observation_count bigint, {HEALTH_SCHEMA}"
+    key = (*SERVICE, "observed_on")
+
+    def period(self) -> Column:
+        return date_of("observed_at")
 
 
 def incremental_daily_assessment(

@@ -86,8 +86,7 @@ def assess_releases(
     health = (
         join_periods(stretches, phases, "service_id", "edge", "start", period)
         .groupBy("deployment_id", "phase")
-        .agg(*merged_health())
-        .withColumn("system_state", limits.state())
+        .agg(*merged_health(limits))
     )
     worsens = F.col("system_state") == F.when(phase == "before", STABLE).otherwise(DEGRADED)
     return (

@@ -1,6 +1,7 @@
 """The signals of a single observation and the limits that make it anomalous."""
 
-from dataclasses import dataclass, replace
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,10 +32,10 @@ class ServiceLimits:
     max_error_rate: float = 0.05
     max_avg_latency_ms: float = 40.0
 
-    def rules(self, error_rate: str = "error_rate") -> tuple[Rule, Rule]:
-        """The two rules, on the given error rate column and on ``avg_latency_ms``."""
+    def rules(self) -> tuple[Rule, Rule]:
+        """The two rules, on ``error_rate`` and on ``avg_latency_ms``."""
         return (
-            Rule("error_rate", error_rate, "above", self.max_error_rate),
+            Rule("error_rate", "error_rate", "above", self.max_error_rate),
             Rule("latency", "avg_latency_ms", "above", self.max_avg_latency_ms),
         )
 
@@ -42,10 +43,21 @@ class ServiceLimits:
         """Whether an observation is anomalous."""
         return any_breached(self.rules())
 
-    def state(self, error_rate: str = "avg_error_rate") -> Column:
-        """DEGRADED for a summary whose error rate or latency is over its limit, else STABLE."""
-        rules = (replace(r, limit=r.limit * (1 + _MEAN_NOISE)) for r in self.rules(error_rate))
-        return health_state(any_breached(rules))
+    def state(self) -> Column:
+        """DEGRADED for a row whose error rate or latency is over its limit, else STABLE."""
+        return health_state(self.exceeded())
+
+    def state_of_means(
+        self, mean: Callable[[str], Column] = F.avg, count: Callable[[str], Column] = F.count
+    ) -> Column:
+        """Aggregate to the state of the signals' means. A single value is compared exactly."""
+
+        def is_over(signal: str, limit: float) -> Column:
+            noisy_limit = F.when(count(signal) > 1, limit * (1 + _MEAN_NOISE)).otherwise(limit)
+            return mean(signal) > noisy_limit
+
+        too_slow = is_over("avg_latency_ms", self.max_avg_latency_ms)
+        return health_state(is_over("error_rate", self.max_error_rate) | too_slow)
 
 
 DEFAULT_LIMITS = ServiceLimits()
@@ -98,9 +110,9 @@ def find_anomalies(observations: DataFrame, limits: ServiceLimits = DEFAULT_LIMI
     return anomalous.withColumn("reasons", breach_reasons(limits.rules()))
 
 
-def system_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Error rate, latency, requests per error and throughput of every delivered observation."""
-    return with_signals(read_observations(spark, data_dir)).select(
+def signal_table(observations: DataFrame) -> DataFrame:
+    """Each observation's id with its three ratios and its throughput."""
+    return with_signals(observations).select(
         "observation_id",
         "error_rate",
         "avg_latency_ms",
@@ -109,8 +121,18 @@ def system_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def system_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered observations whose error rate or latency is too high, and which of the two."""
-    return find_anomalies(read_observations(spark, data_dir)).select(
+def anomaly_table(observations: DataFrame, limits: ServiceLimits = DEFAULT_LIMITS) -> DataFrame:
+    """Where, when and why observations were anomalous."""
+    return find_anomalies(observations, limits).select(
         "observation_id", "service_id", "observed_at", "error_rate", "avg_latency_ms", "reasons"
     )
+
+
+def system_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error rate, latency, requests per error and throughput of every delivered observation."""
+    return signal_table(read_observations(spark, data_dir))
+
+
+def system_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered observations whose error rate or latency is too high, and which of the two."""
+    return anomaly_table(read_observations(spark, data_dir))

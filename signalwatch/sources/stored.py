@@ -1,95 +1,168 @@
-"""Parquet tables that grow one whole load at a time."""
+"""Parquet tables that grow one whole load at a time, and the reading of just a part of them."""
 
-import re
+from __future__ import annotations
+
+import operator
+from collections import Counter
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property, reduce
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from signalwatch.functions import ColumnOrName, as_column
+
+# So many folders of equally many loads are merged into one, up to folders of 8**7 loads.
+_MERGED_FOLDERS = 8
+_SPANS = [_MERGED_FOLDERS**level for level in reversed(range(8))]
+
+_SECONDS_PER_DAY = 86_400
+_MAX_COLLECTED_DAYS = 1_000
+_MAX_STRETCHES = 16
+
 
+@dataclass(frozen=True)
 class StoredTable:
-    """A table kept as Parquet folders ``generation=<number>/load=<number>``.
+    """A table kept as Parquet folders ``span=<number of loads>/load=<the last of them>``.
 
-    A load counts once Spark has marked its write as successful. A job that stops halfway thus
-    leaves the table as it was, and committing a load again changes nothing. With a ``key``, which
-    is unique within a load, rows take the place of those of earlier loads, so an upsert writes only
-    what changed. A table has one writer at a time.
+    A load counts once Spark has marked its write as successful and the ``ledger``, if there is
+    one, has as many loads. A job that stops halfway thus leaves all of its tables as they were.
+    With a ``key``, which is unique within a load, rows take the place of those of earlier loads, so
+    an upsert writes only what changed. A table has one writer at a time.
+
+    The table compacts itself, so that the folders to read, and how often a row is rewritten, grow
+    only with the logarithm of the loads. Merged folders are sorted by ``order``, which lets a filter
+    on that column skip most of them. Nothing is ever listed, and nothing is deleted: whatever is
+    not among ``folders`` can be removed once running readers are done.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = ()):
-        self.spark = spark
-        self.path = path
-        self.key = tuple(key)
-        self._schema = schema
-        self._columns = StructType.fromDDL(schema).names
-
-    def loads(self) -> list[int]:
-        """The finished loads since the last compaction, in ascending order."""
-        return self._current()[1]
-
-    def commit(self, rows: DataFrame, load: int | None = None) -> bool:
-        """Write the rows as the given load, or as the next one. False if it was done already."""
-        generation, loads = self._current()
-        if load is None:
-            load = max(loads, default=-1) + 1
-        elif loads and load <= loads[-1]:
-            return False
-        self._write(rows, generation, load)
-        return True
-
-    def compact(self) -> None:
-        """Start a new generation that holds the current rows as one load.
-
-        Older generations are left for running readers, and can be removed once those are done.
-        """
-        generation, loads = self._current()
-        if len(loads) > 1:
-            self._write(self.read(), generation + 1, loads[-1])
-
-    def read(self) -> DataFrame:
-        """The current rows. Filters and semi-joins on the key apply before loads are merged."""
-        generation, loads = self._current()
-        rows = self._read(generation, loads)
-        return self.newest(rows) if len(loads) > 1 else rows.drop("load")
+    spark: SparkSession
+    path: str
+    schema: str
+    key: Sequence[str] = ()
+    order: str | None = None
+    ledger: StoredTable | None = None
+
+    def load_count(self) -> int:
+        """How many loads are finished. They are numbered from 0."""
+        return sum(span for span, _ in self._parts())
+
+    def folders(self) -> list[str]:
+        """The folders that hold the table now."""
+        return [self._folder(*part) for part in self._parts()]
+
+    def commit(self, rows: DataFrame) -> DataFrame:
+        """Write the rows as the next load, and return them as ``history`` will."""
+        part = (1, sum(span for span, _ in self._compact()))
+        self._write(rows, *part)
+        return self._read([part])
+
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The current rows. ``where`` applies first, so a row's newest version must pass if any."""
+        parts = self._parts()
+        rows = self._read(parts) if where is None else self._read(parts).where(where)
+        return self.newest(rows) if len(parts) > 1 else rows.drop("load")
 
     def history(self) -> DataFrame:
-        """The rows of all ``loads``, replaced ones included, each with its ``load``."""
-        return self._read(*self._current())
+        """All stored rows, each with its ``load``. Replaced ones stay until they are compacted."""
+        return self._read(self._parts())
 
     def newest(self, rows: DataFrame) -> DataFrame:
         """Reduce rows taken from ``history`` to the latest one of each key."""
         if self.key:
             last_load = F.max("load").over(Window.partitionBy(*self.key))
             rows = rows.withColumn("_last_load", last_load).where("load = _last_load")
-        return rows.select(*self._columns)
-
-    def _read(self, generation: int, loads: list[int]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self._schema}, load bigint")
-        if not loads:
+        return rows.drop("load", "_last_load")
+
+    @cached_property
+    def _columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
+
+    def _folder(self, span: int, load: int) -> str:
+        return f"{self.path}/span={span}/load={load}"
+
+    def _parts(self) -> list[tuple[int, int]]:
+        """The span and last load of the fewest finished folders that hold all loads, in order."""
+        limit = self.ledger.load_count() if self.ledger else float("inf")
+        files, as_path = file_system(self.spark, self.path)
+        parts, done = [], 0
+        for span in _SPANS:
+            while done + span <= limit and files.exists(
+                as_path(f"{self._folder(span, done + span - 1)}/_SUCCESS")
+            ):
+                done += span
+                parts.append((span, done - 1))
+        return parts
+
+    def _compact(self) -> list[tuple[int, int]]:
+        while True:
+            parts = self._parts()
+            counts = Counter(span for span, _ in parts if span < _SPANS[0])
+            full = [part for part in parts if counts[part[0]] >= _MERGED_FOLDERS][:_MERGED_FOLDERS]
+            if not full:
+                return parts
+            rows = self.newest(self._read(full))
+            span, load = full[-1]
+            merged = rows.orderBy(self.order) if self.order else rows.hint("rebalance")
+            self._write(merged, span * _MERGED_FOLDERS, load)
+
+    def _read(self, parts: list[tuple[int, int]]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, load bigint")
+        if not parts:
             return reader.parquet().limit(0)
-        folder = f"{self.path}/generation={generation}"
-        return reader.option("basePath", folder).parquet(
-            *(f"{folder}/load={load}" for load in loads)
-        )
+        folders = (self._folder(*part) for part in parts)
+        return reader.option("basePath", self.path).parquet(*folders).drop("span")
 
-    def _write(self, rows: DataFrame, generation: int, load: int) -> None:
+    def _write(self, rows: DataFrame, span: int, load: int) -> None:
         writer = rows.select(*self._columns).write
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/generation={generation}/load={load}", mode="overwrite")
-
-    def _current(self) -> tuple[int, list[int]]:
-        """The latest generation that has a finished load, and its loads."""
-        for generation in reversed(self._numbered("generation=*")):
-            if loads := self._numbered(f"generation={generation}/load=*/_SUCCESS"):
-                return generation, loads
-        return 0, []
-
-    def _numbered(self, pattern: str) -> list[int]:
-        """The last number in each path that matches the pattern, on whatever file system it is."""
-        context = self.spark.sparkContext
-        glob = context._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{pattern}")
-        matches = glob.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(glob) or ()
-        return sorted(
-            int(re.findall(r"=(-?\d+)", match.getPath().toString())[-1]) for match in matches
+        writer.parquet(self._folder(span, load), mode="overwrite")
+
+
+@dataclass(frozen=True)
+class Stretches:
+    """A few ranges of seconds that cover some rows, as a filter for the stored rows near them.
+
+    Parquet skips data by whole numbers, but not by wall-clock times.
+    """
+
+    ranges: tuple[tuple[int, int], ...]
+
+    @classmethod
+    def covering(cls, rows: DataFrame, second: ColumnOrName) -> Stretches:
+        """Found from the rows' newest days. If there are more, the first range has no start."""
+        second = as_column(second)
+        days = rows.groupBy(day_of(second).alias("day")).agg(F.min(second), F.max(second))
+        newest = days.dropna().orderBy(F.desc("day")).limit(_MAX_COLLECTED_DAYS).collect()
+        if not newest:
+            return cls(())
+        found = [(first, last) for _, first, last in reversed(newest)]
+        gaps = [(before[1], after[0]) for before, after in pairwise(found)]
+        widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_STRETCHES - 1]
+        kept = [gap for gap in widest if gap[1] - gap[0] > _SECONDS_PER_DAY]
+        start = found[0][0] if len(found) < _MAX_COLLECTED_DAYS else -(2**63)
+        edges = sorted([start, found[-1][1], *(edge for gap in kept for edge in gap)])
+        return cls(tuple(zip(edges[::2], edges[1::2], strict=True)))
+
+    def touch(self, first: str, last: str | None = None, margin: int = 0) -> Column:
+        """Whether a stored second, or a stored range of them, is within the margin of a range."""
+        conditions = (
+            (F.col(last or first) >= max(start - margin, -(2**63))) & (F.col(first) <= end + margin)
+            for start, end in self.ranges
         )
+        return reduce(operator.or_, conditions, F.lit(False))
+
+
+def day_of(second: ColumnOrName) -> Column:
+    """The number of the day that a second falls in."""
+    return F.floor(as_column(second) / _SECONDS_PER_DAY)
+
+
+def file_system(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's file system for a path, and the class of the paths that it takes."""
+    context = spark.sparkContext
+    as_path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
+    return as_path(path).getFileSystem(context._jsc.hadoopConfiguration()), as_path

@@ -3,73 +3,56 @@
 from abc import abstractmethod
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from signalwatch.functions.states import STABLE
-from signalwatch.functions.totals import mean_of_at_least
+from signalwatch.functions.times import epoch_seconds, from_epoch_seconds
+from signalwatch.functions.totals import mean_of_at_least, merged_mean, partial_mean
 from signalwatch.operators.positions import LastKnownValue
 from signalwatch.operators.rolling import newest_rows
 from signalwatch.operators.series import Series
 from signalwatch.plans.emergency.scoring import (
-    DEFAULT_POLICY,
     HOSPITAL,
     LWBS,
     ROLLING_MEANS,
-    RULE_FLAGS,
+    SCORING_INPUTS,
     VISIT_ORDER,
     WAIT,
-    VisitPolicy,
-    attributed,
-    prepare_visits,
-    score_series,
     with_rules,
 )
-from signalwatch.plans.emergency.stored_monitoring import (
-    RESCORABLE_SCHEMA,
-    SCORED_SCHEMA,
-    SCORING_INPUTS,
-    in_windows_until,
-    may_be_in_windows_from,
-)
-from signalwatch.streaming.feeds import EVENT_TIME, timely_events, wall_clock
-from signalwatch.streaming.job import StreamJob, commit_batches
-from signalwatch.tuning import cached
+from signalwatch.plans.emergency.stored_monitoring import NEVER, SCORED_SCHEMA, RollingJob, VisitJob
+from signalwatch.plans.incremental import SECOND, TotalsJob
+from signalwatch.sources.stored import StoredTable
+from signalwatch.streaming.job import StreamJob
+from signalwatch.tuning import lookup_table
 from signalwatch.workspace import output_folder
 
 # By default, a visit that is recorded longer than this after its time is late.
 MAX_RECORDING_DELAY = timedelta(hours=24)
 
-_OPEN_VISITS_SCHEMA = f"""{RESCORABLE_SCHEMA},
-    recorded_at timestamp_ntz, settled_before timestamp_ntz,
-    settled_state string, previous_state string
-"""
 
-# The load that ends a table, numbered beyond any micro-batch.
-_CLOSING_LOAD = 2**62
+class VisitStream(VisitJob, StreamJob):
+    """A job on the feed of visits."""
 
-# Every micro-batch reads the whole board, so its loads are merged once there are this many.
-_MAX_BOARD_LOADS = 20
+    source = "ed_visits"
 
 
 @dataclass(kw_only=True)
-class VisitJob(StreamJob):
-    """A job on the feed of visits."""
-
-    source = "ed_visits"
-    arrival = "recorded_at"
+class TimelyVisitStream(VisitStream):
+    """A job on the visits that were recorded within ``max_delay``, whenever they are delivered."""
 
-    policy: VisitPolicy = DEFAULT_POLICY
+    max_delay: timedelta = MAX_RECORDING_DELAY
 
-    def visits(self, feed: DataFrame) -> DataFrame:
-        """The prepared visits that have a hospital and a time."""
-        return attributed(prepare_visits(feed, self.policy))
+    def usable(self, arrivals: DataFrame) -> DataFrame:
+        delay = F.col(self.arrival) - F.col("visit_datetime")
+        return super().usable(arrivals).where(delay <= F.lit(self.max_delay))
 
 
 @dataclass(kw_only=True)
-class SlidingWaits(VisitJob):
+class SlidingWaits(TimelyVisitStream, TotalsJob):
     """Keeps each hospital's mean wait and walk-out rate over overlapping windows of time."""
 
     name = "sliding_waits"
@@ -77,136 +60,104 @@ class SlidingWaits(VisitJob):
         hospital_id bigint, window_start timestamp_ntz, visit_count bigint, avg_wait_time double,
         lwbs_rate double, wait_time_anomaly boolean, lwbs_anomaly boolean
     """
+    bookkeeping = f"""
+        {WAIT}_sum double, {WAIT}_count bigint, {LWBS}_sum double, {LWBS}_count bigint,
+        {SECOND} bigint
+    """
     key = (*HOSPITAL, "window_start")
 
     length: str = "24 hours"
     slide: str = "6 hours"
-    max_delay: timedelta = MAX_RECORDING_DELAY
 
-    def writers(self, feed: DataFrame) -> list[DataStreamWriter]:
-        min_values = self.policy.window.min_values
-        windows = (
-            timely_events(
-                self.visits(feed),
-                "visit_id",
-                "visit_datetime",
-                self.arrival,
-                self.max_delay,
-                self.disorder,
-            )
-            .groupBy(*HOSPITAL, F.window(EVENT_TIME, self.length, self.slide))
-            .agg(
-                F.count("*").alias("visit_count"),
-                mean_of_at_least(WAIT, min_values).alias("avg_wait_time"),
-                mean_of_at_least(LWBS, min_values).alias("lwbs_rate"),
-            )
-            .withColumns(
-                {
-                    "window_start": wall_clock("window.start"),
-                    "wait_time_anomaly": F.col("avg_wait_time") > self.policy.max_wait,
-                    "lwbs_anomaly": F.col("lwbs_rate") > self.policy.max_lwbs_rate,
-                }
-            )
+    def totals(self, new: DataFrame) -> DataFrame:
+        """Windows need instants. Reading the clock as UTC keeps the session's zone out of them."""
+        instant = F.timestamp_seconds(epoch_seconds("visit_datetime"))
+        return (
+            new.groupBy(*HOSPITAL, F.window(instant, self.length, self.slide))
+            .agg(F.count("*").alias("visit_count"), *partial_mean(WAIT), *partial_mean(LWBS))
+            .withColumn(SECOND, F.unix_seconds("window.start"))
+            .withColumn("window_start", from_epoch_seconds(SECOND))
+            .drop("window")
         )
-        return [commit_batches(windows, self.table)]
-
-
-@dataclass(kw_only=True)
-class OrderedScoring(VisitJob):
-    """Scores timely visits in time order although they arrive out of it.
-
-    A visit is settled, and published, once no timely visit can still precede it. Until then it is
-    scored anew with each micro-batch, together with the settled visits that its window reaches.
 
-    These open visits are kept in a table instead of Spark's state store, where a large hospital's
-    whole day would be a single value in a single task. Micro-batches write to two folders in turn,
-    so a batch that is run again finds the state of the one before intact.
-    """
-
-    max_delay: timedelta = MAX_RECORDING_DELAY
+    def merged(self) -> list[Column]:
+        def mean(measure: str) -> Column:
+            enough = F.sum(f"{measure}_count") >= self.policy.window.min_values
+            return F.when(enough, merged_mean(measure))
 
-    @abstractmethod
-    def publish(self, settled: DataFrame) -> DataFrame:
-        """The rows to append for newly settled visits, which carry their ``previous_state``."""
-
-    def writers(self, feed: DataFrame) -> list[DataStreamWriter]:
-        delay = F.col(self.arrival) - F.col("visit_datetime")
-        timely = self.visits(feed).where(delay <= F.lit(self.max_delay))
+        totals = ("visit_count", f"{WAIT}_sum", f"{WAIT}_count", f"{LWBS}_sum", f"{LWBS}_count")
         return [
-            commit_batches(timely.select(*SCORING_INPUTS, self.arrival), self.table, self._advance)
+            *(F.sum(name).alias(name) for name in totals),
+            mean(WAIT).alias("avg_wait_time"),
+            mean(LWBS).alias("lwbs_rate"),
+            (mean(WAIT) > self.policy.max_wait).alias("wait_time_anomaly"),
+            (mean(LWBS) > self.policy.max_lwbs_rate).alias("lwbs_anomaly"),
         ]
 
-    def final_result(self) -> DataFrame:
-        batches = self.table.loads()
-        if batches and batches[-1] != _CLOSING_LOAD:
-            still_open = self._state(batches[-1]).where(~_is_settled())
-            self.table.commit(self.publish(still_open), _CLOSING_LOAD)
-        return self.result()
-
-    def _advance(self, arrivals: DataFrame, batch_id: int) -> DataFrame:
-        if _CLOSING_LOAD in self.table.loads():
-            raise RuntimeError(f"{self.name} has given its final result and takes no more visits")
-        settling_time = F.lit(self.max_delay + self.disorder)
-        with cached(self._open_visits(arrivals, batch_id)) as visits:
-            settled_before = visits.agg(F.max(self.arrival) - settling_time).scalar()
-            state = self._score(visits).withColumn("settled_before", settled_before)
-            state.write.parquet(self._state_path(batch_id), mode="overwrite")
-        return self.publish(self._state(batch_id).where(_is_settled() & F.isnull("settled_state")))
-
-    def _open_visits(self, arrivals: DataFrame, batch_id: int) -> DataFrame:
-        """Arrivals and what is kept from before.
-
-        The windows of settled visits are no longer whole, so they bring their ``settled_state``.
-        An arrival among them can only be a repeat, and is dropped.
-        """
-        arrivals = arrivals.withColumn("settled_state", F.lit(None).cast("string"))
-        if batch_id == 0:
-            return arrivals
-        state = self._state(batch_id - 1)
-        standing = F.coalesce("settled_state", _own_state(), "previous_state")
-        kept = state.where(may_be_in_windows_from(F.col("settled_before")))
-        kept = kept.withColumn("settled_state", F.when(_is_settled(), standing))
-        settled_before = F.coalesce(state.agg(F.max("settled_before")).scalar(), "visit_datetime")
-        unsettled = arrivals.where(F.col("visit_datetime") >= settled_before)
-        return unsettled.union(kept.select(*arrivals.columns))
-
-    def _score(self, visits: DataFrame) -> DataFrame:
-        lookback = self.policy.window.lookback
-        series = Series.arrange(visits, VISIT_ORDER, HOSPITAL, lookback=lookback, distinct=True)
-        known_state = F.coalesce("settled_state", _own_state())
-        return (
-            score_series(series, self.policy, in_windows_until=in_windows_until(series))
-            .transform(lambda rows: rows.withColumn("known_state", known_state))
-            .with_functions(previous_state=LastKnownValue("known_state"))
-            .rows()
-            .fillna({"previous_state": STABLE})
-            .drop("known_state", *RULE_FLAGS)
-        )
 
-    def _state_path(self, batch_id: int) -> str:
-        return self.path(f"open_visits_{batch_id % 2}")
+@dataclass(kw_only=True)
+class OrderedScoring(TimelyVisitStream, RollingJob):
+    """Publishes each timely visit once, in time order, although visits arrive out of it.
 
-    def _state(self, batch_id: int) -> DataFrame:
-        return self.spark.read.schema(_OPEN_VISITS_SCHEMA).parquet(self._state_path(batch_id))
+    A visit is settled, and published, when no timely visit can still precede it in a feed that is
+    in order of arrival, give or take ``disorder``. A visit that is delivered later still is not
+    lost: the published rows that it changes are written again, or marked as withdrawn.
+    """
 
+    bookkeeping = "withdrawn boolean"
+    key = ("visit_id",)
 
-def _is_settled() -> Column:
-    return F.col("visit_datetime") < F.col("settled_before")
+    disorder: timedelta = timedelta(hours=1)
 
+    @abstractmethod
+    def published(self, visits: DataFrame) -> DataFrame:
+        """The table's row for each scored visit; it is ``withdrawn`` if the visit has none."""
 
-def _own_state() -> Column:
-    """A visit without an anomaly count says nothing about the state."""
-    return F.when(F.isnotnull("anomaly_count"), F.col("system_state_row"))
+    @cached_property
+    def clock(self) -> StoredTable:
+        """For each load, the second before which visits are settled."""
+        return self.stored("clock", "settled_before bigint")
+
+    def result(self) -> DataFrame:
+        return self.visible(self.table.read().where("NOT withdrawn"))
+
+    def final_result(self) -> DataFrame:
+        still_open = self.published(self.windows.read(F.col(SECOND) >= self._settled_before()))
+        return self.result().union(self.visible(still_open.where("NOT withdrawn")))
+
+    def close(self) -> None:
+        """Publish the open visits, since the feed has ended. Any later ones are not held back."""
+        self._publish(self.windows.commit(self.windows.read().limit(0)), NEVER)
+        self.ledger.commit(self.ledger.read().limit(0))
+
+    def take(self, new: DataFrame) -> None:
+        latest = new.agg(F.max(self.arrival_second())).first()[0]
+        waiting = int((self.max_delay + self.disorder).total_seconds())
+        self._publish(self.rescore(new), latest - waiting)
+
+    def _publish(self, rescored: DataFrame, until: int) -> None:
+        since = self._settled_before()
+        until, second = max(since, until), F.col(SECOND)
+        settling = self.windows.history().union(rescored).where((second >= since) & (second < until))
+        firsts = self.published(self.windows.newest(settling)).where("NOT withdrawn")
+        revisions = self.published(rescored.where(F.col("revised") & (second < since)))
+        self.table.commit(firsts.union(revisions.drop("load")))
+        self.clock.commit(self.spark.range(until, until + 1, numPartitions=1).toDF("settled_before"))
+
+    def _settled_before(self) -> int:
+        if not self.clock.load_count():
+            return -NEVER
+        return self.clock.read().agg(F.max("settled_before")).first()[0]
 
 
 class LiveMonitoring(OrderedScoring):
-    """Appends each visit that can be scored to a monitoring table, once and with final values."""
+    """Appends each visit that can be scored to a monitoring table."""
 
     name = "live_monitoring"
     schema = SCORED_SCHEMA
 
-    def publish(self, settled: DataFrame) -> DataFrame:
-        return settled.where(F.isnotnull("anomaly_count"))
+    def published(self, visits: DataFrame) -> DataFrame:
+        return visits.withColumn("withdrawn", F.isnull("anomaly_count"))
 
 
 class StateChanges(OrderedScoring):
@@ -217,15 +168,46 @@ class StateChanges(OrderedScoring):
         visit_id bigint, hospital_id bigint, changed_at timestamp_ntz,
         previous_state string, new_state string, anomaly_count bigint
     """
+    windows_schema = f"{RollingJob.windows_schema}, previous_state string"
 
-    def publish(self, settled: DataFrame) -> DataFrame:
-        changes = settled.where(_own_state() != F.col("previous_state"))
-        return changes.withColumnsRenamed(
+    def published(self, visits: DataFrame) -> DataFrame:
+        unchanged = F.coalesce(_own_state() == F.col("previous_state"), F.lit(True))
+        return visits.withColumn("withdrawn", unchanged).withColumnsRenamed(
             {"visit_datetime": "changed_at", "system_state_row": "new_state"}
         )
 
+    def stored_around(self, new: DataFrame) -> DataFrame:
+        """A state lasts through any number of visits without a count, so all later ones are read.
+
+        ``since`` is the second of the hospital's earliest new visit.
+        """
+        starts = new.groupBy(*HOSPITAL).agg(F.min(SECOND).alias("since"))
+        stored = self.windows.history()
+        if self.windows.load_count():
+            starts = lookup_table(starts)
+            stored = stored.where(F.col("reach_until") >= starts.agg(F.min("since")).first()[0])
+        return self.windows.newest(stored.join(starts, "hospital_id").where("reach_until >= since"))
+
+    def score(self, series: Series) -> Series:
+        before_news = F.coalesce(F.col(SECOND) < F.col("stored.since"), F.lit(False))
+        standing = F.when(before_news, F.col("stored.previous_state"))
+        previous = F.coalesce(standing, "last_known", F.lit(STABLE))
+        revised = F.col("revised") | (previous != F.col("stored.previous_state"))
+        return (
+            super()
+            .score(series)
+            .transform(lambda rows: rows.withColumn("known", F.coalesce(_own_state(), standing)))
+            .with_functions(last_known=LastKnownValue("known"))
+            .transform(lambda rows: rows.withColumns({"previous_state": previous, "revised": revised}))
+        )
+
+
+def _own_state() -> Column:
+    """A visit without an anomaly count says nothing about the state."""
+    return F.when(F.isnotnull("anomaly_count"), F.col("system_state_row"))
+
 
-class LiveBoard(VisitJob):
+class LiveBoard(VisitStream):
     """Keeps each hospital's signals and state over its most recent visits, however late they come.
 
     A hospital's row carries those visits, so the next batch needs nothing else to update it.
@@ -236,7 +218,9 @@ class LiveBoard(VisitJob):
         hospital_id bigint, as_of timestamp_ntz, window_rows bigint,
         rolling_avg_wait_time double, rolling_avg_satisfaction double,
         rolling_left_without_being_seen_rate double, rolling_avg_nurse_patient_ratio double,
-        anomaly_count bigint, current_state string,
+        anomaly_count bigint, current_state string
+    """
+    bookkeeping = """
         visits array<struct<
             visit_id: bigint, hospital_id: bigint, visit_datetime: timestamp_ntz,
             total_wait_time_min: bigint, patient_satisfaction: bigint,
@@ -245,22 +229,10 @@ class LiveBoard(VisitJob):
     """
     key = HOSPITAL
 
-    def writers(self, feed: DataFrame) -> list[DataStreamWriter]:
-        return [commit_batches(self.visits(feed).select(*SCORING_INPUTS), self.table, self._update)]
-
-    def result(self) -> DataFrame:
-        return self.table.read().drop("visits")
-
-    def _update(self, arrivals: DataFrame, _batch_id: int) -> DataFrame:
-        if len(self.table.loads()) >= _MAX_BOARD_LOADS:
-            self.table.compact()
+    def take(self, new: DataFrame) -> None:
         window = self.policy.window
         stored = self.table.read().select(F.inline("visits"), F.lit(False).alias("is_new"))
-        candidates = (
-            stored.union(arrivals.withColumn("is_new", F.lit(True)))
-            .groupBy(*SCORING_INPUTS)
-            .agg(F.bool_and("is_new").alias("is_new"))
-        )
+        candidates = stored.union(new.select(*SCORING_INPUTS, F.lit(True)))
         board = (
             newest_rows(candidates, VISIT_ORDER, HOSPITAL, window.size)
             .groupBy(*HOSPITAL)
@@ -276,7 +248,8 @@ class LiveBoard(VisitJob):
             )
             .where("changed")
         )
-        return with_rules(board, self.policy).withColumnRenamed("system_state_row", "current_state")
+        scored = with_rules(board, self.policy)
+        self.table.commit(scored.withColumnRenamed("system_state_row", "current_state"))
 
 
 def stream_sliding_wait(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

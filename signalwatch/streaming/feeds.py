@@ -1,30 +1,14 @@
-"""Reading feeds, and dropping repeated rows with bounded state.
+"""Feeds: folders of Parquet files that are read as streams, and a stored table played as one."""
 
-A feed delivers rows roughly in the order of their arrival time, the moment at which they first
-entered it. That time is always present and a row that is sent again repeats it, unlike the time of
-the event, which can be missing, weeks old or in the future.
-"""
+import math
 
-from datetime import timedelta
+from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from signalwatch.functions import ColumnOrName
-from signalwatch.functions.times import epoch_seconds, from_epoch_seconds
+from signalwatch.sources.stored import file_system
 from signalwatch.sources.tables import schema_of
 
-EVENT_TIME = "event_time"
-
-# By default, how far a row may be delivered behind the latest arrival time seen before it.
-FEED_DISORDER = timedelta(hours=1)
-
-# Event times are cut to whole seconds, and Spark drops a row that lies exactly on the watermark.
-_WATERMARK_MARGIN = timedelta(seconds=2)
-
-# Spark's watermark starts at 1970 and would drop rows from a clock that was reset. Event times, and
-# the watermarks in a query's progress, therefore run exactly 2,000 years ahead.
-_CLOCK_LEAD_SECONDS = 730_485 * 24 * 3600
+_MAX_FILE_ROWS = 250_000
+_MIN_FILE_ROWS = 25_000
 
 
 def read_feed(spark: SparkSession, path: str, table: str, **options: str | int) -> DataFrame:
@@ -32,36 +16,22 @@ def read_feed(spark: SparkSession, path: str, table: str, **options: str | int)
     return spark.readStream.schema(schema_of(table)).options(**options).parquet(path)
 
 
-def wall_clock(instant: ColumnOrName) -> Column:
-    """Turn a value on the scale of ``EVENT_TIME``, such as a window's start, back into a time."""
-    return from_epoch_seconds(F.unix_seconds(instant) - _CLOCK_LEAD_SECONDS)
-
-
-def first_deliveries(feed: DataFrame, key: str, arrival: str, disorder: timedelta) -> DataFrame:
-    """Each row once, however old its event. Ids are kept only while their arrival is recent."""
-    return (
-        _with_watermark(feed, arrival, disorder).dropDuplicates([key, EVENT_TIME]).drop(EVENT_TIME)
-    )
-
-
-def timely_events(
-    feed: DataFrame, key: str, time: str, arrival: str, max_delay: timedelta, disorder: timedelta
+def replay_feed(
+    rows: DataFrame, table: str, order: list[str], folder: str, deliveries: int | None = None
 ) -> DataFrame:
-    """The rows that arrived within ``max_delay``, each once, with a watermark on ``EVENT_TIME``.
+    """Copy the rows once to a new folder, and stream them in order as equally large deliveries.
 
-    A single event dated in the future would push an ordinary watermark past rows that are still to
-    come. Spark goes by the lowest watermark of a union, so a second branch, which follows the
-    arrival times and passes no rows, holds it back.
+    By default there are at least two, and as many as give each core one file of a micro-batch.
     """
-    delay = max_delay + disorder
-    timely = feed.where(F.col(arrival) - F.col(time) <= F.lit(max_delay))
-    events = _with_watermark(timely, time, delay)
-    clock = _with_watermark(feed.select(arrival), arrival, delay).where(F.isnull(EVENT_TIME))
-    return events.unionByName(clock, allowMissingColumns=True).dropDuplicates([key, EVENT_TIME])
-
-
-def _with_watermark(feed: DataFrame, time: str, delay: timedelta) -> DataFrame:
-    """Watermarks need instants. Reading the clock as UTC keeps the session's zone out of them."""
-    seconds = int((delay + _WATERMARK_MARGIN).total_seconds())
-    instant = F.timestamp_seconds(epoch_seconds(time) + _CLOCK_LEAD_SECONDS)
-    return feed.withColumn(EVENT_TIME, instant).withWatermark(EVENT_TIME, f"{seconds} seconds")
+    spark, count = rows.sparkSession, rows.count()
+    cores = spark.sparkContext.defaultParallelism
+    deliveries = deliveries or max(math.ceil(count / (_MAX_FILE_ROWS * cores)), 2)
+    files_each = min(max(count // (deliveries * _MIN_FILE_ROWS), 1), cores)
+    rows.repartitionByRange(deliveries * files_each, *order).write.parquet(folder)
+
+    # A stream takes files by age. Where times cannot be set, the order changes but no result does.
+    files, as_path = file_system(spark, folder)
+    written = sorted((status.getPath() for status in files.listStatus(as_path(folder))), key=str)
+    for place, path in enumerate(written, start=1):
+        files.setTimes(path, place, -1)
+    return read_feed(spark, folder, table, maxFilesPerTrigger=files_each)

@@ -1,142 +1,65 @@
-"""What all streaming jobs share: a sink that writes exactly once, and the replay of a table."""
+"""Running an incremental job on a stream.
 
-import math
-from abc import ABC, abstractmethod
-from collections.abc import Callable
-from dataclasses import KW_ONLY, dataclass
-from datetime import timedelta
-from functools import cached_property
+Every micro-batch is a load. The state lies in the job's tables rather than in Spark's state store,
+which could forget old keys only behind a watermark, and would then drop any row that is delivered
+too late. Here the cost of a batch follows the times that it touches, and no row is dropped.
+"""
+
+import uuid
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
-from signalwatch.plans.incremental import (
-    Arrival,
-    arrival_cuts,
-    arrival_part,
-    load_number,
-    next_load,
-)
-from signalwatch.sources.reports import write_parquet
-from signalwatch.sources.stored import StoredTable
-from signalwatch.sources.tables import read_table, schema_of
-from signalwatch.streaming.feeds import FEED_DISORDER, read_feed
+from signalwatch.plans.incremental import IncrementalJob
+from signalwatch.sources.tables import read_table
+from signalwatch.streaming.feeds import replay_feed
 from signalwatch.tuning import briefly_set
 
-_BATCH_ROWS_PER_CORE = 250_000
-_MAX_TABLE_SCANS = 4
-
-# No job waits for a watermark to emit, so batches without input would only add empty loads.
-_STREAM_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
+class StreamJob(IncrementalJob):
+    """An incremental job on a feed of the input table ``source``, in any order and with repeats.
 
-@dataclass
-class StreamJob(ABC):
-    """Keeps the table ``name`` in ``output`` up to date from a feed of the input table ``source``.
-
-    ``schema`` and ``key`` are those of the stored table. The feed is in the order of its column
-    ``arrival``, give or take ``disorder``.
+    The ledger makes a micro-batch that is run again harmless, and lets replays and a live feed
+    follow one another on the same output folder.
     """
 
-    name: ClassVar[str]
-    schema: ClassVar[str]
-    key: ClassVar[tuple[str, ...]] = ()
     source: ClassVar[str]
-    arrival: ClassVar[str]
-
-    spark: SparkSession
-    output: str
-    _: KW_ONLY
-    disorder: timedelta = FEED_DISORDER
-
-    @abstractmethod
-    def writers(self, feed: DataFrame) -> list[DataStreamWriter]:
-        """The job's queries, ready to start."""
-
-    @cached_property
-    def table(self) -> StoredTable:
-        """The table that the job maintains."""
-        return StoredTable(self.spark, self.path("table"), self.schema, self.key)
-
-    def path(self, part: str) -> str:
-        """A folder of this job's own, so that jobs can share an output folder."""
-        return f"{self.output}/{self.name}/{part}"
-
-    def result(self) -> DataFrame:
-        """What the job has written so far."""
-        return self.table.read()
 
     def final_result(self) -> DataFrame:
-        """The result once the feed has ended for good, with any rows that were still held back."""
+        """The result as it would be if the feed ended now, with any rows that are held back."""
         return self.result()
 
-    def start(self, feed: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
+    def start(self, feed: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job, with the arguments of ``DataStreamWriter.trigger`` if any."""
-        return self._start(self.writers(feed), trigger, {})
+        return self._start(feed, self.path("checkpoint"), trigger)
 
     def run_available(self, feed: DataFrame) -> None:
         """Process what the feed holds now, then stop."""
-        self._run_available(self.writers(feed), {})
+        _finish(self.start(feed, availableNow=True))
 
     def replay(self, data_dir: str, deliveries: int | None = None) -> DataFrame:
-        """Play an input table through the job in order of arrival, and return the final result.
-
-        The job is stopped and resumed between deliveries, as a scheduled one would be. By default
-        there are at least two, and as many as keep a micro-batch within the cluster's memory.
-        """
+        """Play what the job lacks of an input table through it, and return the final result."""
         rows = read_table(self.spark, data_dir, self.source)
+        unseen = rows.join(self.ledger.read(), self.row_id, "left_anti")
+        folder = self.path(f"replay-{uuid.uuid4().hex}")
+        order = [self.arrival, self.row_id]
+        feed = replay_feed(unseen, self.source, order, f"{folder}/feed", deliveries)
         cores = self.spark.sparkContext.defaultParallelism
-        if deliveries is None:
-            deliveries = max(math.ceil(rows.count() / (_BATCH_ROWS_PER_CORE * cores)), 2)
-        cuts = arrival_cuts(rows, self.arrival, deliveries)
-        inbox = StoredTable(self.spark, self.path("inbox"), schema_of(self.source))
-        writers = self.writers(read_feed(self.spark, f"{inbox.path}/*/*", self.source))
-        for until, source in zip(cuts, self._delivery_sources(rows, cuts), strict=True):
-            delivery = next_load(inbox, source, self.arrival, until)
-            if delivery is not None:
-                inbox.commit(delivery, load_number(until))
-            if delivery is not None or until == cuts[-1]:
-                self._run_available(writers, {"spark.sql.shuffle.partitions": cores})
+        with briefly_set(self.spark, {"spark.sql.shuffle.partitions": cores}):
+            query = self._start(feed, f"{folder}/checkpoint", {"availableNow": True})
+        _finish(query)
         return self.final_result()
 
-    def _delivery_sources(self, rows: DataFrame, cuts: list[Arrival]) -> list[DataFrame]:
-        """Where to read each delivery. For many, the table is first sorted into a folder each."""
-        if len(cuts) <= _MAX_TABLE_SCANS:
-            return [rows] * len(cuts)
-        parts = rows.withColumn("part", arrival_part(self.arrival, cuts)).hint("rebalance", "part")
-        staged = write_parquet(parts, self.path("staging"), self.source, partition_by="part")
-        return [staged.where(F.col("part") == index) for index in range(len(cuts))]
-
-    def _start(
-        self, writers: list[DataStreamWriter], trigger: dict, settings: dict
-    ) -> list[StreamingQuery]:
-        triggered = [writer.trigger(**trigger) if trigger else writer for writer in writers]
-        with briefly_set(self.spark, _STREAM_SETTINGS | settings):
-            return [writer.start() for writer in triggered]
-
-    def _run_available(self, writers: list[DataStreamWriter], settings: dict) -> None:
-        queries = self._start(writers, {"availableNow": True}, settings)
-        try:
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
-
-
-def commit_batches(
-    rows: DataFrame,
-    table: StoredTable,
-    changes: Callable[[DataFrame, int], DataFrame] | None = None,
-) -> DataStreamWriter:
-    """A writer that commits each micro-batch, or its ``changes``, as a load of that number."""
+    def _start(self, feed: DataFrame, checkpoint: str, trigger: dict) -> StreamingQuery:
+        rows = self.usable(feed)
+        writer = rows.writeStream.foreachBatch(lambda batch, _number: self.load_usable(batch))
+        writer = writer.trigger(**trigger) if trigger else writer
+        return writer.option("checkpointLocation", checkpoint).start()
 
-    def commit(batch: DataFrame, batch_id: int) -> None:
-        if not table.commit(changes(batch, batch_id) if changes else batch, batch_id):
-            # Already written before a stop. It must still run, for Spark to save the query's state.
-            batch.write.format("noop").mode("append").save()
 
-    writer = rows.writeStream.outputMode("update").foreachBatch(commit)
-    return writer.option("checkpointLocation", f"{table.path}/_checkpoint")
+def _finish(query: StreamingQuery) -> None:
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()

@@ -6,11 +6,23 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from signalwatch.functions.rules import DRIFT_TOLERANCE, drifted
-from signalwatch.functions.times import date_of, period_number, time_literal
-from signalwatch.plans.services.assessment import assess, health_means
+from signalwatch.functions.times import (
+    date_of,
+    epoch_seconds,
+    hour_start,
+    period_number,
+    time_literal,
+)
+from signalwatch.plans.incremental import SECOND, TotalsJob
+from signalwatch.plans.services.assessment import assess, health_totals
+from signalwatch.plans.services.daily import (
+    HEALTH_SCHEMA,
+    TOTALS_SCHEMA,
+    ObservationJob,
+    PeriodAssessments,
+)
 from signalwatch.plans.services.incidents import INCIDENT_GAP, incident_piece, merge_incident_pieces
 from signalwatch.plans.services.signals import (
     BASELINE_END,
@@ -27,13 +39,10 @@ from signalwatch.plans.services.signals import (
     with_signals,
 )
 from signalwatch.sources.csv_files import METRIC_COLUMNS, parse_records, split_files
-from signalwatch.sources.stored import StoredTable
-from signalwatch.sources.tables import read_table, schema_of
-from signalwatch.streaming.feeds import EVENT_TIME, first_deliveries, timely_events, wall_clock
-from signalwatch.streaming.job import StreamJob, commit_batches
-from signalwatch.workspace import checkpoint, output_folder
-
-_HEALTH_SCHEMA = "avg_error_rate double, avg_latency_ms double, system_state string"
+from signalwatch.sources.stored import StoredTable, Stretches
+from signalwatch.sources.tables import SCHEMAS, read_table, schema_of
+from signalwatch.streaming.job import StreamJob
+from signalwatch.workspace import output_folder
 
 
 @dataclass(kw_only=True)
@@ -41,92 +50,84 @@ class FileAssessments(StreamJob):
     """Appends one assessment for each delivered metric export whose header fits."""
 
     name = "file_assessments"
-    schema = f"file_id bigint, avg_requests double, avg_errors double, {_HEALTH_SCHEMA}"
+    schema = f"file_id bigint, avg_requests double, avg_errors double, {HEALTH_SCHEMA}"
     source = "metric_files"
-    arrival = "file_id"
+    row_id = arrival = "file_id"
 
     limits: ServiceLimits = DEFAULT_LIMITS
 
-    def writers(self, feed: DataFrame) -> list[DataStreamWriter]:
-        return [commit_batches(feed, self.table, self._assess)]
+    def arrival_second(self) -> Column:
+        """Files carry no time, so the ledger is searched by their ids, which need not rise."""
+        return F.col("file_id")
 
-    def _assess(self, files: DataFrame, _batch_id: int) -> DataFrame:
+    def usable(self, arrivals: DataFrame) -> DataFrame:
+        return arrivals.select("file_id", "file_text")
+
+    def take(self, new: DataFrame) -> None:
         """Headers and skipped records stay as nulls, so that a file without values gets its row."""
-        records = parse_records(split_files(files), METRIC_COLUMNS, keep_headers=True)
-        usable = records.where("reject_reason IS DISTINCT FROM 'bad_header'")
-        return assess(usable, "file_id", limits=self.limits)
+        records = parse_records(split_files(new), METRIC_COLUMNS, keep_headers=True)
+        fitting = records.where("reject_reason IS DISTINCT FROM 'bad_header'")
+        self.table.commit(assess(fitting, "file_id", limits=self.limits))
 
 
-@dataclass(kw_only=True)
-class ObservationJob(StreamJob):
+class ObservationStream(ObservationJob, StreamJob):
     """A job on the feed of service observations."""
 
     source = "system_metrics"
-    arrival = "received_at"
-
-    limits: ServiceLimits = DEFAULT_LIMITS
-
-    def each_once(self, observations: DataFrame) -> DataFrame:
-        """The stream without repeats, however late its rows are."""
-        return first_deliveries(observations, "observation_id", self.arrival, self.disorder)
 
 
-class ServiceAssessments(ObservationJob):
+class ServiceAssessments(ObservationStream, TotalsJob):
     """Keeps each service's assessment over all of its observations current."""
 
     name = "service_assessments"
     schema = f"""
         service_id bigint, observation_count bigint, last_observed_at timestamp_ntz,
-        {_HEALTH_SCHEMA}
+        {HEALTH_SCHEMA}
     """
+    bookkeeping = TOTALS_SCHEMA
     key = SERVICE
 
-    def writers(self, feed: DataFrame) -> list[DataStreamWriter]:
-        usable = self.each_once(busy(feed).where(F.isnotnull("service_id")))
-        figures = [*health_means(), F.max("observed_at").alias("last_observed_at")]
-        assessments = assess(usable, *SERVICE, figures=figures, limits=self.limits)
-        return [commit_batches(assessments, self.table)]
+    def usable(self, arrivals: DataFrame) -> DataFrame:
+        return self.counters(arrivals).where(F.isnotnull("service_id"))
+
+    def totals(self, new: DataFrame) -> DataFrame:
+        return health_totals(new, *SERVICE, more=[F.max("observed_at").alias("last_observed_at")])
+
+    def merged(self) -> list[Column]:
+        return [*self.merged_totals(), F.max("last_observed_at").alias("last_observed_at")]
 
 
 @dataclass(kw_only=True)
-class HourlyHealth(ObservationJob):
-    """Assesses each service and clock hour, and sets deliveries later than ``max_delay`` aside.
+class HourlyHealth(ObservationStream, PeriodAssessments):
+    """Assesses each service and clock hour, and sets rows received after ``max_delay`` aside.
 
-    An hour is written as soon as it has rows, and revised until the watermark closes it.
+    An hour is written as soon as it has rows, and revised whenever a timely one is delivered.
     """
 
     name = "hourly_health"
-    schema = (
-        f"service_id bigint, hour_start timestamp_ntz, observation_count bigint, {_HEALTH_SCHEMA}"
-    )
+    schema = f"service_id bigint, hour_start timestamp_ntz, observation_count bigint, {HEALTH_SCHEMA}"
     key = (*SERVICE, "hour_start")
 
     max_delay: timedelta = MAX_DELIVERY_DELAY
 
     @cached_property
     def late_rows(self) -> StoredTable:
-        """The deliveries that were left out for being late."""
-        return StoredTable(self.spark, self.path("late_rows"), schema_of(self.source))
-
-    def writers(self, feed: DataFrame) -> list[DataStreamWriter]:
-        timely = timely_events(
-            busy(attributed(feed)),
-            "observation_id",
-            "observed_at",
-            self.arrival,
-            self.max_delay,
-            self.disorder,
-        )
-        hour = F.window(EVENT_TIME, "1 hour")
-        hours = assess(timely, *SERVICE, hour, figures=health_means(), limits=self.limits)
-        return [
-            commit_batches(hours.withColumn("hour_start", wall_clock("window.start")), self.table),
-            commit_batches(feed.where(is_late(self.max_delay)), self.late_rows),
-        ]
+        """The observations that were left out for being late."""
+        return self.stored("late_rows", schema_of(self.source))
+
+    def period(self) -> Column:
+        return hour_start("observed_at")
+
+    def usable(self, arrivals: DataFrame) -> DataFrame:
+        return arrivals.select(*SCHEMAS[self.source]).where(F.isnotnull("observed_at"))
+
+    def take(self, new: DataFrame) -> None:
+        self.late_rows.commit(new.where(is_late(self.max_delay)))
+        super().take(busy(attributed(new)).where(~is_late(self.max_delay)))
 
 
 @dataclass(kw_only=True)
-class AnomalyAlerts(ObservationJob):
+class AnomalyAlerts(ObservationStream):
     """Appends one alert per anomalous observation, with the team that ``services`` names for it."""
 
     name = "anomaly_alerts"
@@ -137,13 +138,15 @@ class AnomalyAlerts(ObservationJob):
 
     services: DataFrame
 
-    def writers(self, feed: DataFrame) -> list[DataStreamWriter]:
-        alerts = self.each_once(find_anomalies(busy(feed), self.limits))
-        return [commit_batches(alerts.join(self.services, "service_id", "left"), self.table)]
+    def usable(self, arrivals: DataFrame) -> DataFrame:
+        return find_anomalies(self.counters(arrivals), self.limits)
+
+    def take(self, new: DataFrame) -> None:
+        self.table.commit(new.join(self.services, "service_id", "left"))
 
 
 @dataclass(kw_only=True)
-class IncidentSessions(ObservationJob):
+class IncidentSessions(ObservationStream):
     """Keeps a table of incidents: chains of timely anomalies that are at most an hour apart.
 
     Incidents are visible while they are open. An anomaly that arrives out of order can move a start
@@ -153,44 +156,47 @@ class IncidentSessions(ObservationJob):
     name = "incident_sessions"
     schema = """
         service_id bigint, started_at timestamp_ntz, last_seen_at timestamp_ntz,
-        anomalous_rows bigint, peak_error_rate double, peak_latency_ms double, absorbed boolean
+        anomalous_rows bigint, peak_error_rate double, peak_latency_ms double
     """
+    bookkeeping = f"absorbed boolean, {SECOND} bigint, last_second bigint"
     key = (*SERVICE, "started_at")
 
     max_delay: timedelta = MAX_DELIVERY_DELAY
 
-    def writers(self, feed: DataFrame) -> list[DataStreamWriter]:
-        timely = busy(attributed(feed)).where(~is_late(self.max_delay))
-        anomalies = self.each_once(find_anomalies(timely, self.limits))
-        return [commit_batches(anomalies, self.table, self._extend)]
+    def usable(self, arrivals: DataFrame) -> DataFrame:
+        timely = self.counters(attributed(arrivals)).where(~is_late(self.max_delay))
+        return find_anomalies(timely, self.limits).drop("reasons")
 
     def result(self) -> DataFrame:
-        return self.table.read().where("NOT absorbed").drop("absorbed")
+        return self.visible(self.table.read().where("NOT absorbed"))
 
-    def _extend(self, anomalies: DataFrame, _batch_id: int) -> DataFrame:
-        """``last_seen_at`` only grows, so old incidents can be skipped before merging loads."""
+    def take(self, new: DataFrame) -> None:
+        """An incident only grows, so those out of reach can be skipped before merging loads."""
         period = period_number("observed_at", INCIDENT_GAP).alias("period")
-        pieces = checkpoint(anomalies.groupBy(*SERVICE, period).agg(*incident_piece(F.lit(True))))
-        reach = pieces.agg(F.min("started_at") - F.lit(INCIDENT_GAP)).scalar()
-        recent = self.table.history().where(F.col("last_seen_at") >= reach)
-        stored = self.table.newest(recent).where("NOT absorbed")
-        stored_start = F.when(F.isnotnull("absorbed"), F.col("started_at"))
-        stored_starts = F.collect_list(stored_start).alias("stored_starts")
-        all_pieces = pieces.unionByName(stored, allowMissingColumns=True)
-        return (
-            merge_incident_pieces(all_pieces, stored_starts)
+        pieces = new.groupBy(*SERVICE, period).agg(*incident_piece(F.lit(True)))
+        in_reach = Stretches.covering(new, epoch_seconds("observed_at")).touch(
+            SECOND, "last_second", margin=int(INCIDENT_GAP.total_seconds())
+        )
+        stored = self.table.read(in_reach).where("NOT absorbed")
+        is_new = F.isnull("absorbed")
+        incidents = merge_incident_pieces(
+            pieces.unionByName(stored, allowMissingColumns=True),
+            F.collect_list(F.when(~is_new, F.col("started_at"))).alias("stored_starts"),
+            F.bool_or(is_new).alias("touched"),
+        )
+        self.table.commit(
+            incidents.where("touched")
             .withColumn("start", F.explode(F.array_union("stored_starts", F.array("started_at"))))
             .withColumn("absorbed", F.col("start") != F.col("started_at"))
             .withColumn("started_at", F.col("start"))
+            .withColumn(SECOND, epoch_seconds("start"))
+            .withColumn("last_second", epoch_seconds("last_seen_at"))
         )
 
 
 @dataclass(kw_only=True)
-class DriftWatch(ObservationJob):
-    """Compares each service's mean latency per day with a baseline that was stored beforehand.
-
-    A day can be revised however late its rows come, so the state holds a row per service and day.
-    """
+class DriftWatch(ObservationStream, PeriodAssessments):
+    """Compares each service's mean latency per day with a baseline that was stored beforehand."""
 
     name = "drift_watch"
     schema = """
@@ -211,34 +217,32 @@ class DriftWatch(ObservationJob):
 
     def store_baseline(self, observations: DataFrame) -> None:
         """Store the baseline, unless there is one: a resumed job must keep the same."""
-        past = each_once(self._measured(observations).where(self._in_baseline()))
-        means = past.groupBy(*SERVICE).agg(F.avg("avg_latency_ms").alias("baseline_latency_ms"))
-        self.baseline.commit(means, load=0)
+        if not self.baseline.load_count():
+            past = with_signals(each_once(self._measured(observations).where(self._in_baseline())))
+            mean = F.avg("avg_latency_ms").alias("baseline_latency_ms")
+            self.baseline.commit(past.groupBy(*SERVICE).agg(mean))
+
+    def period(self) -> Column:
+        return date_of("observed_at")
 
-    def writers(self, feed: DataFrame) -> list[DataStreamWriter]:
-        if not self.baseline.loads():
+    def usable(self, arrivals: DataFrame) -> DataFrame:
+        if not self.baseline.load_count():
             raise RuntimeError("call store_baseline before starting the drift watch")
-        current = self._measured(feed).where(~self._in_baseline())
-        days = (
-            self.each_once(current)
-            .groupBy(*SERVICE, date_of("observed_at").alias("observed_on"))
-            .agg(
-                F.count("*").alias("observation_count"),
-                F.avg("avg_latency_ms").alias("current_latency_ms"),
-            )
+        return self._measured(arrivals).where(~self._in_baseline())
+
+    def finish(self, merged: DataFrame) -> DataFrame:
+        moved = drifted("baseline_latency_ms", "current_latency_ms", self.tolerance)
+        return (
+            merged.withColumnRenamed("avg_latency_ms", "current_latency_ms")
             .join(self.baseline.read(), "service_id", "left")
-            .withColumn(
-                "drifted", drifted("baseline_latency_ms", "current_latency_ms", self.tolerance)
-            )
+            .withColumn("drifted", moved)
         )
-        return [commit_batches(days, self.table)]
 
     def _in_baseline(self) -> Column:
         return F.col("observed_at") < time_literal(self.baseline_end)
 
-    @staticmethod
-    def _measured(observations: DataFrame) -> DataFrame:
-        return with_signals(busy(attributed(observations)).where(F.isnotnull("total_latency_ms")))
+    def _measured(self, observations: DataFrame) -> DataFrame:
+        return self.counters(attributed(observations)).where(F.isnotnull("total_latency_ms"))
 
 
 def stream_file_assessments(

@@ -175,6 +175,30 @@ def test_other_layouts(apply):
         times.parse_time("a", "d/M/yy")
 
 
+@pytest.mark.parametrize(
+    "layout",
+    ["yyyy-MM-dd z", "yyyy-MM", "yyyy-MM-dd h:mm", "yyyy-MM-dd[ HH]", "yyyy-MM-dd'T", "yyyy-MM-dd ss"],
+)
+def test_unsupported_layouts_are_refused(spark, layout):
+    with pytest.raises(times.LayoutError, match="date layout"):
+        times.parse_time("a", layout)
+
+
+def test_the_first_layout_that_fits_is_used(apply):
+    layouts = ["M/d/yyyy H:mm", "M/d/yyyy h:mm a", "yyyy-MM-dd'T'HH:mm:ss.SSS", "MMM d, yyyy"]
+    readings = {
+        "3/10/2024 2:30": (layouts[0], datetime(2024, 3, 10, 2, 30)),
+        "03/09/2024 12:05 am": (layouts[1], datetime(2024, 3, 9, 0, 5)),
+        "3/9/2024 12:05 PM": (layouts[1], datetime(2024, 3, 9, 12, 5)),
+        "2024-03-09t01:02:03.5": (layouts[2], datetime(2024, 3, 9, 1, 2, 3, 500_000)),
+        "Oct 10, 1582": (layouts[3], datetime(1582, 10, 10)),
+        **dict.fromkeys(["2/29/1500 1:00", "2/30/2024 1:00", "3/9/2024 24:00", "3/9/2024 0:05 AM"]),
+        **dict.fromkeys(["3/9/2024 1:00 ", "003/9/2024 1:00", "2024-03-09T01:02:03.1234", "", None]),
+    }
+    got = apply(times.first_fitting_time("a", layouts), "string", list(readings))
+    assert got == list(readings.values())
+
+
 def test_times_ignore_the_hour_that_the_session_zone_skips(apply):
     skipped = [datetime(2024, 3, 10, 2, 30, 0, 250_000)]
     midnight = times.time_literal(datetime(2024, 3, 10))

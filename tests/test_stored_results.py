@@ -7,29 +7,33 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from signalwatch.functions.times import epoch_seconds
 from signalwatch.plans.emergency import sql as visit_sql
 from signalwatch.plans.emergency.corrections import CorrectedVisits
-from signalwatch.plans.emergency.scoring import read_visits
 from signalwatch.plans.emergency.stored_monitoring import StoredMonitoring
 from signalwatch.plans.emergency.validation import validate_visits, visit_validation
 from signalwatch.plans.exports import sql as export_sql
 from signalwatch.plans.exports.ingest import MetricIngest
-from signalwatch.plans.incremental import load_number
+from signalwatch.plans.incremental import split_by_arrival
 from signalwatch.plans.services import sql as service_sql
 from signalwatch.plans.services.daily import DailyAssessments
 from signalwatch.plans.services.signals import read_observations
 from signalwatch.sources.csv_files import read_file_table
-from signalwatch.sources.stored import StoredTable
+from signalwatch.sources.stored import StoredTable, Stretches
 from signalwatch.sources.tables import SchemaError, read_table
 from tests.comparison import assert_matches_sql, assert_same_rows
 
 
 def interrupt_last_load(table: StoredTable) -> None:
     """Leave the table as a job does that stops after writing files but before finishing."""
-    (marker,) = Path(table.path).glob(f"*/load={table.loads()[-1]}/_SUCCESS")
+    (marker,) = Path(table.path).glob(f"span=1/load={table.load_count() - 1}/_SUCCESS")
     marker.unlink()
 
 
+def last_load(table: StoredTable) -> DataFrame:
+    return table.history().where(F.col("load") == table.load_count() - 1)
+
+
 def visit_ids(visits: DataFrame) -> list[int]:
     return sorted(row.visit_id for row in visits.collect())
 
@@ -39,18 +43,41 @@ def test_a_table_upserts_whole_loads_once(spark, output):
     table = StoredTable(spark, output, schema, key=["key"])
     assert table.read().collect() == []
 
-    assert table.commit(spark.createDataFrame([(1, "a"), (None, "a")], schema), 5)
-    assert not table.commit(spark.createDataFrame([(1, "repeated")], schema), 5)
+    table.commit(spark.createDataFrame([(1, "a"), (None, "a")], schema))
     table.commit(spark.createDataFrame([(1, "stopped"), (9, "stopped")], schema))
     interrupt_last_load(table)
     assert_same_rows(table.read().collect(), [(1, "a"), (None, "a")])
 
     table.commit(spark.createDataFrame([(None, "b"), (2, "b")], schema))
-    reader = table.read()
-    table.compact()
-    assert not table.commit(spark.createDataFrame([(1, "repeated")], schema), 5)
-    for rows in (reader, table.read(), table.history().drop("load")):
-        assert_same_rows(rows.collect(), [(1, "a"), (None, "b"), (2, "b")])
+    assert_same_rows(table.read().collect(), [(1, "a"), (None, "b"), (2, "b")])
+
+
+def test_a_table_compacts_itself_without_disturbing_its_readers(spark, output):
+    table = StoredTable(spark, output, "key long, id long", key=["key"], order="id")
+    for load in range(18):
+        table.commit(spark.range(load, load + 1, numPartitions=1).selectExpr("id % 3 AS key", "id"))
+        if load == 4:
+            reader = table.read()
+    assert (table.load_count(), len(table.folders()), table.history().count()) == (18, 4, 8)
+    assert_same_rows(table.read().collect(), [(0, 15), (1, 16), (2, 17)])
+    assert_same_rows(reader.collect(), [(0, 3), (1, 4), (2, 2)])
+
+
+def test_stretches_cover_all_rows_and_leave_out_the_widest_gaps(spark):
+    day = 86_400
+    seconds = spark.createDataFrame([(5,), (day,), (90 * day,), (None,)], "second long")
+    assert Stretches.covering(seconds, "second").ranges == ((5, day), (90 * day, 90 * day))
+    scattered = spark.range(-3_000, 3_000).select((F.col("id") * 3 * day).alias("second"))
+    stretches = Stretches.covering(scattered, "second")
+    assert len(stretches.ranges) <= 16
+    assert scattered.where(~stretches.touch("second", margin=1)).isEmpty()
+
+
+def test_loads_are_cut_by_rows_whatever_the_extreme_arrivals(spark):
+    usual = [datetime(2024, 1, 1) + timedelta(minutes=minute) for minute in range(398)]
+    times = [(time,) for time in (datetime(1970, 1, 1), datetime(9999, 1, 1), *usual)]
+    loads = split_by_arrival(spark.createDataFrame(times, "time timestamp_ntz"), "time", 4)
+    assert [load.count() for load in loads] == [100] * 4
 
 
 def test_ingest_takes_each_file_once_also_after_a_stop_between_its_tables(spark, odd_dir, output):
@@ -105,7 +132,6 @@ def test_corrections_may_come_in_any_order_and_before_their_visits(spark, odd_di
     store.merge(corrections.where("corrected_at >= '2024-04-03'"))
     store.add_visits(visits)
     store.merge(corrections.where("correction_id % 2 = 0"))
-    store.table.compact()
     store.merge(corrections)
     stored_rows = store.table.history().count()
     store.merge(corrections)
@@ -115,28 +141,30 @@ def test_corrections_may_come_in_any_order_and_before_their_visits(spark, odd_di
 
 
 @pytest.mark.parametrize(
-    ("job_type", "read", "sql"),
+    ("job_type", "table", "sql"),
     [
-        (DailyAssessments, read_observations, service_sql.INCREMENTAL_DAILY_ASSESSMENT),
-        (StoredMonitoring, read_visits, visit_sql.INCREMENTAL_ROLLING_MONITORING),
+        (DailyAssessments, "system_metrics", service_sql.INCREMENTAL_DAILY_ASSESSMENT),
+        (StoredMonitoring, "ed_visits", visit_sql.INCREMENTAL_ROLLING_MONITORING),
     ],
     ids=["daily", "monitoring"],
 )
 def test_loads_may_be_cut_anywhere_repeated_and_stopped(
-    spark, odd_dir, output, block_rows, job_type, read, sql
+    spark, odd_dir, output, block_rows, job_type, table, sql
 ):
     block_rows(150)
-    job, source = job_type(spark, output), read(spark, odd_dir)
-    job.load(source, datetime(2024, 3, 4, 12))
-    job.load(source, datetime(2024, 3, 10, 9))
-    job.load(source, datetime(2024, 3, 10, 9))
-    job.load(source, datetime(2024, 3, 1))
-    job.table.compact()
-    job.load(source, datetime(2024, 3, 20))
-    interrupt_last_load(job.table)
-    job.load(source, datetime(2024, 3, 18, 10))
-    assert job.table.loads()[-1] == load_number(datetime(2024, 3, 18, 10))
-    assert_matches_sql(job_type(spark, output).catch_up(source, loads=1), sql, odd_dir)
+    job, source = job_type(spark, output), read_table(spark, odd_dir, table)
+
+    def until(time: str) -> DataFrame:
+        """Leaves out some rows that tie with, or precede, those that it has."""
+        return source.where(f"{job.arrival} <= '{time}' AND {job.row_id} % 41 != 0")
+
+    for time in ("2024-03-04 12:00", "2024-03-10 09:00", "2024-03-10 09:00", "2024-03-01"):
+        job.load(until(time))
+    job.load(until("2024-03-20"))
+    interrupt_last_load(job.ledger)
+    job.load(until("2024-03-18 10:00"))
+    assert job.table.load_count() == 3
+    assert_matches_sql(job_type(spark, output).catch_up(source, loads=2), sql, odd_dir)
 
 
 def test_a_late_observation_rewrites_only_its_own_day(spark, tables, output):
@@ -153,7 +181,7 @@ def test_a_late_observation_rewrites_only_its_own_day(spark, tables, output):
     ]
     job = DailyAssessments(spark, output)
     job.catch_up(read_observations(spark, tables(system_metrics=rows)), loads=2)
-    rewritten = job.table.history().where(F.col("load") == job.table.loads()[-1])
+    rewritten = last_load(job.table)
     assert rewritten.select("observed_on", "avg_error_rate", "system_state").collect() == [
         (date(2024, 3, 1), 0.1, "DEGRADED")
     ]
@@ -174,12 +202,15 @@ def test_a_late_visit_repairs_the_fifty_windows_that_gain_it_and_can_remove_a_ro
             "recorded_at": datetime(2024, 1, recorded_on),
         }
 
-    rows = [visit(number, 2 * number, 3 if number < 100 else None, 2) for number in range(200)]
-    source = read_visits(spark, tables(ed_visits=[*rows, visit(999, 2 * 120 - 1, None, 9)]))
-    job = StoredMonitoring(spark, output)
-    job.load(source, datetime(2024, 1, 2))
+    rows = [visit(number, 2 * number, 3 if number < 100 else None, 2) for number in range(600)]
+    data_dir = tables(ed_visits=[*rows, visit(999, 2 * 120 - 1, None, 9)])
+    job, source = StoredMonitoring(spark, output), read_table(spark, data_dir, "ed_visits")
+    job.load(source.where("visit_id < 999"))
     assert visit_ids(job.result()) == [*range(9, 140)]
-    job.load(source, datetime(2024, 1, 9))
+
+    late = job.usable(source.where("visit_id = 999"))
+    read_again = job.stored_around(late.withColumn("second", epoch_seconds("visit_datetime")))
+    assert visit_ids(read_again) == [*range(120 - 49, 120 + 49)]
+    job.load(source)
     assert visit_ids(job.result()) == [*range(9, 139), 999]
-    rewritten = job.table.history().where(F.col("load") == job.table.loads()[-1])
-    assert visit_ids(rewritten) == [*range(120, 169), 999]
+    assert visit_ids(last_load(job.table)) == [*range(120, 169), 999]

@@ -1,17 +1,17 @@
 """Streaming jobs give their batch result whatever the micro-batches, repeats and stops."""
 
+from collections.abc import Iterable
 from datetime import datetime, timedelta
 from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from signalwatch.plans.services.signals import read_observations
 from signalwatch.sources.tables import read_table, table_path
 from signalwatch.streaming import emergency, services, sql
-from signalwatch.streaming.feeds import read_feed
+from signalwatch.streaming.feeds import read_feed, replay_feed
 from signalwatch.streaming.job import StreamJob
 from signalwatch.tuning import concurrently
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -28,37 +28,40 @@ class Feed:
         self.folder.mkdir(parents=True)
         self.stream = read_feed(job.spark, str(self.folder), job.source)
 
-    def write(self, start: int, end: int) -> None:
-        pq.write_table(
-            self.rows[start:end], self.folder / f"{len(list(self.folder.iterdir()))}.parquet"
-        )
-
-    def deliver(self, start: int, end: int) -> None:
-        self.write(start, end)
+    def deliver(self, places: Iterable[int]) -> None:
+        """Deliver the rows at these places of the order, and let the job process them."""
+        name = f"{len(list(self.folder.iterdir()))}.parquet"
+        pq.write_table(self.rows.take(list(places)), self.folder / name)
         self.job.run_available(self.stream)
 
     def crash_in_last_batch(self, before_writing: bool) -> None:
         """Undo the last steps of the latest micro-batch, so that the job runs it again."""
-        table, batch = Path(self.job.table.path), self.job.table.loads()[-1]
-        for record in (table / "_checkpoint" / "commits").glob(f"*{batch}*"):
+        commits = Path(self.job.path("checkpoint"), "commits")
+        batch = max(int(record.name) for record in commits.glob("[0-9]*"))
+        for record in commits.glob(f"*{batch}*"):
             record.unlink()
-        if before_writing:
-            next(table.glob(f"*/load={batch}/_SUCCESS")).unlink()
+        if before_writing and self.job.ledger.load_count():
+            Path(self.job.ledger.folders()[-1], "_SUCCESS").unlink()
 
 
 def survive_overlapping_deliveries_and_crashes(
     job: StreamJob, expected: str, data_dir: str
 ) -> None:
+    """Some rows come only in a delayed file, and others only when the whole table is replayed."""
     feed = Feed(job, data_dir)
     quarter = len(feed.rows) // 4
-    overlap = 0 if job.source == "metric_files" else quarter // 2
-    feed.deliver(0, quarter)
-    feed.deliver(quarter - overlap, 2 * quarter)
+    in_time = [place for place in range(len(feed.rows)) if place % 23 > 1]
+    feed.deliver(in_time[:quarter])
+    feed.deliver(in_time[quarter // 2 : 3 * quarter])
     feed.crash_in_last_batch(before_writing=True)
-    feed.deliver(2 * quarter - overlap, 3 * quarter)
+    feed.deliver(in_time[2 * quarter :])
     feed.crash_in_last_batch(before_writing=False)
-    feed.deliver(3 * quarter - 6 * overlap, len(feed.rows))
-    assert_matches_sql(job.final_result(), expected, data_dir)
+    feed.deliver([*range(0, len(feed.rows), 23), *in_time[:quarter]])
+    rest = Path(job.path("rest"))
+    rest.mkdir()
+    replayed = feed.rows.take([*range(1, len(feed.rows), 23), *in_time[-3:]])
+    pq.write_table(replayed, table_path(str(rest), job.source))
+    assert_matches_sql(job.replay(str(rest), deliveries=1), expected, data_dir)
 
 
 def check_all(spark, jobs: list[tuple[StreamJob, str]], data_dir: str) -> None:
@@ -114,7 +117,7 @@ def test_an_event_from_the_future_makes_no_other_row_late(spark, tables, output)
         job, tables(system_metrics=slow_observations((99_999, 0), (1, 1), (2, 122), (3, 124)))
     )
     for number in range(4):
-        feed.deliver(number, number + 1)
+        feed.deliver([number])
     assert sorted(row.observation_count for row in job.result().collect()) == [1, 2]
     assert [row.observation_id for row in job.late_rows.read().collect()] == [3]
 
@@ -127,19 +130,29 @@ def test_rows_from_a_clock_that_was_reset_are_kept(spark, tables, output):
     assert {row.hour_start for row in hours} == {datetime(1969, 12, 31, 23), datetime(2024, 3, 4)}
 
 
-def test_closed_hours_leave_the_state(spark, tables, output):
+def test_a_delayed_file_revises_its_own_hour_and_no_other(spark, tables, output):
     job = services.HourlyHealth(spark, output)
-    feed = Feed(
-        job,
-        tables(system_metrics=slow_observations(*((60 * hour, 60 * hour) for hour in range(101)))),
-    )
-    feed.deliver(0, 100)
-    feed.write(100, 101)
-    queries = job.start(feed.stream, availableNow=True)
-    for query in queries:
-        query.awaitTermination()
-    assert all(operator.numRowsTotal <= 6 for operator in queries[0].lastProgress.stateOperators)
-    assert job.result().count() == 101
+    hourly = [(60 * hour, 60 * hour) for hour in range(100)]
+    feed = Feed(job, tables(system_metrics=slow_observations((0, 0), *hourly)))
+    feed.deliver(range(1, 101))
+    feed.deliver([0, 1])
+    assert job.result().count() == 100
+    revised = job.table.history().where("load = 1").select("hour_start", "observation_count")
+    assert revised.collect() == [(datetime(2024, 3, 4), 2)]
+
+
+def test_a_replay_is_cut_by_rows_and_comes_in_order_of_arrival(spark, tables, output):
+    rows = slow_observations(*((minute, minute) for minute in range(400)))
+    rows[0]["received_at"], rows[-1]["received_at"] = datetime(1970, 1, 1), datetime(9999, 1, 1)
+    observations = read_observations(spark, tables(system_metrics=rows[::-1]))
+    feed, batches = replay_feed(observations, "system_metrics", ["received_at"], output, 8), []
+
+    def note(batch, _number: int) -> None:
+        batches.append(sorted(row.observation_id for row in batch.collect()))
+
+    writer = feed.writeStream.foreachBatch(note).option("checkpointLocation", f"{output}-progress")
+    writer.trigger(availableNow=True).start().awaitTermination()
+    assert batches == [list(range(start, start + 50)) for start in range(0, 400, 50)]
 
 
 def test_an_anomaly_that_arrives_out_of_order_joins_two_incidents(spark, tables, output):
@@ -147,10 +160,10 @@ def test_an_anomaly_that_arrives_out_of_order_joins_two_incidents(spark, tables,
     feed = Feed(
         job, tables(system_metrics=slow_observations((0, 0), (120, 120), (60, 150), (181, 181)))
     )
-    feed.deliver(0, 2)
+    feed.deliver([0, 1])
     assert job.result().count() == 2
-    feed.deliver(2, 3)
-    feed.deliver(3, 4)
+    feed.deliver([2])
+    feed.deliver([3])
     incidents = job.result().select("started_at", "anomalous_rows").collect()
     assert_same_rows(incidents, [(datetime(2024, 3, 4), 3), (datetime(2024, 3, 4, 3, 1), 1)])
 
@@ -184,17 +197,20 @@ def test_a_replay_resumes_with_other_cuts_and_a_grown_table(spark, tables, odd_d
     assert_matches_sql(job.replay(odd_dir, deliveries=5), sql.STREAM_SERVICE_ASSESSMENT, odd_dir)
 
 
-def test_files_are_replayed_in_the_order_of_their_ids(spark, odd_dir, output):
+def test_files_can_be_replayed_in_many_deliveries(spark, odd_dir, output):
     assessments = services.FileAssessments(spark, output).replay(odd_dir, deliveries=5)
     assert_matches_sql(assessments, sql.STREAM_FILE_ASSESSMENTS, odd_dir)
 
 
-def test_a_closed_job_repeats_its_result_but_takes_no_new_visits(spark, tables, odd_dir, output):
+def test_an_ordered_job_continues_after_a_replay_and_publishes_nothing_twice(
+    spark, tables, sample_dir, output
+):
+    visits = pq.read_table(table_path(sample_dir, "ed_visits")).sort_by("recorded_at")
     job = emergency.StateChanges(spark, output)
-    job.replay(odd_dir, deliveries=1)
-    assert_matches_sql(job.replay(odd_dir), sql.STREAM_STATE_CHANGES, odd_dir)
-    with pytest.raises(StreamingQueryException, match="takes no more visits"):
-        job.replay(tables(ed_visits=[{"visit_id": 1, "recorded_at": datetime(2025, 1, 1)}]))
+    job.replay(tables(ed_visits=visits[: len(visits) // 2].to_pylist()), deliveries=1)
+    assert_matches_sql(job.replay(sample_dir), sql.STREAM_STATE_CHANGES, sample_dir)
+    job.close()
+    assert_matches_sql(job.visible(job.table.history()), sql.STREAM_STATE_CHANGES, sample_dir)
 
 
 def test_the_drift_watch_needs_its_baseline(spark, odd_dir, output):
