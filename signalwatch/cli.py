@@ -10,7 +10,7 @@ from dataclasses import fields
 from pyspark.sql import DataFrame, SparkSession
 
 from signalwatch.catalog import all_jobs
-from signalwatch.functions.times import STANDARD_LAYOUT
+from signalwatch.functions.times import STANDARD_LAYOUT, LayoutError
 from signalwatch.operators.rolling import DEFAULT_WINDOW, RollingWindow
 from signalwatch.plans.emergency.run import write_monitoring_reports
 from signalwatch.plans.emergency.scoring import VisitPolicy
@@ -23,8 +23,6 @@ from signalwatch.sources.csv_files import (
     VISIT_COLUMNS,
     CsvColumn,
     allowing_fractions,
-    parse_records,
-    read_csv_files,
     scan_records,
 )
 from signalwatch.sources.reports import write_parquet
@@ -39,7 +37,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("signalwatch").setLevel(logging.INFO)
     try:
         args.command(args)
-    except SchemaError as error:
+    except (SchemaError, LayoutError) as error:
         parser.exit(1, f"{error}\n")
 
 
@@ -76,17 +74,14 @@ def _monitor_visits(args: argparse.Namespace) -> None:
     )
     if args.infer_date_layout:
         records = standardise_dates(records, "visit_date")
-    write_monitoring_reports(records, args.output, policy, args.date_layout).show(truncate=False)
+    layouts = args.date_layout or [STANDARD_LAYOUT]
+    write_monitoring_reports(records, args.output, policy, layouts).show(truncate=False)
 
 
 def _records(
     spark: SparkSession, args: argparse.Namespace, columns: tuple[CsvColumn, ...]
 ) -> DataFrame:
-    if args.fractions:
-        columns = allowing_fractions(columns)
-    if args.reader == "per-file":
-        return parse_records(read_csv_files(spark, args.input), columns)
-    return scan_records(spark, args.input, columns, multi_line=args.reader == "multi-line")
+    return scan_records(spark, args.input, allowing_fractions(columns) if args.fractions else columns)
 
 
 def _limit_defaults(settings: type) -> dict[str, float]:
@@ -130,7 +125,11 @@ def _parser() -> argparse.ArgumentParser:
         "--min-values", type=int, default=DEFAULT_WINDOW.min_values, help="default: %(default)s"
     )
     dates = visits.add_mutually_exclusive_group()
-    dates.add_argument("--date-layout", default=STANDARD_LAYOUT, help="default: %(default)s")
+    dates.add_argument(
+        "--date-layout",
+        action="append",
+        help=f"such as 'M/d/yyyy h:mm a'; repeat it to try several (default: {STANDARD_LAYOUT})",
+    )
     dates.add_argument("--infer-date-layout", action="store_true", help="find each file's own")
     return parser
 
@@ -140,13 +139,6 @@ def _add_csv_arguments(parser: argparse.ArgumentParser, settings: type) -> None:
     parser.add_argument(
         "output", help="folder for the reports, which replace those of an earlier run"
     )
-    parser.add_argument(
-        "--reader",
-        choices=["per-file", "single-line", "multi-line"],
-        default="per-file",
-        help="per-file (default) allows each file its own header but holds it in memory; the others"
-        " read files of any size with one header, without or with line breaks in quoted fields",
-    )
     parser.add_argument("--fractions", action="store_true", help="accept numbers like 1.5 too")
     for name, default in _limit_defaults(settings).items():
         parser.add_argument(

@@ -43,10 +43,28 @@ def monitoring_table(monitored: Series) -> DataFrame:
     return with_rounded_means(monitored.sorted_rows()).select(*monitored.keys, *MONITORING_COLUMNS)
 
 
+def with_places(monitored: Series, *names: str) -> Series:
+    """Add those of ``row_index``, ``length`` and ``span_end``, by default all, that are missing."""
+    places = {
+        "row_index": RowIndex(),
+        "length": SeriesLength(),
+        "span_end": NextValue("visit_datetime"),
+    }
+    present = monitored.arranged.columns
+    missing = {name: places[name] for name in names or places if name not in present}
+    return monitored.with_functions(**missing) if missing else monitored
+
+
+def numbered_monitoring_table(monitored: Series) -> DataFrame:
+    """The monitoring table in any order, with each row's ``row_index`` within its series."""
+    numbered = with_places(monitored, "row_index")
+    return with_rounded_means(numbered.select(*monitored.keys, "row_index", *MONITORING_COLUMNS))
+
+
 def severity_timeline(monitored: Series, label_intervals: int = LABEL_INTERVALS) -> DataFrame:
     """A severity from 0 to 3 for every visit, with a date label at evenly spaced ones."""
     labelled = on_stride("row_index", "length", label_intervals)
-    return monitored.with_functions(row_index=RowIndex(), length=SeriesLength()).select(
+    return with_places(monitored, "row_index", "length").select(
         *monitored.keys,
         "row_index",
         "visit_datetime",
@@ -75,7 +93,7 @@ def satisfaction_spans(monitored: Series, policy: VisitPolicy = DEFAULT_POLICY)
 def _spans(monitored: Series, signal: str) -> DataFrame:
     """Every visit but the last, as a span up to the next. Spans are not merged and may be empty."""
     return (
-        monitored.with_functions(row_index=RowIndex(), span_end=NextValue("visit_datetime"))
+        with_places(monitored, "row_index", "span_end")
         .where(F.isnotnull("span_end"))
         .select(
             *monitored.keys,
@@ -91,7 +109,7 @@ def downsample(monitored: Series, points: int = 1000) -> DataFrame:
     """At most ``points`` chart points of equally many visits, each with its visits' extremes."""
     point_no = F.call_function("div", F.col("row_index") * points, F.col("length"))
     return (
-        monitored.with_functions(row_index=RowIndex(), length=SeriesLength())
+        with_places(monitored, "row_index", "length")
         .rows()
         .groupBy(*monitored.keys, point_no.alias("point_no"))
         .agg(
@@ -130,9 +148,7 @@ def hospital_rolling_monitoring(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Write every hospital's monitoring table, each into a folder that can be read alone."""
-    visits = read_visits(spark, data_dir)
-    monitored = monitor_visits(visits, HOSPITAL).with_functions(row_index=RowIndex())
-    table = with_rounded_means(monitored.select("hospital_id", "row_index", *MONITORING_COLUMNS))
+    table = numbered_monitoring_table(monitor_visits(read_visits(spark, data_dir), HOSPITAL))
     return write_parquet(
         table, output_folder(spark, output), "hospital_rolling_monitoring", "hospital_id"
     )

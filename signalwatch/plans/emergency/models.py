@@ -87,8 +87,7 @@ def forecast_demand(
         (time >= time_literal(start - timedelta(weeks=training_weeks))) & (hour < _HOURS_PER_WEEK)
     )
     slots = checkpoint(
-        attributed(each_once(visits))
-        .where(relevant)
+        each_once(attributed(visits).where(relevant))
         .groupBy(*HOSPITAL, F.pmod(hour, F.lit(_HOURS_PER_WEEK)).alias("slot"))
         .agg(F.count_if(hour < 0).alias("past"), F.count_if(hour >= 0).alias("actual_visits"))
     )

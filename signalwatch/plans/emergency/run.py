@@ -1,7 +1,7 @@
 """The whole emergency-department job: CSV exports in, assessment and dashboard tables out."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,20 +36,27 @@ def write_monitoring_reports(
     records: DataFrame,
     output: str,
     policy: VisitPolicy = DEFAULT_POLICY,
-    date_layout: str = STANDARD_LAYOUT,
+    date_layouts: Sequence[str] = (STANDARD_LAYOUT,),
 ) -> DataFrame:
     """Score parsed CSV records once and write seven CSV reports, replacing an earlier run's.
 
     Returns each report's name, the number of rows read back from it and the overall state.
     """
-    needed = (*_RECORD_ORDER, *ROLLING_MEANS.values(), HIGH_WAIT, "reject_reason")
-    with cached(prepare_visits(records, policy, date_layout).select(*needed)) as parsed:
-        logger.info("skipped_records=%d", parsed.where(F.isnotnull("reject_reason")).count())
-        visits = parsed.where(F.isnull("reject_reason")).drop("reject_reason")
+    needed = (*_RECORD_ORDER, *ROLLING_MEANS.values(), HIGH_WAIT)
+    faults = {
+        "skipped_records": F.isnotnull("reject_reason"),
+        "unread_dates": F.isnotnull("visit_date") & F.isnull("visit_datetime"),
+    }
+    prepared = prepare_visits(records, policy, date_layouts).withColumns(faults)
+    with cached(prepared.select(*needed, *faults)) as parsed:
+        found = parsed.agg(*map(F.count_if, faults)).first()
+        logger.info("skipped_records=%d, unread_dates=%d", *found)
+        visits = parsed.where("NOT skipped_records").select(*needed)
         scored = score_visits(visits, policy=policy, order=_RECORD_ORDER)
-        with cached(scored.own_rows):
+        monitored = dashboard.with_places(scored.where(is_monitored()))
+        with cached(scored.own_rows), cached(monitored.own_rows):
             assessment = write_assessment(scored, output, policy)
-            tables = _dashboard_tables(scored, policy)
+            tables = _dashboard_tables(scored, monitored, policy)
             counts = concurrently(
                 records.sparkSession, (partial(_write, output, *table) for table in tables.items())
             )
@@ -58,13 +65,13 @@ def write_monitoring_reports(
     return listing.withColumn("system_state", F.lit(assessment.first()["system_state"]))
 
 
-def _dashboard_tables(scored: Series, policy: VisitPolicy) -> dict[str, Callable[[], DataFrame]]:
-    monitored = scored.where(is_monitored())
+def _dashboard_tables(
+    scored: Series, monitored: Series, policy: VisitPolicy
+) -> dict[str, Callable[[], DataFrame]]:
+    last = monitored.rows().where(F.col("row_index") == F.col("length") - 1)
     return {
         "rolling_monitoring": lambda: dashboard.monitoring_table(monitored),
-        "kpi_snapshot": lambda: status_cards(
-            dashboard.with_rounded_means(monitored.last_rows()), policy
-        ),
+        "kpi_snapshot": lambda: status_cards(dashboard.with_rounded_means(last), policy),
         "alert_timeline": lambda: dashboard.severity_timeline(monitored),
         "alert_spans": lambda: dashboard.wait_spans(monitored, policy),
         "tiered_alert_spans": lambda: dashboard.satisfaction_spans(monitored, policy),

@@ -1,15 +1,18 @@
 """Delivered CSV exports, whose headers and faults differ from file to file.
 
-Spark's CSV reader applies one header to all files, and neither numbers records nor keeps those it
-pads or cuts. Here a file is a row with a ``file_id`` and a ``file_text``, which Spark's string
-functions take apart. The format is RFC 4180, with LF or CRLF line ends; a leading byte-order mark
-and empty lines are ignored.
+Files on disk go through Spark's CSV reader, header by header. A file can also be a row with a
+``file_id`` and a ``file_text``, which Spark's string functions take apart. The format is RFC 4180,
+with LF or CRLF line ends; a leading byte-order mark and empty lines are ignored.
 """
 
+import csv
 import operator
+import re
+from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,12 +76,6 @@ def allowing_fractions(columns: tuple[CsvColumn, ...]) -> tuple[CsvColumn, ...]:
     return tuple(replace(c, parse=parse_decimal) if c.parse else c for c in columns)
 
 
-def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``split_files`` of a folder, glob or single path. A file's path serves as its id."""
-    files = spark.read.text(path, wholetext=True)
-    return split_files(files.selectExpr("_metadata.file_path AS file_id", "value AS file_text"))
-
-
 def read_file_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The ``split_files`` of an input table."""
     return split_files(read_table(spark, data_dir, table))
@@ -157,31 +154,63 @@ def parse_records(
     return _typed(records, texts, fault, [*own, "record_no", "record_text"])
 
 
-def scan_records(
-    spark: SparkSession, path: str, columns: tuple[CsvColumn, ...], multi_line: bool = False
-) -> DataFrame:
-    """Like ``parse_records``, with Spark's own reader, for files of any size that share one header.
+def scan_records(spark: SparkSession, path: str, columns: tuple[CsvColumn, ...]) -> DataFrame:
+    """Like ``parse_records``, for the files of a folder, glob or single path, whatever their size.
 
-    Without ``multi_line`` no field may hold a line break, and a large file is read by many tasks.
-    ``record_no`` keeps the order within a file but has gaps.
+    Files are grouped by their header, and Spark's own reader streams each group. It shares a file
+    among tasks unless quoted fields hold line breaks. A file's path serves as its ``file_id``, and
+    ``record_no`` keeps the order within a file but has gaps. Raises ``SchemaError`` if no header fits.
     """
-    reader = spark.read.options(
-        **CSV_DIALECT, multiLine=multi_line, enforceSchema=False, columnPruning=False
+    groups: dict[tuple, list[str]] = defaultdict(list)
+    for file, header, multi_line in _file_layouts(spark, path, columns).toLocalIterator():
+        titles = tuple(next(csv.reader([header or ""])))
+        fits = all(titles.count(column.title) == 1 for column in columns if column.required)
+        literal_path = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file))
+        groups[titles if fits else (), multi_line].append(literal_path)
+    if not any(titles for titles, _ in groups):
+        required = ", ".join(column.title for column in columns if column.required)
+        raise SchemaError(f"no header in {path} names each of these exactly once: {required}")
+    scans = (_scan_group(spark, paths, *layout, columns) for layout, paths in groups.items())
+    return reduce(DataFrame.union, scans)
+
+
+def _file_layouts(spark: SparkSession, path: str, columns: tuple[CsvColumn, ...]) -> DataFrame:
+    """Per file, its first line if that could be a header, and whether a quote spans lines."""
+    line = F.col("value")
+    has_titles = reduce(operator.and_, (line.contains(c.title) for c in columns if c.required))
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    return (
+        spark.read.text(path)
+        .select("_metadata.file_path", "_metadata.file_block_start", line)
+        .withColumn("place", place_in_task())
+        .where(line != "")
+        .groupBy("file_path", "file_block_start", F.when(has_titles, line).alias("header"))
+        .agg(F.min("place").alias("place"), F.bool_or(quotes % 2 == 1).alias("open_quote"))
+        .groupBy("file_path")
+        .agg(F.min_by("header", F.struct("file_block_start", "place")), F.bool_or("open_quote"))
     )
-    header = reader.csv(path).schema
-    texts = dict.fromkeys(columns, F.lit(None).cast("string"))
-    for column in columns:
-        if column.title in header.names:
-            texts[column] = F.col(f"`{column.title}`")
-        elif column.required:
-            raise SchemaError(f"the header in {path} must name {column.title} exactly once")
-    records = reader.csv(path, schema=header.add("_corrupt_record", "string")).withColumns(
+
+
+def _scan_group(
+    spark: SparkSession,
+    paths: list[str],
+    titles: tuple[str, ...],
+    multi_line: bool,
+    columns: tuple[CsvColumn, ...],
+) -> DataFrame:
+    """The records of files with one header; without ``titles``, that header does not fit."""
+    fields = [f"_field_{place}" for place in range(max(len(titles), 1))]
+    schema = ", ".join(f"{name} string" for name in (*fields, "_corrupt_record"))
+    reader = spark.read.options(**CSV_DIALECT, multiLine=multi_line, columnPruning=False)
+    records = reader.csv(paths, schema=schema).withColumns(
         {
             "file_id": F.col("_metadata.file_path"),
             "record_no": F.col("_metadata.file_block_start") + place_in_task(),
         }
     )
-    fault = F.when(F.isnotnull("_corrupt_record"), "field_count")
+    absent = F.lit(None).cast("string")
+    texts = {c: F.col(fields[titles.index(c.title)]) if c.title in titles else absent for c in columns}
+    fault = F.when(F.isnotnull("_corrupt_record"), "field_count") if titles else F.lit("bad_header")
     return _typed(records, texts, fault, ["file_id", "record_no"])
 
 

@@ -214,32 +214,43 @@ def test_the_whole_run_writes_what_the_single_jobs_return(spark, tables, output,
 
 
 @pytest.mark.usefixtures("spark")
-@pytest.mark.parametrize("reader", ["per-file", "single-line"])
 class TestCommandLine:
-    def test_assess_services(self, tmp_path, output, reader):
+    def test_assess_services(self, tmp_path, output):
         source = tmp_path / "metrics.csv"
         source.write_text(METRICS)
-        main(
-            [
-                "assess-services",
-                str(source),
-                output,
-                "--reader",
-                reader,
-                "--max-avg-latency-ms",
-                "30",
-            ]
-        )
+        main(["assess-services", str(source), output, "--max-avg-latency-ms", "30"])
         (row,) = read_report(Path(output, "system_assessment"))
         assert (row["avg_latency_ms"], row["system_state"]) == ("30.2", "DEGRADED")
 
-    def test_monitor_visits_breaks_ties_by_file_and_line(self, tmp_path, output, reader):
+    def test_a_single_value_just_over_its_limit_is_degraded(self, tmp_path, output):
+        source = tmp_path / "metrics.csv"
+        source.write_text(f"requests,errors,total_latency_ms\n{4 * 10**15},{2 * 10**14 + 1},0\n")
+        main(["assess-services", str(source), output])
+        assert read_report(Path(output, "system_assessment"))[0]["system_state"] == "DEGRADED"
+
+    def test_monitor_visits_tries_each_layout_and_counts_misfits(self, tmp_path, output, caplog):
+        header = ",".join(column.title for column in VISIT_COLUMNS if column.required)
+        dates = ["1/2/2024 3:04 pm", "2024-01-02 03:04:05.25", "yesterday", ""]
+        source = tmp_path / "visits.csv"
+        source.write_text("\n".join([header, *(f"{date},Admitted,1,3,3" for date in dates)]))
+        command = ["monitor-visits", str(source), output, "--min-values=1"]
+        main([*command, "--date-layout=M/d/yyyy h:mm a", "--date-layout=yyyy-MM-dd HH:mm:ss.SSS"])
+        assert [row["visit_datetime"] for row in read_report(Path(output, "rolling_monitoring"))] == [
+            "2024-01-02T03:04:05.250000",
+            "2024-01-02T15:04:00.000000",
+        ]
+        assert "unread_dates=1" in caplog.text
+        with pytest.raises(SystemExit):
+            main([*command, "--date-layout=yyyy-MM-dd HH:mm z"])
+
+    @pytest.mark.parametrize("inferred", [False, True])
+    def test_monitor_visits_breaks_ties_by_file_and_line(self, tmp_path, output, inferred):
         header = ",".join(column.title for column in VISIT_COLUMNS if column.required)
         for name, waits in {"a.csv": [100, 200], "b.csv": [300, 0]}.items():
             records = [f"31/01/2024 08:00,Admitted,{wait},3,3" for wait in waits]
             (tmp_path / name).write_text("\n".join([header, *records]))
-        options = [f"--reader={reader}", "--window-size=2", "--min-values=1"]
-        if reader == "per-file":
+        options = ["--window-size=2", "--min-values=1"]
+        if inferred:
             options += ["--infer-date-layout", "--fractions"]
         else:
             options += ["--date-layout=dd/MM/yyyy HH:mm"]

@@ -16,7 +16,6 @@ from signalwatch.sources.csv_files import (
     allowing_fractions,
     explode_records,
     parse_records,
-    read_csv_files,
     scan_records,
     split_files,
 )
@@ -98,12 +97,13 @@ def test_a_very_long_quoted_field_is_read_whole(spark):
     assert (record.visit_note, record.reject_reason) == (note, None)
 
 
-@pytest.mark.parametrize("reader", ["per-file", "single-line", "multi-line"])
-def test_all_readers_reject_the_same_records(spark, tmp_path, reader):
+@pytest.mark.parametrize("on_disk", [False, True])
+@pytest.mark.parametrize("quoted", ["a,b", "a\r\n\r\nb"])
+def test_all_readers_reject_the_same_records(spark, tmp_path, on_disk, quoted):
     # Deliberately corrupted records, made up for the test.
     lines = [
         "errors,by,total_latency_ms,requests",
-        '1,"a,b",20,"10"',
+        f'1,"{quoted}",20,"10"',
         "",
         ",,,",
         "1,2",
@@ -111,13 +111,13 @@ def test_all_readers_reject_the_same_records(spark, tmp_path, reader):
         "1,,2, 3",
         "x,,1,1",
     ]
-    (tmp_path / "metrics.csv").write_text("\N{BYTE ORDER MARK}" + "\r\n".join(lines))
-    if reader == "per-file":
-        records = parse_records(read_csv_files(spark, str(tmp_path)), METRIC_COLUMNS)
+    text = "\N{BYTE ORDER MARK}" + "\r\n".join(lines)
+    if on_disk:
+        (tmp_path / "metrics.csv").write_text(text)
+        records = scan_records(spark, str(tmp_path), METRIC_COLUMNS)
     else:
-        records = scan_records(
-            spark, str(tmp_path), METRIC_COLUMNS, multi_line=reader == "multi-line"
-        )
+        files = spark.createDataFrame([(1, text)], FILES)
+        records = parse_records(split_files(files), METRIC_COLUMNS)
     rows = records.orderBy("record_no").collect()
     assert [row.reject_reason for row in rows] == [
         None,
@@ -133,6 +133,28 @@ def test_all_readers_reject_the_same_records(spark, tmp_path, reader):
     ]
 
 
+def test_files_on_disk_may_each_have_their_own_header(spark, tmp_path):
+    header = "requests,errors,total_latency_ms"
+    files = {
+        "a [1] 100%.csv": f"\n{header}\n1,2,3\n{header}\n4,5,6\n",
+        "b.csv": '"errors","note","requests","total_latency_ms"\n8,"x\ny",7,9\n',
+        "c.csv": f"{header.upper()}\n1,1,1\n{header}\n",
+        "d.csv": f"{header},errors\n1,1,1,1\n",
+        "e.csv": header,
+        "f.csv": "",
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    records = scan_records(spark, str(tmp_path), METRIC_COLUMNS).orderBy("file_id", "record_no")
+    assert [row.reject_reason or tuple(row[2:5]) for row in records.collect()] == [
+        (1, 2, 3),
+        "bad_number",
+        (4, 5, 6),
+        (7, 8, 9),
+        *["bad_header"] * 3,
+    ]
+
+
 def test_a_file_that_is_split_among_tasks_keeps_its_order(spark, tmp_path):
     body = "".join(f"{number},0,0\n" for number in range(500_000))
     (tmp_path / "metrics.csv").write_text(f"requests,errors,total_latency_ms\n{body}")
@@ -143,7 +165,7 @@ def test_a_file_that_is_split_among_tasks_keeps_its_order(spark, tmp_path):
 
 def test_a_shared_header_that_lacks_a_column_is_refused(spark, tmp_path):
     (tmp_path / "metrics.csv").write_text("requests,Errors,total_latency_ms\n1,2,3\n")
-    with pytest.raises(SchemaError, match="must name errors"):
+    with pytest.raises(SchemaError, match="no header .* requests, errors"):
         scan_records(spark, str(tmp_path), METRIC_COLUMNS)
 
 
