@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalwatch.llm.corpus import per_row, values_of, whole_text
-from signalwatch.llm.staging import staged_lookup
+from signalwatch.llm.staging import tasks_for
+from signalwatch.tuning import broadcast_if_few
 
 STATISTICS = (
     "upper_case_share",
@@ -37,7 +38,7 @@ STATISTICS = (
 _PUNCTUATION = ".,;:'\"()-‘’“”«»–—、。，"
 _SENTENCE_ENDS = tuple(".?!\"'”»。？！")
 _UPPER, _DIGIT, _MARK, _SYMBOL, _SPACE, _LETTER = range(6)
-_MIN_VARIANCE = 1e-6
+MIN_VARIANCE = 1e-6
 
 
 def _character_class(character: str) -> int:
@@ -128,15 +129,16 @@ def fit_quality_model(
     """
     if not (0 <= pooling <= 1 and 0 < shrinkage <= 1):
         raise ValueError("pooling must be in [0, 1] and shrinkage in (0, 1]")
-    known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality").distinct()
-    examples = documents.select("doc_id", "text").join(staged_lookup(known), "doc_id")
-    moments = _class_moments(examples)
+    known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality")
+    label_count = known.count()
+    known = broadcast_if_few(known.distinct().coalesce(tasks_for(label_count)), label_count)
+    moments = _class_moments(documents.select("doc_id", "text").join(known, "doc_id"))
     total, overall_mean, overall = _gaussian(moments.sum(axis=0))
     fitted = [_gaussian(own) for own in moments]
     if not all(count for count, _, _ in fitted):
         fitted = [(count, overall_mean, overall) for count, _, _ in fitted]
     pooled = sum(count * covariance for count, _, covariance in fitted) / max(total, 1)
-    variances = np.diag(np.maximum(overall.diagonal(), _MIN_VARIANCE))
+    variances = np.diag(np.maximum(overall.diagonal(), MIN_VARIANCE))
 
     def density(count: float, mean: np.ndarray, covariance: np.ndarray) -> ClassDensity:
         blended = (1 - pooling) * covariance + pooling * pooled
@@ -173,7 +175,7 @@ def _class_moments(examples: DataFrame) -> np.ndarray:
         .agg(*[F.sum(F.col("term") * F.col("terms")[column]) for column in range(size)])
     )
     moments = np.zeros((2, size, size))
-    for label, row, *products in sums.collect():
+    for label, row, *products in sums.coalesce(size).collect():
         moments[label, row] = products
     return moments
 
