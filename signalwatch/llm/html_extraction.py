@@ -64,7 +64,8 @@ def extract_main_text(
     hosted = pages.select("page_id", "url", _host().alias("host"), whole_text("html").alias("html"))
     shards = _sharded(hosted.where(F.col("host").isNotNull()), shard_pages, shard_bytes)
     repeats = staged(_host_repeats(shards, boilerplate))
-    text = per_row(partial(_main_text, boilerplate), "string", "html", "stretches", "counts", "pages")
+    main_text = partial(_main_text, boilerplate)
+    text = per_row(main_text, "string", "html", "stretches", "counts", "pages")
     return hosted.join(repeats, "host", "left").select("page_id", "url", text.alias("text"))
 
 

@@ -97,7 +97,7 @@ def _weight(weights: Weights) -> Column:
 
 
 def _targets(sources: DataFrame, budget_share: float, max_epochs: int) -> DataFrame:
-    """Fill the sources, of which each has one row, to a common level of words per unit of weight."""
+    """Fill the sources, one per row, to a common level of words per unit of weight."""
     weight = F.greatest("weight", F.lit(0.0))
     limit = F.when(weight > 0, F.col("source_size") * max_epochs).otherwise(0)
 

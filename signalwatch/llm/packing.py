@@ -1,7 +1,7 @@
 """Packing documents into training sequences by bounded-space online best-fit.
 
 Only documents that are longer than a sequence are cut. The pieces are dealt into shards, and each
-shard streams past a fixed number of open sequences, so a task's memory is independent of the corpus.
+shard streams past a fixed number of open sequences, which bounds a task's memory.
 """
 
 import math
@@ -69,7 +69,7 @@ def pack_pieces(
 ) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there, which leaves no gaps.
 
-    ``pieces`` needs ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``. Its other columns
+    ``pieces`` needs ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``. Other columns
     stay, unless they have one of the two new names. A shard's pieces arrive in runs that about fill
     the open sequences, longest first, so that short pieces find the gaps that long ones leave.
     Equal lengths go by id and piece, and repeated pieces are each given a place.
@@ -81,11 +81,12 @@ def pack_pieces(
     shards = math.ceil(total / shard_pieces)
     run = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(math.ceil(total / shards / (2 * open_bins))))
     places = [StructField(name, LongType()) for name in ("sequence_id", "offset")]
+    placed = StructType([*stored.schema, *places])
     return (
         stored.repartition(shards, "doc_id", "piece")
         .sortWithinPartitions(run, F.desc("length"), "doc_id", "piece")
         .withColumn("sequence_id", F.shiftleft(F.spark_partition_id().cast("long"), _SHARD_SHIFT))
-        .mapInArrow(partial(_pack_shard, capacity, open_bins), StructType([*stored.schema, *places]))
+        .mapInArrow(partial(_pack_shard, capacity, open_bins), placed)
     )
 
 
@@ -102,7 +103,8 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     return (
         packed.groupBy("sequence_id")
         .agg(pieces.alias("pieces"))
-        .select("sequence_id", token_ids.alias("token_ids"), F.col("pieces.offset").alias("offsets"))
+        .withColumns({"token_ids": token_ids, "offsets": F.col("pieces.offset")})
+        .drop("pieces")
     )
 
 

@@ -69,5 +69,6 @@ class PatriciaTrie:
 
 def _common_length(label: bytes, string: bytes, start: int) -> int:
     length = min(len(label), len(string) - start)
-    differs = np.frombuffer(label, np.uint8, length) != np.frombuffer(string, np.uint8, length, start)
+    rest = np.frombuffer(string, np.uint8, length, start)
+    differs = np.frombuffer(label, np.uint8, length) != rest
     return int(differs.argmax()) if differs.any() else length

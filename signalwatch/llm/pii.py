@@ -27,7 +27,7 @@ _MIN_THRESHOLD = 0.5
 
 @dataclass(frozen=True)
 class PiiDetector:
-    """The trees, the line that calibrates their margins, and the probability that each kind needs."""
+    """The trees, the line that calibrates their margins, and the probability each kind needs."""
 
     trees: BoostedTrees
     slope: float

@@ -40,8 +40,8 @@ _EVIDENT = {
         "~ @ ~.fr", "~{at}~{dot}org", "~%40~.com",
     ),
     "ip": (
-        "1##.^#.#.1##", "^#.1##.^#[.]^#", "1##[.]#[.]^#[.]#", "2001:db8:****::***", "fe80::****:****",
-        "2a0*:****:****:***:****:****:**:****",
+        "1##.^#.#.1##", "^#.1##.^#[.]^#", "1##[.]#[.]^#[.]#",
+        "2001:db8:****::***", "fe80::****:****", "2a0*:****:****:***:****:****:**:****",
     ),
     "card": (
         "4###############", "5^## #### #### ####", "4###-####-####-####", "37## ###### #####",
@@ -49,7 +49,8 @@ _EVIDENT = {
     ),
     "phone": (
         "+1 (###) ###-####", "(^##) ###-####", "^##-###-####", "^##.###.####", "1-^##-###-####",
-        "+4# ## #### ####", "+33 # ## ## ## ##", "+^##########", "0^ ## ## ## ##", "(0^#) #### ####",
+        "+4# ## #### ####", "+33 # ## ## ## ##", "+^##########", "0^ ## ## ## ##",
+        "(0^#) #### ####",
     ),
     "ssn": ("^##-^#-^###",),
     "iban": (
@@ -69,7 +70,8 @@ _AMBIGUOUS = {
 
 # Patterns that only look like personal data.
 _HARMLESS = (
-    "20^#-0^-1#", "1#.0^.20^#", "20^#-0^-1# 1#:^#:0#", "19##-20##", "978-#-###-#####-#", "^.###.###",
+    "20^#-0^-1#", "1#.0^.20^#", "20^#-0^-1# 1#:^#:0#", "19##-20##",
+    "978-#-###-#####-#", "^.###.###",
     "^# ### ###", "^.#######", "^#.###### ^#.######", "1^########", "^###########", "#.#.####.###",
     "^###.#.##.#", "^# ## ### ## ####", "^### ^### ^###", "^## ^# # ^## ^# ^#", "(19##) ^##-^##",
     "^####-####", "~@#.#.#", "~ at ~.com", "~ at www.~.org", "~::~", "**:**:**:**:**:**",
@@ -112,7 +114,8 @@ def _value(draw: random.Random, kind: str | None, announced: bool) -> str:
     patterns = _EVIDENT[kind] if kind else _HARMLESS
     pattern = draw.choice([*patterns, *(_AMBIGUOUS.get(kind, ()) if announced else ())])
     value = "".join(
-        _word(draw) if sign == "~" else draw.choice(_PLACEHOLDERS.get(sign, sign)) for sign in pattern
+        _word(draw) if sign == "~" else draw.choice(_PLACEHOLDERS.get(sign, sign))
+        for sign in pattern
     )
     if kind == "card" and not (announced and draw.random() < 0.3):
         body = value.replace(" ", "").replace("-", "")[:-1]

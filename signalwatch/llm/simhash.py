@@ -45,7 +45,7 @@ def simhash(text: bytes, shingle_words: int) -> int:
 def find_near_copies(
     documents: DataFrame, shingle_words: int = 4, max_distance: int = 4
 ) -> DataFrame:
-    """One row per input row: ``doc_id``, ``fingerprint``, ``component_id``, ``kept``, ``text_hash``.
+    """For each input row: ``doc_id``, ``fingerprint``, ``component_id``, ``kept``, ``text_hash``.
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits.
     ``component_id`` is the smallest id that links reach, and that document is the one ``kept``.

@@ -6,7 +6,7 @@ import numpy as np
 def sort_suffixes(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The suffix array to the given depth, by prefix doubling, and the interval of each entry.
 
-    The suffixes of one interval are adjacent and share their first ``depth`` tokens. A longer repeat
+    The suffixes of an interval are adjacent and share their first ``depth`` tokens. A longer repeat
     is a chain of overlapping repeats of that length, so sorting deeper would find nothing more.
     """
     keys, covered = tokens, 1

@@ -25,7 +25,7 @@ _HALF = np.uint64(32)
 
 @dataclass(frozen=True)
 class Syncmers:
-    """The length of an anchor and of its inner substrings. Two in ``k - s + 1`` k-mers are chosen."""
+    """The lengths of an anchor and of its inner substrings. 2 in ``k - s + 1`` k-mers anchor."""
 
     k: int = 32
     s: int = 8

@@ -19,7 +19,7 @@ def documents(spark: SparkSession) -> Callable[..., DataFrame]:
     """Makes a table of (id, text, ...) rows, which always has extra columns with clashing names."""
 
     def make(rows: Iterable[tuple], columns: tuple[str, ...] = ("doc_id", "text")) -> DataFrame:
-        schema = pa.schema([(columns[0], pa.int64()), *((name, pa.string()) for name in columns[1:])])
+        schema = pa.schema({columns[0]: pa.int64()} | dict.fromkeys(columns[1:], pa.string()))
         table = pa.Table.from_pylist([dict(zip(columns, row, strict=True)) for row in rows], schema)
         extra = dict.fromkeys([*CLASHING_NAMES, "dotted.name"], F.lit("extra"))
         return spark.createDataFrame(table).withColumns(extra)

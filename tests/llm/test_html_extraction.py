@@ -27,7 +27,7 @@ def test_shared_stretches_are_counted_once_per_stream(streams, length):
             holders[tuple(stream[start : start + length])] |= {number} if fits else set()
     tokens = np.concatenate(streams)
     found = zip(*shared_stretches(tokens, np.array(stream_of), length), strict=True)
-    assert sorted((tuple(tokens[start : start + length]), count) for start, count in found) == sorted(
+    assert sorted((tuple(tokens[start : start + length]), n) for start, n in found) == sorted(
         (stretch, len(numbers)) for stretch, numbers in holders.items() if len(numbers) > 1
     )
 
@@ -77,7 +77,7 @@ def test_markup_and_odd_rows(documents):
         "<div>" * 20_000 + long: long,
     }
     rows = [(n, None, page) for n, page in enumerate(texts)]
-    copies = [(page_id, "http://copies.example.org/", "<p>Same page") for page_id in (None, 50, 50, 51)]
+    copies = [(n, "http://copies.example.org/", "<p>Same page") for n in (None, 50, 50, 51)]
     assert_same_rows(
         extract_main_text(documents([*rows, *copies], COLUMNS)).collect(),
         [(*row[:2], texts.get(row[2], "Same page")) for row in [*rows, *copies]],

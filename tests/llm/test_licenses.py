@@ -26,7 +26,7 @@ def plain_search(doc_id: int | None, text: str | None) -> tuple:
 
 def test_base_phrases_are_found_wherever_their_words_are_consecutive(spark, documents, tmp_path):
     chance = random.Random(0)
-    parts = ["cc by", "NC", "cc", "Under THE", "mit", "MİT", "license", "apache License", "version 2"]
+    parts = "cc by|NC|cc|Under THE|mit|MİT|license|apache License|version 2".split("|")
     gaps = [" ", " ", "-", "_", ",\n", " "]
     texts = [
         "".join(chance.choice(parts) + chance.choice(gaps) for _ in range(120)) for _ in range(60)

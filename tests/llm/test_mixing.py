@@ -13,7 +13,7 @@ COLUMNS = ("doc_id", "text", "source")
 
 def reshared(sizes: dict, weights: dict, budget: float) -> dict:
     share = budget / sum(weights.values())
-    full = {source: 2.0 * sizes[source] for source in weights if share * weights[source] > 2 * sizes[source]}
+    full = {s: 2.0 * sizes[s] for s in weights if share * weights[s] > 2 * sizes[s]}
     if not full:
         return {source: share * weight for source, weight in weights.items()}
     rest = {source: weight for source, weight in weights.items() if source not in full}
@@ -50,7 +50,7 @@ def test_the_mix_is_the_start_of_a_fair_queue_however_it_is_partitioned(document
 
 def test_odd_rows_and_a_source_without_a_weight(documents):
     long = "w " * 300_000
-    rows = [(None, "a b", None), (1, long, "x"), (1, long, "x"), (2, None, "x"), (3, "c", "unwanted")]
+    rows = [(None, "a b", None), (1, long, "x"), (1, long, "x"), (2, None, "x"), (3, "c", "other")]
     table = documents(rows, COLUMNS)
     taken = plan_mix(table, {None: 1, "x": 1}, budget_share=9).take(table)
     assert_same_rows(

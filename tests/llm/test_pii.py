@@ -1,4 +1,4 @@
-"""Personal data against plain patterns and on unseen examples. All of it is made up for the test."""
+"""Personal data against plain patterns and on unseen examples. All is made up for the test."""
 
 import re
 
