@@ -81,7 +81,9 @@ def _monitor_visits(args: argparse.Namespace) -> None:
 def _records(
     spark: SparkSession, args: argparse.Namespace, columns: tuple[CsvColumn, ...]
 ) -> DataFrame:
-    return scan_records(spark, args.input, allowing_fractions(columns) if args.fractions else columns)
+    if args.fractions:
+        columns = allowing_fractions(columns)
+    return scan_records(spark, args.input, columns)
 
 
 def _limit_defaults(settings: type) -> dict[str, float]:

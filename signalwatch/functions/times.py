@@ -58,13 +58,13 @@ def parse_time(
     if all(token in _FIXED_FIELDS for token in tokens if token in _SHAPES):
         standard = text if layout == STANDARD_LAYOUT else _standardised(text, tokens)
         return F.when(fits, standard.try_cast("timestamp_ntz"))
-    # Of Spark's parsers, only those of its readers give null for a wall-clock time that is not real.
+    # Of Spark's parsers of wall-clock times, only those of its readers give null for a bad one.
     options = {"timestampNTZFormat": layout, "sep": "\x1f", "quote": ""}
     return F.when(fits, F.from_csv(text, "time timestamp_ntz", options)["time"])
 
 
 def first_fitting_time(text: ColumnOrName, layouts: Sequence[str]) -> Column:
-    """A struct of the first ``layout`` that the text fits, in any case, and the ``time`` so read."""
+    """The first ``layout`` that the text fits, in any case, and the ``time`` so read."""
     if isinstance(layouts, str) or not layouts:
         raise LayoutError("give a list of one or more date layouts")
 

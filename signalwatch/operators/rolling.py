@@ -86,7 +86,8 @@ class RollingWindow:
         for square, squared_sum in reversed(list(zip(squares, squared_sums, strict=True))):
             scatter = scatter * float(2**bits) + (n * F.col(square) - squared_sum)
         helpers = {"_count": count, **sums, **squares}
-        rows = rows.withColumns(helpers).withColumn(name, F.sqrt(F.try_divide(scatter, n * (n - 1))))
+        spread = F.sqrt(F.try_divide(scatter, n * (n - 1)))
+        rows = rows.withColumns(helpers).withColumn(name, spread)
         return replace(series, arranged=rows.drop(*helpers))
 
     def _running_sum(self, series: Series, value: Column) -> Column:

@@ -73,7 +73,7 @@ def prepare_visits(
     policy: VisitPolicy = DEFAULT_POLICY,
     date_layouts: Sequence[str] = (STANDARD_LAYOUT,),
 ) -> DataFrame:
-    """Add ``visit_datetime``, by the first layout that fits, and flags for walk-out and high wait."""
+    """Add ``visit_datetime``, by the first fitting layout, and walk-out and high-wait flags."""
     times = (parse_time("visit_date", layout, ignore_case=True) for layout in date_layouts)
     return raw.withColumns(
         {

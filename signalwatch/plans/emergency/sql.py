@@ -396,3 +396,53 @@ INCREMENTAL_ROLLING_MONITORING = f"""
 SELECT visit_id, hospital_id, visit_datetime, {MEANS}, anomaly_count, system_state_row
 FROM {scored(ATTRIBUTED, BY_HOSPITAL)} WHERE anomaly_count IS NOT NULL
 """
+
+CURATED_HOSPITAL_RUN = f"""
+WITH merged AS (
+    SELECT *, hospital_id IS NULL OR visit_datetime IS NULL OR coalesce(
+        wait NOT BETWEEN 0 AND 1440 OR satisfaction NOT BETWEEN 1 AND 5 OR nurse_ratio < 1
+        OR patient_outcome NOT IN (
+            'Discharged', 'Admitted', 'Transferred', 'Left Without Being Seen'), false) AS faulty
+    FROM {prepared(f"({VISIT_CORRECTIONS_MERGE})")})
+SELECT hospital_id, clean_count, quarantined_count, corrected_count,
+    coalesce(monitored_rows, 0) AS monitored_rows, coalesce(episode_count, 0) AS episode_count,
+    avg_total_wait_time, avg_anomaly_count, system_state, as_of, current_state
+FROM (
+    SELECT hospital_id, count(*) FILTER (NOT faulty) AS clean_count,
+        count(*) FILTER (faulty) AS quarantined_count, count(correction_id) AS corrected_count
+    FROM merged GROUP BY 1)
+LEFT JOIN (
+    WITH ed_visits AS (SELECT {_VISIT_VALUES} FROM merged WHERE NOT faulty)
+    FROM ({HOSPITAL_ASSESSMENT})
+    LEFT JOIN (
+        SELECT hospital_id, count(*) AS monitored_rows
+        FROM ({HOSPITAL_ROLLING_MONITORING}) GROUP BY 1) USING (hospital_id)
+    LEFT JOIN (
+        SELECT hospital_id, count(*) AS episode_count
+        FROM ({HOSPITAL_ALERT_EPISODES}) GROUP BY 1) USING (hospital_id)
+    LEFT JOIN ({HOSPITAL_KPI_BOARD}) USING (hospital_id)
+) USING (hospital_id)
+"""
+
+WAITING_ROOM_CENSUS = f"""
+WITH stays AS (
+    SELECT hospital_id, hour_start, greatest(visit_datetime, hour_start) AS entered,
+        least(seen_at, hour_start + INTERVAL 1 HOUR) AS gone
+    FROM (
+        SELECT hospital_id, visit_datetime, visit_datetime + to_minutes(wait) AS seen_at,
+            unnest(range(date_trunc('hour', visit_datetime), seen_at, INTERVAL 1 HOUR))
+                AS hour_start
+        FROM {ATTRIBUTED} WHERE wait BETWEEN 1 AND 1440)),
+levels AS (
+    SELECT hospital_id, hour_start, moment, count(*) AS waiting
+    FROM (SELECT DISTINCT hospital_id, hour_start, entered AS moment FROM stays)
+    JOIN stays USING (hospital_id, hour_start)
+    WHERE entered <= moment AND moment < gone GROUP BY ALL)
+SELECT hospital_id, hour_start, max(if(moment = hour_start, waiting, 0)) AS waiting_at_start,
+    max(waiting) AS peak_waiting, first(moment ORDER BY waiting DESC, moment) AS peak_at,
+    avg_waiting
+FROM levels JOIN (
+    SELECT hospital_id, hour_start, sum(epoch(gone - entered)) / 3600 AS avg_waiting
+    FROM stays GROUP BY ALL) USING (hospital_id, hour_start)
+GROUP BY hospital_id, hour_start, avg_waiting
+"""

@@ -94,7 +94,8 @@ class RollingJob(VisitJob):
         )
         in_reach = F.expr("hospital_id = hospital AND reach_from <= last AND reach_until >= first")
         nearby = Stretches.covering(new, SECOND).touch("reach_from", "reach_until")
-        return self.windows.newest(self.windows.history().where(nearby).join(spans, in_reach, "semi"))
+        versions = self.windows.history().where(nearby).join(spans, in_reach, "left_semi")
+        return self.windows.newest(versions)
 
     def score(self, series: Series) -> Series:
         """Score the visits whose window gains a new one; the others keep what is ``stored``.

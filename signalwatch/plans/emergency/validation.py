@@ -1,12 +1,15 @@
 """Setting implausible visits aside before they reach any signal."""
 
+import logging
 import math
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalwatch.functions.rules import reasons
+from signalwatch.functions.times import STANDARD_LAYOUT, first_fitting_time
 from signalwatch.plans.emergency.scoring import (
     LWBS_OUTCOME,
     NURSE_RATIO,
@@ -16,25 +19,33 @@ from signalwatch.plans.emergency.scoring import (
 )
 from signalwatch.sources.reports import write_parquet
 from signalwatch.sources.tables import read_table, require_schema
-from signalwatch.tuning import concurrently
-from signalwatch.workspace import output_folder
+from signalwatch.tuning import computed_once, concurrently
+from signalwatch.workspace import checkpoint, output_folder
+
+logger = logging.getLogger(__name__)
 
 PLAUSIBLE_RANGES = {WAIT: (0, 1440), SATISFACTION: (1, 5), NURSE_RATIO: (1, math.inf)}
 KNOWN_OUTCOMES = ("Discharged", "Admitted", "Transferred", LWBS_OUTCOME)
 
+# The layouts in which hospital systems and spreadsheets write their dates.
+USUAL_DATE_LAYOUTS = (
+    STANDARD_LAYOUT,
+    "yyyy-MM-dd HH:mm:ss.SSS",
+    "yyyy-MM-dd'T'HH:mm:ss",
+    "M/d/yyyy H:mm",
+    "M/d/yyyy h:mm a",
+    "yyyy-MM-dd",
+)
+
 
 def in_range(measure: str) -> Column:
     """Whether a measure is plausible, the ends of its range included; null for a null value."""
     return F.col(measure).between(*PLAUSIBLE_RANGES[measure])
 
 
-def validate_visits(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split delivered visits, each once, into clean ones and faulty ones with their ``reasons``.
-
-    A missing measure or outcome is no fault. Raises ``SchemaError`` if a column is missing or has
-    the wrong type.
-    """
-    checks = {
+def visit_checks() -> dict[str, Column]:
+    """The faults that a prepared visit can have, by name."""
+    return {
         "missing_hospital": F.isnull("hospital_id"),
         "bad_date": F.isnull("visit_datetime"),
         "future_date": F.col("visit_datetime") > F.col("recorded_at"),
@@ -43,6 +54,15 @@ def validate_visits(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         "nurse_ratio_range": ~in_range(NURSE_RATIO),
         "unknown_outcome": ~F.col("patient_outcome").isin(*KNOWN_OUTCOMES),
     }
+
+
+def validate_visits(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split delivered visits, each once, into clean ones and faulty ones with their ``reasons``.
+
+    A missing measure or outcome is no fault. Raises ``SchemaError`` if a column is missing or has
+    the wrong type.
+    """
+    checks = visit_checks()
     visits = prepare_visits(require_schema(raw, "ed_visits"))
     faulty = F.greatest(*checks.values())
     return (
@@ -51,6 +71,26 @@ def validate_visits(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
+def interpret_dates(raw: DataFrame, layouts: Sequence[str]) -> DataFrame:
+    """Each visit's date, read by the first layout that fits. Logs how many dates fit none."""
+    reading = first_fitting_time("visit_date", layouts)
+    dates = checkpoint(
+        computed_once(raw.select("visit_id", "visit_date").distinct(), "reading", reading)
+        .select("visit_id", "visit_date", "reading.*")
+        .withColumnsRenamed({"layout": "date_layout", "time": "visit_datetime"})
+    )
+    unread = dates.where(F.isnotnull("visit_date") & F.isnull("date_layout"))
+    logger.info("unread_dates=%d", unread.count())
+    return dates
+
+
+def declared_date_layouts(
+    spark: SparkSession, data_dir: str, layouts: Sequence[str] = USUAL_DATE_LAYOUTS
+) -> DataFrame:
+    """Read every visit's date in whichever of the given layouts it has."""
+    return interpret_dates(read_table(spark, data_dir, "ed_visits"), layouts)
+
+
 def visit_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write a clean table and a quarantine of visits, and return what is wrong with the latter."""
     folder = output_folder(spark, output)

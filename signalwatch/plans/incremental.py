@@ -123,7 +123,7 @@ class IncrementalJob(ABC):
 class TotalsJob(IncrementalJob):
     """A job whose rows are made of totals, to which a load adds without reading earlier input.
 
-    Only the rows that a load touches are written. If the totals have a ``SECOND``, which must follow
+    Only the rows that a load touches are written. If the totals have a ``SECOND``, which follows
     from their key, only the stored rows of those times are read.
     """
 
@@ -146,5 +146,6 @@ class TotalsJob(IncrementalJob):
         if self.table.load_count():
             nearby = Stretches.covering(totals, SECOND).touch(SECOND) if timed else None
             rows = rows.union(self.table.read(nearby).select(*totals.columns, F.lit(False)))
-        merged = rows.groupBy(*self.key, *timed).agg(*self.merged(), F.max("is_new").alias("touched"))
+        touched = F.max("is_new").alias("touched")
+        merged = rows.groupBy(*self.key, *timed).agg(*self.merged(), touched)
         self.table.commit(self.finish(merged.where("touched")))

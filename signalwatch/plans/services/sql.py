@@ -21,8 +21,8 @@ ANOMALOUS = "coalesce(error_rate > 0.05 OR latency > 40, false)"
 REASONS = """list_concat(
     if(error_rate > 0.05, ['error_rate'], []), if(latency > 40, ['latency'], [])) AS reasons"""
 HEALTH_MEANS = "avg(error_rate) AS avg_error_rate, avg(latency) AS avg_latency_ms"
-STATE = """if(avg(error_rate) > 0.05 * (1 + 1e-14) OR avg(latency) > 40 * (1 + 1e-14),
-    'DEGRADED', 'STABLE')"""
+STATE = """if(avg(error_rate) > 0.05 * if(count(error_rate) > 1, 1 + 1e-14, 1)
+    OR avg(latency) > 40 * if(count(latency) > 1, 1 + 1e-14, 1), 'DEGRADED', 'STABLE')"""
 HEALTH = f"{HEALTH_MEANS}, {STATE} AS system_state"
 MEANS = f"avg(requests) AS avg_requests, avg(errors) AS avg_errors, {HEALTH_MEANS}"
 EXTENDED_MEANS = f"{MEANS}, avg(requests_per_error) AS avg_requests_per_error"
@@ -220,3 +220,27 @@ INCREMENTAL_DAILY_ASSESSMENT = f"""
 SELECT service_id, observed_at::DATE AS observed_on, count(*) AS observation_count, {HEALTH}
 FROM {BUSY} GROUP BY 1, 2
 """
+
+_SOUND = """coalesce(service_id IS NOT NULL AND observed_at IS NOT NULL AND requests > 0, false)
+    AND NOT coalesce(errors < 0 OR errors > requests OR total_latency_ms < 0, false)"""
+
+SERVICE_MONITORING_RUN = f"""
+SELECT service_id, observation_count, excluded_count, anomalous_rows, as_of, rolling_avg_error_rate,
+    rolling_avg_latency_ms, coalesce(drifted_metrics, []) AS drifted_metrics,
+    avg_error_rate, avg_latency_ms, system_state
+FROM (
+    SELECT service_id, count(*) FILTER ({_SOUND}) AS observation_count,
+        count(*) - observation_count AS excluded_count,
+        count(*) FILTER ({_SOUND} AND {ANOMALOUS}) AS anomalous_rows
+    FROM {OBSERVED} GROUP BY 1)
+LEFT JOIN (
+    WITH system_metrics AS (SELECT DISTINCT * FROM main.system_metrics WHERE {_SOUND})
+    SELECT * EXCLUDE (observation_count), observed_at AS as_of
+    FROM ({SERVICE_ROLLING_SIGNALS}) JOIN ({SERVICE_ASSESSMENT}) USING (service_id)
+    LEFT JOIN (
+        SELECT service_id, list(metric ORDER BY metric) AS drifted_metrics
+        FROM ({SERVICE_DRIFT}) WHERE drifted GROUP BY 1) USING (service_id)
+    QUALIFY row_number() OVER (
+        PARTITION BY service_id ORDER BY observed_at DESC, observation_id DESC) = 1
+) USING (service_id)
+"""

@@ -159,7 +159,8 @@ def scan_records(spark: SparkSession, path: str, columns: tuple[CsvColumn, ...])
 
     Files are grouped by their header, and Spark's own reader streams each group. It shares a file
     among tasks unless quoted fields hold line breaks. A file's path serves as its ``file_id``, and
-    ``record_no`` keeps the order within a file but has gaps. Raises ``SchemaError`` if no header fits.
+    ``record_no`` keeps the order within a file but has gaps. Raises ``SchemaError`` if no header
+    fits.
     """
     groups: dict[tuple, list[str]] = defaultdict(list)
     for file, header, multi_line in _file_layouts(spark, path, columns).toLocalIterator():
@@ -209,7 +210,8 @@ def _scan_group(
         }
     )
     absent = F.lit(None).cast("string")
-    texts = {c: F.col(fields[titles.index(c.title)]) if c.title in titles else absent for c in columns}
+    by_title = dict(zip(titles, map(F.col, fields)))
+    texts = {column: by_title.get(column.title, absent) for column in columns}
     fault = F.when(F.isnotnull("_corrupt_record"), "field_count") if titles else F.lit("bad_header")
     return _typed(records, texts, fault, ["file_id", "record_no"])
 

@@ -5,12 +5,15 @@ writers return the report as read back from storage.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from signalwatch.tuning import concurrently
+
 logger = logging.getLogger(__name__)
 
 # Quotes are doubled, white space is kept and times keep their microseconds.
@@ -72,3 +75,14 @@ def write_parquet(
     writer = rows.write.option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite", partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def write_parquet_reports(
+    folder: str, partition_by: Mapping[str, str] | None = None, **reports: DataFrame
+) -> list[DataFrame]:
+    """Write several reports side by side. ``partition_by`` gives a column for some of the names."""
+    writes = [
+        partial(write_parquet, rows, folder, name, (partition_by or {}).get(name))
+        for name, rows in reports.items()
+    ]
+    return concurrently(next(iter(reports.values())).sparkSession, writes)

@@ -34,7 +34,7 @@ class StoredTable:
     an upsert writes only what changed. A table has one writer at a time.
 
     The table compacts itself, so that the folders to read, and how often a row is rewritten, grow
-    only with the logarithm of the loads. Merged folders are sorted by ``order``, which lets a filter
+    only with the logarithm of the loads. Merged folders are sorted by ``order``, to let a filter
     on that column skip most of them. Nothing is ever listed, and nothing is deleted: whatever is
     not among ``folders`` can be removed once running readers are done.
     """

@@ -138,11 +138,12 @@ class OrderedScoring(TimelyVisitStream, RollingJob):
     def _publish(self, rescored: DataFrame, until: int) -> None:
         since = self._settled_before()
         until, second = max(since, until), F.col(SECOND)
-        settling = self.windows.history().union(rescored).where((second >= since) & (second < until))
+        versions = self.windows.history().union(rescored)
+        settling = versions.where((second >= since) & (second < until))
         firsts = self.published(self.windows.newest(settling)).where("NOT withdrawn")
         revisions = self.published(rescored.where(F.col("revised") & (second < since)))
         self.table.commit(firsts.union(revisions.drop("load")))
-        self.clock.commit(self.spark.range(until, until + 1, numPartitions=1).toDF("settled_before"))
+        self.clock.commit(self.spark.sql(f"SELECT {until}L AS settled_before"))
 
     def _settled_before(self) -> int:
         if not self.clock.load_count():
@@ -198,7 +199,8 @@ class StateChanges(OrderedScoring):
             .score(series)
             .transform(lambda rows: rows.withColumn("known", F.coalesce(_own_state(), standing)))
             .with_functions(last_known=LastKnownValue("known"))
-            .transform(lambda rows: rows.withColumns({"previous_state": previous, "revised": revised}))
+            .transform(lambda rows: rows.withColumn("previous_state", previous))
+            .transform(lambda rows: rows.withColumn("revised", revised))
         )
 
 

@@ -105,7 +105,9 @@ class HourlyHealth(ObservationStream, PeriodAssessments):
     """
 
     name = "hourly_health"
-    schema = f"service_id bigint, hour_start timestamp_ntz, observation_count bigint, {HEALTH_SCHEMA}"
+    schema = f"""
+        service_id bigint, hour_start timestamp_ntz, observation_count bigint, {HEALTH_SCHEMA}
+    """
     key = (*SERVICE, "hour_start")
 
     max_delay: timedelta = MAX_DELIVERY_DELAY

@@ -235,7 +235,8 @@ class TestCommandLine:
         source.write_text("\n".join([header, *(f"{date},Admitted,1,3,3" for date in dates)]))
         command = ["monitor-visits", str(source), output, "--min-values=1"]
         main([*command, "--date-layout=M/d/yyyy h:mm a", "--date-layout=yyyy-MM-dd HH:mm:ss.SSS"])
-        assert [row["visit_datetime"] for row in read_report(Path(output, "rolling_monitoring"))] == [
+        monitored = read_report(Path(output, "rolling_monitoring"))
+        assert [row["visit_datetime"] for row in monitored] == [
             "2024-01-02T03:04:05.250000",
             "2024-01-02T15:04:00.000000",
         ]

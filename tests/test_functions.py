@@ -177,7 +177,7 @@ def test_other_layouts(apply):
 
 @pytest.mark.parametrize(
     "layout",
-    ["yyyy-MM-dd z", "yyyy-MM", "yyyy-MM-dd h:mm", "yyyy-MM-dd[ HH]", "yyyy-MM-dd'T", "yyyy-MM-dd ss"],
+    ["yyyy-MM", *(f"yyyy-MM-dd{rest}" for rest in (" z", " h:mm", "[ HH]", "'T", " ss"))],
 )
 def test_unsupported_layouts_are_refused(spark, layout):
     with pytest.raises(times.LayoutError, match="date layout"):
@@ -193,7 +193,8 @@ def test_the_first_layout_that_fits_is_used(apply):
         "2024-03-09t01:02:03.5": (layouts[2], datetime(2024, 3, 9, 1, 2, 3, 500_000)),
         "Oct 10, 1582": (layouts[3], datetime(1582, 10, 10)),
         **dict.fromkeys(["2/29/1500 1:00", "2/30/2024 1:00", "3/9/2024 24:00", "3/9/2024 0:05 AM"]),
-        **dict.fromkeys(["3/9/2024 1:00 ", "003/9/2024 1:00", "2024-03-09T01:02:03.1234", "", None]),
+        **dict.fromkeys(["3/9/2024 1:00 ", "003/9/2024 1:00", "2024-03-09T01:02:03.1234"]),
+        **dict.fromkeys(["", None]),
     }
     got = apply(times.first_fitting_time("a", layouts), "string", list(readings))
     assert got == list(readings.values())
