@@ -28,8 +28,10 @@ _PADDING = " \t\x0b\x0c\r"
 _PLACE = ("doc_id", "line_no", "text_hash")
 _RESULT_COLUMNS = ("doc_id", "text", "n_lines", "n_removed")
 
-# A line that has to be compared with others is as much work as so many narrow rows.
+# For sizing tasks: a line that is compared with others, and a document, in narrow rows.
 _CANDIDATE_WEIGHT = 4
+_USUAL_LINES = 20
+_MIN_TEXT_BYTES_PER_TASK = 2 * 2**20
 
 
 def deduplicate_lines(
@@ -52,17 +54,24 @@ def deduplicate_lines(
     apart, and ordered, by their hash.
     """
     occurrences = _occurrences(documents)
+    places = staged(
+        occurrences.groupBy("node")
+        .agg(
+            F.min(F.struct(*_PLACE)).alias("place"), F.first(F.octet_length("line")).alias("bytes")
+        )
+        .coalesce(tasks_for(documents.count() * _USUAL_LINES))
+    )
+    text_tasks = (places.agg(F.sum("bytes")).first()[0] or 0) // _MIN_TEXT_BYTES_PER_TASK + 1
     # The texts stay partitioned by node, so the signatures need no further shuffle.
     buckets = similarity.buckets(_texts(occurrences), "node", "line")
-    places = occurrences.groupBy("node").agg(F.min(F.struct(*_PLACE)).alias("place"))
-    lines = staged(buckets.join(places.hint("shuffle_hash"), "node"), AGGREGATION_SETTINGS)
+    buckets = staged(buckets.coalesce(text_tasks), AGGREGATION_SETTINGS)
 
-    members = staged(_shared_buckets(lines, tasks_for(lines.count() * similarity.bands)))
+    members = staged(_shared_buckets(buckets, text_tasks))
     tasks = tasks_for(members.count() * _CANDIDATE_WEIGHT)
     candidates = staged_lookup(members.select("node").distinct().coalesce(tasks))
     texts = staged(_texts(occurrences.join(candidates, "node", "left_semi")).coalesce(tasks))
     roots = _Linker(texts, similarity, tile_lines, tasks).components(members)
-    return _rebuild(documents, _first_places(lines, staged(roots.coalesce(tasks))))
+    return _rebuild(documents, _first_places(places, staged(roots.coalesce(tasks))))
 
 
 def _lines() -> Column:
@@ -121,8 +130,9 @@ class _Linker:
 
     def components(self, members: DataFrame) -> DataFrame:
         """The ``root`` of every ``node``, over all links between two lines of a bucket."""
-        first_roots = find_roots(self._verified(self._leader_pairs(members)))
-        rooted = self._staged(with_roots(members.drop("leader"), first_roots))
+        followers = members.where(F.col("node") != F.col("leader"))
+        first_roots = find_roots(self._verified(self._leader_pairs(followers)))
+        rooted = self._staged(with_roots(followers.drop("leader"), first_roots))
         merged = find_roots(self._verified(self._stray_pairs(self._open_buckets(rooted))))
         nodes = with_roots(self._texts.select("node"), first_roots).toDF("node", "first_root")
         return with_roots(nodes.coalesce(self._tasks), merged, "first_root").select("node", "root")
@@ -135,11 +145,11 @@ class _Linker:
 
         The likeliest is tried first, and no others once one is found.
         """
-        other_texts = self._texts.toDF("other", "text")
+        other_texts = self._texts.toDF("other_node", "text")
         partner = F.struct("distance", F.col("other_root").alias("id"), "text")
         attempts = (
             pairs.coalesce(self._tasks)
-            .join(other_texts, "other")
+            .join(other_texts, "other_node")
             .coalesce(self._tasks)
             .groupBy("node", "root", "attempt")
             .agg(F.sort_array(F.collect_list(partner)).alias("partners"))
@@ -149,20 +159,19 @@ class _Linker:
         found = self._similarity.first_alike(attempts, "line", "partners")
         return found.select("root", "partner").dropna().coalesce(self._tasks)
 
-    def _leader_pairs(self, members: DataFrame) -> DataFrame:
-        """One attempt per line, at the leaders of its buckets."""
-        followers = (
-            members.select("node", F.col("leader").alias("other"))
-            .where(F.col("node") != F.col("other"))
+    def _leader_pairs(self, followers: DataFrame) -> DataFrame:
+        """An attempt of each line at every leader of its buckets."""
+        leader = F.col("other_node")
+        pairs = (
+            followers.select("node", F.col("leader").alias("other_node"))
             .distinct()
             .coalesce(self._tasks)
             .join(self._bitmaps, "node")
             .coalesce(self._tasks)
+            .join(_as_other(self._bitmaps), "other_node")
         )
-        leaders = self._bitmaps.withColumnRenamed("node", "other")
-        pairs = self._similarity.possible_pairs(followers, leaders, ["other"], F.lit(True))
-        return pairs.withColumns(
-            {"root": F.col("node"), "other_root": F.col("other"), "attempt": F.lit(0)}
+        return self._similarity.unless_unlike(pairs).withColumns(
+            {"root": F.col("node"), "other_root": leader, "attempt": leader}
         )
 
     def _open_buckets(self, rooted: DataFrame) -> DataFrame:
@@ -186,7 +195,7 @@ class _Linker:
         return self._staged(lines.coalesce(self._tasks).join(self._bitmaps, "node"))
 
     def _stray_pairs(self, lines: DataFrame) -> DataFrame:
-        """Attempts of each stray at the other components of its buckets, in tiles of bounded size."""
+        """Attempts of each stray at the other components of its buckets, in bounded tiles."""
         tile = ["bucket", "strays_part", "size_part"]
 
         def parts(count: str) -> Column:
@@ -196,22 +205,27 @@ class _Linker:
             return (
                 rows.withColumn(f"{own}_part", F.pmod("node", parts(own)) + 1)
                 .withColumn(f"{across}_part", F.explode(F.sequence(F.lit(1), parts(across))))
-                .select(*tile, "bitmap", "node", "root", "stray")
+                .select(*tile, "node", "root", "stray", "length", "bits")
             )
 
         strays = tiled(lines.where("stray"), "strays", "size")
-        others = tiled(lines, "size", "strays")
-        others = others.toDF(*tile, "bitmap", "other", "other_root", "other_stray")
+        others = _as_other(tiled(lines, "size", "strays"), *tile)
         attempt = F.struct("other_root", "size_part").alias("attempt")
         apart = ~F.col("other_stray") | (F.col("root") < F.col("other_root"))
         return (
-            self._similarity.possible_pairs(strays, others, tile, apart)
-            .select("node", "root", "other", "other_root", "distance", attempt)
+            self._similarity.unless_unlike(strays.join(others, tile).where(apart))
+            .select("node", "root", "other_node", "other_root", "distance", attempt)
             .coalesce(self._tasks)
             .distinct()
         )
 
 
+def _as_other(lines: DataFrame, *keys: str) -> DataFrame:
+    """The second side of a join of lines, which each task holds in memory."""
+    names = (name if name in keys else f"other_{name}" for name in lines.columns)
+    return lines.toDF(*names).hint("shuffle_hash")
+
+
 def _first_places(lines: DataFrame, roots: DataFrame) -> DataFrame:
     """The earliest ``place`` of each component; a line without a root is one by itself."""
     placed = lines.select("node", "place").join(roots.hint("shuffle_hash"), "node", "left")

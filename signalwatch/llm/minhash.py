@@ -15,7 +15,8 @@ _BYTES_PER_CHAR = 4
 _MINIMA_PER_BAND = 4
 _CLASS_BITS = 3
 _MASK_SEED = 23
-_BITMAP_WORDS = 64
+_BITMAP_SIDE = 8
+_WORDS_PER_STEP = 16
 
 
 @dataclass(frozen=True)
@@ -36,7 +37,7 @@ class ShingleSimilarity:
             raise ValueError(f"needs a threshold in (0, 1] and positive sizes: {self}")
 
     def first_alike(self, rows: DataFrame, text: str, partners: str) -> DataFrame:
-        """Add ``partner``: the ``id`` of the first of the partners whose ``text`` is alike, or null.
+        """Add ``partner``: the ``id`` of the first partner whose ``text`` is alike, or null.
 
         The similarity is that of the whole sets of shingles.
         """
@@ -55,39 +56,34 @@ class ShingleSimilarity:
         return computed_once(with_shingles, "partner", partner).drop("shingles")
 
     def bitmaps(self, rows: DataFrame, key: str, text: str) -> DataFrame:
-        """For each key, a ``bitmap``: its text's length and the bits that its shingles hash to."""
-        hashed, length = F.col("shingle_hash"), F.col("length")
-        place = F.shiftright(hashed, 58).cast("int")
-        words = (F.zeroifnull(F.col(str(n))).alias(f"bits_{n}") for n in range(_BITMAP_WORDS))
+        """For each key, its text's ``length`` and the 4,096 ``bits`` that its shingles hash to."""
+        hashed, side = F.col("shingle_hash"), range(_BITMAP_SIDE)
+        column = F.shiftright(hashed, 8).bitwiseAND(_BITMAP_SIDE - 1)
+        bit = F.expr("shiftleft(1L, int(shingle_hash >>> 58))")
+        row_words = [F.bit_or(F.when(column == n, bit).otherwise(0)).alias(f"w{n}") for n in side]
+        words = [F.expr(f"bit_or(if(row = {row}, w{n}, 0))") for row in side for n in side]
         return (
             self._shingle_hashes(rows, key, text)
-            .withColumn("word", hashed.bitwiseAND(_BITMAP_WORDS - 1))
-            .groupBy(key, length)
-            .pivot("word", list(range(_BITMAP_WORDS)))
-            .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place)))
-            .select(key, F.struct(length, *words).alias("bitmap"))
+            .groupBy(key, "length", hashed.bitwiseAND(_BITMAP_SIDE - 1).alias("row"))
+            .agg(*row_words)
+            .groupBy(key, "length")
+            .agg(F.array(*words).alias("bits"))
         )
 
-    def possible_pairs(
-        self, rows: DataFrame, others: DataFrame, on: list[str], wanted: Column
-    ) -> DataFrame:
-        """The wanted pairs of two tables with a ``bitmap``, unless those prove the texts unlike.
+    def unless_unlike(self, pairs: DataFrame) -> DataFrame:
+        """Drop the pairs whose bitmap and ``other_`` bitmap prove their texts unlike.
 
         Each bit that differs takes a shingle that does, so no pair of alike texts is lost. The
-        bitmaps give way to their ``distance``, the number of such bits.
+        bitmaps give way to their ``distance``, the number of such bits. It is added up in steps,
+        since the code of a single one would be too long for the JVM to compile.
         """
-        fields = rows.schema["bitmap"].dataType.names
-        theirs = (f"bitmap.{name} AS other_{name}" for name in fields)
-        words = (f"bit_count(bits_{n} ^ other_bits_{n})" for n in range(_BITMAP_WORDS))
-        shingles = F.col("length").cast("long") + F.col("other_length")
-        return (
-            rows.select("*", "bitmap.*")
-            .join(others.selectExpr("*", *theirs).hint("shuffle_hash"), on)
-            .where(wanted)
-            .withColumn("distance", F.expr(" + ".join(words)))
-            .where(F.col("distance") <= self._max_difference(shingles))
-            .drop("bitmap", *fields, *(f"other_{name}" for name in fields))
-        )
+        most = self._max_difference(F.col("length").cast("long") + F.col("other_length"))
+        words = [f"bit_count(bits[{n}] ^ other_bits[{n}])" for n in range(_BITMAP_SIDE**2)]
+        pairs = pairs.withColumn("distance", F.lit(0))
+        for start in range(0, len(words), _WORDS_PER_STEP):
+            so_far = F.expr(" + ".join(["distance", *words[start : start + _WORDS_PER_STEP]]))
+            pairs = computed_once(pairs, "distance", so_far).where(F.col("distance") <= most)
+        return pairs.drop("length", "bits", "other_length", "other_bits")
 
     def buckets(self, rows: DataFrame, key: str, text: str) -> DataFrame:
         """For each key, the ``buckets`` of its text, one per band.
@@ -140,7 +136,7 @@ class ShingleSimilarity:
         )
 
     def _shingles(self, text: Column) -> Column:
-        """The set of hashes. As the variable of an outer function, the text is not copied for each."""
+        """The set of hashes. Bound by an outer function, the text is not copied for each one."""
 
         def hashes(chars: Column) -> Column:
             return F.transform(self._starts(chars), lambda start: self._hash(chars, start))

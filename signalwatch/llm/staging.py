@@ -22,7 +22,7 @@ def staged(rows: DataFrame, settings: Mapping[str, str] | None = None) -> DataFr
     spark = rows.sparkSession
     folder = output_folder(spark)
     with briefly_set(spark, {**_RELEASE_SHUFFLES, **(settings or {})}):
-        rows.write.parquet(folder)
+        rows.write.option("parquet.enable.dictionary", "false").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
