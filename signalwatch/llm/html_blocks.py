@@ -2,12 +2,11 @@
 
 import html
 import re
+import string
 import zlib
 from collections import Counter
 from dataclasses import dataclass
 
-UNMARKED, MAIN, ARTICLE = range(3)
-
 _MARKUP = re.compile(
     r"""<(?: !--(?:-?>|.*?(?:--!?>|\Z))
            | (?P<raw>script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)
@@ -16,8 +15,8 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_TELLING_ATTRIBUTE = re.compile(r"class|id|role|itemprop|style", re.IGNORECASE)
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_TELLING_ATTRIBUTE = re.compile(r"class|id|role|itemprop|style|hidden", re.IGNORECASE)
+_NAME_PART = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z][A-Z0-9]*")
 _OVERLONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 # Elements without content, elements that stand within a line, and elements that end by themselves.
@@ -43,7 +42,11 @@ _FURNITURE_HINTS = frozenset(
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """An element. Its descendants are those numbered after it, up to ``last``."""
+    """An element. Its descendants are those numbered after it, up to ``last``.
+
+    ``path`` hashes the names of the elements that lead to it, and ``look`` their classes as well.
+    ``scope`` is the nearest element around it that is marked as an article or as the main content.
+    """
 
     name: str
     number: int
@@ -51,7 +54,8 @@ class Element:
     block: "Element | None" = None
     last: float = float("inf")
     path: int = 0
-    marked: int = UNMARKED
+    look: int = 0
+    scope: "Element | None" = None
     furniture: bool = False
     wraps_content: bool = False
     link: bool = False
@@ -106,9 +110,10 @@ class _Tree:
         if name not in _INLINE and (around == "p" or {name, around} <= _ENDED_BY_NEXT):
             self.close(around)
         parent = self.current
-        element = Element(name, len(self._elements), parent, marked=parent.marked)
+        element = Element(name, len(self._elements), parent, scope=parent.scope)
         element.block = parent.block if name in _INLINE else element
         element.path = zlib.crc32(name.encode(), parent.path)
+        element.look = zlib.crc32(name.encode(), parent.look)
         element.link = parent.link or name == "a"
         _read_role(element, attributes)
         self._elements.append(element)
@@ -135,13 +140,16 @@ def _read_role(element: Element, attributes: str) -> None:
     element.furniture = name in _FURNITURE
     if attributes and name not in ("html", "body") and _TELLING_ATTRIBUTE.search(attributes):
         values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
-        hints = _NAME_PART.findall(" ".join(values.get(key, "") for key in ("class", "id", "role")))
+        names = " ".join(values.get(key, "") for key in ("class", "id", "role"))
+        hints = (part.lower().rstrip(string.digits) for part in _NAME_PART.findall(names))
         hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-        element.furniture |= hidden or not _FURNITURE_HINTS.isdisjoint(map(str.lower, hints))
-    if name == "article" or values.get("itemprop") == "articleBody":
-        element.marked = ARTICLE
+        element.furniture |= hidden or not _FURNITURE_HINTS.isdisjoint(hints)
+        element.look = zlib.crc32(values.get("class", "").encode(), element.look)
+    in_article = element.scope and element.scope.name == "article"
+    if name == "article" or values.get("itemprop") == "articleBody" and not in_article:
+        element.scope = element
     elif "main" in (name, values.get("role")):
-        element.marked = max(element.marked, MAIN)
+        element.scope = element.scope or element
         _mark_wrappers(element)
     elif name == "h1" and element.parent.name == "article":
         _mark_wrappers(element.parent)

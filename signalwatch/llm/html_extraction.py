@@ -13,7 +13,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import dropwhile, groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +22,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalwatch.llm.corpus import per_row, values_of, whole_text
-from signalwatch.llm.html_blocks import UNMARKED, Block, split_blocks
+from signalwatch.llm.html_blocks import Block, Element, split_blocks
 from signalwatch.llm.staging import staged, staged_lookup
 from signalwatch.llm.suffix_array import shared_stretches
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]+)"
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _MOST_OF_A_BLOCK = 0.8
+_TITLE_WORDS = 15
+_LEAD_WEIGHT = 4
+
+# The elements that running text consists of.
+_HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
+_TEXT = _HEADINGS | {"p", "pre"}
+_TEXT_GROUPS = frozenset(["blockquote", "dd", "dl", "dt", "li", "ol", "ul"])
 
 
 @dataclass(frozen=True)
@@ -195,35 +202,68 @@ def _covering_counts(
     ]
 
 
-def _article(blocks: list[Block], covers: list[np.ndarray], pages: int) -> Iterable[int]:
-    """The blocks that the page marks as its content, or else the unique run that holds most text."""
-    marks = [block.element.marked for block in blocks if not block.mostly_links]
-    if (mark := max(marks, default=UNMARKED)) != UNMARKED:
-        return [n for n, block in enumerate(blocks) if block.element.marked == mark]
-
-    unique_words = Counter()
-    for block, cover in zip(blocks, covers, strict=True):
-        if not block.mostly_links:
-            holder = block.element.parent if block.element.name == "p" else block.element
-            unique_words[holder] += (1 - cover / (pages + 0.01)).sum()
-    if not unique_words:
+def _article(blocks: list[Block], covers: list[np.ndarray], pages: int) -> list[int]:
+    """The blocks of the best element that is marked as content, or else of the best unique run."""
+    prose = [n for n, block in enumerate(blocks) if not block.mostly_links]
+    scopes = {blocks[n].element.scope for n in prose} - {None}
+    scopes = {scope for scope in scopes if scope.name == "article"} or scopes
+    if len(scopes) > 1:
+        marked = {n: blocks[n].element.scope for n in prose if blocks[n].element.scope in scopes}
+        scopes = {_weightiest(marked, blocks, covers, pages)}
+    if scopes:
+        inside = (n for n, block in enumerate(blocks) if block.element.scope in scopes)
+    elif prose:
+        holders = {n: _holder(blocks[n].element) for n in prose}
+        inside = _unique_run(_weightiest(holders, blocks, covers, pages), blocks, covers)
+    else:
         return []
-    core = max(unique_words, key=unique_words.get)
-    inside = [n for n, block in enumerate(blocks) if core.holds(block.element)]
-    first, last = inside[0], inside[-1]
+    return [n for n in inside if not blocks[n].mostly_links or blocks[n].element.name in _TEXT]
+
+
+def _holder(element: Element) -> Element:
+    """The container that a block belongs to."""
+    while element.name in _TEXT or element.name in _TEXT_GROUPS:
+        element = element.parent
+    return element
+
+
+def _is_repeated(cover: np.ndarray) -> bool:
+    return np.count_nonzero(cover) >= _MOST_OF_A_BLOCK * len(cover)
 
-    def is_unique(n: int) -> bool:
-        return not blocks[n].mostly_links and (covers[n] > 0).mean() < _MOST_OF_A_BLOCK
 
-    def run(numbers: Iterable[int]) -> Iterator[int]:
-        """Boilerplate ends the run, except for blocks that stand where the article's own do."""
-        paths, unbroken = {blocks[n].element.path for n in inside}, True
+def _weightiest(
+    holders: dict[int, Element], blocks: list[Block], covers: list[np.ndarray], pages: int
+) -> Element:
+    """The holder of the most unique words. The text after the page's own title counts for more."""
+    weights = Counter()
+    for n, holder in holders.items():
+        weights[holder] += (1 - covers[n] / (pages + 0.01)).sum()
+    unique = (n for n in holders if not _is_repeated(covers[n]))
+    from_title = dropwhile(lambda n: blocks[n].element.name != "h1", unique)
+    for lead in islice((n for n in from_title if len(blocks[n].words) > _TITLE_WORDS), 1):
+        weights[holders[lead]] *= _LEAD_WEIGHT
+    return max(weights, key=weights.get)
+
+
+def _unique_run(core: Element, blocks: list[Block], covers: list[np.ndarray]) -> list[int]:
+    """The core's blocks, and the unique ones around it that look like them or are text beside it.
+
+    A repeated heading, such as "Readers say", opens another part of the page and ends the run.
+    """
+    inside = [n for n, block in enumerate(blocks) if core.holds(block.element)]
+    looks = {blocks[n].element.look for n in inside}
+
+    def continuing(numbers: Iterable[int]) -> Iterator[int]:
         for n in numbers:
-            unbroken &= is_unique(n)
-            if unbroken or is_unique(n) and blocks[n].element.path in paths:
+            element = blocks[n].element
+            if _is_repeated(covers[n]):
+                if element.name in _HEADINGS:
+                    return
+            elif element.look in looks or _holder(element) is core.parent or element.name == "h1":
                 yield n
 
-    return sorted([*run(range(first - 1, -1, -1)), *inside, *run(range(last + 1, len(blocks)))])
+    before, after = reversed(range(inside[0])), range(inside[-1] + 1, len(blocks))
+    return sorted([*continuing(before), *inside, *continuing(after)])
 
 
 def _uncovered(words: list[str], covered: np.ndarray, length: int) -> list[str]:

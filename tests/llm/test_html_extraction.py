@@ -59,7 +59,7 @@ def test_a_template_is_found_without_any_help_from_the_markup(documents, shard_p
 
 
 def test_markup_and_odd_rows(documents):
-    long = prose(random.Random(1), 100_000)
+    lead, long = (prose(random.Random(1), count) for count in (20, 100_000))
     # Deliberately broken markup, made up for the test.
     texts = {
         None: "",
@@ -73,6 +73,9 @@ def test_markup_and_odd_rows(documents):
         "class='ad'>Buy</span>goes on<form>Mail</form><div id=comments><article>Nice</article>"
         "</div></article><footer>(c)": "Title Text goes on",
         "<form class=has-sidebar><main><p>Kept</main><aside>More</aside></form>": "Kept",
+        f"<main><article><h1>T</h1>{lead}<article>{lead} {lead}</article></article>": f"T {lead}",
+        f"<h1>T</h1><div class=x3ad9><p>{lead}</div><div class=y>Buy</div><div class=x3ad9><p>On"
+        f"</div><div class=z><p>{lead}<p>{lead}</div><ul><li><a>Link</a>": f"T {lead} On",
         f"<p>&#{'9' * 5000};": "�",
         "<div>" * 20_000 + long: long,
     }
