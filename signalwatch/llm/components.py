@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from signalwatch.llm.staging import staged, tasks_for
 
 
-def find_roots(links: DataFrame) -> DataFrame:
+def find_roots(links: DataFrame, tasks: int) -> DataFrame:
     """The ``root`` of every ``node`` that is not the smallest of its connected component.
 
-    ``links`` has two columns of 64-bit nodes. Direction, repeats and loops do not matter.
+    ``links`` has two columns of 64-bit nodes. Direction, repeats and loops do not matter. At most
+    ``tasks`` write them out; the later passes are sized by a count.
 
     Every node points at its smaller neighbours. Each pass shortens the paths and then unites the
     parents of each node, until all point straight at their root. These are the large-star and
@@ -21,6 +22,7 @@ def find_roots(links: DataFrame) -> DataFrame:
         links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
         .where(F.col("node") > F.col("parent"))
         .distinct()
+        .coalesce(tasks)
     )
     while True:
         count, unsettled = _progress(pointers)

@@ -1,4 +1,4 @@
-"""Removing lines that the corpus already holds, exactly or nearly. DataFrame operations only.
+"""Removing lines that the corpus already holds, exactly or nearly.
 
 Equal lines are reduced to their first occurrence. MinHash bands put similar lines into common
 buckets, the exact Jaccard similarity decides which of them are linked, and union-find leaves one
@@ -8,6 +8,9 @@ Buckets are not expanded into all of their pairs. Each line is compared with its
 which unites most of a group of near copies. What the leaders leave open is then settled exactly,
 by comparing only those lines of a bucket that are still in different components.
 
+By default all of this is DataFrame operations. With an ``ArrowShingleSimilarity`` the shingles are
+hashed by numpy instead, which saves about a third of the processor time.
+
 Lines and shingles are identified by 64-bit hashes. Among 10**11 different lines, one in 10**8 is
 mistaken for another.
 """
@@ -62,14 +65,14 @@ def deduplicate_lines(
         .coalesce(tasks_for(documents.count() * _USUAL_LINES))
     )
     text_tasks = (places.agg(F.sum("bytes")).first()[0] or 0) // _MIN_TEXT_BYTES_PER_TASK + 1
-    # The texts stay partitioned by node, so the signatures need no further shuffle.
-    buckets = similarity.buckets(_texts(occurrences), "node", "line")
+    buckets = similarity.buckets(occurrences, "node", "line")
     buckets = staged(buckets.coalesce(text_tasks), AGGREGATION_SETTINGS)
 
     members = staged(_shared_buckets(buckets, text_tasks))
     tasks = tasks_for(members.count() * _CANDIDATE_WEIGHT)
     candidates = staged_lookup(members.select("node").distinct().coalesce(tasks))
-    texts = staged(_texts(occurrences.join(candidates, "node", "left_semi")).coalesce(tasks))
+    texts = occurrences.join(candidates, "node", "left_semi").select("node", "line").distinct()
+    texts = staged(texts.coalesce(tasks))
     roots = _Linker(texts, similarity, tile_lines, tasks).components(members)
     return _rebuild(documents, _first_places(places, staged(roots.coalesce(tasks))))
 
@@ -100,10 +103,6 @@ def _occurrences(documents: DataFrame) -> DataFrame:
     )
 
 
-def _texts(occurrences: DataFrame) -> DataFrame:
-    return occurrences.groupBy("node").agg(F.first("line").alias("line"))
-
-
 def _shared_buckets(lines: DataFrame, tasks: int) -> DataFrame:
     """Each ``node`` of every ``bucket`` that holds several, with the bucket's ``leader``."""
     entries = lines.select("node", F.explode("buckets").alias("bucket"))
@@ -125,23 +124,23 @@ class _Linker:
     ) -> None:
         self._texts, self._similarity = texts, similarity
         self._tile_lines, self._tasks = tile_lines, tasks
-        bitmaps = similarity.bitmaps(texts.repartition("node"), "node", "line")
+        bitmaps = similarity.bitmaps(texts, "node", "line")
         self._bitmaps = staged(bitmaps.coalesce(tasks), AGGREGATION_SETTINGS)
 
     def components(self, members: DataFrame) -> DataFrame:
         """The ``root`` of every ``node``, over all links between two lines of a bucket."""
         followers = members.where(F.col("node") != F.col("leader"))
-        first_roots = find_roots(self._verified(self._leader_pairs(followers)))
+        first_roots = self._united(self._leader_pairs(followers))
         rooted = self._staged(with_roots(followers.drop("leader"), first_roots))
-        merged = find_roots(self._verified(self._stray_pairs(self._open_buckets(rooted))))
+        merged = self._united(self._stray_pairs(self._open_buckets(rooted)))
         nodes = with_roots(self._texts.select("node"), first_roots).toDF("node", "first_root")
         return with_roots(nodes.coalesce(self._tasks), merged, "first_root").select("node", "root")
 
     def _staged(self, rows: DataFrame) -> DataFrame:
         return staged(rows.coalesce(self._tasks))
 
-    def _verified(self, pairs: DataFrame) -> DataFrame:
-        """Link each line's ``root`` to the ``other_root`` of one alike line per ``attempt``.
+    def _united(self, pairs: DataFrame) -> DataFrame:
+        """Unite each line's ``root`` with the ``other_root`` of one alike line per ``attempt``.
 
         The likeliest is tried first, and no others once one is found.
         """
@@ -155,9 +154,10 @@ class _Linker:
             .agg(F.sort_array(F.collect_list(partner)).alias("partners"))
             .coalesce(self._tasks)
             .join(self._texts, "node")
+            .coalesce(self._tasks)
         )
         found = self._similarity.first_alike(attempts, "line", "partners")
-        return found.select("root", "partner").dropna().coalesce(self._tasks)
+        return find_roots(found.select("root", "partner").dropna(), self._tasks)
 
     def _leader_pairs(self, followers: DataFrame) -> DataFrame:
         """An attempt of each line at every leader of its buckets."""

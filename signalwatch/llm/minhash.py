@@ -1,5 +1,6 @@
 """MinHash bands and exact Jaccard similarity of character shingles, as Spark expressions."""
 
+import math
 import random
 from dataclasses import dataclass
 
@@ -8,14 +9,16 @@ from pyspark.sql import functions as F
 
 from signalwatch.tuning import computed_once
 
+MINIMA_PER_BAND = 4
+BITMAP_BITS = 4096
+
 # Shingles are aggregated a third faster if all of a task's groups fit Spark's quick hash table.
 AGGREGATION_SETTINGS = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20"}
 
 _BYTES_PER_CHAR = 4
-_MINIMA_PER_BAND = 4
 _CLASS_BITS = 3
 _MASK_SEED = 23
-_BITMAP_SIDE = 8
+_BITMAP_SIDE = math.isqrt(BITMAP_BITS // 64)
 _WORDS_PER_STEP = 16
 
 
@@ -56,14 +59,14 @@ class ShingleSimilarity:
         return computed_once(with_shingles, "partner", partner).drop("shingles")
 
     def bitmaps(self, rows: DataFrame, key: str, text: str) -> DataFrame:
-        """For each key, its text's ``length`` and the 4,096 ``bits`` that its shingles hash to."""
+        """For each key, its text's ``length`` and the ``bits`` that its shingles hash to."""
         hashed, side = F.col("shingle_hash"), range(_BITMAP_SIDE)
         column = F.shiftright(hashed, 8).bitwiseAND(_BITMAP_SIDE - 1)
         bit = F.expr("shiftleft(1L, int(shingle_hash >>> 58))")
         row_words = [F.bit_or(F.when(column == n, bit).otherwise(0)).alias(f"w{n}") for n in side]
         words = [F.expr(f"bit_or(if(row = {row}, w{n}, 0))") for row in side for n in side]
         return (
-            self._shingle_hashes(rows, key, text)
+            self._shingle_hashes(rows.repartition(key), key, text)
             .groupBy(key, "length", hashed.bitwiseAND(_BITMAP_SIDE - 1).alias("row"))
             .agg(*row_words)
             .groupBy(key, "length")
@@ -86,7 +89,7 @@ class ShingleSimilarity:
         return pairs.drop("length", "bits", "other_length", "other_bits")
 
     def buckets(self, rows: DataFrame, key: str, text: str) -> DataFrame:
-        """For each key, the ``buckets`` of its text, one per band.
+        """For each key, the ``buckets`` of its text, one per band. Rows of a key have one text.
 
         Each hash function is the shingle's hash XOR a mask. Its minimum is taken first within each
         class of hashes with equal top bits and then across the classes, so that masks which differ
@@ -103,11 +106,13 @@ class ShingleSimilarity:
             for mask in top_masks
         ]
         bands = [
-            F.xxhash64(*signature[band * _MINIMA_PER_BAND : (band + 1) * _MINIMA_PER_BAND])
+            F.xxhash64(*signature[band * MINIMA_PER_BAND : (band + 1) * MINIMA_PER_BAND])
             for band in range(self.bands)
         ]
+        # The texts stay partitioned by key, so the signatures need no further shuffle.
+        texts = rows.groupBy(key).agg(F.first(text).alias(text))
         return (
-            self._shingle_hashes(rows, key, text)
+            self._shingle_hashes(texts, key, text)
             .groupBy(key, F.shiftright(hashed, 64 - _CLASS_BITS))
             .agg(*within_classes)
             .groupBy(key)
@@ -146,7 +151,7 @@ class ShingleSimilarity:
     def _masks(self) -> tuple[list[int], list[int]]:
         """Masks for the low bits and for the top bits; every pair makes one hash function."""
         classes, low_bits = 2**_CLASS_BITS, 64 - _CLASS_BITS
-        count = -(-self.bands * _MINIMA_PER_BAND // classes)
+        count = -(-self.bands * MINIMA_PER_BAND // classes)
         spacing, draw = 2**low_bits // count, random.Random(_MASK_SEED)
         # Masks that are far apart pick different shingles, which makes the bands independent.
         low_masks = [n * spacing + draw.randrange(spacing // 4) for n in range(count)]

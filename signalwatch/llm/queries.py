@@ -8,6 +8,7 @@ from signalwatch.llm.exact_dedup import find_exact_copies
 from signalwatch.llm.html_extraction import extract_main_text
 from signalwatch.llm.licenses import BASE_PHRASES, NOTICES, scan_licenses
 from signalwatch.llm.line_dedup import deduplicate_lines
+from signalwatch.llm.minhash_arrow import ArrowShingleSimilarity
 from signalwatch.llm.mixing import plan_mix
 from signalwatch.llm.packing import plan_packing
 from signalwatch.llm.pii import fit_pii_detector, redact_pii
@@ -94,4 +95,5 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the lines that came before, exactly or nearly."""
-    return deduplicate_lines(read_documents(spark, data_dir).select("doc_id", "text"))
+    documents = read_documents(spark, data_dir).select("doc_id", "text")
+    return deduplicate_lines(documents, ArrowShingleSimilarity())

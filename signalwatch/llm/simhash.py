@@ -17,13 +17,16 @@ from pyspark.sql import functions as F
 
 from signalwatch.llm.components import find_roots, with_roots
 from signalwatch.llm.corpus import document_key, per_row, whole_text
-from signalwatch.llm.staging import staged, staged_lookup
+from signalwatch.llm.staging import staged, staged_lookup, tasks_for
 
 _BITS = 64
 _HASH_SEED = 42
 _SHINGLES_AT_ONCE = 2**15
 _VARIANT = ["wildcard", "segment"]
 
+# The variants of one task's fingerprints are counted by so many tasks.
+_VARIANT_TASKS = 16
+
 
 def simhash(text: bytes, shingle_words: int) -> int:
     """The signed 64-bit fingerprint: the bits that are set in over half of the shingles' hashes.
@@ -62,9 +65,11 @@ def find_near_copies(
     )
     signed = staged(documents.select(document_key().alias("key"), fingerprint.alias("fingerprint")))
     roots = link_fingerprints(signed.select("fingerprint"), max_distance)
-    rooted = staged(with_roots(signed, roots, "fingerprint"))
+    tasks = tasks_for(signed.count())
+    rooted = staged(with_roots(signed, roots, "fingerprint").coalesce(tasks))
     first = F.min_by("key", F.struct(F.col("key.doc_id").isNull(), "key"))
-    return rooted.join(staged(rooted.groupBy("root").agg(first.alias("first"))), "root").select(
+    firsts = rooted.groupBy("root").agg(first.alias("first"))
+    return rooted.join(staged(firsts.coalesce(tasks)), "root").select(
         "key.doc_id",
         "fingerprint",
         F.col("first.doc_id").alias("component_id"),
@@ -96,11 +101,13 @@ def link_fingerprints(
     if not 0 <= max_distance < _BITS:
         raise ValueError(f"the distance must be from 0 to {_BITS - 1}, not {max_distance}")
     segments = _segment_masks(max_distance)
-    variants = _variants(staged(fingerprints.distinct()), segments)
-    crowded = staged_lookup(variants.groupBy(*_VARIANT).count().where(F.col("count") > join_rows))
+    tasks = tasks_for(fingerprints.count())
+    variants = _variants(fingerprints, segments)
+    crowded = variants.groupBy(*_VARIANT).count().where(F.col("count") > join_rows)
+    crowded = staged_lookup(crowded.coalesce(tasks * _VARIANT_TASKS))
     joined = _joined_links(variants.join(crowded, _VARIANT, "left_anti"), segments, max_distance)
     tiled = _tiled_links(variants.join(crowded, _VARIANT), max_distance, tile_rows)
-    return find_roots(joined.union(tiled))
+    return find_roots(joined.union(tiled), tasks)
 
 
 def _segment_masks(max_distance: int) -> list[int]:
@@ -119,7 +126,7 @@ def _variants(fingerprints: DataFrame, segments: list[int]) -> DataFrame:
     wildcards = F.posexplode(F.array(*map(_signed, masks))).alias("wildcard", "mask")
     segment = F.col("fingerprint").bitwiseAND(F.col("mask")).alias("segment")
     partitions = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = fingerprints.repartition(partitions, "fingerprint")
+    spread = fingerprints.distinct().repartition(partitions, "fingerprint")
     return spread.select("*", wildcards).select("fingerprint", "wildcard", segment)
 
 

@@ -6,7 +6,7 @@ anchors in every document and at every position, and consecutive anchors always
 """
 
 import base64
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,12 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalwatch.llm.corpus import per_row, whole_text
+from signalwatch.llm.substrings import combine, sliding, substring_hashes
 
 # One anchor of a fingerprint: the characters since the previous anchor, and the hash of its k-mer.
 _ANCHOR = np.dtype([("step", "u1"), ("hash", "<u4")])
 _MAX_STEP = 255
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_HALF = np.uint64(32)
 
 
 @dataclass(frozen=True)
@@ -39,12 +38,12 @@ class Syncmers:
         if len(text) < self.k:
             return np.empty(0, np.int64), np.empty(0, np.uint32)
         inner, reach = substring_hashes(text, self.s), self.k - self.s
-        smallest = _sliding(inner, reach + 1, np.minimum)
+        smallest = sliding(inner, reach + 1, np.minimum)
         positions = np.flatnonzero(smallest == np.minimum(inner[:-reach], inner[reach:]))
         hashes = inner[positions + reach]
         for offset in range(0, reach, self.s):
-            hashes = _combine(hashes, inner[positions + offset])
-        return positions, (hashes >> _HALF).astype(np.uint32)
+            hashes = combine(hashes, inner[positions + offset])
+        return positions, (hashes >> np.uint64(32)).astype(np.uint32)
 
     def fingerprint(self, text: str) -> str:
         """The anchors in base64. A text too short to have any is anchored as a whole."""
@@ -57,12 +56,6 @@ class Syncmers:
         return base64.b64encode(anchors.tobytes()).decode()
 
 
-def substring_hashes(text: str, length: int) -> np.ndarray:
-    """A 64-bit hash of every substring of the given length."""
-    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-    return _sliding((codes + np.uint64(1)) * _MULTIPLIER, length, _combine)
-
-
 def read_anchors(fingerprint: str) -> tuple[np.ndarray, np.ndarray]:
     """The positions and hashes that a fingerprint holds."""
     anchors = np.frombuffer(base64.b64decode(fingerprint), _ANCHOR)
@@ -124,22 +117,6 @@ def fingerprint_likeness(fingerprint: Column | str, other: Column | str) -> Colu
     return per_row(lambda a, b: likeness(a, b) if a and b else None, "double", fingerprint, other)
 
 
-def _combine(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    mixed = left ^ (left >> _HALF)
-    mixed *= _MULTIPLIER
-    mixed += right
-    return mixed
-
-
-def _sliding(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
-    """Combine every ``width`` consecutive values, doubling the covered stretch with each step."""
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values, covered = combine(values[:-step], values[step:]), covered + step
-    return values
-
-
 def _numbered(fingerprint: str) -> tuple[np.ndarray, np.ndarray]:
     """Positions and ascending keys, each a hash and the number of its earlier occurrences."""
     positions, hashes = read_anchors(fingerprint)

@@ -19,9 +19,9 @@ def test_chains_stars_loops_and_extreme_nodes_find_their_smallest_node(spark):
         *[(5000, 5000), (7, 8), (8, 7), (7, 8)],
     ]
     roots = smallest_reachable({node for link in links for node in link}, links)
-    found = find_roots(spark.createDataFrame(links, LINKS)).collect()
+    found = find_roots(spark.createDataFrame(links, LINKS), tasks=3).collect()
     assert sorted(found) == sorted((node, root) for node, root in roots.items() if node != root)
 
 
 def test_no_links_give_no_roots(spark):
-    assert find_roots(spark.createDataFrame([], LINKS)).isEmpty()
+    assert find_roots(spark.createDataFrame([], LINKS), tasks=1).isEmpty()

@@ -6,12 +6,18 @@ import pytest
 
 from signalwatch.llm.line_dedup import deduplicate_lines
 from signalwatch.llm.minhash import ShingleSimilarity
+from signalwatch.llm.minhash_arrow import ArrowShingleSimilarity
 from tests.comparison import assert_same_rows
 from tests.llm.texts import edited, first_linked, prose
 
 RESULT = ("doc_id", "text", "n_lines", "n_removed")
 
 
+@pytest.fixture(params=[ShingleSimilarity, ArrowShingleSimilarity])
+def similarity(request) -> ShingleSimilarity:
+    return request.param()
+
+
 def shingles(line: str) -> set[str]:
     return {line[start : start + 8] for start in range(max(len(line) - 7, 1))}
 
@@ -20,7 +26,7 @@ def jaccard(one: set, other: set) -> float:
     return len(one & other) / len(one | other)
 
 
-def test_one_line_of_each_component_stays(documents):
+def test_one_line_of_each_component_stays(documents, similarity):
     chance = random.Random(0)
     lines = [prose(chance, chance.randint(1, 60)) for _ in range(150)]
     for original in (prose(chance, 60) for _ in range(4)):
@@ -36,11 +42,11 @@ def test_one_line_of_each_component_stays(documents):
         kept = [lines[place] for place in range(start, start + 5) if first[place] == place]
         rows.append((start, "\n".join(lines[start : start + 5])))
         expected.append((start, "\n".join(kept), 5, 5 - len(kept)))
-    result = deduplicate_lines(documents(rows), tile_lines=4)
+    result = deduplicate_lines(documents(rows), similarity, tile_lines=4)
     assert_same_rows(result.select(*RESULT).collect(), expected)
 
 
-def test_odd_rows_and_a_similarity_exactly_at_the_threshold(documents):
+def test_odd_rows_and_a_similarity_exactly_at_the_threshold(documents, similarity):
     long = prose(random.Random(1), 20_000)
     letters = "".join(map(chr, range(0x1F600, 0x1F600 + 57)))
     rows = {
@@ -55,24 +61,24 @@ def test_odd_rows_and_a_similarity_exactly_at_the_threshold(documents):
         (7, "other text\na"): ("other text", 2, 1),
     }
     repeated = [*rows, (7, "other text\na")]
-    result = deduplicate_lines(documents(repeated))
+    result = deduplicate_lines(documents(repeated), similarity)
     assert_same_rows(
         result.select(*RESULT, "node", "`dotted.name`").collect(),
         [(row[0], *rows[row], "extra", "extra") for row in repeated],
     )
 
 
-def test_an_empty_table_has_no_lines(documents):
-    assert deduplicate_lines(documents([])).isEmpty()
+def test_an_empty_table_has_no_lines(documents, similarity):
+    assert deduplicate_lines(documents([]), similarity).isEmpty()
 
 
 @pytest.mark.parametrize("length", [32, 107, 1007])
-def test_nearly_all_pairs_at_the_threshold_share_a_bucket(documents, length):
+def test_nearly_all_pairs_at_the_threshold_share_a_bucket(documents, similarity, length):
     chance, rows = random.Random(2), []
     for pair in range(1000):
         line = prose(chance, length)[:length]
         rows += [(2 * pair, line), (2 * pair + 1, line[(length - 7) // 5 :])]
-    buckets = dict(ShingleSimilarity().buckets(documents(rows), "doc_id", "text").collect())
+    buckets = dict(similarity.buckets(documents(rows), "doc_id", "text").collect())
     met = [bool({*buckets[n]} & {*buckets[n + 1]}) for n in range(len(rows) - 1)]
     assert sum(met[::2]) >= 980
     assert not any(met[1::2])

@@ -4,12 +4,12 @@ import random
 
 import pytest
 
+from signalwatch.llm.substrings import substring_hashes
 from signalwatch.llm.syncmers import (
     Syncmers,
     fingerprint_likeness,
     likeness,
     read_anchors,
-    substring_hashes,
     with_fingerprints,
 )
 from tests.llm.texts import prose
