@@ -31,10 +31,9 @@ _PADDING = " \t\x0b\x0c\r"
 _PLACE = ("doc_id", "line_no", "text_hash")
 _RESULT_COLUMNS = ("doc_id", "text", "n_lines", "n_removed")
 
-# For sizing tasks: a line that is compared with others, and a document, in narrow rows.
-_CANDIDATE_WEIGHT = 4
+# For sizing tasks: the work on a line's text, and a document's lines, in narrow rows.
+_LINE_WEIGHT = 4
 _USUAL_LINES = 20
-_MIN_TEXT_BYTES_PER_TASK = 2 * 2**20
 
 
 def deduplicate_lines(
@@ -57,23 +56,20 @@ def deduplicate_lines(
     apart, and ordered, by their hash.
     """
     occurrences = _occurrences(documents)
-    places = staged(
-        occurrences.groupBy("node")
-        .agg(
-            F.min(F.struct(*_PLACE)).alias("place"), F.first(F.octet_length("line")).alias("bytes")
-        )
-        .coalesce(tasks_for(documents.count() * _USUAL_LINES))
-    )
-    text_tasks = (places.agg(F.sum("bytes")).first()[0] or 0) // _MIN_TEXT_BYTES_PER_TASK + 1
+    places = occurrences.groupBy("node").agg(F.min(F.struct(*_PLACE)).alias("place"))
+    places = staged(places.coalesce(tasks_for(documents.count() * _USUAL_LINES)))
+    lines = places.count()
     buckets = similarity.buckets(occurrences, "node", "line")
-    buckets = staged(buckets.coalesce(text_tasks), AGGREGATION_SETTINGS)
+    buckets = staged(buckets.coalesce(tasks_for(lines * _LINE_WEIGHT)), AGGREGATION_SETTINGS)
 
-    members = staged(_shared_buckets(buckets, text_tasks))
-    tasks = tasks_for(members.count() * _CANDIDATE_WEIGHT)
-    candidates = staged_lookup(members.select("node").distinct().coalesce(tasks))
+    members = staged(_shared_buckets(buckets, tasks_for(lines)))
+    tasks = tasks_for(members.count() * _LINE_WEIGHT)
+    candidates = members.groupBy("node").agg(F.sum("size").alias("company"))
+    candidates = staged_lookup(candidates.coalesce(tasks))
     texts = occurrences.join(candidates, "node", "left_semi").select("node", "line").distinct()
     texts = staged(texts.coalesce(tasks))
-    roots = _Linker(texts, similarity, tile_lines, tasks).components(members)
+    followers = staged(_followers(members, candidates, tasks))
+    roots = _Linker(texts, similarity, tile_lines, tasks).components(followers)
     return _rebuild(documents, _first_places(places, staged(roots.coalesce(tasks))))
 
 
@@ -104,16 +100,23 @@ def _occurrences(documents: DataFrame) -> DataFrame:
 
 
 def _shared_buckets(lines: DataFrame, tasks: int) -> DataFrame:
-    """Each ``node`` of every ``bucket`` that holds several, with the bucket's ``leader``."""
+    """Each ``node`` of every ``bucket`` whose ``size`` is over 1."""
     entries = lines.select("node", F.explode("buckets").alias("bucket"))
-    shared = (
-        entries.groupBy("bucket")
-        .agg(F.min("node").alias("leader"), F.count("*").alias("size"))
-        .where(F.col("size") > 1)
-        .drop("size")
-        .coalesce(tasks)
-    )
-    return entries.join(shared.hint("shuffle_hash"), "bucket").coalesce(tasks)
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"))
+    shared = sizes.where(F.col("size") > 1).coalesce(tasks)
+    # A task keeps the table of a hash join until it ends, so such joins must not be coalesced.
+    return entries.join(shared.hint("shuffle_hash"), "bucket").repartition(tasks)
+
+
+def _followers(members: DataFrame, candidates: DataFrame, tasks: int) -> DataFrame:
+    """Each other ``node`` of a ``bucket`` with its ``leader``, the line with the most ``company``.
+
+    Of a group of near copies that is the original, or what comes closest to it.
+    """
+    leader = F.max_by("node", F.struct("company", "node")).alias("leader")
+    leaders = members.join(candidates, "node").groupBy("bucket").agg(leader).coalesce(tasks)
+    led = members.drop("size").join(leaders, "bucket")
+    return led.where(F.col("node") != F.col("leader")).coalesce(tasks)
 
 
 class _Linker:
@@ -127,9 +130,8 @@ class _Linker:
         bitmaps = similarity.bitmaps(texts, "node", "line")
         self._bitmaps = staged(bitmaps.coalesce(tasks), AGGREGATION_SETTINGS)
 
-    def components(self, members: DataFrame) -> DataFrame:
+    def components(self, followers: DataFrame) -> DataFrame:
         """The ``root`` of every ``node``, over all links between two lines of a bucket."""
-        followers = members.where(F.col("node") != F.col("leader"))
         first_roots = self._united(self._leader_pairs(followers))
         rooted = self._staged(with_roots(followers.drop("leader"), first_roots))
         merged = self._united(self._stray_pairs(self._open_buckets(rooted)))
@@ -147,8 +149,7 @@ class _Linker:
         other_texts = self._texts.toDF("other_node", "text")
         partner = F.struct("distance", F.col("other_root").alias("id"), "text")
         attempts = (
-            pairs.coalesce(self._tasks)
-            .join(other_texts, "other_node")
+            pairs.join(other_texts, "other_node")
             .coalesce(self._tasks)
             .groupBy("node", "root", "attempt")
             .agg(F.sort_array(F.collect_list(partner)).alias("partners"))
@@ -215,8 +216,8 @@ class _Linker:
         return (
             self._similarity.unless_unlike(strays.join(others, tile).where(apart))
             .select("node", "root", "other_node", "other_root", "distance", attempt)
-            .coalesce(self._tasks)
             .distinct()
+            .coalesce(self._tasks)
         )
 
 

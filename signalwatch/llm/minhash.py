@@ -19,7 +19,6 @@ _BYTES_PER_CHAR = 4
 _CLASS_BITS = 3
 _MASK_SEED = 23
 _BITMAP_SIDE = math.isqrt(BITMAP_BITS // 64)
-_WORDS_PER_STEP = 16
 
 
 @dataclass(frozen=True)
@@ -77,16 +76,15 @@ class ShingleSimilarity:
         """Drop the pairs whose bitmap and ``other_`` bitmap prove their texts unlike.
 
         Each bit that differs takes a shingle that does, so no pair of alike texts is lost. The
-        bitmaps give way to their ``distance``, the number of such bits. It is added up in steps,
-        since the code of a single one would be too long for the JVM to compile.
+        bitmaps give way to their ``distance``, the number of such bits.
         """
+        counts = F.zip_with("bits", "other_bits", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
         most = self._max_difference(F.col("length").cast("long") + F.col("other_length"))
-        words = [f"bit_count(bits[{n}] ^ other_bits[{n}])" for n in range(_BITMAP_SIDE**2)]
-        pairs = pairs.withColumn("distance", F.lit(0))
-        for start in range(0, len(words), _WORDS_PER_STEP):
-            so_far = F.expr(" + ".join(["distance", *words[start : start + _WORDS_PER_STEP]]))
-            pairs = computed_once(pairs, "distance", so_far).where(F.col("distance") <= most)
-        return pairs.drop("length", "bits", "other_length", "other_bits")
+        return (
+            pairs.withColumn("distance", F.aggregate(counts, F.lit(0), lambda total, n: total + n))
+            .where(F.col("distance") <= most)
+            .drop("length", "bits", "other_length", "other_bits")
+        )
 
     def buckets(self, rows: DataFrame, key: str, text: str) -> DataFrame:
         """For each key, the ``buckets`` of its text, one per band. Rows of a key have one text.
