@@ -23,11 +23,13 @@ from pyspark.sql import functions as F
 
 from signalwatch.llm.corpus import per_row, values_of, whole_text
 from signalwatch.llm.html_blocks import Block, Element, split_blocks
-from signalwatch.llm.staging import staged, staged_lookup
+from signalwatch.llm.staging import staged, staged_lookup, tasks_for
+from signalwatch.llm.substrings import MULTIPLIER
 from signalwatch.llm.suffix_array import shared_stretches
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]+)"
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_SHARD_SPREAD = 4
+_USUAL_REPEATS = 5
 _MOST_OF_A_BLOCK = 0.8
 _TITLE_WORDS = 15
 _LEAD_WEIGHT = 4
@@ -69,8 +71,9 @@ def extract_main_text(
     and an empty table gives an empty result.
     """
     hosted = pages.select("page_id", "url", _host().alias("host"), whole_text("html").alias("html"))
-    shards = _sharded(hosted.where(F.col("host").isNotNull()), shard_pages, shard_bytes)
-    repeats = staged(_host_repeats(shards, boilerplate))
+    tasks = tasks_for(pages.count() * _USUAL_REPEATS)
+    shards = _sharded(hosted.where(F.col("host").isNotNull()), shard_pages, shard_bytes, tasks)
+    repeats = staged(_host_repeats(shards, boilerplate, tasks).coalesce(tasks))
     main_text = partial(_main_text, boilerplate)
     text = per_row(main_text, "string", "html", "stretches", "counts", "pages")
     return hosted.join(repeats, "host", "left").select("page_id", "url", text.alias("text"))
@@ -80,15 +83,18 @@ def _host() -> Column:
     return F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit(""))
 
 
-def _sharded(pages: DataFrame, shard_pages: int, shard_bytes: int) -> DataFrame:
+def _sharded(pages: DataFrame, shard_pages: int, shard_bytes: int, tasks: int) -> DataFrame:
+    """Shards are few and large, so they are dealt to more partitions than usual to even out."""
     needed = F.greatest(F.count("*") / shard_pages, F.sum(F.octet_length("html")) / shard_bytes)
     large = pages.groupBy("host").agg(F.ceil(needed).alias("shards")).where(F.col("shards") > 1)
     shard = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("shards", F.lit(1)))
-    sized = pages.join(staged_lookup(large), "host", "left")
-    return sized.select("host", shard.alias("shard"), "html")
+    sized = pages.join(staged_lookup(large.coalesce(tasks)), "host", "left")
+    partitions = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sharded = sized.select("host", shard.alias("shard"), "html")
+    return sharded.repartition(_SHARD_SPREAD * partitions, "host", "shard")
 
 
-def _host_repeats(shards: DataFrame, boilerplate: Boilerplate) -> DataFrame:
+def _host_repeats(shards: DataFrame, boilerplate: Boilerplate, tasks: int) -> DataFrame:
     """Per host, its different ``pages`` and the ``counts`` of those with each of the ``stretches``.
 
     A row holds at most ``1 / repeated`` times as many stretches as the host's average page.
@@ -109,6 +115,7 @@ def _host_repeats(shards: DataFrame, boilerplate: Boilerplate) -> DataFrame:
         .applyInArrow(count_shard, "host string, stretch bigint, count bigint")
         .groupBy("host", "stretch")
         .agg(F.sum("count").alias("count"))
+        .coalesce(tasks)
     )
     sizes = counted.where("stretch IS NULL").select("host", F.col("count").alias("pages"))
     repeats = F.sort_array(F.collect_list(F.struct("stretch", "count")))
@@ -141,7 +148,7 @@ class _Stream:
 
 
 def _stretch_hashes(tokens: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    weights = np.full(length, _MULTIPLIER).cumprod()
+    weights = np.full(length, MULTIPLIER).cumprod()
     return np.convolve(tokens, weights, "valid")[starts].view(np.int64)
 
 
