@@ -6,7 +6,9 @@ line of each component.
 
 Buckets are not expanded into all of their pairs. Each line is compared with its bucket's leader,
 which unites most of a group of near copies. What the leaders leave open is then settled exactly,
-by comparing only those lines of a bucket that are still in different components.
+by comparing only those lines of a bucket that are still in different components, first by bitmaps
+of their shingles. For a group of variants that are close but not alike, this last step grows with
+the square of the group; it is spread over tiles and yields only the pairs that may be links.
 
 By default all of this is DataFrame operations. With an ``ArrowShingleSimilarity`` the shingles are
 hashed by numpy instead, which saves about a third of the processor time.
@@ -18,7 +20,7 @@ mistaken for another.
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalwatch.llm.components import find_roots, with_roots
@@ -193,7 +195,9 @@ class _Linker:
         )
         stray = (F.col("root") != F.col("largest.root")).alias("stray")
         lines = rooted.join(census, "bucket").select(*rooted.columns, stray, "size", "strays")
-        return self._staged(lines.coalesce(self._tasks).join(self._bitmaps, "node"))
+        own_buckets = F.collect_list("bucket").over(Window.partitionBy("node"))
+        lines = lines.coalesce(self._tasks).withColumn("buckets", own_buckets)
+        return self._staged(lines.join(self._bitmaps, "node"))
 
     def _stray_pairs(self, lines: DataFrame) -> DataFrame:
         """Attempts of each stray at the other components of its buckets, in bounded tiles."""
@@ -206,25 +210,22 @@ class _Linker:
             return (
                 rows.withColumn(f"{own}_part", F.pmod("node", parts(own)) + 1)
                 .withColumn(f"{across}_part", F.explode(F.sequence(F.lit(1), parts(across))))
-                .select(*tile, "node", "root", "stray", "length", "bits")
+                .select(*tile, "node", "root", "stray", "buckets", "count", "bits")
             )
 
         strays = tiled(lines.where("stray"), "strays", "size")
         others = _as_other(tiled(lines, "size", "strays"), *tile)
-        attempt = F.struct("other_root", "size_part").alias("attempt")
         apart = ~F.col("other_stray") | (F.col("root") < F.col("other_root"))
-        return (
-            self._similarity.unless_unlike(strays.join(others, tile).where(apart))
-            .select("node", "root", "other_node", "other_root", "distance", attempt)
-            .distinct()
-            .coalesce(self._tasks)
-        )
+        first_shared = F.array_min(F.array_intersect("buckets", "other_buckets"))
+        pairs = strays.join(others, tile).where(apart & (F.col("bucket") == first_shared))
+        attempt = F.struct("other_root", "size_part")
+        return self._similarity.unless_unlike(pairs).withColumn("attempt", attempt)
 
 
 def _as_other(lines: DataFrame, *keys: str) -> DataFrame:
-    """The second side of a join of lines, which each task holds in memory."""
+    """The second side of a join of lines. Spark underrates its size, and must not broadcast it."""
     names = (name if name in keys else f"other_{name}" for name in lines.columns)
-    return lines.toDF(*names).hint("shuffle_hash")
+    return lines.toDF(*names).hint("merge")
 
 
 def _first_places(lines: DataFrame, roots: DataFrame) -> DataFrame:

@@ -58,17 +58,19 @@ class ShingleSimilarity:
         return computed_once(with_shingles, "partner", partner).drop("shingles")
 
     def bitmaps(self, rows: DataFrame, key: str, text: str) -> DataFrame:
-        """For each key, its text's ``length`` and the ``bits`` that its shingles hash to."""
+        """For each key, the ``count`` of its text's shingles and the ``bits`` they hash to."""
         hashed, side = F.col("shingle_hash"), range(_BITMAP_SIDE)
         column = F.shiftright(hashed, 8).bitwiseAND(_BITMAP_SIDE - 1)
         bit = F.expr("shiftleft(1L, int(shingle_hash >>> 58))")
         row_words = [F.bit_or(F.when(column == n, bit).otherwise(0)).alias(f"w{n}") for n in side]
         words = [F.expr(f"bit_or(if(row = {row}, w{n}, 0))") for row in side for n in side]
+        count = F.size(self._shingles(F.col(text)))
+        counted = computed_once(rows.select(key, text).repartition(key), "count", count)
         return (
-            self._shingle_hashes(rows.repartition(key), key, text)
-            .groupBy(key, "length", hashed.bitwiseAND(_BITMAP_SIDE - 1).alias("row"))
+            self._shingle_hashes(counted, text)
+            .groupBy(key, "count", hashed.bitwiseAND(_BITMAP_SIDE - 1).alias("row"))
             .agg(*row_words)
-            .groupBy(key, "length")
+            .groupBy(key, "count")
             .agg(F.array(*words).alias("bits"))
         )
 
@@ -79,11 +81,11 @@ class ShingleSimilarity:
         bitmaps give way to their ``distance``, the number of such bits.
         """
         counts = F.zip_with("bits", "other_bits", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
-        most = self._max_difference(F.col("length").cast("long") + F.col("other_length"))
+        most = self._max_difference(F.col("count").cast("long") + F.col("other_count"))
         return (
             pairs.withColumn("distance", F.aggregate(counts, F.lit(0), lambda total, n: total + n))
             .where(F.col("distance") <= most)
-            .drop("length", "bits", "other_length", "other_bits")
+            .drop("count", "bits", "other_count", "other_bits")
         )
 
     def buckets(self, rows: DataFrame, key: str, text: str) -> DataFrame:
@@ -110,7 +112,7 @@ class ShingleSimilarity:
         # The texts stay partitioned by key, so the signatures need no further shuffle.
         texts = rows.groupBy(key).agg(F.first(text).alias(text))
         return (
-            self._shingle_hashes(texts, key, text)
+            self._shingle_hashes(texts, text)
             .groupBy(key, F.shiftright(hashed, 64 - _CLASS_BITS))
             .agg(*within_classes)
             .groupBy(key)
@@ -129,13 +131,12 @@ class ShingleSimilarity:
     def _hash(self, chars: Column, start: Column) -> Column:
         return F.xxhash64(F.substring(chars, start, F.lit(self.shingle_chars * _BYTES_PER_CHAR)))
 
-    def _shingle_hashes(self, rows: DataFrame, key: str, text: str) -> DataFrame:
+    def _shingle_hashes(self, rows: DataFrame, text: str) -> DataFrame:
         chars = F.col("chars")
         return (
-            rows.select(key, F.encode(text, "UTF-32").alias("chars"))
+            rows.withColumn("chars", F.encode(text, "UTF-32"))
             .withColumn("start", F.explode(self._starts(chars)))
-            .withColumn("length", (F.length(chars) / _BYTES_PER_CHAR).cast("int"))
-            .select(key, "length", self._hash(chars, F.col("start")).alias("shingle_hash"))
+            .withColumn("shingle_hash", self._hash(chars, F.col("start")))
         )
 
     def _shingles(self, text: Column) -> Column:

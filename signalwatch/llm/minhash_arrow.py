@@ -27,16 +27,17 @@ class ArrowShingleSimilarity(ShingleSimilarity):
         return rows.select(key, buckets.alias("buckets")).dropDuplicates([key])
 
     def bitmaps(self, rows: DataFrame, key: str, text: str) -> DataFrame:
-        bits = self._per_text(text, _bitmaps)
-        return rows.select(key, F.length(text).alias("length"), bits.alias("bits"))
+        chars, bits = self.shingle_chars, self._per_text(text, _bitmaps)
+        count = per_row(lambda own: _distinct_count(_hashes(own, chars)), "int", text)
+        return rows.select(key, count.alias("count"), bits.alias("bits"))
 
     def first_alike(self, rows: DataFrame, text: str, partners: str) -> DataFrame:
         chars, threshold = self.shingle_chars, self.threshold
 
         def search(own: str, others: list[dict]) -> int | None:
-            shingles = substring_hashes(_padded(own, chars), chars)
+            shingles = _hashes(own, chars)
             for other in others:
-                theirs = substring_hashes(_padded(other["text"], chars), chars)
+                theirs = _hashes(other["text"], chars)
                 either = _distinct_count(np.concatenate([shingles, theirs]))
                 both = _distinct_count(shingles) + _distinct_count(theirs) - either
                 if both / either >= threshold:
@@ -70,6 +71,10 @@ def _padded(text: str, chars: int) -> str:
     return text.ljust(chars, chr(0xD800))
 
 
+def _hashes(text: str, chars: int) -> np.ndarray:
+    return substring_hashes(_padded(text, chars), chars)
+
+
 def _shingles(texts: list[str], chars: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all shingles, text after text, and how many each text has."""
     texts = [_padded(text, chars) for text in texts]
