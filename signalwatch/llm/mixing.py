@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalwatch.llm.corpus import whole_text
-from signalwatch.llm.staging import staged, staged_lookup
+from signalwatch.llm.staging import staged, staged_lookup, tasks_for
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -80,7 +80,8 @@ def plan_mix(
     if not weights or budget_share < 0 or max_epochs < 1:
         raise ValueError("a mix needs weights, a budget of 0 or more and at least one epoch")
     size = F.regexp_count(whole_text(), F.lit(_WORD)).cast("long")
-    sizes = staged(documents.select(_document().alias("document"), size.alias("size")).distinct())
+    sizes = documents.select(_document().alias("document"), size.alias("size")).distinct()
+    sizes = staged(sizes.coalesce(tasks_for(documents.count())))
     sources = sizes.groupBy("document.source").agg(F.sum("size").alias("source_size"))
     weighted = sources.withColumn("weight", _weight(weights))
     targets = staged_lookup(_targets(weighted, budget_share, max_epochs))
@@ -126,6 +127,7 @@ def _fair_stream(sizes: DataFrame, targets: DataFrame, max_epochs: int, seed: in
         .where(F.col("target") > 0)
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
         .select("document", "size", "epoch", (supplied / F.col("target")).alias("finish_time"))
+        .coalesce(tasks_for(sizes.count() * max_epochs))
     )
     # Words are spread evenly over virtual time until sources run out, so the ranges of the sort
     # need no sample. They widen later on, where only the sources with small targets are left.
@@ -168,6 +170,6 @@ def _with_words_before(rows: DataFrame, keys: list[str], order: list[str]) -> Da
         .select(*one_range, sum_before(keys, ["range"]).alias("range_start"))
     )
     words_before = F.col("range_start") + sum_before(one_range, order)
-    return rows.join(starts.hint("shuffle_hash"), one_range).select(
+    return rows.join(starts.hint("merge"), one_range).select(
         *rows.columns, words_before.alias("words_before")
     )
