@@ -28,7 +28,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """The documents without their repeated lines; one that loses all of its text goes."""
     shortened = deduplicate_lines(docs.select(*DOCUMENT_COLUMNS))
     return (
-        shortened.where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_lines")))
+        shortened.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
         .withColumn("n_chars", F.length("text").cast("long"))
         .select(*DOCUMENT_COLUMNS)
     )
