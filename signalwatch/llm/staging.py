@@ -8,7 +8,11 @@ from pyspark.sql import DataFrame
 from signalwatch.tuning import briefly_set, broadcast_if_few
 from signalwatch.workspace import output_folder
 
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Shuffle files go as soon as the table is written, and texts reach Python in small batches.
+_FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 _MIN_NARROW_ROWS_PER_TASK = 50_000
 
 
@@ -16,12 +20,12 @@ def staged(rows: DataFrame, settings: Mapping[str, str] | None = None) -> DataFr
     """Write the rows to a new table in the shared folder and read them from there.
 
     Unlike a checkpoint, the table is read by column and tells Spark its true size. It has no
-    partitioning either, so Spark can split the crowded keys of any join with it. The shuffles that
-    led to it are released at once, and any ``settings`` hold while it is computed.
+    partitioning either, so Spark can split the crowded keys of any join with it. Any ``settings``
+    hold while it is computed.
     """
     spark = rows.sparkSession
     folder = output_folder(spark)
-    with briefly_set(spark, {**_RELEASE_SHUFFLES, **(settings or {})}):
+    with briefly_set(spark, {**_FRUGAL_SETTINGS, **(settings or {})}):
         rows.write.option("parquet.enable.dictionary", "false").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
