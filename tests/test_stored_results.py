@@ -131,7 +131,9 @@ def test_corrections_may_come_in_any_order_and_before_their_visits(spark, odd_di
     store = CorrectedVisits(spark, output)
     store.merge(corrections.where("corrected_at >= '2024-04-03'"))
     store.add_visits(visits)
-    store.merge(corrections.where("correction_id % 2 = 0"))
+    for remainder in range(0, 14, 2):
+        store.merge(corrections.where(f"correction_id % 14 = {remainder}"))
+    assert len(store.table.folders()) == 2
     store.merge(corrections)
     stored_rows = store.table.history().count()
     store.merge(corrections)
@@ -167,6 +169,24 @@ def test_loads_may_be_cut_anywhere_repeated_and_stopped(
     assert_matches_sql(job_type(spark, output).catch_up(source, loads=2), sql, odd_dir)
 
 
+def test_many_loads_leave_few_folders_and_few_rows_to_read_again(spark, tables, output):
+    times = [datetime(2024, 1, 1) + timedelta(hours=hour) for hour in range(1801)]
+    measures = dict(total_wait_time_min=9, patient_satisfaction=3, nurse_to_patient_ratio=3)
+    data_dir = tables(
+        ed_visits=[
+            dict(measures, visit_id=n, hospital_id=1, visit_date=str(time), recorded_at=time)
+            | {"patient_outcome": "Admitted"}
+            for n, time in enumerate(times)
+        ]
+    )
+    job, source = StoredMonitoring(spark, output), read_table(spark, data_dir, "ed_visits")
+    assert visit_ids(job.catch_up(source.where("visit_id < 1800"), loads=9)) == [*range(9, 1800)]
+    assert [len(table.folders()) for table in (job.ledger, job.windows, job.table)] == [2, 2, 2]
+    newest = job.usable(source.where("visit_id = 1800"))
+    read_again = job.stored_around(newest.withColumn("second", epoch_seconds("visit_datetime")))
+    assert read_again.count() == 49
+
+
 def test_a_late_observation_rewrites_only_its_own_day(spark, tables, output):
     rows = [
         {
