@@ -184,7 +184,8 @@ def test_many_loads_leave_few_folders_and_few_rows_to_read_again(spark, tables,
     assert [len(table.folders()) for table in (job.ledger, job.windows, job.table)] == [2, 2, 2]
     newest = job.usable(source.where("visit_id = 1800"))
     read_again = job.stored_around(newest.withColumn("second", epoch_seconds("visit_datetime")))
-    assert read_again.count() == 49
+    # Each folder ends in one window of visits whose reach was still open when it was written.
+    assert visit_ids(read_again) == [*range(1600 - 49, 1600), *range(1800 - 49, 1800)]
 
 
 def test_a_late_observation_rewrites_only_its_own_day(spark, tables, output):
