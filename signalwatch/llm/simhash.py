@@ -102,7 +102,7 @@ def link_fingerprints(
         raise ValueError(f"the distance must be from 0 to {_BITS - 1}, not {max_distance}")
     segments = _segment_masks(max_distance)
     tasks = tasks_for(fingerprints.count())
-    variants = _variants(fingerprints, segments)
+    variants = _variants(staged(fingerprints.distinct().coalesce(tasks)), segments)
     crowded = variants.groupBy(*_VARIANT).count().where(F.col("count") > join_rows)
     crowded = staged_lookup(crowded.coalesce(tasks * _VARIANT_TASKS))
     joined = _joined_links(variants.join(crowded, _VARIANT, "left_anti"), segments, max_distance)
@@ -126,7 +126,7 @@ def _variants(fingerprints: DataFrame, segments: list[int]) -> DataFrame:
     wildcards = F.posexplode(F.array(*map(_signed, masks))).alias("wildcard", "mask")
     segment = F.col("fingerprint").bitwiseAND(F.col("mask")).alias("segment")
     partitions = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = fingerprints.distinct().repartition(partitions, "fingerprint")
+    spread = fingerprints.repartition(partitions, "fingerprint")
     return spread.select("*", wildcards).select("fingerprint", "wildcard", segment)
 
 
