@@ -4,8 +4,12 @@ Two fingerprints within d bits of each other differ by at most one bit in one of
 segments. Each segment is therefore indexed once per bit, with that bit as a wildcard, and every
 such pair meets in an equality join on these 64 variants. The segments are almost twice as long as
 the d + 1 that exact matches would need, so far fewer unrelated fingerprints meet.
+
+Among billions of fingerprints, thousands still share each variant by chance. Such a crowd is sorted
+by parts of its remaining bits, and only the fingerprints that agree in one of them are compared.
 """
 
+from collections.abc import Iterator
 from functools import partial
 from itertools import islice, repeat
 
@@ -27,6 +31,9 @@ _VARIANT = ["wildcard", "segment"]
 # The variants of one task's fingerprints are counted by so many tasks.
 _VARIANT_TASKS = 16
 
+# If more than this share of a tile agrees in a part of its bits, these are taken for near copies.
+_DENSE_SHARE = 1 / 32
+
 
 def simhash(text: bytes, shingle_words: int) -> int:
     """The signed 64-bit fingerprint: the bits that are set in over half of the shingles' hashes.
@@ -89,7 +96,7 @@ def drop_near_copies(
 
 
 def link_fingerprints(
-    fingerprints: DataFrame, max_distance: int, join_rows: int = 64, tile_rows: int = 4096
+    fingerprints: DataFrame, max_distance: int, join_rows: int = 64, tile_rows: int = 32_768
 ) -> DataFrame:
     """The ``root`` of each ``node``, a fingerprint, that is linked to a smaller one.
 
@@ -166,16 +173,66 @@ def _tiled_links(variants: DataFrame, max_distance: int, tile_rows: int) -> Data
 
 
 def _spanning_forest(fingerprints: np.ndarray, max_distance: int) -> pa.Table:
-    """Pair each fingerprint with the smallest one that it reaches, comparing no pair twice."""
-    unreached, roots, reached = np.sort(fingerprints).view(np.uint64), [], []
-    while len(unreached) > 1:
-        component, unreached = [unreached[0]], unreached[1:]
+    """Pair each fingerprint with the smallest one that it reaches."""
+    ordered = np.sort(fingerprints)
+    roots = np.arange(len(ordered))
+    for ends in _tile_links(ordered.view(np.uint64), max_distance):
+        _unite(roots, *ends)
+    linked = roots < np.arange(len(ordered))
+    return pa.table([ordered[roots[linked]], ordered[linked]], names=["fingerprint", "other"])
+
+
+def _tile_links(tile: np.ndarray, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Batches of linked places in the tile, enough to connect all that any links do.
+
+    Two fingerprints within d bits agree in one of d + 1 parts, so they stand in one run when sorted
+    by it. Short runs are compared pair by pair. Long ones have too many links for that, and are
+    flooded instead.
+    """
+    dense = np.zeros(len(tile), bool)
+    for mask in _part_masks(tile, max_distance + 1):
+        order = (tile & mask).argsort()
+        by_part = tile[order]
+        _, lengths = np.unique(by_part & mask, return_counts=True)
+        in_long_run = np.repeat(lengths > max(_DENSE_SHARE * len(tile), 1), lengths)
+        dense[order[in_long_run]] = True
+        run_ends = np.repeat(lengths.cumsum(), lengths)
+        places, step = np.flatnonzero(~in_long_run), 1
+        while len(places := places[places + step < run_ends[places]]):
+            near = np.bitwise_count(by_part[places] ^ by_part[places + step]) <= max_distance
+            yield order[places[near]], order[places[near] + step]
+            step += 1
+    yield _flooded(tile, np.flatnonzero(dense), max_distance)
+
+
+def _part_masks(tile: np.ndarray, count: int) -> list[np.uint64]:
+    """So many parts of the bits in which the fingerprints of a tile do not all agree."""
+    bits = np.uint64(1) << np.arange(_BITS, dtype=np.uint64)
+    varying = bits[bits & np.bitwise_or.reduce(tile ^ tile[0]) != 0]
+    return [part.sum() for part in np.array_split(varying, count)]
+
+
+def _flooded(
+    tile: np.ndarray, places: np.ndarray, max_distance: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Link each of the places to the first one that it reaches, comparing no pair twice."""
+    unreached, firsts, reached = tile[places], [], []
+    while len(places) > 1:
+        component, places, unreached = [places[0]], places[1:], unreached[1:]
         for member in component:
-            near = np.bitwise_count(unreached ^ member) <= max_distance
+            near = np.bitwise_count(unreached ^ tile[member]) <= max_distance
             if near.any():
-                component.extend(unreached[near])
-                unreached = unreached[~near]
+                component.extend(places[near])
+                places, unreached = places[~near], unreached[~near]
         reached.extend(component[1:])
-        roots.extend(component[:1] * (len(component) - 1))
-    ends = [np.array(end, np.uint64).view(np.int64) for end in (roots, reached)]
-    return pa.table(ends, names=["fingerprint", "other"])
+        firsts.extend(component[:1] * (len(component) - 1))
+    return np.array(firsts, np.int64), np.array(reached, np.int64)
+
+
+def _unite(roots: np.ndarray, ones: np.ndarray, others: np.ndarray) -> None:
+    """Merge the components of the linked places, leaving each place with its smallest as root."""
+    while (apart := roots[ones] != roots[others]).any():
+        ones, others = roots[ones[apart]], roots[others[apart]]
+        np.minimum.at(roots, np.maximum(ones, others), np.minimum(ones, others))
+        while (roots[roots] != roots).any():
+            roots[:] = roots[roots]

@@ -58,6 +58,25 @@ def test_no_link_is_lost_wherever_the_bits_differ(spark, max_distance, join_rows
     )
 
 
+def test_no_link_is_lost_in_a_crowd_that_shares_a_segment_by_chance(spark):
+    chance, prints = random.Random(2), set()
+    for _ in range(500):
+        bits = chance.getrandbits(43) << 21
+        # Two bits change in each of the other segments, so only the crowded one finds these links.
+        for _ in range(chance.randint(1, 5)):
+            prints.add(signed(bits))
+            changed = chance.sample(range(21, 42), 2)
+            changed += chance.sample(range(42, 64), chance.choice([2, 2, 3]))
+            bits ^= sum(1 << bit for bit in changed)
+    prints = sorted(prints)
+    first = first_linked(prints, lambda a, b: distance(a, b) <= 4)
+    table = spark.createDataFrame([(bits,) for bits in prints], "fingerprint long")
+    assert_same_rows(
+        link_fingerprints(table, 4).collect(),
+        [(prints[n], prints[first[n]]) for n in first if first[n] != n],
+    )
+
+
 def test_exactly_one_row_of_each_component_stays(documents):
     rows = [(None, "a b"), (3, "A B"), (3, "A B"), (4, "a  b"), (None, "c"), (None, "d"), (9, None)]
     kept = drop_near_copies(documents(rows)).select("doc_id", "text", "key").collect()
