@@ -6,6 +6,7 @@ divided by the source's target. Reading all queues in order of that time gives a
 every prefix has the target mix, and the stream is cut where the budget is spent.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 
 from signalwatch.llm.corpus import whole_text
 from signalwatch.llm.staging import staged, staged_lookup, tasks_for
+from signalwatch.operators.positions import RowIndex
+from signalwatch.operators.series import Series
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -81,38 +84,53 @@ def plan_mix(
         raise ValueError("a mix needs weights, a budget of 0 or more and at least one epoch")
     size = F.regexp_count(whole_text(), F.lit(_WORD)).cast("long")
     sizes = documents.select(_document().alias("document"), size.alias("size")).distinct()
-    sizes = staged(sizes.coalesce(tasks_for(documents.count())))
+    tasks = tasks_for(documents.count())
+    sizes = staged(sizes.coalesce(tasks))
     sources = sizes.groupBy("document.source").agg(F.sum("size").alias("source_size"))
-    weighted = sources.withColumn("weight", _weight(weights))
+    weighted = staged(_with_weights(sources.coalesce(tasks), weights).coalesce(tasks))
     targets = staged_lookup(_targets(weighted, budget_share, max_epochs))
     return Mix(sizes, targets, _fair_stream(sizes, targets, max_epochs, seed))
 
 
-def _weight(weights: Weights) -> Column:
+def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
+    """Add each source's ``weight``. Sources may be as many as documents, so no task gets all."""
     source = F.col("source")
     if isinstance(weights, Mapping):
         named = [F.when(source.eqNullSafe(name), float(weights[name])) for name in weights]
-        return F.coalesce(*named, F.lit(0.0))
-    turn = F.row_number().over(Window.orderBy(source.asc_nulls_last())) - 1
-    return F.get(F.lit([float(weight) for weight in weights]), turn % len(weights))
+        return sources.withColumn("weight", F.coalesce(*named, F.lit(0.0)))
+    stored = staged(sources.withColumn("unnamed", source.isNull()))
+    in_order = Series.arrange(stored, ["unnamed", "source"]).with_functions(turn=RowIndex())
+    turn = (F.col("turn") % len(weights)).cast("int")
+    weight = F.get(F.lit([float(weight) for weight in weights]), turn)
+    return in_order.select(*sources.columns, weight.alias("weight"))
 
 
 def _targets(sources: DataFrame, budget_share: float, max_epochs: int) -> DataFrame:
-    """Fill the sources, one per row, to a common level of words per unit of weight."""
+    """Fill the sources, one per row, to a common level of words per unit of weight.
+
+    Each pass shares what the full sources leave over among the others, which raises the level
+    until no more of them fill up. It collects one row of whole numbers per different weight.
+    """
     weight = F.greatest("weight", F.lit(0.0))
     limit = F.when(weight > 0, F.col("source_size") * max_epochs).otherwise(0)
 
-    # Sources reach their limits in this order. Supposing that just the earlier ones have reached
-    # theirs never overstates the level, and for one source it is right.
-    filling = Window.orderBy(F.try_divide(limit, weight), "source")
-    overall = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    earlier = filling.rowsBetween(Window.unboundedPreceding, -1)
-    budget = F.sum("source_size").over(overall) * float(budget_share)
-    words_left = budget - F.zeroifnull(F.sum(limit).over(earlier))
-    weight_left = F.sum(weight).over(overall) - F.zeroifnull(F.sum(weight).over(earlier))
-    target = F.least(limit.cast("double"), weight * F.zeroifnull(F.max("level").over(overall)))
-    levelled = sources.withColumn("level", F.try_divide(words_left, weight_left))
-    return levelled.select("source", "source_size", target.alias("target"))
+    def reshared(level: float) -> float:
+        full = limit <= weight * level
+        totals = sources.groupBy(weight.alias("weight")).agg(
+            F.sum("source_size").alias("words"),
+            F.sum(F.when(full, limit).otherwise(0)).alias("given"),
+            F.count_if(~full).alias("open"),
+        )
+        rows = totals.coalesce(1).collect()
+        words_left = budget_share * sum(row.words for row in rows) - sum(row.given for row in rows)
+        weight_left = math.fsum(row.weight * row.open for row in rows)
+        return words_left / weight_left if weight_left else level
+
+    level = 0.0
+    while (higher := reshared(level)) > level:
+        level = higher
+    target = F.least(limit.cast("double"), weight * level)
+    return sources.select("source", "source_size", target.alias("target"))
 
 
 def _fair_stream(sizes: DataFrame, targets: DataFrame, max_epochs: int, seed: int) -> DataFrame:

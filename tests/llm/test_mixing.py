@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import cycle
 
 import pytest
 
@@ -48,6 +49,20 @@ def test_the_mix_is_the_start_of_a_fair_queue_however_it_is_partitioned(document
     assert_same_rows(plan_mix(table.repartition(7)).words_taken().collect(), expected)
 
 
+def test_sources_that_fill_many_tasks_get_their_weights_in_turn(documents, block_rows):
+    block_rows(20)
+    chance = random.Random(1)
+    names = [*sorted(["", "😀", "￮", *(f"site {n}" for n in range(200))]), None]
+    sizes = {name: chance.randint(0, 30) ** 2 for name in names}
+    weights = dict(zip(names, cycle([5, 2, 1])))
+    targets = reshared(sizes, weights, 1.5 * sum(sizes.values()))
+    rows = [(n, "w " * sizes[name], name) for n, name in enumerate(reversed(names))]
+    assert_same_rows(
+        plan_mix(documents(rows, COLUMNS)).targets.collect(),
+        [(name, sizes[name], targets[name]) for name in names],
+    )
+
+
 def test_odd_rows_and_a_source_without_a_weight(documents):
     long = "w " * 300_000
     rows = [(None, "a b", None), (1, long, "x"), (1, long, "x"), (2, None, "x"), (3, "c", "other")]
