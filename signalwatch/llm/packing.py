@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from signalwatch.llm.corpus import values_of, whole_text
-from signalwatch.llm.staging import staged
+from signalwatch.llm.staging import staged, staged_lookup, tasks_for
 from signalwatch.llm.tokens import ID_TYPE, TextEncoder, default_tokenizer_path
 
 SEQUENCE_TOKENS = 2048
@@ -27,6 +27,9 @@ _PIECES = "doc_id bigint, piece int, start bigint, length bigint, token_ids bina
 _PIECES_PER_BATCH = 1024
 _SHARD_SHIFT = 36
 
+# Pieces with one id and number are split up if they would fill more than this share of a shard.
+_CROWDED_SHARE = 1 / 16
+
 
 def cut_into_pieces(
     documents: DataFrame,
@@ -72,22 +75,25 @@ def pack_pieces(
     ``pieces`` needs ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``. Other columns
     stay, unless they have one of the two new names. A shard's pieces arrive in runs that about fill
     the open sequences, longest first, so that short pieces find the gaps that long ones leave.
-    Equal lengths go by id and piece, and repeated pieces are each given a place.
+    Equal lengths go by id, piece and stored position, so a shard that is run again packs alike.
+    Repeated pieces are each given a place, and a null or frequent id is spread over all shards.
     """
     if open_bins < 1 or shard_pieces < 1:
         raise ValueError("packing needs at least one open sequence and one piece per shard")
     stored = staged(pieces.drop("sequence_id", "offset"))
     total = max(stored.count(), 1)
     shards = math.ceil(total / shard_pieces)
-    run = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(math.ceil(total / shards / (2 * open_bins))))
-    places = [StructField(name, LongType()) for name in ("sequence_id", "offset")]
-    placed = StructType([*stored.schema, *places])
-    return (
-        stored.repartition(shards, "doc_id", "piece")
-        .sortWithinPartitions(run, F.desc("length"), "doc_id", "piece")
-        .withColumn("sequence_id", F.shiftleft(F.spark_partition_id().cast("long"), _SHARD_SHIFT))
-        .mapInArrow(partial(_pack_shard, capacity, open_bins), placed)
+    run = F.pmod("draw", F.lit(math.ceil(total / shards / (2 * open_bins))))
+    first_id = F.shiftleft(F.spark_partition_id().cast("long"), _SHARD_SHIFT)
+    queued = (
+        _drawn(stored, math.ceil(_CROWDED_SHARE * shard_pieces), tasks_for(total))
+        .repartition(shards, "draw")
+        .sortWithinPartitions(run, F.desc("row.length"), "row.doc_id", "row.piece", "position")
+        .select("row", "row.length", first_id.alias("sequence_id"))
     )
+    placed = StructType([*queued.schema, StructField("offset", LongType())])
+    packed = queued.mapInArrow(partial(_pack_shard, capacity, open_bins), placed)
+    return packed.select("row.*", "sequence_id", "offset")
 
 
 def plan_packing(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -150,6 +156,24 @@ def _lowest_bit(bits: int) -> int:
     return (bits & -bits).bit_length() - 1
 
 
+def _drawn(stored: DataFrame, most_together: int, tasks: int) -> DataFrame:
+    """Each ``row`` with its ``position`` in the stored files and the ``draw`` that picks its shard.
+
+    The draw hashes id and piece, so it does not depend on how the input was partitioned. Only
+    where more than ``most_together`` rows share both does it hash the position.
+    """
+    file = stored.metadataColumn("_metadata")
+    part = F.substring_index(file["file_name"], "-", 2)
+    rows = stored.select(
+        F.struct("*").alias("row"),
+        F.struct(part, file["row_index"]).alias("position"),
+        F.xxhash64("doc_id", "piece").alias("key"),
+    )
+    crowded = rows.groupBy("key").count().where(F.col("count") > most_together)
+    draw = F.when(F.isnull("count"), F.col("key")).otherwise(F.xxhash64("position"))
+    return rows.join(staged_lookup(crowded.coalesce(tasks)), "key", "left").withColumn("draw", draw)
+
+
 def _pack_shard(
     capacity: int, open_bins: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -3,11 +3,13 @@
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from signalwatch.llm.packing import (
@@ -73,6 +75,20 @@ def test_null_ids_and_repeated_rows_each_get_a_place(documents):
     assert plan_packing(documents([])).isEmpty()
 
 
+@pytest.mark.parametrize("frequent_id", [None, 7])
+def test_a_frequent_id_is_spread_over_the_shards(documents, frequent_id):
+    rows = [(n if n % 2 else frequent_id, str(n)) for n in range(2000)]
+    pieces = documents(rows).withColumns(
+        dict.fromkeys(["piece", "length", "draw", "position", "_metadata"], F.lit(1))
+    )
+    packed = pack_pieces(pieces, capacity=8, shard_pieces=200)
+    placed = packed.select("doc_id", "text", "sequence_id", "offset", F.spark_partition_id())
+    found = placed.collect()
+    assert_same_rows((row[:2] for row in found), rows)
+    assert len({row[2:4] for row in found}) == len(rows)
+    assert max(Counter(row[4] for row in found).values()) < 300
+
+
 def test_the_sample_corpus_leaves_almost_no_room(spark, sample_dir):
     packed = packed_sequences(spark, sample_dir)
     tokens, sequences = packed.selectExpr("sum(length)", "count(DISTINCT sequence_id)").first()
