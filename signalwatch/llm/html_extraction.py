@@ -5,14 +5,15 @@ that occur on several different pages. The text that these stretches cover is re
 unique run of blocks that holds the article is kept. Markup that names its purpose is believed too,
 since a rotating advert or a reader's comment is never repeated.
 
-A large host is dealt into shards of bounded size, whose counts are added up. Only an occurrence
-that is alone in its shard goes uncounted, which lowers a share by less than one page per shard.
+Copies of a page are merged first. A large host is then dealt into shards of bounded size, which
+only propose stretches. These are counted over the whole host, so no text depends on the shards.
 """
 
+import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import dropwhile, groupby, islice
 
 import numpy as np
@@ -28,7 +29,9 @@ from signalwatch.llm.substrings import MULTIPLIER
 from signalwatch.llm.suffix_array import shared_stretches
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]+)"
-_SHARD_SPREAD = 4
+_COMPACT = {"spark.sql.parquet.compression.codec": "zstd"}
+_SHARD_SPREAD = 2
+_WAVES = 2
 _USUAL_REPEATS = 5
 _MOST_OF_A_BLOCK = 0.8
 _TITLE_WORDS = 15
@@ -72,8 +75,11 @@ def extract_main_text(
     """
     hosted = pages.select("page_id", "url", _host().alias("host"), whole_text("html").alias("html"))
     tasks = tasks_for(pages.count() * _USUAL_REPEATS)
-    shards = _sharded(hosted.where(F.col("host").isNotNull()), shard_pages, shard_bytes, tasks)
-    repeats = staged(_host_repeats(shards, boilerplate, tasks).coalesce(tasks))
+    streams = staged(_streams(hosted, boilerplate.stretch_words), _COMPACT)
+    different = _different(streams, tasks)
+    shards = _sharded(different, shard_pages, shard_bytes, tasks)
+    proposed = staged(_proposed(shards, boilerplate, tasks).coalesce(tasks))
+    repeats = staged(_host_repeats(different, proposed, boilerplate).coalesce(tasks))
     main_text = partial(_main_text, boilerplate)
     text = per_row(main_text, "string", "html", "stretches", "counts", "pages")
     return hosted.join(repeats, "host", "left").select("page_id", "url", text.alias("text"))
@@ -83,67 +89,154 @@ def _host() -> Column:
     return F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit(""))
 
 
+def _page_key() -> Column:
+    return F.unhex(F.sha2("html", 256))
+
+
+def _streams(hosted: DataFrame, length: int) -> DataFrame:
+    """The pages with a host: their ``lines``, a ``digest`` of their tokens and a ``row`` number."""
+
+    def read(page: str) -> tuple:
+        lines = _lines(split_blocks(page), length)
+        return lines, len(lines), xxhash.xxh128_digest(lines.replace(b"\n", b" "))
+
+    stream = per_row(read, "lines binary, size bigint, digest binary", "html")
+    return (
+        hosted.where(F.col("host").isNotNull())
+        .select("host", _page_key().alias("page"), stream.alias("stream"))
+        .select("host", "page", "stream.*", F.monotonically_increasing_id().alias("row"))
+    )
+
+
+def _different(streams: DataFrame, tasks: int) -> DataFrame:
+    """One page for each of a host's token streams, apart from the empty one."""
+    filled, place = streams.where(F.col("size") > 0), F.struct("page", "row")
+    copied = (
+        filled.groupBy("host", "digest")
+        .agg(F.min(place).alias("first"), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
+    )
+    return (
+        filled.join(staged_lookup(copied.coalesce(tasks)), ["host", "digest"], "left")
+        .where(F.isnull("first") | (F.col("first") == place))
+        .select("host", "digest", "size", "lines")
+    )
+
+
 def _sharded(pages: DataFrame, shard_pages: int, shard_bytes: int, tasks: int) -> DataFrame:
-    """Shards are few and large, so they are dealt to more partitions than usual to even out."""
-    needed = F.greatest(F.count("*") / shard_pages, F.sum(F.octet_length("html")) / shard_bytes)
+    """Each page's ``shard``, and whether its host is ``split`` into several."""
+    needed = F.greatest(F.count("*") / shard_pages, F.sum("size") / shard_bytes)
     large = pages.groupBy("host").agg(F.ceil(needed).alias("shards")).where(F.col("shards") > 1)
-    shard = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("shards", F.lit(1)))
+    shard = F.pmod(F.xxhash64("digest"), F.coalesce("shards", F.lit(1)))
     sized = pages.join(staged_lookup(large.coalesce(tasks)), "host", "left")
-    partitions = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sharded = sized.select("host", shard.alias("shard"), "html")
-    return sharded.repartition(_SHARD_SPREAD * partitions, "host", "shard")
+    return sized.select("host", shard.alias("shard"), F.isnotnull("shards").alias("split"), "lines")
 
 
-def _host_repeats(shards: DataFrame, boilerplate: Boilerplate, tasks: int) -> DataFrame:
-    """Per host, its different ``pages`` and the ``counts`` of those with each of the ``stretches``.
+def _waves(shards: DataFrame) -> Iterator[DataFrame]:
+    """The shards in parts that are shuffled in turn, so that less of them is on disk at once.
 
-    A row holds at most ``1 / repeated`` times as many stretches as the host's average page.
+    Shards are few and large, so they are dealt to more partitions than usual to even out.
+    """
+    partitions = _SHARD_SPREAD * int(shards.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wave = F.pmod(F.xxhash64("host", "shard"), F.lit(_WAVES))
+    for number in range(_WAVES):
+        yield shards.where(wave == number).repartition(partitions, "host", "shard")
+
+
+def _proposed(shards: DataFrame, boilerplate: Boilerplate, tasks: int) -> DataFrame:
+    """Per host, its different ``pages`` and all ``stretches`` that may be on the repeated share.
+
+    A shard reports what is on half that share of its pages, be it a single one, and on how many
+    pages a stretch can be ``unreported``. That bounds every count from above, so none is missed.
+    A row holds at most ``2 / repeated`` times as many stretches as the host's average page.
     """
 
     def count_shard(shard: pa.Table) -> pa.Table:
-        stretches, counts, pages = _shard_repeats(shard["html"], boilerplate.stretch_words)
+        fewest = 1 if shard["split"][0].as_py() else 2
+        least = max(math.ceil(len(shard) * boilerplate.repeated / 2), fewest)
+        stretches, counts = _shard_repeats(shard["lines"], boilerplate.stretch_words, least)
         return pa.table(
             {
                 "host": pa.repeat(shard["host"][0], len(counts) + 1),
                 "stretch": pa.array([None, *stretches], pa.int64()),
-                "count": pa.array([pages, *counts], pa.int64()),
+                "count": pa.array([len(shard), *counts], pa.int64()),
+                "unreported": pa.repeat(least - 1, len(counts) + 1),
             }
         )
 
-    counted = staged(
-        shards.groupBy("host", "shard")
-        .applyInArrow(count_shard, "host string, stretch bigint, count bigint")
-        .groupBy("host", "stretch")
-        .agg(F.sum("count").alias("count"))
-        .coalesce(tasks)
-    )
-    sizes = counted.where("stretch IS NULL").select("host", F.col("count").alias("pages"))
-    repeats = F.sort_array(F.collect_list(F.struct("stretch", "count")))
+    def count_wave(wave: DataFrame) -> DataFrame:
+        columns = "host string, stretch bigint, count bigint, unreported bigint"
+        reports = wave.groupBy("host", "shard").applyInArrow(count_shard, columns)
+        return staged(summed(reports).coalesce(tasks))
+
+    def summed(reports: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("count", "unreported"))
+        return reports.groupBy("host", "stretch").agg(*sums)
+
+    counted = summed(reduce(DataFrame.unionByName, map(count_wave, _waves(shards))))
+    sizes = counted.where("stretch IS NULL").withColumnRenamed("count", "pages").drop("stretch")
     return (
         counted.where("stretch IS NOT NULL")
+        .drop("unreported")
         .join(sizes, "host")
-        .where(F.col("count") >= F.col("pages") * boilerplate.repeated)
+        .where(F.col("count") + F.col("unreported") >= _repeated_share(boilerplate))
+        .groupBy("host", "pages")
+        .agg(F.sort_array(F.collect_list("stretch")).alias("stretches"))
+    )
+
+
+def _host_repeats(different: DataFrame, proposed: DataFrame, boilerplate: Boilerplate) -> DataFrame:
+    """Per host, its ``pages`` and the exact ``counts`` of the ``stretches`` on their share."""
+
+    def held(lines: bytes, stretches: list[int]) -> np.ndarray:
+        known, own = np.array(stretches), _stretches(lines, boilerplate.stretch_words)
+        return np.unique(own[known.take(known.searchsorted(own), mode="clip") == own])
+
+    found = per_row(held, "array<bigint>", "lines", "stretches")
+    return (
+        different.join(proposed, "host")
+        .select("host", "pages", F.explode(found).alias("stretch"))
+        .groupBy("host", "pages", "stretch")
+        .count()
+        .where(F.col("count") >= _repeated_share(boilerplate))
         .groupBy("host", "pages")
-        .agg(repeats["stretch"].alias("stretches"), repeats["count"].alias("counts"))
+        .agg(*_gathered())
     )
 
 
+def _repeated_share(boilerplate: Boilerplate) -> Column:
+    return F.greatest(F.col("pages") * boilerplate.repeated, F.lit(2))
+
+
+def _gathered() -> tuple[Column, Column]:
+    repeats = F.sort_array(F.collect_set(F.struct("stretch", "count")))
+    return repeats["stretch"].alias("stretches"), repeats["count"].alias("counts")
+
+
+def _lines(blocks: list[Block], length: int) -> bytes:
+    """A line of words per block. A short one is filled up to a stretch with its element's path."""
+    return "\n".join(
+        " ".join(block.words) + f" \t{block.element.path:x}" * (length - len(block.words))
+        for block in blocks
+    ).encode()
+
+
 @dataclass(frozen=True)
 class _Stream:
-    """A page as hashed words. A short block is filled up to a stretch with its element's path."""
+    """The lines of a page as hashed words."""
 
     tokens: np.ndarray
     block_starts: list[int]
     stretch_starts: np.ndarray
 
     @staticmethod
-    def of(blocks: list[Block], length: int) -> "_Stream":
+    def of(lines: bytes, length: int) -> "_Stream":
         tokens, block_starts, may_start = [], [], bytearray()
-        for block in blocks:
+        for line in lines.split(b"\n"):
+            words = line.split(b" ")
             block_starts.append(len(tokens))
-            tokens += map(xxhash.xxh64_intdigest, " ".join(block.words).encode().split(b" "))
-            tokens += [block.element.path] * (length - len(block.words))
-            may_start += b"\1" * max(len(block.words) - length + 1, 1) + b"\0" * (length - 1)
+            tokens += map(xxhash.xxh64_intdigest, words)
+            may_start += b"\1" * (len(words) - length + 1) + b"\0" * (length - 1)
         return _Stream(np.array(tokens, np.uint64), block_starts, np.flatnonzero(may_start))
 
 
@@ -152,22 +245,23 @@ def _stretch_hashes(tokens: np.ndarray, starts: np.ndarray, length: int) -> np.n
     return np.convolve(tokens, weights, "valid")[starts].view(np.int64)
 
 
-def _shard_repeats(pages: pa.ChunkedArray, length: int) -> tuple[list[int], list[int], int]:
-    """The hashes of the shared stretches, on how many pages each is, and the different pages."""
-    different = {}
-    for page in values_of(pages):
-        stream = _Stream.of(split_blocks(page), length)
-        different[xxhash.xxh128_digest(stream.tokens)] = stream
-    streams = [stream for stream in different.values() if len(stream.tokens)]
-    if len(streams) < 2:
-        return [], [], len(streams)
+def _stretches(lines: bytes, length: int) -> np.ndarray:
+    stream = _Stream.of(lines, length)
+    return _stretch_hashes(stream.tokens, stream.stretch_starts, length)
+
+
+def _shard_repeats(pages: pa.ChunkedArray, length: int, least: int) -> tuple[list[int], list[int]]:
+    """The hashes of the stretches that are on at ``least`` so many pages, and on how many."""
+    streams = [_Stream.of(lines, length) for lines in values_of(pages)]
+    if len(streams) < least:
+        return [], []
     tokens = np.concatenate([stream.tokens for stream in streams])
     stream_of, offset = np.full(len(tokens), -1), 0
     for number, stream in enumerate(streams):
         stream_of[offset + stream.stretch_starts] = number
         offset += len(stream.tokens)
-    starts, counts = shared_stretches(tokens, stream_of, length)
-    return _stretch_hashes(tokens, starts, length).tolist(), counts.tolist(), len(streams)
+    starts, counts = shared_stretches(tokens, stream_of, length, least)
+    return _stretch_hashes(tokens, starts, length).tolist(), counts.tolist()
 
 
 def _main_text(
@@ -194,7 +288,7 @@ def _covering_counts(
     blocks: list[Block], stretches: list[int] | None, counts: list[int] | None, length: int
 ) -> list[np.ndarray]:
     """For each word of each block, the most pages that have a stretch which covers it."""
-    stream = _Stream.of(blocks, length)
+    stream = _Stream.of(_lines(blocks, length), length)
     cover = np.zeros(len(stream.tokens), np.int64)
     if stretches:
         known = np.array(stretches)

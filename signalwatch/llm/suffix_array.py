@@ -25,9 +25,9 @@ def sort_suffixes(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarra
 
 
 def shared_stretches(
-    tokens: np.ndarray, stream_of: np.ndarray, length: int
+    tokens: np.ndarray, stream_of: np.ndarray, length: int, least: int = 2
 ) -> tuple[np.ndarray, np.ndarray]:
-    """One start of every stretch that is in two or more streams, and the number of these streams.
+    """One start of every stretch that is in at ``least`` so many streams, and their number.
 
     ``tokens`` are the streams end to end. ``stream_of`` has the number of the stream wherever a
     stretch may start, and -1 elsewhere.
@@ -35,8 +35,8 @@ def shared_stretches(
     suffixes, intervals = sort_suffixes(tokens, length)
     usable = stream_of[suffixes] >= 0
     suffixes, intervals = suffixes[usable], intervals[usable]
-    repeated = np.bincount(intervals)[intervals] > 1
+    repeated = np.bincount(intervals)[intervals] >= least
     suffixes, intervals = suffixes[repeated], intervals[repeated]
     _, once_per_stream = np.unique(intervals * len(tokens) + stream_of[suffixes], return_index=True)
     _, first, streams = np.unique(intervals[once_per_stream], return_index=True, return_counts=True)
-    return suffixes[once_per_stream[first]][streams > 1], streams[streams > 1]
+    return suffixes[once_per_stream[first]][streams >= least], streams[streams >= least]

@@ -58,6 +58,25 @@ def test_a_template_is_found_without_any_help_from_the_markup(documents, shard_p
     assert_same_rows(extracted.drop("url").collect(), [*expected, (99, top)])
 
 
+@pytest.mark.parametrize("shard_pages", [10_000, 256, 30, 1])
+def test_the_text_does_not_depend_on_the_shards(documents, shard_pages):
+    chance = random.Random(2)
+    story, plea, quotation, *adverts = (prose(chance, n) for n in (40, 12, 12, 10, 10))
+    pages = [
+        ("copies", f"<div>{adverts[n % 2]}</div><!-- {n} --><article>{story}</article>", story)
+        for n in range(600)
+    ]
+    # The plea is on exactly the template's share of the pages, and the quotation on one fewer.
+    for n in range(100):
+        kept = [prose(chance, 20), *[quotation] * (n < 79)]
+        paragraphs = "<p>".join([*kept, *[plea] * (n >= 20)])
+        pages += [("news", f"<article>{paragraphs}", " ".join(kept))] * (300 if n == 0 else 1)
+    rows = [(n, f"//{host}.example.org/{n}", page) for n, (host, page, _) in enumerate(pages)]
+    extracted = extract_main_text(documents(rows, COLUMNS), shard_pages=shard_pages)
+    expected = [(n, text) for n, (*_, text) in enumerate(pages)]
+    assert_same_rows(extracted.drop("url").collect(), expected)
+
+
 def test_markup_and_odd_rows(documents):
     lead, long = (prose(random.Random(1), count) for count in (20, 100_000))
     # Deliberately broken markup, made up for the test.
