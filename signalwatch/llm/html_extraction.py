@@ -48,14 +48,16 @@ class Boilerplate:
     """When a stretch of ``stretch_words``, or a shorter block at the same place, is boilerplate.
 
     Around the article it is enough that it is ``repeated`` on that share of the host's different
-    pages, and on two at least. Within the article, where pages may well quote or copy each other,
-    it must be on the ``template`` share and on ``template_pages`` of them.
+    pages, and on two at least. So are ``repeated_pages`` of any share, as for a section's notice,
+    if the article itself is on fewer. Within the article, where pages may well quote or copy each
+    other, it must be on the ``template`` share and on ``template_pages`` of them.
     """
 
     stretch_words: int = 8
     repeated: float = 0.1
     template: float = 0.8
     template_pages: int = 3
+    repeated_pages: int = 5
 
 
 def extract_main_text(
@@ -80,9 +82,14 @@ def extract_main_text(
     shards = _sharded(different, shard_pages, shard_bytes, tasks)
     proposed = staged(_proposed(shards, boilerplate, tasks).coalesce(tasks))
     repeats = staged(_host_repeats(different, proposed, boilerplate).coalesce(tasks))
+    counted = hosted.join(repeats, "host", "left")
+    # Where the markup names the article, only the template is removed, which the host's row holds.
+    unnamed = streams.where("unnamed")
+    if not unnamed.isEmpty():
+        counted = _with_page_repeats(counted, unnamed, different, boilerplate)
     main_text = partial(_main_text, boilerplate)
     text = per_row(main_text, "string", "html", "stretches", "counts", "pages")
-    return hosted.join(repeats, "host", "left").select("page_id", "url", text.alias("text"))
+    return counted.select("page_id", "url", text.alias("text"))
 
 
 def _host() -> Column:
@@ -94,13 +101,19 @@ def _page_key() -> Column:
 
 
 def _streams(hosted: DataFrame, length: int) -> DataFrame:
-    """The pages with a host: their ``lines``, a ``digest`` of their tokens and a ``row`` number."""
+    """The pages with a host: their ``lines``, a ``digest`` of their tokens and a ``row`` number.
+
+    A page is ``unnamed`` if it has prose, but its markup does not single out the article.
+    """
 
     def read(page: str) -> tuple:
-        lines = _lines(split_blocks(page), length)
-        return lines, len(lines), xxhash.xxh128_digest(lines.replace(b"\n", b" "))
+        blocks = split_blocks(page)
+        lines = _lines(blocks, length)
+        prose = [block for block in blocks if not (block.furniture or block.mostly_links)]
+        unnamed = bool(prose) and len(_scopes(prose)) != 1
+        return lines, len(lines), xxhash.xxh128_digest(lines.replace(b"\n", b" ")), unnamed
 
-    stream = per_row(read, "lines binary, size bigint, digest binary", "html")
+    stream = per_row(read, "lines binary, size bigint, digest binary, unnamed boolean", "html")
     return (
         hosted.where(F.col("host").isNotNull())
         .select("host", _page_key().alias("page"), stream.alias("stream"))
@@ -204,6 +217,44 @@ def _host_repeats(different: DataFrame, proposed: DataFrame, boilerplate: Boiler
     )
 
 
+def _with_page_repeats(
+    counted: DataFrame, unnamed: DataFrame, different: DataFrame, boilerplate: Boilerplate
+) -> DataFrame:
+    """Give the unnamed pages all their stretches that are on ``repeated_pages``, of any share.
+
+    A large host has too many of these for one row, so they are counted and joined one to a row.
+    """
+    least = max(boilerplate.repeated_pages, 2)
+
+    def distinct(lines: bytes) -> np.ndarray:
+        return np.unique(_stretches(lines, boilerplate.stretch_words))
+
+    stretch = F.explode(per_row(distinct, "array<bigint>", "lines")).alias("stretch")
+    large = staged_lookup(
+        different.groupBy("host")
+        .agg(F.count("*").alias("pages"))
+        .where(_repeated_share(boilerplate) > least)
+        .join(unnamed.select("host").distinct(), "host")
+    )
+    repeats = staged_lookup(
+        different.join(large, "host")
+        .select("host", stretch)
+        .groupBy("host", "stretch")
+        .count()
+        .where(F.col("count") >= least)
+    )
+    own = staged(
+        unnamed.join(large, "host")
+        .select("host", "page", "pages", stretch)
+        .join(repeats, ["host", "stretch"])
+        .groupBy("host", "page")
+        .agg(F.struct(*_gathered(), F.max("pages").alias("pages")).alias("own"))
+    )
+    fullest = {name: F.coalesce(f"own.{name}", name) for name in ("stretches", "counts", "pages")}
+    keyed = counted.withColumn("page", _page_key())
+    return keyed.join(own, ["host", "page"], "left").withColumns(fullest)
+
+
 def _repeated_share(boilerplate: Boilerplate) -> Column:
     return F.greatest(F.col("pages") * boilerplate.repeated, F.lit(2))
 
@@ -277,9 +328,10 @@ def _main_text(
     pages, length = pages or 1, boilerplate.stretch_words
     covers = _covering_counts(blocks, stretches, counts, length)
     in_template = max(boilerplate.template * pages, boilerplate.template_pages)
+    foreign = _without_variants(blocks, covers, pages, boilerplate.repeated * pages)
     return " ".join(
         word
-        for n in _article(blocks, covers, pages)
+        for n in _article(blocks, foreign, pages)
         for word in _uncovered(blocks[n].words, covers[n] >= in_template, length)
     )
 
@@ -303,11 +355,36 @@ def _covering_counts(
     ]
 
 
+def _without_variants(
+    blocks: list[Block], covers: list[np.ndarray], pages: int, share: float
+) -> list[np.ndarray]:
+    """Clear the counts under the share that variants of the page's own article account for.
+
+    There are no more of these than pages with its title or with the middling word of its text.
+    """
+    counts = np.concatenate(covers)
+    if not counts[counts < share].any():
+        return covers
+    holders = {n: _holder(b.element) for n, b in enumerate(blocks) if not b.mostly_links}
+    if not holders:
+        return covers
+    core = _weightiest(holders, blocks, [cover * (cover >= share) for cover in covers], pages)
+    text = np.concatenate([covers[n] for n, holder in holders.items() if holder is core])
+    titles = (covers[n].min() for n in holders if blocks[n].element.name == "h1")
+    variants = min([np.median(text), *titles])
+    return [cover * ((cover >= share) | (cover > variants)) for cover in covers]
+
+
+def _scopes(prose: Iterable[Block]) -> set[Element]:
+    """The elements that are marked as an article, or else as content."""
+    scopes = {block.element.scope for block in prose} - {None}
+    return {scope for scope in scopes if scope.name == "article"} or scopes
+
+
 def _article(blocks: list[Block], covers: list[np.ndarray], pages: int) -> list[int]:
     """The blocks of the best element that is marked as content, or else of the best unique run."""
     prose = [n for n, block in enumerate(blocks) if not block.mostly_links]
-    scopes = {blocks[n].element.scope for n in prose} - {None}
-    scopes = {scope for scope in scopes if scope.name == "article"} or scopes
+    scopes = _scopes(blocks[n] for n in prose)
     if len(scopes) > 1:
         marked = {n: blocks[n].element.scope for n in prose if blocks[n].element.scope in scopes}
         scopes = {_weightiest(marked, blocks, covers, pages)}

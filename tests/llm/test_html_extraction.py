@@ -77,6 +77,21 @@ def test_the_text_does_not_depend_on_the_shards(documents, shard_pages):
     assert_same_rows(extracted.drop("url").collect(), expected)
 
 
+def test_the_notices_of_small_sections_are_removed(documents):
+    chance = random.Random(3)
+    notices = [prose(chance, 20) for _ in range(15)]
+    articles = [[prose(chance, count) for count in (4, 60, 12)] for _ in range(90)]
+    # The first article comes in five more variants, which must not make boilerplate of its parts.
+    rows, expected = [], []
+    for n, number in enumerate([*range(90), *[0] * 5]):
+        (title, text, ending), notice = articles[number], notices[number % 15]
+        page = f"<nav>{n}</nav><h1>{title}</h1><p>{notice}<div>{text}</div><p>{ending}"
+        rows += [(n, "https://news.example.org/", page)] * 2
+        expected += [(n, f"{title} {text} {ending}")] * 2
+    extracted = extract_main_text(documents(rows, COLUMNS), shard_pages=8)
+    assert_same_rows(extracted.drop("url").collect(), expected)
+
+
 def test_markup_and_odd_rows(documents):
     lead, long = (prose(random.Random(1), count) for count in (20, 100_000))
     # Deliberately broken markup, made up for the test.
