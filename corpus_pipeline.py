@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from signalwatch.llm.corpus import DOCUMENT_COLUMNS, read_documents, read_labels
 from signalwatch.llm.line_dedup import deduplicate_lines
 from signalwatch.llm.mixing import plan_mix
-from signalwatch.llm.packing import plan_packing
+from signalwatch.llm.packing import cut_into_pieces, pack_pieces
 from signalwatch.llm.quality import fit_quality_model, is_held_out, score_quality
 from signalwatch.llm.simhash import drop_near_copies
 from signalwatch.llm.staging import staged
@@ -45,8 +45,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every piece of every row in sequences of 2,048 tokens."""
-    return plan_packing(docs)
+    """Every piece of every row, with its ``token_ids`` and its place in sequences of 2,048 tokens.
+
+    ``assemble_sequences`` makes the rows to train on from this result alone.
+    """
+    return pack_pieces(cut_into_pieces(docs).withColumn("ids_crc32", F.crc32("token_ids")))
 
 
 STAGES = [

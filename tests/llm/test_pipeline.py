@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES, run
 from signalwatch.llm.corpus import DOCUMENT_COLUMNS, read_documents, read_labels
+from signalwatch.llm.packing import assemble_sequences, cut_into_pieces, plan_packing
 from signalwatch.llm.staging import staged
+from signalwatch.llm.tokens import ID_TYPE
 from signalwatch.sources.tables import table_path
 from tests.llm.texts import prose
 
@@ -63,6 +65,20 @@ def test_each_stage_takes_odd_rows(spark, corpus, tmp_path, stage, ids):
     assert Counter(row.doc_id for row in result.collect()) == Counter(ids)
 
 
+def test_the_sequences_can_be_built_from_the_last_stage_alone(spark, corpus, tmp_path):
+    table = corpus([(1, prose(random.Random(0), 3_000), "a"), (2, "short", "a"), (3, None, "b")])
+    packed = staged(STAGES[-1][1](spark, table, str(tmp_path)))
+    built = {row.sequence_id: row.token_ids for row in assemble_sequences(packed).collect()}
+    size = ID_TYPE.itemsize
+    rebuilt = {
+        (row.doc_id, row.piece): built[row.sequence_id][row.offset * size :][: row.length * size]
+        for row in packed.collect()
+    }
+    pieces = cut_into_pieces(table).collect()
+    assert rebuilt == {(row.doc_id, row.piece): row.token_ids for row in pieces}
+    assert Counter(packed.drop("token_ids").collect()) == Counter(plan_packing(table).collect())
+
+
 def test_empty_tables_give_no_sequences(spark, sample_dir, tmp_path):
     for name, read in {"documents": read_documents, "labels": read_labels}.items():
         read(spark, sample_dir).limit(0).write.parquet(table_path(str(tmp_path), name))
