@@ -27,8 +27,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without their repeated lines; one that loses all of its text goes."""
     shortened = deduplicate_lines(docs.select(*DOCUMENT_COLUMNS))
+    # Without a generator between them, the filter would put every text together a second time.
     return (
-        shortened.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
+        shortened.select(F.inline(F.array(F.struct("*"))))
+        .where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
         .withColumn("n_chars", F.length("text").cast("long"))
         .select(*DOCUMENT_COLUMNS)
     )

@@ -38,6 +38,16 @@ def document_key() -> Column:
     return F.struct("doc_id", F.xxhash64(whole_text()).alias("text_hash"))
 
 
+def rows_at(documents: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
+    """For each value in the only column of ``wanted``, one unchanged row that has it as ``key``.
+
+    The key is given the wanted type first. A cast within the join would shuffle the texts again.
+    """
+    (field,) = wanted.schema
+    rows = documents.select(key.cast(field.dataType).alias(field.name), F.struct("*").alias("row"))
+    return rows.dropDuplicates([field.name]).join(wanted, field.name).select("row.*")
+
+
 def values_of(batch: pa.Array | pa.ChunkedArray) -> Iterator:
     """The values one by one, so that a batch of texts is never held twice."""
     return (value.as_py() for value in batch)

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from signalwatch.llm.corpus import whole_text
+from signalwatch.llm.corpus import rows_at, whole_text
 from signalwatch.llm.staging import staged, staged_lookup, tasks_for
 from signalwatch.operators.positions import RowIndex
 from signalwatch.operators.series import Series
@@ -52,9 +52,8 @@ class Mix:
 
     def take(self, documents: DataFrame) -> DataFrame:
         """The rows of the documents, unchanged, each as often as the stream uses it."""
-        rows = documents.select(_document().alias("document"), F.struct("*").alias("row"))
         uses = self.stream.select("document").hint("shuffle_hash")
-        return rows.dropDuplicates(["document"]).join(uses, "document").select("row.*")
+        return rows_at(documents, _document(), uses)
 
 
 def plan_mix(

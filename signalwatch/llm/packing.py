@@ -7,7 +7,7 @@ shard streams past a fixed number of open sequences, which bounds a task's memor
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -50,10 +50,12 @@ def cut_into_pieces(
     end = np.array([end_id], ID_TYPE).tobytes()
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A mix of several epochs has the uses of a document next to each other.
+        encode = lru_cache(maxsize=1)(encoder.encode)
         pieces = []
         for batch in batches:
             for doc_id, text in zip(*map(values_of, batch.columns), strict=True):
-                pieces += _pieces(doc_id, encoder.encode(text) + end, capacity)
+                pieces += _pieces(doc_id, encode(text) + end, capacity)
                 if len(pieces) >= _PIECES_PER_BATCH:
                     yield _piece_batch(pieces)
                     pieces = []

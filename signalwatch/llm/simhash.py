@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalwatch.llm.components import find_roots, with_roots
-from signalwatch.llm.corpus import document_key, per_row, whole_text
+from signalwatch.llm.corpus import document_key, per_row, rows_at, whole_text
 from signalwatch.llm.staging import staged, staged_lookup, tasks_for
 
 _BITS = 64
@@ -91,8 +91,7 @@ def drop_near_copies(
     """Exactly one unchanged row for each component that ``find_near_copies`` finds."""
     copies = find_near_copies(documents, shingle_words, max_distance)
     kept = copies.where("kept").select(F.struct("doc_id", "text_hash").alias("key"))
-    rows = documents.select(document_key().alias("key"), F.struct("*").alias("row"))
-    return rows.dropDuplicates(["key"]).join(kept.distinct(), "key").select("row.*")
+    return rows_at(documents, document_key(), kept.distinct())
 
 
 def link_fingerprints(

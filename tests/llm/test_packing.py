@@ -68,6 +68,23 @@ def test_every_document_can_be_read_back_from_the_sequences(documents):
     assert sum(map(len, read_back)) == sum(map(len, sequences.values()))
 
 
+def test_the_uses_of_a_document_are_encoded_once(spark, documents, monkeypatch):
+    calls = spark.sparkContext.accumulator(0)
+
+    class CountingEncoder(TextEncoder):
+        def encode(self, text: str) -> bytes:
+            calls.add(1)
+            return super().encode(text)
+
+    monkeypatch.setattr("signalwatch.llm.packing.TextEncoder", CountingEncoder)
+    rows = [(1, "taken twice"), (1, "taken twice"), (1, "same id"), (2, "same id")]
+    pieces = cut_into_pieces(documents(rows).coalesce(1)).collect()
+    tokenizer = Tokenizer.from_file(default_tokenizer_path())
+    expected = [(doc_id, [*tokenizer.encode(text).ids, 0]) for doc_id, text in rows]
+    assert [(row.doc_id, as_ids(row.token_ids)) for row in pieces] == expected
+    assert calls.value == 2
+
+
 def test_null_ids_and_repeated_rows_each_get_a_place(documents):
     packed = plan_packing(documents([(None, None), (1, ""), (1, "")]))
     expected = [(doc_id, 0, 0, 1, zlib.crc32(bytes(4)), 0) for doc_id in (None, 1, 1)]

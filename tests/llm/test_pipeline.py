@@ -1,6 +1,7 @@
 """Every stage of the corpus pipeline acts on all that its predecessor kept."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -12,6 +13,7 @@ from signalwatch.llm.packing import assemble_sequences, cut_into_pieces, plan_pa
 from signalwatch.llm.staging import staged
 from signalwatch.llm.tokens import ID_TYPE
 from signalwatch.sources.tables import table_path
+from signalwatch.tuning import briefly_set
 from tests.llm.texts import prose
 
 
@@ -65,6 +67,22 @@ def test_each_stage_takes_odd_rows(spark, corpus, tmp_path, stage, ids):
     assert Counter(row.doc_id for row in result.collect()) == Counter(ids)
 
 
+def test_shortened_texts_are_put_together_once(spark, corpus, tmp_path, capsys):
+    table = staged(corpus([(1, "one\ntwo", "a"), (2, "two", "a")]))
+    dict(STAGES)["line_dedup"](spark, table, str(tmp_path)).explain()
+    assert capsys.readouterr().out.count("array_join(") == 1
+
+
+@pytest.mark.parametrize("stage", ["simhash_near_dedup", "source_mixing"])
+def test_texts_are_shuffled_once_to_pick_rows(spark, corpus, tmp_path, capsys, stage):
+    table = staged(corpus([(1, "one", "a"), (2, "two", "b")]))
+    picked = dict(STAGES)[stage](spark, table, str(tmp_path))
+    with briefly_set(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        picked.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert sum(" row#" in columns or " valueSet#" in columns for columns in shuffled) == 1
+
+
 def test_the_sequences_can_be_built_from_the_last_stage_alone(spark, corpus, tmp_path):
     table = corpus([(1, prose(random.Random(0), 3_000), "a"), (2, "short", "a"), (3, None, "b")])
     packed = staged(STAGES[-1][1](spark, table, str(tmp_path)))
