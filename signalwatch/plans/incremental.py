@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from signalwatch.functions.times import epoch_seconds, time_literal
 from signalwatch.sources.stored import StoredTable, Stretches
-from signalwatch.tuning import cached
+from signalwatch.tuning import broadcast_if_few, cached
 
 # The column by which stored rows are ordered and looked up: their time, in seconds since 1970.
 SECOND = "second"
@@ -105,7 +105,9 @@ class IncrementalJob(ABC):
                 self._commit(rows)
                 return
             nearby = Stretches.covering(rows, self.arrival_second()).touch(SECOND)
-            with cached(rows.join(self.ledger.read(nearby), self.row_id, "left_anti")) as new:
+            taken = self.ledger.read(nearby)
+            taken = broadcast_if_few(taken, taken.count())
+            with cached(rows.join(taken, self.row_id, "left_anti")) as new:
                 self._commit(new)
 
     def catch_up(self, source: DataFrame, loads: int = 3) -> DataFrame:

@@ -27,7 +27,7 @@ from signalwatch.plans.emergency.stored_monitoring import NEVER, SCORED_SCHEMA,
 from signalwatch.plans.incremental import SECOND, TotalsJob
 from signalwatch.sources.stored import StoredTable
 from signalwatch.streaming.job import StreamJob
-from signalwatch.tuning import lookup_table
+from signalwatch.tuning import broadcast_if_few, lookup_table
 from signalwatch.workspace import output_folder
 
 # By default, a visit that is recorded longer than this after its time is late.
@@ -104,7 +104,7 @@ class OrderedScoring(TimelyVisitStream, RollingJob):
     lost: the published rows that it changes are written again, or marked as withdrawn.
     """
 
-    bookkeeping = "withdrawn boolean"
+    bookkeeping = "withdrawn boolean, revision boolean"
     key = ("visit_id",)
 
     disorder: timedelta = timedelta(hours=1)
@@ -119,7 +119,13 @@ class OrderedScoring(TimelyVisitStream, RollingJob):
         return self.stored("clock", "settled_before bigint")
 
     def result(self) -> DataFrame:
-        return self.visible(self.table.read().where("NOT withdrawn"))
+        """Only visits with a ``revision`` have several rows, so the others need no shuffle."""
+        versions = self.table.history()
+        revised = versions.where("revision IS NOT FALSE").select("visit_id")
+        revised = broadcast_if_few(revised, revised.count())
+        newest = self.table.newest(versions.join(revised, "visit_id", "left_semi"))
+        others = versions.join(revised, "visit_id", "left_anti").drop("load")
+        return self.visible(others.union(newest).where("NOT withdrawn"))
 
     def final_result(self) -> DataFrame:
         still_open = self.published(self.windows.read(F.col(SECOND) >= self._settled_before()))
@@ -138,11 +144,14 @@ class OrderedScoring(TimelyVisitStream, RollingJob):
     def _publish(self, rescored: DataFrame, until: int) -> None:
         since = self._settled_before()
         until, second = max(since, until), F.col(SECOND)
-        versions = self.windows.history().union(rescored)
-        settling = versions.where((second >= since) & (second < until))
-        firsts = self.published(self.windows.newest(settling)).where("NOT withdrawn")
+        settling = (second >= since) & (second < until)
+        # Rescored visits are the newest of their versions, so only their ids are shuffled.
+        fresh = rescored.where(settling).drop("load")
+        held_back = self.windows.read(settling).join(fresh, "visit_id", "left_anti")
+        firsts = self.published(fresh.unionByName(held_back)).where("NOT withdrawn")
         revisions = self.published(rescored.where(F.col("revised") & (second < since)))
-        self.table.commit(firsts.union(revisions.drop("load")))
+        rows = firsts.union(revisions.drop("load"))
+        self.table.commit(rows.withColumn("revision", second < since))
         self.clock.commit(self.spark.sql(f"SELECT {until}L AS settled_before"))
 
     def _settled_before(self) -> int:

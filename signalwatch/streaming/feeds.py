@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from signalwatch.sources.stored import file_system
 from signalwatch.sources.tables import schema_of
 
+MAX_DELIVERIES = 6
+
 _MAX_FILE_ROWS = 250_000
 _MIN_FILE_ROWS = 25_000
 
@@ -21,12 +23,16 @@ def replay_feed(
 ) -> DataFrame:
     """Copy the rows once to a new folder, and stream them in order as equally large deliveries.
 
-    By default there are at least two, and as many as give each core one file of a micro-batch.
+    By default there are two to six, and a larger table has more files in each. At every cut a job
+    goes over the last hours of rows again, and a larger table has more of those too, so with
+    deliveries of a fixed size that work would grow with the square of the table.
     """
     spark, count = rows.sparkSession, rows.count()
     cores = spark.sparkContext.defaultParallelism
-    deliveries = deliveries or max(math.ceil(count / (_MAX_FILE_ROWS * cores)), 2)
-    files_each = min(max(count // (deliveries * _MIN_FILE_ROWS), 1), cores)
+    full_files = math.ceil(count / _MAX_FILE_ROWS)
+    deliveries = deliveries or min(max(math.ceil(full_files / cores), 2), MAX_DELIVERIES)
+    busy_cores = min(max(count // (deliveries * _MIN_FILE_ROWS), 1), cores)
+    files_each = max(math.ceil(full_files / deliveries), busy_cores)
     rows.repartitionByRange(deliveries * files_each, *order).write.parquet(folder)
 
     # A stream takes files by age. Where times cannot be set, the order changes but no result does.

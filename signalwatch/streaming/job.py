@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from signalwatch.plans.incremental import IncrementalJob
 from signalwatch.sources.tables import read_table
-from signalwatch.streaming.feeds import replay_feed
+from signalwatch.streaming.feeds import MAX_DELIVERIES, replay_feed
 from signalwatch.tuning import briefly_set
 
 
@@ -45,8 +45,10 @@ class StreamJob(IncrementalJob):
         folder = self.path(f"replay-{uuid.uuid4().hex}")
         order = [self.arrival, self.row_id]
         feed = replay_feed(unseen, self.source, order, f"{folder}/feed", deliveries)
+        files = self.spark.read.schema(unseen.schema).parquet(f"{folder}/feed").inputFiles()
+        tasks = len(files) // (deliveries or MAX_DELIVERIES)
         cores = self.spark.sparkContext.defaultParallelism
-        with briefly_set(self.spark, {"spark.sql.shuffle.partitions": cores}):
+        with briefly_set(self.spark, {"spark.sql.shuffle.partitions": max(tasks, cores)}):
             query = self._start(feed, f"{folder}/checkpoint", {"availableNow": True})
         _finish(query)
         return self.final_result()

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from signalwatch.plans.services.signals import read_observations
+from signalwatch.sources.stored import StoredTable
 from signalwatch.sources.tables import read_table, table_path
 from signalwatch.streaming import emergency, services, sql
 from signalwatch.streaming.feeds import read_feed, replay_feed
@@ -155,6 +156,20 @@ def test_a_replay_is_cut_by_rows_and_comes_in_order_of_arrival(spark, tables, ou
     assert batches == [list(range(start, start + 50)) for start in range(0, 400, 50)]
 
 
+def test_a_larger_table_is_replayed_in_larger_deliveries_not_in_more(spark, output, monkeypatch):
+    monkeypatch.setattr("signalwatch.streaming.feeds._MAX_FILE_ROWS", 10)
+    count, batches = 90 * spark.sparkContext.defaultParallelism, []
+    feed = replay_feed(spark.range(count).toDF("visit_id"), "ed_visits", ["visit_id"], output)
+
+    def note(batch, _number: int) -> None:
+        batches.append(sorted(row.visit_id for row in batch.collect()))
+
+    writer = feed.writeStream.foreachBatch(note).option("checkpointLocation", f"{output}-progress")
+    writer.trigger(availableNow=True).start().awaitTermination()
+    assert len(batches) == 6
+    assert [visit for batch in batches for visit in batch] == list(range(count))
+
+
 def test_an_anomaly_that_arrives_out_of_order_joins_two_incidents(spark, tables, output):
     job = services.IncidentSessions(spark, output)
     feed = Feed(
@@ -213,6 +228,40 @@ def test_an_ordered_job_continues_after_a_replay_and_publishes_nothing_twice(
     assert_matches_sql(job.visible(job.table.history()), sql.STREAM_STATE_CHANGES, sample_dir)
 
 
+def hourly_visits(count: int) -> list[dict]:
+    """Visits of one hospital that are recorded at once. Every other hundred has long waits."""
+    times = [datetime(2024, 1, 1) + timedelta(hours=hour) for hour in range(count)]
+    return [
+        {
+            "visit_id": number,
+            "hospital_id": 1,
+            "visit_date": str(time),
+            "total_wait_time_min": 300 * (number // 100 % 2),
+            "patient_satisfaction": 3,
+            "nurse_to_patient_ratio": 3,
+            "patient_outcome": "Admitted",
+            "recorded_at": time,
+        }
+        for number, time in enumerate(times)
+    ]
+
+
+def test_visits_with_one_version_are_not_searched_for_their_newest(
+    spark, tables, output, monkeypatch
+):
+    searched, newest = [], StoredTable.newest
+
+    def counted(table: StoredTable, rows):
+        searched.append(rows.count())
+        return newest(table, rows)
+
+    monkeypatch.setattr(StoredTable, "newest", counted)
+    data_dir = tables(ed_visits=hourly_visits(1_000))
+    monitored = emergency.LiveMonitoring(spark, output).replay(data_dir)
+    assert_matches_sql(monitored, sql.STREAM_ROLLING_MONITORING, data_dir)
+    assert sum(searched) < 200
+
+
 def test_the_drift_watch_needs_its_baseline(spark, odd_dir, output):
     with pytest.raises(RuntimeError, match="store_baseline"):
         services.DriftWatch(spark, output).replay(odd_dir)
