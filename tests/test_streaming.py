@@ -246,8 +246,16 @@ def hourly_visits(count: int) -> list[dict]:
     ]
 
 
+@pytest.mark.parametrize(
+    ("job_type", "expected"),
+    [
+        (emergency.LiveMonitoring, sql.STREAM_ROLLING_MONITORING),
+        (emergency.StateChanges, sql.STREAM_STATE_CHANGES),
+    ],
+    ids=["monitoring", "changes"],
+)
 def test_visits_with_one_version_are_not_searched_for_their_newest(
-    spark, tables, output, monkeypatch
+    spark, tables, output, monkeypatch, job_type, expected
 ):
     searched, newest = [], StoredTable.newest
 
@@ -257,8 +265,7 @@ def test_visits_with_one_version_are_not_searched_for_their_newest(
 
     monkeypatch.setattr(StoredTable, "newest", counted)
     data_dir = tables(ed_visits=hourly_visits(1_000))
-    monitored = emergency.LiveMonitoring(spark, output).replay(data_dir)
-    assert_matches_sql(monitored, sql.STREAM_ROLLING_MONITORING, data_dir)
+    assert_matches_sql(job_type(spark, output).replay(data_dir), expected, data_dir)
     assert sum(searched) < 200
 
 
