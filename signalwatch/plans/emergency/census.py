@@ -1,5 +1,7 @@
 """How many patients are waiting at once."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,13 +12,18 @@ from signalwatch.plans.emergency.validation import in_range
 _HOUR = 3600
 
 
-def hourly_census(visits: DataFrame) -> DataFrame:
+def hourly_census(visits: DataFrame, task_visits: int = 500_000) -> DataFrame:
     """Per hospital and clock hour with anybody waiting: how many at its start, peak and on average.
 
     A visit with a plausible wait counts from its time until, but not including, the end of that
     wait. It enters anew in each hour that it reaches, so hours are independent of each other and
     are reduced to at most one row per second before they are put in order.
+
+    Spark would size the tasks before each visit has become several rows. So the visits are counted,
+    right away, and about ``task_visits`` go to a task; that number does not change the result.
     """
+    cores = visits.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(visits.count() / task_visits), cores)
     start, end, hour, second = map(F.col, ("start", "end", "hour", "second"))
     steps = F.array(
         F.struct(F.greatest(start, hour).alias("second"), F.lit(1).alias("change")),
@@ -28,10 +35,16 @@ def hourly_census(visits: DataFrame) -> DataFrame:
         each_once(attributed(visits.where(in_range(WAIT) & (F.col(WAIT) > 0))))
         .withColumn("start", epoch_seconds("visit_datetime"))
         .withColumn("end", start + F.col(WAIT) * 60)
+        .select(*HOSPITAL, start, end, F.pmod(F.hash("visit_id"), tasks).alias("task"))
+        .repartitionById(tasks, "task")
         .withColumn("hour", start - F.pmod(start, _HOUR))
         .withColumn("hour", F.explode(F.sequence(hour, end - 1, F.lit(_HOUR))))
-        .select(*HOSPITAL, hour, F.inline(steps))
+        .select("task", *HOSPITAL, hour, F.inline(steps))
         .where(second < hour + _HOUR)
+        .groupBy("task", *HOSPITAL, hour, second)
+        .agg(F.sum("change").alias("change"))
+        .drop("task")
+        .repartition(tasks, *HOSPITAL, hour)
         .groupBy(*HOSPITAL, hour, second)
         .agg(F.sum("change").alias("change"))
         .withColumn("waiting", waiting)
