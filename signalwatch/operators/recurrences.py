@@ -73,6 +73,8 @@ class MovingAverage(SeriesFunction):
     before. What lies further back has by then decayed far below the resolution of a double.
     """
 
+    sorts_rows = True
+
     column: str
     span: int = 50
 
@@ -88,16 +90,21 @@ class MovingAverage(SeriesFunction):
             F.count("*").over(whole_block).alias("rows"),
             F.first(self.column).over(whole_block).cast("double").alias("first"),
         )
-        stretch = Window.partitionBy(*series.keys, BLOCK, self._index - self._step)
+        stretch = Window.partitionBy(*series.keys, BLOCK, self._helper("stretch"))
         decayed = self._decay_over(self._step)
-        own = F.sum(self._entering / decayed).over(so_far(stretch.orderBy(self._index))) * decayed
-        return rows.withColumn(self._helper("place"), place).withColumn(self._helper("own"), own)
+        own = F.sum(self._entering / decayed).over(so_far(stretch.orderBy(*series.order))) * decayed
+        return (
+            rows.withColumn(self._helper("place"), place)
+            .withColumn(self._helper("stretch"), self._index - self._step)
+            .withColumn(self._helper("own"), own)
+        )
 
     def within_block(self, series: Series) -> Column:
         """The average as if it had been 0 before the block."""
         own = F.col(self._helper("own"))
         stretch_end = F.when(self._step == self._stretch_rows - 1, own)
-        rows_before = earlier(series.window.orderBy(self._index))
+        # This is the order that ``prepare`` leaves. Each further sort would hold the block again.
+        rows_before = earlier(series.window.orderBy(self._helper("stretch"), *series.order))
         inherited = F.zeroifnull(F.last(stretch_end, ignorenulls=True).over(rows_before))
         return F.struct(
             (self._index + 1).alias("rows"),

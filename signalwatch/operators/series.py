@@ -24,6 +24,9 @@ class SeriesFunction(ABC):
     # Whether ``block_summary`` is the number of rows, which can be had without a shuffle.
     only_counts_rows = False
 
+    # Whether ``prepare`` sorts the rows anew, so that other functions had better come first.
+    sorts_rows = False
+
     def prepare(self, series: Series, rows: DataFrame) -> DataFrame:
         """Add any helper columns that the other steps use. They are dropped afterwards."""
         return rows
@@ -158,10 +161,12 @@ class Series:
     def with_functions(self, **functions: SeriesFunction) -> Series:
         """Add one column per function. Functions given together share one summary of the blocks."""
         rows = self.own_rows
-        for function in functions.values():
-            rows = function.prepare(self, rows)
-        helpers = set(rows.columns) - set(self.own_rows.columns)
-        rows = rows.withColumns({name: f.within_block(self) for name, f in functions.items()})
+        for sorts_rows in sorted({function.sorts_rows for function in functions.values()}):
+            group = {name: f for name, f in functions.items() if f.sorts_rows == sorts_rows}
+            for function in group.values():
+                rows = function.prepare(self, rows)
+            rows = rows.withColumns({name: f.within_block(self) for name, f in group.items()})
+        helpers = set(rows.columns) - set(self.own_rows.columns) - set(functions)
 
         carried = dict.fromkeys(functions, F.lit(None))
         if self.is_split:

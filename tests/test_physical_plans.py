@@ -41,6 +41,12 @@ def test_one_long_series_is_shuffled_once_and_only_block_summaries_meet(plan, na
             assert re.search(r"Aggregate\(keys?=\[_block", below)
 
 
+def test_a_moving_average_holds_a_block_in_no_more_than_two_sorts(plan):
+    lines = plan("smoothed_wait")
+    (shuffle,) = having(lines, r"- Exchange shufflepartitionidpassthrough")
+    assert len(having(lines[: lines.index(shuffle)], "- .*Sort ")) == 2
+
+
 def test_dropping_repeats_costs_a_series_no_shuffle(plan):
     assert len(having(plan("service_rolling_signals"), "- Exchange")) == 1
 
