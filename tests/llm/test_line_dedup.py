@@ -7,6 +7,8 @@ import pytest
 from signalwatch.llm.line_dedup import deduplicate_lines
 from signalwatch.llm.minhash import ShingleSimilarity
 from signalwatch.llm.minhash_arrow import ArrowShingleSimilarity
+from signalwatch.llm.queries import deduplicated_lines
+from signalwatch.sources.tables import table_path
 from tests.comparison import assert_same_rows
 from tests.llm.texts import edited, first_linked, prose
 
@@ -68,6 +70,14 @@ def test_odd_rows_and_a_similarity_exactly_at_the_threshold(documents, similarit
     )
 
 
+def test_the_table_job_needs_no_python_on_the_executors(spark, documents, tmp_path, monkeypatch):
+    line = prose(random.Random(3), 60)
+    documents([(1, line), (2, f"{line}!\nnew")]).write.parquet(table_path(tmp_path, "documents"))
+    monkeypatch.setattr(spark.sparkContext, "pythonExec", str(tmp_path / "no-python"))
+    result = deduplicated_lines(spark, str(tmp_path))
+    assert_same_rows(result.collect(), [(1, line, 1, 0), (2, "new", 2, 1)])
+
+
 def test_an_empty_table_has_no_lines(documents, similarity):
     assert deduplicate_lines(documents([]), similarity).isEmpty()
 
