@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from signalwatch.functions import ColumnOrName
 from signalwatch.operators.blocks import BLOCK, BORROWED, COPY_NO, cut_into_blocks, measure
-from signalwatch.tuning import broadcast_if_few
+from signalwatch.tuning import broadcast_if_few, cached
 
 
 class SeriesFunction(ABC):
@@ -61,6 +62,7 @@ class Series:
     block_count: int
     lookback: int = 0
     unshuffled: DataFrame | None = None
+    caches: ExitStack | None = None
 
     @classmethod
     def arrange(
@@ -119,6 +121,15 @@ class Series:
             return self.arranged
         return self.arranged.where(~F.col(BORROWED)).drop(BORROWED)
 
+    @contextmanager
+    def caching(self) -> Iterator[Series]:
+        """The same series, for which ``with_functions`` caches the rows that it reads twice.
+
+        Spark reuses no shuffle of cached rows, so a series of those would be shuffled for each use.
+        """
+        with ExitStack() as caches:
+            yield replace(self, caches=caches)
+
     def rows(self) -> DataFrame:
         """Every row once, as a plain frame."""
         return self.own_rows.drop(BLOCK, COPY_NO)
@@ -152,7 +163,7 @@ class Series:
 
     def where(self, condition: Column) -> Series:
         """The series of those rows that meet the condition."""
-        return Series(self.own_rows.where(condition), self.keys, self.order, self.block_count)
+        return replace(self, arranged=self.own_rows.where(condition), lookback=0, unshuffled=None)
 
     def with_trailing(self, columns: Mapping[str, Column]) -> Series:
         """Add expressions over ``window`` that look back no more than ``lookback`` rows."""
@@ -170,6 +181,10 @@ class Series:
 
         carried = dict.fromkeys(functions, F.lit(None))
         if self.is_split:
+            if self.caches:
+                rows = self.caches.enter_context(cached(rows))
+                # Filled now, or its two readers would both start to compute it.
+                rows.count()
             rows = self._join_carry(rows, functions)
             carried = {name: F.col("_carry")[name] for name in functions}
         final = {name: f.combine(F.col(name), carried[name]) for name, f in functions.items()}

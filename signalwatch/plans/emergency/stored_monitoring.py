@@ -80,8 +80,9 @@ class RollingJob(VisitJob):
         visits = new.unionByName(stored, allowMissingColumns=True)
         with cached(visits.withColumn("is_new", F.isnull("stored").cast("int"))) as visits:
             lookback = self.policy.window.lookback
-            scored = self.score(Series.arrange(visits, VISIT_ORDER, HOSPITAL, lookback=lookback))
-            return self.windows.commit(scored.rows().where("revised OR completed"))
+            series = Series.arrange(visits, VISIT_ORDER, HOSPITAL, lookback=lookback)
+            with series.caching() as series:
+                return self.windows.commit(self.score(series).rows().where("revised OR completed"))
 
     def stored_around(self, new: DataFrame) -> DataFrame:
         """The stored visits that share a window with a new one."""

@@ -189,14 +189,20 @@ class StateChanges(OrderedScoring):
     def stored_around(self, new: DataFrame) -> DataFrame:
         """A state lasts through any number of visits without a count, so all later ones are read.
 
-        ``since`` is the second of the hospital's earliest new visit.
+        ``since`` is the second of the hospital's earliest new visit. Every load leaves versions
+        whose reach has no end; those over a window before ``since`` are not shuffled again.
         """
         starts = new.groupBy(*HOSPITAL).agg(F.min(SECOND).alias("since"))
         stored = self.windows.history()
-        if self.windows.load_count():
-            starts = lookup_table(starts)
-            stored = stored.where(F.col("reach_until") >= starts.agg(F.min("since")).first()[0])
-        return self.windows.newest(stored.join(starts, "hospital_id").where("reach_until >= since"))
+        if not self.windows.load_count():
+            return stored.join(starts, "hospital_id").drop("load")
+        starts, second = lookup_table(starts), F.col(SECOND)
+        stored = stored.where(F.col("reach_until") >= starts.agg(F.min("since")).first()[0])
+        in_reach = stored.join(starts, "hospital_id").where("reach_until >= since")
+        window_start = F.when(second < F.col("since"), F.col("reach_from")).otherwise(-NEVER)
+        edges = lookup_table(in_reach.groupBy(*HOSPITAL).agg(F.max(window_start).alias("edge")))
+        versions = in_reach.join(edges, "hospital_id").where(second >= F.col("edge"))
+        return self.windows.newest(versions.drop("edge"))
 
     def score(self, series: Series) -> Series:
         before_news = F.coalesce(F.col(SECOND) < F.col("stored.since"), F.lit(False))

@@ -7,7 +7,11 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from signalwatch.functions.times import epoch_seconds
+from signalwatch.operators import blocks
+from signalwatch.plans.incremental import SECOND
 from signalwatch.plans.services.signals import read_observations
 from signalwatch.sources.stored import StoredTable
 from signalwatch.sources.tables import read_table, table_path
@@ -269,6 +273,41 @@ def test_visits_with_one_version_are_not_searched_for_their_newest(
     assert sum(searched) < 200
 
 
+def test_later_loads_reread_no_more_stored_visits_than_earlier_ones(spark, tables, output):
+    data_dir = tables(ed_visits=hourly_visits(800))
+    visits = read_table(spark, data_dir, "ed_visits")
+    job, reread = emergency.StateChanges(spark, output), []
+    for start in range(0, 800, 200):
+        load = visits.where(F.col("visit_id").between(start, start + 199))
+        new = job.usable(load).withColumn(SECOND, epoch_seconds("visit_datetime"))
+        reread.append(job.stored_around(new).count())
+        job.load(load)
+    assert reread == [0, 49, 49, 49]
+    assert_matches_sql(job.final_result(), sql.STREAM_STATE_CHANGES, data_dir)
+
+
+def test_a_large_hospitals_visits_are_shuffled_into_blocks_once(
+    spark, tables, output, block_rows, monkeypatch
+):
+    sent, lend = spark.sparkContext.accumulator(0), blocks._lend
+
+    @F.udf("boolean")
+    def counted(borrowed):
+        sent.add(int(not borrowed))
+        return borrowed
+
+    def lend_counted(*arguments):
+        return lend(*arguments).withColumn(blocks.BORROWED, counted(blocks.BORROWED))
+
+    monkeypatch.setattr(blocks, "_lend", lend_counted)
+    block_rows(150)
+    data_dir = tables(ed_visits=hourly_visits(600))
+    job = emergency.StateChanges(spark, output)
+    job.load(read_table(spark, data_dir, "ed_visits"))
+    assert sent.value == 600
+    assert_matches_sql(job.final_result(), sql.STREAM_STATE_CHANGES, data_dir)
+
+
 def test_the_drift_watch_needs_its_baseline(spark, odd_dir, output):
     with pytest.raises(RuntimeError, match="store_baseline"):
         services.DriftWatch(spark, output).replay(odd_dir)
