@@ -37,6 +37,10 @@ _RESULT_COLUMNS = ("doc_id", "text", "n_lines", "n_removed")
 _LINE_WEIGHT = 4
 _USUAL_LINES = 20
 
+# Buckets of about so many lines or more are crowded. One line in ``_PROBE_STRIDE`` reveals them.
+_CROWDED_LINES = 1024
+_PROBE_STRIDE = 256
+
 
 def deduplicate_lines(
     documents: DataFrame,
@@ -102,12 +106,23 @@ def _occurrences(documents: DataFrame) -> DataFrame:
 
 
 def _shared_buckets(lines: DataFrame, tasks: int) -> DataFrame:
-    """Each ``node`` of every ``bucket`` whose ``size`` is over 1."""
+    """Each ``node`` of every ``bucket`` whose ``size`` is over 1.
+
+    One shuffle brings the lines of a bucket together. Those of a crowded bucket are all kept
+    without meeting in one task. Its size is an estimate, which affects only the choice of leaders.
+    """
     entries = lines.select("node", F.explode("buckets").alias("bucket"))
-    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"))
-    shared = sizes.where(F.col("size") > 1).coalesce(tasks)
-    # A task keeps the table of a hash join until it ends, so such joins must not be coalesced.
-    return entries.join(shared.hint("shuffle_hash"), "bucket").repartition(tasks)
+    crowds = (
+        entries.where(F.col("node") % _PROBE_STRIDE == 0)
+        .groupBy("bucket")
+        .agg((F.count("*") * _PROBE_STRIDE).alias("crowd"))
+        .where(F.col("crowd") >= _CROWDED_LINES)
+    )
+    entries = entries.join(staged_lookup(crowds.coalesce(tasks)), "bucket", "left")
+    # Spark sorts much faster by one number than by two.
+    group = F.when(F.isnull("crowd"), F.col("bucket")).otherwise(F.xxhash64("bucket", "node"))
+    size = F.coalesce("crowd", F.count("*").over(Window.partitionBy(group))).alias("size")
+    return entries.select("bucket", "node", size).where(F.col("size") > 1).coalesce(tasks)
 
 
 def _followers(members: DataFrame, candidates: DataFrame, tasks: int) -> DataFrame:
@@ -230,7 +245,9 @@ def _as_other(lines: DataFrame, *keys: str) -> DataFrame:
 
 def _first_places(lines: DataFrame, roots: DataFrame) -> DataFrame:
     """The earliest ``place`` of each component; a line without a root is one by itself."""
-    placed = lines.select("node", "place").join(roots.hint("shuffle_hash"), "node", "left")
+    # Spark would add this filter to one of the two uses only, and then shuffle the lines for each.
+    lines = lines.select("node", "place").where(F.isnotnull("node"))
+    placed = lines.join(roots.hint("shuffle_hash"), "node", "left")
     linked = placed.where(F.col("root").isNotNull()).groupBy("root").agg(F.min("place"))
     return placed.where(F.col("root").isNull()).select("place").union(linked.drop("root"))
 

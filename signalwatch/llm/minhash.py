@@ -20,6 +20,9 @@ _CLASS_BITS = 3
 _MASK_SEED = 23
 _BITMAP_SIDE = math.isqrt(BITMAP_BITS // 64)
 
+# A text is repetitive if less than this share of its shingles are different.
+_USUAL_VARIETY = 0.85
+
 
 @dataclass(frozen=True)
 class ShingleSimilarity:
@@ -58,21 +61,32 @@ class ShingleSimilarity:
         return computed_once(with_shingles, "partner", partner).drop("shingles")
 
     def bitmaps(self, rows: DataFrame, key: str, text: str) -> DataFrame:
-        """For each key, the ``count`` of its text's shingles and the ``bits`` they hash to."""
-        hashed, side = F.col("shingle_hash"), range(_BITMAP_SIDE)
-        column = F.shiftright(hashed, 8).bitwiseAND(_BITMAP_SIDE - 1)
-        bit = F.expr("shiftleft(1L, int(shingle_hash >>> 58))")
-        row_words = [F.bit_or(F.when(column == n, bit).otherwise(0)).alias(f"w{n}") for n in side]
+        """For each key, a ``count`` of its text's shingles and the ``bits`` they hash to.
+
+        The count is never below the size of their set, which is all that ``unless_unlike`` needs.
+        Sets are costly to build, so repeats are counted too unless the bits show that they are
+        many. Rows of a key have one text.
+        """
+        side, count = range(_BITMAP_SIDE), F.col("count")
+        column = f"int(shingle_hash >> 8 & {_BITMAP_SIDE - 1})"
+        # Shifts pick the word, since a processor cannot predict a condition on a hash.
+        bits = [f"shiftleft({2**n}L >> {column} & 1, int(shingle_hash >>> 58))" for n in side]
         words = [F.expr(f"bit_or(if(row = {row}, w{n}, 0))") for row in side for n in side]
-        count = F.size(self._shingles(F.col(text)))
-        counted = computed_once(rows.select(key, text).repartition(key), "count", count)
-        return (
-            self._shingle_hashes(counted, text)
-            .groupBy(key, "count", hashed.bitwiseAND(_BITMAP_SIDE - 1).alias("row"))
-            .agg(*row_words)
-            .groupBy(key, "count")
-            .agg(F.array(*words).alias("bits"))
+        filled = F.sum(sum(F.bit_count(f"w{n}") for n in side))
+        texts = _one_per_key(rows, key, text)
+        with_repeats = F.greatest(F.length(text) - (self.shingle_chars - 1), F.lit(1))
+        bitmaps = (
+            self._shingle_hashes(computed_once(texts, "count", with_repeats), text)
+            .groupBy(key, count, F.col("shingle_hash").bitwiseAND(_BITMAP_SIDE - 1).alias("row"))
+            .agg(*(F.bit_or(F.expr(bits[n])).alias(f"w{n}") for n in side))
+            .groupBy(key, count)
+            .agg(F.array(*words).alias("bits"), filled.alias("filled"))
         )
+        usually_filled = -BITMAP_BITS * F.expm1(-_USUAL_VARIETY * count / BITMAP_BITS)
+        repetitive = (F.col("filled") < usually_filled) & F.isnotnull(text)
+        closer = F.when(repetitive, F.size(self._shingles(F.col(text)))).otherwise(count)
+        with_texts = bitmaps.join(texts.hint("merge"), key, "left")
+        return with_texts.select(key, closer.alias("count"), "bits")
 
     def unless_unlike(self, pairs: DataFrame) -> DataFrame:
         """Drop the pairs whose bitmap and ``other_`` bitmap prove their texts unlike.
@@ -109,10 +123,8 @@ class ShingleSimilarity:
             F.xxhash64(*signature[band * MINIMA_PER_BAND : (band + 1) * MINIMA_PER_BAND])
             for band in range(self.bands)
         ]
-        # The texts stay partitioned by key, so the signatures need no further shuffle.
-        texts = rows.groupBy(key).agg(F.first(text).alias(text))
         return (
-            self._shingle_hashes(texts, text)
+            self._shingle_hashes(_one_per_key(rows, key, text), text)
             .groupBy(key, F.shiftright(hashed, 64 - _CLASS_BITS))
             .agg(*within_classes)
             .groupBy(key)
@@ -155,3 +167,8 @@ class ShingleSimilarity:
         # Masks that are far apart pick different shingles, which makes the bands independent.
         low_masks = [n * spacing + draw.randrange(spacing // 4) for n in range(count)]
         return low_masks, [(n << low_bits) - 2**63 for n in range(classes)]
+
+
+def _one_per_key(rows: DataFrame, key: str, text: str) -> DataFrame:
+    """The texts stay partitioned by key, so aggregates of their shingles need no shuffle."""
+    return rows.groupBy(key).agg(F.first(text).alias(text))

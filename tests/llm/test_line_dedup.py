@@ -3,12 +3,14 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from signalwatch.llm.line_dedup import deduplicate_lines
+from signalwatch.llm.line_dedup import _shared_buckets, deduplicate_lines
 from signalwatch.llm.minhash import ShingleSimilarity
 from signalwatch.llm.minhash_arrow import ArrowShingleSimilarity
 from signalwatch.llm.queries import deduplicated_lines
 from signalwatch.sources.tables import table_path
+from signalwatch.tuning import briefly_set
 from tests.comparison import assert_same_rows
 from tests.llm.texts import edited, first_linked, prose
 
@@ -82,6 +84,28 @@ def test_an_empty_table_has_no_lines(documents, similarity):
     assert deduplicate_lines(documents([]), similarity).isEmpty()
 
 
+def test_buckets_are_sized_in_one_shuffle_that_spreads_a_crowded_one(spark):
+    node = F.col("id")
+    buckets = F.array(F.lit(-1), F.floor(node / 3), node + 10_000)
+    lines = spark.range(3_072).select(node.alias("node"), buckets.alias("buckets"))
+    members = _shared_buckets(lines, 8).withColumn("task", F.spark_partition_id())
+    with briefly_set(spark, {"spark.sql.adaptive.enabled": "false"}):
+        plan, rows = members._jdf.queryExecution().executedPlan().toString(), members.collect()
+    expected = [row for n in range(3_072) for row in ((-1, n, 3_072), (n // 3, n, 3))]
+    assert_same_rows([row[:3] for row in rows], expected)
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert len({row.task for row in rows if row.bucket == -1}) == 8
+
+
+def test_only_repetitive_lines_need_a_set_of_shingles_for_their_count(documents):
+    line = prose(random.Random(4), 100)
+    echo, chant = line + line[:20], line * 3
+    rows = documents([(None, echo), (1, chant), (1, chant), (2, "short")])
+    counts = ShingleSimilarity().bitmaps(rows, "doc_id", "text").select("doc_id", "count")
+    assert len(shingles(echo)) < len(echo) - 7
+    assert_same_rows(counts.collect(), [(None, len(echo) - 7), (1, len(shingles(chant))), (2, 1)])
+
+
 @pytest.mark.parametrize("length", [32, 107, 1007])
 def test_nearly_all_pairs_at_the_threshold_share_a_bucket(documents, similarity, length):
     chance, rows = random.Random(2), []
